@@ -1,0 +1,62 @@
+"""Shrinking a graph by merging neighbours. An edge is a row with the columns `node` and `other`."""
+
+from collections.abc import Sequence
+
+import numpy as np
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from gridloom.operators.joins import skew_safe_join
+
+# The most node and edge rows of one graph that a single task is given.
+TASK_ROWS = 500_000
+
+
+def largest_graph(rows: DataFrame, group: Sequence[str]) -> int:
+    """The number of rows in the largest group."""
+    return rows.groupBy(*group).count().selectExpr("coalesce(max(count), 0)").first()[0]
+
+
+def both_ways(edges: DataFrame) -> DataFrame:
+    """Each edge as seen from both of its ends."""
+    ends = "inline(array(struct(node, other), struct(other AS node, node AS other)))"
+    return edges.selectExpr(*(column for column in edges.columns if column not in ("node", "other")), ends)
+
+
+def between(edges: DataFrame, nodes: DataFrame, group: Sequence[str]) -> DataFrame:
+    """The edges whose two ends are both among `nodes`."""
+    for end in ("node", "other"):
+        edges = skew_safe_join(edges, nodes.selectExpr(*group, f"node AS {end}"), [end, *group], "left_semi")
+    return edges
+
+
+def star_homes(ends: DataFrame, group: Sequence[str], level: int, *aggregates: str) -> DataFrame:
+    """The `home` that each node merges into, given the edges as seen from both ends.
+
+    A coin toss per level makes half of the nodes centres. Every other node joins its lowest neighbouring
+    centre if it has one, which removes at least a quarter of the nodes on average whatever the graph's shape.
+    Further SQL `aggregates` per node may use `leads_home`, which marks the edges that it could join by.
+    """
+    is_centre = f"(xxhash64({{}}, {level}) & 1) = 0".format
+    return (
+        ends.withColumn("leads_home", F.expr(f"NOT {is_centre('node')} AND {is_centre('other')}"))
+        .groupBy("node", *group)
+        .agg(*map(F.expr, ["coalesce(min(other) FILTER (WHERE leads_home), node) AS home", *aggregates]))
+    )
+
+
+def contract(edges: DataFrame, homes: DataFrame, group: Sequence[str]) -> DataFrame:
+    """The distinct edges that remain between homes once every node has merged into its own."""
+    for end in ("node", "other"):
+        edges = skew_safe_join(edges, homes.selectExpr(*group, f"node AS {end}", f"home AS {end}_home"), [end, *group])
+    return (
+        edges.where("node_home <> other_home")
+        .selectExpr(*group, "least(node_home, other_home) AS node", "greatest(node_home, other_home) AS other")
+        .distinct()
+    )
+
+
+def locate(sorted_ids: np.ndarray, first: np.ndarray, second: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Inside a task: the positions of the edges' two ends among the ids, and which edges have both."""
+    known = np.isin(first, sorted_ids) & np.isin(second, sorted_ids)
+    return np.searchsorted(sorted_ids, first[known]), np.searchsorted(sorted_ids, second[known]), known
