@@ -42,7 +42,7 @@ def closest_matches(
         .where(f"distance BETWEEN 0 AND {max_distance}")
         .groupBy(*group, "word")
         .agg(F.expr("min(struct(distance, label)) AS best"))
-        .select(*group, "word", "best.*")
+        .select(*group, "word", "best.label", "best.distance")
     )
 
 
