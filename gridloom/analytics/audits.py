@@ -9,66 +9,73 @@ from gridloom.operators.axes import axes_of
 from gridloom.operators.entities import bus_ids, entity_index, line_entries, with_ends
 from gridloom.operators.joins import skew_safe_join, stack
 from gridloom.operators.similarity import closest_matches
-from gridloom.operators.versions import HAS_RESULT_KEY, RESULT_KEY, current_results, latest
+from gridloom.operators.versions import (
+    HAS_RESULT_KEY,
+    RESULT_KEY,
+    current_results,
+    current_series,
+    has_hot_entity,
+    latest,
+)
 from gridloom.sources.case import Case, CaseSource, open_case
-from gridloom.sources.layouts import BUS, KINDS, LINE, PLANT, PLANT_INFO, Kind
+from gridloom.sources.layouts import BUS, LINE, PLANT, PLANT_INFO, Kind
 from gridloom.storage import materialize
 
-_SERIES = ["id", "scenario", "kind"]
+_SERIES = ["id", "scenario"]
 
 
-def _tally_series(rows: DataFrame, horizon: int) -> DataFrame:
-    """Count each series' rows, blocks and late rows from one summary per block, however often blocks repeat.
+def _with_lateness(rows: DataFrame, hot: bool) -> DataFrame:
+    """Add `is_late`: whether a row of a higher block comes earlier in the row's series.
 
-    A block's rows are late from the first row of any higher block onwards. Its first and last row number
-    settle how many that is, unless three or more rows straddle that point; such blocks are left `undecided`.
+    That is a running maximum, unless a series is too large to sort in one task. Then each block is first
+    reduced to its earliest row, which gives the row number from which the blocks below it are late.
     """
-    higher_blocks = f"PARTITION BY {', '.join(_SERIES)} ORDER BY time DESC ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
-    inside = f"time BETWEEN 1 AND {horizon}"
-    straddles = "overtaken_at BETWEEN first_row AND last_row"
-    return (
+    series = f"PARTITION BY {', '.join(_SERIES)}"
+    if not hot:
+        highest_so_far = f"max(time) OVER ({series} ORDER BY row_no ROWS UNBOUNDED PRECEDING)"
+        return rows.withColumn("is_late", F.expr(f"time < {highest_so_far}"))
+    higher_blocks = f"{series} ORDER BY time DESC ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
+    deadlines = (
         rows.groupBy(*_SERIES, "time")
-        .agg(F.expr("count(*) AS n"), F.expr("min(row_no) AS first_row"), F.expr("max(row_no) AS last_row"))
-        .withColumn("overtaken_at", F.expr(f"if(time IS NULL, NULL, min(first_row) OVER ({higher_blocks}))"))
-        .groupBy(*_SERIES)
-        .agg(
-            F.expr("sum(n) AS n_rows"),
-            F.expr(f"count_if({inside}) AS inside_blocks"),
-            F.expr(f"sum(if({inside}, n, 0)) AS inside_rows"),
-            F.expr(f"sum(CASE WHEN first_row > overtaken_at THEN n WHEN n = 2 AND {straddles} THEN 1 END) AS late_rows"),
-            F.expr(f"collect_list(if(n > 2 AND {straddles}, struct(time, overtaken_at), NULL)) AS undecided"),
-        )
+        .agg(F.expr("min(row_no) AS first_row_no"))
+        .selectExpr(*_SERIES, "time", f"min(first_row_no) OVER ({higher_blocks}) AS deadline")
     )
+    dated = skew_safe_join(rows, deadlines.hint("merge"), [*_SERIES, "time"], "left")
+    return dated.withColumn("is_late", F.expr("row_no > deadline"))
 
 
 def series_gap_audit(spark: SparkSession, source: CaseSource) -> DataFrame:
     """Find the series that would break or shift an export: missing, repeated, out-of-range or late blocks.
 
-    Every entity is expected in every scenario of the bus results. A row is late if a higher block precedes it.
+    Every entity is expected in every scenario of the bus results.
     """
     case = open_case(spark, source)
     axes = axes_of(case)
-    results = stack(
-        case.results(kind).where("id IS NOT NULL").selectExpr(f"'{kind.name}' AS kind", "hydro", "id", "time", "row_no")
-        for kind in KINDS
-    )
-    rows = axes.locate(results)
-    tallies = materialize(_tally_series(rows, axes.longest_horizon))
-    undecided = materialize(tallies.selectExpr(*_SERIES, "inline(undecided)"))
-    also_late = skew_safe_join(rows, undecided, [*_SERIES, "time"]).where("row_no > overtaken_at")
-    expected = axes.spread(results.select("kind", "id").distinct())
-    counts = ("n_rows", "inside_blocks", "inside_rows", "late_rows")
+
+    def tallies(kind: Kind) -> DataFrame:
+        results = case.results(kind).where("id IS NOT NULL")
+        found = (
+            _with_lateness(axes.locate(results), has_hot_entity(case, kind))
+            .withColumn("block", F.expr("if(time BETWEEN 1 AND horizon, time, NULL)"))
+            .groupBy(*_SERIES)
+            .agg(
+                F.expr("count(*) AS n_rows"),
+                F.expr("count(block) AS inside_rows"),
+                F.expr("bigint(size(collect_set(block))) AS inside_blocks"),
+                F.expr("count_if(is_late) AS late_rows"),
+            )
+        )
+        return axes.spread(results.select("id").distinct()).join(found.hint("merge"), _SERIES, "left").fillna(0)
+
     return (
-        stack([expected.select(*_SERIES), tallies.drop("undecided"), also_late.selectExpr(*_SERIES, "1L AS late_rows")])
-        .groupBy(*_SERIES)
-        .agg(*(F.expr(f"coalesce(sum({name}), 0) AS {name}") for name in counts))
+        case.per_kind(tallies)
         .join(axes.scenarios, "scenario")
         .selectExpr(
             "kind",
             "hydro",
             "id",
             "n_rows",
-            f"{axes.longest_horizon} - inside_blocks AS missing_blocks",
+            "horizon - inside_blocks AS missing_blocks",
             "inside_rows - inside_blocks AS repeated_rows",
             "n_rows - inside_rows AS outside_rows",
             "late_rows",
@@ -79,17 +86,15 @@ def series_gap_audit(spark: SparkSession, source: CaseSource) -> DataFrame:
 
 def _name_counts(case: Case) -> DataFrame:
     def counts(kind: Kind) -> DataFrame:
-        reported = case.results(kind).selectExpr("name", "true AS is_result")
-        catalogued = case.dimension(kind).selectExpr("name", "false AS is_result")
+        reported = case.results(kind).where(f"{kind.name_column} IS NOT NULL").selectExpr("name", "true AS is_result")
+        catalogued = case.dimension(kind).where("name IS NOT NULL").selectExpr("name", "false AS is_result")
         return (
             stack([reported, catalogued])
-            .where("name IS NOT NULL")
             .groupBy("name")
             .agg(F.expr("count_if(is_result) AS result_rows"), F.expr("count_if(NOT is_result) AS catalog_rows"))
-            .selectExpr(f"'{kind.name}' AS kind", "*")
         )
 
-    return stack(counts(kind) for kind in KINDS)
+    return case.per_kind(counts)
 
 
 def dimension_match_audit(spark: SparkSession, source: CaseSource) -> DataFrame:
@@ -164,10 +169,10 @@ def measure_profile(spark: SparkSession, source: CaseSource) -> DataFrame:
             .withColumns({"hydro": without_spaces("hidro")} | {f"finite_{name}": finite(name) for name in measures})
             .groupBy("hydro")
             .agg(F.expr(f"array({statistics}) AS profiles"))
-            .selectExpr(f"'{kind.name}' AS kind", "hydro", "inline(profiles)")
+            .selectExpr("hydro", "inline(profiles)")
         )
 
-    return stack(profile(kind) for kind in KINDS)
+    return case.per_kind(profile)
 
 
 def plant_limit_violations(spark: SparkSession, source: CaseSource) -> DataFrame:
@@ -176,7 +181,8 @@ def plant_limit_violations(spark: SparkSession, source: CaseSource) -> DataFrame
     limits = latest(case.cleaned(PLANT_INFO), ["id"], ["min_power", "max_power"])
     above, below = "cenpgen > max_power", "cenpgen > 0 AND cenpgen < min_power"
     return (
-        skew_safe_join(current_results(case, PLANT, "cenpgen"), limits, ["id"])
+        current_series(case, PLANT, "cenpgen", by=["id"])
+        .join(limits, "id")
         .where(f"{above} OR {below}")
         .groupBy("hydro", "id")
         .agg(

@@ -35,7 +35,8 @@ LEFT JOIN entries e USING (name)"""
 
 MEASURE_PROFILE = " UNION ALL ".join(
     f"""
-SELECT '{kind}' AS kind, replace(hidro, ' ', '') AS hydro, measure, count(*) AS n_rows, count(*) FILTER (v IS NULL) AS n_null,
+SELECT '{kind}' AS kind, replace(hidro, ' ', '') AS hydro, measure, count(*) AS n_rows,
+       count(*) FILTER (v IS NULL) AS n_null,
        count(*) FILTER (NOT isfinite(v)) AS n_not_finite, count(*) FILTER (v = 0) AS n_zero,
        min(v) FILTER (isfinite(v)) AS min_value, max(v) FILTER (isfinite(v)) AS max_value,
        avg(abs(v)) FILTER (isfinite(v)) AS mean_abs
@@ -48,15 +49,19 @@ LIMIT_VIOLATIONS = f"""{WITH_CASE},
         SELECT id, {decimal_comma("min_power")} AS low, {decimal_comma("max_power")} AS high FROM plant_info
         QUALIFY row_number() OVER (PARTITION BY id ORDER BY row_no DESC) = 1),
     judged AS (
-        SELECT *, cenpgen > high AS above, cenpgen > 0 AND cenpgen < low AS below FROM plant_current JOIN limits USING (id))
+        SELECT *, cenpgen > high AS above, cenpgen > 0 AND cenpgen < low AS below
+        FROM plant_current JOIN limits USING (id))
 SELECT hydro, id, count(*) FILTER (above) AS n_above, count(*) FILTER (below) AS n_below, min(time) AS first_time,
        max(cenpgen - high) FILTER (above) AS max_excess
 FROM judged WHERE above OR below GROUP BY hydro, id"""
 
 POWER_BALANCE = f"""{WITH_CASE},
-    generated AS (SELECT hydro, time, bus_id AS id, sum(cenpgen) AS g FROM plant_current WHERE bus_id <> 0 GROUP BY ALL),
-    arriving AS (SELECT hydro, time, if(linflup > 0, bus_b, bus_a) AS id, sum(abs(linflup)) AS i FROM line_current GROUP BY ALL),
-    leaving AS (SELECT hydro, time, if(linflup > 0, bus_a, bus_b) AS id, sum(abs(linflup)) AS o FROM line_current GROUP BY ALL)
+    generated AS (
+        SELECT hydro, time, bus_id AS id, sum(cenpgen) AS g FROM plant_current WHERE bus_id <> 0 GROUP BY ALL),
+    arriving AS (
+        SELECT hydro, time, if(linflup > 0, bus_b, bus_a) AS id, sum(abs(linflup)) AS i FROM line_current GROUP BY ALL),
+    leaving AS (
+        SELECT hydro, time, if(linflup > 0, bus_a, bus_b) AS id, sum(abs(linflup)) AS o FROM line_current GROUP BY ALL)
 SELECT hydro, id, time, round(coalesce(g, 0), 4) AS generation, coalesce(i, 0) AS inflow, coalesce(o, 0) AS outflow,
        dembarp AS demand, round(coalesce(g, 0) + inflow - outflow - dembarp, 4) AS imbalance
 FROM bus_current LEFT JOIN generated USING (hydro, time, id) LEFT JOIN arriving USING (hydro, time, id)

@@ -8,7 +8,7 @@ from gridloom.operators.entities import CONNECTED
 from gridloom.operators.joins import skew_safe_join
 from gridloom.operators.ordering import with_running_sum
 from gridloom.operators.simplify import simplify_series
-from gridloom.operators.versions import current_results
+from gridloom.operators.versions import current_results, current_series
 from gridloom.sources.case import Case, CaseSource, open_case
 from gridloom.sources.layouts import BUS, PLANT
 
@@ -24,7 +24,7 @@ def generation_mix(spark: SparkSession, source: CaseSource) -> DataFrame:
     level = "array('hydro_tipo', 'hydro', 'tipo', 'total')[int(grouping_id())] AS level"
     whole = "sum(energy) OVER (PARTITION BY level, if(level = 'hydro_tipo', hydro, NULL))"
     return (
-        current_results(open_case(spark, source), PLANT, "tipo", "bus_id", "cenegen")
+        current_series(open_case(spark, source), PLANT, "tipo", "bus_id", "cenegen")
         .where(f"cenegen > 0 AND {CONNECTED}")
         .groupBy("id", "hydro", "tipo")
         .agg(F.expr("sum(cenegen) AS plant_energy"))
@@ -37,15 +37,16 @@ def generation_mix(spark: SparkSession, source: CaseSource) -> DataFrame:
 def plant_operation(spark: SparkSession, source: CaseSource) -> DataFrame:
     """Each plant's capacity factor, running blocks, starts and steepest ramp by scenario. Gaps are never bridged."""
     series = "OVER (PARTITION BY id, hydro ORDER BY time)"
+    rated = "FILTER (WHERE cenpmax > 0)"
     return (
-        current_results(open_case(spark, source), PLANT, "cenpgen", "cenpmax")
+        current_series(open_case(spark, source), PLANT, "cenpgen", "cenpmax")
         .where("cenpgen IS NOT NULL")
         .withColumn("before", F.expr(f"if(lag(time) {series} + 1 = time, lag(cenpgen) {series}, NULL)"))
         .groupBy("hydro", "id")
         .agg(
             F.expr("count(*) AS n_blocks"),
             F.expr("count_if(cenpgen > 0) AS running_blocks"),
-            F.expr("sum(cenpgen) FILTER (WHERE cenpmax > 0) / sum(cenpmax) FILTER (WHERE cenpmax > 0) AS capacity_factor"),
+            F.expr(f"sum(cenpgen) {rated} / sum(cenpmax) {rated} AS capacity_factor"),
             F.expr("count_if(before <= 0 AND cenpgen > 0) AS n_starts"),
             F.expr("max(abs(cenpgen - before)) AS max_ramp"),
         )
@@ -54,7 +55,7 @@ def plant_operation(spark: SparkSession, source: CaseSource) -> DataFrame:
 
 def _with_bus_price(case: Case, *columns: str) -> DataFrame:
     """Current plant results with the `price` at their bus, null where there is none."""
-    prices = known_prices(case).where("id <> 0").withColumnRenamed("id", "bus_id")
+    prices = known_prices(case).where("id <> 0").withColumnRenamed("id", "bus_id").hint("merge")
     return skew_safe_join(current_results(case, PLANT, "bus_id", *columns), prices, ["bus_id", "time", "hydro"], "left")
 
 
@@ -107,7 +108,7 @@ def hydrological_revenue_risk(spark: SparkSession, source: CaseSource) -> DataFr
 
 
 def merit_order_curve(spark: SparkSession, source: CaseSource) -> DataFrame:
-    """The supply curve of each scenario and block: capacity stacked by variable cost, marking the dearest step in use."""
+    """The supply curve of each scenario and block: capacity stacked by cost, marking the dearest step in use."""
     curve = ["time", "hydro"]
     steps = (
         current_results(open_case(spark, source), PLANT, "bus_id", "cencvar", "cenpmax", "cenpgen")
@@ -157,5 +158,6 @@ def approx_running_plants(spark: SparkSession, source: CaseSource) -> DataFrame:
 
 def simplify_generation_series(spark: SparkSession, source: CaseSource, tolerance_mw: float = 1.0) -> DataFrame:
     """Thin each plant's output series for charts; every dropped point stays within the tolerance of the line drawn."""
-    outputs = current_results(open_case(spark, source), PLANT, "cenpgen").where("cenpgen IS NOT NULL")
-    return simplify_series(outputs, ["id", "hydro"], "time", "cenpgen", tolerance_mw).select("hydro", "id", "time", "cenpgen")
+    outputs = current_series(open_case(spark, source), PLANT, "cenpgen").where("cenpgen IS NOT NULL")
+    kept = simplify_series(outputs, ["id", "hydro"], "time", "cenpgen", tolerance_mw)
+    return kept.select("hydro", "id", "time", "cenpgen")

@@ -10,8 +10,10 @@ GENERATION_MIX = f"""{WITH_CASE},
 SELECT 'hydro_tipo' AS level, hydro, tipo, sum(cenegen) AS energy, count(DISTINCT id) AS n_plants,
        energy / max(of_scenario) AS energy_share
 FROM counted GROUP BY hydro, tipo
-UNION ALL SELECT 'hydro', hydro, NULL, sum(cenegen), count(DISTINCT id), sum(cenegen) / max(of_all) FROM counted GROUP BY hydro
-UNION ALL SELECT 'tipo', NULL, tipo, sum(cenegen), count(DISTINCT id), sum(cenegen) / max(of_all) FROM counted GROUP BY tipo
+UNION ALL SELECT 'hydro', hydro, NULL, sum(cenegen), count(DISTINCT id), sum(cenegen) / max(of_all)
+FROM counted GROUP BY hydro
+UNION ALL SELECT 'tipo', NULL, tipo, sum(cenegen), count(DISTINCT id), sum(cenegen) / max(of_all)
+FROM counted GROUP BY tipo
 UNION ALL SELECT 'total', NULL, NULL, sum(cenegen), count(DISTINCT id), 1 FROM counted HAVING count(*) > 0"""
 
 PLANT_OPERATION = f"""{WITH_CASE},
@@ -25,7 +27,8 @@ GROUP BY ALL"""
 _WITH_SALES = f"""{WITH_PRICES},
     sales AS (
         SELECT p.*, price, cenegen IS NOT NULL AND price IS NOT NULL AS priced
-        FROM plant_current p LEFT JOIN prices b ON b.hydro = p.hydro AND b.time = p.time AND b.id = nullif(p.bus_id, 0))"""
+        FROM plant_current p
+        LEFT JOIN prices b ON b.hydro = p.hydro AND b.time = p.time AND b.id = nullif(p.bus_id, 0))"""
 
 PLANT_MARGIN = f"""{_WITH_SALES}
 SELECT hydro, id, count(*) FILTER (priced) AS n_blocks, count(*) FILTER (NOT priced) AS n_unpriced,
@@ -36,7 +39,8 @@ FROM sales GROUP BY hydro, id HAVING n_blocks > 0"""
 
 REVENUE_RISK = f"""{_WITH_SALES},
     revenues AS (
-        SELECT id, coalesce(sum(cenegen * price), 0) AS revenue, row_number() OVER (PARTITION BY id ORDER BY revenue) AS place
+        SELECT id, coalesce(sum(cenegen * price), 0) AS revenue,
+               row_number() OVER (PARTITION BY id ORDER BY revenue) AS place
         FROM (FROM scenarios, (SELECT DISTINCT id FROM sales WHERE priced)) LEFT JOIN sales USING (hydro, id)
         GROUP BY hydro, id)
 SELECT id, avg(revenue) AS mean_revenue, min(revenue) AS worst_revenue, max(revenue) AS best_revenue,

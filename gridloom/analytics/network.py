@@ -47,7 +47,11 @@ def congestion_zones(spark: SparkSession, source: CaseSource, task_rows: int = T
     """Split the grid of every scenario and block into price zones, which full or open lines separate."""
     case = open_case(spark, source)
     buses = current_results(case, BUS, "cmgbar").selectExpr(
-        *_SNAPSHOT, "id AS node", "1L AS n_buses", "bigint(cmgbar IS NOT NULL) AS n_priced", "coalesce(cmgbar, 0) AS prices"
+        *_SNAPSHOT,
+        "id AS node",
+        "1L AS n_buses",
+        "bigint(cmgbar IS NOT NULL) AS n_priced",
+        "coalesce(cmgbar, 0) AS prices",
     )
     links = (
         current_results(case, LINE, "bus_a", "bus_b", "linflup", "capacity")
@@ -93,7 +97,7 @@ def critical_lines(spark: SparkSession, source: CaseSource, task_rows: int = TAS
 
 
 def hydro_cascade(spark: SparkSession, source: CaseSource) -> DataFrame:
-    """List every plant downstream of each plant, the fewest links to it, and whether turbined water alone gets there."""
+    """List every plant downstream of each plant, the fewest links to it, and whether turbined water gets there."""
     catalogue = open_case(spark, source).table(PLANT_INFO).where("id <> 0")
     plants = latest(catalogue, ["id"], ["serie_hidro_gen", "serie_hidro_ver"])
     # Two graphs are closed together: all waterways, and the turbines' only.

@@ -2,8 +2,10 @@
 
 ISLANDS = """
 WITH RECURSIVE buses AS (SELECT DISTINCT id FROM bus_results WHERE id IS NOT NULL),
-    entries AS (FROM line_info WHERE id IS NOT NULL QUALIFY row_number() OVER (PARTITION BY id ORDER BY row_no DESC) = 1),
-    lines AS (SELECT bus_a, bus_b FROM entries WHERE bus_a <> bus_b AND bus_a IN (FROM buses) AND bus_b IN (FROM buses)),
+    entries AS (
+        FROM line_info WHERE id IS NOT NULL QUALIFY row_number() OVER (PARTITION BY id ORDER BY row_no DESC) = 1),
+    lines AS (
+        SELECT bus_a, bus_b FROM entries WHERE bus_a <> bus_b AND bus_a IN (FROM buses) AND bus_b IN (FROM buses)),
     steps AS (SELECT bus_a, bus_b FROM lines UNION SELECT bus_b, bus_a FROM lines),
     reached(origin, id) AS (
         SELECT id, id FROM buses UNION SELECT origin, bus_b FROM reached JOIN steps ON id = bus_a WHERE bus_b > origin),
@@ -14,7 +16,8 @@ WITH RECURSIVE buses AS (SELECT DISTINCT id FROM bus_results WHERE id IS NOT NUL
 SELECT id, island, n_buses, n_lines FROM members JOIN sizes USING (island)"""
 
 DOWNSTREAM_PLANTS = """
-WITH RECURSIVE plants AS (FROM plant_info WHERE id <> 0 QUALIFY row_number() OVER (PARTITION BY id ORDER BY row_no DESC) = 1),
+WITH RECURSIVE
+    plants AS (FROM plant_info WHERE id <> 0 QUALIFY row_number() OVER (PARTITION BY id ORDER BY row_no DESC) = 1),
     links AS (
         FROM (SELECT id AS upper, serie_hidro_gen AS lower, true AS turbined FROM plants
               UNION SELECT id, serie_hidro_ver, false FROM plants)

@@ -1,13 +1,15 @@
 """Marginal costs and demand at the buses."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gridloom.functions.arrays import median, quantile
+from gridloom.functions.arrays import quantile
 from gridloom.operators.entities import placed_buses
 from gridloom.operators.joins import skew_safe_join
 from gridloom.operators.ordering import with_previous
-from gridloom.operators.versions import current_results, first_rows, latest
+from gridloom.operators.versions import current_results, current_series, first_rows, latest
 from gridloom.sources.case import Case, CaseSource, open_case
 from gridloom.sources.layouts import BUS, BUS_RESULTS
 from gridloom.sources.loaders import load_files
@@ -17,15 +19,16 @@ _MAD_SCALE = 0.6745
 OUTLIER_SCORE = 3.5
 
 
-def known_prices(case: Case) -> DataFrame:
-    """The current `price` of each bus in each scenario and block that has one."""
-    return current_results(case, BUS, "cmgbar").where("cmgbar IS NOT NULL").withColumnRenamed("cmgbar", "price")
+def known_prices(case: Case, by: Sequence[str] = ()) -> DataFrame:
+    """Every current `price` that is known, optionally partitioned `by` the keys of the next step."""
+    rows = current_series(case, BUS, "cmgbar", by=by) if by else current_results(case, BUS, "cmgbar")
+    return rows.where("cmgbar IS NOT NULL").withColumnRenamed("cmgbar", "price")
 
 
 def bus_price_bands(spark: SparkSession, source: CaseSource) -> DataFrame:
     """The spread of each bus's price across scenarios, block by block, with exact quantiles for fan charts."""
     return (
-        known_prices(open_case(spark, source))
+        known_prices(open_case(spark, source), by=["id"])
         .groupBy("id", "time")
         .agg(F.expr("sort_array(collect_list(price)) AS prices"), F.expr("avg(price) AS mean_price"))
         .withColumns({"p10": quantile("prices", 0.1), "p50": quantile("prices", 0.5), "p90": quantile("prices", 0.9)})
@@ -65,8 +68,7 @@ def price_duration_curve(spark: SparkSession, source: CaseSource) -> DataFrame:
     """For each price that a bus has seen, the share of all its scenarios and blocks at that price or above."""
     at_or_above = "sum(n_blocks) OVER (PARTITION BY id ORDER BY price DESC ROWS UNBOUNDED PRECEDING)"
     return (
-        known_prices(open_case(spark, source))
-        .repartition("id")
+        known_prices(open_case(spark, source), by=["id"])
         .groupBy("id", "price")
         .agg(F.expr("count(*) AS n_blocks"))
         .withColumn("exceedance", F.expr(f"{at_or_above} / sum(n_blocks) OVER (PARTITION BY id)"))
@@ -83,14 +85,9 @@ def top_price_buses(spark: SparkSession, source: CaseSource, count: int = 10) ->
 def price_outliers(spark: SparkSession, source: CaseSource, threshold: float = OUTLIER_SCORE) -> DataFrame:
     """Flag spikes and collapses by their distance from the bus's median price, in median absolute deviations."""
     return (
-        known_prices(open_case(spark, source))
-        .groupBy("id")
-        .agg(F.expr("collect_list(struct(hydro, time, price)) AS points"))
-        .withColumn("prices", F.sort_array("points.price"))
-        .withColumn("median_price", median("prices"))
-        .withColumn("deviations", F.expr("sort_array(transform(prices, price -> abs(price - median_price)))"))
-        .withColumn("mad", median("deviations"))
-        .selectExpr("id", "median_price", "mad", "inline(points)")
+        known_prices(open_case(spark, source), by=["id"])
+        .withColumn("median_price", F.expr("median(price) OVER (PARTITION BY id)"))
+        .withColumn("mad", F.expr("median(abs(price - median_price)) OVER (PARTITION BY id)"))
         .selectExpr(
             "hydro",
             "id",
@@ -128,7 +125,7 @@ def price_map_cells(spark: SparkSession, source: CaseSource, cells_per_degree: i
         "id", f"int(floor(lat * {cells_per_degree})) AS cell_lat", f"int(floor(lon * {cells_per_degree})) AS cell_lon"
     )
     return (
-        known_prices(case)
+        known_prices(case, by=["id"])
         .groupBy("id", "hydro")
         .agg(F.expr("sum(price) AS total"), F.expr("count(*) AS n_prices"), F.expr("max(price) AS highest"))
         .join(cells, "id")
@@ -143,7 +140,7 @@ def price_map_cells(spark: SparkSession, source: CaseSource, cells_per_degree: i
 
 def coincident_peak_demand(spark: SparkSession, source: CaseSource) -> DataFrame:
     """Each bus's own peak demand in a scenario, and its share of the block in which the whole system peaks."""
-    demands = current_results(open_case(spark, source), BUS, "dembarp").where("dembarp IS NOT NULL")
+    demands = current_series(open_case(spark, source), BUS, "dembarp").where("dembarp IS NOT NULL")
     # Totals are compared at four decimals so that the order of summation cannot decide a tie.
     peaks = (
         demands.groupBy("hydro", "time")
@@ -155,7 +152,8 @@ def coincident_peak_demand(spark: SparkSession, source: CaseSource) -> DataFrame
     return (
         skew_safe_join(series, peaks, ["hydro"])
         .withColumn("own", F.array_min("points"))
-        .withColumn("demand_at_peak", F.expr("-get(points, int(array_position(points.time, system_peak_time)) - 1).negated"))
+        .withColumn("peak_place", F.expr("int(array_position(points.time, system_peak_time)) - 1"))
+        .withColumn("demand_at_peak", F.expr("-get(points, peak_place).negated"))
         .selectExpr(
             "hydro",
             "id",

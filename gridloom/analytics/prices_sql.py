@@ -13,7 +13,7 @@ SELECT id, time, count(*) AS n_scenarios, avg(price) AS mean_price, min(price) A
 FROM prices GROUP BY id, time"""
 
 SYSTEM_PRICE = f"""{WITH_CASE}
-SELECT *, avg(price) OVER (PARTITION BY hydro ORDER BY time::BIGINT RANGE BETWEEN 3 PRECEDING AND CURRENT ROW) AS moving_price
+SELECT *, avg(price) OVER (PARTITION BY hydro ORDER BY time::BIGINT RANGE 3 PRECEDING) AS moving_price
 FROM (SELECT hydro, time, count(*) AS n_buses, sum(dembarp) AS demand, sum(cmgbar * dembarp) / sum(dembarp) AS price,
              min(cmgbar) AS min_price, max(cmgbar) AS max_price
       FROM bus_current WHERE cmgbar IS NOT NULL AND dembarp > 0 GROUP BY hydro, time)"""

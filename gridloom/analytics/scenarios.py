@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from gridloom.errors import InputError
 from gridloom.operators.axes import number_scenarios
-from gridloom.operators.joins import skew_safe_join
 from gridloom.operators.moments import pairwise_statistics
 from gridloom.operators.versions import HAS_RESULT_KEY
 from gridloom.sinks.tables import replace_table
@@ -31,7 +30,7 @@ def _price_table(case: Case) -> tuple[DataFrame, list[str]]:
     if count > MAX_SCENARIOS:
         raise InputError(f"{count} scenarios are too many to lay side by side; the limit is {MAX_SCENARIOS}")
     newest = [f"max_by(cmgbar, row_no) FILTER (WHERE scenario = {n}) AS price_{n}" for n in range(1, count + 1)]
-    rows = skew_safe_join(case.results(BUS).where(HAS_RESULT_KEY), scenarios, ["hydro"])
+    rows = case.results(BUS).where(HAS_RESULT_KEY).join(scenarios, "hydro")
     table = rows.groupBy("id", "time").agg(*map(F.expr, newest)) if count else rows.select("id", "time")
     return table, [row.hydro for row in sorted(scenarios.collect())]
 

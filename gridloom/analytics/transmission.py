@@ -7,7 +7,7 @@ from gridloom.analytics.prices import known_prices
 from gridloom.operators.entities import line_entries, placed_buses, with_ends
 from gridloom.operators.joins import skew_safe_join
 from gridloom.operators.proximity import nearby_pairs
-from gridloom.operators.versions import current, current_results, latest
+from gridloom.operators.versions import current_results, current_series, latest
 from gridloom.sources.case import CaseSource, open_case
 from gridloom.sources.layouts import BUS, LINE, LINE_INFO
 from gridloom.storage import materialize
@@ -21,7 +21,7 @@ LOADING = "if(capacity > 0, abs(linflup) / capacity, NULL)"
 def line_loading_summary(spark: SparkSession, source: CaseSource) -> DataFrame:
     """How heavily each line is loaded over all scenarios, and how often it is full, reversed or out of service."""
     return (
-        current_results(open_case(spark, source), LINE, "linflup", "capacity")
+        current_series(open_case(spark, source), LINE, "linflup", "capacity", by=["id"])
         .groupBy("id")
         .agg(
             F.expr(f"count_if({MEASURED}) AS n_measured"),
@@ -38,7 +38,7 @@ def line_loading_summary(spark: SparkSession, source: CaseSource) -> DataFrame:
 def congestion_episodes(spark: SparkSession, source: CaseSource) -> DataFrame:
     """Each unbroken run of blocks in which a line is full; a missing block or measure ends a run."""
     return (
-        current_results(open_case(spark, source), LINE, "linflup", "capacity")
+        current_series(open_case(spark, source), LINE, "linflup", "capacity")
         .where(CONGESTED)
         .withColumn("episode", F.expr("bigint(time) - row_number() OVER (PARTITION BY id, hydro ORDER BY time)"))
         .groupBy("hydro", "id", "episode")
@@ -57,7 +57,7 @@ def congestion_rent(spark: SparkSession, source: CaseSource) -> DataFrame:
     case = open_case(spark, source)
     flows = current_results(case, LINE, "bus_a", "bus_b", "linflue").where("linflue IS NOT NULL")
     return (
-        with_ends(flows, known_prices(case), "inner", ["time", "hydro"])
+        with_ends(flows, known_prices(case).hint("merge"), "inner", ["time", "hydro"])
         .withColumn("spread", F.expr("price_b - price_a"))
         .groupBy("hydro", "id")
         .agg(
@@ -70,17 +70,22 @@ def congestion_rent(spark: SparkSession, source: CaseSource) -> DataFrame:
 
 
 def losses_by_voltage(spark: SparkSession, source: CaseSource) -> DataFrame:
-    """Energy carried and lost by scenario and voltage level; lines without a known voltage form a level of their own."""
+    """Energy carried and lost by scenario and voltage level; an unknown voltage is a level of its own."""
     case = open_case(spark, source)
     voltages = latest(line_entries(case), ["name"], ["voltage"])
-    return (
-        current(skew_safe_join(case.results(LINE), voltages, ["name"], "left"), "voltage", "linflue", "linpere")
+    lines = (
+        current_series(case, LINE, "name", "linflue", "linpere")
         .where("linflue IS NOT NULL AND linpere IS NOT NULL")
+        .groupBy("id", "hydro", "name")
+        .agg(F.expr("sum(abs(linflue)) AS carried"), F.expr("sum(linpere) AS lost"))
+    )
+    return (
+        skew_safe_join(lines, voltages, ["name"], "left")
         .groupBy("hydro", "voltage")
         .agg(
             F.expr("count(DISTINCT id) AS n_lines"),
-            F.expr("sum(abs(linflue)) AS energy_carried"),
-            F.expr("sum(linpere) AS energy_lost"),
+            F.expr("sum(carried) AS energy_carried"),
+            F.expr("sum(lost) AS energy_lost"),
         )
         .withColumn("loss_share", F.try_divide("energy_lost", "energy_carried"))
     )

@@ -11,7 +11,8 @@ _WITH_LOADINGS = f"""{WITH_CASE},
 
 LINE_LOADING = f"""{_WITH_LOADINGS}
 SELECT id, count(loading) AS n_measured, count(*) FILTER (congested) AS n_congested,
-       count(DISTINCT hydro) FILTER (congested) AS congested_scenarios, count(loading) FILTER (linflup < 0) AS n_reverse,
+       count(DISTINCT hydro) FILTER (congested) AS congested_scenarios,
+       count(loading) FILTER (linflup < 0) AS n_reverse,
        count(*) FILTER (capacity = 0) AS n_outage, avg(loading) AS mean_loading, max(loading) AS max_loading
 FROM loadings GROUP BY id"""
 
@@ -36,7 +37,8 @@ LOSSES_BY_VOLTAGE = f"""{WITH_CASE},
         QUALIFY row_number() OVER (PARTITION BY name ORDER BY row_no DESC) = 1)
 SELECT hydro, voltage, count(DISTINCT id) AS n_lines, sum(abs(linflue)) AS energy_carried, sum(linpere) AS energy_lost,
        energy_lost / nullif(energy_carried, 0) AS loss_share
-FROM line_current LEFT JOIN voltages USING (name) WHERE linflue IS NOT NULL AND linpere IS NOT NULL GROUP BY hydro, voltage"""
+FROM line_current LEFT JOIN voltages USING (name)
+WHERE linflue IS NOT NULL AND linpere IS NOT NULL GROUP BY hydro, voltage"""
 
 INTERCONNECTION_CANDIDATES = f"""{WITH_CASE},
     buses AS (SELECT id, lat, lon, avg(cmgbar) AS mean_price FROM places JOIN bus_rows USING (id) GROUP BY ALL)

@@ -15,9 +15,3 @@ def quantile(sorted_values: str, fraction: float) -> Column:
     below = f"{sorted_values}[int(floor({position}))]"
     above = f"{sorted_values}[int(ceil({position}))]"
     return F.expr(f"{below} + ({above} - {below}) * ({position} - floor({position}))")
-
-
-def median(sorted_values: str) -> Column:
-    """The middle of a non-empty sorted array, or the mean of the middle two."""
-    count = f"size({sorted_values})"
-    return F.expr(f"({sorted_values}[int(({count} - 1) DIV 2)] + {sorted_values}[int({count} DIV 2)]) / 2")

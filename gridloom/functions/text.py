@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 def without_spaces(text: str) -> Column:
     """Remove every U+0020, inner ones too. Tabs, other white space and case are left alone."""
-    return F.expr(f"replace({text}, ' ')")
+    return F.expr(f"replace(trim({text}), ' ')")
 
 
 def with_decimal_point(text: str) -> Column:

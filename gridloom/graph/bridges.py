@@ -46,11 +46,13 @@ def _solve(edges: DataFrame, count: int, task_rows: int, level: int) -> DataFram
     if count <= task_rows:
         return edges.groupBy().applyInArrow(_solve_in_task, ", ".join(f"{name} BIGINT" for name in _SOLVED))
 
-    ends = edges.selectExpr("edge", "stack(2, node, other, node_weight, other, node, other_weight) AS (node, other, weight)")
+    ends = edges.selectExpr(
+        "edge", "stack(2, node, other, node_weight, other, node, other_weight) AS (node, other, weight)"
+    )
     hook = "(min(struct(other, edge)) FILTER (WHERE leads_home)).edge AS hook"
     homes = materialize(star_homes(ends, (), level, hook, "max(weight) AS weight"))
     merged, remaining = materialize_measuring(_merge_stars(edges, homes), "count_if(node <> other)")
-    closed = merged.where("node = other").selectExpr("edge", "tag_high", "tag_low", "0L AS node_side", "0L AS other_side")
+    closed = merged.where("node = other").selectExpr("*", "0L AS node_side", "0L AS other_side").select(*_SOLVED)
     known = materialize(stack([closed, _solve(merged.where("node <> other"), remaining, task_rows, level + 1)]))
     return stack([known, _solve_hooks(edges.select("edge", "node", "other"), homes, known)])
 

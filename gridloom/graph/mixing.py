@@ -76,9 +76,9 @@ def _choose_removals(nodes: DataFrame, arcs: DataFrame, group: list[str], level:
             *group, f"node AS {end}", f"struct(growth, xxhash64(node, {level}) AS draw, node AS id) AS {end}_rank"
         )
         arcs = skew_safe_join(arcs, ranks, [end, *group])
-    outranked = arcs.selectExpr(*group, "if(node_rank > other_rank, node, other) AS node", "true AS outranked").distinct()
+    outranked = arcs.selectExpr(*group, "if(node_rank > other_rank, node, other) AS node", "true AS outranked")
     removed = F.isnull("outranked") & (F.col("growth") <= allowance)
-    return materialize(measured.join(outranked, key, "left").withColumn("removed", removed))
+    return materialize(measured.join(outranked.distinct(), key, "left").withColumn("removed", removed))
 
 
 def _eliminate(nodes: DataFrame, arcs: DataFrame, feeding_removed: DataFrame, group: list[str]) -> DataFrame:
@@ -113,7 +113,8 @@ def _solve_in_task(rows: pa.Table, key: Sequence[str]) -> pa.Table:
     nodes = rows.filter(rows["other"].is_null()).sort_by("node")
     arcs = rows.select(["node", "other", "amount"]).drop_null()
     sender, receiver, known = locate(nodes["node"].to_numpy(), arcs["other"].to_numpy(), arcs["node"].to_numpy())
-    tagged, untagged, amount = nodes["tagged"].to_numpy(), nodes["untagged"].to_numpy(), arcs["amount"].to_numpy()[known]
+    tagged, untagged = nodes["tagged"].to_numpy(), nodes["untagged"].to_numpy()
+    amount = arcs["amount"].to_numpy()[known]
     supply = tagged + untagged + np.bincount(receiver, amount, nodes.num_rows)
     shares = _shares(tagged, untagged, sender, receiver, amount)
     return nodes.select(key).append_column("supply", pa.array(supply)).append_column("share", pa.array(shares))

@@ -4,8 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gridloom.models.kmeans import kmeans
-from gridloom.operators.axes import time_horizon
-from gridloom.operators.versions import current_results
+from gridloom.operators.axes import last_block, time_horizon
+from gridloom.operators.versions import current_series
 from gridloom.sources.case import CaseSource, open_case
 from gridloom.sources.layouts import BUS
 from gridloom.storage import materialize
@@ -24,17 +24,18 @@ def cluster_demand_profiles(spark: SparkSession, source: CaseSource, n_clusters:
     """
     case = open_case(spark, source)
     horizon = time_horizon(case)
-    # Ten decimals hide the order of summation, so that equal shapes are equal and the seeds are repeatable.
+    # Dropping the last bits makes proportional demands give exactly the same profile.
+    scaled = "rint(part / whole * 1e13) / 1e13"
     profiles = (
-        current_results(case, BUS, "dembarp")
+        current_series(case, BUS, "dembarp", by=["id"])
         .where(f"time BETWEEN 1 AND {horizon} AND dembarp IS NOT NULL")
-        .repartition("id")
         .groupBy("id", "time")
         .agg(F.expr("avg(dembarp) AS demand"))
         .groupBy("id")
-        .agg(F.expr("sort_array(collect_list(struct(time, demand))).demand AS demands"), F.expr("avg(demand) AS level"))
+        .agg(F.expr("sort_array(collect_list(struct(time, demand))).demand AS demands"))
+        .withColumn("level", F.expr("aggregate(demands, 0D, (sum, demand) -> sum + demand) / size(demands)"))
         .where(f"size(demands) = {horizon} AND level > 0")
-        .selectExpr("id", "transform(demands, demand -> rint(demand / level * 1e10) / 1e10) AS profile")
+        .selectExpr("id", f"zip_with(demands, array_repeat(level, {horizon}), (part, whole) -> {scaled}) AS profile")
     )
     return kmeans(materialize(profiles), "profile", n_clusters)
 
@@ -46,28 +47,28 @@ def forecast_bus_demand(spark: SparkSession, source: CaseSource, cycle: int = BL
     between the last two cycles. Series with less than two cycles of history are left out.
     """
     case = open_case(spark, source)
-    horizon = time_horizon(case)
-    cutoff = horizon - cycle
+    blocks_back = F.lit(last_block(case)).cast("bigint") - F.col("time")
     phases = (
-        current_results(case, BUS, "dembarp")
-        .where(f"time <= {horizon} AND dembarp IS NOT NULL")
-        .repartition("id", "hydro")
+        current_series(case, BUS, "dembarp")
+        .withColumn("cycles_back", F.floor(blocks_back / cycle))
+        .where("cycles_back >= 0 AND dembarp IS NOT NULL")
         .groupBy("id", "hydro", F.expr(f"pmod(time, {cycle}) AS phase"))
         .agg(
-            F.expr(f"max(time) FILTER (WHERE time > {cutoff}) AS target_time"),
-            F.expr(f"max(dembarp) FILTER (WHERE time > {cutoff}) AS actual"),
-            F.expr(f"count_if(time <= {cutoff}) AS n_history"),
-            F.expr(f"sum(dembarp) FILTER (WHERE time <= {cutoff}) AS history_total"),
-            F.expr(f"max_by(dembarp, time) FILTER (WHERE time <= {cutoff}) AS latest"),
-            F.expr(f"max(dembarp) FILTER (WHERE time BETWEEN {cutoff - cycle + 1} AND {cutoff}) AS one_back"),
-            F.expr(f"max(dembarp) FILTER (WHERE time BETWEEN {cutoff - 2 * cycle + 1} AND {cutoff - cycle}) AS two_back"),
+            F.expr("max(time) FILTER (WHERE cycles_back = 0) AS target_time"),
+            F.expr("max(dembarp) FILTER (WHERE cycles_back = 0) AS actual"),
+            F.expr("count_if(cycles_back > 0) AS n_history"),
+            F.expr("sum(dembarp) FILTER (WHERE cycles_back > 0) AS history_total"),
+            F.expr("max_by(dembarp, time) FILTER (WHERE cycles_back > 0) AS latest"),
+            F.expr("max(dembarp) FILTER (WHERE cycles_back = 1) AS one_back"),
+            F.expr("max(dembarp) FILTER (WHERE cycles_back = 2) AS two_back"),
         )
     )
 
     def over_series(value: str) -> str:
         return f"sum({value}) OVER (PARTITION BY id, hydro)"
 
-    recent, earlier = (over_series(f"if(one_back > 0 AND two_back > 0, {name}, NULL)") for name in ("one_back", "two_back"))
+    recent = over_series("if(one_back > 0 AND two_back > 0, one_back, NULL)")
+    earlier = over_series("if(one_back > 0 AND two_back > 0, two_back, NULL)")
     growth = f"least(greatest(coalesce({recent} / {earlier}, 1), {_GROWTH_BOUNDS[0]}D), {_GROWTH_BOUNDS[1]}D)"
     return (
         phases.selectExpr(
@@ -77,7 +78,6 @@ def forecast_bus_demand(spark: SparkSession, source: CaseSource, cycle: int = BL
             f"pow({growth}, {_TREND_DAMPING}D) AS trend",
         )
         .where(f"target_time IS NOT NULL AND n_known >= {2 * cycle}")
-        .selectExpr(
-            "hydro", "id", "target_time AS time", "actual", "coalesce(latest * trend, known_total / n_known) AS forecast"
-        )
+        .withColumn("forecast", F.expr("coalesce(latest * trend, known_total / n_known)"))
+        .selectExpr("hydro", "id", "target_time AS time", "actual", "forecast")
     )

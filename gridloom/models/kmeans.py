@@ -5,6 +5,7 @@ it may leave a centre without members. Here the seeds come from a bounded sample
 Lloyd's passes over all rows then run until hardly any row would change cluster.
 """
 
+import logging
 from collections.abc import Iterable, Iterator
 from functools import partial
 
@@ -15,7 +16,7 @@ from pyspark.sql import functions as F
 
 SEED_SAMPLE = 2048
 _SEED_TRIALS = 4
-_SEED_PASSES = 100
+_MAX_PASSES = 100
 
 
 def kmeans(
@@ -35,11 +36,14 @@ def kmeans(
 
     centres = _seed(_matrix(sample[column].combine_chunks()), k)
     sizes, means, _ = _lloyd_pass(vectors, centres, centres)
-    while True:
+    for _ in range(_MAX_PASSES):
         new_sizes, new_means, moved = _lloyd_pass(vectors, means, centres)
         if sizes.all() and moved <= unsettled_share * sizes.sum():
-            return points.mapInArrow(partial(_assign, column, centres, means), schema)
+            break
         centres, sizes, means = means, new_sizes, new_means
+    else:
+        logging.getLogger(__name__).warning("k-means has not settled after %d passes", _MAX_PASSES)
+    return points.mapInArrow(partial(_assign, column, centres, means), schema)
 
 
 def _matrix(vectors: pa.ListArray) -> np.ndarray:
@@ -62,7 +66,7 @@ def _seed(sample: np.ndarray, k: int) -> np.ndarray:
         centres = sample[draws.integers(len(sample), size=1)]
         while len(centres) < k and (gaps := _squared_distances(sample, centres).min(axis=1)).any():
             centres = np.vstack([centres, sample[draws.choice(len(sample), p=gaps / gaps.sum())]])
-        for _ in range(_SEED_PASSES):
+        for _ in range(_MAX_PASSES):
             labels = _nearest(sample, centres)
             means = np.stack([sample[labels == cluster].mean(axis=0) for cluster in range(len(centres))])
             if np.array_equal(means, centres) or len(set(_nearest(sample, means))) < len(centres):

@@ -1,6 +1,6 @@
 """Models of the buses' marginal costs."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gridloom.analytics.prices import known_prices
@@ -63,8 +63,9 @@ def estimate_prices(wanted: DataFrame, visible: DataFrame, links: DataFrame) ->
     levels = materialize(visible.groupBy("id").agg(F.expr("avg(price) AS level")))
     levelled = visible.join(levels, "id")
 
-    def summary(prefix: str) -> list:
-        return [F.expr(f"try_divide(sum(price), sum(level)) AS {prefix}_ratio"), F.expr(f"avg(price) AS {prefix}_price")]
+    def summary(prefix: str) -> list[Column]:
+        ratio = F.expr(f"try_divide(sum(price), sum(level)) AS {prefix}_ratio")
+        return [ratio, F.expr(f"avg(price) AS {prefix}_price")]
 
     neighbours = links.where("bus_a <> bus_b").selectExpr("stack(2, bus_a, bus_b, bus_b, bus_a) AS (id, neighbour)")
     asked = skew_safe_join(wanted.select(*cell), neighbours.distinct(), ["id"])
@@ -90,8 +91,9 @@ def impute_bus_prices(spark: SparkSession, source: CaseSource, holdout_every: in
     axes = axes_of(case)
     cell = ["id", "time", "scenario"]
     grid = axes.spread(case.table(BUS_RESULTS).select("id").distinct()).withColumn("time", F.explode(one_to("horizon")))
-    rows = axes.locate(case.results(BUS)).where("time BETWEEN 1 AND horizon").selectExpr(*cell, "row_no", "cmgbar AS price")
-    cells = latest(stack([grid.select(*cell), rows]), cell, ["price", "row_no"])
+    rows = axes.locate(case.results(BUS)).where("time BETWEEN 1 AND horizon")
+    slots = stack([grid.select(*cell), rows.selectExpr(*cell, "row_no", "cmgbar AS price")])
+    cells = latest(slots, cell, ["price", "row_no"])
     cells = materialize(cells.selectExpr(*cell, "price", f"price IS NULL OR row_no % {holdout_every} = 0 AS is_wanted"))
     estimated = estimate_prices(
         cells.where("is_wanted").withColumnRenamed("price", "actual"),

@@ -17,8 +17,6 @@ from gridloom.storage import materialize_measuring
 # Up to this many scenarios are numbered in memory and broadcast; more are numbered and joined as a table.
 BROADCAST_SCENARIOS = 10_000
 
-_HORIZON = "greatest(max(time), 0) AS horizon"
-
 
 def _scenario_labels(case: Case) -> DataFrame:
     labelled = case.results(BUS).where("hidro IS NOT NULL")
@@ -41,12 +39,17 @@ def number_scenarios(case: Case, broadcast_limit: int = BROADCAST_SCENARIOS) ->
         "hydro": pa.array([row.hydro for row in head], pa.string()),
         "first_row_no": pa.array([row.first_row_no for row in head], pa.int64()),
     }
-    return case.spark.createDataFrame(pa.table(numbered)), len(head)
+    return F.broadcast(case.spark.createDataFrame(pa.table(numbered))), len(head)
+
+
+def last_block(case: Case) -> int | None:
+    """The largest block in one case's line results, if they name any."""
+    return case.table(LINE_RESULTS).selectExpr("max(time)").first()[0]
 
 
 def time_horizon(case: Case) -> int:
-    """One case's number of blocks: the largest block in its line results, or 0 if none is positive."""
-    return case.table(LINE_RESULTS).selectExpr(_HORIZON).first().horizon
+    """One case's number of blocks: its `last_block`, or 0 if there is no positive one."""
+    return max(last_block(case) or 0, 0)
 
 
 @dataclass(frozen=True)
@@ -59,7 +62,7 @@ class CaseAxes:
 
     def locate(self, results: DataFrame) -> DataFrame:
         """Add `scenario` and `horizon` to result rows, dropping those of a scenario that the buses lack."""
-        located = skew_safe_join(results, self.scenarios.select("hydro", "scenario"), ["hydro"])
+        located = results.join(self.scenarios.select("hydro", "scenario"), "hydro")
         return located.withColumn("horizon", F.lit(self.longest_horizon))
 
     def spread(self, entities: DataFrame) -> DataFrame:
@@ -91,14 +94,14 @@ Axes = CaseAxes | ScopedAxes
 def axes_of(case: Case) -> Axes:
     """Measure the axes of a case, or of each case if it holds many."""
     if not case.scope:
-        (scenarios, count), horizon = concurrently(case.spark, lambda step: step(case), [number_scenarios, time_horizon])
-        return CaseAxes(scenarios, count, horizon)
-    horizons = case.table(LINE_RESULTS).groupBy(*case.scope).agg(F.expr(_HORIZON))
+        numbered, horizon = concurrently(case.spark, lambda measure: measure(case), [number_scenarios, time_horizon])
+        return CaseAxes(*numbered, horizon)
+    horizons = case.table(LINE_RESULTS).groupBy(*case.scope).agg(F.expr("max(time) AS last_block"))
     number = f"row_number() OVER (PARTITION BY {', '.join(case.scope)} ORDER BY first_row_no)"
     scenarios = (
         _scenario_labels(case)
         .join(horizons, list(case.scope), "left")
-        .selectExpr(*case.scope, "hydro", f"{number} AS scenario", "coalesce(horizon, 0) AS horizon")
+        .selectExpr(*case.scope, "hydro", f"{number} AS scenario", "greatest(last_block, 0) AS horizon")
     )
     scenarios, longest = materialize_measuring(scenarios, "coalesce(max(horizon), 0)")
     return ScopedAxes(scenarios, case.scope, longest)

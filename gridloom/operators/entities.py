@@ -73,7 +73,8 @@ def labelled_lines(case: Case, by_position: bool = False) -> DataFrame:
         buses = with_row_number(entity_index(case, BUS).drop("id", "n_rows"), case.scope, "first_row_no", "id")
     else:
         buses = named_buses(case)
-    return with_ends(lines, buses.selectExpr(*case.scope, "id", "name", "true AS known"), "left", case.scope).selectExpr(
+    buses = buses.selectExpr(*case.scope, "id", "name", "true AS known")
+    return with_ends(lines, buses, "left", case.scope).selectExpr(
         *case.scope,
         "id",
         "concat(name_a, '->', name_b) AS name",

@@ -10,7 +10,7 @@ from gridloom.functions.arrays import one_to
 from gridloom.functions.text import json_text
 from gridloom.operators.axes import Axes
 from gridloom.operators.entities import connected_plants, labelled_lines, named_buses
-from gridloom.operators.versions import earliest, first_rows, latest
+from gridloom.operators.versions import first_rows, has_hot_entity, latest_in_groups
 from gridloom.sources.case import Case
 from gridloom.sources.layouts import BUS, LINE, PLANT, Kind
 
@@ -42,13 +42,12 @@ class RecordShape:
 # Record keys in the order and spelling that readers of the documents expect.
 RECORDS = {
     BUS: RecordShape(
-        ("name",),
-        {"marginal_cost": "cmgbar", "value": "cmgbar", "DemBarE": "dembare", "DemBarP": "dembarp", "BarRetP": "barretp"},
+        ("name",), dict(marginal_cost="cmgbar", value="cmgbar", DemBarE="dembare", DemBarP="dembarp", BarRetP="barretp")
     ),
     PLANT: RecordShape(
-        ("bus_id", "name"), {"CenPgen": "cenpgen", "value": "cenpgen", "CenCVar": "cencvar", "CenQgen": "cenqgen"}
+        ("bus_id", "name"), dict(CenPgen="cenpgen", value="cenpgen", CenCVar="cencvar", CenQgen="cenqgen")
     ),
-    LINE: RecordShape(("name", "bus_a", "bus_b"), {"flow": "linflup", "value": "linflup", "capacity": "capacity"}),
+    LINE: RecordShape(("name", "bus_a", "bus_b"), dict(flow="linflup", value="linflup", capacity="capacity")),
 }
 
 
@@ -59,14 +58,15 @@ def series_entities(case: Case, kind: Kind, alignment: Alignment = Alignment.LAT
     return connected_plants(case) if kind is PLANT else named_buses(case)
 
 
-def _aligned_rows(case: Case, axes: Axes, kind: Kind, alignment: Alignment) -> DataFrame:
-    """At most one row per series and `block`. Rows outside the horizon leave a null block as a sign of life."""
+def aligned_rows(case: Case, axes: Axes, kind: Kind, alignment: Alignment) -> DataFrame:
+    """At most one row per series and `block`. Rows outside the horizon leave a block 0 as a sign of life."""
     key, sources = ["id", "scenario", *case.scope], RECORDS[kind].sources
     rows = axes.locate(case.results(kind).where("id IS NOT NULL"))
     if alignment is Alignment.POSITION:
         return first_rows(rows, key, ["row_no"], axes.longest_horizon, "block").where("block <= horizon")
-    pick = latest if alignment is Alignment.LATEST else earliest
-    return pick(rows.withColumn("block", F.expr("if(time BETWEEN 1 AND horizon, time, NULL)")), [*key, "block"], sources)
+    placed = rows.withColumn("block", F.expr("if(time BETWEEN 1 AND horizon, time, 0)"))
+    order = "row_no" if alignment is Alignment.LATEST else "~row_no"
+    return latest_in_groups(placed, key, ["block"], sources, order, has_hot_entity(case, kind))
 
 
 def build_series(case: Case, axes: Axes, kind: Kind, alignment: Alignment) -> DataFrame:
@@ -80,9 +80,9 @@ def build_series(case: Case, axes: Axes, kind: Kind, alignment: Alignment) -> Da
     key, sources = ["id", "scenario", *case.scope], RECORDS[kind].sources
     block = f"struct(block AS time, false AS is_gap, {', '.join(sources)})"
     found = (
-        _aligned_rows(case, axes, kind, alignment)
+        aligned_rows(case, axes, kind, alignment)
         .groupBy(*key)
-        .agg(F.expr(f"collect_list(if(block IS NULL, NULL, {block})) AS found"))
+        .agg(F.expr(f"collect_list(if(block > 0, {block}, NULL)) AS found"))
     )
     measures = ", ".join(f"if(is_absent, 0D, NULL) AS {name}" for name in sources)
     filler = f"transform(unfilled, time -> struct(time AS time, NOT is_absent AS is_gap, {measures}))"

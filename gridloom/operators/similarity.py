@@ -96,7 +96,8 @@ def _by_segments(probes: DataFrame, candidates: DataFrame, group: Sequence[str],
         .selectExpr("*", slots)
         .selectExpr(*group, segment, "word AS candidate", "label")
     )
-    wanted = probes.selectExpr("*", "length(word) AS size", "0 AS shift", slots).selectExpr(*group, "word", "slot", segment)
+    slotted = probes.selectExpr("*", "length(word) AS size", "0 AS shift", slots)
+    wanted = slotted.selectExpr(*group, "word", "slot", segment)
     counted = skew_safe_join(wanted, offers.groupBy(*key).count().hint("merge"), key, "left")
     rarest = first_rows(counted, [*group, "word"], ["count NULLS FIRST", "slot"], max_distance + 1, "rarity")
     return skew_safe_join(rarest, offers.hint("merge"), key).selectExpr(

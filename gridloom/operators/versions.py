@@ -1,7 +1,7 @@
 """Choosing among rows that share a key.
 
-Results repeat and get rerun, and catalogues are revised by appending. All operators here reduce a key's
-rows before the shuffle, so a key with a third of the table costs no more than any other.
+Results repeat and get rerun, and catalogues are revised by appending. The operators here reduce a hot
+key's rows before the shuffle, so a key with a third of the table costs no more than any other.
 """
 
 from collections.abc import Sequence
@@ -16,6 +16,10 @@ from gridloom.sources.layouts import Kind
 RESULT_KEY = ("id", "time", "hydro")
 HAS_RESULT_KEY = "hidro IS NOT NULL AND id IS NOT NULL AND time IS NOT NULL"
 
+# A group is hot if it has this many times the average group's rows, or more than one task should sort.
+HOT_FACTOR = 8
+HOT_ROWS = 2_000_000
+
 
 def latest(rows: DataFrame, keys: Sequence[str], columns: Sequence[str], order: str = "row_no") -> DataFrame:
     """Per key, `columns` of the row with the highest `order`, nulls included. Rows that tie must be equal."""
@@ -41,6 +45,39 @@ def current_results(case: Case, kind: Kind, *columns: str) -> DataFrame:
     return current(case.results(kind), *columns)
 
 
+def has_hot_group(rows: DataFrame, keys: Sequence[str]) -> bool:
+    """Whether some group is too large to be shuffled as it is. Only the key columns are read."""
+    sizes = rows.groupBy(*keys).count()
+    return bool(sizes.selectExpr(f"max(count) > least({HOT_FACTOR} * avg(count), {HOT_ROWS})").first()[0])
+
+
+def has_hot_entity(case: Case, kind: Kind) -> bool:
+    """`has_hot_group` for the entities of one of a case's result tables."""
+    return has_hot_group(case.table(kind.results).where("id IS NOT NULL"), ["id", *case.scope])
+
+
+def latest_in_groups(
+    rows: DataFrame, group: Sequence[str], slot: Sequence[str], columns: Sequence[str], order: str, hot: bool
+) -> DataFrame:
+    """`latest` per `group` and non-null `slot`, leaving each group in one partition, sorted by slot.
+
+    If no group is `hot`, one shuffle serves both purposes: each group is sorted and a row is kept when the
+    next one belongs to another slot. Otherwise the versions are reduced first and then regrouped.
+    """
+    if hot:
+        return latest(rows, [*group, *slot], columns, order).repartition(*group).sortWithinPartitions(*group, *slot)
+    window = f"PARTITION BY {', '.join(group)} ORDER BY {', '.join(slot)}, {order}"
+    replaced = " AND ".join(f"lead({name}) OVER ({window}) <=> {name}" for name in slot)
+    return rows.selectExpr(*group, *slot, *columns, f"{replaced} AS replaced").where("NOT replaced").drop("replaced")
+
+
+def current_series(case: Case, kind: Kind, *columns: str, by: Sequence[str] = ("id", "hydro")) -> DataFrame:
+    """`current_results` for work that goes on series by series, or `by` entity, without another shuffle."""
+    slot = [name for name in ("hydro", "time") if name not in by]
+    keyed = case.results(kind).where(HAS_RESULT_KEY)
+    return latest_in_groups(keyed, by, slot, columns, "row_no", has_hot_entity(case, kind))
+
+
 def first_rows(rows: DataFrame, keys: Sequence[str], order: Sequence[str], limit: int, rank: str) -> DataFrame:
     """The first `limit` rows of each key in the given total order, numbered from 1 in the column `rank`.
 

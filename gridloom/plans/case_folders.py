@@ -125,7 +125,8 @@ def export_case_folders(
     key = f"case_id {dict(lines.dtypes)['case_id']}"
     receipt = "path STRING, n_records BIGINT, n_values BIGINT, max_value DOUBLE, n_gaps INT"
     finished = BatchTable(spark, f"{folder}/finished", f"{key}, {receipt}")
-    quarantine = BatchTable(spark, f"{folder}/quarantine", f"{key}, {_QUARANTINE_COLUMNS}", lambda rows: rows.distinct())
+    refusal = f"{key}, {_QUARANTINE_COLUMNS}"
+    quarantine = BatchTable(spark, f"{folder}/quarantine", refusal, lambda rows: rows.distinct())
 
     done = finished.read().where(f"path = '{MANIFEST_PATH}'").select("case_id")
     pending = skew_safe_join(lines, done, _SCOPE, "left_anti")

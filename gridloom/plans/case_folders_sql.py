@@ -23,14 +23,16 @@ DOCUMENTS_OF_ALL_CASES = f"""{_WITH_RESULTS},
         WHERE file_name IN ('plpbar.csv', 'plpcen.csv', 'plplin.csv', 'linesinfo.csv')
         GROUP BY case_id HAVING bool_and(status NOT IN ('missing', 'bad_header'))),
     horizons AS (
-        SELECT case_id, greatest(coalesce(max(time), 0), 0)::BIGINT AS t FROM ready LEFT JOIN lines USING (case_id) GROUP BY ALL),
+        SELECT case_id, greatest(coalesce(max(time), 0), 0)::BIGINT AS t
+        FROM ready LEFT JOIN lines USING (case_id) GROUP BY ALL),
     scenarios AS (
         SELECT case_id, hidro, row_number() OVER (PARTITION BY case_id ORDER BY min(line_no)) AS scenario
         FROM buses WHERE hidro IS NOT NULL GROUP BY case_id, hidro),
     entities AS (
         SELECT case_id, 'Bus/bus' AS stem, id FROM buses
         UNION SELECT case_id, 'Centrals/central', id FROM plants WHERE bus_id <> 0
-        UNION SELECT case_id, 'Lines/line', e.id FROM ({loaders_sql.LOADED_LINE_INFO}) e JOIN lines USING (case_id, linname)),
+        UNION SELECT case_id, 'Lines/line', e.id
+        FROM ({loaders_sql.LOADED_LINE_INFO}) e JOIN lines USING (case_id, linname)),
     readings AS (
         SELECT *, row_number() OVER (PARTITION BY case_id, stem, hidro, id ORDER BY line_no) AS place
         FROM (SELECT case_id, 'Bus/bus' AS stem, hidro, id, line_no, cmgbar AS value FROM buses

@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gridloom.functions.text import with_decimal_point, without_spaces
-from gridloom.operators.entities import entity_index, line_entries
+from gridloom.operators.entities import connected_plants, entity_index, labelled_lines, line_entries
 from gridloom.operators.joins import skew_safe_join, stack
 from gridloom.operators.ordering import with_row_number
 from gridloom.sources.case import Case, CaseSource, open_case
@@ -17,8 +17,9 @@ def entity_indexes(spark: SparkSession, source: CaseSource) -> DataFrame:
     An id that appears with several names or buses has a row for each, and `n_variants` above 1.
     """
     case = open_case(spark, source)
-    variants = stack(entity_index(case, kind).withColumn("kind", F.lit(kind.name)) for kind in KINDS)
-    numbered = with_row_number(variants, ["kind"], "first_row_no", "number").withColumn("entity", F.struct("kind", "id"))
+    variants = case.per_kind(lambda kind: entity_index(case, kind))
+    numbered = with_row_number(variants, ["kind"], "first_row_no", "number")
+    numbered = numbered.withColumn("entity", F.struct("kind", "id"))
     counts = numbered.groupBy("entity").agg(F.expr("count(*) AS n_variants"))
     return skew_safe_join(numbered, counts, ["entity"]).selectExpr(
         "kind",
@@ -33,6 +34,21 @@ def entity_indexes(spark: SparkSession, source: CaseSource) -> DataFrame:
     )
 
 
+def connected_generators(spark: SparkSession, source: CaseSource) -> DataFrame:
+    """The plants that feed the grid and therefore get a series, with the bus and name that their records carry."""
+    return connected_plants(open_case(spark, source))
+
+
+def line_endpoint_names(spark: SparkSession, source: CaseSource) -> DataFrame:
+    """Each exported line's `A->B` label with its ends looked up by bus id, as in the series tables, and by position.
+
+    The documents use the position, so a line whose two labels differ is mislabelled there.
+    """
+    case = open_case(spark, source)
+    by_position = labelled_lines(case, by_position=True).selectExpr("id", "name AS name_by_position")
+    return labelled_lines(case).join(by_position, "id").select("id", "bus_a", "bus_b", "name", "name_by_position")
+
+
 def line_catalog(spark: SparkSession, source: CaseSource) -> DataFrame:
     """Give every line seen in the results the id, ends, limits and parameters of each catalogue row with its name."""
     case = open_case(spark, source)
@@ -43,21 +59,17 @@ def line_catalog(spark: SparkSession, source: CaseSource) -> DataFrame:
 def case_counts(spark: SparkSession, source: CaseSource) -> DataFrame:
     """Size a case in one row: its scenarios, its horizon, and its distinct bus, plant and line descriptions."""
     case = open_case(spark, source)
-    variants = (
-        case.results(kind)
-        .groupBy("id", "name", *kind.links)
-        .agg(F.expr("max(time) AS last_block"))
-        .selectExpr(f"'{kind.name}' AS item", "last_block")
-        for kind in KINDS
+    variants = case.per_kind(
+        lambda kind: case.results(kind).groupBy("id", "name", *kind.links).agg(F.expr("max(time) AS last_block"))
     )
-    scenarios = case.results(BUS).where("hidro IS NOT NULL").select("hydro").distinct()
-    return stack([*variants, scenarios.selectExpr("'scenario' AS item")]).selectExpr(
-        "count_if(item = 'scenario') AS nscenarios",
-        "max(last_block) FILTER (WHERE item = 'line') AS horizon",
-        "max(last_block) FILTER (WHERE item = 'bus') AS bus_horizon",
-        "count_if(item = 'bus') AS nbus",
-        "count_if(item = 'plant') AS ngen",
-        "count_if(item = 'line') AS nlin",
+    scenarios = case.results(BUS).select("hydro").distinct()
+    return stack([variants, scenarios]).selectExpr(
+        "count(hydro) AS nscenarios",
+        "max(last_block) FILTER (WHERE kind = 'line') AS horizon",
+        "max(last_block) FILTER (WHERE kind = 'bus') AS bus_horizon",
+        "count_if(kind = 'bus') AS nbus",
+        "count_if(kind = 'plant') AS ngen",
+        "count_if(kind = 'line') AS nlin",
     )
 
 
@@ -73,12 +85,11 @@ def normalize_decimal_text(spark: SparkSession, source: CaseSource) -> DataFrame
 
 
 def _extract(case: Case, conditions: dict[Kind, Column]) -> DataFrame:
-    return stack(
-        case.results(kind)
-        .where(condition)
-        .selectExpr(f"'{kind.name}' AS kind", "row_no", "hydro", "id", "time", "name", f"{kind.value} AS value")
-        for kind, condition in conditions.items()
-    )
+    def matching(kind: Kind) -> DataFrame:
+        rows = case.results(kind).where(conditions[kind])
+        return rows.selectExpr("row_no", "hydro", "id", "time", "name", f"{kind.value} AS value")
+
+    return case.per_kind(matching)
 
 
 def extract_scenario(spark: SparkSession, source: CaseSource, scenario: str = "Sim 2") -> DataFrame:

@@ -1,6 +1,7 @@
 """What the catalogue and extract jobs return, in DuckDB's SQL."""
 
 from gridloom.common_sql import WITH_CASE, decimal_comma, each_kind, finite
+from gridloom.plans.series_sql import WITH_ENTITIES
 
 ENTITY_INDEXES = f"""{WITH_CASE},
     variants AS (
@@ -13,6 +14,13 @@ SELECT kind, row_number() OVER (PARTITION BY kind ORDER BY first_row) - 1 AS pos
        bus_a, bus_b, count(*) OVER (PARTITION BY kind, id) AS n_variants
 FROM variants"""
 
+CONNECTED_PLANTS = f"{WITH_ENTITIES} SELECT id, bus_id, name FROM plant_entities"
+
+LINE_LABELS = f"""{WITH_ENTITIES}
+SELECT e.id, bus_a, bus_b, a.name || '->' || b.name AS name, at_a.name || '->' || at_b.name AS name_by_position
+FROM line_entities e LEFT JOIN bus_entities a ON a.id = bus_a LEFT JOIN bus_entities b ON b.id = bus_b
+LEFT JOIN bus_places at_a ON at_a.place = bus_a LEFT JOIN bus_places at_b ON at_b.place = bus_b"""
+
 LINE_CATALOG = f"""{WITH_CASE}
 SELECT name AS linname, e.id, e.bus_a, e.bus_b, {decimal_comma("max_flow_a_b")} AS max_flow_a_b,
        {decimal_comma("max_flow_b_a")} AS max_flow_b_a, {finite("voltage")} AS voltage, {decimal_comma("r")} AS r,

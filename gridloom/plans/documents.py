@@ -27,11 +27,10 @@ from gridloom.operators.series import (
     series_records,
     with_document,
 )
-from gridloom.session import concurrently
 from gridloom.sinks.files import write_files
 from gridloom.sinks.tables import replace_table
 from gridloom.sources.case import Case, CaseSource, open_case
-from gridloom.sources.layouts import BUS, KINDS, LINE, PLANT, Kind
+from gridloom.sources.layouts import BUS, LINE, PLANT, Kind
 from gridloom.storage import make_folder, materialize, output_folder
 
 MANIFEST_PATH = "Scenarios/hydrologies.json"
@@ -70,7 +69,7 @@ def case_documents(case: Case, axes: Axes, alignment: Alignment = Alignment.POSI
             f"array_max(blocks.{kind.value}) AS max_value",
         )
 
-    return stack(concurrently(case.spark, documents, KINDS))
+    return case.per_kind(documents).drop("kind")
 
 
 def _write_documents(documents: DataFrame, folder: str, report: str, strict: bool) -> DataFrame:
@@ -165,8 +164,7 @@ def case_layout(spark: SparkSession, source: CaseSource) -> DataFrame:
     axes = axes_of(case)
 
     def contents(kind: Kind) -> DataFrame:
-        series = axes.spread(series_entities(case, kind, Alignment.POSITION)).withColumn("path", document_path(kind))
-        return series.selectExpr("scenario", f"'{kind.name}' AS kind", "id", "name", "path")
+        return axes.spread(series_entities(case, kind, Alignment.POSITION)).withColumn("path", document_path(kind))
 
-    listed = stack(concurrently(spark, contents, KINDS)).join(axes.scenarios, "scenario")
+    listed = case.per_kind(contents).join(axes.scenarios, "scenario")
     return listed.select("scenario", "hydro", "kind", "id", "name", "path")

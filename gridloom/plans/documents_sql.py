@@ -6,20 +6,23 @@ from gridloom.plans.series_sql import WITH_ENTITIES
 _NUMBERED = "SELECT * REPLACE (row_number() OVER (PARTITION BY hydro, id ORDER BY row_no)::INT AS time)"
 
 _WITH_DOCUMENTS = f"""{WITH_ENTITIES},
-    bus_places AS (SELECT name, row_number() OVER (ORDER BY min(row_no)) AS place FROM bus_rows GROUP BY id, name),
-    bus_files AS (SELECT *, format('Scenarios/{{}}/Bus/bus_{{}}.json', scenario, id) AS path FROM scenarios, bus_entities),
+    bus_files AS (
+        SELECT *, format('Scenarios/{{}}/Bus/bus_{{}}.json', scenario, id) AS path FROM scenarios, bus_entities),
     plant_files AS (
-        SELECT *, format('Scenarios/{{}}/Centrals/central_{{}}.json', scenario, id) AS path FROM scenarios, plant_entities),
+        SELECT *, format('Scenarios/{{}}/Centrals/central_{{}}.json', scenario, id) AS path
+        FROM scenarios, plant_entities),
     line_files AS (
         SELECT scenarios.*, e.*, a.name || '->' || b.name AS name,
                format('Scenarios/{{}}/Lines/line_{{}}.json', scenario, id) AS path
-        FROM scenarios, line_entities e LEFT JOIN bus_places a ON a.place = bus_a LEFT JOIN bus_places b ON b.place = bus_b),
+        FROM scenarios, line_entities e LEFT JOIN bus_places a ON a.place = bus_a
+        LEFT JOIN bus_places b ON b.place = bus_b),
     bus_records AS (
         SELECT path, scenario, id, time, grid.name, cmgbar AS marginal_cost, cmgbar AS value, dembare, dembarp, barretp
         FROM (FROM bus_files, blocks) grid LEFT JOIN ({_NUMBERED} FROM bus_rows) USING (hydro, id, time)),
     plant_records AS (
         SELECT path, scenario, id, time, grid.bus_id, grid.name, if(present, r.cenpgen, 0) AS cenpgen,
-               if(present, r.cenpgen, 0) AS value, if(present, r.cencvar, 0) AS cencvar, if(present, r.cenqgen, 0) AS cenqgen
+               if(present, r.cenpgen, 0) AS value, if(present, r.cencvar, 0) AS cencvar,
+               if(present, r.cenqgen, 0) AS cenqgen
         FROM (FROM plant_files, blocks) grid LEFT JOIN ({_NUMBERED} FROM plant_rows) r USING (hydro, id, time)
         LEFT JOIN present_plants USING (hydro, id)),
     line_records AS (

@@ -55,7 +55,7 @@ def _record_columns(kind: Kind) -> list[str]:
 def _exported_rows(case: Case, kind: Kind, scenarios: DataFrame) -> DataFrame:
     entities = materialize(_exported_entities(case, kind))
     results = case.cleaned(kind.results).drop(*(column for column in entities.columns if column != "id"))
-    numbered = skew_safe_join(results, scenarios.selectExpr("hydro AS hidro", "scenario"), ["hidro"])
+    numbered = results.join(scenarios.selectExpr("hydro AS hidro", "scenario"), "hidro")
     return skew_safe_join(numbered, entities, ["id"])
 
 
@@ -73,7 +73,8 @@ def _part_files(rows: DataFrame, kind: Kind, rows_per_part: int) -> DataFrame:
 
 
 def _empty_stale_parts(spark: SparkSession, earlier_folders: Sequence[str], written: DataFrame, folder: str) -> None:
-    listed = spark.read.load(list(earlier_folders), "binaryFile", recursiveFileLookup=True, pathGlobFilter="part-*.json")
+    reader = spark.read.format("binaryFile").options(recursiveFileLookup=True, pathGlobFilter="part-*.json")
+    listed = reader.load(list(earlier_folders))
     parts = listed.selectExpr("substring_index(path, '/', -5) AS path").where("startswith(path, 'Scenarios/')")
     write_files(parts.join(written, "path", "left_anti").withColumn("text", F.lit("")), folder)
 

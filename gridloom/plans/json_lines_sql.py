@@ -3,7 +3,8 @@
 from gridloom.common_sql import WITH_CASE
 
 _WITH_RECORDS = f"""{WITH_CASE},
-    first_plant_names AS (SELECT id, name FROM plant_rows QUALIFY row_number() OVER (PARTITION BY id ORDER BY row_no) = 1),
+    first_plant_names AS (
+        SELECT id, name FROM plant_rows QUALIFY row_number() OVER (PARTITION BY id ORDER BY row_no) = 1),
     first_plant_buses AS (SELECT id, arg_min(bus_id, row_no) AS bus_id FROM plant_rows WHERE bus_id <> 0 GROUP BY id),
     first_entries AS (SELECT * FROM reported_entries QUALIFY row_number() OVER (PARTITION BY id ORDER BY row_no) = 1),
     bus_records AS (
@@ -26,7 +27,8 @@ WIDE_PLANT_RECORDS = f"{_WITH_RECORDS} SELECT * FROM plant_records"
 WIDE_LINE_RECORDS = f"{_WITH_RECORDS} SELECT * FROM line_records"
 
 FOLDER_SUMMARY = f"""{_WITH_RECORDS}
-SELECT kind, scenario, id, count(*) AS n_records, min(time) AS first_time, max(time) AS last_time, max(value) AS max_value
+SELECT kind, scenario, id, count(*) AS n_records, min(time) AS first_time, max(time) AS last_time,
+       max(value) AS max_value
 FROM (SELECT 'Bus' AS kind, scenario, id, time, value FROM bus_records
       UNION ALL SELECT 'Centrals', scenario, id, time, value FROM plant_records
       UNION ALL SELECT 'Lines', scenario, id, time, value FROM line_records)

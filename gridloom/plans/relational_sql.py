@@ -12,9 +12,9 @@ SELECT entity_id AS cen_id, hydro, time, cenpgen, cencvar, cenqgen FROM plant_ro
 LINE_FACTS = f"""{WITH_CASE}
 SELECT entity_id AS lin_id, hydro, time, linflup, capacity FROM line_rows JOIN line_dimension USING (name)"""
 
-_PAIRS = each_kind(
-    "SELECT '{kind}' AS kind, entity_id, hydro, time, {value} AS value FROM {kind}_rows JOIN {kind}_dimension USING (name)"
-)
+_PAIRS = each_kind("""
+SELECT '{kind}' AS kind, entity_id, hydro, time, {value} AS value
+FROM {kind}_rows JOIN {kind}_dimension USING (name)""")
 
 FACT_SUMMARY = f"""{WITH_CASE}
 SELECT CASE kind WHEN 'bus' THEN 'bar_dynamic' WHEN 'plant' THEN 'cen_dynamic' ELSE 'lin_dynamic' END AS fact,

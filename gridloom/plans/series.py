@@ -4,12 +4,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gridloom.operators.axes import axes_of
-from gridloom.operators.joins import stack
-from gridloom.operators.series import Alignment, build_series, series_records
-from gridloom.operators.versions import current_results
+from gridloom.operators.series import Alignment, aligned_rows, build_series, series_records
+from gridloom.operators.versions import current_series
 from gridloom.sinks.tables import replace_table
 from gridloom.sources.case import CaseSource, open_case
-from gridloom.sources.layouts import BUS, KINDS, LINE, PLANT, Kind
+from gridloom.sources.layouts import BUS, LINE, PLANT, Kind
 from gridloom.storage import output_folder
 
 
@@ -51,6 +50,17 @@ def line_series(spark: SparkSession, source: CaseSource, strict: bool = False) -
     return series_records(series, LINE, "block.is_gap AS is_gap")
 
 
+def number_blocks(spark: SparkSession, source: CaseSource) -> DataFrame:
+    """Trace every record of the position-aligned documents to the result row that fills it.
+
+    `block` is where the row lands and `time` is the block that it names; `is_shifted` marks a difference.
+    """
+    case = open_case(spark, source)
+    axes = axes_of(case)
+    traced = ["scenario", "id", "block", "row_no", "time", "NOT time <=> block AS is_shifted"]
+    return case.per_kind(lambda kind: aligned_rows(case, axes, kind, Alignment.POSITION).selectExpr(*traced))
+
+
 def collect_series(spark: SparkSession, source: CaseSource, output_dir: str | None = None) -> DataFrame:
     """Store each entity's current readings in each scenario as one row of lists, to serve charts from one table.
 
@@ -58,23 +68,17 @@ def collect_series(spark: SparkSession, source: CaseSource, output_dir: str | No
     scenario skips the others. Nothing is filled in or cut at the horizon.
     """
     case = open_case(spark, source)
-    readings = stack(
-        current_results(case, kind, kind.value).selectExpr(
-            f"'{kind.name}' AS kind", "hydro", "id", "time", f"{kind.value} AS reading"
-        )
-        for kind in KINDS
-    )
-    series = (
-        readings.groupBy("id", "hydro", "kind")
-        .agg(F.expr("sort_array(collect_list(struct(time, reading))) AS points"))
-        .selectExpr(
-            "kind",
-            "hydro",
-            "id",
-            "bigint(size(points)) AS n_records",
-            "points.time AS times",
-            "points.reading AS readings",
+
+    def lists(kind: Kind) -> DataFrame:
+        return (
+            current_series(case, kind, kind.value)
+            .groupBy("hydro", "id")
+            .agg(
+                F.expr("count(*) AS n_records"),
+                F.expr(f"sort_array(collect_list(struct(time, {kind.value} AS reading))) AS points"),
+            )
+            .selectExpr("hydro", "id", "n_records", "points.time AS times", "points.reading AS readings")
         )
-        .sortWithinPartitions("kind", "hydro", "id")
-    )
+
+    series = case.per_kind(lists).sortWithinPartitions("kind", "hydro", "id")
     return replace_table(series, output_folder(spark, output_dir), "series", partition_by=["kind"])

@@ -39,7 +39,8 @@ def export_hydric_topology(spark: SparkSession, source: CaseSource, output_dir:
     for link, target in (("serie_hidro_gen", "turbines_to"), ("serie_hidro_ver", "spills_to")):
         linked = skew_safe_join(linked, plants.selectExpr(f"id AS {link}", f"id AS {target}"), [link], "left")
     fed = plants.selectExpr("explode(array(serie_hidro_gen, serie_hidro_ver)) AS id", "true AS is_fed").distinct()
-    on_water = linked.join(fed, "id", "left").where("is_fed OR coalesce(turbines_to, spills_to) IS NOT NULL OR vembmax > 0")
+    handles_water = "is_fed OR turbines_to IS NOT NULL OR spills_to IS NOT NULL OR vembmax > 0"
+    on_water = linked.join(fed, "id", "left").where(handles_water)
     places = placed_buses(case).where("id <> 0").withColumnRenamed("id", "bus_id")
     mapped = skew_safe_join(on_water, places, ["bus_id"], "left").selectExpr(
         "id",

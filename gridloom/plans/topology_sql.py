@@ -9,7 +9,8 @@ FROM line_entries e LEFT JOIN places a ON a.id = bus_a LEFT JOIN places b ON b.i
 WHERE e.id IS NOT NULL QUALIFY row_number() OVER (PARTITION BY e.id ORDER BY row_no DESC) = 1"""
 
 HYDRIC_TOPOLOGY = f"""{WITH_CASE},
-    plants AS (SELECT * FROM plant_info WHERE id <> 0 QUALIFY row_number() OVER (PARTITION BY id ORDER BY row_no DESC) = 1)
+    plants AS (
+        SELECT * FROM plant_info WHERE id <> 0 QUALIFY row_number() OVER (PARTITION BY id ORDER BY row_no DESC) = 1)
 SELECT p.id, replace(p.cenname, ' ', '') AS name, turbined.id AS turbines_to, spilled.id AS spills_to,
        {decimal_comma("p.vembmin")} AS min_volume, {decimal_comma("p.vembmax")} AS max_volume, p.bus_id, lat, lon
 FROM plants p LEFT JOIN plants turbined ON turbined.id = p.serie_hidro_gen

@@ -1,7 +1,9 @@
 """Session settings that suit the jobs, and a way to overlap independent actions."""
 
-from collections.abc import Callable, Iterable, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
+from threading import RLock
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -19,6 +21,8 @@ SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+_SETTING_LOCK = RLock()
+
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start a session with the recommended settings; without `master`, spark-submit's choice applies."""
@@ -26,6 +30,18 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
     return (builder.master(master) if master else builder).getOrCreate()
 
 
+@contextmanager
+def with_setting(spark: SparkSession, key: str, value: object) -> Iterator[None]:
+    """Change a session setting for the duration of a block."""
+    with _SETTING_LOCK:
+        previous = spark.conf.get(key)
+        spark.conf.set(key, str(value))
+        try:
+            yield
+        finally:
+            spark.conf.set(key, previous)
+
+
 def task_count(spark: SparkSession) -> int:
     """How many tasks to spread a step over when its work is far larger than its input."""
     return max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)

@@ -1,15 +1,17 @@
 """A case: the eight tables of one study, read from a folder of Parquet tables or raw CSV files."""
 
 from collections.abc import Callable, Sequence
-from functools import cache
+from threading import Lock
 
 from pyspark.sql import Column, DataFrame, SparkSession
 
 from gridloom.errors import InputError
 from gridloom.functions.numbers import finite, parse_decimal_comma
 from gridloom.functions.text import without_spaces
+from gridloom.operators.joins import stack
+from gridloom.session import concurrently
 from gridloom.sinks.tables import replace_table
-from gridloom.sources.layouts import Field, Kind, Layout
+from gridloom.sources.layouts import KINDS, LAYOUTS, Field, Kind, Layout
 from gridloom.sources.lines import read_file_lines
 from gridloom.sources.parsing import BLANK_LINE, parse_files
 from gridloom.storage import exists
@@ -21,17 +23,26 @@ _STORED_AS = {"time": "time_block"}
 class Case:
     """The tables of a study, each opened when it is first needed.
 
-    `table(layout)` gives a table as delivered: cells are split but not cleaned, decimal-comma numbers are
-    still text, and `row_no` (absent from the two dimensions) is unique and rises in file order.
-
     `scope` names the key columns that tell cases apart when the tables hold many of them. The series
     operators add it to every grouping and join, so one job handles any number of cases.
     """
 
-    def __init__(self, spark: SparkSession, table: Callable[[Layout], DataFrame], scope: Sequence[str] = ()):
+    def __init__(self, spark: SparkSession, open_table: Callable[[Layout], DataFrame], scope: Sequence[str] = ()):
         self.spark = spark
-        self.table = cache(table)
         self.scope = tuple(scope)
+        self._open_table = open_table
+        self._tables: dict[Layout, DataFrame] = {}
+        self._opening = {layout: Lock() for layout in LAYOUTS}
+
+    def table(self, layout: Layout) -> DataFrame:
+        """A table as delivered: its cells are not cleaned, and decimal-comma numbers may still be text.
+
+        All but the two dimensions have `row_no`, which is unique and rises in file order.
+        """
+        with self._opening[layout]:
+            if layout not in self._tables:
+                self._tables[layout] = self._open_table(layout)
+        return self._tables[layout]
 
     def cleaned(self, layout: Layout) -> DataFrame:
         """A table with names and labels unspaced, and every measure a finite number or null."""
@@ -46,6 +57,11 @@ class Case:
         """One of the result tables after `clean_results`."""
         return clean_results(self.table(kind.results), kind)
 
+    def per_kind(self, build: Callable[[Kind], DataFrame]) -> DataFrame:
+        """The rows that `build` gives for buses, plants and lines, stacked under a leading `kind` column."""
+        tables = concurrently(self.spark, lambda kind: build(kind).selectExpr(f"'{kind.name}' AS kind", "*"), KINDS)
+        return stack(tables)
+
     def dimension(self, kind: Kind) -> DataFrame:
         """The `entity_id` and `name` of every row of the catalogue that gives a kind its published ids."""
         id_field, name_field = kind.dimension.fields[:2]
@@ -69,11 +85,11 @@ def open_case(
         return source
 
     def table(layout: Layout) -> DataFrame:
-        parquet, csv = f"{source}/{layout.table}.parquet", f"{source}/{layout.file_name}"
+        parquet = f"{source}/{layout.table}.parquet"
         if exists(spark, parquet):
             return from_stored(spark.read.parquet(parquet), layout)
-        if exists(spark, csv):
-            return _read_csv(spark, csv, layout, encoding, quarantine_dir)
+        if exists(spark, f"{source}/{layout.file_name}"):
+            return _read_csv(spark, source, layout, encoding, quarantine_dir)
         raise InputError(f"{source} has neither {layout.table}.parquet nor {layout.file_name}")
 
     return Case(spark, table)
@@ -98,6 +114,11 @@ def from_stored(stored: DataFrame, layout: Layout) -> DataFrame:
     return stored.selectExpr(*(f"CAST({column} AS {field.type}) AS {field.name}" for column, field in expected.items()))
 
 
+def to_stored(table: DataFrame) -> DataFrame:
+    """The inverse of `from_stored`."""
+    return table.withColumnsRenamed(_STORED_AS)
+
+
 def _measures(table: DataFrame, layout: Layout) -> dict[str, Column]:
     return {
         name: parse_decimal_comma(name) if sql_type == "string" else finite(name)
@@ -115,8 +136,9 @@ def _stored_fields(layout: Layout) -> dict[str, Field]:
     return {_STORED_AS.get(field.name, field.name): field for field in ordering + _delivered_fields(layout)}
 
 
-def _read_csv(spark: SparkSession, path: str, layout: Layout, encoding: str, quarantine_dir: str | None) -> DataFrame:
-    parsed = parse_files(read_file_lines(spark, path, encoding), layout, _delivered_fields(layout))
+def _read_csv(spark: SparkSession, folder: str, layout: Layout, encoding: str, quarantine_dir: str | None) -> DataFrame:
+    path = f"{folder}/{layout.file_name}"
+    parsed = parse_files(read_file_lines(spark, folder, layout.file_name, encoding), layout, _delivered_fields(layout))
     refused = parsed.refused.where(f"reason <> '{BLANK_LINE}'").drop("case_id")
     if quarantine_dir:
         refused = replace_table(refused, quarantine_dir, layout.table)

@@ -5,7 +5,8 @@ from gridloom.sources.loaders_sql import cells_of_line
 
 _WITH_CELLS = f"""
 WITH separated AS (
-        SELECT *, if(file_name IN ('ubibar.csv', 'centralesinfo.csv', 'linesinfo.csv'), ';', ',') AS sep FROM case_lines),
+        SELECT *, if(file_name IN ('ubibar.csv', 'centralesinfo.csv', 'linesinfo.csv'), ';', ',') AS sep
+        FROM case_lines),
     split AS (SELECT *, {cells_of_line("sep")} AS cells FROM separated WHERE file_name LIKE '%.csv'),
     headers AS (SELECT case_id, file_name, cells AS names FROM split WHERE line_no = 1)"""
 

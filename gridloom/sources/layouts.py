@@ -109,10 +109,18 @@ LINE_INFO = Layout(
     decimal_comma=("max_flow_a_b", "max_flow_b_a", "r", "x"),
 )
 PLANT_DIM = Layout(
-    table="plant_dim", file_name="centrales.csv", separator=",", columns="cen_id BIGINT, cen_name STRING", by_header=True
+    table="plant_dim",
+    file_name="centrales.csv",
+    separator=",",
+    columns="cen_id BIGINT, cen_name STRING",
+    by_header=True,
 )
 LINE_DIM = Layout(
-    table="line_dim", file_name="lineas.csv", separator=",", columns="lin_id BIGINT, LinName STRING", by_header=True
+    table="line_dim",
+    file_name="lineas.csv",
+    separator=",",
+    columns="lin_id BIGINT, LinName STRING",
+    by_header=True,
 )
 
 LAYOUTS = (BUS_RESULTS, PLANT_RESULTS, LINE_RESULTS, BUS_LOCATIONS, PLANT_INFO, LINE_INFO, PLANT_DIM, LINE_DIM)

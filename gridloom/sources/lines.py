@@ -11,52 +11,60 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gridloom.errors import InputError
+from gridloom.session import task_count, with_setting
 from gridloom.storage import exists, full_uri, materialize
 
 LINE_COLUMNS = ("case_id", "file_name", "line_no", "line_text")
 
 
-def _numbered(text: DataFrame, case_id: str, encoding: str) -> DataFrame:
+def _numbered(text: DataFrame, case_id: str, file_name: str, encoding: str) -> DataFrame:
     # The lines are stored first because a second scan need not cut the files into the same splits.
     lines = materialize(
         text.selectExpr(
             f"{case_id} AS case_id",
-            "_metadata.file_name AS file_name",
-            "_metadata.file_block_start AS split",
+            f"{file_name} AS file_name",
+            "_metadata.file_name AS part",
+            "_metadata.file_block_start AS start",
             "monotonically_increasing_id() AS serial",
             "value",
         )
     )
-    lines_before = "sum(n_lines) OVER (PARTITION BY case_id, file_name ORDER BY split) - n_lines"
+    split = ["case_id", "file_name", "part", "start"]
+    lines_before = "sum(n_lines) OVER (PARTITION BY case_id, file_name ORDER BY part, start) - n_lines"
     splits = (
-        lines.groupBy("case_id", "file_name", "split")
+        lines.groupBy(*split)
         .agg(F.expr("count(*) AS n_lines"), F.expr("min(serial) AS first_serial"))
-        .selectExpr("case_id", "file_name", "split", f"{lines_before} - first_serial + 1 AS shift")
+        .selectExpr(*split, f"{lines_before} - first_serial + 1 AS shift")
     )
     if encoding.upper() == "UTF-8":
         decoded = F.make_valid_utf8("value")
     else:
         decoded = F.decode(F.col("value").cast("binary"), encoding)
     return (
-        lines.join(materialize(splits), ["case_id", "file_name", "split"])
+        lines.join(materialize(splits), split)
         .withColumns({"line_no": F.expr("serial + shift"), "line_text": decoded})
         .select(*LINE_COLUMNS)
     )
 
 
-def read_file_lines(spark: SparkSession, path: str, encoding: str = "UTF-8") -> DataFrame:
-    """The lines of one file, numbered from 1, under an empty `case_id`."""
-    return _numbered(spark.read.text(path), "''", encoding)
+def read_file_lines(spark: SparkSession, folder: str, file_name: str, encoding: str = "UTF-8") -> DataFrame:
+    """The lines of one file, numbered from 1, under an empty `case_id`.
+
+    The file may also be a folder of parts, which are read as if concatenated in the order of their names.
+    """
+    return _numbered(spark.read.text(f"{folder}/{file_name}"), "''", f"'{file_name}'", encoding)
 
 
 def read_case_folders(
     spark: SparkSession, root: str, file_names: Sequence[str] = ("*",), encoding: str = "UTF-8"
 ) -> DataFrame:
     """The lines of the named files in every folder below `root`; `case_id` is the folder's path from there."""
-    text = spark.read.text(root, recursiveFileLookup=True, pathGlobFilter="{" + ",".join(file_names) + "}")
+    # By default Spark lists each folder in a task of its own, which costs far more than the listing.
+    with with_setting(spark, "spark.sql.sources.parallelPartitionDiscovery.parallelism", task_count(spark)):
+        text = spark.read.text(root, recursiveFileLookup=True, pathGlobFilter="{" + ",".join(file_names) + "}")
     root_depth = len([part for part in full_uri(spark, root).split("/") if part])
     folder = f"regexp_extract(_metadata.file_path, '^(?:[^/]++/++){{{root_depth}}}(.*)/', 1)"
-    return _numbered(text, f"url_decode(replace({folder}, '+', '%2B'))", encoding)
+    return _numbered(text, f"url_decode(replace({folder}, '+', '%2B'))", "_metadata.file_name", encoding)
 
 
 def open_case_lines(spark: SparkSession, source: str | DataFrame, file_names: Sequence[str] = ("*",)) -> DataFrame:

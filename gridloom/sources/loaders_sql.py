@@ -36,7 +36,9 @@ def loaded_rows(layout: Layout) -> str:
         if field.type != "STRING"
     )
     return f"""
-WITH split AS (SELECT *, {cells_of_line(repr(layout.separator))} AS cells FROM case_lines WHERE file_name = '{layout.file_name}'),
+WITH split AS (
+        SELECT *, {cells_of_line(repr(layout.separator))} AS cells
+        FROM case_lines WHERE file_name = '{layout.file_name}'),
      headers AS (SELECT case_id, [lower(cell) FOR cell IN cells] AS names FROM split WHERE line_no = 1)
 SELECT case_id, line_no, {", ".join(f"{value} AS {field.name}" for field, value in values.items())}
 FROM split l JOIN headers USING (case_id)

@@ -77,7 +77,7 @@ def materialize(rows: DataFrame) -> DataFrame:
     them when they are below the session's threshold and shuffles them when they are not.
     """
     path = scratch_path(rows.sparkSession, "table")
-    rows.write.parquet(path)
+    rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false").parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 

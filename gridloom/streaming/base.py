@@ -9,6 +9,7 @@ from abc import ABC, abstractmethod
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from gridloom.session import with_setting
 from gridloom.sources.case import from_stored, stored_schema
 from gridloom.sources.layouts import Kind
 
@@ -39,12 +40,20 @@ class StreamingJob(ABC):
     def read(self) -> DataFrame:
         """The stored result as of the last completed batch."""
 
-    def start(self, **trigger) -> StreamingQuery:
-        """Start the query; the keyword arguments are those of `DataStreamWriter.trigger`."""
+    def start(self, state_partitions: int | None = None, **trigger) -> StreamingQuery:
+        """Start the query; further keyword arguments are those of `DataStreamWriter.trigger`.
+
+        The first start fixes the number of state partitions for good. By default it is the session's number
+        of shuffle partitions.
+        """
         writer = self.writer().option("checkpointLocation", f"{self.folder}/progress")
-        return (writer.trigger(**trigger) if trigger else writer).start()
+        writer = writer.trigger(**trigger) if trigger else writer
+        if not state_partitions:
+            return writer.start()
+        with with_setting(self.spark, "spark.sql.shuffle.partitions", state_partitions):
+            return writer.start()
 
-    def catch_up(self) -> DataFrame:
+    def catch_up(self, state_partitions: int | None = None) -> DataFrame:
         """Process everything that has arrived, stop, and return the stored result."""
-        self.start(availableNow=True).awaitTermination()
+        self.start(state_partitions, availableNow=True).awaitTermination()
         return self.read()

@@ -67,7 +67,8 @@ class SeriesCompletion(StreamingJob):
         )
         # x ^ (x + 1) has one more bit set than x has trailing ones.
         first_unseen = (
-            f"{start} + nullif(bit_count(seen_{start} ^ (seen_{start} + 1)) - 1, {_BLOCKS_PER_MASK})" for start in starts
+            f"{start} + nullif(bit_count(seen_{start} ^ (seen_{start} + 1)) - 1, {_BLOCKS_PER_MASK})"
+            for start in starts
         )
         progress = (
             self._results.where(f"hidro IS NOT NULL AND id IS NOT NULL AND time BETWEEN 1 AND {self._horizon}")

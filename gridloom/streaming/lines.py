@@ -49,7 +49,7 @@ class CongestionAlerts(StreamingJob):
 
     @staticmethod
     def _strongest(alerts: DataFrame) -> DataFrame:
-        return alerts.groupBy(*_WINDOW).agg(F.expr("max(n_blocks) AS n_blocks"), F.expr("max(peak_loading) AS peak_loading"))
+        return alerts.groupBy(*_WINDOW).agg(*(F.max(name).alias(name) for name in ("n_blocks", "peak_loading")))
 
     def read(self) -> DataFrame:
         return self._alerts.read()

@@ -46,10 +46,11 @@ class BusGeneration(StreamingJob):
         arrived = self._outputs.add(self._newest(results), batch_id)
         stored = self._outputs.unmerged(before=batch_id).join(arrived, list(RESULT_KEY), "left_semi")
         rivals = self._newest(stored).selectExpr(*RESULT_KEY, f"struct({', '.join(self._OUTPUT)}) AS old")
+        credit_and_debit = "stack(2, 1L, bus_id, output, -1L, old.bus_id, -old.output) AS (n, bus_id, mw)"
         entries = (
             arrived.join(rivals, list(RESULT_KEY), "left")
             .where("old IS NULL OR row_no > old.row_no")
-            .selectExpr("time", "hydro", "stack(2, 1L, bus_id, output, -1L, old.bus_id, -old.output) AS (n, bus_id, mw)")
+            .selectExpr("time", "hydro", credit_and_debit)
             .where(CONNECTED)
             .selectExpr(
                 *_BUS_BLOCK,

@@ -8,6 +8,7 @@ import pyarrow.parquet as pq
 
 from gridloom.sources.case import stored_schema
 from gridloom.sources.layouts import LAYOUTS, Layout
+from gridloom.sources.lines import LINE_COLUMNS
 
 NAN, INFINITY = float("nan"), float("inf")
 
@@ -97,7 +98,8 @@ def odd_tables(seed: int) -> dict[str, list[dict]]:
     """
     draw = random.Random(seed)
     ids = [None, 0, -1, 2**53 + 1, *range(1, 8), *range(1, 8)]
-    names = [None, "", " ", "A 1", "A1", "a1", " B\t2", "Cañón", "Cañón", 'D "4", x', "E5", "E5 ", "F" * 1200]
+    names = [None, "", " ", "A 1", "A1", "a1", " B\t2", "Cañón", "Can\u0303o\u0301n"]
+    names += ['D "4", x', "E5", "E5 ", "F" * 1200]
     choices = {
         "hidro": [None, "", "Sim 2", " Sim2", "sim2", "Sim 10", "Sim 10", "Año 'seco'", "Sim  2"],
         "time_block": [None, -1, 0, *range(1, 7), *range(1, 7)],
@@ -149,13 +151,13 @@ def odd_case_lines(seed: int) -> list[dict]:
                 fields.append(fields[1]._replace(label=draw.choice(["zona", "zona", "", fields[1].label])))
                 draw.shuffle(fields)
             header = layout.separator.join(draw.choice([str, str.upper])(field.label) for field in fields)
-            texts = [draw.choice([*[header] * 20, header + layout.separator, header.replace(layout.separator, "|"), ""])]
+            bad_headers = [header + layout.separator, header.replace(layout.separator, "|"), ""]
+            texts = [draw.choice([header] * 20 + bad_headers)]
             for _ in range(draw.choice([0, 15, 15, 15, 15, 40])):
                 cells = [draw.choice(doubtful if draw.random() < 0.02 else good[field.type]) for field in fields]
                 whole = layout.separator.join(cells)
                 texts.append(draw.choice([*[whole] * 20, "", header, texts[-1], layout.separator.join(cells[1:])]))
             numbered = draw.choice([*[enumerate(texts, 1)] * 25, enumerate(texts, 2), ()])
-            lines += [dict(case_id=case_id, file_name=layout.file_name, line_no=n, line_text=text) for n, text in numbered]
-    lines.append(dict(case_id=50, file_name="notas.txt", line_no=1, line_text="a stray note"))
-    lines += [dict(case_id=1, file_name="extra.csv", line_no=n, line_text=text) for n, text in [(1, ""), (2, ""), (9, "4")]]
-    return lines
+            lines += [(case_id, layout.file_name, *line) for line in numbered]
+    strays = [(50, "notas.txt", 1, "a note"), (1, "x.csv", 1, ""), (1, "x.csv", 2, ""), (1, "x.csv", 9, "4")]
+    return [dict(zip(LINE_COLUMNS, line)) for line in lines + strays]

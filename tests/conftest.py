@@ -6,6 +6,7 @@ from pathlib import Path
 import pytest
 
 from gridloom.session import build_session, concurrently
+from gridloom.sources.case import Case, open_case
 from tests.cases import odd_case_lines, odd_tables, write_case, write_csv_case
 
 
@@ -47,8 +48,8 @@ def empty_case(tmp_path_factory) -> str:
 
 
 @pytest.fixture(scope="session")
-def csv_case(tmp_path_factory) -> str:
-    return write_csv_case(tmp_path_factory.mktemp("handwritten"))
+def handwritten(spark, tmp_path_factory) -> Case:
+    return open_case(spark, write_csv_case(tmp_path_factory.mktemp("handwritten")))
 
 
 @pytest.fixture(scope="session")

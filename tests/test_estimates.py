@@ -172,13 +172,15 @@ CONGESTION_BASELINE = """
     ids=["forecast", "imputation", "congestion"],
 )
 def test_model_covers_its_targets_and_beats_the_naive_estimate(on_every_case, study, job, baseline, power, bound):
+    def error(rows):
+        return sum(abs(truth - estimate) ** power for *_, truth, estimate in rows if truth is not None)
+
     def check(spark, folder):
         found, naive = job(spark, folder).collect(), ask(folder, baseline)
         assert_same_rows([row[:4] for row in found], [row[:4] for row in naive])
         assert np.isfinite([row[4] for row in found]).all()
         if folder == study:
-            errors = [sum(abs(row[3] - row[4]) ** power for row in rows if row[3] is not None) for rows in (found, naive)]
-            assert errors[0] <= bound * errors[1]
+            assert error(found) <= bound * error(naive)
 
     on_every_case(check)
 
@@ -193,7 +195,8 @@ def test_model_covers_its_targets_and_beats_the_naive_estimate(on_every_case, st
     ids=["forecast", "imputation", "congestion"],
 )
 def test_held_out_values_do_not_move_the_estimates(spark, study, tmp_path, job, table, replacement):
-    before, after = (sorted(job(spark, folder).collect()) for folder in (study, altered(study, tmp_path, table, replacement)))
+    before = sorted(job(spark, study).collect())
+    after = sorted(job(spark, altered(study, tmp_path, table, replacement)).collect())
     assert [row[3] for row in before] != [row[3] for row in after]
     assert_same_rows([(*row[:3], row[4]) for row in after], [(*row[:3], row[4]) for row in before])
 

@@ -25,11 +25,6 @@ def one_bus_case(folder: Path, prices: list[tuple[int, float]], horizon: int) ->
     return write_case(folder, bus_results=buses, line_results=[dict(time_block=horizon)])
 
 
-@pytest.fixture(scope="module")
-def handwritten(spark, csv_case):
-    return open_case(spark, csv_case)
-
-
 def test_csv_case_becomes_the_expected_tree(spark, handwritten, tmp_path):
     summary = documents.export_case(spark, handwritten, str(tmp_path), strict=True)
     written = tree(tmp_path)

@@ -151,6 +151,7 @@ def test_report_is_the_same_when_the_graph_is_too_large_for_a_task(spark, tangle
 
 
 def test_cascade_follows_a_long_river_into_a_cycle(spark, tmp_path):
-    plants = [dict(id=n, serie_hidro_gen=n + 1 if n != 9 else None, serie_hidro_ver=n + 1 + n % 5 // 4) for n in range(1, 40)]
+    plants = [dict(id=n, serie_hidro_gen=n + 1, serie_hidro_ver=n + 1 + n % 5 // 4) for n in range(1, 40)]
+    plants[8]["serie_hidro_gen"] = None
     folder = write_case(tmp_path, plant_info=[*plants, dict(id=40, serie_hidro_gen=35)])
     assert_matches_sql(network.hydro_cascade(spark, folder), folder, network_sql.DOWNSTREAM_PLANTS)

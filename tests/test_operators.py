@@ -7,7 +7,6 @@ from math import asin, cos, radians, sin, sqrt
 
 import numpy as np
 import pytest
-from pyspark.sql import functions as F
 
 from gridloom.analytics.audits import suggest_dimension_matches
 from gridloom.analytics.audits_sql import NAME_MATCHES
@@ -46,7 +45,8 @@ def test_a_hot_key_is_split_even_when_the_other_side_was_just_aggregated(configu
             "spark.sql.adaptive.advisoryPartitionSizeInBytes": "50k",
         }
     )
-    facts = spark.range(90_000, numPartitions=6).selectExpr("if(id % 3 = 0, 0, id DIV 100) AS key", "xxhash64(id) AS value")
+    numbers = spark.range(90_000, numPartitions=6)
+    facts = numbers.selectExpr("if(id % 3 = 0, 0, id DIV 100) AS key", "xxhash64(id) AS value")
     totals = skew_safe_join(facts, facts.groupBy("key").count(), ["key"]).groupBy("key").max("count", "value")
     assert max(row["max(count)"] for row in totals.collect()) > 30_000
     totals.explain()
@@ -122,7 +122,8 @@ def test_closest_matches_by_patterns_and_by_segments(spark, short_word):
 
 def test_name_suggestions_match_brute_force(on_every_case):
     def check(spark, folder):
-        names = [(kind, name, name.replace(" ", "").lower(), status) for kind, name, *_, status in query(folder, NAME_MATCHES)]
+        audit = query(folder, NAME_MATCHES)
+        names = [(kind, name, name.replace(" ", "").lower(), status) for kind, name, *_, status in audit]
         expected = []
         for kind, name, word, status in names:
             if status == "unmatched":
@@ -136,7 +137,7 @@ def test_name_suggestions_match_brute_force(on_every_case):
 def test_pairwise_statistics_keep_their_precision_across_batches_with_a_large_mean(configured):
     spark = configured({"spark.sql.execution.arrow.maxRecordsPerBatch": "7"})
     values = np.random.default_rng(2).normal(size=(100, 2)).cumsum(axis=0).round(2) + 1e6
-    vectors = spark.createDataFrame(values.tolist(), "a DOUBLE, b DOUBLE").select(F.expr("array(a, b, 0.1D, NULL) AS v"))
+    vectors = spark.createDataFrame(values.tolist(), "a DOUBLE, b DOUBLE").selectExpr("array(a, b, 0.1D, NULL) AS v")
     found = {(row.a, row.b): row for row in pairwise_statistics(vectors, "v", 4).collect()}
     assert set(found) == {(1, 2), (1, 3), (2, 3)}
     assert found[1, 2].correlation == pytest.approx(np.corrcoef(values.T)[0, 1], rel=1e-8)

@@ -19,7 +19,7 @@ from tests.compare import assert_same_rows
 
 
 def stamps(folder: Path) -> dict[str, int]:
-    return {path.relative_to(folder).as_posix(): path.stat().st_mtime_ns for path in folder.rglob("*") if path.is_file()}
+    return {str(path.relative_to(folder)): path.stat().st_mtime_ns for path in folder.rglob("*") if path.is_file()}
 
 
 def touched(before: dict[str, int], after: dict[str, int]) -> set[str]:
@@ -28,7 +28,8 @@ def touched(before: dict[str, int], after: dict[str, int]) -> set[str]:
 
 def test_a_file_is_streamed_across_batches_and_never_left_half_written(configured, tmp_path):
     spark = configured({"spark.sql.execution.arrow.maxRecordsPerBatch": "3"})
-    pieces = spark.range(20, numPartitions=1).selectExpr("concat('deep/', id DIV 10) AS path", "concat(id, 'ñ') AS text", "id")
+    numbers = spark.range(20, numPartitions=1)
+    pieces = numbers.selectExpr("concat('deep/', id DIV 10) AS path", "concat(id, 'ñ') AS text", "id")
     assert_same_rows(write_files(pieces, str(tmp_path)), [("deep/0", 0), ("deep/1", 10)])
     whole = "".join(f"{n}ñ" for n in range(10, 20))
     assert (tmp_path / "deep/1").read_text(encoding="utf-8") == whole
@@ -112,7 +113,8 @@ def test_converting_a_case_again_replaces_only_that_case(spark, tmp_path):
     second = case_folders.convert_case_folders(spark, str(tmp_path / "second"), out)
     assert_same_rows(second, [row for row in first if (row.case_id, row.fact) != ("south", "lin_dynamic")])
     refused = case_folders.ConvertedCases(spark, out).read("quarantine").where("line_no = 1")
-    assert_same_rows(refused, [("south", "lineas.csv", 1, "id,name", "file refused: header must have lin_id exactly once")])
+    reason = "file refused: header must have lin_id exactly once"
+    assert_same_rows(refused, [("south", "lineas.csv", 1, "id,name", reason)])
 
 
 def test_a_restart_leaves_finished_cases_untouched_and_completes_the_others(spark, tmp_path):

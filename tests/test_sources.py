@@ -4,13 +4,14 @@ import csv
 
 import pytest
 
-from gridloom.errors import InputError
+from gridloom.errors import InputError, OutputExistsError
 from gridloom.functions.arrays import one_to
 from gridloom.functions.cells import cell_count, split_cells
 from gridloom.functions.numbers import parse_decimal_comma, parse_integer
 from gridloom.functions.text import without_spaces
+from gridloom.plans.ingest import import_case
 from gridloom.sources.case import open_case
-from gridloom.sources.layouts import BUS_LOCATIONS, BUS_RESULTS, PLANT
+from gridloom.sources.layouts import BUS_LOCATIONS, BUS_RESULTS, LAYOUTS, PLANT
 from gridloom.sources.lines import read_case_folders
 from gridloom.sources.loaders import load_bus_locations
 from tests.cases import HANDWRITTEN_FILES, write_csv_case
@@ -22,7 +23,7 @@ def evaluate(spark, column, texts):
 
 
 def test_only_plain_spaces_are_removed(spark):
-    expected = {" Sim  2 ": "Sim2", "a\tb c": "a\tb c", " ": "", None: None}
+    expected = {" Sim  2 ": "Sim2", "a\tb\xa0c": "a\tb\xa0c", " ": "", None: None}
     assert evaluate(spark, without_spaces("text"), expected) == expected
 
 
@@ -77,6 +78,21 @@ def test_refused_files_and_lines_reach_the_quarantine_with_their_reason(spark, t
     )
 
 
+def test_a_file_may_be_a_folder_of_parts(spark, tmp_path):
+    write_csv_case(tmp_path / "ubibar.csv", {"part-b": "3;c;0;0\n" * 50, "part-a": "I;N;LAT;LON\n1;a;0;0\n2;b;0;0"})
+    table = open_case(spark, str(tmp_path)).table(BUS_LOCATIONS)
+    assert_same_rows(table.select("row_no", "id"), enumerate([1, 2, *[3] * 50], 2))
+
+
+def test_an_imported_case_has_the_same_tables_as_its_files(spark, handwritten, tmp_path):
+    assert dict(import_case(spark, handwritten, str(tmp_path)).collect())["bus_results"] == 9
+    imported = open_case(spark, str(tmp_path))
+    for layout in LAYOUTS:
+        assert_same_rows(imported.table(layout), handwritten.table(layout).collect())
+    with pytest.raises(OutputExistsError):
+        import_case(spark, imported, str(tmp_path))
+
+
 def test_a_case_can_be_in_another_encoding(spark, tmp_path):
     case = open_case(spark, write_csv_case(tmp_path, encoding="latin-1"), encoding="ISO-8859-1")
     assert case.results(PLANT).where("id = 1").first().name == "RíoAlto"
@@ -101,6 +117,7 @@ def test_a_missing_or_misshapen_file_is_always_refused(spark, tmp_path, files, c
 
 
 def test_a_table_with_other_columns_is_refused(spark, study, tmp_path):
-    spark.read.parquet(f"{study}/bus_locations.parquet").drop("latitud").write.parquet(f"{tmp_path}/bus_locations.parquet")
+    locations = spark.read.parquet(f"{study}/bus_locations.parquet")
+    locations.drop("latitud").write.parquet(f"{tmp_path}/bus_locations.parquet")
     with pytest.raises(InputError, match="expected"):
         open_case(spark, str(tmp_path)).table(BUS_LOCATIONS)

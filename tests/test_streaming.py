@@ -91,7 +91,7 @@ def test_priced_generation_pairs_every_row_once(follow):
 @pytest.mark.parametrize("horizon", [3, 120])
 def test_series_are_announced_once_when_complete(follow, horizon):
     blocks = [(bus, block) for bus in (20, 21) for block in range(1, 125) if (bus, block) != (21, 61)]
-    long_series = [dict(row_no=-10_000 - n, hidro="A", id=bus, time_block=block) for n, (bus, block) in enumerate(blocks)]
+    long_series = [dict(row_no=-n, hidro="A", id=bus, time_block=block) for n, (bus, block) in enumerate(blocks, 9000)]
     rows = TABLES["bus_results"] + long_series
     seen = defaultdict(list)
     for (hydro, bus, time), _ in keyed(rows):
