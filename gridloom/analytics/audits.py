@@ -68,8 +68,7 @@ def series_gap_audit(spark: SparkSession, source: CaseSource) -> DataFrame:
         return axes.spread(results.select("id").distinct()).join(found.hint("merge"), _SERIES, "left").fillna(0)
 
     return (
-        case.per_kind(tallies)
-        .join(axes.scenarios, "scenario")
+        axes.scenarios.label(case.per_kind(tallies))
         .selectExpr(
             "kind",
             "hydro",

@@ -1,5 +1,7 @@
 """Comparing the hydrological scenarios of a case by their prices."""
 
+from collections.abc import Iterable
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -26,16 +28,17 @@ def _price_table(case: Case) -> tuple[DataFrame, list[str]]:
 
     Choosing the newest row and pivoting are one aggregation, so the results are shuffled once.
     """
-    scenarios, count = number_scenarios(case)
-    if count > MAX_SCENARIOS:
-        raise InputError(f"{count} scenarios are too many to lay side by side; the limit is {MAX_SCENARIOS}")
-    newest = [f"max_by(cmgbar, row_no) FILTER (WHERE scenario = {n}) AS price_{n}" for n in range(1, count + 1)]
-    rows = case.results(BUS).where(HAS_RESULT_KEY).join(scenarios, "hydro")
-    table = rows.groupBy("id", "time").agg(*map(F.expr, newest)) if count else rows.select("id", "time")
-    return table, [row.hydro for row in sorted(scenarios.collect())]
+    scenarios = number_scenarios(case)
+    if scenarios.count > MAX_SCENARIOS:
+        raise InputError(f"{scenarios.count} scenarios are too many to lay side by side; the limit is {MAX_SCENARIOS}")
+    numbers = range(1, scenarios.count + 1)
+    newest = [F.expr(f"max_by(cmgbar, row_no) FILTER (WHERE scenario = {n}) AS price_{n}") for n in numbers]
+    rows = scenarios.number(case.results(BUS).where(HAS_RESULT_KEY))
+    table = rows.groupBy("id", "time").agg(*newest) if newest else rows.select("id", "time")
+    return table, [row.hydro for row in sorted(scenarios.table.collect())]
 
 
-def _price_array(numbers: range | list[int]) -> str:
+def _price_array(numbers: Iterable[int]) -> str:
     return f"CAST(array({', '.join(f'price_{n}' for n in numbers)}) AS ARRAY<DOUBLE>) AS prices"
 
 

@@ -14,22 +14,32 @@ from pyspark.sql import DataFrame, SparkSession
 from gridloom.analytics import audits, generation, network, prices, scenarios, transmission
 from gridloom.errors import GridloomError
 from gridloom.models import congestion, demand, pricing
-from gridloom.plans import case_folders, catalogs, documents, json_lines, maintenance, relational, series, topology
+from gridloom.plans import (
+    case_folders,
+    catalogs,
+    documents,
+    ingest,
+    json_lines,
+    maintenance,
+    relational,
+    series,
+    topology,
+)
 from gridloom.session import build_session
 from gridloom.sources import inspection, loaders
 from gridloom.sources.case import CaseSource, open_case
 from gridloom.sources.lines import read_case_folders
+from gridloom.streaming import follow
 
-_JOB_MODULES = (
-    *(documents, relational, json_lines, series, case_folders, maintenance, catalogs, topology, loaders, inspection),
-    *(audits, prices, scenarios, generation, transmission, network, demand, pricing, congestion),
-)
+_CONVERSIONS = (documents, relational, json_lines, series, ingest, case_folders, maintenance, topology, loaders)
+_REPORTS = (catalogs, inspection, audits, prices, scenarios, generation, transmission, network)
+_MODELS = (demand, pricing, congestion)
 
 
 def jobs() -> dict[str, Callable[..., DataFrame]]:
     """Every public function that takes a session and an input folder and returns rows."""
     found = {}
-    for module in _JOB_MODULES:
+    for module in (*_CONVERSIONS, *_REPORTS, *_MODELS, follow):
         for name, function in vars(module).items():
             if inspect.isfunction(function) and function.__module__ == module.__name__ and not name.startswith("_"):
                 signature = inspect.signature(function)
@@ -38,6 +48,18 @@ def jobs() -> dict[str, Callable[..., DataFrame]]:
     return found
 
 
+def _add_source(parser: argparse.ArgumentParser, parameter: inspect.Parameter) -> None:
+    if parameter.annotation is str:
+        parser.add_argument("source", help="a case folder whose result tables receive new Parquet files")
+        return
+    parser.add_argument("--encoding", default="UTF-8", help="of the CSV files; default: %(default)s")
+    if parameter.annotation == CaseSource:
+        parser.add_argument("source", help="a case folder with CSV files or Parquet tables")
+        parser.add_argument("--quarantine", metavar="DIR", help="set bad CSV lines aside here instead of failing")
+    else:
+        parser.add_argument("source", help="a folder of case folders")
+
+
 def _add_option(parser: argparse.ArgumentParser, parameter: inspect.Parameter) -> None:
     flag = "--" + parameter.name.replace("_", "-")
     kind = (get_args(parameter.annotation) or (parameter.annotation,))[0]
@@ -60,14 +82,9 @@ def _parser() -> argparse.ArgumentParser:
         command = commands.add_parser(name, help=text.splitlines()[0], description=text)
         command.set_defaults(job=job)
         _, source, *options = inspect.signature(job).parameters.values()
-        if source.annotation == CaseSource:
-            command.add_argument("source", help="a case folder with CSV files or Parquet tables")
-            command.add_argument("--quarantine", metavar="DIR", help="set bad CSV lines aside here instead of failing")
-        else:
-            command.add_argument("source", help="a folder of case folders")
+        _add_source(command, source)
         for option in options:
             _add_option(command, option)
-        command.add_argument("--encoding", default="UTF-8", help="of the CSV files; default: %(default)s")
         command.add_argument("--save", metavar="DIR", help="store the returned rows as Parquet instead of showing some")
     return parser
 
@@ -75,7 +92,8 @@ def _parser() -> argparse.ArgumentParser:
 def run(spark: SparkSession, options: argparse.Namespace) -> None:
     """Run the job that parsed command-line options describe."""
     arguments = dict(vars(options))
-    job, source, encoding, save = (arguments.pop(name) for name in ("job", "source", "encoding", "save"))
+    job, source, save = (arguments.pop(name) for name in ("job", "source", "save"))
+    encoding = arguments.pop("encoding", "UTF-8")
     if "quarantine" in arguments:
         source = open_case(spark, source, encoding, arguments.pop("quarantine"))
     elif encoding.upper() != "UTF-8":

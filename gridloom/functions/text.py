@@ -17,3 +17,8 @@ def with_decimal_point(text: str) -> Column:
 def json_text(value: str) -> Column:
     """Encode a struct or array as JSON, writing missing values as null instead of leaving their keys out."""
     return F.expr(f"to_json({value}, map('ignoreNullFields', 'false'))")
+
+
+def folder_key(label: Column | str) -> Column:
+    """A digest to name a label's partition folder by, since labels may be empty, very long or differ only in case."""
+    return F.sha1(label)

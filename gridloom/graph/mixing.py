@@ -1,16 +1,21 @@
 """Proportional sharing: how much of what reaches each node of a flow network comes from tagged sources.
 
 A node's share is (tagged input + sum of arriving flows times their senders' shares) / supply, after Bialek
-(1996). The equations are solved by elimination, not by iteration, so loop flows cost no accuracy. Removing a
-node hands its inputs on to the nodes that it feeds, in proportion to what each of them takes. A flow that
-thereby returns to its sender cancels out of that node's equation and is dropped, and a loop without any
-input ends with no supply and a share of 0.
+(1996). Two methods complement each other:
 
-Each pass removes nodes that are not neighbours and that add the fewest arcs, so a hub stays until the
-nodes around it are gone. The same pass runs as joins while a network is large and as arrays once it is small.
+- Sweeping these equations from shares of 0 settles quickly in a mesh, but not along a long chain or in a loop
+  whose flow dwarfs its input. The result is only used if it has stopped changing.
+- Eliminating a node hands its inputs on to the nodes that it feeds, in proportion to what each of them takes. A
+  flow that thereby returns to its sender cancels out of that node's equation, and a loop without any input ends
+  with no supply and a share of 0. This is exact and clears chains and loops in a few passes, but it fills a mesh
+  with new arcs. Each pass removes nodes that are not neighbours and that add the fewest arcs, so a hub stays
+  until the nodes around it are gone.
+
+Both run as joins while a network is large and on arrays once it is small.
 """
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -21,6 +26,11 @@ from gridloom.graph.contraction import TASK_ROWS, between, largest_graph, locate
 from gridloom.operators.joins import skew_safe_join, stack
 from gridloom.storage import materialize, materialize_measuring
 
+# Shares have settled when a sweep raises none by this factor. After so many sweeps, elimination takes over.
+_SETTLED = 1 + 1e-14
+_MAX_SWEEPS = 300
+_PASSES_BETWEEN_SWEEPS = 8
+
 
 def proportional_shares(
     nodes: DataFrame, flows: DataFrame, group: Sequence[str] = (), task_rows: int = TASK_ROWS
@@ -30,10 +40,11 @@ def proportional_shares(
     `nodes` has one row per group and `node`, with its own non-negative `tagged` and `untagged` inputs.
     `flows` carry a positive `amount` from `other` to `node`; loops and flows with an unknown end are ignored.
     """
-    return _solve(materialize(stack([nodes, flows.where("node <> other")])), list(group), task_rows, level=0)
+    network = materialize(stack([nodes, flows.where("node <> other")]))
+    return _solve(network, list(group), task_rows, level=0, swept=False)
 
 
-def _solve(network: DataFrame, group: list[str], task_rows: int, level: int) -> DataFrame:
+def _solve(network: DataFrame, group: list[str], task_rows: int, level: int, swept: bool) -> DataFrame:
     key = ["node", *group]
     if largest_graph(network, group) <= task_rows:
         schema = network.selectExpr(*key, "tagged AS supply", "tagged AS share").schema
@@ -43,42 +54,72 @@ def _solve(network: DataFrame, group: list[str], task_rows: int, level: int) ->
     arcs = network.where("other IS NOT NULL").select(*key, "other", "amount")
     if level == 0:
         arcs = materialize(between(arcs, nodes, group).groupBy(*key, "other").agg(F.expr("sum(amount) AS amount")))
-    nodes = _choose_removals(nodes, arcs, group, level)
+    nodes, allowance = materialize_measuring(_measure(nodes, arcs, group), "percentile_approx(growth, 0.25)")
+    is_mesh = allowance > 0
+    if is_mesh and not swept and (settled := _sweep_until_settled(nodes, arcs, group)) is not None:
+        return settled
+
+    nodes = materialize(_choose_removals(nodes, arcs, group, level, allowance))
     feeding_removed = materialize(skew_safe_join(arcs, nodes.where("removed").select(*key), key, "left_semi"))
     smaller = materialize(_eliminate(nodes, arcs, feeding_removed, group))
-    kept = materialize(_solve(smaller, group, task_rows, level + 1).drop("supply"))
+    kept = materialize(_solve(smaller, group, task_rows, level + 1, swept or is_mesh))
+    return _sweep(nodes, feeding_removed, kept, group).selectExpr(*key, "supply", "coalesce(before, share) AS share")
 
-    received = skew_safe_join(feeding_removed, kept.withColumnRenamed("node", "other"), ["other", *group])
+
+def _sweep(nodes: DataFrame, arcs: DataFrame, shares: DataFrame, group: list[str]) -> DataFrame:
+    """Every node's `share` from its senders' given ones, with its own given one as `before`."""
+    key = ["node", *group]
+    received = skew_safe_join(arcs, shares.selectExpr(*group, "node AS other", "share"), ["other", *group])
+    terms = [
+        nodes.select(*key, "supply", "tagged"),
+        shares.select(*key, "share"),
+        received.selectExpr(*key, "amount * share AS tagged"),
+    ]
     return (
-        stack([nodes.select(*key, "supply", "tagged"), kept, received.selectExpr(*key, "amount * share AS tagged")])
+        stack(terms)
         .groupBy(*key)
         .agg(
             F.expr("max(supply) AS supply"),
-            F.expr("least(coalesce(max(share), try_divide(sum(tagged), max(supply)), 0), 1) AS share"),
+            F.expr("max(share) AS before"),
+            F.expr("least(coalesce(try_divide(sum(tagged), max(supply)), 0), 1) AS share"),
         )
     )
 
 
-def _choose_removals(nodes: DataFrame, arcs: DataFrame, group: list[str], level: int) -> DataFrame:
-    """The nodes with their `supply`, and `removed` set on cheap ones that rank below all their neighbours."""
-    key = ["node", *group]
+def _sweep_until_settled(nodes: DataFrame, arcs: DataFrame, group: list[str]) -> DataFrame | None:
+    shares = nodes.withColumn("share", F.lit(0.0))
+    for _ in range(_MAX_SWEEPS):
+        swept = _sweep(nodes, arcs, shares, group)
+        shares, n_rising = materialize_measuring(swept, f"count_if(share > before * {_SETTLED}D)")
+        if not n_rising:
+            return shares.drop("before")
+    return None
+
+
+def _measure(nodes: DataFrame, arcs: DataFrame, group: list[str]) -> DataFrame:
+    """The nodes with their `supply` and `growth`, the most arcs that removing one would add."""
     ends = arcs.selectExpr(*group, "stack(2, node, amount, true, other, 0D, false) AS (node, amount, arrives)")
     n_in, n_out = "double(count_if(arrives))", "double(count_if(NOT arrives))"
-    measured = stack([nodes, ends]).groupBy(*key).agg(
-        F.expr("sum(tagged) AS tagged"),
-        F.expr("sum(untagged) AS untagged"),
-        F.expr("sum(coalesce(amount, tagged + untagged)) AS supply"),
-        F.expr(f"greatest({n_in} * {n_out} - {n_in} - {n_out}, 0) AS growth"),
+    return (
+        stack([nodes, ends])
+        .groupBy("node", *group)
+        .agg(
+            F.expr("sum(tagged) AS tagged"),
+            F.expr("sum(untagged) AS untagged"),
+            F.expr("sum(coalesce(amount, tagged + untagged)) AS supply"),
+            F.expr(f"greatest({n_in} * {n_out} - {n_in} - {n_out}, 0) AS growth"),
+        )
     )
-    measured, allowance = materialize_measuring(measured, "percentile_approx(growth, 0.25)")
+
+
+def _choose_removals(nodes: DataFrame, arcs: DataFrame, group: list[str], level: int, allowance: float) -> DataFrame:
+    """Mark as `removed` the nodes whose growth is within the allowance and that rank below all their neighbours."""
     for end in ("node", "other"):
-        ranks = measured.selectExpr(
-            *group, f"node AS {end}", f"struct(growth, xxhash64(node, {level}) AS draw, node AS id) AS {end}_rank"
-        )
-        arcs = skew_safe_join(arcs, ranks, [end, *group])
+        rank = f"struct(growth, xxhash64(node, {level}) AS draw, node AS id) AS {end}_rank"
+        arcs = skew_safe_join(arcs, nodes.selectExpr(*group, f"node AS {end}", rank), [end, *group])
     outranked = arcs.selectExpr(*group, "if(node_rank > other_rank, node, other) AS node", "true AS outranked")
     removed = F.isnull("outranked") & (F.col("growth") <= allowance)
-    return materialize(measured.join(outranked.distinct(), key, "left").withColumn("removed", removed))
+    return nodes.join(outranked.distinct(), ["node", *group], "left").withColumn("removed", removed)
 
 
 def _eliminate(nodes: DataFrame, arcs: DataFrame, feeding_removed: DataFrame, group: list[str]) -> DataFrame:
@@ -113,49 +154,74 @@ def _solve_in_task(rows: pa.Table, key: Sequence[str]) -> pa.Table:
     nodes = rows.filter(rows["other"].is_null()).sort_by("node")
     arcs = rows.select(["node", "other", "amount"]).drop_null()
     sender, receiver, known = locate(nodes["node"].to_numpy(), arcs["other"].to_numpy(), arcs["node"].to_numpy())
-    tagged, untagged = nodes["tagged"].to_numpy(), nodes["untagged"].to_numpy()
-    amount = arcs["amount"].to_numpy()[known]
-    supply = tagged + untagged + np.bincount(receiver, amount, nodes.num_rows)
-    shares = _shares(tagged, untagged, sender, receiver, amount)
-    return nodes.select(key).append_column("supply", pa.array(supply)).append_column("share", pa.array(shares))
-
-
-def _shares(
-    tagged: np.ndarray, untagged: np.ndarray, sender: np.ndarray, receiver: np.ndarray, amount: np.ndarray
-) -> np.ndarray:
-    size = len(tagged)
-    draws = np.random.default_rng(0)
-    substitutions = []
-    while len(amount):
-        arc_ids, arc_of = np.unique(receiver * size + sender, return_inverse=True)
-        (receiver, sender), amount = np.divmod(arc_ids, size), np.bincount(arc_of, amount)
-        n_in, n_out = np.bincount(receiver, minlength=size), np.bincount(sender, minlength=size)
-        rank = np.maximum(n_in * n_out - n_in - n_out, 0) * size + draws.permutation(size)
-        removed = (n_in + n_out > 0) & (rank <= np.median(rank[n_in + n_out > 0]) + size)
+    inputs = nodes["tagged"].to_numpy(), nodes["untagged"].to_numpy()
+    network = _SmallNetwork(*inputs, sender, receiver, arcs["amount"].to_numpy()[known])
+    supplied = nodes.select(key).append_column("supply", pa.array(network.supply()))
+    return supplied.append_column("share", pa.array(network.solve()))
+
+
+@dataclass
+class _SmallNetwork:
+    """A network inside a task: inputs by node number, and each arc's two nodes and amount."""
+
+    tagged: np.ndarray
+    untagged: np.ndarray
+    sender: np.ndarray
+    receiver: np.ndarray
+    amount: np.ndarray
+
+    def supply(self) -> np.ndarray:
+        return self.tagged + self.untagged + self._by_node(self.receiver, self.amount)
+
+    def solve(self) -> np.ndarray:
+        draws, passes = np.random.default_rng(0), []
+        while (shares := self._sweep_until_settled()) is None:
+            passes += [self._eliminate(draws) for _ in range(_PASSES_BETWEEN_SWEEPS) if len(self.amount)]
+        for removed, sender, receiver, fraction in reversed(passes):
+            shares = np.where(removed, self.tagged + self._by_node(receiver, fraction * shares[sender]), shares)
+        return np.minimum(shares, 1)
+
+    def _by_node(self, nodes: np.ndarray, values: np.ndarray | None = None) -> np.ndarray:
+        return np.bincount(nodes, values, len(self.tagged))
+
+    def _sweep_until_settled(self) -> np.ndarray | None:
+        supply = self.supply()
+        supply[supply == 0] = 1
+        shares = self.tagged / supply
+        for _ in range(_MAX_SWEEPS):
+            received = self._by_node(self.receiver, self.amount * shares[self.sender])
+            shares, before = (self.tagged + received) / supply, shares
+            if not (shares > before * _SETTLED).any():
+                return shares
+        return None
+
+    def _eliminate(self, draws: np.random.Generator) -> tuple[np.ndarray, ...]:
+        """One pass. Returns which nodes it removed, and the arcs into them as fractions of their supply."""
+        size = len(self.tagged)
+        arc_ids, arc_of = np.unique(self.receiver * size + self.sender, return_inverse=True)
+        (receiver, sender), amount = np.divmod(arc_ids, size), np.bincount(arc_of, self.amount)
+        n_in, n_out = self._by_node(receiver), self._by_node(sender)
+        growth, linked = np.maximum(n_in * n_out - n_in - n_out, 0), n_in + n_out > 0
+        rank = growth * size + draws.permutation(size)
+        removed = linked & (growth <= np.quantile(growth[linked], 0.25))
         removed[np.where(rank[sender] > rank[receiver], sender, receiver)] = False
 
         # A removed node's inputs become fractions of its supply. Without supply it counts as all untagged.
-        supply = tagged + untagged + np.bincount(receiver, amount, size)
+        supply = self.supply()
         scale = np.where(removed & (supply > 0), supply, 1)
-        tagged, untagged = tagged / scale, np.where(removed & (supply == 0), 1, untagged / scale)
+        tagged, untagged = self.tagged / scale, np.where(removed & (supply == 0), 1, self.untagged / scale)
         amount = amount / scale[receiver]
         into, out_of = removed[receiver], removed[sender]
-        substitutions.append((removed, sender[into], receiver[into], amount[into]))
-
         via, taker, taken = sender[out_of], receiver[out_of], amount[out_of]
-        tagged = tagged + np.bincount(taker, taken * tagged[via], size)
-        untagged = untagged + np.bincount(taker, taken * untagged[via], size)
+        self.tagged = tagged + self._by_node(taker, taken * tagged[via])
+        self.untagged = untagged + self._by_node(taker, taken * untagged[via])
+
         # Arcs are sorted by receiver, so the arcs into each removed node are one contiguous run.
         fan = n_in[via]
         feeder = np.arange(fan.sum()) + np.repeat(np.cumsum(n_in)[via] - np.cumsum(fan), fan)
-        untouched = ~(into | out_of)
-        sender = np.concatenate([sender[untouched], sender[feeder]])
-        receiver = np.concatenate([receiver[untouched], np.repeat(taker, fan)])
-        amount = np.concatenate([amount[untouched], np.repeat(taken, fan) * amount[feeder]])
-        proper = sender != receiver
-        sender, receiver, amount = sender[proper], receiver[proper], amount[proper]
-
-    shares = np.divide(tagged, tagged + untagged, out=np.zeros(size), where=tagged > 0)
-    for removed, sender, receiver, fraction in reversed(substitutions):
-        shares = np.where(removed, tagged + np.bincount(receiver, fraction * shares[sender], size), shares)
-    return np.minimum(shares, 1)
+        heir, inherited = np.repeat(taker, fan), np.repeat(taken, fan) * amount[feeder]
+        untouched, proper = ~(into | out_of), sender[feeder] != heir
+        self.sender = np.concatenate([sender[untouched], sender[feeder][proper]])
+        self.receiver = np.concatenate([receiver[untouched], heir[proper]])
+        self.amount = np.concatenate([amount[untouched], inherited[proper]])
+        return removed, sender[into], receiver[into], amount[into]

@@ -100,4 +100,4 @@ def impute_bus_prices(spark: SparkSession, source: CaseSource, holdout_every: in
         cells.where("NOT is_wanted").drop("is_wanted"),
         case.table(LINE_RESULTS).select("bus_a", "bus_b").distinct(),
     )
-    return estimated.join(axes.scenarios, "scenario").select("hydro", "id", "time", "actual", "estimate")
+    return axes.scenarios.label(estimated).select("hydro", "id", "time", "actual", "estimate")

@@ -15,7 +15,7 @@ from gridloom.sources.layouts import BUS, LINE_RESULTS
 from gridloom.storage import materialize_measuring
 
 # Up to this many scenarios are numbered in memory and broadcast; more are numbered and joined as a table.
-BROADCAST_SCENARIOS = 10_000
+FEW_SCENARIOS = 10_000
 
 
 def _scenario_labels(case: Case) -> DataFrame:
@@ -23,23 +23,40 @@ def _scenario_labels(case: Case) -> DataFrame:
     return labelled.groupBy(*case.scope, "hydro").agg(F.expr("min(row_no) AS first_row_no"))
 
 
-def number_scenarios(case: Case, broadcast_limit: int = BROADCAST_SCENARIOS) -> tuple[DataFrame, int]:
-    """One case's scenarios, numbered from 1 as they first appear in the bus results, and how many there are.
+@dataclass(frozen=True)
+class Scenarios:
+    """One case's scenarios: a `table` of `scenario`, `hydro` and `first_row_no`, and how many there are."""
+
+    table: DataFrame
+    count: int
+
+    def number(self, rows: DataFrame) -> DataFrame:
+        """Add the `scenario` of each row's `hydro`, dropping the rows of a label that the buses lack."""
+        return rows.join(self._lookup(), "hydro")
+
+    def label(self, rows: DataFrame) -> DataFrame:
+        """Add the `hydro` of each row's `scenario`."""
+        return rows.join(self._lookup(), "scenario")
 
-    The columns are `scenario`, `hydro` and `first_row_no`.
-    """
+    def _lookup(self) -> DataFrame:
+        pairs = self.table.select("scenario", "hydro")
+        return F.broadcast(pairs) if self.count <= FEW_SCENARIOS else pairs
+
+
+def number_scenarios(case: Case, few: int = FEW_SCENARIOS) -> Scenarios:
+    """Number one case's scenarios from 1, as they first appear in its bus results."""
     labels = _scenario_labels(case)
-    head = labels.limit(broadcast_limit + 1).collect()
-    if len(head) > broadcast_limit:
-        numbered = with_row_number(labels, [], "first_row_no", "scenario")
-        return materialize_measuring(numbered.selectExpr("int(scenario) AS scenario", *labels.columns), "count(*)")
+    head = labels.limit(few + 1).collect()
+    if len(head) > few:
+        numbered = with_row_number(labels, [], "first_row_no", "n").selectExpr("int(n) AS scenario", *labels.columns)
+        return Scenarios(*materialize_measuring(numbered, "count(*)"))
     head.sort(key=lambda row: row.first_row_no)
-    numbered = {
+    columns = {
         "scenario": pa.array(range(1, len(head) + 1), pa.int32()),
         "hydro": pa.array([row.hydro for row in head], pa.string()),
         "first_row_no": pa.array([row.first_row_no for row in head], pa.int64()),
     }
-    return F.broadcast(case.spark.createDataFrame(pa.table(numbered))), len(head)
+    return Scenarios(case.spark.createDataFrame(pa.table(columns)), len(head))
 
 
 def last_block(case: Case) -> int | None:
@@ -56,18 +73,16 @@ def time_horizon(case: Case) -> int:
 class CaseAxes:
     """The axes of a single case, whose lengths are constants of the plan."""
 
-    scenarios: DataFrame
-    n_scenarios: int
+    scenarios: Scenarios
     longest_horizon: int
 
     def locate(self, results: DataFrame) -> DataFrame:
         """Add `scenario` and `horizon` to result rows, dropping those of a scenario that the buses lack."""
-        located = results.join(self.scenarios.select("hydro", "scenario"), "hydro")
-        return located.withColumn("horizon", F.lit(self.longest_horizon))
+        return self.scenarios.number(results).withColumn("horizon", F.lit(self.longest_horizon))
 
     def spread(self, entities: DataFrame) -> DataFrame:
         """Repeat each entity for every `scenario`, and add `horizon`."""
-        repeated = entities.withColumn("scenario", F.explode(one_to(str(self.n_scenarios))))
+        repeated = entities.withColumn("scenario", F.explode(one_to(str(self.scenarios.count))))
         return repeated.withColumn("horizon", F.lit(self.longest_horizon))
 
 
@@ -94,8 +109,7 @@ Axes = CaseAxes | ScopedAxes
 def axes_of(case: Case) -> Axes:
     """Measure the axes of a case, or of each case if it holds many."""
     if not case.scope:
-        numbered, horizon = concurrently(case.spark, lambda measure: measure(case), [number_scenarios, time_horizon])
-        return CaseAxes(*numbered, horizon)
+        return CaseAxes(*concurrently(case.spark, lambda measure: measure(case), [number_scenarios, time_horizon]))
     horizons = case.table(LINE_RESULTS).groupBy(*case.scope).agg(F.expr("max(time) AS last_block"))
     number = f"row_number() OVER (PARTITION BY {', '.join(case.scope)} ORDER BY first_row_no)"
     scenarios = (

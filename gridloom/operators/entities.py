@@ -14,6 +14,9 @@ from gridloom.sources.layouts import BUS, BUS_LOCATIONS, BUS_RESULTS, LINE, LINE
 # A plant feeds the grid unless its bus is 0 or null.
 CONNECTED = "bus_id <> 0"
 
+# Indexes and exports file every plant under this type, whatever its technology.
+PUBLISHED_PLANT_TYPE = "otros"
+
 
 def entity_index(case: Case, kind: Kind) -> DataFrame:
     """Each distinct id, name and bus links in a kind's results, with its `first_row_no` and `n_rows`."""

@@ -8,13 +8,16 @@ from pyspark.sql import functions as F
 
 
 def skew_safe_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
-    """An equi-join whose hot keys adaptive execution can always split. Keys must have equal types on both sides.
+    """An equi-join whose hot keys adaptive execution can always split.
 
     Spark only splits an oversized join partition when both sides come straight from a shuffle and the next
     step does not rely on the join's partitioning. That fails in the most common case, a lookup table that
     was just aggregated by the key. Joining on a hash of the key as well gives both sides a shuffle of their
     own. A side that Spark finds small enough is still broadcast.
     """
+    left_types, right_types = dict(left.dtypes), dict(right.dtypes)
+    if unequal := [key for key in keys if left_types[key] != right_types[key]]:
+        raise TypeError(f"the join keys {unequal} have different types on the two sides and would hash differently")
     key_hash = F.xxhash64(*keys)
     joined = left.withColumn("_key_hash", key_hash).join(
         right.withColumn("_key_hash", key_hash), ["_key_hash", *keys], how

@@ -16,23 +16,28 @@ from gridloom.sources.layouts import Kind
 RESULT_KEY = ("id", "time", "hydro")
 HAS_RESULT_KEY = "hidro IS NOT NULL AND id IS NOT NULL AND time IS NOT NULL"
 
-# A group is hot if it has this many times the average group's rows, or more than one task should sort.
+# A group is hot if it has this many times the average group's rows, this share of all rows, or this many.
 HOT_FACTOR = 8
+HOT_SHARE = 0.1
 HOT_ROWS = 2_000_000
 
 
 def latest(rows: DataFrame, keys: Sequence[str], columns: Sequence[str], order: str = "row_no") -> DataFrame:
     """Per key, `columns` of the row with the highest `order`, nulls included. Rows that tie must be equal."""
-    return _pick(rows, keys, [f"max_by({column}, {order}) AS {column}" for column in columns])
+    return _pick("max_by", rows, keys, columns, order)
 
 
 def earliest(rows: DataFrame, keys: Sequence[str], columns: Sequence[str], order: str = "row_no") -> DataFrame:
     """Per key, `columns` of the row with the lowest `order`, nulls included. Rows that tie must be equal."""
-    return _pick(rows, keys, [f"min_by({column}, {order}) AS {column}" for column in columns])
+    return _pick("min_by", rows, keys, columns, order)
 
 
-def _pick(rows: DataFrame, keys: Sequence[str], aggregates: Sequence[str]) -> DataFrame:
-    return rows.groupBy(*keys).agg(*map(F.expr, aggregates))
+def _pick(aggregate: str, rows: DataFrame, keys: Sequence[str], columns: Sequence[str], order: str) -> DataFrame:
+    # A lone number can be aggregated in a hash table; several columns shuffle less as one struct.
+    if len(columns) == 1:
+        return rows.groupBy(*keys).agg(F.expr(f"{aggregate}({columns[0]}, {order}) AS {columns[0]}"))
+    picked = F.expr(f"{aggregate}(struct({', '.join(columns)}), {order}) AS picked")
+    return rows.groupBy(*keys).agg(picked).select(*keys, "picked.*")
 
 
 def current(results: DataFrame, *columns: str) -> DataFrame:
@@ -47,8 +52,8 @@ def current_results(case: Case, kind: Kind, *columns: str) -> DataFrame:
 
 def has_hot_group(rows: DataFrame, keys: Sequence[str]) -> bool:
     """Whether some group is too large to be shuffled as it is. Only the key columns are read."""
-    sizes = rows.groupBy(*keys).count()
-    return bool(sizes.selectExpr(f"max(count) > least({HOT_FACTOR} * avg(count), {HOT_ROWS})").first()[0])
+    limit = f"least({HOT_FACTOR} * avg(count), {HOT_SHARE} * sum(count), {HOT_ROWS})"
+    return bool(rows.groupBy(*keys).count().selectExpr(f"max(count) > {limit}").first()[0])
 
 
 def has_hot_entity(case: Case, kind: Kind) -> bool:

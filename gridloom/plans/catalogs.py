@@ -4,7 +4,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gridloom.functions.text import with_decimal_point, without_spaces
-from gridloom.operators.entities import connected_plants, entity_index, labelled_lines, line_entries
+from gridloom.operators.entities import (
+    PUBLISHED_PLANT_TYPE,
+    connected_plants,
+    entity_index,
+    labelled_lines,
+    line_entries,
+)
 from gridloom.operators.joins import skew_safe_join, stack
 from gridloom.operators.ordering import with_row_number
 from gridloom.sources.case import Case, CaseSource, open_case
@@ -26,7 +32,7 @@ def entity_indexes(spark: SparkSession, source: CaseSource) -> DataFrame:
         "number - 1 AS position",
         "id",
         "name",
-        f"if(kind = '{PLANT.name}', 'otros', NULL) AS tipo",
+        f"if(kind = '{PLANT.name}', '{PUBLISHED_PLANT_TYPE}', NULL) AS tipo",
         "bus_id",
         "bus_a",
         "bus_b",

@@ -141,7 +141,7 @@ def export_case(
     """
     case, folder = open_case(spark, source), output_folder(spark, output_dir)
     axes = axes_of(case)
-    files = stack([case_documents(case, axes, alignment), manifest(spark, axes.n_scenarios)])
+    files = stack([case_documents(case, axes, alignment), manifest(spark, axes.scenarios.count)])
     written = _write_documents(files, folder, "short_series", strict)
     for name in TOPOLOGY_FOLDERS:
         make_folder(spark, f"{folder}/{name}")
@@ -150,9 +150,9 @@ def export_case(
 
 def write_scenario_manifest(spark: SparkSession, source: CaseSource, output_dir: str | None = None) -> DataFrame:
     """Write the manifest of scenario numbers, and return the label that each number stands for."""
-    scenarios, count = number_scenarios(open_case(spark, source))
-    write_files(manifest(spark, count), output_folder(spark, output_dir))
-    return scenarios
+    scenarios = number_scenarios(open_case(spark, source))
+    write_files(manifest(spark, scenarios.count), output_folder(spark, output_dir))
+    return scenarios.table
 
 
 def case_layout(spark: SparkSession, source: CaseSource) -> DataFrame:
@@ -166,5 +166,4 @@ def case_layout(spark: SparkSession, source: CaseSource) -> DataFrame:
     def contents(kind: Kind) -> DataFrame:
         return axes.spread(series_entities(case, kind, Alignment.POSITION)).withColumn("path", document_path(kind))
 
-    listed = case.per_kind(contents).join(axes.scenarios, "scenario")
-    return listed.select("scenario", "hydro", "kind", "id", "name", "path")
+    return axes.scenarios.label(case.per_kind(contents)).select("scenario", "hydro", "kind", "id", "name", "path")

@@ -17,19 +17,20 @@ from pyspark.sql import functions as F
 
 from gridloom.errors import OutputExistsError
 from gridloom.functions.text import json_text
-from gridloom.operators.axes import number_scenarios
-from gridloom.operators.entities import CONNECTED, entity_index, reported_line_entries
+from gridloom.operators.axes import Scenarios, number_scenarios
+from gridloom.operators.entities import CONNECTED, PUBLISHED_PLANT_TYPE, entity_index, reported_line_entries
 from gridloom.operators.joins import skew_safe_join, stack
 from gridloom.operators.series import document_path
-from gridloom.operators.versions import earliest
+from gridloom.operators.versions import HOT_FACTOR, HOT_ROWS, earliest
 from gridloom.plans.documents import manifest
 from gridloom.session import concurrently
 from gridloom.sinks.files import write_files
 from gridloom.sources.case import Case, CaseSource, open_case
 from gridloom.sources.layouts import BUS, KINDS, LINE, PLANT, Kind
-from gridloom.storage import find, materialize, output_folder
+from gridloom.storage import find, materialize_measuring, output_folder
 
-ROWS_PER_PART = 1_000_000
+# A part holds up to `HOT_FACTOR` times an average entity's rows, within these bounds.
+ROWS_PER_PART = (20_000, HOT_ROWS)
 
 # Keys under which a record repeats its main measure, after the loaded columns and `name`.
 _VALUE_KEYS = {BUS: ("marginal_cost", "value"), PLANT: ("value",), LINE: ("flow", "value")}
@@ -43,7 +44,8 @@ def _exported_entities(case: Case, kind: Kind) -> DataFrame:
         return variants.agg(n_rows, first_name)
     if kind is PLANT:
         first_bus = F.expr(f"min_by(bus_id, first_row_no) FILTER (WHERE {CONNECTED}) AS bus_id")
-        return variants.agg(n_rows, first_name, first_bus).where(CONNECTED).withColumn("tipo", F.lit("otros"))
+        connected = variants.agg(n_rows, first_name, first_bus).where(CONNECTED)
+        return connected.withColumn("tipo", F.lit(PUBLISHED_PLANT_TYPE))
     return variants.agg(n_rows).join(earliest(reported_line_entries(case), ["id"], ["name", "bus_a", "bus_b"]), "id")
 
 
@@ -52,20 +54,22 @@ def _record_columns(kind: Kind) -> list[str]:
     return [*loaded, "name", *(f"{kind.value} AS {key}" for key in _VALUE_KEYS[kind])]
 
 
-def _exported_rows(case: Case, kind: Kind, scenarios: DataFrame) -> DataFrame:
-    entities = materialize(_exported_entities(case, kind))
+def _exported_rows(case: Case, kind: Kind, scenarios: Scenarios, rows_per_part: tuple[int, int]) -> DataFrame:
+    """The rows to export, with their `scenario`, their entity's attributes and the `part` that they go to."""
+    entities, average_rows = materialize_measuring(_exported_entities(case, kind), "coalesce(avg(n_rows), 0)")
+    fewest, most = rows_per_part
+    n_parts = f"ceil(n_rows / {min(max(int(HOT_FACTOR * average_rows), fewest), most)})"
     results = case.cleaned(kind.results).drop(*(column for column in entities.columns if column != "id"))
-    numbered = results.join(scenarios.selectExpr("hydro AS hidro", "scenario"), "hidro")
-    return skew_safe_join(numbered, entities, ["id"])
+    numbered = scenarios.number(results.selectExpr("*", "hidro AS hydro"))
+    return skew_safe_join(numbered, entities, ["id"]).withColumn("part", F.expr(f"pmod(xxhash64(row_no), {n_parts})"))
 
 
-def _part_files(rows: DataFrame, kind: Kind, rows_per_part: int) -> DataFrame:
+def _part_files(rows: DataFrame, kind: Kind) -> DataFrame:
     """One piece of text per row, with the rows of each part adjacent and in file order."""
     part = ["id", "scenario", "part"]
     record = json_text(f"struct({', '.join(_record_columns(kind))})")
     return (
-        rows.withColumn("part", F.expr(f"pmod(xxhash64(row_no), ceil(n_rows / {rows_per_part}))"))
-        .repartition(*part)
+        rows.repartition(*part)
         .sortWithinPartitions(*part, "row_no")
         .withColumns({"folder": document_path(kind), "record": record})
         .selectExpr("concat(folder, '/part-', part, '.json') AS path", r"concat(record, '\n') AS text")
@@ -84,7 +88,7 @@ def export_json_lines(
     kinds: Sequence[Kind],
     output_dir: str | None = None,
     overwrite: bool = False,
-    rows_per_part: int = ROWS_PER_PART,
+    rows_per_part: tuple[int, int] = ROWS_PER_PART,
 ) -> list[DataFrame]:
     """Write the given kinds and the manifest; returns each kind's records with their `scenario`."""
     spark = case.spark
@@ -93,13 +97,13 @@ def export_json_lines(
     if earlier and not overwrite:
         raise OutputExistsError(f"{earlier[0]} exists; set overwrite to replace it")
 
-    scenarios, n_scenarios = number_scenarios(case)
-    exported = dict(zip(kinds, concurrently(spark, lambda kind: _exported_rows(case, kind, scenarios), kinds)))
-    files = [_part_files(rows, kind, rows_per_part) for kind, rows in exported.items()]
-    written = write_files(stack([*files, manifest(spark, n_scenarios).select("path", "text")]), folder)
+    scenarios = number_scenarios(case)
+    exported = concurrently(spark, lambda kind: (kind, _exported_rows(case, kind, scenarios, rows_per_part)), kinds)
+    files = [_part_files(rows, kind) for kind, rows in exported]
+    written = write_files(stack([*files, manifest(spark, scenarios.count).select("path", "text")]), folder)
     if earlier:
         _empty_stale_parts(spark, earlier, written, folder)
-    return [rows.selectExpr("scenario", *map(str.lower, _record_columns(kind))) for kind, rows in exported.items()]
+    return [rows.selectExpr("scenario", *map(str.lower, _record_columns(kind))) for kind, rows in exported]
 
 
 def export_wide_bus_jsonl(

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gridloom.errors import InputError
+from gridloom.functions.text import folder_key
 from gridloom.operators.axes import axes_of
 from gridloom.operators.series import RECORDS, Alignment, build_series, with_document
 from gridloom.operators.versions import HAS_RESULT_KEY, RESULT_KEY, current, earliest, latest
@@ -58,11 +59,13 @@ def upsert_plant_batches(spark: SparkSession, batches: Iterable[DataFrame], outp
     return table.read()
 
 
-class LineResultTable:
-    """Line results stored in one folder per scenario, so that a scenario can be replaced on its own.
+def upsert_plant_results(spark: SparkSession, source: CaseSource, output_dir: str | None = None) -> DataFrame:
+    """Merge the plant results in a folder into the stored table as one batch, and return the table."""
+    return upsert_plant_batches(spark, [open_case(spark, source).table(PLANT_RESULTS)], output_dir)
 
-    Labels may be empty, very long or differ only in case, so a folder is named after its label's digest.
-    """
+
+class LineResultTable:
+    """Line results stored in one folder per scenario, so that a scenario can be replaced on its own."""
 
     _VALUES = ("row_no", "linflup", "capacity")
     _SCHEMA = """hydro STRING, id BIGINT, time INT, row_no BIGINT, linflup DOUBLE, capacity DOUBLE, reloaded BOOLEAN,
@@ -95,7 +98,7 @@ class LineResultTable:
 
     @staticmethod
     def _keyed(rows: DataFrame, reloaded: bool) -> DataFrame:
-        return rows.withColumns({"reloaded": F.lit(reloaded), "scenario_key": F.sha1("hydro")})
+        return rows.withColumns({"reloaded": F.lit(reloaded), "scenario_key": folder_key("hydro")})
 
 
 def replace_scenario_results(

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from gridloom.functions.text import folder_key
 from gridloom.operators.axes import axes_of
 from gridloom.operators.series import Alignment, aligned_rows, build_series, series_records
 from gridloom.operators.versions import current_series
@@ -64,8 +65,8 @@ def number_blocks(spark: SparkSession, source: CaseSource) -> DataFrame:
 def collect_series(spark: SparkSession, source: CaseSource, output_dir: str | None = None) -> DataFrame:
     """Store each entity's current readings in each scenario as one row of lists, to serve charts from one table.
 
-    The table `series` has a folder per kind, and its files are sorted by scenario so that reading one
-    scenario skips the others. Nothing is filled in or cut at the horizon.
+    The table has a folder per kind and scenario, which `read_series` opens. Nothing is filled in or cut at
+    the horizon.
     """
     case = open_case(spark, source)
 
@@ -80,5 +81,13 @@ def collect_series(spark: SparkSession, source: CaseSource, output_dir: str | No
             .selectExpr("hydro", "id", "n_records", "points.time AS times", "points.reading AS readings")
         )
 
-    series = case.per_kind(lists).sortWithinPartitions("kind", "hydro", "id")
-    return replace_table(series, output_folder(spark, output_dir), "series", partition_by=["kind"])
+    series = case.per_kind(lists).withColumn("scenario_key", folder_key("hydro"))
+    folders = ["kind", "scenario_key"]
+    in_order = series.sortWithinPartitions(*folders, "id")
+    return replace_table(in_order, output_folder(spark, output_dir), "series", folders).drop("scenario_key")
+
+
+def read_series(spark: SparkSession, folder: str, kind: Kind, scenario: str) -> DataFrame:
+    """The lists of one kind and scenario that `collect_series` stored in `folder`, reading no other files."""
+    wanted = (F.col("kind") == kind.name) & (F.col("scenario_key") == folder_key(F.lit(scenario.replace(" ", ""))))
+    return spark.read.parquet(f"{folder}/series").where(wanted).drop("kind", "scenario_key")

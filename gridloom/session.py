@@ -3,7 +3,7 @@
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
-from threading import RLock
+from threading import Lock
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -21,7 +21,8 @@ SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
-_SETTING_LOCK = RLock()
+_OVERRIDES: dict[tuple[SparkSession, str], tuple[str, int]] = {}
+_OVERRIDES_LOCK = Lock()
 
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
@@ -32,14 +33,20 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
 
 @contextmanager
 def with_setting(spark: SparkSession, key: str, value: object) -> Iterator[None]:
-    """Change a session setting for the duration of a block."""
-    with _SETTING_LOCK:
-        previous = spark.conf.get(key)
+    """Change a tuning setting of the session during a block. Of overlapping blocks, the last to end restores it."""
+    with _OVERRIDES_LOCK:
+        original, users = _OVERRIDES.get((spark, key), (spark.conf.get(key), 0))
+        _OVERRIDES[spark, key] = original, users + 1
         spark.conf.set(key, str(value))
-        try:
-            yield
-        finally:
-            spark.conf.set(key, previous)
+    try:
+        yield
+    finally:
+        with _OVERRIDES_LOCK:
+            original, users = _OVERRIDES.pop((spark, key))
+            if users > 1:
+                _OVERRIDES[spark, key] = original, users - 1
+            else:
+                spark.conf.set(key, original)
 
 
 def task_count(spark: SparkSession) -> int:

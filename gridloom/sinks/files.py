@@ -19,6 +19,7 @@ import pyarrow.compute as pc
 from pyarrow import fs
 from pyspark.sql import DataFrame
 
+from gridloom.session import with_setting
 from gridloom.storage import full_uri, materialize
 
 # Hadoop schemes that pyarrow knows under another name.
@@ -37,7 +38,9 @@ def write_files(pieces: DataFrame, root: str) -> DataFrame:
     staging = f"{folder}/.staging-{uuid4().hex}"
     filesystem.create_dir(staging)
     try:
-        return materialize(pieces.mapInArrow(partial(_write_partition, uri, staging), pieces.drop("text").schema))
+        # Small batches keep little text in memory and let a task write while Spark prepares the next one.
+        with with_setting(pieces.sparkSession, "spark.sql.execution.arrow.maxBytesPerBatch", "2m"):
+            return materialize(pieces.mapInArrow(partial(_write_partition, uri, staging), pieces.drop("text").schema))
     finally:
         with suppress(OSError):
             filesystem.delete_dir(staging)

@@ -103,5 +103,6 @@ class BatchTable:
         return [_Commit.at(marker.removesuffix("/_SUCCESS")) for marker in markers]
 
     def _scan(self, commits: Sequence[_Commit]) -> DataFrame:
-        rows = self._spark.read.schema(self._schema).parquet(*(commit.path for commit in commits))
-        return rows if commits else rows.limit(0)
+        if not commits:
+            return self._spark.createDataFrame([], self._schema).limit(0)
+        return self._spark.read.schema(self._schema).parquet(*(commit.path for commit in commits))

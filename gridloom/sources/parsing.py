@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from gridloom.functions.cells import cell_count, split_cells
 from gridloom.functions.numbers import is_missing, parse_decimal, parse_decimal_comma, parse_integer
 from gridloom.operators.joins import skew_safe_join
+from gridloom.session import with_setting
 from gridloom.sources.layouts import Field, Layout
 from gridloom.storage import materialize
 
@@ -66,21 +67,17 @@ def _with_cells(lines: DataFrame, layout: Layout) -> DataFrame:
     return lines.withColumn("cell", F.from_csv(well_shaped, schema, {"sep": layout.separator, "escape": '"'}))
 
 
-def _number(layout: Layout, field: Field) -> Column:
+def _value(layout: Layout, field: Field) -> Column:
     cell = f"cell.{field.name}"
+    if field.type == "STRING":
+        return F.expr(cell)
     if field.type != "DOUBLE":
         return parse_integer(cell, field.type)
     return parse_decimal_comma(cell) if field.name in layout.decimal_comma else parse_decimal(cell)
 
 
-def parse_files(lines: DataFrame, layout: Layout, fields: Sequence[Field] | None = None) -> ParsedFiles:
-    """Parse, once, every file among `lines` that has the layout's name.
-
-    `fields` are the columns to produce, by default the layout's loaded ones. A file with a bad header is
-    refused whole. A line is refused if its cell count differs from the header's or a number is malformed.
-    """
-    fields = fields or layout.loaded_fields
-    lines = lines.where(f"file_name = '{layout.file_name}' AND line_no >= 1")
+def _with_shape_fault(lines: DataFrame, layout: Layout) -> DataFrame:
+    """Add why a line's file or its number of cells is wrong, and what its header says about the columns."""
     shape_fault = f"""
         CASE WHEN header_cells IS NULL THEN 'file refused: no header'
              WHEN header_fault IS NOT NULL THEN concat('file refused: ', header_fault)
@@ -88,24 +85,38 @@ def parse_files(lines: DataFrame, layout: Layout, fields: Sequence[Field] | None
              WHEN trim(line_text) = '' THEN '{BLANK_LINE}'
              ELSE concat('line has ', n_cells, ' cells, expected ', header_cells)
         END"""
-    shaped = (
+    return (
         skew_safe_join(lines, materialize(_headers(lines, layout)), ["case_id"], "left")
         .withColumn("n_cells", cell_count("line_text", layout.separator))
         .withColumn("shape_fault", F.expr(shape_fault))
     )
 
-    numbers = [field for field in fields if field.type != "STRING"]
-    checked = [field.name for field in numbers if field.name not in layout.optional]
-    typed = _with_cells(shaped, layout).withColumns(
-        {field.name: _number(layout, field) if field in numbers else F.expr(f"cell.{field.name}") for field in fields}
-        | {f"{name}_missing": is_missing(f"cell.{name}") for name in checked}
-    )
+
+def _with_values(lines: DataFrame, layout: Layout, fields: Sequence[Field]) -> DataFrame:
+    """Add a typed column per field, and the `reason` to refuse the line if there is one."""
+    checked = [field.name for field in fields if field.type != "STRING" and field.name not in layout.optional]
+    values = {field.name: _value(layout, field) for field in fields}
+    missing = {f"{name}_missing": is_missing(f"cell.{name}") for name in checked}
     malformed = " ".join(f"WHEN {name} IS NULL AND NOT {name}_missing THEN 'malformed {name}'" for name in checked)
+    reason = f"coalesce(shape_fault, CASE WHEN line_no = 1 THEN NULL {malformed} END)"
+    return lines.withColumns(values | missing).withColumn("reason", F.expr(reason))
+
+
+def parse_files(lines: DataFrame, layout: Layout, fields: Sequence[Field] | None = None) -> ParsedFiles:
+    """Parse, once, every file among `lines` that has the layout's name.
+
+    `fields` are the columns to produce, by default the layout's loaded ones. A file with a bad header is
+    refused whole. A line is refused if its cell count differs from the header's or a number is malformed.
+    """
+    fields = fields or layout.loaded_fields
     names = [field.name for field in fields]
-    judged = materialize(
-        typed.withColumn("reason", F.expr(f"coalesce(shape_fault, CASE WHEN line_no = 1 THEN NULL {malformed} END)"))
-        .selectExpr("case_id", "file_name", "line_no", "nvl2(reason, line_text, NULL) AS line_text", "reason", *names)
+    own_lines = lines.where(f"file_name = '{layout.file_name}' AND line_no >= 1")
+    judged = _with_values(_with_cells(_with_shape_fault(own_lines, layout), layout), layout, fields).selectExpr(
+        "case_id", "file_name", "line_no", "nvl2(reason, line_text, NULL) AS line_text", "reason", *names
     )
+    # Fused into one method, the checks of all cells exceed what the JVM compiles and run at half the speed.
+    with with_setting(lines.sparkSession, "spark.sql.codegen.hugeMethodLimit", 8000):
+        judged = materialize(judged)
     return ParsedFiles(
         rows=judged.where("reason IS NULL AND line_no > 1").select("case_id", "line_no", *names),
         refused=judged.where("reason IS NOT NULL").drop(*names),

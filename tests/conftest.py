@@ -21,7 +21,7 @@ def spark():
         "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=256m",
         "spark.ui.showConsoleProgress": "false",
     }
-    session = build_session("local[*]", settings)
+    session = build_session("local[*, 2]", settings)
     session.sparkContext.setLogLevel("OFF")
     return session
 

@@ -111,6 +111,12 @@ def test_strict_line_series_fail_on_an_unknown_end(spark, tmp_path):
         series.line_series(spark, case, strict=True).count()
 
 
+def test_collected_series_are_read_by_kind_and_scenario(spark, handwritten, tmp_path):
+    series.collect_series(spark, handwritten, str(tmp_path))
+    expected = [("Sim2", 1, 3, [1, 2, 3], [50.5, 51.5, 52.5]), ("Sim2", 2, 2, [1, 2], [40.0, None])]
+    assert_same_rows(series.read_series(spark, str(tmp_path), BUS, "Sim 2"), expected)
+
+
 @pytest.mark.parametrize(
     "job", [json_lines.export_wide_bus_jsonl, json_lines.export_wide_plant_jsonl, json_lines.export_wide_line_jsonl]
 )
@@ -126,7 +132,7 @@ def test_returned_records_are_those_in_the_json_lines(spark, odd_case, tmp_path,
 def test_json_lines_are_overwritten_only_on_request_and_leave_no_stale_rows(spark, tmp_path):
     out = tmp_path / "out"
     long_case = open_case(spark, one_bus_case(tmp_path / "long", [(n, 1.0) for n in range(60)], horizon=1))
-    json_lines.export_json_lines(long_case, [BUS], str(out), rows_per_part=20)
+    json_lines.export_json_lines(long_case, [BUS], str(out), rows_per_part=(20, 20))
     sizes = [text.count("\n") for path, text in tree(out).items() if "/part-" in path]
     assert len(sizes) == 3 and sum(sizes) == 60
 

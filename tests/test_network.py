@@ -2,6 +2,7 @@
 
 import random
 from collections import defaultdict
+from itertools import combinations
 
 import numpy as np
 import pytest
@@ -150,6 +151,22 @@ def test_report_is_the_same_when_the_graph_is_too_large_for_a_task(spark, tangle
     assert_same_rows(job(spark, tangled_grid, task_rows=task_rows), BRUTE_FORCE[job](tangled_grid))
 
 
+@pytest.mark.parametrize("task_rows", [16, 1000])
+def test_supply_is_traced_through_a_dense_mesh(spark, tmp_path, task_rows):
+    draw, when = random.Random(6), dict(hidro="A", time_block=1)
+    buses = range(1, 13)
+    folder = write_case(
+        tmp_path,
+        bus_results=[dict(when, id=bus) for bus in buses],
+        plant_results=[dict(when, id=bus, bus_id=bus, tipo=draw.choice("HT"), cenpgen=900.0) for bus in buses[1:]],
+        line_results=[
+            dict(when, id=n, bus_a=a, bus_b=b, linflup=draw.uniform(-2, 2))
+            for n, (a, b) in enumerate(combinations(buses, 2))
+        ],
+    )
+    assert_same_rows(network.trace_hydro_supply(spark, folder, task_rows), hydro_shares(folder))
+
+
 def test_cascade_follows_a_long_river_into_a_cycle(spark, tmp_path):
     plants = [dict(id=n, serie_hidro_gen=n + 1, serie_hidro_ver=n + 1 + n % 5 // 4) for n in range(1, 40)]
     plants[8]["serie_hidro_gen"] = None

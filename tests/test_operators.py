@@ -16,8 +16,9 @@ from gridloom.operators.moments import pairwise_statistics
 from gridloom.operators.ordering import with_previous, with_row_number, with_running_sum
 from gridloom.operators.proximity import nearby_pairs
 from gridloom.operators.similarity import closest_matches
-from gridloom.operators.versions import first_rows
+from gridloom.operators.versions import HAS_RESULT_KEY, first_rows, latest_in_groups
 from gridloom.sources.case import open_case
+from gridloom.sources.layouts import BUS
 from tests.compare import assert_same_rows, query
 
 
@@ -53,6 +54,20 @@ def test_a_hot_key_is_split_even_when_the_other_side_was_just_aggregated(configu
     assert re.search(r"Join\(skew=true\)", capsys.readouterr().out)
 
 
+def test_join_keys_of_different_types_are_refused(spark):
+    with pytest.raises(TypeError):
+        skew_safe_join(spark.range(1), spark.range(1).selectExpr("int(id) AS id"), ["id"])
+
+
+@pytest.mark.parametrize("hot", [False, True])
+@pytest.mark.parametrize("order, pick", [("row_no", "max"), ("~row_no", "min")])
+def test_versions_are_chosen_alike_with_and_without_a_hot_group(spark, odd_case, hot, order, pick):
+    rows = open_case(spark, odd_case).results(BUS).where(HAS_RESULT_KEY)
+    statement = f"SELECT id, replace(hidro, ' ', ''), time_block, {pick}(row_no) FROM bus_results GROUP BY ALL"
+    expected = [row for row in query(odd_case, statement) if None not in row]
+    assert_same_rows(latest_in_groups(rows, ["id"], ["hydro", "time"], ["row_no"], order, hot), expected)
+
+
 @pytest.mark.parametrize("threshold", ["1000", "2"])
 def test_first_rows_are_the_same_with_and_without_salting(configured, threshold):
     spark = configured({"spark.sql.optimizer.windowGroupLimitThreshold": threshold})
@@ -79,9 +94,9 @@ def test_ordered_windows_carry_over_between_slices(configured):
 
 def test_scenarios_get_the_same_numbers_when_they_are_too_many_to_broadcast(spark, odd_case):
     case = open_case(spark, odd_case)
-    (few, n_few), (many, n_many) = number_scenarios(case), number_scenarios(case, broadcast_limit=2)
-    assert n_few == n_many == 5 and few.dtypes == many.dtypes
-    assert_same_rows(many, few.collect())
+    few, many = number_scenarios(case), number_scenarios(case, few=2)
+    assert few.count == many.count == 5 and few.table.dtypes == many.table.dtypes
+    assert_same_rows(many.table, few.table.collect())
 
 
 def test_nearby_pairs_cross_poles_and_the_date_line_and_crowded_cubes(spark):

@@ -4,6 +4,7 @@ import json
 from pathlib import Path
 
 import pytest
+from pyspark import TaskContext
 from pyspark.sql import functions as F
 
 from gridloom.errors import InputError
@@ -39,6 +40,20 @@ def test_a_file_is_streamed_across_batches_and_never_left_half_written(configure
     assert (tmp_path / "deep/1").read_text(encoding="utf-8") == whole
 
 
+def test_a_task_that_dies_halfway_is_retried_without_a_trace(configured, tmp_path):
+    def lose_first_attempt(batches):
+        for number, batch in enumerate(batches):
+            if number == 4 and TaskContext.get().attemptNumber() == 0:
+                raise ConnectionError("executor lost")
+            yield batch
+
+    spark = configured({"spark.sql.execution.arrow.maxRecordsPerBatch": "3"})
+    numbers = spark.range(40, numPartitions=2).mapInArrow(lose_first_attempt, "id BIGINT")
+    written = write_files(numbers.selectExpr("string(id DIV 10) AS path", "string(id % 10) AS text"), str(tmp_path))
+    assert_same_rows(written, [(name,) for name in "0123"])
+    assert {path.name: path.read_text() for path in tmp_path.iterdir()} == dict.fromkeys("0123", "0123456789")
+
+
 def test_a_path_may_not_leave_the_output_folder(spark, tmp_path):
     with pytest.raises(Exception, match="leaves the output folder"):
         write_files(spark.sql("SELECT 'a/../../b' AS path, '' AS text"), str(tmp_path / "out"))

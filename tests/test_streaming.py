@@ -7,7 +7,8 @@ from pathlib import Path
 import pytest
 
 from gridloom.sources.case import open_case
-from gridloom.sources.layouts import BUS, LINE, PLANT
+from gridloom.sources.layouts import BUS, LAYOUTS, LINE, PLANT
+from gridloom.streaming import follow
 from gridloom.streaming.base import read_result_stream
 from gridloom.streaming.buses import BusFacts, SeriesCompletion
 from gridloom.streaming.lines import CongestionAlerts
@@ -32,7 +33,7 @@ def keyed(rows, entity="id"):
 
 
 @pytest.fixture
-def follow(spark, tmp_path):
+def interrupted(spark, tmp_path):
     """Feeds a job two batches, stops it before the second is recorded as done, and restarts it with a third."""
 
     def run(make_job, deliveries):
@@ -52,9 +53,9 @@ def follow(spark, tmp_path):
     return run
 
 
-def test_bus_facts(spark, follow, odd_case):
+def test_bus_facts(spark, interrupted, odd_case):
     rows = TABLES["bus_results"]
-    job = follow(lambda stream, folder: BusFacts(stream, open_case(spark, odd_case), folder), {BUS: rows})
+    job = interrupted(lambda stream, folder: BusFacts(stream, open_case(spark, odd_case), folder), {BUS: rows})
     expected = [
         (row["row_no"], place["row_no"], place["id"], unspaced(row["hidro"]), row["time_block"])
         + tuple(finite(row[name]) for name in ("cmgbar", "dembare", "dembarp", "barretp"))
@@ -65,7 +66,7 @@ def test_bus_facts(spark, follow, odd_case):
     assert_same_rows(job.read(), expected)
 
 
-def test_bus_generation_withdraws_replaced_rows(follow):
+def test_bus_generation_withdraws_replaced_rows(interrupted):
     spike = dict(hidro="Sim 2", id=40, time_block=1, bus_id=1)
     rows = [*TABLES["plant_results"], dict(spike, row_no=-9000, cenpgen=1e300), dict(spike, row_no=-8000, cenpgen=0.1)]
     outputs = defaultdict(list)
@@ -73,10 +74,10 @@ def test_bus_generation_withdraws_replaced_rows(follow):
         if row["bus_id"]:
             outputs[hydro, row["bus_id"], time].append(max(finite(row["cenpgen"]) or 0.0, 0.0))
     expected = [(*key, len(values), sum(values)) for key, values in outputs.items()]
-    assert_same_rows(follow(BusGeneration, {PLANT: rows}).read(), expected)
+    assert_same_rows(interrupted(BusGeneration, {PLANT: rows}).read(), expected)
 
 
-def test_priced_generation_pairs_every_row_once(follow):
+def test_priced_generation_pairs_every_row_once(interrupted):
     expected = []
     for (hydro, bus, time), plant in keyed(TABLES["plant_results"], "bus_id"):
         for key, row in keyed(TABLES["bus_results"]):
@@ -84,12 +85,12 @@ def test_priced_generation_pairs_every_row_once(follow):
                 energy, price = finite(plant["cenegen"]), finite(row["cmgbar"])
                 revenue = None if None in (energy, price) else energy * price
                 expected.append((plant["row_no"], row["row_no"], hydro, time, plant["id"], bus, energy, price, revenue))
-    job = follow(PricedGeneration, {PLANT: TABLES["plant_results"], BUS: TABLES["bus_results"]})
+    job = interrupted(PricedGeneration, {PLANT: TABLES["plant_results"], BUS: TABLES["bus_results"]})
     assert_same_rows(job.read(), expected)
 
 
 @pytest.mark.parametrize("horizon", [3, 120])
-def test_series_are_announced_once_when_complete(follow, horizon):
+def test_series_are_announced_once_when_complete(interrupted, horizon):
     blocks = [(bus, block) for bus in (20, 21) for block in range(1, 125) if (bus, block) != (21, 61)]
     long_series = [dict(row_no=-n, hidro="A", id=bus, time_block=block) for n, (bus, block) in enumerate(blocks, 9000)]
     rows = TABLES["bus_results"] + long_series
@@ -99,7 +100,7 @@ def test_series_are_announced_once_when_complete(follow, horizon):
             seen[hydro, bus].append(time)
     missing = {key: min(set(range(1, horizon + 1)) - set(times), default=None) for key, times in seen.items()}
 
-    job = follow(lambda stream, folder: SeriesCompletion(stream, folder, horizon), {BUS: rows})
+    job = interrupted(lambda stream, folder: SeriesCompletion(stream, folder, horizon), {BUS: rows})
     assert_same_rows(
         job.read(),
         [(*key, len(set(t)), len(t) - len(set(t)), missing[key], missing[key] is None) for key, t in seen.items()],
@@ -107,14 +108,35 @@ def test_series_are_announced_once_when_complete(follow, horizon):
     assert_same_rows(job.announcements().drop("batch_id"), [key for key in seen if missing[key] is None])
 
 
-def test_congestion_alerts(follow):
-    windows = defaultdict(list)
-    for (hydro, line, time), row in keyed(TABLES["line_results"]):
+def test_congestion_alerts(interrupted):
+    rows, windows = TABLES["line_results"], defaultdict(list)
+    for (hydro, line, time), row in keyed(rows):
         flow, capacity = finite(row["linflup"]), finite(row["capacity"])
         if time >= 1 and None not in (flow, capacity) and 0 < capacity <= abs(flow):
             windows[hydro, line, (time - 1) // 4 * 4 + 1].append((time, abs(flow) / capacity))
     counted = [(*key, len(dict(hits)), max(loading for _, loading in hits)) for key, hits in windows.items()]
     expected = [alert for alert in counted if alert[3] >= 2]
-    job = follow(lambda stream, folder: CongestionAlerts(stream, folder, min_blocks=2), {LINE: TABLES["line_results"]})
+    job = interrupted(lambda stream, folder: CongestionAlerts(stream, folder, min_blocks=2), {LINE: rows})
     assert expected
     assert_same_rows(job.read(), expected)
+
+
+@pytest.mark.parametrize(
+    "job",
+    [
+        follow.stream_bar_dynamic,
+        follow.stream_series_completion,
+        follow.stream_bus_generation,
+        follow.stream_priced_generation,
+        follow.stream_congestion_alerts,
+    ],
+    ids=lambda job: job.__name__,
+)
+def test_catching_up_without_new_files_changes_nothing(spark, tmp_path, job):
+    full_line = [dict(hidro="A", id=1, time_block=block, linflup=5.0, capacity=5.0) for block in (1, 2, 4)]
+    tables = TABLES | {"line_results": full_line}
+    for layout in LAYOUTS:
+        write_table(tmp_path / f"{layout.table}.parquet" / "first.parquet", layout, tables[layout.table])
+    first = job(spark, str(tmp_path), str(tmp_path / "job")).collect()
+    assert first
+    assert_same_rows(job(spark, str(tmp_path), str(tmp_path / "job")), first)
