@@ -59,7 +59,11 @@ def series_entities(case: Case, kind: Kind, alignment: Alignment = Alignment.LAT
 
 
 def aligned_rows(case: Case, axes: Axes, kind: Kind, alignment: Alignment) -> DataFrame:
-    """At most one row per series and `block`. Rows outside the horizon leave a block 0 as a sign of life."""
+    """The result rows that fill a series, at most one per `block`.
+
+    When aligning by block number, one of the rows outside the horizon stays as block 0, so that a series
+    with only such rows is not taken for an absent one.
+    """
     key, sources = ["id", "scenario", *case.scope], RECORDS[kind].sources
     rows = axes.locate(case.results(kind).where("id IS NOT NULL"))
     if alignment is Alignment.POSITION:
@@ -111,6 +115,7 @@ def record_columns(kind: Kind) -> list[str]:
 def series_records(series: DataFrame, kind: Kind, *extra: str) -> DataFrame:
     """One row per block: `scenario`, the record's keys in lower case, and the `extra` SQL expressions."""
     columns = [column.lower() for column in record_columns(kind)]
+    # A plain explode makes Spark infer a filter on the array, which would build every array twice.
     blocks = series.selectExpr("*", "explode_outer(blocks) AS block").where("horizon > 0")
     return blocks.selectExpr("scenario", *columns, *extra)
 

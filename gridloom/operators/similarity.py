@@ -12,6 +12,7 @@ from gridloom.session import task_count
 # Words up to this length are matched by their edit patterns, whose number grows with a power of the length.
 SHORT_WORD = 40
 _SEGMENTS = 8
+_WORDS_PER_TASK = 100
 
 
 def closest_matches(
@@ -22,7 +23,8 @@ def closest_matches(
     Words must not contain spaces. Ties go to the lowest label, and words with no candidate within
     `max_distance` are left out. The result is exact for words of any length.
     """
-    tasks = task_count(probes.sparkSession)
+    # A word becomes hundreds of patterns, so even a small input is worth spreading.
+    tasks = min(task_count(probes.sparkSession), stack([probes, candidates]).count() // _WORDS_PER_TASK + 1)
     probes = probes.select(*group, "word").distinct().repartition(tasks, "word")
     candidates = candidates.groupBy(*group, "word").agg(F.expr("min(label) AS label")).repartition(tasks, "word")
     short = _by_patterns(

@@ -6,8 +6,8 @@
     Scenarios/<n>/Lines/line_<id>.json
 
 By default block n of a document is the n-th row of its series. Series with gaps are written with nulls
-and listed under `reports/`; with `strict`, they fail the job before it writes anything. Documents are
-replaced one by one and never left half written, so a stopped export is simply run again.
+and listed under `reports/`; with `strict`, they fail the job before any document is written. Documents
+are replaced one by one and never left half written, so a stopped export is simply run again.
 """
 
 import logging
