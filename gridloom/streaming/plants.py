@@ -4,6 +4,8 @@ Both must remember every row that has arrived. They keep them in Parquet tables
 store, where they would be held by the executors and where a hub's rows could not be split over tasks.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
@@ -19,6 +21,14 @@ from gridloom.streaming.base import StreamingJob
 _BUS_BLOCK = ["bus_id", "time", "hydro"]
 
 
+def _within_range_of(batch: DataFrame, history: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The history that could share a key with the batch. With orderly deliveries this skips most of its files."""
+    bounds = batch.selectExpr(*(f"struct(min({key}), max({key}))" for key in keys)).first()
+    for key, (lowest, highest) in zip(keys, bounds):
+        history = history.where(F.col(key).between(lowest, highest))
+    return history
+
+
 class BusGeneration(StreamingJob):
     """Keeps each bus's total generation current, withdrawing what a rerun replaces.
 
@@ -44,7 +54,8 @@ class BusGeneration(StreamingJob):
 
     def _book(self, results: DataFrame, batch_id: int) -> None:
         arrived = self._outputs.add(self._newest(results), batch_id)
-        stored = self._outputs.unmerged(before=batch_id).join(arrived, list(RESULT_KEY), "left_semi")
+        history = _within_range_of(arrived, self._outputs.unmerged(before=batch_id), RESULT_KEY)
+        stored = history.join(arrived, list(RESULT_KEY), "left_semi")
         rivals = self._newest(stored).selectExpr(*RESULT_KEY, f"struct({', '.join(self._OUTPUT)}) AS old")
         credit_and_debit = "stack(2, 1L, bus_id, output, -1L, old.bus_id, -old.output) AS (n, bus_id, mw)"
         entries = (
@@ -100,7 +111,8 @@ class PricedGeneration(StreamingJob):
         return self._halves.writeStream.foreachBatch(self._pair_up)
 
     def _pair_up(self, halves: DataFrame, batch_id: int) -> None:
-        new, old = self._seen.add(halves, batch_id), self._seen.unmerged(before=batch_id)
+        new = self._seen.add(halves, batch_id)
+        old = _within_range_of(new, self._seen.unmerged(before=batch_id), _BUS_BLOCK)
         pairs = stack([self._matches(new, stack([old, new])), self._matches(old, new)])
         self._pairs.add(pairs.withColumn("revenue", F.expr("energy * price")), batch_id)
 

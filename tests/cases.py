@@ -99,7 +99,7 @@ def odd_tables(seed: int) -> dict[str, list[dict]]:
     draw = random.Random(seed)
     ids = [None, 0, -1, 2**53 + 1, *range(1, 8), *range(1, 8)]
     names = [None, "", " ", "A 1", "A1", "a1", " B\t2", "Cañón", "Can\u0303o\u0301n"]
-    names += ['D "4", x', "E5", "E5 ", "F" * 1200]
+    names += ['D "4", x', "two\nlines", "E5", "E5 ", "F" * 1200]
     choices = {
         "hidro": [None, "", "Sim 2", " Sim2", "sim2", "Sim 10", "Sim 10", "Año 'seco'", "Sim  2"],
         "time_block": [None, -1, 0, *range(1, 7), *range(1, 7)],

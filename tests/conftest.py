@@ -17,8 +17,8 @@ def spark():
         "spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k",
         "spark.buffer.pageSize": "1m",
         "spark.sql.codegen.cache.maxEntries": "1000",
-        "spark.driver.memory": "2g",
-        "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=256m",
+        "spark.driver.memory": "3g",
+        "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -Xmn500m",
         "spark.ui.showConsoleProgress": "false",
     }
     session = build_session("local[*, 2]", settings)
