@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from gridloom.graph.contraction import TASK_ROWS, both_ways, contract, star_homes
 from gridloom.operators.joins import skew_safe_join, stack
-from gridloom.storage import materialize, materialize_measuring
+from gridloom.storage import LoopState, materialize, materialize_measuring
 
 
 def shortest_distances(
@@ -40,7 +40,7 @@ def _settle_borders(blocks: DataFrame, members: DataFrame, known: DataFrame, gro
     """The final distances of the sources and of all reachable nodes that several blocks share."""
     key = ["node", *group]
     borders = materialize(members.groupBy(*key).count().where("count > 1"))
-    frontier, n_closer = known, 1
+    state, frontier, n_closer = LoopState(), known, 1
     while n_closer:
         seeds = frontier.join(members, key)
         active = skew_safe_join(blocks, seeds.select("block").distinct(), ["block"], "left_semi")
@@ -49,7 +49,7 @@ def _settle_borders(blocks: DataFrame, members: DataFrame, known: DataFrame, gro
             F.expr("least(min(distance), min(offer)) AS distance"),
             F.expr("min(distance) IS NULL OR min(offer) < min(distance) AS closer"),
         )
-        merged, n_closer = materialize_measuring(merged, "count_if(closer)")
+        merged, n_closer = state.advance(merged, "count_if(closer)")
         known, frontier = merged.drop("closer"), merged.where("closer").drop("closer")
     return known
 

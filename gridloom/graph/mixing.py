@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 
 from gridloom.graph.contraction import TASK_ROWS, between, largest_graph, locate
 from gridloom.operators.joins import skew_safe_join, stack
-from gridloom.storage import materialize, materialize_measuring
+from gridloom.storage import LoopState, materialize, materialize_measuring
 
 # Shares have settled when a sweep raises none by this factor. After so many sweeps, elimination takes over.
 _SETTLED = 1 + 1e-14
@@ -87,10 +87,10 @@ def _sweep(nodes: DataFrame, arcs: DataFrame, shares: DataFrame, group: list[str
 
 
 def _sweep_until_settled(nodes: DataFrame, arcs: DataFrame, group: list[str]) -> DataFrame | None:
-    shares = nodes.withColumn("share", F.lit(0.0))
+    state, shares = LoopState(), nodes.withColumn("share", F.lit(0.0))
     for _ in range(_MAX_SWEEPS):
         swept = _sweep(nodes, arcs, shares, group)
-        shares, n_rising = materialize_measuring(swept, f"count_if(share > before * {_SETTLED}D)")
+        shares, n_rising = state.advance(swept, f"count_if(share > before * {_SETTLED}D)")
         if not n_rising:
             return shares.drop("before")
     return None

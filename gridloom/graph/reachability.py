@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gridloom.operators.joins import skew_safe_join
-from gridloom.storage import materialize_measuring
+from gridloom.storage import LoopState
 
 
 def transitive_closure(arcs: DataFrame, group: Sequence[str] = ()) -> DataFrame:
@@ -15,10 +15,11 @@ def transitive_closure(arcs: DataFrame, group: Sequence[str] = ()) -> DataFrame:
     Each pass doubles the length of the chains that are known. Only chains of exactly the longest known
     length are extended, so a pair along a river is found once and not once for every node between.
     """
+    state = LoopState()
 
     def shortest(chains: DataFrame) -> tuple[DataFrame, int]:
         pairs = chains.where("source <> target").groupBy("source", "target", *group).agg(F.expr("min(steps) AS steps"))
-        return materialize_measuring(pairs, "max(steps)")
+        return state.advance(pairs, "max(steps)")
 
     known, longest = shortest(arcs.selectExpr(*group, "source", "target", "1 AS steps"))
     reach = 1

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 
 def skew_safe_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
-    """An equi-join whose hot keys adaptive execution can always split.
+    """An equi-join shaped so that adaptive execution can split its hot keys.
 
     Spark only splits an oversized join partition when both sides come straight from a shuffle and the next
     step does not rely on the join's partitioning. That fails in the most common case, a lookup table that

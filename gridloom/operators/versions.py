@@ -8,6 +8,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import BooleanType, NumericType
 
 from gridloom.sources.case import Case
 from gridloom.sources.layouts import Kind
@@ -33,9 +34,9 @@ def earliest(rows: DataFrame, keys: Sequence[str], columns: Sequence[str], order
 
 
 def _pick(aggregate: str, rows: DataFrame, keys: Sequence[str], columns: Sequence[str], order: str) -> DataFrame:
-    # A lone number can be aggregated in a hash table; several columns shuffle less as one struct.
-    if len(columns) == 1:
-        return rows.groupBy(*keys).agg(F.expr(f"{aggregate}({columns[0]}, {order}) AS {columns[0]}"))
+    # Numbers are aggregated in a hash table by generated code. Anything else needs a sort, where one struct is cheaper.
+    if all(isinstance(rows.schema[name].dataType, (NumericType, BooleanType)) for name in columns):
+        return rows.groupBy(*keys).agg(*(F.expr(f"{aggregate}({name}, {order}) AS {name}") for name in columns))
     picked = F.expr(f"{aggregate}(struct({', '.join(columns)}), {order}) AS picked")
     return rows.groupBy(*keys).agg(picked).select(*keys, "picked.*")
 

@@ -70,19 +70,43 @@ def output_folder(spark: SparkSession, output_dir: str | None) -> str:
     return str(output_dir) if output_dir else scratch_path(spark, "output")
 
 
+def _store(rows: DataFrame, path: str) -> DataFrame:
+    rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false").parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
+def _store_measuring(rows: DataFrame, path: str, aggregate: str) -> tuple[DataFrame, Any]:
+    observation = Observation()
+    table = _store(rows.observe(observation, F.expr(f"{aggregate} AS measured")), path)
+    return table, observation.get["measured"]
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute `rows` once into a scratch table.
 
     Besides cutting the lineage, this tells Spark the real size of the rows, so a later join broadcasts
     them when they are below the session's threshold and shuffles them when they are not.
     """
-    path = scratch_path(rows.sparkSession, "table")
-    rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false").parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+    return _store(rows, scratch_path(rows.sparkSession, "table"))
 
 
 def materialize_measuring(rows: DataFrame, aggregate: str) -> tuple[DataFrame, Any]:
     """`materialize`, also returning the value of one SQL aggregate that is computed during the write."""
-    observation = Observation()
-    table = materialize(rows.observe(observation, F.expr(f"{aggregate} AS measured")))
-    return table, observation.get["measured"]
+    return _store_measuring(rows, scratch_path(rows.sparkSession, "table"), aggregate)
+
+
+class LoopState:
+    """Scratch space for a loop in which every pass replaces the table of the pass before."""
+
+    def __init__(self):
+        self._path: str | None = None
+
+    def advance(self, rows: DataFrame, aggregate: str) -> tuple[DataFrame, Any]:
+        """`materialize_measuring`, after which the table that this object stored last is removed."""
+        path = scratch_path(rows.sparkSession, "pass")
+        stored = _store_measuring(rows, path, aggregate)
+        if self._path:
+            filesystem, location = _resolve(rows.sparkSession, self._path)
+            filesystem.delete(location, True)
+        self._path = path
+        return stored
