@@ -14,7 +14,7 @@ from gridloom.sinks.files import write_files
 from gridloom.sinks.tables import BatchTable, replace_table
 from gridloom.sources.case import CaseSource, clean_results, open_case
 from gridloom.sources.layouts import BUS, LINE, PLANT, PLANT_RESULTS
-from gridloom.storage import exists, output_folder
+from gridloom.storage import claim, exists, output_folder
 
 
 class PlantResultTable:
@@ -90,7 +90,8 @@ class LineResultTable:
         if rerun.isEmpty():
             raise InputError(f"there are no line results for the scenario {scenario!r}")
         writer = self._keyed(current(rerun, *self._VALUES), reloaded=True).write.partitionBy("scenario_key")
-        writer.option("partitionOverwriteMode", "dynamic").parquet(f"{self._folder}/line_results", mode="overwrite")
+        path = claim(self._spark, self._folder, "line_results")
+        writer.option("partitionOverwriteMode", "dynamic").parquet(path, mode="overwrite")
 
     def read(self) -> DataFrame:
         """One row per scenario, line and block; `reloaded` marks the scenarios that have been replaced."""

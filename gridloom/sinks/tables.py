@@ -7,12 +7,12 @@ from uuid import uuid4
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from gridloom.storage import find
+from gridloom.storage import claim, find
 
 
 def replace_table(rows: DataFrame, folder: str, name: str, partition_by: Sequence[str] = ()) -> DataFrame:
-    """Store `rows` as the table `name` inside `folder`, replacing an earlier one, and return what is stored."""
-    path = f"{folder}/{name}"
+    """Store `rows` as the table `name` inside `folder`, replacing an earlier run's, and return what is stored."""
+    path = claim(rows.sparkSession, folder, name)
     rows.write.parquet(path, mode="overwrite", partitionBy=list(partition_by) or None)
     return rows.sparkSession.read.schema(rows.schema).parquet(path).select(*rows.columns)
 

@@ -79,7 +79,7 @@ def open_case(
     """Open a case folder, taking each table from `<table>.parquet` if it is there and from its CSV file if not.
 
     A table with the wrong columns is always an `InputError`. So is a bad CSV line, unless `quarantine_dir`
-    says where to set such lines aside. Every job accepts the returned case in place of a folder.
+    says where to set such lines aside. Jobs on one case accept the result in place of a folder.
     """
     if isinstance(source, Case):
         return source

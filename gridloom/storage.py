@@ -8,7 +8,7 @@ from uuid import uuid4
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from gridloom.errors import GridloomError
+from gridloom.errors import GridloomError, OutputExistsError
 
 
 def _resolve(spark: SparkSession, path: str):
@@ -40,6 +40,20 @@ def find(spark: SparkSession, folder: str, pattern: str) -> list[str]:
     return [status.getPath().toString() for status in filesystem.globStatus(location) or ()]
 
 
+def claim(spark: SparkSession, folder: str, name: str) -> str:
+    """The path of the output `name` inside `folder`, once it is known to be safe to replace.
+
+    A marker beside the output records that a job made it. Files that are there without one belong to
+    somebody else, and are refused instead of overwritten.
+    """
+    filesystem, marker = _resolve(spark, f"{folder}/.gridloom-{name}")
+    if not filesystem.exists(marker):
+        if find(spark, f"{folder}/{name}", "*"):
+            raise OutputExistsError(f"{folder}/{name} holds files that gridloom did not write")
+        filesystem.createNewFile(marker)
+    return f"{folder}/{name}"
+
+
 def _shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     configured = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()

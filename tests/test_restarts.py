@@ -7,10 +7,12 @@ import pytest
 from pyspark import TaskContext
 from pyspark.sql import functions as F
 
-from gridloom.errors import InputError
+from gridloom.errors import InputError, OutputExistsError
 from gridloom.operators.versions import HAS_RESULT_KEY, current_results
 from gridloom.plans import case_folders
 from gridloom.plans.maintenance import LineResultTable, PlantResultTable, refresh_corrected_documents
+from gridloom.plans.relational import bar_dynamic
+from gridloom.plans.topology import export_electric_topology
 from gridloom.sinks.files import write_files
 from gridloom.sinks.tables import BatchTable
 from gridloom.sources.case import open_case
@@ -147,3 +149,14 @@ def test_a_restart_leaves_finished_cases_untouched_and_completes_the_others(spar
     assert all((out / "cases/south" / path).read_bytes() == (out / "cases/north" / path).read_bytes() for path in north)
     assert (out / "cases/west/Topology/Hydric").is_dir()
     assert spark.read.parquet(str(out / "skipped")).isEmpty()
+
+
+@pytest.mark.parametrize("job, name", [(bar_dynamic, "bar_dynamic"), (export_electric_topology, "Topology/Electric")])
+def test_a_rerun_replaces_its_own_output_but_nobody_elses(spark, handwritten, tmp_path, job, name):
+    counts = [job(spark, handwritten, str(tmp_path / "ours")).count() for _ in range(2)]
+    assert counts[0] == counts[1] > 0
+
+    write_csv_case(tmp_path / "theirs" / name, {"notes.txt": "keep me"})
+    with pytest.raises(OutputExistsError):
+        job(spark, handwritten, str(tmp_path / "theirs"))
+    assert (tmp_path / "theirs" / name / "notes.txt").read_text() == "keep me"
