@@ -84,14 +84,15 @@ def _lloyd_pass(vectors: DataFrame, centres: np.ndarray, previous: np.ndarray) -
     schema = "cluster INT, size BIGINT, moved BIGINT, total ARRAY<DOUBLE>, reach DOUBLE, outlier ARRAY<DOUBLE>"
     tallies = (
         vectors.mapInArrow(partial(_tally, centres, previous), schema)
-        .selectExpr("*", "posexplode(total) AS (axis, part)")
+        .withColumn("remoteness", F.expr("struct(reach, xxhash64(outlier))"))
+        .selectExpr("* EXCEPT (total, outlier)", "posexplode(arrays_zip(total, outlier)) AS (axis, along)")
         .groupBy("cluster", "axis")
         .agg(
             F.expr("sum(size) AS size"),
             F.expr("sum(moved) AS moved"),
-            F.expr("sum(part) / sum(size) AS mean"),
+            F.expr("sum(along.total) / sum(size) AS mean"),
             F.expr("max(reach) AS reach"),
-            F.expr("max_by(outlier[axis], struct(reach, outlier)) AS outlier"),
+            F.expr("max_by(along.outlier, remoteness) AS outlier"),
         )
         .collect()
     )

@@ -139,6 +139,12 @@ def test_clusters_settle_from_a_tiny_sample_and_ignore_partitioning(spark):
     assert_same_rows(*runs)
 
 
+def test_profiles_of_a_year_of_hours_are_clustered(spark):
+    vectors = np.random.default_rng(3).random((8, 8760))
+    points = spark.createDataFrame(list(enumerate(vectors.tolist())), "id BIGINT, v ARRAY<DOUBLE>")
+    assert_settled_clusters(kmeans(points, "v", 4).collect(), dict(enumerate(vectors)), 4)
+
+
 def test_fewer_distinct_vectors_than_clusters(spark):
     vectors = {1: [1.0], 2: [1.0], 3: [2.0]}
     points = spark.createDataFrame(list(vectors.items()), "id BIGINT, v ARRAY<DOUBLE>")
