@@ -4,11 +4,18 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gridloom.llm.decontamination import find_contamination
+from gridloom.llm.extraction import extract_main_text
 from gridloom.llm.language_id import fit_language_model, identify_languages
+from gridloom.llm.minhash import MinHash
+from gridloom.llm.near_duplicates import find_near_duplicates
 from gridloom.llm.packing import pack_sequences
+from gridloom.llm.pii import find_pii
+from gridloom.llm.pii_candidates import KINDS
 from gridloom.llm.quality_classifier import fit_quality_model, score_quality
 from gridloom.llm.quality_rules import apply_quality_rules
+from gridloom.llm.repeats import remove_repeats
 from gridloom.llm.tokenization import tokenize, tokenizer_path
+from gridloom.llm.toxicity import ToxicityModel, fit_toxicity_model, score_toxicity
 
 TOKENIZER = "word_bpe_49k.json"
 END_OF_DOCUMENT = 1
@@ -44,6 +51,12 @@ def check_quality_rules(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def extract_page_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """The main text of every page, on one line."""
+    pages = extract_main_text(read_table(spark, folder, "pages", "page_id", "url", "html"), separator=" ")
+    return pages.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
+
+
 def classify_quality(spark: SparkSession, folder: str) -> DataFrame:
     """A quality score for every document, learned from the good labels of two thirds of them."""
     documents, unseen = read_table(spark, folder, "documents", "doc_id", "text"), held_out(3, 1)
@@ -65,6 +78,25 @@ def pack_documents(spark: SparkSession, folder: str) -> DataFrame:
     return packed(read_table(spark, folder, "documents")).drop("tokens")
 
 
+def _listed(spans: Column) -> Column:
+    """Spans as `kind:start:end`, by kind and then by start, joined with commas."""
+    kinds = F.array(*map(F.lit, KINDS))
+
+    def entry(span: Column) -> Column:
+        label = F.concat_ws(":", span["kind"], span["start"], span["end"])
+        return F.struct(F.array_position(kinds, span["kind"]).alias("rank"), span["start"].alias("start"), label.alias("label"))
+
+    return F.array_join(F.sort_array(F.transform(spans, entry))["label"], ",")
+
+
+def find_personal_data(spark: SparkSession, folder: str) -> DataFrame:
+    """The personal data in every document: counts and a digest of the certain spans, and a list of all spans."""
+    found = find_pii(read_table(spark, folder, "documents", "doc_id", "text"))
+    counts = (F.expr(f"bigint(size(filter(pii, span -> span.certain AND span.kind = '{kind}'))) AS n_{kind}") for kind in KINDS[:4])
+    base = _listed(F.filter("pii", lambda span: span["certain"]))
+    return found.select("doc_id", *counts, F.sha2(base, 256).alias("base_sha256"), _listed(F.col("pii")).alias("spans"))
+
+
 def find_benchmark_passages(spark: SparkSession, folder: str) -> DataFrame:
     """How much of every document comes from the benchmark, and from which items."""
     documents = read_table(spark, folder, "documents", "doc_id", "text")
@@ -74,3 +106,27 @@ def find_benchmark_passages(spark: SparkSession, folder: str) -> DataFrame:
         F.sha2(F.array_join("item_ids", ","), 256).alias("items_sha256"),
         *("contaminated", "longest_match"),
     )
+
+
+def toxicity_model(spark: SparkSession, folder: str) -> ToxicityModel:
+    """The model that three quarters of the folder's labelled documents teach."""
+    labels = read_table(spark, folder, "labels", "doc_id", "toxic").where(~held_out(4, 2))
+    return fit_toxicity_model(read_table(spark, folder, "documents"), labels)
+
+
+def classify_toxicity(spark: SparkSession, folder: str) -> DataFrame:
+    """A toxicity score for every document."""
+    scored = score_toxicity(read_table(spark, folder, "documents", "doc_id", "text"), toxicity_model(spark, folder))
+    return scored.select("doc_id", held_out(4, 2), "score", "predicted", "n_clauses")
+
+
+def remove_repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """What every document loses when all repeats of 400 bytes or more go, with a digest of what is left."""
+    cleaned = remove_repeats(read_table(spark, folder, "documents", "doc_id", "text"), min_length=400)
+    n_spans = F.size("removed").cast("long").alias("n_spans")
+    return cleaned.select("doc_id", "n_bytes", "n_removed", n_spans, F.sha2("kept_bytes", 256).alias("kept_sha256"))
+
+
+def group_near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's group of near copies: those linked by 85% of their three-word shingles."""
+    return find_near_duplicates(read_table(spark, folder, "documents"), MinHash(width=3, threshold=0.85))
