@@ -2,6 +2,7 @@
 
 import json
 from dataclasses import dataclass
+from math import ceil
 
 import numpy as np
 from pyspark.sql import Column
@@ -11,6 +12,7 @@ from gridloom.llm.columns import let
 from gridloom.llm.fitting import sigmoid
 
 _BINS = 32
+_FEATURE_SHARE = 0.7
 _NEVER = 1e300
 _ROWS_AT_ONCE = 512
 
@@ -83,7 +85,7 @@ def fit_boosted_trees(
     subsample: float = 0.5,
     ridge: float = 1.0,
 ) -> BoostedTrees:
-    """Fit trees to the logistic loss by Newton boosting on binned features, each on a share of the rows."""
+    """Fit trees to the logistic loss by Newton boosting on binned features, each on some rows and features."""
     cuts, binned = np.full((rows.shape[1], _BINS), _NEVER), np.zeros(rows.shape, np.uint8)
     for feature, values in enumerate(rows.T):
         levels = np.unique(values)
@@ -99,11 +101,12 @@ def fit_boosted_trees(
         drawn = np.flatnonzero(random.random(len(rows)) < subsample)
         chances = sigmoid(margins[drawn])
         gradients, curvatures = chances - labels[drawn], chances * (1 - chances)
-        cells, nodes = binned[drawn] + _BINS * np.arange(rows.shape[1]), np.zeros(len(rows), np.int64)
+        offered = random.permutation(rows.shape[1])[: ceil(_FEATURE_SHARE * rows.shape[1])]
+        cells, nodes = binned[drawn].take(offered, axis=1) + _BINS * np.arange(len(offered)), np.zeros(len(rows), np.int64)
         for n_nodes in 1 << np.arange(depth):
-            offsets = nodes[drawn, None] * (_BINS * rows.shape[1])
-            features, bins = _best_splits(cells + offsets, gradients, curvatures, n_nodes, ridge)
-            trees.features[tree, n_nodes : 2 * n_nodes] = features
+            offsets = nodes[drawn, None] * (_BINS * len(offered))
+            chosen, bins = _best_splits(cells + offsets, gradients, curvatures, n_nodes, ridge)
+            trees.features[tree, n_nodes : 2 * n_nodes] = features = offered[chosen]
             trees.thresholds[tree, n_nodes : 2 * n_nodes] = cuts[features, bins]
             nodes = 2 * nodes + (binned[everyone, features[nodes]] > bins[nodes])
         steps = np.bincount(nodes[drawn], gradients, width) / (np.bincount(nodes[drawn], curvatures, width) + ridge)

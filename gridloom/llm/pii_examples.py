@@ -21,14 +21,14 @@ _SECRET_LEADS = 'password=|Password: |token = "|api_key=|secret: |"token": "|pwd
 _OTHER_LEADS = "order |Invoice no. |tracking number |serial |ticket #|part |ref |item id |model |SKU |/item/"
 
 # The kind (None for a look-alike), the formats of the value, and the texts that may lead up to it.
-# Text between backticks stands as it is; a leading L or I asks for a valid card or bank account checksum.
+# Text between backticks stands as it is; a leading L, N or I asks for a right or a wrong card checksum, or an IBAN's.
 _RECIPES = (
     ("phone", "(299) 299-9999|299-299-9999|299.299.9999|`+1` (299) 299-9999|`0`2 99 99 99 99", f"|||{_PHONE_LEADS}"),
     ("phone", "2999999999|299-9999|`0`29 9999 9999|`0`299 9999999|299 99 99 99|299 299 9999", _PHONE_LEADS),
     ("ssn", "299-29-9999", "||SSN: |social security number "),
     ("ssn", "299299999|299 29 9999", "SSN: |ssn |social security number |taxpayer number "),
     ("card", "L`37`99 999999 99999|L`34`9999999999999|L`4`999999999999|L`36`99-999999-9999", "card |Amex |payment with "),
-    ("card", "L`4`999 9999 9999 9999|L`5`999999999999999|L`4`999-9999-9999-9999", "12 |card 1 |4711 |0362 "),
+    ("card", "L`4`999 9999 9999 9999|L`5`999999999999999|L`4`999-9999-9999-9999", "12 |card 1 |471 |seat 36 "),
     ("iban", "I`DE`99 9999 9999 9999 9999 99|I`GB`99AAAA99999999999999|I`ES`9999999999999999999999", "||IBAN |account "),
     ("ip", "`2001`:hhh:hhhh::hhhh:hhh|`2`hhh:hhhh:hh:hhhh:hhh:hhhh:h:hhhh|`fe80`::hhhh:hhh:hhhh", "||from |IP address "),
     ("email", "aaaaa `[at]` aaaaaa `[dot] com`|aaa.aaaaa`(at)`aaaaaaa`.org`|aaaa99 `(at)` aaaa `(dot) net`", "||write to "),
@@ -39,7 +39,7 @@ _RECIPES = (
     (None, "`20`99-`0`2-`1`9|`1`9.`0`2.`20`99|`19`99-`20`99|`20`99 `20`99 `20`99|`1`9:`3`9:`4`9", "|on |from |call on "),
     (None, "29 999 999|2.999.999|299 999 999|29.999999|299.9999|29 99 299|299.29.299.99|29.99.99.29", "|||total |$|about "),
     (None, "`978`-9-99-999999-9|`978`9999999999|hh:hh:hh:hh:hh:hh|AA99AAAA9999999999|AA99 9999 9999", "||ISBN |model "),
-    (None, "9999 9999 9999 9999|9999999999999999", "12 |4711 "),
+    (None, "N9999 9999 9999 9999|N9999999999999999", "12 |471 |seat 36 "),
     (None, "h" * 32 + "|" + "h" * 40 + "|hhhhhhhh-hhhh-hhhh-hhhh-hhhhhhhhhhhh", "||commit |sha256: |checksum |id=|/files/"),
     (None, "aaaa-aaaaaa-aaaaaaa-2999|aaaaaa_aaaaa_aaaaaaaa_9|AaaaaAaaaaaa9AaaaaaAaaa", "||see |/blog/"),
     (None, "`required`|`string`|`********`|`<your-token>`|`${TOKEN}`|`getpass()`|`forgotten?`", "Password: |token = |secret="),
@@ -56,11 +56,11 @@ def _filled(form: str, random: Random) -> str:
 
 
 def _value(form: str, random: Random) -> str:
-    value = _filled(form.lstrip("LI"), random)
-    if form.startswith("L"):
+    value = _filled(form.lstrip("LNI"), random)
+    if form.startswith(("L", "N")):
         digits = [int(digit) for digit in reversed(value[:-1]) if digit.isdigit()]
         total = sum(sum(divmod(digit * (2 - place % 2), 10)) for place, digit in enumerate(digits))
-        return value[:-1] + str(-total % 10)
+        return value[:-1] + str((form.startswith("N") - total) % 10)
     if form.startswith("I"):
         number = "".join(str(int(character, 36)) for character in f"{value[4:]}{value[:2]}00".replace(" ", ""))
         return f"{value[:2]}{98 - int(number) % 97:02}{value[4:]}"
