@@ -1,6 +1,6 @@
 """The grid and the rivers as graphs.
 
-`task_rows` is the largest piece of a graph that one task is given; see `gridloom.graph`.
+`piece_rows` bounds the pieces into which a graph is cut and does not change a result; see `gridloom.graph`.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -8,9 +8,9 @@ from pyspark.sql import functions as F
 
 from gridloom.graph.bridges import bridges
 from gridloom.graph.components import connected_components
-from gridloom.graph.contraction import TASK_ROWS, between
 from gridloom.graph.distances import shortest_distances
 from gridloom.graph.mixing import proportional_shares
+from gridloom.graph.pieces import PIECE_ROWS, between
 from gridloom.graph.reachability import transitive_closure
 from gridloom.operators.entities import CONNECTED, bus_ids
 from gridloom.operators.joins import skew_safe_join, stack
@@ -33,17 +33,17 @@ def _buses(case: Case) -> DataFrame:
     return bus_ids(case).withColumnRenamed("id", "node")
 
 
-def network_islands(spark: SparkSession, source: CaseSource, task_rows: int = TASK_ROWS) -> DataFrame:
+def network_islands(spark: SparkSession, source: CaseSource, piece_rows: int = PIECE_ROWS) -> DataFrame:
     """Split the catalogued grid into islands, each named after its lowest bus and sized in buses and lines."""
     case = open_case(spark, source)
     buses = materialize(_buses(case))
-    lines = _catalogued_lines(case, buses)
+    lines = materialize(_catalogued_lines(case, buses))
     nodes = stack([buses, lines]).groupBy("node").agg(F.expr("1L AS n_buses"), F.expr("count(edge) AS n_lines"))
-    islands = connected_components(nodes, lines.select("node", "other"), task_rows=task_rows)
+    islands = connected_components(nodes, lines.select("node", "other"), piece_rows=piece_rows)
     return islands.selectExpr("node AS id", "component AS island", "n_buses", "n_lines")
 
 
-def congestion_zones(spark: SparkSession, source: CaseSource, task_rows: int = TASK_ROWS) -> DataFrame:
+def congestion_zones(spark: SparkSession, source: CaseSource, piece_rows: int = PIECE_ROWS) -> DataFrame:
     """Split the grid of every scenario and block into price zones, which full or open lines separate."""
     case = open_case(spark, source)
     buses = current_results(case, BUS, "cmgbar").selectExpr(
@@ -58,13 +58,14 @@ def congestion_zones(spark: SparkSession, source: CaseSource, task_rows: int = T
         .where("abs(linflup) < capacity")
         .selectExpr(*_SNAPSHOT, "bus_a AS node", "bus_b AS other")
     )
-    return connected_components(buses, links, _SNAPSHOT, task_rows).selectExpr(
+    buses = materialize(buses)
+    return connected_components(buses, between(links, buses, _SNAPSHOT), _SNAPSHOT, piece_rows).selectExpr(
         "hydro", "time", "node AS id", "component AS zone", "n_buses", "try_divide(prices, n_priced) AS zone_price"
     )
 
 
 def electrical_distance(
-    spark: SparkSession, source: CaseSource, origin: int | None = None, task_rows: int = TASK_ROWS
+    spark: SparkSession, source: CaseSource, origin: int | None = None, piece_rows: int = PIECE_ROWS
 ) -> DataFrame:
     """How far each bus is from the `origin` bus, by default the lowest: in fewest lines and in least reactance.
 
@@ -76,7 +77,7 @@ def electrical_distance(
     edges = lines.selectExpr("node", "other", "stack(2, 'hops', 1D, 'reactance', x) AS (metric, length)")
     sources = buses.where(F.col("node") == (lowest if origin is None else origin))
     sources = sources.selectExpr("node", "explode(array('hops', 'reactance')) AS metric")
-    distances = shortest_distances(edges.where("length >= 0"), sources, ["metric"], task_rows)
+    distances = shortest_distances(edges.where("length >= 0"), sources, ["metric"], piece_rows)
     return (
         stack([buses, distances])
         .groupBy("node")
@@ -88,10 +89,10 @@ def electrical_distance(
     )
 
 
-def critical_lines(spark: SparkSession, source: CaseSource, task_rows: int = TASK_ROWS) -> DataFrame:
+def critical_lines(spark: SparkSession, source: CaseSource, piece_rows: int = PIECE_ROWS) -> DataFrame:
     """The lines whose loss alone would split the grid, and how many buses would be left at each end."""
     case = open_case(spark, source)
-    return bridges(_catalogued_lines(case, _buses(case)), task_rows).selectExpr(
+    return bridges(_catalogued_lines(case, _buses(case)), piece_rows).selectExpr(
         "edge AS id", "node AS bus_a", "other AS bus_b", "node_side AS buses_a", "other_side AS buses_b"
     )
 
@@ -114,7 +115,7 @@ def hydro_cascade(spark: SparkSession, source: CaseSource) -> DataFrame:
     )
 
 
-def trace_hydro_supply(spark: SparkSession, source: CaseSource, task_rows: int = TASK_ROWS) -> DataFrame:
+def trace_hydro_supply(spark: SparkSession, source: CaseSource, piece_rows: int = PIECE_ROWS) -> DataFrame:
     """Follow power along the line flows to the hydro share of what reaches each bus in each scenario and block."""
     case = open_case(spark, source)
     plants = case.results(PLANT).withColumn("is_hydro", F.expr("tipo <=> 'H'"))
@@ -144,6 +145,6 @@ def trace_hydro_supply(spark: SparkSession, source: CaseSource, task_rows: int =
             "abs(linflup) AS amount",
         )
     )
-    return proportional_shares(buses, flows, _SNAPSHOT, task_rows).selectExpr(
+    return proportional_shares(buses, flows, _SNAPSHOT, piece_rows).selectExpr(
         "hydro", "time", "node AS id", "supply", "share AS hydro_share"
     )

@@ -1,6 +1,7 @@
 """Graph algorithms on edge tables.
 
-They share one plan. A graph is measured first. While it is larger than `TASK_ROWS` it is shrunk or cut
-into blocks by joins and aggregations, and only pieces within that bound are solved inside a task. `group`
-columns hold many independent graphs in one table, such as the grid in every scenario and block.
+They share one plan, whatever the graph's size. The edges are cut into pieces of at most `piece_rows`, and tasks
+reduce the pieces on their own. Joins tie together what the pieces have in common, which gives a smaller graph
+for the next level, and the results flow back down. `group` columns hold many independent graphs in one table,
+such as the grid in every scenario and block.
 """

@@ -4,130 +4,78 @@ The method is cycle-space sampling (Pritchard and Thurimella, 2011). Every edge
 gets a pseudo-random 128-bit tag, and every forest edge the XOR of the tags of the cycles that run through
 it. A bridge lies on no cycle, so its tag is zero; any other edge's is zero with probability 2^-128.
 
-Tags cancel at every node, so the edge by which a node merges into a neighbour carries the XOR of the
-node's other edges. That lets the graph be contracted level by level and the tags, along with the number
-of nodes on either side of each forest edge, be filled in on the way back.
+Tags cancel at every node, so a forest edge carries the XOR of all other edges that leave the nodes beyond it.
+Once the links between clusters are solved, each piece can therefore fill in its own edges, along with the
+number of nodes on either side of them.
 """
 
-from collections import defaultdict
-
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gridloom.graph.contraction import TASK_ROWS, star_homes
-from gridloom.operators.joins import skew_safe_join, stack
-from gridloom.storage import materialize, materialize_measuring
+from gridloom.graph.forest import Level, contract, euler_tour, spanning_forest
+from gridloom.graph.pieces import PIECE_ROWS, number_nodes
+from gridloom.operators.joins import stack
+from gridloom.storage import materialize
 
+_TAGS = ("tag_high", "tag_low")
 # An edge outside the forest has no sides, which is written as two zeros.
-_SOLVED = ("edge", "tag_high", "tag_low", "node_side", "other_side")
+_SOLVED = ("edge", "node", "other", *_TAGS, "node_side", "other_side")
 
 
-def bridges(edges: DataFrame, task_rows: int = TASK_ROWS) -> DataFrame:
+def bridges(edges: DataFrame, piece_rows: int = PIECE_ROWS) -> DataFrame:
     """The bridges among `edges` (`edge`, a unique id, `node` and `other`), with the nodes left at each end.
 
     `node_side` and `other_side` count the nodes that stay connected to that end, itself included.
     """
-    tagged = edges.where("node <> other").selectExpr(
-        "edge",
-        "node",
-        "other",
-        "1L AS node_weight",
-        "1L AS other_weight",
-        "xxhash64('high', edge) AS tag_high",
-        "xxhash64('low', edge) AS tag_low",
-    )
-    tagged, count = materialize_measuring(tagged, "count(*)")
-    found = _solve(tagged, count, task_rows, level=0).where("tag_high = 0 AND tag_low = 0 AND node_side > 0")
-    return tagged.join(found, "edge").select("edge", "node", "other", "node_side", "other_side")
-
-
-def _solve(edges: DataFrame, count: int, task_rows: int, level: int) -> DataFrame:
-    if count <= task_rows:
-        return edges.groupBy().applyInArrow(_solve_in_task, ", ".join(f"{name} BIGINT" for name in _SOLVED))
-
-    ends = edges.selectExpr(
-        "edge", "stack(2, node, other, node_weight, other, node, other_weight) AS (node, other, weight)"
-    )
-    hook = "(min(struct(other, edge)) FILTER (WHERE leads_home)).edge AS hook"
-    homes = materialize(star_homes(ends, (), level, hook, "max(weight) AS weight"))
-    merged, remaining = materialize_measuring(_merge_stars(edges, homes), "count_if(node <> other)")
-    closed = merged.where("node = other").selectExpr("*", "0L AS node_side", "0L AS other_side").select(*_SOLVED)
-    known = materialize(stack([closed, _solve(merged.where("node <> other"), remaining, task_rows, level + 1)]))
-    return stack([known, _solve_hooks(edges.select("edge", "node", "other"), homes, known)])
-
-
-def _merge_stars(edges: DataFrame, homes: DataFrame) -> DataFrame:
-    """All edges but the hooks, with each end moved to its home, which now weighs as much as its whole star."""
-    stars = homes.groupBy("home").agg(F.expr("sum(weight) AS star_weight"))
-    moves = skew_safe_join(homes.select("node", "home"), stars, ["home"])
-    edges = edges.join(homes.where("hook IS NOT NULL").selectExpr("hook AS edge"), "edge", "left_anti")
-    for end in ("node", "other"):
-        edges = (
-            skew_safe_join(edges, moves.withColumnRenamed("node", end), [end])
-            .drop(end, f"{end}_weight")
-            .withColumnsRenamed({"home": end, "star_weight": f"{end}_weight"})
-        )
-    return edges
-
-
-def _solve_hooks(edges: DataFrame, homes: DataFrame, known: DataFrame) -> DataFrame:
-    """Tags and sides of the edges that nodes merged by, from those of all their other edges."""
-    beyond = edges.join(known, "edge").selectExpr(
-        "tag_high", "tag_low", "stack(2, node, other_side, other, node_side) AS (node, weight)"
-    )
-    reach = materialize(
-        stack([homes, beyond])
-        .groupBy("node")
-        .agg(
-            F.expr("max(home) AS home"),
-            F.expr("max(hook) AS edge"),
-            F.expr("sum(weight) AS near"),
-            F.expr("coalesce(bit_xor(tag_high), 0) AS tag_high"),
-            F.expr("coalesce(bit_xor(tag_low), 0) AS tag_low"),
-        )
-    )
-    totals = reach.groupBy("home").agg(F.expr("sum(near) AS total"))
-    return (
-        skew_safe_join(reach.where("edge IS NOT NULL").drop("node"), totals, ["home"])
-        .join(edges, "edge")
-        .selectExpr(
-            "edge",
-            "tag_high",
-            "tag_low",
-            "if(other = home, near, total - near) AS node_side",
-            "if(other = home, total - near, near) AS other_side",
-        )
-    )
-
-
-def _solve_in_task(edges: pa.Table) -> pa.Table:
-    columns = edges.to_pydict()
-    incident, below = defaultdict(list), {}
-    for near, far in (("node", "other"), ("other", "node")):
-        below.update(zip(columns[near], columns[f"{near}_weight"]))
-        for row, (node, neighbour) in enumerate(zip(columns[near], columns[far])):
-            incident[node].append((row, neighbour))
-
-    columns["node_side"], columns["other_side"] = [0] * edges.num_rows, [0] * edges.num_rows
-    reached_by = {}
-    for root in incident:
-        if root in reached_by:
-            continue
-        reached_by[root], tree = None, [root]
-        for node in tree:
-            for row, neighbour in incident[node]:
-                if neighbour not in reached_by:
-                    reached_by[neighbour] = row, node
-                    tree.append(neighbour)
-        total = sum(below[node] for node in tree)
-        for node in reversed(tree[1:]):
-            hook, parent = reached_by[node]
-            for tags in (columns["tag_high"], columns["tag_low"]):
-                tags[hook] = 0
-                for row, _ in incident[node]:
-                    tags[hook] ^= tags[row] if row != hook else 0
-            side = below[node] if columns["node"][hook] == node else total - below[node]
-            columns["node_side"][hook], columns["other_side"][hook] = side, total - side
-            below[parent] += below[node]
-    return pa.table({name: pa.array(columns[name], pa.int64()) for name in _SOLVED})
+    levels = contract(edges, (), piece_rows, keep_edges=True)
+    weighed = [levels[0].homes.withColumn("weight", F.expr("1L"))]
+    for level in levels[1:]:
+        clusters = weighed[-1].groupBy(F.col("home").alias("node")).agg(F.expr("sum(weight) AS weight"))
+        weighed.append(materialize(level.homes.join(clusters, "node")))
+
+    solved = None
+    for depth in reversed(range(len(levels))):
+        solved = _solve_level(levels[depth], depth, weighed[depth], solved and materialize(solved))
+    return solved.where("tag_high = 0 AND tag_low = 0 AND node_side > 0").drop(*_TAGS)
+
+
+def _solve_level(level: Level, depth: int, homes: DataFrame, solved_links: DataFrame | None) -> DataFrame:
+    """The level's edges, given what each copy of a node weighs and what lies beyond its links."""
+    loads = homes.selectExpr("home_piece AS piece", "node", "weight", *(f"0L AS {tag}" for tag in _TAGS))
+    if solved_links is not None:
+        far_sides = "stack(2, piece, other_side, home_piece, node_side) AS (piece, weight)"
+        beyond = level.links.join(solved_links, "edge").selectExpr("at AS node", *_TAGS, far_sides)
+        totals = (F.expr(f"bit_xor({tag}) AS {tag}") for tag in _TAGS)
+        loads = stack([loads, beyond]).groupBy("piece", "node").agg(F.expr("sum(weight) AS weight"), *totals)
+    edges = level.edges.selectExpr("*", "0L AS weight", *(f"xxhash64('{tag}', {depth}, edge) AS {tag}" for tag in _TAGS))
+    schema = ", ".join(f"{name} BIGINT" for name in _SOLVED)
+    return stack([edges, loads]).groupBy("piece").applyInArrow(_solve_piece, schema)
+
+
+def _solve_piece(rows: pa.Table) -> pa.Table:
+    nodes, first, second = number_nodes(rows, ())
+    root, spanning = spanning_forest(len(nodes), first, second)
+    left_at, forth, back = euler_tour(root, first[spanning], second[spanning])
+    is_edge, solved = first != second, {name: rows[name] for name in ("edge", "node", "other")}
+
+    def along_tour(combine: np.ufunc, values: np.ndarray) -> np.ndarray:
+        """The running total of what the loads, and the edges outside the forest, put on their nodes."""
+        placed = np.zeros(2 * len(forth), np.int64)
+        combine.at(placed, left_at[first[~spanning]], values[~spanning])
+        combine.at(placed, left_at[second[is_edge & ~spanning]], values[is_edge & ~spanning])
+        return combine.accumulate(placed)
+
+    for name in _TAGS:
+        solved[name] = rows[name].to_numpy().copy()
+        running = along_tour(np.bitwise_xor, solved[name])
+        solved[name][spanning] = running[forth] ^ running[back]
+
+    weights, totals = np.asarray(rows["weight"]), np.zeros(len(nodes), np.int64)
+    np.add.at(totals, root[first], weights)
+    running, total = along_tour(np.add, weights), totals[root[first[spanning]]]
+    solved["node_side"], solved["other_side"] = np.zeros((2, len(rows)), np.int64)
+    solved["other_side"][spanning] = running[back] - running[forth] + total * (back < forth)
+    solved["node_side"][spanning] = total - solved["other_side"][spanning]
+    return pa.table(solved).filter(is_edge)

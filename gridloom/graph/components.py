@@ -2,73 +2,30 @@
 
 from collections.abc import Sequence
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gridloom.graph.contraction import TASK_ROWS, between, both_ways, contract, largest_graph, locate, star_homes
-from gridloom.operators.joins import skew_safe_join, stack
+from gridloom.graph.forest import ancestries, contract
+from gridloom.graph.pieces import PIECE_ROWS
+from gridloom.operators.joins import skew_safe_join
 from gridloom.storage import materialize
 
 
 def connected_components(
-    nodes: DataFrame, edges: DataFrame, group: Sequence[str] = (), task_rows: int = TASK_ROWS
+    nodes: DataFrame, edges: DataFrame, group: Sequence[str] = (), piece_rows: int = PIECE_ROWS
 ) -> DataFrame:
     """Label every node with its `component`, the lowest node that it is connected to.
 
     `nodes` has one row per group and `node`. Its other columns are non-null weights, which come back as
-    their sums over the component. `edges` has `node` and `other`; those with an unknown end are ignored.
-    The number of passes grows with the logarithm of the graph's size, not with its diameter.
+    their sums over the component. `edges` has `node` and `other`, which must both be among the nodes.
+    The number of levels does not depend on the graph's diameter.
     """
-    weights = [column for column in nodes.columns if column not in (*group, "node")]
-    graph = stack([nodes.selectExpr("*", "node AS component"), edges.where("node <> other")])
-    return _solve(materialize(graph), list(group), weights, task_rows, level=0)
-
-
-def _solve(graph: DataFrame, group: list[str], weights: list[str], task_rows: int, level: int) -> DataFrame:
-    nodes = graph.where("other IS NULL").drop("other")
-    if largest_graph(graph, group) <= task_rows:
-        return graph.groupBy(*group).applyInArrow(lambda rows: _label_in_task(rows, weights), nodes.schema)
-
-    key = ["node", *group]
-    edges = graph.where("other IS NOT NULL").select(*key, "other")
-    if level == 0:
-        edges = materialize(between(edges, nodes, group))
-    homes = star_homes(both_ways(edges), group, level)
-    members = materialize(nodes.join(homes, key, "left").withColumn("home", F.coalesce("home", "node")))
-    links = materialize(contract(edges, members, group))
-    stars = (
-        members.groupBy("home", *group)
-        .agg(F.expr("min(component) AS component"), *(F.expr(f"sum({name}) AS {name}") for name in weights))
-        .withColumnRenamed("home", "node")
+    key, label = ["node", *group], ["cluster", "depth", *group]
+    tops = ancestries(contract(edges, group, piece_rows), group).drop("ancestry")
+    labelled = nodes.join(tops, key, "left").selectExpr(
+        *nodes.columns, "coalesce(top.cluster, node) AS cluster", "coalesce(top.depth, -1) AS depth"
     )
-    linked = both_ways(links).select(*key).distinct()
-    smaller = materialize(stack([stars.join(linked, key, "left_semi"), links]))
-    solved = stack([_solve(smaller, group, weights, task_rows, level + 1), stars.join(linked, key, "left_anti")])
-    labelled = skew_safe_join(members.select(*key, "home"), solved.withColumnRenamed("node", "home"), ["home", *group])
-    return materialize(labelled.drop("home"))
-
-
-def _label_in_task(rows: pa.Table, weights: Sequence[str]) -> pa.Table:
-    nodes = rows.filter(rows["other"].is_null()).drop_columns("other").sort_by("node")
-    edges = rows.select(["node", "other"]).drop_null()
-    first, second, _ = locate(nodes["node"].to_numpy(), edges["node"].to_numpy(), edges["other"].to_numpy())
-
-    root = np.arange(nodes.num_rows)
-    while len(first):
-        np.minimum.at(root, np.maximum(first, second), np.minimum(first, second))
-        while not np.array_equal(grandparent := root[root], root):
-            root = grandparent
-        apart = root[first] != root[second]
-        first, second = root[first[apart]], root[second[apart]]
-
-    lowest = nodes["component"].to_numpy().copy()
-    np.minimum.at(lowest, root, lowest.copy())
-    columns = {name: nodes[name] for name in nodes.column_names} | {"component": lowest[root]}
-    for name in weights:
-        values = nodes[name].to_numpy()
-        totals = np.zeros_like(values)
-        np.add.at(totals, root, values)
-        columns[name] = totals[root]
-    return pa.table(columns, schema=nodes.schema)
+    labelled = materialize(labelled)
+    sums = (F.expr(f"sum({name}) AS {name}") for name in nodes.columns if name not in key)
+    totals = labelled.groupBy(*label).agg(F.expr("min(node) AS component"), *sums)
+    return skew_safe_join(labelled.select("node", *label), totals, label).select(*nodes.columns, "component")

@@ -3,35 +3,37 @@
 import heapq
 from collections import defaultdict
 from collections.abc import Sequence
-from math import ceil
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gridloom.graph.contraction import TASK_ROWS, both_ways, contract, star_homes
+from gridloom.graph.forest import ancestries, contract
+from gridloom.graph.pieces import PIECE_ROWS, both_ways, piece_count
 from gridloom.operators.joins import skew_safe_join, stack
 from gridloom.storage import LoopState, materialize, materialize_measuring
 
 
 def shortest_distances(
-    edges: DataFrame, sources: DataFrame, group: Sequence[str] = (), task_rows: int = TASK_ROWS
+    edges: DataFrame, sources: DataFrame, group: Sequence[str] = (), piece_rows: int = PIECE_ROWS
 ) -> DataFrame:
     """The `distance` of every `node` that `edges` (`node`, `other`, `length`) connect to one of `sources`.
 
-    A large graph's edges are cut into blocks of neighbouring nodes. Each pass runs Dijkstra's algorithm
+    The edges are cut into blocks of neighbouring nodes. Each pass runs Dijkstra's algorithm
     inside the blocks whose border got closer and passes the new border distances on, so the number of passes
     is that of the blocks along a shortest path rather than of its edges.
     """
     key = ["node", *group]
-    edges, count = materialize_measuring(edges, "count(*)")
+    shortest = edges.groupBy(*key, "other").agg(F.expr("min(length) AS length"))
+    edges, count = materialize_measuring(shortest, "count(*)")
     known = sources.selectExpr(*key, "0D AS distance")
-    if count <= task_rows:
-        blocks, seeds = edges.withColumn("block", F.lit(0)), known.withColumn("block", F.lit(0))
-    else:
-        blocks = _cut_into_blocks(edges, group, ceil(count / task_rows))
-        members = materialize(both_ways(blocks).select(*key, "block").distinct())
-        seeds = _settle_borders(blocks, members, known, group).join(members, key)
+    blocks = materialize(
+        skew_safe_join(edges, ancestries(contract(edges, group, piece_rows), group), key)
+        .repartitionByRange(piece_count(count, piece_rows), *group, "top", "ancestry", "other", "length")
+        .selectExpr(*edges.columns, "spark_partition_id() AS block")
+    )
+    members = materialize(both_ways(blocks).select(*key, "block").distinct())
+    seeds = _settle_borders(blocks, members, known, group).join(members, key)
     reached = stack([known, _sweep(blocks, seeds, group)])
     return reached.groupBy(*key).agg(F.expr("min(distance) AS distance"))
 
@@ -54,26 +56,6 @@ def _settle_borders(blocks: DataFrame, members: DataFrame, known: DataFrame, gro
     return known
 
 
-def _cut_into_blocks(edges: DataFrame, group: Sequence[str], n_blocks: int) -> DataFrame:
-    ancestries = _ancestries(edges.select(*group, "node", "other"), group, level=0)
-    return materialize(
-        skew_safe_join(edges, ancestries, ["node", *group])
-        .repartitionByRange(n_blocks, *group, "ancestry", "node", "other", "length")
-        .selectExpr(*edges.columns, "spark_partition_id() AS block")
-    )
-
-
-def _ancestries(edges: DataFrame, group: Sequence[str], level: int) -> DataFrame:
-    """The stars that each node merges into as the graph contracts, largest first. Neighbours sort together by it."""
-    homes = materialize(star_homes(both_ways(edges), group, level))
-    links, remaining = materialize_measuring(contract(edges, homes, group), "count(*)")
-    if not remaining:
-        return homes.selectExpr(*group, "node", "array(home) AS ancestry")
-    above = _ancestries(links, group, level + 1).withColumnRenamed("node", "home")
-    extended = "concat(coalesce(ancestry, array()), array(home)) AS ancestry"
-    return materialize(skew_safe_join(homes, above, ["home", *group], "left").selectExpr(*group, "node", extended))
-
-
 def _sweep(blocks: DataFrame, seeds: DataFrame, group: Sequence[str]) -> DataFrame:
     rows = stack([blocks, seeds])
     schema = rows.select(*group, "node", "distance").schema.toNullable()

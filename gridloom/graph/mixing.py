@@ -3,161 +3,146 @@
 A node's share is (tagged input + sum of arriving flows times their senders' shares) / supply, after Bialek
 (1996). Two methods complement each other:
 
-- Sweeping these equations from shares of 0 settles quickly in a mesh, but not along a long chain or in a loop
-  whose flow dwarfs its input. The result is only used if it has stopped changing.
 - Eliminating a node hands its inputs on to the nodes that it feeds, in proportion to what each of them takes. A
   flow that thereby returns to its sender cancels out of that node's equation, and a loop without any input ends
   with no supply and a share of 0. This is exact and clears chains and loops in a few passes, but it fills a mesh
   with new arcs. Each pass removes nodes that are not neighbours and that add the fewest arcs, so a hub stays
   until the nodes around it are gone.
+- Sweeping the equations from shares of 0 settles quickly in a mesh, but not along a long chain or in a loop
+  whose flow dwarfs its input. The result is only used if it has stopped changing.
 
-Both run as joins while a network is large and on arrays once it is small.
+Level by level, each piece eliminates the nodes whose arcs are all its own, until nothing or only a mesh is left,
+which is swept by joins. On the way back a piece solves its own nodes from the shares of the others.
 """
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gridloom.graph.contraction import TASK_ROWS, between, largest_graph, locate
+from gridloom.graph.forest import spanning_forest
+from gridloom.graph.pieces import PIECE_ROWS, between, map_pieces, number_nodes
 from gridloom.operators.joins import skew_safe_join, stack
 from gridloom.storage import LoopState, materialize, materialize_measuring
 
-# Shares have settled when a sweep raises none by this factor. After so many sweeps, elimination takes over.
+# Shares have settled when sweeping raises none by this factor. After so many sweeps, elimination takes over.
 _SETTLED = 1 + 1e-14
 _MAX_SWEEPS = 300
+_SWEEPS_PER_WRITE = 4
 _PASSES_BETWEEN_SWEEPS = 8
 
 
 def proportional_shares(
-    nodes: DataFrame, flows: DataFrame, group: Sequence[str] = (), task_rows: int = TASK_ROWS
+    nodes: DataFrame, flows: DataFrame, group: Sequence[str] = (), piece_rows: int = PIECE_ROWS
 ) -> DataFrame:
     """The `supply` and tagged `share` of every node.
 
     `nodes` has one row per group and `node`, with its own non-negative `tagged` and `untagged` inputs.
     `flows` carry a positive `amount` from `other` to `node`; loops and flows with an unknown end are ignored.
     """
-    network = materialize(stack([nodes, flows.where("node <> other")]))
-    return _solve(network, list(group), task_rows, level=0, swept=False)
-
-
-def _solve(network: DataFrame, group: list[str], task_rows: int, level: int, swept: bool) -> DataFrame:
-    key = ["node", *group]
-    if largest_graph(network, group) <= task_rows:
-        schema = network.selectExpr(*key, "tagged AS supply", "tagged AS share").schema
-        return network.groupBy(*group).applyInArrow(lambda rows: _solve_in_task(rows, key), schema)
-
-    nodes = network.where("other IS NULL").select(*key, "tagged", "untagged")
-    arcs = network.where("other IS NOT NULL").select(*key, "other", "amount")
-    if level == 0:
-        arcs = materialize(between(arcs, nodes, group).groupBy(*key, "other").agg(F.expr("sum(amount) AS amount")))
-    nodes, allowance = materialize_measuring(_measure(nodes, arcs, group), "percentile_approx(growth, 0.25)")
-    is_mesh = allowance > 0
-    if is_mesh and not swept and (settled := _sweep_until_settled(nodes, arcs, group)) is not None:
-        return settled
-
-    nodes = materialize(_choose_removals(nodes, arcs, group, level, allowance))
-    feeding_removed = materialize(skew_safe_join(arcs, nodes.where("removed").select(*key), key, "left_semi"))
-    smaller = materialize(_eliminate(nodes, arcs, feeding_removed, group))
-    kept = materialize(_solve(smaller, group, task_rows, level + 1, swept or is_mesh))
-    return _sweep(nodes, feeding_removed, kept, group).selectExpr(*key, "supply", "coalesce(before, share) AS share")
-
-
-def _sweep(nodes: DataFrame, arcs: DataFrame, shares: DataFrame, group: list[str]) -> DataFrame:
-    """Every node's `share` from its senders' given ones, with its own given one as `before`."""
+    key, nodes = ["node", *group], materialize(nodes)
+    network, (n_rows, _) = _measured(stack([nodes, between(flows.where("node <> other"), nodes, group)]), group)
+    supplies = network.where("other IS NULL").select(*key, "supply")
+    schema = network.selectExpr(*key, "other", "tagged", "untagged", "amount", "0L AS piece").schema
+
+    eliminated, shares, swept = [], None, False
+    while shares is None:
+        reduce = partial(_reduce_piece, group=group, columns=schema.names, may_grow=swept)
+        pieces = map_pieces(network, n_rows, group, len(eliminated), piece_rows, reduce, schema)
+        pieces, n_left = materialize_measuring(pieces, "count_if(piece IS NULL)")
+        eliminated.append(pieces.where("piece IS NOT NULL"))
+        if not n_left:
+            break
+        network, (n_rows, growth) = _measured(pieces.where("piece IS NULL"), group)
+        if growth > 0 and not swept:
+            shares, swept = _sweep_until_settled(network, group), True
+
+    for rows in reversed(eliminated):
+        shares = _substitute(rows, shares and materialize(shares), group)
+    return supplies.join(shares, key)
+
+
+def _measured(parts: DataFrame, group: Sequence[str]) -> tuple[DataFrame, tuple[int, float]]:
+    """The network that the parts add up to, with each node's `supply` and `degree`.
+
+    Also returns its number of rows, and how many arcs it adds at most to remove one of the easiest quarter of its
+    nodes. A network in which that is positive is a mesh.
+    """
     key = ["node", *group]
-    received = skew_safe_join(arcs, shares.selectExpr(*group, "node AS other", "share"), ["other", *group])
-    terms = [
-        nodes.select(*key, "supply", "tagged"),
-        shares.select(*key, "share"),
-        received.selectExpr(*key, "amount * share AS tagged"),
-    ]
-    return (
-        stack(terms)
-        .groupBy(*key)
-        .agg(
-            F.expr("max(supply) AS supply"),
-            F.expr("max(share) AS before"),
-            F.expr("least(coalesce(try_divide(sum(tagged), max(supply)), 0), 1) AS share"),
-        )
-    )
-
-
-def _sweep_until_settled(nodes: DataFrame, arcs: DataFrame, group: list[str]) -> DataFrame | None:
-    state, shares = LoopState(), nodes.withColumn("share", F.lit(0.0))
-    for _ in range(_MAX_SWEEPS):
-        swept = _sweep(nodes, arcs, shares, group)
-        shares, n_rising = state.advance(swept, f"count_if(share > before * {_SETTLED}D)")
-        if not n_rising:
-            return shares.drop("before")
-    return None
-
-
-def _measure(nodes: DataFrame, arcs: DataFrame, group: list[str]) -> DataFrame:
-    """The nodes with their `supply` and `growth`, the most arcs that removing one would add."""
+    arcs = parts.where("other IS NOT NULL").groupBy(*key, "other").agg(F.expr("sum(amount) AS amount"))
     ends = arcs.selectExpr(*group, "stack(2, node, amount, true, other, 0D, false) AS (node, amount, arrives)")
     n_in, n_out = "double(count_if(arrives))", "double(count_if(NOT arrives))"
-    return (
-        stack([nodes, ends])
-        .groupBy("node", *group)
+    nodes = (
+        stack([parts.where("other IS NULL"), ends])
+        .groupBy(*key)
         .agg(
             F.expr("sum(tagged) AS tagged"),
             F.expr("sum(untagged) AS untagged"),
             F.expr("sum(coalesce(amount, tagged + untagged)) AS supply"),
+            F.expr("count(arrives) AS degree"),
             F.expr(f"greatest({n_in} * {n_out} - {n_in} - {n_out}, 0) AS growth"),
         )
     )
+    return materialize_measuring(stack([nodes, arcs]), "struct(count(*), percentile_approx(growth, 0.25))")
 
 
-def _choose_removals(nodes: DataFrame, arcs: DataFrame, group: list[str], level: int, allowance: float) -> DataFrame:
-    """Mark as `removed` the nodes whose growth is within the allowance and that rank below all their neighbours."""
-    for end in ("node", "other"):
-        rank = f"struct(growth, xxhash64(node, {level}) AS draw, node AS id) AS {end}_rank"
-        arcs = skew_safe_join(arcs, nodes.selectExpr(*group, f"node AS {end}", rank), [end, *group])
-    outranked = arcs.selectExpr(*group, "if(node_rank > other_rank, node, other) AS node", "true AS outranked")
-    removed = F.isnull("outranked") & (F.col("growth") <= allowance)
-    return nodes.join(outranked.distinct(), ["node", *group], "left").withColumn("removed", removed)
+def _reduce_piece(rows: pa.Table, number: int, group: Sequence[str], columns: list[str], may_grow: bool) -> pa.Table:
+    """The rows of the eliminated nodes, under the piece's number, and the equivalent network without them."""
+    nodes, receiver, sender = number_nodes(rows, group)
+    network = _SmallNetwork.of(rows, len(nodes), receiver, sender)
+    degrees = np.full(len(nodes), -1)
+    degrees[receiver[receiver == sender]] = rows["degree"].drop_null()
+    removed = network.reduce(degrees == network.degrees(), may_grow)
 
-
-def _eliminate(nodes: DataFrame, arcs: DataFrame, feeding_removed: DataFrame, group: list[str]) -> DataFrame:
-    """The equivalent network without the removed nodes."""
-    key = ["node", *group]
-    removed = nodes.where("removed").select(*key, "tagged", "untagged", "supply")
-    feeding_kept = skew_safe_join(arcs, removed.select(*key), key, "left_anti")
-    feeding_kept = skew_safe_join(feeding_kept, removed.withColumnRenamed("node", "other"), ["other", *group], "left")
-    feeding_kept = materialize(feeding_kept)
-    rerouted = feeding_kept.where("supply IS NOT NULL")
-    inherited_inputs = rerouted.selectExpr(
-        *key,
-        "if(supply = 0, 0, amount * (tagged / supply)) AS tagged",
-        "if(supply = 0, amount, amount * (untagged / supply)) AS untagged",
-    )
-    inherited_arcs = skew_safe_join(
-        rerouted.where("supply > 0").selectExpr(*key, "other AS via", "amount AS taken", "supply"),
-        feeding_removed.withColumnRenamed("node", "via"),
-        ["via", *group],
-    )
+    own = rows.filter(removed[receiver])
+    inputs = nodes.append_column("tagged", [network.tagged]).append_column("untagged", [network.untagged])
+    arcs = nodes.take(network.receiver).append_column("other", nodes["node"].take(network.sender))
     parts = [
-        nodes.where("NOT removed").select(*key, "tagged", "untagged"),
-        inherited_inputs,
-        feeding_kept.where("supply IS NULL").select(*key, "other", "amount"),
-        inherited_arcs.where("node <> other").selectExpr(*key, "other", "taken * (amount / supply) AS amount"),
+        own.append_column("piece", [np.full(len(own), number)]),
+        inputs.filter(~removed),
+        arcs.append_column("amount", [network.amount]),
     ]
-    sums = (F.expr(f"sum({name}) AS {name}") for name in ("tagged", "untagged", "amount"))
-    return stack(parts).groupBy(*key, "other").agg(*sums)
+    return pa.concat_tables(parts, promote_options="default").select(columns)
+
+
+def _substitute(eliminated: DataFrame, known: DataFrame | None, group: Sequence[str]) -> DataFrame:
+    """The `known` shares and those of a level's eliminated nodes, for which a known sender is just an input."""
 
+    def solve(rows: pa.Table) -> pa.Table:
+        nodes, receiver, sender = number_nodes(rows, group)
+        return nodes.append_column("share", [_SmallNetwork.of(rows, len(nodes), receiver, sender).solve()])
 
-def _solve_in_task(rows: pa.Table, key: Sequence[str]) -> pa.Table:
-    nodes = rows.filter(rows["other"].is_null()).sort_by("node")
-    arcs = rows.select(["node", "other", "amount"]).drop_null()
-    sender, receiver, known = locate(nodes["node"].to_numpy(), arcs["other"].to_numpy(), arcs["node"].to_numpy())
-    inputs = nodes["tagged"].to_numpy(), nodes["untagged"].to_numpy()
-    network = _SmallNetwork(*inputs, sender, receiver, arcs["amount"].to_numpy()[known])
-    supplied = nodes.select(key).append_column("supply", pa.array(network.supply()))
-    return supplied.append_column("share", pa.array(network.solve()))
+    schema = eliminated.selectExpr(*group, "node", "amount AS share").schema
+    if known is None:
+        return eliminated.groupBy("piece").applyInArrow(solve, schema)
+    rows = skew_safe_join(eliminated, known.withColumnRenamed("node", "other"), ["other", *group], "left").withColumns(
+        {
+            "tagged": F.expr("coalesce(amount * share, tagged)"),
+            "untagged": F.expr("coalesce(amount * (1 - share), untagged)"),
+            "other": F.expr("if(share IS NULL, other, NULL)"),
+        }
+    )
+    return stack([known, rows.groupBy("piece").applyInArrow(solve, schema)])
+
+
+def _sweep_until_settled(network: DataFrame, group: Sequence[str]) -> DataFrame | None:
+    key = ["node", *group]
+    nodes, arcs = network.where("other IS NULL").select(*key, "supply", "tagged"), network.where("other IS NOT NULL")
+    state, shares = LoopState(), nodes.selectExpr(*key, "0D AS share")
+    for _ in range(0, _MAX_SWEEPS, _SWEEPS_PER_WRITE):
+        before = shares.selectExpr(*key, "share AS before")
+        for _ in range(_SWEEPS_PER_WRITE):
+            received = skew_safe_join(arcs, shares.selectExpr(*group, "node AS other", "share"), ["other", *group])
+            terms = stack([nodes, received.selectExpr(*key, "amount * share AS tagged")]).groupBy(*key)
+            shares = terms.agg(F.expr("least(coalesce(try_divide(sum(tagged), max(supply)), 0), 1) AS share"))
+        shares, n_rising = state.advance(shares.join(before, key), f"count_if(share > before * {_SETTLED}D)")
+        if not n_rising:
+            return shares.drop("before")
+    return None
 
 
 @dataclass
@@ -170,6 +155,26 @@ class _SmallNetwork:
     receiver: np.ndarray
     amount: np.ndarray
 
+    @classmethod
+    def of(cls, rows: pa.Table, n_nodes: int, receiver: np.ndarray, sender: np.ndarray) -> "_SmallNetwork":
+        inputs = (np.bincount(receiver, rows[name].fill_null(0), n_nodes) for name in ("tagged", "untagged"))
+        is_arc = receiver != sender
+        return cls(*inputs, sender[is_arc], receiver[is_arc], np.asarray(rows["amount"])[is_arc])
+
+    def degrees(self) -> np.ndarray:
+        return self._by_node(self.receiver) + self._by_node(self.sender)
+
+    def reduce(self, free: np.ndarray, may_grow: bool) -> np.ndarray:
+        """Remove `free` nodes, unless that doubles the arcs and the network may not grow. Returns which have gone."""
+        root, _ = spanning_forest(len(free), self.sender, self.receiver)
+        removed = ~np.isin(root, root[~free])
+        left = ~removed[self.sender]
+        self.sender, self.receiver, self.amount = self.sender[left], self.receiver[left], self.amount[left]
+        draws, limit = np.random.default_rng(0), np.inf if may_grow else 2 * len(self.amount)
+        while (gone := self._eliminate(draws, free, limit - len(self.amount))[0]).any():
+            removed |= gone
+        return removed
+
     def supply(self) -> np.ndarray:
         return self.tagged + self.untagged + self._by_node(self.receiver, self.amount)
 
@@ -195,15 +200,19 @@ class _SmallNetwork:
                 return shares
         return None
 
-    def _eliminate(self, draws: np.random.Generator) -> tuple[np.ndarray, ...]:
+    def _eliminate(
+        self, draws: np.random.Generator, free: np.ndarray | bool = True, room: float = np.inf
+    ) -> tuple[np.ndarray, ...]:
         """One pass. Returns which nodes it removed, and the arcs into them as fractions of their supply."""
         size = len(self.tagged)
         arc_ids, arc_of = np.unique(self.receiver * size + self.sender, return_inverse=True)
-        (receiver, sender), amount = np.divmod(arc_ids, size), np.bincount(arc_of, self.amount)
+        (receiver, sender), amount = np.divmod(arc_ids, size), np.bincount(arc_of, self.amount).astype(float)
         n_in, n_out = self._by_node(receiver), self._by_node(sender)
-        growth, linked = np.maximum(n_in * n_out - n_in - n_out, 0), n_in + n_out > 0
-        rank = growth * size + draws.permutation(size)
-        removed = linked & (growth <= np.quantile(growth[linked], 0.25))
+        growth = np.maximum(n_in * n_out - n_in - n_out, 0)
+        removed = free & (n_in + n_out > 0) & (growth <= room)
+        if removed.any():
+            removed &= growth <= np.quantile(growth[removed], 0.25)
+        rank = np.where(removed, growth * size + draws.permutation(size), np.iinfo(np.int64).max)
         removed[np.where(rank[sender] > rank[receiver], sender, receiver)] = False
 
         # A removed node's inputs become fractions of its supply. Without supply it counts as all untagged.

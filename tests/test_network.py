@@ -1,12 +1,14 @@
-"""The network reports against brute force, both when a graph fits in one task and when it must be shrunk first."""
+"""The network reports against brute force, in pieces of the default size and in tiny ones."""
 
 import random
+import re
 from collections import defaultdict
 from itertools import combinations
 
 import numpy as np
 import pytest
 
+from gridloom import storage
 from gridloom.analytics import network, network_sql
 from gridloom.common_sql import WITH_CASE, decimal_comma
 from tests.cases import write_case
@@ -146,13 +148,13 @@ def test_report_matches_brute_force(on_every_case, job):
 
 
 @every_report
-@pytest.mark.parametrize("task_rows", [16, 1000])
-def test_report_is_the_same_when_the_graph_is_too_large_for_a_task(spark, tangled_grid, job, task_rows):
-    assert_same_rows(job(spark, tangled_grid, task_rows=task_rows), BRUTE_FORCE[job](tangled_grid))
+@pytest.mark.parametrize("piece_rows", [16, 1000])
+def test_report_does_not_depend_on_the_size_of_the_pieces(spark, tangled_grid, job, piece_rows):
+    assert_same_rows(job(spark, tangled_grid, piece_rows=piece_rows), BRUTE_FORCE[job](tangled_grid))
 
 
-@pytest.mark.parametrize("task_rows", [16, 1000])
-def test_supply_is_traced_through_a_dense_mesh(spark, tmp_path, task_rows):
+@pytest.mark.parametrize("piece_rows", [16, 1000])
+def test_supply_is_traced_through_a_dense_mesh(spark, tmp_path, piece_rows):
     draw, when = random.Random(6), dict(hidro="A", time_block=1)
     buses = range(1, 13)
     folder = write_case(
@@ -164,7 +166,35 @@ def test_supply_is_traced_through_a_dense_mesh(spark, tmp_path, task_rows):
             for n, (a, b) in enumerate(combinations(buses, 2))
         ],
     )
-    assert_same_rows(network.trace_hydro_supply(spark, folder, task_rows), hydro_shares(folder))
+    assert_same_rows(network.trace_hydro_supply(spark, folder, piece_rows), hydro_shares(folder))
+
+
+@every_report
+def test_no_step_hands_a_whole_graph_to_one_python_task(spark, tangled_grid, job, monkeypatch):
+    steps, store = [], storage._store
+    monkeypatch.setattr(storage, "_store", lambda rows, path: steps.append(rows) or store(rows, path))
+    steps.append(job(spark, tangled_grid))
+    plans = [plan for rows in steps if "Arrow" in (plan := rows._jdf.queryExecution().executedPlan().toString())]
+    assert any("rangepartitioning" in plan for plan in plans)
+    for plan in plans:
+        assert "SinglePartition" not in plan
+        assert set(re.findall(r"FlatMapGroupsInArrow \[(\w*)", plan)) <= {"piece", "block"}
+
+
+def test_a_long_chain_under_shuffled_ids_takes_few_passes(spark, tmp_path):
+    bus, when = random.Random(7).sample(range(2, 10**6), 5000), dict(hidro="A", time_block=1)
+    bus[0] = 1
+    lines = [dict(when, id=n, bus_a=a, bus_b=b, x="2", linflup=1.0) for n, (a, b) in enumerate(zip(bus, bus[1:]))]
+    plants = [dict(when, id=1, bus_id=1, tipo="H", cenpgen=1.0)]
+    buses = [dict(when, id=number) for number in bus]
+    folder = write_case(tmp_path, bus_results=buses, line_info=lines, line_results=lines, plant_results=plants)
+    distances, bridges, shares = (
+        job(spark, folder, piece_rows=1500)
+        for job in (network.electrical_distance, network.critical_lines, network.trace_hydro_supply)
+    )
+    assert_same_rows(distances, [(number, n, 2.0 * n) for n, number in enumerate(bus)])
+    assert_same_rows(bridges, [(n, bus[n], bus[n + 1], n + 1, 4999 - n) for n in range(4999)])
+    assert_same_rows(shares, [("A", 1, number, 1.0, 1.0) for number in bus])
 
 
 def test_cascade_follows_a_long_river_into_a_cycle(spark, tmp_path):
