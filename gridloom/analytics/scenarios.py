@@ -1,99 +1,102 @@
-"""Comparing the hydrological scenarios of a case by their prices."""
+"""Comparing the hydrological scenarios of a case by their prices, for any number of scenarios."""
 
-from collections.abc import Iterable
-
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gridloom.errors import InputError
-from gridloom.operators.axes import number_scenarios
+from gridloom.functions.arrays import one_to
+from gridloom.operators.axes import Scenarios, number_scenarios
+from gridloom.operators.joins import skew_safe_join, stack
 from gridloom.operators.moments import pairwise_statistics
-from gridloom.operators.versions import HAS_RESULT_KEY
+from gridloom.operators.versions import HAS_RESULT_KEY, latest
 from gridloom.sinks.tables import replace_table
 from gridloom.sources.case import Case, CaseSource, open_case
 from gridloom.sources.layouts import BUS
-from gridloom.storage import materialize_measuring, output_folder
-
-# These reports have a column, or a matrix row, per scenario; a case with more is refused rather than cut short.
-MAX_SCENARIOS = 2000
+from gridloom.storage import materialize, materialize_measuring, output_folder
 
 # Distances and costs this close, relatively, are ties.
-_TIE = 1e-9
-
+_TIE = 1 + 1e-9
 
-def _price_table(case: Case) -> tuple[DataFrame, list[str]]:
-    """Current prices per bus and block in the columns `price_1`, `price_2`, ..., and the scenarios' labels.
 
-    Choosing the newest row and pivoting are one aggregation, so the results are shuffled once.
-    """
+def _current_prices(case: Case) -> tuple[DataFrame, Scenarios]:
+    """The current `cmgbar` per `id`, `time` and `scenario` number, and the scenarios."""
     scenarios = number_scenarios(case)
-    if scenarios.count > MAX_SCENARIOS:
-        raise InputError(f"{scenarios.count} scenarios are too many to lay side by side; the limit is {MAX_SCENARIOS}")
-    numbers = range(1, scenarios.count + 1)
-    newest = [F.expr(f"max_by(cmgbar, row_no) FILTER (WHERE scenario = {n}) AS price_{n}") for n in numbers]
     rows = scenarios.number(case.results(BUS).where(HAS_RESULT_KEY))
-    table = rows.groupBy("id", "time").agg(*newest) if newest else rows.select("id", "time")
-    return table, [row.hydro for row in sorted(scenarios.table.collect())]
+    return latest(rows, ["id", "time", "scenario"], ["cmgbar"]), scenarios
 
 
-def _price_array(numbers: Iterable[int]) -> str:
-    return f"CAST(array({', '.join(f'price_{n}' for n in numbers)}) AS ARRAY<DOUBLE>) AS prices"
+def _side_by_side(prices: DataFrame, n_scenarios: int) -> DataFrame:
+    """Per bus and block, an array of `prices` with an element for every scenario."""
+    lacking = "transform(array_except(numbers, found.scenario), n -> struct(n AS scenario, double(NULL) AS cmgbar))"
+    return (
+        prices.groupBy("id", "time")
+        .agg(F.expr("collect_list(struct(scenario, cmgbar)) AS found"))
+        .withColumn("numbers", one_to(str(n_scenarios)))
+        .selectExpr("id", "time", f"sort_array(concat(found, {lacking})).cmgbar AS prices")
+    )
 
 
 def scenario_price_pivot(spark: SparkSession, source: CaseSource, output_dir: str | None = None) -> DataFrame:
     """Store a table with one price column per scenario; return its rows as lists, with the dearest scenario."""
-    table, labels = _price_table(open_case(spark, source))
-    stored = replace_table(table, output_folder(spark, output_dir), "scenario_prices")
-    listed = stored.selectExpr("id", "time", _price_array(range(1, len(labels) + 1)))
+    prices, scenarios = _current_prices(open_case(spark, source))
+    columns = [f"price_{n + 1}" for n in range(scenarios.count)]
+    wide = _side_by_side(prices, scenarios.count).selectExpr(
+        "id", "time", *(f"prices[{n}] AS {column}" for n, column in enumerate(columns))
+    )
+    stored = replace_table(wide, output_folder(spark, output_dir), "scenario_prices")
+    listed = stored.selectExpr("id", "time", f"CAST(array({', '.join(columns)}) AS ARRAY<DOUBLE>) AS prices")
     return listed.selectExpr("*", "int(array_position(prices, array_max(prices))) AS dearest_scenario")
 
 
-def scenario_distances(spark: SparkSession, source: CaseSource) -> DataFrame:
-    """How far apart, and how correlated, the prices of every two scenarios are at the points that they share."""
-    table, labels = _price_table(open_case(spark, source))
-    statistics = pairwise_statistics(table.selectExpr(_price_array(range(1, len(labels) + 1))), "prices", len(labels))
-    pair = [F.element_at(F.lit(labels).cast("array<string>"), F.col(number)) for number in ("a", "b")]
-    named = statistics.withColumns({"hydro_a": F.least(*pair), "hydro_b": F.greatest(*pair)})
-    return named.select("hydro_a", "hydro_b", "n_points", "rms_difference", "max_difference", "correlation")
-
-
-def _first_lowest(values: np.ndarray) -> int:
-    return int(np.argmax(values <= values.min() * (1 + _TIE)))
+def _compared(points: DataFrame, scenarios: Scenarios) -> DataFrame:
+    """The `pairwise_statistics` of the points' prices, under the labels `a` and `b`."""
+    pairs = pairwise_statistics(points, "prices", scenarios.count)
+    for end in "ab":
+        pairs = scenarios.label(pairs.withColumnRenamed(end, "scenario")).drop("scenario").withColumnRenamed("hydro", end)
+    return pairs
 
 
-def choose_representatives(distances: np.ndarray, count: int) -> list[int]:
-    """Each scenario's representative, by forward selection on their distance matrix; ties go to the first."""
-    unchosen = np.ones(len(distances), bool)
-    nearest = np.full(len(distances), np.inf)
-    for _ in range(min(count, len(distances))):
-        choice = _first_lowest(np.where(unchosen, np.minimum(distances, nearest).sum(axis=1), np.inf))
-        unchosen[choice] = False
-        nearest = np.minimum(nearest, distances[choice])
-    return [_first_lowest(np.where(unchosen, np.inf, row)) if unchosen[n] else n for n, row in enumerate(distances)]
+def scenario_distances(spark: SparkSession, source: CaseSource) -> DataFrame:
+    """How far apart, and how correlated, the prices of every two scenarios are at the points that they share."""
+    prices, scenarios = _current_prices(open_case(spark, source))
+    return _compared(_side_by_side(prices, scenarios.count), scenarios).selectExpr(
+        "least(a, b) AS hydro_a", "greatest(a, b) AS hydro_b", "* EXCEPT (a, b)"
+    )
 
 
 def representative_scenarios(spark: SparkSession, source: CaseSource, count: int = 3) -> DataFrame:
     """Reduce the scenarios to a few representatives, each weighted by the share of scenarios that it stands for.
 
-    Distance is the root mean squared price difference over the buses and blocks priced in all scenarios.
+    Distance is the root mean squared price difference over the buses and blocks priced in all scenarios. Each
+    representative in turn is the scenario that most lowers the total distance; ties go to the first label.
     """
-    table, labels = _price_table(open_case(spark, source))
-    numbers = range(1, len(labels) + 1)
-    table, n_prices = materialize_measuring(table, f"array({', '.join(f'count(price_{n})' for n in numbers)})")
-    priced = sorted((label, n) for label, n, found in zip(labels, numbers, n_prices) if found)
-    names = [label for label, _ in priced]
-    complete = table.selectExpr(_price_array([n for _, n in priced])).where("array_compact(prices) = prices")
-
-    distances = np.zeros((len(names), len(names)))
-    for pair in pairwise_statistics(complete, "prices", len(names)).select("a", "b", "rms_difference").collect():
-        distances[pair.a - 1, pair.b - 1] = distances[pair.b - 1, pair.a - 1] = pair.rms_difference
-    chosen = choose_representatives(distances, count)
-    reduction = {
-        "hydro": pa.array(names, pa.string()),
-        "representative": pa.array([names[choice] for choice in chosen], pa.string()),
-        "distance": pa.array([row[choice] for row, choice in zip(distances, chosen)], pa.float64()),
-        "weight": pa.array([chosen.count(choice) / len(names) for choice in chosen], pa.float64()),
-    }
-    return spark.createDataFrame(pa.table(reduction))
+    prices, scenarios = _current_prices(open_case(spark, source))
+    prices = materialize(prices.where("cmgbar IS NOT NULL"))
+    priced, n_priced = materialize_measuring(scenarios.label(prices.select("scenario").distinct()), "count(*)")
+    complete = _side_by_side(prices, scenarios.count).where(f"size(array_compact(prices)) = {n_priced}")
+    both_ways = "stack(2, a, b, b, a) AS (hydro, candidate)"
+    pairs = materialize(_compared(complete, scenarios).selectExpr(both_ways, "rms_difference AS distance"))
+
+    def distances_to(chosen: list[str]) -> DataFrame:
+        """A pair that is not in the table, for want of points or because it is one scenario twice, is 0 apart."""
+        wanted = priced.select("hydro", F.explode(F.lit(chosen).cast("array<string>")).alias("candidate"))
+        return wanted.join(pairs.where(F.col("candidate").isin(chosen)), ["hydro", "candidate"], "left").fillna(0.0)
+
+    chosen = []
+    for _ in range(min(count, n_priced)):
+        nearest = distances_to(chosen).groupBy("hydro").agg(F.expr("min(distance) AS nearest"))
+        terms = pairs.join(nearest, "hydro", "left").selectExpr("candidate", "least(distance, nearest) AS cost")
+        terms = stack([terms, priced.selectExpr("hydro AS candidate", "0D AS cost")])
+        costs = terms.where(~F.col("candidate").isin(chosen)).groupBy("candidate").agg(F.expr("sum(cost) AS cost"))
+        costs, lowest = materialize_measuring(costs, "min(cost)")
+        chosen.append(costs.where(F.col("cost") <= lowest * _TIE).agg(F.min("candidate")).first()[0])
+
+    assigned = (
+        distances_to(chosen)
+        .withColumn("nearest", F.expr("min(distance) OVER (PARTITION BY hydro)"))
+        .where(F.col("distance") <= F.col("nearest") * _TIE)
+        .groupBy("hydro")
+        .agg(F.expr("min(struct(candidate <> hydro, candidate AS representative, distance)) AS best"))
+        .select("hydro", "best.representative", "best.distance")
+    )
+    weights = assigned.groupBy("representative").agg(F.expr(f"count(*) / {max(n_priced, 1)} AS weight"))
+    return skew_safe_join(assigned, weights, ["representative"]).select(*assigned.columns, "weight")

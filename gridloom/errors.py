@@ -19,3 +19,7 @@ class OutputExistsError(GridloomError):
 
 class PublishError(GridloomError):
     """A database could not be loaded with exactly the rows that were sent to it."""
+
+
+class UnsettledError(GridloomError):
+    """An iterative fit did not reach its tolerance."""

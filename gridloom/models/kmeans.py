@@ -1,11 +1,10 @@
 """k-means that gives the same clusters however the rows are partitioned.
 
 MLlib seeds its centres from per-partition random draws, so its answer changes with the cluster's size, and
-it may leave a centre without members. Here the seeds come from a bounded sample chosen by content, and
-Lloyd's passes over all rows then run until hardly any row would change cluster.
+it may leave a centre without members. Here k-means++ draws the seeds from all rows, by lots that depend on a
+row's content alone, and Lloyd's passes then run until hardly any row would change cluster.
 """
 
-import logging
 from collections.abc import Iterable, Iterator
 from functools import partial
 
@@ -14,36 +13,30 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-SEED_SAMPLE = 2048
-_SEED_TRIALS = 4
-_MAX_PASSES = 100
+from gridloom.errors import UnsettledError
 
+_MAX_PASSES = 1000
 
-def kmeans(
-    points: DataFrame, column: str, k: int, unsettled_share: float = 0.001, seed_sample: int = SEED_SAMPLE
-) -> DataFrame:
+
+def kmeans(points: DataFrame, column: str, k: int, unsettled_share: float = 0.001) -> DataFrame:
     """Replace the vector `column` by its `cluster` and its Euclidean `distance` from that cluster's mean.
 
-    At most `unsettled_share` of the rows are nearer to another cluster's mean. All `k` clusters are used if
-    that many vectors differ. `points` is read once per pass, so it should be materialized.
+    At most `unsettled_share` of the rows are nearer to another cluster's mean, or else the job fails. All `k`
+    clusters are used if that many vectors differ. `points` is read once per pass, so it should be materialized.
     """
     vectors = points.select(column)
-    sample = vectors.distinct().orderBy(F.xxhash64(column), column).limit(max(seed_sample, k)).toArrow()
-    others = points.drop(column)
-    schema = others.selectExpr("*", "0 AS cluster", "0D AS distance").schema.toNullable()
-    if not sample.num_rows:
+    schema = points.drop(column).selectExpr("*", "0 AS cluster", "0D AS distance").schema.toNullable()
+    centres = _seed(vectors, k)
+    if not len(centres):
         return points.sparkSession.createDataFrame([], schema)
 
-    centres = _seed(_matrix(sample[column].combine_chunks()), k)
     sizes, means, _ = _lloyd_pass(vectors, centres, centres)
     for _ in range(_MAX_PASSES):
         new_sizes, new_means, moved = _lloyd_pass(vectors, means, centres)
         if sizes.all() and moved <= unsettled_share * sizes.sum():
-            break
+            return points.mapInArrow(partial(_assign, column, centres, means), schema)
         centres, sizes, means = means, new_sizes, new_means
-    else:
-        logging.getLogger(__name__).warning("k-means has not settled after %d passes", _MAX_PASSES)
-    return points.mapInArrow(partial(_assign, column, centres, means), schema)
+    raise UnsettledError(f"{moved} rows still change cluster after {_MAX_PASSES} passes")
 
 
 def _matrix(vectors: pa.ListArray) -> np.ndarray:
@@ -58,22 +51,29 @@ def _nearest(rows: np.ndarray, centres: np.ndarray) -> np.ndarray:
     return _squared_distances(rows, centres).argmin(axis=1)
 
 
-def _seed(sample: np.ndarray, k: int) -> np.ndarray:
-    """The best of a few k-means++ starts on the sample. Every centre is the nearest of some sampled row."""
-    draws = np.random.default_rng(0)
-    trials = []
-    for _ in range(_SEED_TRIALS):
-        centres = sample[draws.integers(len(sample), size=1)]
-        while len(centres) < k and (gaps := _squared_distances(sample, centres).min(axis=1)).any():
-            centres = np.vstack([centres, sample[draws.choice(len(sample), p=gaps / gaps.sum())]])
-        for _ in range(_MAX_PASSES):
-            labels = _nearest(sample, centres)
-            means = np.stack([sample[labels == cluster].mean(axis=0) for cluster in range(len(centres))])
-            if np.array_equal(means, centres) or len(set(_nearest(sample, means))) < len(centres):
-                break
-            centres = means
-        trials.append(centres)
-    return min(trials, key=lambda centres: _squared_distances(sample, centres).min(axis=1).sum())
+def _seed(vectors: DataFrame, k: int) -> np.ndarray:
+    """Up to `k` different rows, each drawn with a chance in proportion to its squared distance from those before.
+
+    Every row waits an exponential time at that rate and the first one wins, so a draw is one aggregate.
+    """
+    centres = []
+    while len(centres) < k:
+        lot = (F.shiftrightunsigned(F.xxhash64(vectors[0], F.lit(len(centres))), 12) + 0.5) / 2.0**52
+        raced = vectors.withColumn("wait", -F.log(lot))
+        raced = raced.mapInArrow(partial(_first_to_arrive, np.array(centres)), "wait DOUBLE, vector ARRAY<DOUBLE>")
+        winner = raced.agg(F.min(F.struct("wait", "vector"))).first()[0]
+        if winner is None:
+            break
+        centres.append(winner.vector)
+    return np.array(centres)
+
+
+def _first_to_arrive(centres: np.ndarray, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in filter(len, batches):
+        rates = _squared_distances(_matrix(batch[0]), centres).min(axis=1) if len(centres) else np.ones(len(batch))
+        if rates.any():
+            waits = np.divide(batch[1], rates, out=np.full(len(batch), np.inf), where=rates > 0)
+            yield pa.record_batch({"wait": [waits.min()], "vector": [batch[0][waits.argmin()].as_py()]})
 
 
 def _lloyd_pass(vectors: DataFrame, centres: np.ndarray, previous: np.ndarray) -> tuple[np.ndarray, np.ndarray, int]:

@@ -1,16 +1,24 @@
-"""Pairwise statistics between the components of a column of short vectors.
+"""Pairwise statistics between the components of a column of vectors.
 
-Each task folds its rows into a few small matrices, so no row is ever expanded into pairs.
+The components are cut into tiles. A task folds its rows of two tiles into a few small matrices, so no row is
+ever expanded into pairs, and memory does not grow with the vectors' length.
 """
 
 from collections.abc import Iterable, Iterator
 from functools import partial, reduce
+from itertools import groupby
+from math import ceil
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from gridloom.session import task_count
+
+TILE = 64
+
 # Entry [a, b] of each matrix describes component a over the rows in which both a and b are present.
 _MATRICES = ("n", "mean", "spread", "low", "high", "comoment", "squared_gap", "widest_gap")
 _ONE_SIDED = ("mean", "spread", "low", "high")
@@ -19,14 +27,28 @@ _PARTIAL_COLUMNS = (*_MATRICES, *(f"{name}_b" for name in _ONE_SIDED))
 Moments = dict[str, np.ndarray]
 
 
-def pairwise_statistics(vectors: DataFrame, column: str, width: int) -> DataFrame:
+def pairwise_statistics(vectors: DataFrame, column: str, width: int, tile: int = TILE) -> DataFrame:
     """Compare every two components `a` < `b`, counted from 1, of arrays of length `width`.
 
     Over the `n_points` rows in which both are non-null, gives `rms_difference`, `max_difference` and Pearson's
     `correlation`, which is null if either is constant. Pairs that never occur together are left out.
     """
     schema = ", ".join(["a INT", "b INT", *(f"{name} DOUBLE" for name in _PARTIAL_COLUMNS)])
-    partials = vectors.select(column).mapInArrow(partial(_fold_partition, width), schema)
+    n_tiles, n_tasks = max(ceil(width / tile), 1), task_count(vectors.sparkSession)
+    cut = f"slice({column}, {{}} * {tile} + 1, {tile})".format
+    partials = (
+        vectors.selectExpr(column, "xxhash64(*) AS draw", f"explode(sequence(0, {n_tiles - 1})) AS first")
+        .selectExpr("*", f"explode(sequence(first, {n_tiles - 1})) AS second")
+        .selectExpr(
+            "first",
+            "second",
+            f"concat({cut('first')}, if(first = second, array(), {cut('second')})) AS components",
+            f"pmod(draw, {ceil(4 * n_tasks / n_tiles**2)}) AS share",
+        )
+        .repartition(n_tasks, "first", "second", "share")
+        .sortWithinPartitions("first", "second")
+        .mapInArrow(partial(_fold_partition, tile), schema)
+    )
     pair = "OVER (PARTITION BY a, b)"
     offsets = (f"{mean} - sum(n * {mean}) {pair} / sum(n) {pair} AS {mean}_offset" for mean in ("mean", "mean_b"))
     correlation = """try_divide(
@@ -44,15 +66,27 @@ def pairwise_statistics(vectors: DataFrame, column: str, width: int) -> DataFram
     )
 
 
-def _fold_partition(width: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    blocks = (batch[0].flatten().to_numpy(zero_copy_only=False).reshape(batch.num_rows, width) for batch in batches)
-    total = reduce(_combine, map(_moments, blocks), _moments(np.empty((0, width))))
-    a, b = np.nonzero(np.triu(total["n"], 1))
-    yield pa.record_batch(
-        {"a": pa.array(a + 1, pa.int32()), "b": pa.array(b + 1, pa.int32())}
-        | {name: total[name][a, b] for name in _MATRICES}
-        | {f"{name}_b": total[name][b, a] for name in _ONE_SIDED}
-    )
+def _runs(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[tuple[int, int], np.ndarray]]:
+    """Each run of rows that belong to the same two tiles, as a matrix."""
+    for batch in filter(len, batches):
+        tiles = np.column_stack([batch["first"], batch["second"]])
+        cuts = [0, *np.flatnonzero((tiles[1:] != tiles[:-1]).any(axis=1)) + 1, len(batch)]
+        for start, stop in zip(cuts, cuts[1:]):
+            values = batch["components"][start:stop].flatten().to_numpy(zero_copy_only=False)
+            yield tuple(tiles[start]), values.reshape(stop - start, -1)
+
+
+def _fold_partition(tile: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for (first, second), runs in groupby(_runs(batches), key=itemgetter(0)):
+        total = reduce(_combine, (_moments(rows) for _, rows in runs))
+        a, b = np.nonzero(np.triu(total["n"], 1) if first == second else total["n"][:tile, tile:])
+        numbers = {"a": pa.array(first * tile + a + 1, pa.int32()), "b": pa.array(second * tile + b + 1, pa.int32())}
+        b = b if first == second else tile + b
+        yield pa.record_batch(
+            numbers
+            | {name: total[name][a, b] for name in _MATRICES}
+            | {f"{name}_b": total[name][b, a] for name in _ONE_SIDED}
+        )
 
 
 def _moments(rows: np.ndarray) -> Moments:

@@ -10,7 +10,7 @@ import pytest
 
 from gridloom.analytics.generation import approx_running_plants, simplify_generation_series
 from gridloom.analytics.prices import approx_price_quantiles
-from gridloom.analytics.scenarios import representative_scenarios
+from gridloom.analytics.scenarios import representative_scenarios, scenario_distances, scenario_price_pivot
 from gridloom.common_sql import WITH_CASE
 from gridloom.models.congestion import predict_line_congestion
 from gridloom.models.demand import cluster_demand_profiles, forecast_bus_demand
@@ -106,6 +106,22 @@ def test_representatives_match_a_plain_greedy_choice(on_every_case):
     on_every_case(check)
 
 
+def test_thousands_of_scenarios_are_compared(spark, tmp_path):
+    count = 2001
+    rows = [dict(hidro=f"S{n:04}", id=1, time_block=block, cmgbar=n + block * 1.0) for n in range(count) for block in (1, 2)]
+    folder = write_case(tmp_path, bus_results=rows)
+    pivot = [(1, block, [n + block * 1.0 for n in range(count)], count) for block in (1, 2)]
+    assert_same_rows(scenario_price_pivot(spark, folder), pivot)
+
+    gap = "int(substring(hydro_b, 2)) - int(substring(hydro_a, 2))"
+    right = f"n_points = 2 AND rms_difference = {gap} AND max_difference = {gap} AND abs(correlation - 1) < 1e-9"
+    tally = scenario_distances(spark, folder).selectExpr("count(*)", f"count_if({right})").first()
+    assert tuple(tally) == (count * (count - 1) // 2,) * 2
+
+    chosen = representative_scenarios(spark, folder).select("representative", "weight").distinct()
+    assert_same_rows(chosen, [(name, 667 / count) for name in ("S0333", "S1000", "S1667")])
+
+
 def assert_settled_clusters(rows, vectors, k):
     assert {row.id for row in rows} == set(vectors)
     clusters = range(min(k, len({tuple(vector) for vector in vectors.values()})))
@@ -131,10 +147,10 @@ def test_every_demand_profile_is_nearest_to_its_own_cluster(on_every_case):
     on_every_case(check)
 
 
-def test_clusters_settle_from_a_tiny_sample_and_ignore_partitioning(spark):
+def test_clusters_settle_and_ignore_partitioning(spark):
     blobs = np.random.default_rng(1).normal(size=(60, 2)) + 6 * (np.arange(60) % 3)[:, None]
     points = spark.createDataFrame(list(enumerate(blobs.tolist())), "id BIGINT, v ARRAY<DOUBLE>")
-    runs = [kmeans(points.repartition(n), "v", 3, seed_sample=3).collect() for n in (1, 5)]
+    runs = [kmeans(points.repartition(n), "v", 3).collect() for n in (1, 5)]
     assert_settled_clusters(runs[0], dict(enumerate(blobs)), 3)
     assert_same_rows(*runs)
 

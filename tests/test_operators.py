@@ -149,11 +149,12 @@ def test_name_suggestions_match_brute_force(on_every_case):
     on_every_case(check)
 
 
-def test_pairwise_statistics_keep_their_precision_across_batches_with_a_large_mean(configured):
+@pytest.mark.parametrize("tile", [1, 3, 64])
+def test_pairwise_statistics_keep_their_precision_across_batches_with_a_large_mean(configured, tile):
     spark = configured({"spark.sql.execution.arrow.maxRecordsPerBatch": "7"})
     values = np.random.default_rng(2).normal(size=(100, 2)).cumsum(axis=0).round(2) + 1e6
     vectors = spark.createDataFrame(values.tolist(), "a DOUBLE, b DOUBLE").selectExpr("array(a, b, 0.1D, NULL) AS v")
-    found = {(row.a, row.b): row for row in pairwise_statistics(vectors, "v", 4).collect()}
+    found = {(row.a, row.b): row for row in pairwise_statistics(vectors, "v", 4, tile).collect()}
     assert set(found) == {(1, 2), (1, 3), (2, 3)}
     assert found[1, 2].correlation == pytest.approx(np.corrcoef(values.T)[0, 1], rel=1e-8)
     assert found[1, 3].correlation is None
