@@ -140,7 +140,7 @@ def price_map_cells(spark: SparkSession, source: CaseSource, cells_per_degree: i
 
 def coincident_peak_demand(spark: SparkSession, source: CaseSource) -> DataFrame:
     """Each bus's own peak demand in a scenario, and its share of the block in which the whole system peaks."""
-    demands = current_series(open_case(spark, source), BUS, "dembarp").where("dembarp IS NOT NULL")
+    demands = current_results(open_case(spark, source), BUS, "dembarp").where("dembarp IS NOT NULL")
     # Totals are compared at four decimals so that the order of summation cannot decide a tie.
     peaks = (
         demands.groupBy("hydro", "time")
@@ -148,12 +148,13 @@ def coincident_peak_demand(spark: SparkSession, source: CaseSource) -> DataFrame
         .groupBy("hydro")
         .agg(F.expr("min(struct(-total, time)).time AS system_peak_time"), F.expr("max(total) AS system_peak"))
     )
-    series = demands.groupBy("id", "hydro").agg(F.expr("collect_list(struct(-dembarp AS negated, time)) AS points"))
     return (
-        skew_safe_join(series, peaks, ["hydro"])
-        .withColumn("own", F.array_min("points"))
-        .withColumn("peak_place", F.expr("int(array_position(points.time, system_peak_time)) - 1"))
-        .withColumn("demand_at_peak", F.expr("-get(points, peak_place).negated"))
+        skew_safe_join(demands, peaks, ["hydro"])
+        .groupBy("id", "hydro", "system_peak_time", "system_peak")
+        .agg(
+            F.expr("min(struct(-dembarp AS negated, time)) AS own"),
+            F.expr("max(dembarp) FILTER (WHERE time = system_peak_time) AS demand_at_peak"),
+        )
         .selectExpr(
             "hydro",
             "id",
