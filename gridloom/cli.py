@@ -28,7 +28,7 @@ from gridloom.plans import (
 from gridloom.session import build_session
 from gridloom.sources import inspection, loaders
 from gridloom.sources.case import CaseSource, open_case
-from gridloom.sources.lines import read_case_folders
+from gridloom.sources.lines import scan_case_folders
 from gridloom.streaming import follow
 
 _CONVERSIONS = (documents, relational, json_lines, series, ingest, case_folders, maintenance, topology, loaders)
@@ -97,7 +97,7 @@ def run(spark: SparkSession, options: argparse.Namespace) -> None:
     if "quarantine" in arguments:
         source = open_case(spark, source, encoding, arguments.pop("quarantine"))
     elif encoding.upper() != "UTF-8":
-        source = read_case_folders(spark, source, encoding=encoding)
+        source = scan_case_folders(spark, source, encoding=encoding)
     rows = job(spark, source, **arguments)
     if save:
         rows.write.parquet(save)

@@ -11,7 +11,7 @@ from gridloom.operators.joins import skew_safe_join
 from gridloom.operators.ordering import with_row_number
 from gridloom.session import concurrently
 from gridloom.sources.case import Case
-from gridloom.sources.layouts import BUS, LINE_RESULTS
+from gridloom.sources.layouts import BUS, LINE
 from gridloom.storage import materialize_measuring
 
 # Up to this many scenarios are numbered in memory and broadcast; more are numbered and joined as a table.
@@ -19,7 +19,7 @@ FEW_SCENARIOS = 10_000
 
 
 def _scenario_labels(case: Case) -> DataFrame:
-    labelled = case.results(BUS).where("hidro IS NOT NULL")
+    labelled = case.tallies(BUS).where("hydro IS NOT NULL")
     return labelled.groupBy(*case.scope, "hydro").agg(F.expr("min(row_no) AS first_row_no"))
 
 
@@ -61,7 +61,7 @@ def number_scenarios(case: Case, few: int = FEW_SCENARIOS) -> Scenarios:
 
 def last_block(case: Case) -> int | None:
     """The largest block in one case's line results, if they name any."""
-    return case.table(LINE_RESULTS).selectExpr("max(time)").first()[0]
+    return case.tallies(LINE).selectExpr("max(time)").first()[0]
 
 
 def time_horizon(case: Case) -> int:
@@ -110,7 +110,7 @@ def axes_of(case: Case) -> Axes:
     """Measure the axes of a case, or of each case if it holds many."""
     if not case.scope:
         return CaseAxes(*concurrently(case.spark, lambda measure: measure(case), [number_scenarios, time_horizon]))
-    horizons = case.table(LINE_RESULTS).groupBy(*case.scope).agg(F.expr("max(time) AS last_block"))
+    horizons = case.tallies(LINE).groupBy(*case.scope).agg(F.expr("max(time) AS last_block"))
     number = f"row_number() OVER (PARTITION BY {', '.join(case.scope)} ORDER BY first_row_no)"
     scenarios = (
         _scenario_labels(case)

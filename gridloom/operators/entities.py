@@ -21,9 +21,9 @@ PUBLISHED_PLANT_TYPE = "otros"
 def entity_index(case: Case, kind: Kind) -> DataFrame:
     """Each distinct id, name and bus links in a kind's results, with its `first_row_no` and `n_rows`."""
     return (
-        case.results(kind)
+        case.tallies(kind)
         .groupBy(*case.scope, "id", "name", *kind.links)
-        .agg(F.expr("min(row_no) AS first_row_no"), F.expr("count(*) AS n_rows"))
+        .agg(F.expr("min(row_no) AS first_row_no"), F.expr("sum(n_rows) AS n_rows"))
     )
 
 
@@ -51,7 +51,7 @@ def line_entries(case: Case) -> DataFrame:
 
 def reported_line_entries(case: Case) -> DataFrame:
     """The line catalogue's rows that have an id and whose name occurs in the results."""
-    reported = case.results(LINE).select(*case.scope, "name").distinct()
+    reported = case.tallies(LINE).select(*case.scope, "name").distinct()
     return skew_safe_join(line_entries(case).where("id IS NOT NULL"), reported, [*case.scope, "name"], "left_semi")
 
 

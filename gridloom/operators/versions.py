@@ -58,8 +58,10 @@ def has_hot_group(rows: DataFrame, keys: Sequence[str]) -> bool:
 
 
 def has_hot_entity(case: Case, kind: Kind) -> bool:
-    """`has_hot_group` for the entities of one of a case's result tables."""
-    return has_hot_group(case.table(kind.results).where("id IS NOT NULL"), ["id", *case.scope])
+    """`has_hot_group` for the entities of one of a case's result tables, which is probed once per case."""
+    if kind not in case.hot_kinds:
+        case.hot_kinds[kind] = has_hot_group(case.table(kind.results).where("id IS NOT NULL"), ["id", *case.scope])
+    return case.hot_kinds[kind]
 
 
 def latest_in_groups(

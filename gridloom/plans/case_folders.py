@@ -7,14 +7,14 @@ from pyspark.sql import functions as F
 
 from gridloom.operators.axes import axes_of
 from gridloom.operators.joins import skew_safe_join, stack
-from gridloom.plans.documents import MANIFEST_PATH, SUMMARY_COLUMNS, TOPOLOGY_FOLDERS, case_documents, manifests
+from gridloom.plans.documents import MANIFEST_PATH, SUMMARY_COLUMNS, case_documents, folder_tree, manifests
 from gridloom.plans.relational import FACTS, fact_rows, main_measure
 from gridloom.session import concurrently
 from gridloom.sinks.files import write_files
-from gridloom.sinks.tables import BatchTable, replace_table
+from gridloom.sinks.tables import BatchTable, replace_keys, replace_table
 from gridloom.sources.case import Case
 from gridloom.sources.layouts import KINDS, LINE_INFO, Layout
-from gridloom.sources.lines import open_case_lines
+from gridloom.sources.lines import case_ids, open_case_lines
 from gridloom.sources.loaders import load_files
 from gridloom.sources.parsing import ParsedFiles
 from gridloom.storage import materialize_measuring, output_folder
@@ -36,57 +36,21 @@ def _many_cases(spark: SparkSession, loaded: dict[Layout, ParsedFiles], only: Da
     return Case(spark, table, _SCOPE)
 
 
-class ConvertedCases:
-    """The three fact tables and the quarantine that `convert_case_folders` keeps in a folder.
-
-    Each run appends its rows under a run number and then, as its last step, records which cases it covered.
-    A case's rows are those of the last run recorded for it. So converting a case again replaces just that
-    case, in all tables at once and even if it now has no rows, a stopped run changes nothing, and the number
-    of files does not grow with the number of cases.
-    """
-
-    def __init__(self, spark: SparkSession, folder: str, case_id_type: str = "STRING"):
-        columns = {"quarantine": _QUARANTINE_COLUMNS}
-        for fact in FACTS.values():
-            measures = ", ".join(f"{label} DOUBLE" for label in fact.measures)
-            columns[fact.name] = f"{fact.id_column} BIGINT, hydro STRING, time INT, {measures}"
-        key = f"case_id {case_id_type}, run INT"
-        self._spark = spark
-        self._tables = {name: BatchTable(spark, f"{folder}/{name}", f"{key}, {rest}") for name, rest in columns.items()}
-        self._runs = BatchTable(
-            spark, f"{folder}/runs", key, lambda runs: runs.groupBy("case_id").agg(F.expr("max(run) AS run"))
-        )
-
-    def replace(self, cases: DataFrame, tables: dict[str, DataFrame]) -> None:
-        """Make `tables` the rows of the given cases."""
-        run = max(table.next_batch_id() for table in (self._runs, *self._tables.values()))
-
-        def append(name: str) -> None:
-            self._tables[name].add(tables[name].withColumn("run", F.lit(run)), run)
-
-        concurrently(self._spark, append, tables)
-        self._runs.add(cases.withColumn("run", F.lit(run)), run)
-
-    def read(self, name: str) -> DataFrame:
-        """The current rows of bar_dynamic, cen_dynamic, lin_dynamic or quarantine."""
-        return skew_safe_join(self._tables[name].read(), self._runs.read(), ["case_id", "run"], "left_semi").drop("run")
-
-
 def convert_case_folders(spark: SparkSession, source: str | DataFrame, output_dir: str | None = None) -> DataFrame:
     """Turn case folders of raw CSV files into the three fact tables, setting bad files and lines aside.
 
-    A missing or refused file has no rows and stops nothing else. Returns the main measure of every stored
-    row; `ConvertedCases` reads the full tables.
+    A missing or refused file has no rows and stops nothing else; `skipped` lists such files by case. The tables,
+    and the `quarantine`, are plain Parquet, and converting a case again replaces just its rows, even if it now has
+    none. Returns the main measure of every stored row.
     """
     lines = open_case_lines(spark, source, [layout.file_name for layout in RELATIONAL_INPUTS])
     loaded = load_files(spark, lines, RELATIONAL_INPUTS)
-    cases = _many_cases(spark, loaded)
+    cases, folder = _many_cases(spark, loaded), output_folder(spark, output_dir)
     tables = {FACTS[kind].name: fact_rows(cases, kind).drop("row_no") for kind in KINDS}
     tables["quarantine"] = stack(files.refused for files in loaded.values())
-
-    stored = ConvertedCases(spark, output_folder(spark, output_dir), dict(lines.dtypes)["case_id"])
-    stored.replace(lines.select("case_id").distinct(), tables)
-    return stack(main_measure(stored.read(FACTS[kind].name), kind, "case_id") for kind in KINDS)
+    tables["skipped"] = _readiness(lines, loaded).where("size(unusable_files) > 0")
+    stored = concurrently(spark, lambda name: replace_keys(tables[name], case_ids(lines), folder, name), tables)
+    return stack(main_measure(table, kind, "case_id") for kind, table in zip(KINDS, stored))
 
 
 def _readiness(lines: DataFrame, loaded: dict[Layout, ParsedFiles]) -> DataFrame:
@@ -94,17 +58,17 @@ def _readiness(lines: DataFrame, loaded: dict[Layout, ParsedFiles]) -> DataFrame
     accepted = (files.accepted_cases.withColumn("usable", F.lit(layout.file_name)) for layout, files in loaded.items())
     needed = F.lit([layout.file_name for layout in loaded])
     return (
-        stack([lines.select("case_id").distinct(), *accepted])
+        stack([case_ids(lines), *accepted])
         .groupBy("case_id")
         .agg(F.array_except(needed, F.collect_set("usable")).alias("unusable_files"))
     )
 
 
-def _write_trees(cases: Case, case_ids: DataFrame, folder: str) -> DataFrame:
+def _write_trees(cases: Case, ids: DataFrame, folder: str) -> DataFrame:
+    cases.take_census()
     axes = axes_of(cases)
-    sizes = stack([case_ids, axes.scenarios]).groupBy("case_id").agg(F.expr("count(scenario) AS n_scenarios"))
-    empty_folders = case_ids.withColumn("path", F.explode(F.lit([f"{name}/" for name in TOPOLOGY_FOLDERS])))
-    files = stack([case_documents(cases, axes), manifests(sizes, _SCOPE), empty_folders.withColumn("text", F.lit(""))])
+    sizes = stack([ids, axes.scenarios]).groupBy("case_id").agg(F.expr("count(scenario) AS n_scenarios"))
+    files = stack([case_documents(cases, axes), manifests(sizes, _SCOPE), folder_tree(sizes, _SCOPE)])
     placed = files.selectExpr("* EXCEPT (path)", "path AS own_path", "concat('cases/', case_id, '/', path) AS path")
     written = write_files(placed, folder).where("n_records IS NOT NULL")
     return written.drop("path").withColumnRenamed("own_path", "path")
@@ -138,6 +102,6 @@ def export_case_folders(
     n_waves = min(ceil(n_ready / cases_per_wave), MAX_WAVES)
     ready = readiness.where("size(unusable_files) = 0").selectExpr("case_id", "xxhash64(case_id) AS draw")
     for wave in range(n_waves):
-        case_ids = ready.where(f"pmod(draw, {n_waves}) = {wave}").select("case_id")
-        finished.add(_write_trees(_many_cases(spark, loaded, case_ids), case_ids, folder))
+        ids = ready.where(f"pmod(draw, {n_waves}) = {wave}").select("case_id")
+        finished.add(_write_trees(_many_cases(spark, loaded, ids), ids, folder))
     return finished.read().select("case_id", *SUMMARY_COLUMNS)

@@ -7,13 +7,15 @@
 
 By default block n of a document is the n-th row of its series. Series with gaps are written with nulls
 and listed under `reports/`; with `strict`, they fail the job before any document is written. Documents
-are replaced one by one and never left half written, so a stopped export is simply run again.
+are replaced one by one and never left half written, so a stopped export is simply run again. Documents that
+an earlier export wrote and this one does not are moved to `superseded/`.
 """
 
 import logging
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from gridloom.errors import IncompleteSeriesError
 from gridloom.functions.arrays import one_to
@@ -27,11 +29,12 @@ from gridloom.operators.series import (
     series_records,
     with_document,
 )
-from gridloom.sinks.files import write_files
+from gridloom.session import concurrently
+from gridloom.sinks.files import supersede, write_files
 from gridloom.sinks.tables import replace_table
 from gridloom.sources.case import Case, CaseSource, open_case
-from gridloom.sources.layouts import BUS, LINE, PLANT, Kind
-from gridloom.storage import make_folder, materialize, output_folder
+from gridloom.sources.layouts import BUS, KINDS, LINE, PLANT, Kind
+from gridloom.storage import materialize, output_folder
 
 MANIFEST_PATH = "Scenarios/hydrologies.json"
 TOPOLOGY_FOLDERS = ("Topology/Electric", "Topology/Hydric")
@@ -55,6 +58,26 @@ def manifest(spark: SparkSession, n_scenarios: int) -> DataFrame:
     return manifests(spark.sql(f"SELECT {n_scenarios} AS n_scenarios"))
 
 
+def folder_tree(sizes: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
+    """The folders that readers expect even when they are empty, for each row of `sizes`, which has `n_scenarios`."""
+    of_scenario = ", ".join(f"concat('Scenarios/', n, '/{kind.folder}/')" for kind in KINDS)
+    topology = ", ".join(f"'{name}/'" for name in TOPOLOGY_FOLDERS)
+    paths = f"concat(array({topology}), flatten(transform(numbers, n -> array({of_scenario}))))"
+    numbered = sizes.withColumn("numbers", one_to("int(n_scenarios)"))
+    return numbered.selectExpr(*scope, f"explode({paths}) AS path", "'' AS text")
+
+
+def frame_of_tree(spark: SparkSession, n_scenarios: int) -> DataFrame:
+    """The manifest and the `folder_tree` of a single case."""
+    return stack([manifest(spark, n_scenarios), folder_tree(spark.sql(f"SELECT {n_scenarios} AS n_scenarios"))])
+
+
+def supersede_series(written: DataFrame, folder: str, kinds: Sequence[Kind]) -> None:
+    """Move aside the scenarios, entities and parts of these kinds that only an earlier export wrote."""
+    covered = F.expr("split_part(path, '/', 3)").isin([kind.folder for kind in kinds])
+    supersede(written, folder, covered, depths=(2, 4, 5))
+
+
 def case_documents(case: Case, axes: Axes, alignment: Alignment = Alignment.POSITION) -> DataFrame:
     """The `text` of every series document, with its `n_gaps` and the `SUMMARY_COLUMNS`."""
 
@@ -72,14 +95,15 @@ def case_documents(case: Case, axes: Axes, alignment: Alignment = Alignment.POSI
     return case.per_kind(documents).drop("kind")
 
 
-def _write_documents(documents: DataFrame, folder: str, report: str, strict: bool) -> DataFrame:
+def _write_documents(documents: DataFrame, kinds: Sequence[Kind], folder: str, report: str, strict: bool) -> DataFrame:
     if strict:
         documents = materialize(documents)
         if _report_gaps(documents, folder, report):
             raise IncompleteSeriesError(f"some series do not cover the horizon; see {folder}/reports/{report}")
-        return write_files(documents, folder)
     written = write_files(documents, folder)
-    if _report_gaps(written, folder, report):
+    steps = (lambda: supersede_series(written, folder, kinds), lambda: not strict and _report_gaps(written, folder, report))
+    _, has_gaps = concurrently(documents.sparkSession, lambda step: step(), steps)
+    if has_gaps:
         _log.warning("some series do not cover the horizon; see %s/reports/%s", folder, report)
     return written
 
@@ -91,7 +115,8 @@ def _report_gaps(documents: DataFrame, folder: str, report: str) -> bool:
 
 def _export_kind(case: Case, kind: Kind, output_dir: str | None, strict: bool, alignment: Alignment) -> DataFrame:
     documents = with_document(build_series(case, axes_of(case), kind, alignment), kind)
-    written = _write_documents(documents, output_folder(case.spark, output_dir), f"short_{kind.name}_series", strict)
+    folder = output_folder(case.spark, output_dir)
+    written = _write_documents(documents, [kind], folder, f"short_{kind.name}_series", strict)
     return series_records(written, kind, "path").selectExpr("path", "* EXCEPT (path)")
 
 
@@ -140,12 +165,11 @@ def export_case(
     Returns a row per file written, with its number of records and the count and maximum of its values.
     """
     case, folder = open_case(spark, source), output_folder(spark, output_dir)
+    case.take_census()
     axes = axes_of(case)
-    files = stack([case_documents(case, axes, alignment), manifest(spark, axes.scenarios.count)])
-    written = _write_documents(files, folder, "short_series", strict)
-    for name in TOPOLOGY_FOLDERS:
-        make_folder(spark, f"{folder}/{name}")
-    return written.select(*SUMMARY_COLUMNS)
+    files = stack([case_documents(case, axes, alignment), frame_of_tree(spark, axes.scenarios.count)])
+    written = _write_documents(files, KINDS, folder, "short_series", strict)
+    return written.where("n_records IS NOT NULL").select(*SUMMARY_COLUMNS)
 
 
 def write_scenario_manifest(spark: SparkSession, source: CaseSource, output_dir: str | None = None) -> DataFrame:

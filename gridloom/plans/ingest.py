@@ -8,7 +8,7 @@ from gridloom.session import concurrently
 from gridloom.sinks.tables import replace_table
 from gridloom.sources.case import CaseSource, open_case, to_stored
 from gridloom.sources.layouts import LAYOUTS, Layout
-from gridloom.storage import find, output_folder
+from gridloom.storage import find, output_folder, release
 
 
 def import_case(spark: SparkSession, source: CaseSource, output_dir: str | None = None) -> DataFrame:
@@ -23,6 +23,8 @@ def import_case(spark: SparkSession, source: CaseSource, output_dir: str | None
 
     def store(layout: Layout) -> DataFrame:
         stored = replace_table(to_stored(case.table(layout)), folder, f"{layout.table}.parquet")
+        if case is not source:
+            release(case.table(layout))
         return stored.selectExpr(f"'{layout.table}' AS table_name", "count(*) AS n_rows")
 
     return stack(concurrently(spark, store, LAYOUTS))

@@ -6,8 +6,8 @@
 
 Unlike the documents, these keep repeats, keep each row's own block number and are not cut at the horizon.
 An entity with very many rows is spread over several parts, written by different tasks. Existing output is
-refused unless `overwrite` is set; then parts are replaced in place, and any that the new export has no
-rows for are left empty.
+refused unless `overwrite` is set; then parts are replaced in place, and whatever only the earlier export
+wrote is moved to `superseded/`.
 """
 
 from collections.abc import Sequence
@@ -22,7 +22,7 @@ from gridloom.operators.entities import CONNECTED, PUBLISHED_PLANT_TYPE, entity_
 from gridloom.operators.joins import skew_safe_join, stack
 from gridloom.operators.series import document_path
 from gridloom.operators.versions import HOT_FACTOR, HOT_ROWS, earliest
-from gridloom.plans.documents import manifest
+from gridloom.plans.documents import frame_of_tree, manifest, supersede_series
 from gridloom.session import concurrently
 from gridloom.sinks.files import write_files
 from gridloom.sources.case import Case, CaseSource, open_case
@@ -35,6 +35,14 @@ ROWS_PER_PART = (20_000, HOT_ROWS)
 # Keys under which a record repeats its main measure, after the loaded columns and `name`.
 _VALUE_KEYS = {BUS: ("marginal_cost", "value"), PLANT: ("value",), LINE: ("flow", "value")}
 
+# How each figure of a folder's summary is taken within a part, and across its parts.
+_SUMMARY = {
+    "n_records": ("count(*)", "sum"),
+    "first_time": ("min(time)", "min"),
+    "last_time": ("max(time)", "max"),
+    "max_value": ("max(value)", "max"),
+}
+
 
 def _exported_entities(case: Case, kind: Kind) -> DataFrame:
     """The ids to export with their `n_rows`, and the attributes that all records of an id share."""
@@ -64,23 +72,41 @@ def _exported_rows(case: Case, kind: Kind, scenarios: Scenarios, rows_per_part:
     return skew_safe_join(numbered, entities, ["id"]).withColumn("part", F.expr(f"pmod(xxhash64(row_no), {n_parts})"))
 
 
-def _part_files(rows: DataFrame, kind: Kind) -> DataFrame:
-    """One piece of text per row, with the rows of each part adjacent and in file order."""
+def _part_files(rows: DataFrame, kind: Kind, summarised: bool) -> DataFrame:
+    """One piece of text per row, with the rows of each part adjacent and in file order, and if wanted their summary."""
     part = ["id", "scenario", "part"]
+    whole_part = f"PARTITION BY {', '.join(part)} ORDER BY row_no ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING"
+    summary = [f"{within} OVER ({whole_part}) AS {name}" for name, (within, _) in _SUMMARY.items() if summarised]
     record = json_text(f"struct({', '.join(_record_columns(kind))})")
     return (
         rows.repartition(*part)
+        .withColumn("value", F.col(kind.value))
+        .selectExpr("*", *summary)
         .sortWithinPartitions(*part, "row_no")
         .withColumns({"folder": document_path(kind), "record": record})
-        .selectExpr("concat(folder, '/part-', part, '.json') AS path", r"concat(record, '\n') AS text")
+        .selectExpr(
+            "concat(folder, '/part-', part, '.json') AS path", r"concat(record, '\n') AS text", *(_SUMMARY if summarised else ())
+        )
     )
 
 
-def _empty_stale_parts(spark: SparkSession, earlier_folders: Sequence[str], written: DataFrame, folder: str) -> None:
-    reader = spark.read.format("binaryFile").options(recursiveFileLookup=True, pathGlobFilter="part-*.json")
-    listed = reader.load(list(earlier_folders))
-    parts = listed.selectExpr("substring_index(path, '/', -5) AS path").where("startswith(path, 'Scenarios/')")
-    write_files(parts.join(written, "path", "left_anti").withColumn("text", F.lit("")), folder)
+def _export(
+    case: Case, kinds: Sequence[Kind], output_dir: str | None, overwrite: bool, rows_per_part: tuple[int, int]
+) -> tuple[list[DataFrame], DataFrame]:
+    """Each kind's exported rows, and the receipts. A whole case also gets its empty folders, and receipts with summaries."""
+    spark, is_whole = case.spark, len(kinds) == len(KINDS)
+    folder = output_folder(spark, output_dir)
+    earlier = [path for kind in kinds for path in find(spark, folder, f"Scenarios/*/{kind.folder}")]
+    if earlier and not overwrite:
+        raise OutputExistsError(f"{earlier[0]} exists; set overwrite to replace it")
+
+    scenarios = number_scenarios(case)
+    exported = concurrently(spark, lambda kind: _exported_rows(case, kind, scenarios, rows_per_part), kinds)
+    files = [_part_files(rows, kind, summarised=is_whole) for kind, rows in zip(kinds, exported)]
+    frame = (frame_of_tree if is_whole else manifest)(spark, scenarios.count)
+    written = write_files(stack([*files, frame.select("path", "text")]), folder)
+    supersede_series(written, folder, kinds)
+    return exported, written
 
 
 def export_json_lines(
@@ -91,19 +117,8 @@ def export_json_lines(
     rows_per_part: tuple[int, int] = ROWS_PER_PART,
 ) -> list[DataFrame]:
     """Write the given kinds and the manifest; returns each kind's records with their `scenario`."""
-    spark = case.spark
-    folder = output_folder(spark, output_dir)
-    earlier = [path for kind in kinds for path in find(spark, folder, f"Scenarios/*/{kind.folder}")]
-    if earlier and not overwrite:
-        raise OutputExistsError(f"{earlier[0]} exists; set overwrite to replace it")
-
-    scenarios = number_scenarios(case)
-    exported = concurrently(spark, lambda kind: (kind, _exported_rows(case, kind, scenarios, rows_per_part)), kinds)
-    files = [_part_files(rows, kind) for kind, rows in exported]
-    written = write_files(stack([*files, manifest(spark, scenarios.count).select("path", "text")]), folder)
-    if earlier:
-        _empty_stale_parts(spark, earlier, written, folder)
-    return [rows.selectExpr("scenario", *map(str.lower, _record_columns(kind))) for kind, rows in exported]
+    exported, _ = _export(case, kinds, output_dir, overwrite, rows_per_part)
+    return [rows.selectExpr("scenario", *map(str.lower, _record_columns(kind))) for kind, rows in zip(kinds, exported)]
 
 
 def export_wide_bus_jsonl(
@@ -131,14 +146,11 @@ def export_case_jsonl(
     spark: SparkSession, source: CaseSource, output_dir: str | None = None, overwrite: bool = False
 ) -> DataFrame:
     """Write a whole case as JSON Lines, and return a summary of each folder written."""
-    records = export_json_lines(open_case(spark, source), KINDS, output_dir, overwrite)
-    values = stack(
-        rows.selectExpr(f"'{kind.folder}' AS kind", "scenario", "id", "time", "value")
-        for kind, rows in zip(KINDS, records)
-    )
-    return values.groupBy("kind", "scenario", "id").agg(
-        F.expr("count(*) AS n_records"),
-        F.expr("min(time) AS first_time"),
-        F.expr("max(time) AS last_time"),
-        F.expr("max(value) AS max_value"),
+    _, written = _export(open_case(spark, source), KINDS, output_dir, overwrite, ROWS_PER_PART)
+    folder = (
+        "split_part(path, '/', 3) AS kind",
+        "int(split_part(path, '/', 2)) AS scenario",
+        "bigint(regexp_extract(path, '_(-?[0-9]+)', 1)) AS id",
     )
+    totals = (F.expr(f"{across}({name}) AS {name}") for name, (_, across) in _SUMMARY.items())
+    return written.where("n_records IS NOT NULL").groupBy(*map(F.expr, folder)).agg(*totals)

@@ -14,7 +14,7 @@ from gridloom.sinks.files import write_files
 from gridloom.sinks.tables import BatchTable, replace_table
 from gridloom.sources.case import CaseSource, clean_results, open_case
 from gridloom.sources.layouts import BUS, LINE, PLANT, PLANT_RESULTS
-from gridloom.storage import claim, exists, output_folder
+from gridloom.storage import claim, exists, literal, output_folder
 
 
 class PlantResultTable:
@@ -95,7 +95,8 @@ class LineResultTable:
 
     def read(self) -> DataFrame:
         """One row per scenario, line and block; `reloaded` marks the scenarios that have been replaced."""
-        return self._spark.read.schema(self._SCHEMA).parquet(f"{self._folder}/line_results").drop("scenario_key")
+        stored = self._spark.read.schema(self._SCHEMA).parquet(literal(f"{self._folder}/line_results"))
+        return stored.drop("scenario_key")
 
     @staticmethod
     def _keyed(rows: DataFrame, reloaded: bool) -> DataFrame:

@@ -10,7 +10,7 @@ from gridloom.operators.versions import current_series
 from gridloom.sinks.tables import replace_table
 from gridloom.sources.case import CaseSource, open_case
 from gridloom.sources.layouts import BUS, LINE, PLANT, Kind
-from gridloom.storage import output_folder
+from gridloom.storage import literal, output_folder
 
 
 def _require(series: DataFrame, kind: Kind, condition: str, complaint: str) -> DataFrame:
@@ -90,4 +90,4 @@ def collect_series(spark: SparkSession, source: CaseSource, output_dir: str | No
 def read_series(spark: SparkSession, folder: str, kind: Kind, scenario: str) -> DataFrame:
     """The lists of one kind and scenario that `collect_series` stored in `folder`, reading no other files."""
     wanted = (F.col("kind") == kind.name) & (F.col("scenario_key") == folder_key(F.lit(scenario.replace(" ", ""))))
-    return spark.read.parquet(f"{folder}/series").where(wanted).drop("kind", "scenario_key")
+    return spark.read.parquet(literal(f"{folder}/series")).where(wanted).drop("kind", "scenario_key")

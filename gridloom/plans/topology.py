@@ -8,13 +8,13 @@ from gridloom.operators.joins import skew_safe_join
 from gridloom.operators.versions import latest
 from gridloom.sources.case import CaseSource, open_case
 from gridloom.sources.layouts import PLANT_INFO
-from gridloom.storage import claim, materialize, output_folder
+from gridloom.storage import claim, literal, materialize, output_folder
 
 
 def _replace_json(rows: DataFrame, output_dir: str | None, name: str) -> DataFrame:
     path = claim(rows.sparkSession, f"{output_folder(rows.sparkSession, output_dir)}/Topology", name)
     rows.write.json(path, mode="overwrite", ignoreNullFields=False)
-    return rows.sparkSession.read.schema(rows.schema).json(path)
+    return rows.sparkSession.read.schema(rows.schema).json(literal(path))
 
 
 def export_electric_topology(spark: SparkSession, source: CaseSource, output_dir: str | None = None) -> DataFrame:

@@ -1,14 +1,17 @@
 """Text files with names taken from the data, which Spark's own writers cannot produce.
 
-Tasks write through pyarrow's file systems (a shared mount, HDFS, S3, GCS or Azure). Each file is written
-under a private name and renamed when it is complete, so readers never see half of one, and a task that is
-retried or runs twice just puts the same content in place again.
+Tasks write through pyarrow's file systems (a shared mount, HDFS, S3, GCS or Azure). Each file is written as a
+hidden draft beside its place and renamed when it is complete, so readers never see half of one. A draft's name
+follows from the file's, so a restart finishes the drafts of a killed run instead of leaving them behind.
 """
 
-from collections.abc import Iterable, Iterator
+import zlib
+from collections import deque
+from collections.abc import Iterable, Iterator, Sequence
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import suppress
 from functools import lru_cache, partial
-from itertools import groupby
+from itertools import chain, groupby, islice
 from operator import itemgetter
 from urllib.parse import quote
 from uuid import uuid4
@@ -17,33 +20,54 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyarrow import fs
-from pyspark.sql import DataFrame
+from pyspark import TaskContext
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from gridloom.session import with_setting
-from gridloom.storage import full_uri, materialize
+from gridloom.session import task_count, with_setting
+from gridloom.sinks.tables import replace_table
+from gridloom.storage import claim, exists, full_uri, literal, materialize, materialize_measuring
 
 # Hadoop schemes that pyarrow knows under another name.
 _ARROW_SCHEMES = {"s3a": "s3", "s3n": "s3"}
+_WRITES_IN_FLIGHT = 16
 
 
-def write_files(pieces: DataFrame, root: str) -> DataFrame:
+def write_files(pieces: DataFrame, root: str, writes_in_flight: int | None = None) -> DataFrame:
     """Write each row's `text` to its `path` below `root`, replacing a file that is already there.
 
     A file may be made of many rows if they are adjacent in one partition; it is streamed, not held in
-    memory. A path that ends in a slash is an empty folder. Returns a receipt for every path written: its
-    first row, without the text.
+    memory. A path that ends in a slash is an empty folder. A task overlaps up to `writes_in_flight` files, by
+    default only on remote stores. Returns a receipt for every path written: its first row, without the text.
     """
     uri = full_uri(pieces.sparkSession, root)
-    filesystem, folder = _open_filesystem(uri)
-    staging = f"{folder}/.staging-{uuid4().hex}"
-    filesystem.create_dir(staging)
-    try:
-        # Small batches keep little text in memory and let a task write while Spark prepares the next one.
-        with with_setting(pieces.sparkSession, "spark.sql.execution.arrow.maxBytesPerBatch", "2m"):
-            return materialize(pieces.mapInArrow(partial(_write_partition, uri, staging), pieces.drop("text").schema))
-    finally:
-        with suppress(OSError):
-            filesystem.delete_dir(staging)
+    write = partial(_write_partition, uri, writes_in_flight or (1 if uri.startswith("file:") else _WRITES_IN_FLIGHT))
+    # Small batches keep little text in memory and let a task write while Spark prepares the next one.
+    with with_setting(pieces.sparkSession, "spark.sql.execution.arrow.maxBytesPerBatch", "2m"):
+        return materialize(pieces.mapInArrow(write, pieces.drop("text").schema))
+
+
+def supersede(written: DataFrame, root: str, covered: Column, depths: Sequence[int]) -> None:
+    """Record the `written` paths in `reports/files`, and clear the tree of those that only earlier runs wrote.
+
+    `covered` says which recorded paths this run answers for. Nothing is deleted: they move to a new folder under
+    `superseded/`, as whole folders of the given `depths` where these hold nothing else. A file without a receipt
+    is never touched.
+    """
+    spark, paths = written.sparkSession, written.select("path")
+    receipts = claim(spark, f"{root}/reports", "files")
+    if exists(spark, receipts):
+        earlier = spark.read.schema(paths.schema).parquet(literal(receipts)).join(paths, "path", "left_anti")
+        earlier, n_stale = materialize_measuring(earlier.withColumn("is_stale", covered), "count_if(is_stale)")
+        move = partial(_move_aside, full_uri(spark, root), f"superseded/{uuid4().hex}")
+        for depth in depths if n_stale else ():
+            unit = F.substring_index("path", "/", depth).alias("unit")
+            checksum = F.expr("sum(if(endswith(path, '/'), 0, crc32(path))) AS checksum")
+            units = earlier.where("is_stale").groupBy(unit).agg(checksum)
+            units = units.join(paths.select(unit).distinct(), "unit", "left_anti").repartition(task_count(spark), "unit")
+            units.mapInArrow(move, units.schema).write.format("noop").mode("append").save()
+        paths = paths.union(earlier.where("NOT is_stale").select("path"))
+    replace_table(paths, f"{root}/reports", "files")
 
 
 def _open_filesystem(uri: str) -> tuple[fs.FileSystem, str]:
@@ -53,24 +77,57 @@ def _open_filesystem(uri: str) -> tuple[fs.FileSystem, str]:
     return fs.FileSystem.from_uri(f"{_ARROW_SCHEMES.get(scheme, scheme)}:{quote(location, safe='/:@')}")
 
 
-def _write_partition(uri: str, staging: str, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _move_aside(uri: str, shelf: str, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Move each file or folder whose content is exactly that of its receipts, as the checksum of the names shows."""
+    filesystem, folder = _open_filesystem(uri)
+    for batch in batches:
+        for unit, checksum in zip(*batch.to_pydict().values()):
+            entries = [filesystem.get_file_info(f"{folder}/{unit}")]
+            if entries[0].type == fs.FileType.Directory and filesystem.type_name in ("local", "hdfs"):
+                entries = filesystem.get_file_info(fs.FileSelector(f"{folder}/{unit}", recursive=True))
+            elif not entries[0].is_file:
+                continue
+            if checksum == sum(zlib.crc32(entry.path[len(folder) + 1 :].encode()) for entry in entries if entry.is_file):
+                target = f"{folder}/{shelf}/{unit}".rstrip("/")
+                filesystem.create_dir(target.rpartition("/")[0])
+                filesystem.move(f"{folder}/{unit}", target)
+        yield batch
+
+
+def _put(filesystem: fs.FileSystem, parent: str, name: str, attempt: int, contents: Iterable[pa.Buffer]) -> None:
+    """Write one file. Attempts at a task may overlap, so each has its own draft and clears those of the earlier ones."""
+    *abandoned, draft = (f"{parent}/.{name}.draft{number}" for number in range(attempt + 1))
+    with filesystem.open_output_stream(draft, compression=None) as stream:
+        for content in contents:
+            stream.write(content)
+    filesystem.move(draft, f"{parent}/{name}")
+    for path in abandoned:
+        with suppress(FileNotFoundError):
+            filesystem.delete_file(path)
+
+
+def _write_partition(uri: str, at_once: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     filesystem, folder = _open_filesystem(uri)
-    make_folder = lru_cache(maxsize=1024)(filesystem.create_dir)
-    workspace = f"{staging}/{uuid4().hex}"
-    receipts: list[pa.RecordBatch] = []
-    for path, chunks in groupby(_chunks(batches, receipts), key=itemgetter(0)):
-        if ".." in path.split("/"):
-            raise ValueError(f"{path} leaves the output folder")
-        parent, _, name = f"{folder}/{path}".rpartition("/")
-        make_folder(parent)
-        if name:
-            make_folder(workspace)
-            with filesystem.open_output_stream(f"{workspace}/draft", compression=None) as stream:
-                for _, content in chunks:
-                    stream.write(content)
-            filesystem.move(f"{workspace}/draft", f"{parent}/{name}")
-        yield from receipts
-        receipts.clear()
+    make_folder, attempt = lru_cache(maxsize=1024)(filesystem.create_dir), TaskContext.get().attemptNumber()
+    receipts, in_flight = [], deque()
+    with ThreadPoolExecutor(at_once) as pool:
+        for path, chunks in groupby(_chunks(batches, receipts), key=itemgetter(0)):
+            if ".." in path.split("/"):
+                raise ValueError(f"{path} leaves the output folder")
+            parent, _, name = f"{folder}/{path}".rpartition("/")
+            make_folder(parent)
+            contents = map(itemgetter(1), chunks)
+            head = list(islice(contents, 2))
+            if name and at_once > 1 and len(head) == 1:
+                in_flight.append(pool.submit(_put, filesystem, parent, name, attempt, head))
+            elif name:
+                _put(filesystem, parent, name, attempt, chain(head, contents))
+            if len(in_flight) >= at_once:
+                in_flight.popleft().result()
+            yield from receipts
+            receipts.clear()
+        for write in in_flight:
+            write.result()
 
 
 def _chunks(batches: Iterable[pa.RecordBatch], receipts: list[pa.RecordBatch]) -> Iterator[tuple[str, pa.Buffer]]:

@@ -1,20 +1,76 @@
-"""Parquet tables that are replaced whole or grow batch by batch."""
+"""Parquet tables that are replaced whole or bucket by bucket, or that grow batch by batch."""
 
 from collections.abc import Callable, Sequence
 from typing import NamedTuple
 from uuid import uuid4
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from gridloom.storage import claim, find
+from gridloom.operators.joins import skew_safe_join
+from gridloom.session import task_count, with_setting
+from gridloom.storage import claim, exists, find, literal
+
+# Part of the layout on disk: tables that were written with another number cannot be updated.
+N_BUCKETS = 32
+_MARK_SUCCESS = "mapreduce.fileoutputcommitter.marksuccessfuljobs"
 
 
 def replace_table(rows: DataFrame, folder: str, name: str, partition_by: Sequence[str] = ()) -> DataFrame:
     """Store `rows` as the table `name` inside `folder`, replacing an earlier run's, and return what is stored."""
     path = claim(rows.sparkSession, folder, name)
     rows.write.parquet(path, mode="overwrite", partitionBy=list(partition_by) or None)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path).select(*rows.columns)
+    return rows.sparkSession.read.schema(rows.schema).parquet(literal(path)).to(rows.schema.toNullable())
+
+
+def _bucket(keys: Sequence[str]) -> Column:
+    return F.pmod(F.xxhash64(*keys), F.lit(N_BUCKETS)).cast("int").alias("bucket")
+
+
+def _bucket_writer(rows: DataFrame, keys: Sequence[str]) -> DataFrameWriter:
+    """Writes a folder per bucket of the keys, sorted by them. A large bucket is spread over tasks, whatever its keys."""
+    bucketed = rows.select("*", _bucket(keys)).hint("rebalance", "bucket")
+    return bucketed.sortWithinPartitions("bucket", *keys, rows.columns[0]).write.partitionBy("bucket")
+
+
+def replace_keys(rows: DataFrame, keys: DataFrame, folder: str, name: str) -> DataFrame:
+    """Make `rows` all that the table `name` holds for the `keys`, and return the whole table.
+
+    It is plain Parquet, partitioned by a `bucket` of the key, and only the keys' buckets are rewritten. Their new
+    content first goes to a journal, so that the next run can finish what a stopped one began and other keys' rows
+    are never lost.
+    """
+    spark, path = rows.sparkSession, claim(rows.sparkSession, folder, name)
+
+    def read(location: str) -> DataFrame:
+        return spark.read.schema(rows.select("*", _bucket(keys.columns)).schema).parquet(literal(location))
+
+    def apply_journal() -> None:
+        entries = spark.read.parquet(literal(journal))
+        content = entries.where("is_row").select(*rows.columns)
+        _bucket_writer(content, keys.columns).option("partitionOverwriteMode", "dynamic").parquet(path, mode="overwrite")
+        for bucket, has_rows in entries.groupBy("bucket").agg(F.max("is_row")).collect():
+            if not has_rows:
+                content.limit(0).write.parquet(f"{path}/bucket={bucket}", mode="overwrite")
+        spark.createDataFrame([], entries.schema).limit(0).write.option(_MARK_SUCCESS, "false").parquet(journal, "overwrite")
+
+    if not find(spark, path, "bucket=*"):
+        _bucket_writer(rows, keys.columns).parquet(path, mode="overwrite")
+        if not find(spark, path, "bucket=*"):
+            rows.limit(0).write.parquet(f"{path}/bucket=0")
+        return read(path).drop("bucket")
+
+    journal = claim(spark, f"{folder}/journal", name)
+    if exists(spark, f"{journal}/_SUCCESS"):
+        apply_journal()
+    touched = keys.select(_bucket(keys.columns)).distinct()
+    neighbours = read(path).where(F.col("bucket").isin([bucket for (bucket,) in touched.collect()]))
+    content = skew_safe_join(neighbours, keys, keys.columns, "left_anti").unionByName(rows.select("*", _bucket(keys.columns)))
+    entries = content.withColumn("is_row", F.lit(True)).unionByName(touched, allowMissingColumns=True)
+    entries.write.option(_MARK_SUCCESS, "true").parquet(journal, mode="overwrite")
+    apply_journal()
+    return read(path).drop("bucket")
 
 
 class _Commit(NamedTuple):
@@ -32,12 +88,6 @@ def _next_id(commits: Sequence[_Commit]) -> int:
     return max((commit.batch_id + 1 for commit in commits), default=0)
 
 
-def _live(commits: Sequence[_Commit]) -> list[_Commit]:
-    """The newest snapshot and the batches after it."""
-    newest = max((commit for commit in commits if commit.is_snapshot), default=None)
-    return sorted(commit for commit in commits if newest is None or commit >= newest)
-
-
 class BatchTable:
     """A table to which one writer adds numbered batches, each exactly once and all or nothing.
 
@@ -73,15 +123,14 @@ class BatchTable:
         Replaying a committed `batch_id` stores nothing. The rows are still computed, because a stateful
         stream only advances its state when its batch is consumed.
         """
-        commits = self._commits()
-        batch_id = _next_id(commits) if batch_id is None else batch_id
-        if batch_id < _next_id(commits):
+        live = self._commits()
+        batch_id = _next_id(live) if batch_id is None else batch_id
+        if batch_id < _next_id(live):
             rows.write.format("noop").mode("append").save()
-            return self._scan([commit for commit in commits if commit.batch_id == batch_id and not commit.is_snapshot])
+            return self._scan(self._batch_folders(batch_id))
         batch = self._commit(rows, "batch", batch_id)
-        live = _live([*commits, batch])
-        if self._merge and len(live) > self._snapshot_every:
-            self._commit(self._merge(self._scan(live)), "snapshot", batch_id)
+        if self._merge and len(live) >= self._snapshot_every:
+            self._commit(self._merge(self._scan([*(commit.path for commit in live), batch])), "snapshot", batch_id)
         return self._scan([batch])
 
     def read(self) -> DataFrame:
@@ -91,18 +140,51 @@ class BatchTable:
 
     def unmerged(self, before: int | None = None) -> DataFrame:
         """The stored rows that `merge` would be given, optionally as they were before a batch."""
-        return self._scan(_live([commit for commit in self._commits() if before is None or commit.batch_id < before]))
+        return self._scan([commit.path for commit in self._commits(before)])
+
+    def _writer(self, rows: DataFrame) -> DataFrameWriter:
+        return rows.write
 
-    def _commit(self, rows: DataFrame, form: str, batch_id: int) -> _Commit:
+    def _commit(self, rows: DataFrame, form: str, batch_id: int) -> str:
         path = f"{self._path}/{form}-{batch_id:08d}-{uuid4().hex}"
-        rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true").parquet(path)
-        return _Commit.at(path)
+        self._writer(rows).option(_MARK_SUCCESS, "true").parquet(path)
+        return path
+
+    def _commits(self, before: int | None = None) -> list[_Commit]:
+        """The newest snapshot and the batches after it. Older folders are not looked into."""
+        live = []
+        for commit in sorted(map(_Commit.at, find(self._spark, self._path, "{batch,snapshot}-*-*")), reverse=True):
+            if (before is None or commit.batch_id < before) and exists(self._spark, f"{commit.path}/_SUCCESS"):
+                live.append(commit)
+                if commit.is_snapshot:
+                    break
+        return live
+
+    def _batch_folders(self, batch_id: int) -> list[str]:
+        markers = find(self._spark, self._path, f"batch-{batch_id:08d}-*/_SUCCESS")
+        return [marker.removesuffix("/_SUCCESS") for marker in markers]
+
+    def _scan(self, folders: Sequence[str]) -> DataFrame:
+        if not folders:
+            return self._spark.createDataFrame([], self._schema).limit(0)
+        with with_setting(self._spark, "spark.sql.sources.parallelPartitionDiscovery.parallelism", task_count(self._spark)):
+            return self._spark.read.schema(self._schema).parquet(*map(literal, folders), recursiveFileLookup=True)
 
-    def _commits(self) -> list[_Commit]:
-        markers = find(self._spark, self._path, "{batch,snapshot}-*-*/_SUCCESS")
-        return [_Commit.at(marker.removesuffix("/_SUCCESS")) for marker in markers]
 
-    def _scan(self, commits: Sequence[_Commit]) -> DataFrame:
-        if not commits:
-            return self._spark.createDataFrame([], self._schema).limit(0)
-        return self._spark.read.schema(self._schema).parquet(*(commit.path for commit in commits))
+class BucketedBatchTable(BatchTable):
+    """A `BatchTable` whose batches have a folder per bucket of `keys`, for looking up what a new batch may meet."""
+
+    def __init__(
+        self, spark: SparkSession, path: str, schema: StructType, keys: Sequence[str], merge: Callable[[DataFrame], DataFrame]
+    ):
+        super().__init__(spark, path, schema, merge)
+        self._keys = keys
+
+    def history_of(self, batch_id: int) -> DataFrame:
+        """The rows from before a committed batch that lie in its buckets. No other files are opened."""
+        own = (path for folder in self._batch_folders(batch_id) for path in find(self._spark, folder, "bucket=*"))
+        buckets = "bucket={" + ",".join(path.rpartition("=")[2] for path in own) + "}"
+        return self._scan([path for commit in self._commits(batch_id) for path in find(self._spark, commit.path, buckets)])
+
+    def _writer(self, rows: DataFrame) -> DataFrameWriter:
+        return _bucket_writer(rows, self._keys)

@@ -4,17 +4,19 @@ from collections.abc import Callable, Sequence
 from threading import Lock
 
 from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from gridloom.errors import InputError
+from gridloom.functions.cells import split_cells
 from gridloom.functions.numbers import finite, parse_decimal_comma
 from gridloom.functions.text import without_spaces
 from gridloom.operators.joins import stack
 from gridloom.session import concurrently
 from gridloom.sinks.tables import replace_table
 from gridloom.sources.layouts import KINDS, LAYOUTS, Field, Kind, Layout
-from gridloom.sources.lines import read_file_lines
+from gridloom.sources.lines import scan_file
 from gridloom.sources.parsing import BLANK_LINE, parse_files
-from gridloom.storage import exists
+from gridloom.storage import exists, literal, materialize
 
 # Columns that a Parquet table stores under another name.
 _STORED_AS = {"time": "time_block"}
@@ -33,6 +35,8 @@ class Case:
         self._open_table = open_table
         self._tables: dict[Layout, DataFrame] = {}
         self._opening = {layout: Lock() for layout in LAYOUTS}
+        self._census: dict[Kind, DataFrame] = {}
+        self.hot_kinds: dict[Kind, bool] = {}
 
     def table(self, layout: Layout) -> DataFrame:
         """A table as delivered: its cells are not cleaned, and decimal-comma numbers may still be text.
@@ -49,14 +53,32 @@ class Case:
         table = self.table(layout)
         return table.withColumns({name: without_spaces(name) for name in layout.unspaced} | _measures(table, layout))
 
-    def labelled(self, layout: Layout) -> DataFrame:
-        """The loaded columns of a cleaned table, under their published spelling."""
-        return self.cleaned(layout).selectExpr(*(f"{field.name} AS `{field.label}`" for field in layout.loaded_fields))
+    def labelled(self, layout: Layout, further: bool = False) -> DataFrame:
+        """The loaded columns of a cleaned table under their published spelling, and on request a dimension's `further` ones."""
+        table = self.cleaned(layout)
+        loaded = (f"{field.name} AS `{field.label}`" for field in layout.loaded_fields)
+        return table.selectExpr(*loaded, *(_further_columns(table, layout) if further else ()))
 
     def results(self, kind: Kind) -> DataFrame:
         """One of the result tables after `clean_results`."""
         return clean_results(self.table(kind.results), kind)
 
+    def tallies(self, kind: Kind) -> DataFrame:
+        """Results by scenario, id, name and buses, with the first `row_no`, last `time` and `n_rows` of each tally.
+
+        A combination may have many tallies; until `take_census`, every result row is one.
+        """
+        return self._census[kind] if kind in self._census else self.results(kind).withColumn("n_rows", F.expr("1L"))
+
+    def take_census(self) -> None:
+        """Condense the `tallies` in one scan per result table, for a job that needs several axes and indexes of each."""
+
+        def condensed(kind: Kind) -> DataFrame:
+            totals = map(F.expr, ("min(row_no) AS row_no", "max(time) AS time", "sum(n_rows) AS n_rows"))
+            return materialize(self.tallies(kind).groupBy(*self.scope, "id", "hydro", "name", *kind.links).agg(*totals))
+
+        self._census = self._census or dict(zip(KINDS, concurrently(self.spark, condensed, KINDS)))
+
     def per_kind(self, build: Callable[[Kind], DataFrame]) -> DataFrame:
         """The rows that `build` gives for buses, plants and lines, stacked under a leading `kind` column."""
         tables = concurrently(self.spark, lambda kind: build(kind).selectExpr(f"'{kind.name}' AS kind", "*"), KINDS)
@@ -87,7 +109,7 @@ def open_case(
     def table(layout: Layout) -> DataFrame:
         parquet = f"{source}/{layout.table}.parquet"
         if exists(spark, parquet):
-            return from_stored(spark.read.parquet(parquet), layout)
+            return from_stored(spark.read.parquet(literal(parquet)), layout)
         if exists(spark, f"{source}/{layout.file_name}"):
             return _read_csv(spark, source, layout, encoding, quarantine_dir)
         raise InputError(f"{source} has neither {layout.table}.parquet nor {layout.file_name}")
@@ -108,10 +130,11 @@ def stored_schema(layout: Layout) -> str:
 
 def from_stored(stored: DataFrame, layout: Layout) -> DataFrame:
     """Check the columns of a Parquet table or stream, and give them the library's names and types."""
-    expected = _stored_fields(layout)
-    if sorted(column.lower() for column in stored.columns) != sorted(expected):
+    expected, further = _stored_fields(layout), _further_columns(stored, layout)
+    if sorted(column.lower() for column in stored.columns if _quoted(column) not in further) != sorted(expected):
         raise InputError(f"{layout.table} has the columns {stored.columns}, expected {list(expected)}")
-    return stored.selectExpr(*(f"CAST({column} AS {field.type}) AS {field.name}" for column, field in expected.items()))
+    typed = (f"CAST({column} AS {field.type}) AS {field.name}" for column, field in expected.items())
+    return stored.selectExpr(*typed, *further)
 
 
 def to_stored(table: DataFrame) -> DataFrame:
@@ -119,6 +142,26 @@ def to_stored(table: DataFrame) -> DataFrame:
     return table.withColumnsRenamed(_STORED_AS)
 
 
+def _quoted(column: str) -> str:
+    return "`" + column.replace("`", "``") + "`"
+
+
+def _further_columns(table: DataFrame, layout: Layout) -> list[str]:
+    """The columns, quoted for SQL, that a dimension has besides its id and name."""
+    declared = {field.name for field in layout.fields}
+    return [_quoted(column) for column in table.columns if layout.by_header and column.lower() not in declared]
+
+
+def _further_cells(header: list[str], layout: Layout) -> list[str]:
+    """SQL for a dimension file's other cells, as text under their header; a blank or repeated one gives `_c<place>`."""
+    declared, names = {field.name for field in layout.fields}, [cell.lower() for cell in header]
+    return [
+        f"nullif(cells[{place}], '') AS {_quoted(cell if cell.strip() and names.count(name) == 1 else f'_c{place}')}"
+        for place, (cell, name) in enumerate(zip(header, names))
+        if name not in declared
+    ]
+
+
 def _measures(table: DataFrame, layout: Layout) -> dict[str, Column]:
     return {
         name: parse_decimal_comma(name) if sql_type == "string" else finite(name)
@@ -138,14 +181,18 @@ def _stored_fields(layout: Layout) -> dict[str, Field]:
 
 def _read_csv(spark: SparkSession, folder: str, layout: Layout, encoding: str, quarantine_dir: str | None) -> DataFrame:
     path = f"{folder}/{layout.file_name}"
-    parsed = parse_files(read_file_lines(spark, folder, layout.file_name, encoding), layout, _delivered_fields(layout))
+    lines, header = scan_file(spark, folder, layout.file_name, encoding)
+    if header is None:
+        raise InputError(f"{path} has no header")
+    first_line = spark.sql("SELECT '' AS case_id, :header AS line_text FROM VALUES (0)", {"header": header})
+    parsed = parse_files(lines, layout, _delivered_fields(layout), first_line, keep_cells=layout.by_header)
     refused = parsed.refused.where(f"reason <> '{BLANK_LINE}'").drop("case_id")
     if quarantine_dir:
         refused = replace_table(refused, quarantine_dir, layout.table)
     first = refused.orderBy("line_no").first()
     if first and (first.line_no == 1 or not quarantine_dir):
         raise InputError(f"{path}, line {first.line_no}: {first.reason}")
-    if parsed.accepted_cases.isEmpty():
-        raise InputError(f"{path} has no header")
-    rows = parsed.rows.drop("case_id")
-    return rows.drop("line_no") if layout.by_header else rows.withColumnRenamed("line_no", "row_no")
+    if not layout.by_header:
+        return parsed.rows.drop("case_id").withColumnRenamed("line_no", "row_no")
+    cells = first_line.select(split_cells("line_text", layout.separator)).first()[0]
+    return parsed.rows.selectExpr(*(field.name for field in layout.fields), *_further_cells(cells, layout))

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from gridloom.functions.cells import cell_count, split_cells
 from gridloom.functions.numbers import is_decimal, is_integer, is_missing
 from gridloom.sources.layouts import LAYOUTS
-from gridloom.sources.lines import open_case_lines
+from gridloom.sources.lines import numbered_lines, open_case_lines
 from gridloom.sources.parsing import header_fault
 
 _FILE = ["case_id", "file_name"]
@@ -27,7 +27,7 @@ def validate_case_files(spark: SparkSession, source: str | DataFrame) -> DataFra
     `status` is the first that applies of missing, bad_header, empty, ragged and ok. Lines are counted by
     their number of cells where they are read, so only a few rows per file are shuffled.
     """
-    lines = open_case_lines(spark, source)
+    lines = numbered_lines(open_case_lines(spark, source, _EXPECTED_FILES))
     expected = lines.select("case_id").distinct().withColumn("file_name", F.explode(F.lit(_EXPECTED_FILES)))
     known = lines.where(F.col("file_name").isin(_EXPECTED_FILES))
     faults = (F.when(F.expr(f"file_name = '{layout.file_name}'"), header_fault(layout, "cells")) for layout in LAYOUTS)
@@ -69,8 +69,7 @@ def infer_csv_schemas(spark: SparkSession, source: str | DataFrame) -> DataFrame
     are told apart after the cells are tallied, so no line has to be joined to its header.
     """
     cells = (
-        open_case_lines(spark, source, ["*.csv"])
-        .where("endswith(file_name, '.csv')")
+        numbered_lines(open_case_lines(spark, source).where("endswith(file_name, '.csv')"))
         .withColumn("cells", _by_separator(split_cells))
         .selectExpr(*_FILE, "line_no", "size(cells) AS n_cells", "cells")
         .selectExpr(*_FILE, "line_no", "n_cells", "posexplode(cells) AS (position, cell)")

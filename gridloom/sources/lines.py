@@ -1,79 +1,117 @@
 """Text files as numbered lines.
 
 Row order carries meaning in a case: it numbers the scenarios and decides which rerun wins. Spark's CSV
-reader neither numbers lines nor keeps blank ones, so files are read as text and numbered here. Large
-files are still read in parallel splits.
+reader neither numbers lines nor keeps blank ones, so files are read as text, large ones in parallel splits.
+
+A scan cannot know how many lines the earlier splits of a file hold. It leaves `line_no` null and notes each
+line's `part`, the `start` of its split and a `serial`. Once the lines, or the rows parsed from them, have been
+stored, `with_line_numbers` derives the numbers from the counts per split.
 """
 
 from collections.abc import Sequence
+from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, SparkSession
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gridloom.errors import InputError
+from gridloom.operators.joins import stack
 from gridloom.session import task_count, with_setting
-from gridloom.storage import exists, full_uri, materialize
+from gridloom.storage import exists, find, full_uri, literal, materialize, walk
 
 LINE_COLUMNS = ("case_id", "file_name", "line_no", "line_text")
+_PLACE = ("part", "start", "serial")
 
 
-def _numbered(text: DataFrame, case_id: str, file_name: str, encoding: str) -> DataFrame:
-    # The lines are stored first because a second scan need not cut the files into the same splits.
-    lines = materialize(
-        text.selectExpr(
-            f"{case_id} AS case_id",
-            f"{file_name} AS file_name",
-            "_metadata.file_name AS part",
-            "_metadata.file_block_start AS start",
-            "monotonically_increasing_id() AS serial",
-            "value",
-        )
-    )
+def _scanned(text: DataFrame, case_id: Column, file_name: Column, encoding: str) -> DataFrame:
+    if encoding.upper() == "UTF-8":
+        decoded = F.make_valid_utf8("value")
+    else:
+        decoded = F.decode(F.col("value").cast("binary"), encoding)
+    place = "_metadata.file_name", "_metadata.file_block_start", F.monotonically_increasing_id()
+    return text.select(case_id, file_name, F.lit(None).cast("long"), decoded, *place).toDF(*LINE_COLUMNS, *_PLACE)
+
+
+def place_columns(lines: DataFrame) -> list[str]:
+    """The columns that must be stored with scanned lines to number them; none if the lines have their numbers."""
+    return [column for column in _PLACE if column in lines.columns]
+
+
+def with_line_numbers(stored: DataFrame) -> DataFrame:
+    """Fill in `line_no` for a table with a row per line. It must be stored, as another scan may split differently."""
+    if not place_columns(stored):
+        return stored
     split = ["case_id", "file_name", "part", "start"]
     lines_before = "sum(n_lines) OVER (PARTITION BY case_id, file_name ORDER BY part, start) - n_lines"
     splits = (
-        lines.groupBy(*split)
+        stored.groupBy(*split)
         .agg(F.expr("count(*) AS n_lines"), F.expr("min(serial) AS first_serial"))
         .selectExpr(*split, f"{lines_before} - first_serial + 1 AS shift")
     )
-    if encoding.upper() == "UTF-8":
-        decoded = F.make_valid_utf8("value")
-    else:
-        decoded = F.decode(F.col("value").cast("binary"), encoding)
-    return (
-        lines.join(materialize(splits), split)
-        .withColumns({"line_no": F.expr("serial + shift"), "line_text": decoded})
-        .select(*LINE_COLUMNS)
-    )
+    numbered = stored.join(materialize(splits), split, "left")
+    return numbered.withColumn("line_no", F.expr("coalesce(line_no, serial + shift)")).drop(*_PLACE, "shift")
+
+
+def numbered_lines(lines: DataFrame) -> DataFrame:
+    """The lines with their numbers, for work on their raw text."""
+    return with_line_numbers(materialize(lines)) if place_columns(lines) else lines
+
+
+def case_ids(lines: DataFrame) -> DataFrame:
+    """Every `case_id`, also of the folders without a line. No scanned file is read for this."""
+    return (lines.where("serial IS NULL") if place_columns(lines) else lines).select("case_id").distinct()
 
 
-def read_file_lines(spark: SparkSession, folder: str, file_name: str, encoding: str = "UTF-8") -> DataFrame:
-    """The lines of one file, numbered from 1, under an empty `case_id`.
+def scan_file(spark: SparkSession, folder: str, file_name: str, encoding: str = "UTF-8") -> tuple[DataFrame, str | None]:
+    """The lines of one file under an empty `case_id`, and the first of them if there is one.
 
     The file may also be a folder of parts, which are read as if concatenated in the order of their names.
     """
-    return _numbered(spark.read.text(f"{folder}/{file_name}"), "''", f"'{file_name}'", encoding)
 
+    def scan(path: str) -> DataFrame:
+        return _scanned(spark.read.text(literal(path)), F.lit(""), F.lit(file_name), encoding)
 
-def read_case_folders(
-    spark: SparkSession, root: str, file_names: Sequence[str] = ("*",), encoding: str = "UTF-8"
+    lines = scan(f"{folder}/{file_name}")
+    heads = (scan(part).first() for part in sorted(map(unquote, lines.inputFiles())))
+    return lines, next((head.line_text for head in heads if head), None)
+
+
+def scan_case_folders(
+    spark: SparkSession, root: str, file_names: Sequence[str] | None = None, encoding: str = "UTF-8"
 ) -> DataFrame:
-    """The lines of the named files in every folder below `root`; `case_id` is the folder's path from there."""
+    """The lines of the named files, or of all, in every folder below `root`; `case_id` is the folder's path from there.
+
+    A CSV file may be a folder of parts. Every folder that has files, or nothing at all, is a case and also gets a
+    row without a `file_name`, so that one without any line is still reported.
+    """
+    folders = walk(spark, root, file_suffix=".csv")
+    cases = [folder for folder, (n_folders, n_files) in folders.items() if folder and (n_files or not n_folders)]
+    # Spark's listing skips these names, unless it is pointed at them.
+    hidden = [f"{root}/{folder}" for folder in folders if folder.rpartition("/")[2].startswith(("_", "."))]
     # By default Spark lists each folder in a task of its own, which costs far more than the listing.
     with with_setting(spark, "spark.sql.sources.parallelPartitionDiscovery.parallelism", task_count(spark)):
-        text = spark.read.text(root, recursiveFileLookup=True, pathGlobFilter="{" + ",".join(file_names) + "}")
+        text = spark.read.text([literal(path) for path in (root, *hidden)], recursiveFileLookup=True)
+
     root_depth = len([part for part in full_uri(spark, root).split("/") if part])
-    folder = f"regexp_extract(_metadata.file_path, '^(?:[^/]++/++){{{root_depth}}}(.*)/', 1)"
-    return _numbered(text, f"url_decode(replace({folder}, '+', '%2B'))", "_metadata.file_name", encoding)
+    pattern = rf"^(?:[^/]++/++){{{root_depth}}}(?:(.*?)/)??([^/]++(?:$|(?<=\.csv)(?=/[^/]++$)))"
+    case_id, file_name = (
+        F.url_decode(F.replace(F.regexp_extract("_metadata.file_path", pattern, group), F.lit("+"), F.lit("%2B")))
+        for group in (1, 2)
+    )
+    # With a scan per name, whoever asks for one kind of file reads no other.
+    scans = [(text.where(file_name == name), F.lit(name)) for name in file_names] if file_names else [(text, file_name)]
+    listed = pa.table({"case_id": pa.array(cases + [""] * bool(find(spark, root, "*.csv")), pa.string())})
+    return stack([*(_scanned(files, case_id, name, encoding) for files, name in scans), spark.createDataFrame(listed)])
 
 
-def open_case_lines(spark: SparkSession, source: str | DataFrame, file_names: Sequence[str] = ("*",)) -> DataFrame:
+def open_case_lines(spark: SparkSession, source: str | DataFrame, file_names: Sequence[str] | None = None) -> DataFrame:
     """The lines of many cases, from a DataFrame, a folder with a `case_lines.parquet` table, or case folders."""
     if isinstance(source, DataFrame):
-        return source.select(*LINE_COLUMNS)
+        return source.select(*LINE_COLUMNS, *place_columns(source))
     table = f"{source}/case_lines.parquet"
     if exists(spark, table):
-        return spark.read.parquet(table).select(*LINE_COLUMNS)
+        return spark.read.parquet(literal(table)).select(*LINE_COLUMNS)
     if not exists(spark, str(source)):
         raise InputError(f"{source} does not exist")
-    return read_case_folders(spark, str(source), file_names)
+    return scan_case_folders(spark, str(source), file_names)

@@ -1,4 +1,4 @@
-"""Turning numbered CSV lines into typed rows, with a reason for every file or line that is refused."""
+"""Turning CSV lines into typed rows, with a reason for every file or line that is refused."""
 
 from collections.abc import Sequence
 from dataclasses import dataclass
@@ -11,9 +11,11 @@ from gridloom.functions.numbers import is_missing, parse_decimal, parse_decimal_
 from gridloom.operators.joins import skew_safe_join
 from gridloom.session import with_setting
 from gridloom.sources.layouts import Field, Layout
+from gridloom.sources.lines import place_columns, with_line_numbers
 from gridloom.storage import materialize
 
 BLANK_LINE = "blank line"
+_MALFORMED = "malformed"
 
 _ASCII_LOWER = "'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'"
 
@@ -45,12 +47,18 @@ def header_fault(layout: Layout, cells: str) -> Column:
     return F.expr(f"CASE {' '.join(checks)} END")
 
 
-def _headers(lines: DataFrame, layout: Layout) -> DataFrame:
+def _first_lines(lines: DataFrame) -> DataFrame:
+    if not place_columns(lines):
+        return lines.where("line_no = 1")
+    first = F.expr("min_by(line_text, struct(part, serial)) AS line_text")
+    return lines.where("line_no = 1 OR start = 0").groupBy("case_id").agg(first)
+
+
+def _headers(first_lines: DataFrame, layout: Layout) -> DataFrame:
     names = f"transform(cells, cell -> translate(cell, {_ASCII_LOWER}))"
     positions = [f"int(array_position({names}, '{field.name}')) - 1 AS {field.name}_at" for field in layout.fields]
     return (
-        lines.where("line_no = 1")
-        .withColumn("cells", split_cells("line_text", layout.separator))
+        first_lines.withColumn("cells", split_cells("line_text", layout.separator))
         .withColumn("header_fault", header_fault(layout, "cells"))
         .selectExpr("case_id", "size(cells) AS header_cells", "header_fault", *(positions if layout.by_header else ()))
     )
@@ -76,7 +84,7 @@ def _value(layout: Layout, field: Field) -> Column:
     return parse_decimal_comma(cell) if field.name in layout.decimal_comma else parse_decimal(cell)
 
 
-def _with_shape_fault(lines: DataFrame, layout: Layout) -> DataFrame:
+def _with_shape_fault(lines: DataFrame, headers: DataFrame, layout: Layout) -> DataFrame:
     """Add why a line's file or its number of cells is wrong, and what its header says about the columns."""
     shape_fault = f"""
         CASE WHEN header_cells IS NULL THEN 'file refused: no header'
@@ -86,7 +94,7 @@ def _with_shape_fault(lines: DataFrame, layout: Layout) -> DataFrame:
              ELSE concat('line has ', n_cells, ' cells, expected ', header_cells)
         END"""
     return (
-        skew_safe_join(lines, materialize(_headers(lines, layout)), ["case_id"], "left")
+        skew_safe_join(lines, headers, ["case_id"], "left")
         .withColumn("n_cells", cell_count("line_text", layout.separator))
         .withColumn("shape_fault", F.expr(shape_fault))
     )
@@ -97,28 +105,40 @@ def _with_values(lines: DataFrame, layout: Layout, fields: Sequence[Field]) -> D
     checked = [field.name for field in fields if field.type != "STRING" and field.name not in layout.optional]
     values = {field.name: _value(layout, field) for field in fields}
     missing = {f"{name}_missing": is_missing(f"cell.{name}") for name in checked}
-    malformed = " ".join(f"WHEN {name} IS NULL AND NOT {name}_missing THEN 'malformed {name}'" for name in checked)
-    reason = f"coalesce(shape_fault, CASE WHEN line_no = 1 THEN NULL {malformed} END)"
+    malformed = " ".join(f"WHEN {name} IS NULL AND NOT {name}_missing THEN '{_MALFORMED} {name}'" for name in checked)
+    reason = f"coalesce(shape_fault, CASE {malformed} END)"
     return lines.withColumns(values | missing).withColumn("reason", F.expr(reason))
 
 
-def parse_files(lines: DataFrame, layout: Layout, fields: Sequence[Field] | None = None) -> ParsedFiles:
-    """Parse, once, every file among `lines` that has the layout's name.
+def parse_files(
+    lines: DataFrame,
+    layout: Layout,
+    fields: Sequence[Field] | None = None,
+    first_lines: DataFrame | None = None,
+    keep_cells: bool = False,
+) -> ParsedFiles:
+    """Parse every file among `lines` that has the layout's name, where it is read, into one scratch table.
 
-    `fields` are the columns to produce, by default the layout's loaded ones. A file with a bad header is
-    refused whole. A line is refused if its cell count differs from the header's or a number is malformed.
+    `fields` are the columns to produce, by default the layout's loaded ones. A layout that goes by header can
+    also `keep_cells`, all of them as an array. A file with a bad header is refused whole; passing the files'
+    `first_lines` spares the search for those. A line is refused if its cell count differs from the header's or a
+    number is malformed.
     """
     fields = fields or layout.loaded_fields
-    names = [field.name for field in fields]
-    own_lines = lines.where(f"file_name = '{layout.file_name}' AND line_no >= 1")
-    judged = _with_values(_with_cells(_with_shape_fault(own_lines, layout), layout), layout, fields).selectExpr(
-        "case_id", "file_name", "line_no", "nvl2(reason, line_text, NULL) AS line_text", "reason", *names
+    names = [field.name for field in fields] + ["cells"] * keep_cells
+    lines = lines.where(f"file_name = '{layout.file_name}' AND coalesce(line_no, 1) >= 1")
+    headers = materialize(_headers(_first_lines(lines), layout)) if first_lines is None else _headers(first_lines, layout)
+    judged = _with_values(_with_cells(_with_shape_fault(lines, headers, layout), layout), layout, fields).selectExpr(
+        *("case_id", "file_name", "line_no", "nvl2(reason, line_text, NULL) AS line_text", "reason"),
+        *names,
+        *place_columns(lines),
     )
     # Fused into one method, the checks of all cells exceed what the JVM compiles and run at half the speed.
     with with_setting(lines.sparkSession, "spark.sql.codegen.hugeMethodLimit", 8000):
         judged = materialize(judged)
+    judged = with_line_numbers(judged)
     return ParsedFiles(
         rows=judged.where("reason IS NULL AND line_no > 1").select("case_id", "line_no", *names),
-        refused=judged.where("reason IS NOT NULL").drop(*names),
-        accepted_cases=judged.where("reason IS NULL AND line_no = 1").select("case_id"),
+        refused=judged.where(f"reason IS NOT NULL AND (line_no > 1 OR reason NOT LIKE '{_MALFORMED}%')").drop(*names),
+        accepted_cases=headers.where("header_fault IS NULL").select("case_id"),
     )

@@ -1,6 +1,8 @@
 """Paths on shared storage, scratch space, and cutting lineage in a way that survives lost executors."""
 
+import re
 import tempfile
+from concurrent.futures import ThreadPoolExecutor
 from functools import cache
 from typing import Any
 from uuid import uuid4
@@ -34,10 +36,51 @@ def make_folder(spark: SparkSession, path: str) -> None:
     filesystem.mkdirs(location)
 
 
+def literal(path: str) -> str:
+    """`path` for one of Spark's readers, which would take brackets, braces and stars in it for a pattern."""
+    return re.sub(r"[\\\[\]{}*?]", r"\\\g<0>", path)
+
+
+@cache
+def _path_lister(spark: SparkSession):
+    """Turns an array of file statuses into their paths with two calls to the JVM, however long it is."""
+    to_paths = getattr(spark._jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths
+    to_text = getattr(spark._jvm, "org.apache.commons.lang3.ArrayUtils").toString
+
+    def paths_of(statuses) -> list[str]:
+        listed = to_text(to_paths(statuses))[1:-1]
+        scheme = listed[: listed.find("/") + 1]
+        return [scheme + rest for rest in f",{listed}".split(f",{scheme}") if rest]
+
+    return paths_of
+
+
 def find(spark: SparkSession, folder: str, pattern: str) -> list[str]:
     """The paths inside `folder` that match a glob pattern."""
-    filesystem, location = _resolve(spark, f"{folder}/{pattern}")
-    return [status.getPath().toString() for status in filesystem.globStatus(location) or ()]
+    filesystem, location = _resolve(spark, f"{literal(folder)}/{pattern}")
+    return _path_lister(spark)(filesystem.globStatus(location))
+
+
+def walk(spark: SparkSession, root: str, file_suffix: str) -> dict[str, tuple[int, int]]:
+    """How many folders and files lie in `root` and in each folder below it, hidden ones too, by relative path.
+
+    Whatever has a name that ends in `file_suffix` counts as a file without being looked into.
+    """
+    filesystem, _ = _resolve(spark, root)
+    new_path, paths_of, root = getattr(spark._jvm, "org.apache.hadoop.fs.Path"), _path_lister(spark), full_uri(spark, root)
+
+    def entries(path: str) -> list[str]:
+        return [found[len(root) + 1 :] for found in paths_of(filesystem.listStatus(new_path(f"{root}/{path}")))]
+
+    folders, pending = {}, [""]
+    with ThreadPoolExecutor(1 if root.startswith("file:") else 32) as pool:
+        while pending:
+            # Listing a file gives just that file.
+            level = {path: found for path, found in zip(pending, pool.map(entries, pending)) if found != [path]}
+            pending = [entry for found in level.values() for entry in found if not entry.endswith(file_suffix)]
+            folders |= level
+    inner = {path: sum(entry in folders for entry in found) for path, found in folders.items()}
+    return {path: (n_folders, len(folders[path]) - n_folders) for path, n_folders in inner.items()}
 
 
 def claim(spark: SparkSession, folder: str, name: str) -> str:
@@ -86,7 +129,7 @@ def output_folder(spark: SparkSession, output_dir: str | None) -> str:
 
 def _store(rows: DataFrame, path: str) -> DataFrame:
     rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false").parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(literal(path))
 
 
 def _store_measuring(rows: DataFrame, path: str, aggregate: str) -> tuple[DataFrame, Any]:
@@ -109,6 +152,16 @@ def materialize_measuring(rows: DataFrame, aggregate: str) -> tuple[DataFrame, A
     return _store_measuring(rows, scratch_path(rows.sparkSession, "table"), aggregate)
 
 
+def release(rows: DataFrame) -> None:
+    """Remove the tables that `materialize` made in this application and that `rows` reads. It is unusable afterwards."""
+    spark = rows.sparkSession
+    root = _scratch_root(spark, _shared_folder(spark))
+    own_table = re.compile(rf"/{root.rpartition('/')[2]}/(table-[0-9a-f]{{32}})/")
+    for name in {match[1] for match in map(own_table.search, rows.inputFiles()) if match}:
+        filesystem, location = _resolve(spark, f"{root}/{name}")
+        filesystem.delete(location, True)
+
+
 class LoopState:
     """Scratch space for a loop in which every pass replaces the table of the pass before."""
 

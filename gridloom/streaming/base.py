@@ -12,6 +12,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from gridloom.session import with_setting
 from gridloom.sources.case import from_stored, stored_schema
 from gridloom.sources.layouts import Kind
+from gridloom.storage import literal
 
 
 def read_result_stream(spark: SparkSession, folder: str, kind: Kind, files_per_batch: int | None = None) -> DataFrame:
@@ -19,7 +20,7 @@ def read_result_stream(spark: SparkSession, folder: str, kind: Kind, files_per_b
     reader = spark.readStream.schema(stored_schema(kind.results)).option("recursiveFileLookup", True)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return from_stored(reader.parquet(folder), kind.results)
+    return from_stored(reader.parquet(literal(folder)), kind.results)
 
 
 class StreamingJob(ABC):

@@ -1,6 +1,7 @@
 """What the exports leave on disk."""
 
 import json
+from functools import partial
 from pathlib import Path
 
 import pytest
@@ -20,6 +21,13 @@ def tree(folder: Path) -> dict[str, str]:
     return {path.relative_to(folder).as_posix(): path.read_text(encoding="utf-8") for path in files}
 
 
+def everything(folder: Path) -> dict[str, str | None]:
+    """All files and folders of an output, hidden ones too, apart from its reports and what it has set aside."""
+    paths = {path.relative_to(folder).as_posix(): path for path in folder.rglob("*")}
+    own = (name for name in paths if not name.startswith(("reports", "superseded")))
+    return {name: paths[name].read_text(encoding="utf-8") if paths[name].is_file() else None for name in own}
+
+
 def one_bus_case(folder: Path, prices: list[tuple[int, float]], horizon: int) -> str:
     buses = [dict(hidro="A", id=1, barname="Sur", time_block=block, cmgbar=price) for block, price in prices]
     return write_case(folder, bus_results=buses, line_results=[dict(time_block=horizon)])
@@ -51,11 +59,34 @@ def test_csv_case_becomes_the_expected_tree(spark, handwritten, tmp_path):
 
 def test_a_rerun_restores_a_damaged_tree(spark, odd_case, tmp_path):
     documents.export_case(spark, odd_case, str(tmp_path))
-    complete = tree(tmp_path)
+    complete = everything(tmp_path)
     (tmp_path / "Scenarios/1/Bus/bus_1.json").write_text("[")
+    (tmp_path / "Scenarios/1/Bus/.bus_2.json.draft0").write_text("[left by a killed run")
     (tmp_path / "Scenarios/hydrologies.json").unlink()
     documents.export_case(spark, odd_case, str(tmp_path))
-    assert tree(tmp_path) == complete
+    assert everything(tmp_path) == complete
+
+
+@pytest.mark.parametrize("export", [documents.export_case, partial(json_lines.export_case_jsonl, overwrite=True)])
+def test_a_rerun_on_a_smaller_case_gives_the_tree_of_a_first_run(spark, handwritten, tmp_path, export):
+    smaller, out = one_bus_case(tmp_path / "in", [(1, 2.0)], horizon=1), tmp_path / "out[1]"
+    export(spark, handwritten, str(out))
+    before = tree(out)
+    export(spark, smaller, str(out))
+    export(spark, smaller, str(tmp_path / "fresh"))
+    assert everything(out) == everything(tmp_path / "fresh")
+    assert {"Scenarios/1/Centrals", "Scenarios/1/Lines", "Topology/Hydric"} <= set(everything(out))
+    (shelf,) = (out / "superseded").iterdir()
+    assert tree(shelf) == {path: text for path, text in before.items() if path not in tree(out)}
+
+
+def test_a_rerun_leaves_other_kinds_and_other_peoples_files_alone(spark, handwritten, tmp_path):
+    documents.export_case(spark, handwritten, str(tmp_path / "out"))
+    (tmp_path / "out/Scenarios/2/Bus/bus_99.json").write_text("not ours")
+    before = tree(tmp_path / "out")
+    documents.export_bus_json(spark, one_bus_case(tmp_path / "in", [(1, 2.0)], horizon=1), str(tmp_path / "out"))
+    gone = {f"Scenarios/{scenario}/Bus/bus_{bus}.json" for scenario, bus in ((1, 2), (2, 1), (2, 2))}
+    assert set(tree(tmp_path / "out")) == set(before) - gone
 
 
 def test_an_extra_column_is_refused_before_anything_is_written(spark, tmp_path):
@@ -130,7 +161,7 @@ def test_returned_records_are_those_in_the_json_lines(spark, odd_case, tmp_path,
 
 
 def test_json_lines_are_overwritten_only_on_request_and_leave_no_stale_rows(spark, tmp_path):
-    out = tmp_path / "out"
+    out = tmp_path / "j[2024]"
     long_case = open_case(spark, one_bus_case(tmp_path / "long", [(n, 1.0) for n in range(60)], horizon=1))
     json_lines.export_json_lines(long_case, [BUS], str(out), rows_per_part=(20, 20))
     sizes = [text.count("\n") for path, text in tree(out).items() if "/part-" in path]
@@ -141,4 +172,5 @@ def test_json_lines_are_overwritten_only_on_request_and_leave_no_stale_rows(spar
         json_lines.export_case_jsonl(spark, short_case, str(out))
     json_lines.export_case_jsonl(spark, short_case, str(out), overwrite=True)
     assert sum(text.count("\n") for text in tree(out).values()) == 1
+    assert set(tree(out)) == {"Scenarios/hydrologies.json", "Scenarios/1/Bus/bus_1.json/part-0.json"}
     assert tree(out)["Scenarios/hydrologies.json"] == "[1]"

@@ -4,9 +4,13 @@ import re
 
 import pytest
 
+from gridloom import storage
 from gridloom.analytics import generation, prices, transmission
+from gridloom.operators import versions
 from gridloom.operators.versions import has_hot_entity
 from gridloom.plans.catalogs import extract_bus
+from gridloom.plans.documents import export_case
+from gridloom.plans.json_lines import export_case_jsonl
 from gridloom.sources.case import open_case
 from gridloom.sources.layouts import PLANT
 
@@ -58,3 +62,30 @@ def test_scans_read_only_the_needed_columns_and_rows(spark, study, plan_of):
     assert f"ReadSchema: struct<{needed}>" in plan_of(prices.system_price(spark, study))
     pushed = " ".join(re.findall("PushedFilters: .*", plan_of(extract_bus(spark, study, bus=7))))
     assert all(f"EqualTo({column},7)" in pushed for column in ("id", "bus_id", "bus_a", "bus_b"))
+
+
+def result_scans(plan: str) -> list[str]:
+    return re.findall(r"Location: .*/(\w+)_results.parquet", plan)
+
+
+def test_a_case_export_scans_each_result_table_twice(spark, study, plan_of, monkeypatch):
+    steps, store = [], storage._store
+    monkeypatch.setattr(storage, "_store", lambda rows, path: steps.append(rows) or store(rows, path))
+    steps.append(export_case(spark, study))
+    assert sorted(result_scans("".join(map(plan_of, steps)))) == ["bus", "bus", "line", "line", "plant", "plant"]
+
+
+def test_the_summary_of_json_lines_comes_from_the_receipts(spark, study, plan_of):
+    assert result_scans(plan_of(export_case_jsonl(spark, study))) == []
+
+
+def test_a_case_is_probed_for_a_hot_entity_once(spark, study, monkeypatch):
+    probes, case = [], open_case(spark, study)
+    monkeypatch.setattr(versions, "has_hot_group", lambda rows, keys: probes.append(keys) or False)
+    for job in (prices.bus_price_bands, prices.price_duration_curve, prices.price_outliers):
+        job(spark, case)
+    assert len(probes) == 1
+
+
+def test_peak_demand_gathers_no_series(spark, study, plan_of):
+    assert "collect_list" not in plan_of(prices.coincident_peak_demand(spark, study))

@@ -8,15 +8,17 @@ from pyspark import TaskContext
 from pyspark.sql import functions as F
 
 from gridloom.errors import InputError, OutputExistsError
+from gridloom.operators.joins import stack
 from gridloom.operators.versions import HAS_RESULT_KEY, current_results
 from gridloom.plans import case_folders
 from gridloom.plans.maintenance import LineResultTable, PlantResultTable, refresh_corrected_documents
-from gridloom.plans.relational import bar_dynamic
+from gridloom.plans.relational import FACTS, bar_dynamic, main_measure
 from gridloom.plans.topology import export_electric_topology
+from gridloom.sinks import tables
 from gridloom.sinks.files import write_files
 from gridloom.sinks.tables import BatchTable
 from gridloom.sources.case import open_case
-from gridloom.sources.layouts import LINE, PLANT, PLANT_RESULTS
+from gridloom.sources.layouts import KINDS, LINE, PLANT, PLANT_RESULTS
 from tests.cases import HANDWRITTEN_FILES, write_case, write_csv_case
 from tests.compare import assert_same_rows
 
@@ -42,7 +44,8 @@ def test_a_file_is_streamed_across_batches_and_never_left_half_written(configure
     assert (tmp_path / "deep/1").read_text(encoding="utf-8") == whole
 
 
-def test_a_task_that_dies_halfway_is_retried_without_a_trace(configured, tmp_path):
+@pytest.mark.parametrize("writes_in_flight", [1, 4])
+def test_a_task_that_dies_halfway_is_retried_without_a_trace(configured, tmp_path, writes_in_flight):
     def lose_first_attempt(batches):
         for number, batch in enumerate(batches):
             if number == 4 and TaskContext.get().attemptNumber() == 0:
@@ -51,11 +54,21 @@ def test_a_task_that_dies_halfway_is_retried_without_a_trace(configured, tmp_pat
 
     spark = configured({"spark.sql.execution.arrow.maxRecordsPerBatch": "3"})
     numbers = spark.range(40, numPartitions=2).mapInArrow(lose_first_attempt, "id BIGINT")
-    written = write_files(numbers.selectExpr("string(id DIV 10) AS path", "string(id % 10) AS text"), str(tmp_path))
+    pieces = numbers.selectExpr("string(id DIV 10) AS path", "string(id % 10) AS text")
+    written = write_files(pieces, str(tmp_path), writes_in_flight)
     assert_same_rows(written, [(name,) for name in "0123"])
     assert {path.name: path.read_text() for path in tmp_path.iterdir()} == dict.fromkeys("0123", "0123456789")
 
 
+def test_overlapping_writes_all_arrive_or_fail_the_job(spark, tmp_path):
+    pieces = spark.range(50, numPartitions=1).selectExpr("string(id) AS path", "string(-id) AS text")
+    write_files(pieces, str(tmp_path / "good"), writes_in_flight=4)
+    assert {path.name: path.read_text() for path in (tmp_path / "good").iterdir()} == {str(n): str(-n) for n in range(50)}
+    (tmp_path / "blocked/49/inside").mkdir(parents=True)
+    with pytest.raises(Exception, match="blocked/49"):
+        write_files(pieces, str(tmp_path / "blocked"), writes_in_flight=4)
+
+
 def test_a_path_may_not_leave_the_output_folder(spark, tmp_path):
     with pytest.raises(Exception, match="leaves the output folder"):
         write_files(spark.sql("SELECT 'a/../../b' AS path, '' AS text"), str(tmp_path / "out"))
@@ -72,7 +85,7 @@ def test_batches_count_once_across_replays_and_snapshots(spark, tmp_path):
 
 def test_upserts_ignore_order_and_repeats_and_survive_a_stop(spark, odd_case, tmp_path):
     case = open_case(spark, odd_case)
-    delivered, table = case.table(PLANT_RESULTS), PlantResultTable(spark, str(tmp_path))
+    delivered, table = case.table(PLANT_RESULTS), PlantResultTable(spark, str(tmp_path / "out[1]"))
     late, early = delivered.where("row_no >= 5e10"), delivered.where("row_no < 5e10")
     table.upsert(late)
     before = table.read().collect()
@@ -129,9 +142,33 @@ def test_converting_a_case_again_replaces_only_that_case(spark, tmp_path):
     write_csv_case(tmp_path / "second/south", HANDWRITTEN_FILES | {"lineas.csv": "id,name\n301,Tramo1\n"})
     second = case_folders.convert_case_folders(spark, str(tmp_path / "second"), out)
     assert_same_rows(second, [row for row in first if (row.case_id, row.fact) != ("south", "lin_dynamic")])
-    refused = case_folders.ConvertedCases(spark, out).read("quarantine").where("line_no = 1")
+    refused = spark.read.parquet(f"{out}/quarantine").drop("bucket").where("line_no = 1")
     reason = "file refused: header must have lin_id exactly once"
     assert_same_rows(refused, [("south", "lineas.csv", 1, "id,name", reason)])
+    plain = (main_measure(spark.read.parquet(f"{out}/{FACTS[kind].name}"), kind, "case_id") for kind in KINDS)
+    assert_same_rows(stack(plain), second.collect())
+
+
+def test_a_replacement_that_stopped_halfway_is_finished_by_the_next(spark, tmp_path, monkeypatch):
+    def replace(condition: str, value: str):
+        keys = spark.range(100).where(condition)
+        return tables.replace_keys(keys.withColumn("value", F.lit(value)), keys, str(tmp_path), "table")
+
+    def lose_a_bucket(rows, keys):
+        bucket = spark.read.parquet(str(tmp_path / "table")).where("id = 7").first().bucket
+        for part in (tmp_path / f"table/bucket={bucket}").iterdir():
+            part.unlink()
+        raise ConnectionError("stopped")
+
+    replace("true", "first")
+    before = stamps(tmp_path / "table")
+    with monkeypatch.context() as patch, pytest.raises(ConnectionError):
+        patch.setattr(tables, "_bucket_writer", lose_a_bucket)
+        replace("id = 7", "second")
+    expected = [(key, {7: "second", 8: "third"}.get(key, "first")) for key in range(100)]
+    assert_same_rows(replace("id = 8", "third"), expected)
+    assert_same_rows(spark.read.parquet(str(tmp_path / "table")).drop("bucket"), expected)
+    assert len({path.split("/")[0] for path in touched(before, stamps(tmp_path / "table")) if "/" in path}) == 2
 
 
 def test_a_restart_leaves_finished_cases_untouched_and_completes_the_others(spark, tmp_path):
@@ -153,10 +190,10 @@ def test_a_restart_leaves_finished_cases_untouched_and_completes_the_others(spar
 
 @pytest.mark.parametrize("job, name", [(bar_dynamic, "bar_dynamic"), (export_electric_topology, "Topology/Electric")])
 def test_a_rerun_replaces_its_own_output_but_nobody_elses(spark, handwritten, tmp_path, job, name):
-    counts = [job(spark, handwritten, str(tmp_path / "ours")).count() for _ in range(2)]
+    counts = [job(spark, handwritten, str(tmp_path / "ours[1]")).count() for _ in range(2)]
     assert counts[0] == counts[1] > 0
 
-    write_csv_case(tmp_path / "theirs" / name, {"notes.txt": "keep me"})
+    write_csv_case(tmp_path / "theirs{1}" / name, {"notes.txt": "keep me"})
     with pytest.raises(OutputExistsError):
-        job(spark, handwritten, str(tmp_path / "theirs"))
-    assert (tmp_path / "theirs" / name / "notes.txt").read_text() == "keep me"
+        job(spark, handwritten, str(tmp_path / "theirs{1}"))
+    assert (tmp_path / "theirs{1}" / name / "notes.txt").read_text() == "keep me"

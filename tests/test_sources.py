@@ -4,16 +4,20 @@ import csv
 
 import pytest
 
+from gridloom import storage
 from gridloom.errors import InputError, OutputExistsError
 from gridloom.functions.arrays import one_to
 from gridloom.functions.cells import cell_count, split_cells
 from gridloom.functions.numbers import parse_decimal_comma, parse_integer
 from gridloom.functions.text import without_spaces
+from gridloom.plans.case_folders import convert_case_folders, export_case_folders
 from gridloom.plans.ingest import import_case
+from gridloom.plans.relational import sql_over_views
 from gridloom.sources.case import open_case
+from gridloom.sources.inspection import validate_case_files
 from gridloom.sources.layouts import BUS_LOCATIONS, BUS_RESULTS, LAYOUTS, PLANT
-from gridloom.sources.lines import read_case_folders
-from gridloom.sources.loaders import load_bus_locations
+from gridloom.sources.lines import numbered_lines, scan_case_folders
+from gridloom.sources.loaders import load_bus_locations, load_dimensions
 from tests.cases import HANDWRITTEN_FILES, write_csv_case
 from tests.compare import assert_same_rows
 
@@ -57,7 +61,7 @@ def test_lines_keep_their_numbers_when_files_are_split(configured, tmp_path):
     for case, line_end in zip(cases, ["\n", "\r\n"]):
         write_csv_case(tmp_path / "my studies" / case, {"plpbar.csv": line_end.join(texts), "notas.txt": "ignored"})
     spark = configured({"spark.sql.files.maxPartitionBytes": "3000"})
-    lines = read_case_folders(spark, str(tmp_path / "my studies"), ["plpbar.csv"])
+    lines = numbered_lines(scan_case_folders(spark, str(tmp_path / "my studies"), ["plpbar.csv"])).dropna()
     assert_same_rows(lines, [(case, "plpbar.csv", n, text) for case in cases for n, text in enumerate(texts, 1)])
 
 
@@ -82,6 +86,43 @@ def test_a_file_may_be_a_folder_of_parts(spark, tmp_path):
     write_csv_case(tmp_path / "ubibar.csv", {"part-b": "3;c;0;0\n" * 50, "part-a": "I;N;LAT;LON\n1;a;0;0\n2;b;0;0"})
     table = open_case(spark, str(tmp_path)).table(BUS_LOCATIONS)
     assert_same_rows(table.select("row_no", "id"), enumerate([1, 2, *[3] * 50], 2))
+    among_many = load_bus_locations(spark, str(tmp_path)).select("line_no", "id")
+    assert_same_rows(among_many, enumerate([1, 2, *[3] * 50], 2))
+
+
+def test_no_case_folder_goes_unnoticed(spark, tmp_path):
+    source = tmp_path / "in[1]"
+    complete, unusable = ["north", "_base", "north/.rerun", "_old/west"], ["empty", "hollow", "notes"]
+    for name in complete:
+        write_csv_case(source / name)
+    for name, files in zip(unusable, [{}, dict.fromkeys(HANDWRITTEN_FILES, ""), {"notas.txt": "later"}]):
+        write_csv_case(source / name, files)
+
+    statuses = validate_case_files(spark, str(source)).select("case_id", "status").distinct()
+    assert_same_rows(statuses, [*((name, "ok") for name in complete), *((name, "missing") for name in unusable)])
+    for job in (convert_case_folders, export_case_folders):
+        done = job(spark, str(source), str(tmp_path / job.__name__))
+        assert {row.case_id for row in done.collect()} == set(complete)
+        skipped = spark.read.parquet(str(tmp_path / job.__name__ / "skipped"))
+        assert sorted(row.case_id for row in skipped.collect()) == unusable
+
+
+def test_an_import_stores_each_file_once_on_the_way_and_frees_that_copy(spark, tmp_path, monkeypatch):
+    stored, store = {}, storage._store
+    monkeypatch.setattr(storage, "_store", lambda rows, path: stored.update({path: rows.columns}) or store(rows, path))
+    import_case(spark, write_csv_case(tmp_path / "in"), str(tmp_path / "out"))
+    assert sum("line_text" in columns for columns in stored.values()) == len(LAYOUTS)
+    assert not any(storage.exists(spark, path) for path in stored)
+
+
+def test_further_columns_of_a_dimension_reach_sql(spark, tmp_path):
+    plants = 'Dueño.a,cen_name,,cen_id,zona\n"Luz, SA",RíoAlto,x,201,007\n,Embalse,y,203,NA\n'
+    folder = write_csv_case(tmp_path / "in/a", HANDWRITTEN_FILES | {"centrales.csv": plants})
+    import_case(spark, folder, str(tmp_path / "tables"))
+    for source in (folder, str(tmp_path / "tables")):
+        rows = sql_over_views(spark, source, "SELECT cen_id, `Dueño.a`, _c2, zona FROM centrales")
+        assert_same_rows(rows, [(201, "Luz, SA", "x", "007"), (203, None, "y", "NA")])
+    assert load_dimensions(spark, str(tmp_path / "in")).columns == ["case_id", "kind", "line_no", "id", "name"]
 
 
 def test_an_imported_case_has_the_same_tables_as_its_files(spark, handwritten, tmp_path):
