@@ -1,11 +1,10 @@
 """Streaming jobs on plant results.
 
 Both must remember every row that has arrived. They keep them in Parquet tables rather than in the state
-store, where they would be held by the executors and where a hub's rows could not be split over tasks.
+store, where they would be held by the executors and where a hub's rows could not be split over tasks. Rows only
+meet within a scenario and block, so the tables are bucketed by those and a batch reads just the buckets it touches.
 """
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
@@ -13,31 +12,23 @@ from pyspark.sql.streaming import DataStreamWriter
 from gridloom.operators.entities import CONNECTED
 from gridloom.operators.joins import skew_safe_join, stack
 from gridloom.operators.versions import HAS_RESULT_KEY, RESULT_KEY, latest
-from gridloom.sinks.tables import BatchTable
+from gridloom.sinks.tables import BatchTable, BucketedBatchTable
 from gridloom.sources.case import clean_results
 from gridloom.sources.layouts import BUS, PLANT
 from gridloom.streaming.base import StreamingJob
 
-_BUS_BLOCK = ["bus_id", "time", "hydro"]
-
-
-def _within_range_of(batch: DataFrame, history: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The history that could share a key with the batch. With orderly deliveries this skips most of its files."""
-    bounds = batch.selectExpr(*(f"struct(min({key}), max({key}))" for key in keys)).first()
-    for key, (lowest, highest) in zip(keys, bounds):
-        history = history.where(F.col(key).between(lowest, highest))
-    return history
+_BLOCK = ["time", "hydro"]
+_BUS_BLOCK = ["bus_id", *_BLOCK]
 
 
 class BusGeneration(StreamingJob):
     """Keeps each bus's total generation current, withdrawing what a rerun replaces.
 
-    A batch only books the difference that it makes. Outputs are summed as decimals so that a withdrawal
-    cancels exactly; the absurdly large ones that a decimal cannot hold are summed apart from the rest.
+    A batch sums up anew, from their current rows, the buses at which its plants are or ever were. Nothing is
+    subtracted, so a replaced value leaves no trace however large it was.
     """
 
-    _OUTPUT = ("row_no", "bus_id", "output")
-    _TOTALS = "bus_id BIGINT, time INT, hydro STRING, n_plants BIGINT, exact DECIMAL(38, 12), oversized DOUBLE"
+    _TOTALS = "bus_id BIGINT, time INT, hydro STRING, n_plants BIGINT, generation DOUBLE, batch_id BIGINT"
 
     def __init__(self, plant_results: DataFrame, folder: str):
         super().__init__(plant_results.sparkSession, folder)
@@ -46,44 +37,45 @@ class BusGeneration(StreamingJob):
             .where(HAS_RESULT_KEY)
             .selectExpr(*RESULT_KEY, "row_no", "bus_id", "greatest(cenpgen, 0) AS output")
         )
-        self._outputs = BatchTable(self.spark, f"{folder}/outputs", self._results.schema, self._newest)
-        self._totals = BatchTable(self.spark, f"{folder}/totals", self._TOTALS, self._summed)
+        self._outputs = BucketedBatchTable(self.spark, f"{folder}/outputs", self._results.schema, _BLOCK, self._newest)
+        self._totals = BatchTable(
+            self.spark,
+            f"{folder}/totals",
+            self._TOTALS,
+            lambda totals: latest(totals, _BUS_BLOCK, ["n_plants", "generation", "batch_id"], "batch_id"),
+        )
 
     def writer(self) -> DataStreamWriter:
         return self._results.writeStream.foreachBatch(self._book)
 
     def _book(self, results: DataFrame, batch_id: int) -> None:
-        arrived = self._outputs.add(self._newest(results), batch_id)
-        history = _within_range_of(arrived, self._outputs.unmerged(before=batch_id), RESULT_KEY)
-        stored = history.join(arrived, list(RESULT_KEY), "left_semi")
-        rivals = self._newest(stored).selectExpr(*RESULT_KEY, f"struct({', '.join(self._OUTPUT)}) AS old")
-        credit_and_debit = "stack(2, 1L, bus_id, output, -1L, old.bus_id, -old.output) AS (n, bus_id, mw)"
-        entries = (
-            arrived.join(rivals, list(RESULT_KEY), "left")
-            .where("old IS NULL OR row_no > old.row_no")
-            .selectExpr("time", "hydro", credit_and_debit)
+        arrived = self._outputs.add(self._newest(results), batch_id).withColumn("is_new", F.lit(True))
+        totals = (
+            stack([arrived, self._outputs.history_of(batch_id)])
+            .groupBy(*RESULT_KEY)
+            .agg(
+                F.expr("max_by(struct(bus_id, output), row_no) AS current"),
+                F.expr("collect_set(bus_id) AS buses"),
+                F.expr("bool_or(is_new) AS is_new"),
+            )
+            .withColumn("bus_id", F.explode("buses"))
             .where(CONNECTED)
-            .selectExpr(
-                *_BUS_BLOCK,
-                "n AS n_plants",
-                "CAST(if(abs(mw) < 1e15, mw, 0) AS DECIMAL(28, 12)) AS exact",
-                "if(abs(mw) < 1e15, 0, mw) AS oversized",
+            .groupBy(*_BUS_BLOCK)
+            .agg(
+                F.expr("count_if(current.bus_id = bus_id) AS n_plants"),
+                F.expr("sum(if(current.bus_id = bus_id, current.output, 0)) AS generation"),
+                F.expr("bool_or(is_new) AS is_touched"),
             )
         )
-        self._totals.add(self._summed(entries), batch_id)
-
-    @classmethod
-    def _newest(cls, outputs: DataFrame) -> DataFrame:
-        return latest(outputs, RESULT_KEY, cls._OUTPUT)
+        touched = totals.where("is_touched").selectExpr("* EXCEPT (is_touched)", f"{batch_id}L AS batch_id")
+        self._totals.add(touched, batch_id)
 
     @staticmethod
-    def _summed(entries: DataFrame) -> DataFrame:
-        sums = (F.expr(f"sum({name}) AS {name}") for name in ("n_plants", "exact", "oversized"))
-        return entries.groupBy(*_BUS_BLOCK).agg(*sums)
+    def _newest(outputs: DataFrame) -> DataFrame:
+        return latest(outputs, RESULT_KEY, ["row_no", "bus_id", "output"])
 
     def read(self) -> DataFrame:
-        totals = self._totals.read().where("n_plants > 0")
-        return totals.selectExpr("hydro", "bus_id", "time", "n_plants", "double(exact) + oversized AS generation")
+        return self._totals.read().where("n_plants > 0").select("hydro", "bus_id", "time", "n_plants", "generation")
 
 
 class PricedGeneration(StreamingJob):
@@ -104,15 +96,14 @@ class PricedGeneration(StreamingJob):
             "id AS bus_id", "time", "hydro", "row_no AS bus_row_no", "cmgbar AS price"
         )
         self._halves = stack([plants, buses]).where(f"{CONNECTED} AND time IS NOT NULL AND hydro IS NOT NULL")
-        self._seen = BatchTable(self.spark, f"{folder}/arrivals", self._halves.schema)
+        self._seen = BucketedBatchTable(self.spark, f"{folder}/arrivals", self._halves.schema, _BLOCK, lambda rows: rows)
         self._pairs = BatchTable(self.spark, f"{folder}/priced_generation", self._PAIRS)
 
     def writer(self) -> DataStreamWriter:
         return self._halves.writeStream.foreachBatch(self._pair_up)
 
     def _pair_up(self, halves: DataFrame, batch_id: int) -> None:
-        new = self._seen.add(halves, batch_id)
-        old = _within_range_of(new, self._seen.unmerged(before=batch_id), _BUS_BLOCK)
+        new, old = self._seen.add(halves, batch_id), self._seen.history_of(batch_id)
         pairs = stack([self._matches(new, stack([old, new])), self._matches(old, new)])
         self._pairs.add(pairs.withColumn("revenue", F.expr("energy * price")), batch_id)
 

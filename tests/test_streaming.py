@@ -6,6 +6,7 @@ from pathlib import Path
 
 import pytest
 
+from gridloom.sinks.tables import BucketedBatchTable
 from gridloom.sources.case import open_case
 from gridloom.sources.layouts import BUS, LAYOUTS, LINE, PLANT
 from gridloom.streaming import follow
@@ -77,6 +78,37 @@ def test_bus_generation_withdraws_replaced_rows(interrupted):
     assert_same_rows(interrupted(BusGeneration, {PLANT: rows}).read(), expected)
 
 
+@pytest.mark.parametrize("files_per_batch", [1, 3])
+def test_bus_generation_is_exact_for_extreme_outputs(spark, tmp_path, files_per_batch):
+    at = dict(hidro="A", time_block=1, bus_id=1)
+    deliveries = [
+        [dict(at, row_no=1, id=1, cenpgen=1e300), dict(at, row_no=2, id=3, bus_id=2, cenpgen=4e-13)],
+        [dict(at, row_no=3, id=2, cenpgen=2e15)],
+        [dict(at, row_no=4, id=1, cenpgen=5.0)],
+    ]
+    for number, rows in enumerate(deliveries):
+        write_table(tmp_path / "in" / f"{number}.parquet", PLANT.results, rows)
+    stream = read_result_stream(spark, str(tmp_path / "in"), PLANT, files_per_batch)
+    totals = BusGeneration(stream, str(tmp_path / "job")).catch_up()
+    assert sorted(map(tuple, totals.collect())) == [("A", 1, 1, 2, 2e15 + 5), ("A", 2, 1, 1, 4e-13)]
+
+
+def test_a_small_batch_reads_only_its_bucket_of_the_history(spark, tmp_path, monkeypatch):
+    opened, history_of = [], BucketedBatchTable.history_of
+
+    def watched(table, batch_id):
+        opened.append((history := history_of(table, batch_id)).inputFiles())
+        return history
+
+    monkeypatch.setattr(BucketedBatchTable, "history_of", watched)
+    rows = [dict(hidro="A", id=1, bus_id=1, time_block=block, cenpgen=1.0) for block in range(200)]
+    for name, delivery in (("all", rows), ("rerun", [dict(rows[5], row_no=10**6, cenpgen=3.0)])):
+        write_table(tmp_path / "in" / f"{name}.parquet", PLANT.results, delivery)
+        totals = BusGeneration(read_result_stream(spark, str(tmp_path / "in"), PLANT), str(tmp_path / "job")).catch_up()
+    assert [len(files) for files in opened] == [0, 1]
+    assert totals.selectExpr("sum(generation)").first()[0] == 202
+
+
 def test_priced_generation_pairs_every_row_once(interrupted):
     expected = []
     for (hydro, bus, time), plant in keyed(TABLES["plant_results"], "bus_id"):
