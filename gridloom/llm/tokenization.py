@@ -1,22 +1,26 @@
 """Turning documents into token ids with a ready-made tokenizer."""
 
+import json
 import os
 from array import array
+from functools import cached_property
 from pathlib import Path
 
 import numpy as np
+import regex
 from pyspark.sql import DataFrame
 from tokenizers import Tokenizer
 
 from gridloom.errors import InputError
-from gridloom.llm.arrays import lists, offsets_of
+from gridloom.llm.arrays import lists
 from gridloom.llm.columns import annotate
 from gridloom.llm.scratch import broadcast_model
 
-_PROBE = "Words, don't  change\nwith\ttheir 12 neighbours: naïve café. "
+_PROBE = "Words, don't  change\nwith\ttheir 12 NEIGHBOURS: naïve (Café)!'s "
+# ASCII and the Latin letters, on whose classes and lower case all versions of Unicode agree.
+_LATIN = "".join(map(chr, (*range(0x21, 0x7F), *range(0xC0, 0x180))))
 _REMEMBERED_WORDS = 690_000
 _REMEMBERED_LENGTH = 32
-_WORDS_PER_CALL = 2000
 
 
 def tokenizer_path(name: str, folder: str | None = None) -> str:
@@ -27,53 +31,72 @@ def tokenizer_path(name: str, folder: str | None = None) -> str:
     return str(Path(folder) / name)
 
 
-class Encoder:
-    """Encodes texts as native 32-bit ids. It is sent as the tokenizer's definition and set up once per worker.
+def _encoded(tokenizer: Tokenizer, text: str) -> bytes:
+    return array("i", tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids).tobytes()
+
+
+class _WordCache(dict):
+    """The ids of words, of which the first so many are remembered.
 
-    A tokenizer that drops white space encodes each word regardless of its neighbours. Then the first words
-    that a worker meets are remembered, up to a fixed number, and only the others are encoded anew.
+    Most of the time that a tokenizer spends on a word goes into tracking offsets through its normalisation. If it
+    only lower-cases and splits by a pattern, which is tried out here, Latin words are split without it and their
+    pieces go straight to its model.
     """
 
+    def __init__(self, tokenizer: Tokenizer, settings: dict):
+        super().__init__()
+        self._tokenizer, self._model, self._is_plain = tokenizer, tokenizer.model, lambda word: False
+        steps = (settings["pre_tokenizer"] or {}).get("pretokenizers", [{}])
+        if pattern := steps[0].get("pattern", {}).get("Regex"):
+            spelled = {letter: tokenizer.pre_tokenizer.pre_tokenize_str(letter) for letter in _LATIN.lower()}
+            self._spelling = {ord(letter): "".join(piece for piece, _ in pieces) for letter, pieces in spelled.items()}
+            self._pieces = regex.compile(pattern).findall
+            trials = (*_PROBE.split(), *(f"a{letter}{letter}b" for letter in _LATIN))
+            if all(self._by_pieces(word) == _encoded(tokenizer, word) for word in trials):
+                plain = set(_LATIN) - {token["content"][0] for token in settings["added_tokens"]}
+                self._is_plain = plain.issuperset
+
+    def _by_pieces(self, word: str) -> bytes:
+        pieces = self._pieces(word.lower())
+        if pieces != [word]:
+            return b"".join([self[piece.encode()] for piece in pieces])
+        return array("i", [token.id for token in self._model.tokenize(word.translate(self._spelling))]).tobytes()
+
+    def __missing__(self, key: bytes) -> bytes:
+        word = key.decode(errors="replace")
+        ids = self._by_pieces(word) if self._is_plain(word) else _encoded(self._tokenizer, word)
+        if len(self) < _REMEMBERED_WORDS and len(key) <= _REMEMBERED_LENGTH:
+            self[key] = ids
+        return ids
+
+
+class Encoder:
+    """Encodes texts as native 32-bit ids. It is sent as the tokenizer's definition and set up once per worker."""
+
     def __init__(self, definition: str):
         self._definition = definition
-        self._tokenizer: Tokenizer | None = None
-        self._word_by_word = False
-        self._known: dict[bytes, bytes] = {}
 
-    def encode(self, texts: list[bytes]) -> list[bytes]:
-        if self._tokenizer is None:
-            self._load()
-        if not self._word_by_word:
-            return [array("i", self._ids(text.decode(errors="replace"))).tobytes() for text in texts]
-
-        known, words = self._known, [text.split() for text in texts]
-        room = _REMEMBERED_WORDS - len(known)
-        new = [word for word in set().union(*words) if word not in known]
-        for first in range(0, len(new), _WORDS_PER_CALL):
-            self._learn(new[first : first + _WORDS_PER_CALL])
-        encoded = [b"".join(map(known.__getitem__, text)) for text in words]
-        for place, word in enumerate(new):
-            if place >= room or len(word) > _REMEMBERED_LENGTH:
-                del known[word]
-        return encoded
-
-    def _load(self) -> None:
+    @cached_property
+    def _tokenizer(self) -> Tokenizer:
         # Spark already runs a task per core.
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-        self._tokenizer = Tokenizer.from_str(self._definition)
-        self._tokenizer.no_truncation()
-        self._tokenizer.no_padding()
-        self._word_by_word = self._ids(_PROBE) == [token for word in _PROBE.split() for token in self._ids(word)]
-
-    def _ids(self, text: str) -> list[int]:
-        return self._tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids
-
-    def _learn(self, words: list[bytes]) -> None:
-        spelled = [word.decode(errors="replace") for word in words]
-        encoding = self._tokenizer.encode(spelled, is_pretokenized=True, add_special_tokens=False)
-        ids = array("i", encoding.ids).tobytes()
-        cuts = (4 * offsets_of(np.bincount(np.array(encoding.word_ids, int), minlength=len(words)))).tolist()
-        self._known.update((word, ids[start:end]) for word, start, end in zip(words, cuts, cuts[1:]))
+        tokenizer = Tokenizer.from_str(self._definition)
+        tokenizer.no_truncation()
+        tokenizer.no_padding()
+        return tokenizer
+
+    @cached_property
+    def _words(self) -> _WordCache | None:
+        """A cache, if the tokenizer drops white space and so encodes each word regardless of its neighbours."""
+        word_by_word = b"".join(_encoded(self._tokenizer, word) for word in _PROBE.split())
+        if word_by_word != _encoded(self._tokenizer, _PROBE):
+            return None
+        return _WordCache(self._tokenizer, json.loads(self._definition))
+
+    def encode(self, texts: list[bytes]) -> list[bytes]:
+        if self._words is None:
+            return [_encoded(self._tokenizer, text.decode(errors="replace")) for text in texts]
+        return [b"".join(map(self._words.__getitem__, text.split())) for text in texts]
 
 
 def tokenize(documents: DataFrame, tokenizer_file: str, end_id: int, *, text_column: str = "text") -> DataFrame:
