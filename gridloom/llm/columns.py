@@ -33,7 +33,8 @@ def text_of(column: str) -> Column:
 
 def digest(value: Column) -> Column:
     """Sixteen bytes that stand for a string or binary value."""
-    return F.unhex(F.substring(F.sha2(value, 256), 1, 32))
+    # Were it nullable, Spark would compute it a second time for a null check before every join.
+    return F.coalesce(F.unhex(F.substring(F.sha2(value, 256), 1, 32)), F.lit(b""))
 
 
 def row_key(id_column: str, text_column: str) -> Column:

@@ -19,6 +19,7 @@ from gridloom.llm.arrays import lists
 from gridloom.llm.columns import annotate, named, row_key, text_of, unused_name
 from gridloom.llm.minhash import MinHash
 from gridloom.llm.scratch import stored, stored_measuring
+from gridloom.llm.sieve import sieved
 from gridloom.llm.stars import star_components
 from gridloom.operators.joins import skew_safe_join
 from gridloom.session import task_count
@@ -101,7 +102,9 @@ def _components(nodes: DataFrame, rows: DataFrame, minhash: MinHash, block_size:
     groups = members.groupBy("pivot").agg(F.expr(f"ceil(sum(places) / {block_size}) AS n_blocks"))
     members, most_blocks = stored_measuring(skew_safe_join(members, groups, ["pivot"]), "coalesce(max(n_blocks), 0)")
     wanted = nodes.join(members.select("node").distinct(), "node").select("node", "first.row_key")
-    texts = stored(rows.join(stored(wanted), "row_key").groupBy("node").agg(F.any_value("text").alias("text")))
+    wanted, n_wanted = stored_measuring(wanted, "count(*)")
+    texts = sieved(rows.drop("id"), wanted, n_wanted, "row_key").dropDuplicates(["row_key"])
+    texts = stored(texts.join(wanted, "row_key").select("node", "text"))
 
     labels = star_components(_confirmed_links(_single_blocks(members, texts), minhash))
     if most_blocks <= 1:
