@@ -36,6 +36,10 @@ class MinHash:
         chances = (comb(n_hashes, n) * threshold**n * (1 - threshold) ** (n_hashes - n) for n in range(n_hashes + 1))
         self.min_agreement = sum(total <= miss_rate for total in accumulate(chances))
 
+    def spare(self, sizes: np.ndarray) -> np.ndarray:
+        """How many shingles of a set of each size a similar set can lack."""
+        return sizes * (self._threshold.denominator - self._threshold.numerator) // self._threshold.denominator
+
     def shingle_sets(self, texts: list[bytes]) -> list[np.ndarray]:
         """The distinct 64-bit hashes of each text's shingles. Fewer than `width` words, but not none, are one."""
         words, padding = Words(texts, _WORDS), self.width - 1

@@ -5,9 +5,13 @@
    once per pivot instead of once per band, and any two candidates still meet.
 3. Tasks confirm links within blocks of bounded size and return a spanning forest, which `stars` connects.
 4. In a group of several blocks, the nodes that did not end up in its main component are then compared with all
-   the others, a pair of blocks at a time. A huge group of copies costs linear work, and no link is given up.
+   the others, a pair of blocks at a time, unless too many of their shingles are theirs alone for any link.
+
+So a huge group of copies, or of texts that only share boilerplate, costs linear work, and no link is given up.
+Only a crowd of texts that all fall just short of the threshold with each other takes quadratic time.
 """
 
+from collections.abc import Iterator
 from hashlib import blake2b
 
 import numpy as np
@@ -16,7 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gridloom.llm.arrays import lists
-from gridloom.llm.columns import annotate, named, row_key, text_of, unused_name
+from gridloom.llm.columns import annotate, named, row_key, text_chunks, text_of, unused_name
 from gridloom.llm.minhash import MinHash
 from gridloom.llm.scratch import stored, stored_measuring
 from gridloom.llm.sieve import sieved
@@ -92,6 +96,31 @@ def _block_pairs(members: DataFrame, texts: DataFrame, block_size: int) -> DataF
     )
 
 
+def _unlinkable(texts: DataFrame, minhash: MinHash) -> DataFrame:
+    """The nodes that share too few shingles with all other nodes together to be similar to any one of them."""
+
+    def owners(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for rows, chunk in text_chunks(batch["text"]):
+                sets = minhash.shingle_sets(chunk)
+                sizes = np.array([len(shingles) for shingles in sets])
+                shingles, firsts, counts = np.unique(np.concatenate(sets), return_index=True, return_counts=True)
+                owner = np.searchsorted(np.cumsum(sizes), firsts, "right")
+                columns = shingles.view(np.int64), counts, batch["node"][rows].take(owner), minhash.spare(sizes)[owner]
+                yield pa.record_batch(list(columns), ["shingle", "n", "node", "spare"])
+
+    return (
+        texts.mapInArrow(owners, "shingle long, n long, node long, spare long")
+        .groupBy("shingle")
+        .agg(F.sum("n").alias("n"), F.max("node").alias("node"), F.max("spare").alias("spare"))
+        .where("n = 1")
+        .groupBy("node", "spare")
+        .count()
+        .where("count > spare")
+        .select("node")
+    )
+
+
 def _labelled(nodes: DataFrame, labels: DataFrame) -> DataFrame:
     return skew_safe_join(nodes, labels, ["node"], "left").withColumn("label", F.coalesce("label", "node"))
 
@@ -109,7 +138,9 @@ def _components(nodes: DataFrame, rows: DataFrame, minhash: MinHash, block_size:
     labels = star_components(_confirmed_links(_single_blocks(members, texts), minhash))
     if most_blocks <= 1:
         return labels
-    divided = stored(_labelled(members.where("n_blocks > 1"), labels))
+    divided = members.where("n_blocks > 1")
+    texts = stored(texts.join(divided.select("node").distinct(), "node"))
+    divided = stored(_labelled(divided.join(_unlinkable(texts, minhash), "node", "left_anti"), labels))
     further = _confirmed_links(_block_pairs(divided, texts, block_size), minhash).distinct()
     further, n_further = stored_measuring(further, "count(*)")
     return star_components(labels.union(further)) if n_further else labels
@@ -117,9 +148,8 @@ def _components(nodes: DataFrame, rows: DataFrame, minhash: MinHash, block_size:
 
 def _grouped(documents: DataFrame, minhash: MinHash, block_size: int, id_column: str, text_column: str):
     """The rows' sketches, the nodes with their `label`, and each label's `first` row: that with the smallest id."""
-    rows = documents.select(
-        named(id_column).alias("id"), row_key(id_column, text_column).alias("row_key"), text_of(text_column).alias("text")
-    )
+    rows = documents.select(named(id_column), row_key(id_column, text_column), text_of(text_column))
+    rows = rows.toDF("id", "row_key", "text")
     sketches = stored(_sketches(rows, minhash))
     nodes = sketches.groupBy("set_key").agg(
         F.expr("min(struct(id IS NULL AS nameless, id, row_key)) AS first"),
@@ -164,7 +194,7 @@ def drop_near_duplicates(
     id_column: str = "doc_id",
     text_column: str = "text",
 ) -> DataFrame:
-    """Keep exactly one row, with all its columns, of every group of `find_near_duplicates`: one with the smallest id."""
+    """Keep exactly one whole row of every group of `find_near_duplicates`: one with the smallest id."""
     _, _, firsts = _grouped(documents, minhash or MinHash(), block_size, id_column, text_column)
     key = unused_name(documents, "row_key")
     keepers = stored(firsts.select(F.col("first.row_key").alias(key)))

@@ -6,8 +6,10 @@ from random import Random
 import numpy as np
 import pytest
 
+from gridloom.llm import near_duplicates
 from gridloom.llm.minhash import MinHash
 from gridloom.llm.near_duplicates import drop_near_duplicates, find_near_duplicates
+from gridloom.llm.sieve import sieved
 from gridloom.llm.stars import star_components
 from tests.compare import assert_same_rows
 from tests.llm.corpus import frame, prose
@@ -48,6 +50,25 @@ def test_groups_match_brute_force(spark, width, percent, block_size):
     assert_same_rows(found, [(n, len(sets[n]), label, n == label) for n, label in enumerate(labels)])
 
 
+def test_texts_that_only_share_boilerplate_are_not_compared_pair_by_pair(spark, monkeypatch):
+    tiled, block_pairs = set(), near_duplicates._block_pairs
+
+    def watched(members, *rest):
+        tiled.update(row.node for row in members.collect())
+        return block_pairs(members, *rest)
+
+    monkeypatch.setattr(near_duplicates, "_block_pairs", watched)
+    texts = [f"{prose('template', 150)} {prose(n, 50)}" for n in range(400)]
+    found = find_near_duplicates(frame(spark, [*texts, texts[7] + " again"]), MinHash(3, 0.85), block_size=16)
+    assert_same_rows(found.where("NOT kept").select("doc_id", "component_id"), [(400, 7)])
+    assert len(tiled) == 2
+
+
+def test_the_sieve_loses_no_wanted_row_and_passes_few_others(spark):
+    passed = {row.id for row in sieved(spark.range(20_000), spark.range(0, 20_000, 10), 2000, "id").collect()}
+    assert passed >= set(range(0, 20_000, 10)) and len(passed) < 2400
+
+
 def test_a_pair_exactly_at_the_threshold_is_linked():
     words = [f"w{n}".encode() for n in range(100)]
     for size, linked in ((85, True), (84, False)):
