@@ -73,6 +73,7 @@ _MARKUP = re.compile(
 )
 _ATTRIBUTE = re.compile(r"""([^\s=]++)(?:\s*+=\s*+("[^"]*+"|'[^']*+'|\S*+))?""")
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
+_NAME_OF_SOMETHING_ELSE = re.compile(r"(?<![\w-])(?:category|tag|topic|has|with|no)[-_]\S++")
 _NOT_DISPLAYED = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 _OVERLONG_NUMBER = re.compile(r"&#0*+([0-9]{0,8})[0-9]*+(?<=[0-9]{9})")
 _INVISIBLE, _LOOSE_TEXT = int(Mark.INVISIBLE), int(Mark.LOOSE_TEXT)
@@ -84,7 +85,7 @@ def _attribute_marks(attributes: str) -> int:
     for name, value in _ATTRIBUTE.findall(attributes):
         name = name.lower()
         if name in ("class", "id", "role", "itemprop"):
-            for word in _NAME_WORD.findall(value):
+            for word in _NAME_WORD.findall(_NAME_OF_SOMETHING_ELSE.sub("", value)):
                 marks |= _ATTRIBUTE_WORDS.get(word.lower(), 0)
         elif name == "hidden" or (name == "style" and _NOT_DISPLAYED.search(value)):
             marks |= _INVISIBLE

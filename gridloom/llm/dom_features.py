@@ -1,16 +1,23 @@
 """Numbers that describe each node of a page's tree: its text, its marks, its ancestors and its siblings."""
 
+import re
+
 import numpy as np
 
 from gridloom.llm.arrays import offsets_of
 from gridloom.llm.dom import Forest, Mark
 
+# Phrases of notices and legal lines, and the headings and buttons of reader comments and of further reading.
+_NOTICE = re.compile(r"©|copyright|rights reserved|privacy|cookie|subscribe|newsletter|advertisement|sponsored|sign up")
+_AFTERWORD = re.compile(r"\b(?:comments?|repl(?:y|ies)|responses|related|kommentare?|commentaires?|comentarios?)\b")
+_LONGEST_NOTICE, _LONGEST_HEADING = 400, 60
+
 
 class Tree:
     """Sums over the descendants, ancestors, children and page of every node of a forest at once."""
 
     def __init__(self, forest: Forest):
-        self.parents, self.ends, self.roots = (np.array(each, int) for each in (forest.parents, forest.ends, forest.roots))
+        self.parents, self.ends, self.roots = map(np.array, (forest.parents, forest.ends, forest.roots))
         self.nodes = np.arange(len(self.parents))
         self.pages = np.searchsorted(self.roots, self.nodes, "right") - 1
 
@@ -48,10 +55,15 @@ def node_features(forest: Forest, tree: Tree) -> np.ndarray:
     def marked(mark: Mark) -> np.ndarray:
         return (marks & int(mark) > 0) & (chars > 0)
 
-    # A class such as "has-sidebar", or a form, around the headline or the main element is a wrapper, not furniture.
+    def phrased(pattern: re.Pattern, longest: int) -> np.ndarray:
+        return np.array([0 < len(text) <= longest and bool(pattern.search(text.lower())) for text in forest.texts])
+
+    # A form, or a class such as "content-sidebar", around the headline or most of the text is only a wrapper.
     in_tagged = tree.above(marked(Mark.FURNITURE)) > 0
     in_named = tree.above(marked(Mark.FURNITURE_WORD | Mark.FORM)) > 0
     wraps = tree.below(marked(Mark.HEADLINE | Mark.MAIN) & ~in_tagged) > 0
+    unlinked = (own - links) * ~in_tagged
+    wraps |= marked(Mark.CONTENT_WORD | Mark.FORM) & (tree.below(unlinked) > 0.9 * tree.of_page(unlinked))
     in_furniture = in_tagged | (tree.above(marked(Mark.FURNITURE_WORD | Mark.FORM) & ~wraps) > 0)
     in_header = tree.above(marked(Mark.HEADER | Mark.HEADER_WORD)) > 0
     open_text = ~in_furniture & ~in_header
@@ -62,7 +74,21 @@ def node_features(forest: Forest, tree: Tree) -> np.ndarray:
     core = (weight > 0) & (weight == np.maximum.reduceat(weight, tree.roots)[tree.pages])
     headlines = marked(Mark.HEADLINE) & open_text
     regions = [marked(mark) & open_text for mark in (Mark.ARTICLE, Mark.MAIN, Mark.CONTENT_WORD)]
-    regions += [core, tree.of_children(headlines) > 0]
+    first_article = regions[0] & (tree.before(regions[0]) == 0)
+    regions += [first_article, core, tree.of_children(headlines) > 0]
+
+    # Comments and teasers come as several alike branches, often under a heading that says so.
+    notices, afterwords = phrased(_NOTICE, _LONGEST_NOTICE), phrased(_AFTERWORD, _LONGEST_HEADING)
+    branches, follows_prose = blocks > 1, tree.before(prose) > 0
+    first_block = np.minimum(np.searchsorted(np.cumsum(own > 0), offsets_of(own > 0)[:-1], "right"), len(own) - 1)
+    linked_heading = marked(Mark.HEADING) & (2 * links > own)
+    listings = [
+        branches & (tree.of_children(branches)[tree.parents] > 2),
+        marked(Mark.ARTICLE) & (tree.of_children(marked(Mark.ARTICLE))[tree.parents] > 1),
+        afterwords[first_block] & follows_prose,
+        linked_heading[first_block] & branches,
+        (tree.below(links == np.maximum(own, 1)) > 1) & (2 * tree.below(prose) < tree.of_page(prose)),
+    ]
 
     link_density, n_children = _share(linked, chars), tree.of_children(chars > 0)
     columns = [
@@ -81,6 +107,10 @@ def node_features(forest: Forest, tree: Tree) -> np.ndarray:
         _share(tree.of_children(marked(Mark.PARAGRAPH)), n_children)[tree.parents],
         *(marked(mark) for mark in Mark if mark != Mark.INVISIBLE),
         *(in_tagged, in_named, in_furniture, in_header, wraps),
+        *(tree.above(listing) > 0 for listing in listings),
+        _share(tree.below(own * notices), chars),
+        tree.of_page(own > 0) - tree.before(own > 0) - blocks,
+        tree.before(core) > 0,
         (tree.before(headlines) + tree.below(headlines) == 0) & (tree.of_page(headlines) > 0),
     ]
     for region in regions:

@@ -19,7 +19,7 @@ from gridloom.llm.dom_features import Tree, node_features
 from gridloom.llm.page_examples import example_pages
 from gridloom.llm.sampling import sample_by_label
 
-_STARTER_PAGES = 1200
+_STARTER_PAGES = 2000
 
 
 def _fit(examples: Iterable[tuple[str, str]]) -> BoostedTrees:
@@ -30,14 +30,14 @@ def _fit(examples: Iterable[tuple[str, str]]) -> BoostedTrees:
     labels = tree.below([text in wanted[page] for text, page in zip(forest.texts, tree.pages)]) > 0
     features = node_features(forest, tree)
     with_text = features[:, 0] > 0
-    return fit_boosted_trees(features[with_text], labels[with_text], subsample=0.4)
+    return fit_boosted_trees(features[with_text], labels[with_text], n_trees=80, depth=6, subsample=0.25)
 
 
 def fit_extractor(
     pages: DataFrame, *, html_column: str = "html", text_column: str = "main_text", max_training_rows: int = 2000
 ) -> BoostedTrees:
     """Learn from at most `max_training_rows` pages whose main text is known, with one block to a line."""
-    labelled = pages.select(text_of(html_column).alias("html"), text_of(text_column).alias("text"), F.lit(0).alias("label"))
+    labelled = pages.select(text_of(html_column), text_of(text_column), F.lit(0)).toDF("html", "text", "label")
     sample, _ = sample_by_label(labelled, "html", max_training_rows)
     return _fit(sample.select("html", "text").collect())
 
@@ -74,8 +74,8 @@ def main_blocks(pages: list[str], model: BoostedTrees) -> list[list[str]]:
     features = node_features(forest, Tree(forest))
     with_text, margins = features[:, 0] > 0, np.full(len(features), -np.inf)
     margins[with_text] = model.margins(features[with_text])
-    kept, texts = decode(forest.parents, margins.tolist()), forest.texts
-    return [[texts[node] for node in range(root, forest.ends[root]) if kept[node] and texts[node]] for root in forest.roots]
+    chosen = [text if kept else "" for text, kept in zip(forest.texts, decode(forest.parents, margins.tolist()))]
+    return [list(filter(None, chosen[root : forest.ends[root]])) for root in forest.roots]
 
 
 def extract_main_text(

@@ -19,12 +19,14 @@ _PARTS = {
     "comments": ("section", "comments|comment-list|discussion|post-comments"),
 }
 _CONTENT_NAMES = "content|post|entry-content|article-body|story|main|post-text"
+_NOTICES = "We use cookies.|Subscribe to our newsletter.|Advertisement|Sponsored:|Sign up now."
+_LEGAL_LINES = "©|© 2019|Copyright 2021.|All rights reserved.|Privacy and terms."
 
 
 class _Page:
     def __init__(self, random: Random):
-        self._random, self.blocks = random, []
-        self._style = random.choice(["semantic"] * 4 + ["named"] * 3 + ["mixed"] * 2 + ["plain"] * 2)
+        self._random, self.blocks, self._is_marked = random, [], False
+        self._style = random.choice(["semantic", "named", "mixed", "plain"])
 
     def _maybe(self, chance: float) -> bool:
         return self._random.random() < chance
@@ -34,27 +36,49 @@ class _Page:
 
     def _words(self, least: int, most: int) -> str:
         random, stops = self._random, self._random.choice([0, 0.05, 0.15, 0.15, 0.3])
-        words = ["".join(random.choices(_SYLLABLES, k=random.randint(1, 3))) for _ in range(random.randint(least, most))]
+        sizes = random.choices((1, 2, 3, 4), k=random.randint(least, most))
+        words = ("".join(random.choices(_SYLLABLES, k=size)) for size in sizes)
         return " ".join(word + "." * (random.random() < stops) for word in words)
 
     def _links(self) -> str:
         item, most = self._pick("<li>{}</li>|<li>{}</li>|{} |<div>{}</div>|{} - "), self._random.choice([1, 2, 8])
-        links = "".join(item.format(f'<a href="/">{self._words(1, most)}</a>') for _ in range(self._random.randint(2, 6)))
+        labels = (self._words(1, most) for _ in range(self._random.randint(2, 6)))
+        links = "".join(item.format(f'<a href="/">{label}</a>') for label in labels)
         return f"<ul>{links}</ul>" if item.startswith("<li>") else links
 
     def _remarks(self, most: int) -> str:
         item = self._pick("{} |<p>{}</p>|<p>{}</p>|<div>{}</div>")
         return "".join(item.format(self._words(2, most)) for _ in range(self._random.choice([1, 1, 2, 4])))
 
+    def _comments(self, items: str) -> str:
+        item, signature = self._pick(items), self._pick('||<b>{}</b>|<b>{}</b> <a href="/">Reply</a>')
+        remarks = (signature.format(self._words(1, 2)) + self._remarks(70) for _ in range(self._random.randint(1, 5)))
+        return "".join(map(item.format, remarks))
+
+    def _unmarked(self, part: str) -> str:
+        """What is inside a part that only its links, its phrases or its shape give away."""
+        if part == "comments":
+            heading = self._pick("Comments|4 comments|Leave a reply|Kommentare")
+            heading = self._words(1, 3) if self._is_marked and self._maybe(0.6) else heading
+            return f"<h3>{heading}</h3>{self._comments('<article>{}</article>|<div>{}</div>')}"
+        if part == "sidebar" and self._maybe(0.4):
+            tag, titles = self._pick("article|div"), (self._words(2, 8) for _ in range(self._random.randint(2, 4)))
+            return "".join(f'<{tag}><h3><a href="/">{title}</a></h3>{self._remarks(20)}</{tag}>' for title in titles)
+        if part in ("notice", "advert", "footer"):
+            phrase = self._pick(_LEGAL_LINES if part == "footer" else _NOTICES) * self._maybe(0.7)
+            line = f"{phrase} {self._words(2, 35 if phrase else 12)}" + ' <a href="/">More</a>' * self._maybe(0.3)
+            return self._pick("{}|<p>{}</p>").format(line)
+        blurb = part != "menu" and self._maybe(0.5)
+        return f"<h3>{self._words(1, 3)}</h3><p>{self._words(3, 40)}</p>" * blurb + self._links()
+
     def _furniture(self, part: str, recognisable: bool = False) -> str:
-        """A part that is not main text. One that nothing marks is told by its links or its brevity."""
+        """A part that is not main text. A `recognisable` one always has a telling tag or class."""
         tag, names = _PARTS[part]
-        style = self._pick("semantic|named|plain") if self._style == "mixed" else self._style
+        style = self._pick("semantic|named|plain|plain") if self._style == "mixed" else self._style
         if style == "plain" and not recognisable:
-            return f"<div>{self._words(2, 12) if part in ('notice', 'advert', 'footer') else self._links()}</div>"
+            return f"<div>{self._unmarked(part)}</div>"
         if part == "comments":
-            item = self._pick('<article>{}</article>|<div class="comment"><div class="text">{}</div></div>|{}|<li>{}</li>')
-            inside = "".join(item.format(self._remarks(70)) for _ in range(self._random.randint(1, 4)))
+            inside = self._comments('<article>{}</article>|<div class="comment"><div class="text">{}</div></div>|{}')
         elif part == "header":
             inside = self._pick("<h1>{}</h1>|<p>{}</p>|{}|<h2>{}</h2>").format(self._words(1, 9))
             inside += self._links() * self._maybe(0.5) + self._remarks(15) * self._maybe(0.3)
@@ -74,6 +98,7 @@ class _Page:
 
     def _content(self, tag: str, least: int, most: int) -> str:
         text = self._words(least, most).capitalize()
+        text = f"{self._pick(f'{_LEGAL_LINES}|{_NOTICES}')} {text}" if self._is_marked and self._maybe(0.04) else text
         link = self._words(1, 4) if tag in ("p", "li") and self._maybe(0.2) else ""
         self.blocks.append(f"{text} {link}".strip())
         text += f' <a href="/">{link}</a>' * bool(link)
@@ -100,8 +125,9 @@ class _Page:
 
     def _article(self) -> str:
         style = self._pick("semantic|named|plain") if self._style == "mixed" else self._style
-        headline = self._content(self._pick("h1|h1|h1|h2"), 1, 12) if self._maybe(0.85) else ""
-        body = self._paragraphs(brief=style == "semantic" or self._style == "named")
+        self._is_marked = style != "plain"
+        headline = self._content(self._pick("h1|h1|h1|h2"), 1, 12) if self._maybe(0.8) else ""
+        body = self._paragraphs(brief=self._is_marked or headline.startswith("<h1"))
         if self._maybe(0.25):
             body = f'<div class="{self._pick(_CONTENT_NAMES) * (style != "plain")}">{body}</div>'
         if style != "plain" and self._maybe(0.15):
@@ -117,19 +143,20 @@ class _Page:
 
     def _some(self, parts: str, chance: float) -> str:
         chosen = [part for part in parts.split() if self._maybe(chance)]
-        return "".join(self._form() if part == "form" else self._furniture(part, part == "comments") for part in chosen)
+        return "".join(self._form() if part == "form" else self._furniture(part) for part in chosen)
 
     def html(self) -> str:
-        if self._maybe(0.08):
+        if self._maybe(0.12):
             self._style = "semantic"
             headline = self._content("h1", 1, 9) if self._maybe(0.5) else ""
-            return self._some("header menu", 0.3) + headline + self._paragraphs(True) + self._some("footer", 0.3)
+            ending = self._some("footer", 0.3) or f"<p>© {self._words(1, 8)}</p>" * self._maybe(0.5)
+            return self._some("header menu", 0.3) + headline + self._paragraphs(True) + ending
         article = "" if self._style in ("semantic", "named") and self._maybe(0.05) else self._article()
         middle = self._some("menu advert sidebar", 0.2) + article + self._some("comments sidebar form advert", 0.3)
         if self._style == "plain" and self._maybe(0.3):
             middle = f"<table><tr><td>{self._links()}</td><td>{middle}</td></tr></table>"
         elif self._maybe(0.5):
-            names = "row" if self._style == "plain" else "row|content|main" + "|has-sidebar" * ("<h1" in article)
+            names = "row" if self._style == "plain" else "row|content|main" + "|left-sidebar" * ("<h1" in article)
             tag = "main" if "<article" in article and self._maybe(0.5) else "div"
             middle = f'<{tag} class="{self._pick(names)}">{middle}</{tag}>'
         page = self._some("notice header menu advert", 0.55) + middle + self._some("footer footer notice", 0.45)

@@ -16,8 +16,8 @@ STORY = f"<h1>Dams &amp; rivers</h1><p>{FIRST}<p>Short.</p><p>{SECOND}</p>"
 LAYOUTS = {
     "semantic": f"<header><h1>Site</h1>{MENU}</header><main><article>{STORY}</article></main><aside><p>{NOISE}</p>"
     f"</aside><footer>{NOISE}</footer>",
-    "class names": f"<div class='cookieBanner'><p>{NOISE}</p></div><div id='page' class='has-sidebar'><div class='post'>"
-    f"{STORY}</div><div id='sidebar'><p>{NOISE}</p></div></div><div class='site_footer'>{NOISE}</div>",
+    "class names": f"<div class='cookieBanner'><p>{NOISE}</p></div><div id='page' class='has-sidebar'>"
+    f"<div class='post'>{STORY}</div><div id='sidebar'><p>{NOISE}</p></div></div><p class='site_footer'>{NOISE}</p>",
     "no hints": f"<div class='x1'>{MENU}</div><div class='x2'>{STORY}</div><div class='x3'>© 2020 Example</div>",
     "table": f"<table><tr><td>{MENU}<td>{STORY}</table>",
     "long comments": f"<article>{STORY}</article><section id='comments'><h2>Comments</h2>"
@@ -26,8 +26,14 @@ LAYOUTS = {
     f"<div class='ad'><p>{NOISE}</p></div><p>Short.</p><aside>{NOISE}</aside><p>{SECOND}</p><form><p>Sign up</p></form>"
     f"<footer>Filed under water</footer><div class='comments'><p>{NOISE}</p></div></article>",
     "form around all": f"<form><nav>{MENU}</nav><div id='content'>{STORY}</div></form>",
-    "unmarked prose outside": f"<div><p>{NOISE}</p></div><article>{STORY}</article><div class='b7'><p>{NOISE}</p></div>",
+    "unmarked prose": f"<div><p>{NOISE}</p></div><article>{STORY}</article><div class='b7'><p>{NOISE}</p></div>",
     "bare": STORY,
+    "unmarked comments": f"<div>{MENU}</div><div>{STORY}</div><div><h3>Comments</h3>"
+    + f"<div><b>Kim</b> <a href='#'>Reply</a><p>{NOISE}</p></div>" * 4,
+    "teasers": f"<main><article>{STORY}</article><div>"
+    + f"<article><h3><a href='/next'>Another story</a></h3><p>{NOISE[:90]}</p></article>" * 3,
+    "unmarked notices": f"<div><p>We use cookies. {NOISE[:150]}</p></div><div>{STORY}</div><p>© 2020 {NOISE[:60]}</p>",
+    "topics in classes": f"<article class='post category-social tag-popular'>{STORY}</article><footer>{NOISE}</footer>",
 }
 
 
@@ -73,13 +79,14 @@ def test_decoding_finds_the_best_consistent_choice():
         consistent = (
             choice
             for choice in product((False, True), repeat=8)
-            if all(choice[node] == any(choice[child] for child in below) for node, below in enumerate(children) if below)
+            if all(kept == any(choice[child] for child in below) for kept, below in zip(choice, children) if below)
         )
         best = max(consistent, key=lambda choice: sum(margin * kept for margin, kept in zip(margins, choice)))
         assert decode(parents, margins) == list(best)
 
 
 def test_own_annotations_override_the_usual_layout(spark):
-    rows = [(f"<article>{prose(n, 30)}</article><aside><p>{prose(-n, 9)}</p></aside>", prose(-n, 9)) for n in range(1, 90)]
+    notes = [prose(f"note {n}", 9) for n in range(90)]
+    rows = [(f"<article>{prose(note, 30)}</article><aside><p>{note}</p></aside>", note) for note in notes]
     pages = spark.createDataFrame(rows, "html string, main_text string")
     assert extract_main_text(pages, fit_extractor(pages, max_training_rows=40)).where("text != main_text").isEmpty()
