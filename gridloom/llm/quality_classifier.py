@@ -6,17 +6,20 @@ exploits by overfitting; the non-negative risk (Kiryo et al., 2017) stops it the
 is estimated from the purest bin of a first classifier (Garg et al., 2021).
 """
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
+import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gridloom.llm.arrays import GOLDEN, changes, lists, mix
-from gridloom.llm.columns import annotate, named
+from gridloom.llm.columns import annotate, named, text_chunks
 from gridloom.llm.fitting import Adam, fit_logistic, sigmoid
 from gridloom.llm.sampling import labelled_texts
+from gridloom.llm.scratch import stored
 from gridloom.llm.words import WHITE_SPACE, Words, word_table
 
 # Kinds of bytes whose shares of a text are features.
@@ -36,12 +39,30 @@ _BYTE_KINDS = (
 _KIND_OF_BYTE = np.array([[byte in kind for kind in _BYTE_KINDS] for byte in range(256)], float)
 _WORD_LENGTH_LIMITS = np.array([1, 3, 6, 10, 20])
 _WORDS = word_table(WHITE_SPACE)
-_N_FEATURES = len(_BYTE_KINDS) + len(_WORD_LENGTH_LIMITS) + 1 + 4
+_N_FEATURES = len(_BYTE_KINDS) + len(_WORD_LENGTH_LIMITS) + 1 + 5
 _FOLDS = 4
 
 
-def text_features(texts: list[bytes]) -> np.ndarray:
-    """Square roots of shares that describe any language: kinds of bytes, word lengths and repetition."""
+def _byte_pairs(text: bytes) -> np.ndarray:
+    return np.ndarray((max(len(text) - 1, 0),), ">u2", text, strides=(1,))
+
+
+def _surprises(trusted_texts: DataFrame) -> np.ndarray:
+    """For every two bytes, how unexpected the second is after the first in trusted text, as a share of eight bits."""
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        chunks = (b" ".join(texts).lower() for batch in batches for _, texts in text_chunks(batch["text"]))
+        counts = sum((np.bincount(_byte_pairs(chunk), minlength=1 << 16) for chunk in chunks), np.zeros(1 << 16, int))
+        yield pa.record_batch({"pair": np.flatnonzero(counts), "n": counts[counts > 0]})
+
+    seen = trusted_texts.mapInArrow(count, "pair long, n long").groupBy("pair").sum("n").toArrow()
+    counts = np.bincount(seen[0], seen[1], 1 << 16).reshape(256, 256) + 0.1
+    return (-np.log2(counts / counts.sum(axis=1, keepdims=True)) / 8).astype(np.float32).ravel()
+
+
+def text_features(texts: list[bytes], surprises: np.ndarray) -> np.ndarray:
+    """Square roots of shares that describe any language: kinds of bytes, word lengths, repetition and spelling."""
+    spelling = [surprises[_byte_pairs(text.lower())].sum(dtype=float) / max(len(text), 1) for text in texts]
     histograms = np.array([np.bincount(np.frombuffer(text, np.uint8), minlength=256) for text in texts])
     byte_shares = histograms @ _KIND_OF_BYTE / np.maximum(histograms.sum(axis=1, keepdims=True), 1)
 
@@ -60,20 +81,21 @@ def text_features(texts: list[bytes]) -> np.ndarray:
         keys = np.sort((owners[extra:].astype(np.uint64) << np.uint64(48) | grams >> np.uint64(16))[whole])
         counts.append(np.bincount((keys[~changes(keys)] >> np.uint64(48)).astype(int), minlength=len(texts)))
     word_shares = np.column_stack(counts) / np.maximum(words.counts, 1)[:, None]
-    return np.sqrt(np.hstack([byte_shares, word_shares]))
+    return np.sqrt(np.column_stack([byte_shares, word_shares, spelling]))
 
 
 @dataclass(frozen=True)
 class QualityModel:
     """A linear model on how far each feature lies above or below what is usual for the trusted documents."""
 
+    surprises: np.ndarray
     centre: np.ndarray
     spread: np.ndarray
     weights: np.ndarray
     prior: float
 
-    def score(self, features: np.ndarray) -> np.ndarray:
-        return sigmoid(_deviations(features, self.centre, self.spread) @ self.weights)
+    def score(self, texts: list[bytes]) -> np.ndarray:
+        return sigmoid(_deviations(text_features(texts, self.surprises), self.centre, self.spread) @ self.weights)
 
 
 def _deviations(features: np.ndarray, centre: np.ndarray, spread: np.ndarray) -> np.ndarray:
@@ -119,10 +141,6 @@ def minimise_risk(positive: np.ndarray, unlabelled: np.ndarray, prior: float, st
     return weights
 
 
-def _feature_lists(texts: list[bytes]) -> dict:
-    return {"features": lists(np.full(len(texts), _N_FEATURES), text_features(texts).ravel())}
-
-
 def fit_quality_model(
     documents: DataFrame,
     trusted: DataFrame,
@@ -137,11 +155,17 @@ def fit_quality_model(
     At most `max_training_rows` documents are drawn, half of them trusted. `prior`, the share of good documents,
     is estimated unless it is given. Without a trusted text, every text with a word will score 0.5.
     """
-    ids = [rows.select(named(id_column), F.lit(label)).toDF("id", "label") for label, rows in enumerate((documents, trusted))]
+    mixed, good = (rows.select(named(id_column).alias("id")) for rows in (documents, trusted))
+    labels = mixed.withColumn("label", F.lit(0)).union(good.withColumn("label", F.lit(1)))
     texts = documents.select(named(id_column), named(text_column)).toDF("id", "text")
-    sample, _ = labelled_texts(texts, ids[0].union(ids[1]), "label", "id", "text", max_training_rows)
+    sample = stored(labelled_texts(texts, labels, "label", "id", "text", max_training_rows)[0])
+    surprises = _surprises(sample.where("label = 1"))
+
+    def describe(chunk: list[bytes]) -> dict:
+        return {"features": lists(np.full(len(chunk), _N_FEATURES), text_features(chunk, surprises).ravel())}
+
     table = (
-        annotate(sample, "text", "features array<double>", _feature_lists)
+        annotate(sample, "text", "features array<double>", describe)
         .select("label", F.xxhash64("text", "label").alias("order"), "features")
         .toArrow()
         .sort_by("order")
@@ -150,12 +174,12 @@ def fit_quality_model(
     worded, known = features.any(axis=1), np.asarray(table["label"]) == 1
     positive, unlabelled = features[worded & known], features[worded & ~known]
     if not len(positive) or not len(unlabelled):
-        return QualityModel(np.zeros(_N_FEATURES), np.ones(_N_FEATURES), np.zeros(1 + 2 * _N_FEATURES), 0.5)
+        return QualityModel(surprises, np.zeros(_N_FEATURES), np.ones(_N_FEATURES), np.zeros(1 + 2 * _N_FEATURES), 0.5)
 
     centre, spread = positive.mean(axis=0), positive.std(axis=0) + 0.01
     positive, unlabelled = _deviations(positive, centre, spread), _deviations(unlabelled, centre, spread)
     prior = estimate_prior(positive, unlabelled) if prior is None else prior
-    return QualityModel(centre, spread, minimise_risk(positive, unlabelled, prior), prior)
+    return QualityModel(surprises, centre, spread, minimise_risk(positive, unlabelled, prior), prior)
 
 
 def score_quality(
@@ -169,7 +193,7 @@ def score_quality(
 
     def describe(texts: list[bytes]) -> dict:
         worded = np.array([bool(text.strip()) for text in texts])
-        scores = np.where(worded, model.score(text_features(texts)), 0.0)
+        scores = np.where(worded, model.score(texts), 0.0)
         return {"score": scores, "predicted": (scores >= threshold).astype(np.int32)}
 
     return annotate(documents, text_column, "score double, predicted int", describe)

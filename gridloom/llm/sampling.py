@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from gridloom.errors import InputError
 from gridloom.llm.columns import named, text_of
+from gridloom.llm.scratch import stored
 
 # Draws aim a little below the bound, so that chance rarely takes them over it.
 _MARGIN = 0.95
@@ -54,4 +55,5 @@ def labelled_texts(
     pairs = labels.select(named(id_column).alias("id"), named(label_column).alias("label"))
     chosen, counts = sample_by_label(pairs.where(F.col("id").isNotNull()), "id", max_rows)
     texts = documents.select(named(id_column).alias("id"), text_of(text_column).alias("text"))
-    return texts.join(F.broadcast(chosen), "id").groupBy("id", "label").agg(F.max("text").alias("text")), counts
+    drawn = texts.join(F.broadcast(stored(chosen)), "id")
+    return drawn.groupBy("id", "label").agg(F.max("text").alias("text")), counts

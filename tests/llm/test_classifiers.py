@@ -1,5 +1,6 @@
 """Language identification and the quality classifier, on text that they were not fitted on."""
 
+import codecs
 from itertools import combinations
 from random import Random
 
@@ -55,9 +56,10 @@ def test_one_language_is_always_the_answer(spark):
 @pytest.mark.parametrize("good_share", [0.4, 0.8])
 def test_junk_is_found_without_any_example_of_it(spark, good_share):
     spoilers = [str.upper, lambda text: text.replace(" ", "## "), lambda text: " ".join(text.split()[:4] * 30)]
+    spoilers.append(lambda text: codecs.encode(text, "rot13"))
     texts = [prose(n, 40 + n % 200) for n in range(2000)]
     good = [n % 10 < 10 * good_share for n in range(2000)]
-    documents = frame(spark, [text if good[n] else spoilers[n % 3](text) for n, text in enumerate(texts)])
+    documents = frame(spark, [text if good[n] else spoilers[n // 10 % 4](text) for n, text in enumerate(texts)])
     seen = documents.where("doc_id < 1500")
     model = fit_quality_model(seen, seen.where(f"doc_id % 10 < {10 * good_share} AND doc_id < 700"))
     scored = score_quality(documents.where("doc_id >= 1500"), model).collect()
