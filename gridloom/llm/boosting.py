@@ -58,7 +58,10 @@ class BoostedTrees:
             reached = F.aggregate(F.array_repeat(F.lit(0), width.bit_length() - 1), F.lit(1), descend)
             return _literal(self.leaves, "double")[origin + reached - width]
 
-        return let(row, lambda values: F.aggregate(origins, F.lit(0.0), lambda total, origin: total + leaf(values, origin)))
+        def margin(values: Column) -> Column:
+            return F.aggregate(origins, F.lit(0.0), lambda total, origin: total + leaf(values, origin))
+
+        return let(row, margin)
 
 
 def _best_splits(cells: np.ndarray, gradients: np.ndarray, curvatures: np.ndarray, n_nodes: int, ridge: float):
@@ -102,7 +105,8 @@ def fit_boosted_trees(
         chances = sigmoid(margins[drawn])
         gradients, curvatures = chances - labels[drawn], chances * (1 - chances)
         offered = random.permutation(rows.shape[1])[: ceil(_FEATURE_SHARE * rows.shape[1])]
-        cells, nodes = binned[drawn].take(offered, axis=1) + _BINS * np.arange(len(offered)), np.zeros(len(rows), np.int64)
+        cells = binned[drawn].take(offered, axis=1) + _BINS * np.arange(len(offered))
+        nodes = np.zeros(len(rows), np.int64)
         for n_nodes in 1 << np.arange(depth):
             offsets = nodes[drawn, None] * (_BINS * len(offered))
             chosen, bins = _best_splits(cells + offsets, gradients, curvatures, n_nodes, ridge)

@@ -132,10 +132,8 @@ def fit_language_model(
     The id only decides which rows are drawn. Rows without a label or without a letter teach nothing; if there
     are no others, the model knows no language.
     """
-    rows = documents.select(
-        named(id_column).alias("id"), named(label_column).cast("string").alias("label"), text_of(text_column).alias("text")
-    )
-    sample, _ = sample_by_label(rows, "id", max_training_rows)
+    rows = documents.select(named(id_column), named(label_column).cast("string"), text_of(text_column))
+    sample, _ = sample_by_label(rows.toDF("id", "label", "text"), "id", max_training_rows)
     middle = (F.length("text") / 2).cast("int")
     passages = F.array("text", *(F.substring("text", middle, length) for length in _EXCERPT_LENGTHS))
     passages = sample.select("label", F.explode(passages).alias("text")).where(F.col("text").rlike(_LETTER))

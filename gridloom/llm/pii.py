@@ -8,7 +8,7 @@ corpus is redacted in one projection, without Python and without a shuffle.
 
 import json
 from dataclasses import dataclass
-from functools import cache
+from functools import cache, partial
 
 import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -113,10 +113,10 @@ def pii_spans(text: Column, model: PiiModel) -> Column:
         )
 
     def outermost(spans: Column) -> Column:
-        return let(
-            running(spans["end"], F.greatest),
-            lambda reach: F.filter(spans, lambda each, at: each["certain"] | (at == 0) | (each["end"] > F.get(reach, at - 1))),
-        )
+        def stays(reach: Column, each: Column, at: Column) -> Column:
+            return each["certain"] | (at == 0) | (each["end"] > F.get(reach, at - 1))
+
+        return let(running(spans["end"], F.greatest), lambda reach: F.filter(spans, partial(stays, reach)))
 
     ordered = F.transform(F.sort_array(F.transform(candidates(text), judged)), span)
     return let(F.filter(ordered, lambda each: each["probability"] >= thresholds[each["kind"]]), outermost)

@@ -107,30 +107,36 @@ class Generator:
     certain: Callable[[Column], Column] = _never
 
 
+_EMAIL = r"(?:\G|(?<![A-Za-z0-9._%+-]))[A-Za-z0-9._%+-]++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++"
+_SPELLED_EMAIL = r"(?<![\w.-])[\w.-]++ ?[\[(]at[\])] ?[\w-]++(?:(?:\.| ?[\[(]dot[\])] ?)[A-Za-z0-9-]++){1,5}"
+_IPV4 = r"[0-9](?<![0-9]{2})[0-9]*+(?:\.[0-9]++){3}"
+_IPV6 = r"(?<![\w:])[0-9A-Fa-f]{1,4}+(?:::?[0-9A-Fa-f]{1,4}+){2,7}(?![\w:])"
+_DIGIT_RUN = r"[0-9](?:[\x20-]?[0-9])++"
+_FOUR_BY_FOUR = r"[0-9](?<![0-9]{2})[0-9]{3}([\x20-]?)[0-9]{4}\1[0-9]{4}\1[0-9]{4}(?![0-9])"
+_INTERNATIONAL_PHONE = r"\+[0-9][\x20().0-9-]+[0-9]"
+_AMERICAN_PHONE = r"(?:\+1 )?(?:\([0-9]{3}\) ?|(?<![0-9])[0-9]{3}[-. ])[0-9]{3}[-. ][0-9]{4}(?![0-9])"
+_NATIONAL_PHONE = r"\(?[0-9](?<![0-9]{2})[0-9]{1,4}\)?(?:[-. ]?[0-9]{2,4}){1,4}(?![0-9])"
+_SSN = r"[0-9](?<![0-9]{2})[0-9]{2}([- ]?)[0-9]{2}\1[0-9]{4}(?![0-9])"
+_IBAN = r"[A-Z](?<!\w.)[A-Z][0-9]{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?(?!\w)"
+_LONG_TOKEN = r"(?<![\w-])(?=[\w-]{20})(?=[A-Za-z_-]*+[0-9])[\w-]{20,200}+(?![\w-])"
+_ACCESS_KEY = r"AKIA[A-Z0-9]{16}(?!\w)"
+_NAMED_SECRET = rf"""(?<=[=:"' ])(?<=[=:] ?["']?)(?<={_SECRET_NAME} ?["']?)[^\s"',;]{{6,}}+"""
+
 GENERATORS = (
-    Generator(
-        "email",
-        "@",
-        r"(?:\G|(?<![A-Za-z0-9._%+-]))[A-Za-z0-9._%+-]++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++",
-        certain=_always,
-    ),
-    Generator("ip", "[0-9]{4}", r"[0-9](?<![0-9]{2})[0-9]*+(?:\.[0-9]++){3}", _is_ip, _always),
-    Generator("card", "[0-9]{13}", r"[0-9](?:[\x20-]?[0-9])++", _has_digits(13, 19), _is_card),
-    Generator("phone", r"\+[0-9]", r"\+[0-9][\x20().0-9-]+[0-9]", _has_digits(8, 15), _always),
-    Generator("card", "[0-9]{17}", r"[0-9](?<![0-9]{2})[0-9]{3}([\x20-]?)[0-9]{4}\1[0-9]{4}\1[0-9]{4}(?![0-9])"),
-    Generator("phone", r"[0-9)]{10}", r"(?:\+1 )?(?:\([0-9]{3}\) ?|(?<![0-9])[0-9]{3}[-. ])[0-9]{3}[-. ][0-9]{4}(?![0-9])"),
-    Generator(
-        "phone", r"[0-9)]{7}", r"\(?[0-9](?<![0-9]{2})[0-9]{1,4}\)?(?:[-. ]?[0-9]{2,4}){1,4}(?![0-9])", _has_digits(7, 13)
-    ),
-    Generator("ssn", "[0-9]{9}", r"[0-9](?<![0-9]{2})[0-9]{2}([- ]?)[0-9]{2}\1[0-9]{4}(?![0-9])"),
-    Generator("iban", "[0-9]{8}", r"[A-Z](?<!\w.)[A-Z][0-9]{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?(?!\w)"),
-    Generator("ip", ":[0-9]*+:", r"(?<![\w:])[0-9A-Fa-f]{1,4}+(?:::?[0-9A-Fa-f]{1,4}+){2,7}(?![\w:])"),
-    Generator(
-        "email", r"[\])]", r"(?<![\w.-])[\w.-]++ ?[\[(]at[\])] ?[\w-]++(?:(?:\.| ?[\[(]dot[\])] ?)[A-Za-z0-9-]++){1,5}"
-    ),
-    Generator("secret", "[0-9]", r"(?<![\w-])(?=[\w-]{20})(?=[A-Za-z_-]*+[0-9])[\w-]{20,200}+(?![\w-])"),
-    Generator("secret", "", r"AKIA[A-Z0-9]{16}(?!\w)"),
-    Generator("secret", "[=:]", rf"""(?<=[=:"' ])(?<=[=:] ?["']?)(?<={_SECRET_NAME} ?["']?)[^\s"',;]{{6,200}}+"""),
+    Generator("email", "@", _EMAIL, certain=_always),
+    Generator("email", r"[\])]", _SPELLED_EMAIL),
+    Generator("ip", "[0-9]{4}", _IPV4, _is_ip, certain=_always),
+    Generator("ip", ":[0-9]*+:", _IPV6),
+    Generator("card", "[0-9]{13}", _DIGIT_RUN, _has_digits(13, 19), certain=_is_card),
+    Generator("card", "[0-9]{17}", _FOUR_BY_FOUR),
+    Generator("phone", r"\+[0-9]", _INTERNATIONAL_PHONE, _has_digits(8, 15), certain=_always),
+    Generator("phone", "[0-9)]{10}", _AMERICAN_PHONE),
+    Generator("phone", "[0-9)]{7}", _NATIONAL_PHONE, _has_digits(7, 13)),
+    Generator("ssn", "[0-9]{9}", _SSN),
+    Generator("iban", "[0-9]{8}", _IBAN),
+    Generator("secret", "[0-9]", _LONG_TOKEN),
+    Generator("secret", "", _ACCESS_KEY),
+    Generator("secret", "[=:]", _NAMED_SECRET),
 )
 
 
@@ -173,7 +179,7 @@ def candidates(text: Column) -> Column:
 def features(candidate: Column) -> Column:
     """`N_FEATURES` numbers on the format of a candidate and on the text around it."""
     kind, value, before = candidate["kind"], candidate["value"], candidate["before"]
-    cued = F.coalesce(*(F.when(kind == name, before.rlike(rf"(?i)(?:{cue})\D{{0,20}}$")) for name, cue in _CUES.items()))
+    cued = (F.when(kind == name, before.rlike(rf"(?i)(?:{cue})\D{{0,20}}$")) for name, cue in _CUES.items())
     values = [
         *(kind == name for name in KINDS),
         *(F.regexp_count(value, F.lit(characters)) for characters in _CHARACTER_CLASSES),
@@ -182,6 +188,6 @@ def features(candidate: Column) -> Column:
         F.length(value),
         F.size(F.array_distinct(F.split(value, ""))),
         F.when(kind == "card", _passes_luhn(value)).when(kind == "iban", _passes_mod_97(value)).otherwise(False),
-        cued,
+        F.coalesce(*cued),
     ]
     return F.array(*(each.cast("double") for each in values))

@@ -20,29 +20,39 @@ _PHONE_LEADS = "Phone: |call |Tel. |my mobile is |fax |Téléphone : |reach me o
 _SECRET_LEADS = 'password=|Password: |token = "|api_key=|secret: |"token": "|pwd=|Authorization: Bearer '
 _OTHER_LEADS = "order |Invoice no. |tracking number |serial |ticket #|part |ref |item id |model |SKU |/item/"
 
-# The kind (None for a look-alike), the formats of the value, and the texts that may lead up to it.
 # Text between backticks stands as it is; a leading L, N or I asks for a right or a wrong card checksum, or an IBAN's.
+_SHORT_CARDS = "L`37`99 999999 99999|L`34`9999999999999|L`4`999999999999|L`36`99-999999-9999"
+_IBANS = "I`DE`99 9999 9999 9999 9999 99|I`GB`99AAAA99999999999999|I`ES`9999999999999999999999"
+_IPV6 = "`2001`:hhh:hhhh::hhhh:hhh|`2`hhh:hhhh:hh:hhhh:hhh:hhhh:h:hhhh|`fe80`::hhhh:hhh:hhhh"
+_SPELLED_EMAILS = "aaaaa `[at]` aaaaaa `[dot] com`|aaa.aaaaa`(at)`aaaaaaa`.org`|aaaa99 `(at)` aaaa `(dot) net`"
+_DIGESTS = "h" * 32 + "|" + "h" * 40
+_NUMBERS = "2999999|29999999|299999999|2999999999|299999999999|2999999999999|N9999999999999999"
+_DATES = "`20`99-`0`2-`1`9|`1`9.`0`2.`20`99|`19`99-`20`99|`20`99 `20`99 `20`99|`1`9:`3`9:`4`9"
+_AMOUNTS = "29 999 999|2.999.999|299 999 999|29.999999|299.9999|29 99 299|299.29.299.99|29.99.99.29"
+_PLACEHOLDERS = "`required`|`string`|`********`|`<your-token>`|`${TOKEN}`|`getpass()`|`forgotten?`"
+
+# The kind (None for a look-alike), the formats of the value, and the texts that may lead up to it.
 _RECIPES = (
-    ("phone", "(299) 299-9999|299-299-9999|299.299.9999|`+1` (299) 299-9999|`0`2 99 99 99 99", f"|||{_PHONE_LEADS}"),
+    ("phone", "(299) 299-9999|299-299-9999|299.299.9999|`+1` (999) 299-9999|`0`2 99 99 99 99", f"|||{_PHONE_LEADS}"),
     ("phone", "2999999999|299-9999|`0`29 9999 9999|`0`299 9999999|299 99 99 99|299 299 9999", _PHONE_LEADS),
     ("ssn", "299-29-9999", "||SSN: |social security number "),
     ("ssn", "299299999|299 29 9999", "SSN: |ssn |social security number |taxpayer number "),
-    ("card", "L`37`99 999999 99999|L`34`9999999999999|L`4`999999999999|L`36`99-999999-9999", "card |Amex |payment with "),
+    ("card", _SHORT_CARDS, "card |Amex |payment with "),
     ("card", "L`4`999 9999 9999 9999|L`5`999999999999999|L`4`999-9999-9999-9999", "12 |card 1 |471 |seat 36 "),
-    ("iban", "I`DE`99 9999 9999 9999 9999 99|I`GB`99AAAA99999999999999|I`ES`9999999999999999999999", "||IBAN |account "),
-    ("ip", "`2001`:hhh:hhhh::hhhh:hhh|`2`hhh:hhhh:hh:hhhh:hhh:hhhh:h:hhhh|`fe80`::hhhh:hhh:hhhh", "||from |IP address "),
-    ("email", "aaaaa `[at]` aaaaaa `[dot] com`|aaa.aaaaa`(at)`aaaaaaa`.org`|aaaa99 `(at)` aaaa `(dot) net`", "||write to "),
+    ("iban", _IBANS, "||IBAN |account "),
+    ("ip", _IPV6, "||from |IP address "),
+    ("email", _SPELLED_EMAILS, "||write to "),
     ("secret", "`AKIA`AAAAAAAAAAAAAAAA|`AKIA`AA9AAAA99AAAA9AA|`ghp_`" + "x" * 36 + "|`sk-`" + "x" * 32, "|||key "),
-    ("secret", "h" * 18 + "|" + "h" * 32 + "|" + "h" * 40 + "|Aaaaaa99!|aaaaaaa9|xxx9xxxxxx|9" + "x" * 27, _SECRET_LEADS),
-    (None, "2999999|29999999|299999999|2999999999|299999999999|2999999999999|9999999999999999", f"||||||{_OTHER_LEADS}"),
+    ("secret", f"{_DIGESTS}|{'h' * 18}|Aaaaaa99!|aaaaaaa9|xxx9xxxxxx|9{'x' * 27}", _SECRET_LEADS),
+    (None, _NUMBERS, f"||||||{_OTHER_LEADS}"),
     (None, "299-299-9999|299-29-9999|299-9999|29-99999-99|2999 9999|L`4`99999999999999", _OTHER_LEADS),
-    (None, "`20`99-`0`2-`1`9|`1`9.`0`2.`20`99|`19`99-`20`99|`20`99 `20`99 `20`99|`1`9:`3`9:`4`9", "|on |from |call on "),
-    (None, "29 999 999|2.999.999|299 999 999|29.999999|299.9999|29 99 299|299.29.299.99|29.99.99.29", "|||total |$|about "),
+    (None, _DATES, "|on |from |call on "),
+    (None, _AMOUNTS, "|||total |$|about "),
     (None, "`978`-9-99-999999-9|`978`9999999999|hh:hh:hh:hh:hh:hh|AA99AAAA9999999999|AA99 9999 9999", "||ISBN |model "),
     (None, "N9999 9999 9999 9999|N9999999999999999", "12 |471 |seat 36 "),
-    (None, "h" * 32 + "|" + "h" * 40 + "|hhhhhhhh-hhhh-hhhh-hhhh-hhhhhhhhhhhh", "||commit |sha256: |checksum |id=|/files/"),
+    (None, f"{_DIGESTS}|hhhhhhhh-hhhh-hhhh-hhhh-hhhhhhhhhhhh", "||commit |sha256: |checksum |id=|/files/"),
     (None, "aaaa-aaaaaa-aaaaaaa-2999|aaaaaa_aaaaa_aaaaaaaa_9|AaaaaAaaaaaa9AaaaaaAaaa", "||see |/blog/"),
-    (None, "`required`|`string`|`********`|`<your-token>`|`${TOKEN}`|`getpass()`|`forgotten?`", "Password: |token = |secret="),
+    (None, _PLACEHOLDERS, "Password: |token = |secret="),
 )
 _FILLER = "the and with please for our new from after thanks was today here und mit pour avec para con see also".split()
 

@@ -79,9 +79,10 @@ def _with_equal_neighbour(values: Column, key: Callable[[Column], Column]) -> Co
     """The elements of an array whose key another element has too, given that sorting brings equal keys together."""
 
     def repeated(ordered: Column) -> Column:
-        return F.filter(
-            ordered, lambda value, at: (key(value) == key(F.get(ordered, at - 1))) | (key(value) == key(F.get(ordered, at + 1)))
-        )
+        def equals(value: Column, at: Column) -> Column:
+            return key(value) == key(F.get(ordered, at))
+
+        return F.filter(ordered, lambda value, at: equals(value, at - 1) | equals(value, at + 1))
 
     return let(F.sort_array(values), repeated)
 

@@ -83,8 +83,8 @@ def _listed(spans: Column) -> Column:
     kinds = F.array(*map(F.lit, KINDS))
 
     def entry(span: Column) -> Column:
-        label = F.concat_ws(":", span["kind"], span["start"], span["end"])
-        return F.struct(F.array_position(kinds, span["kind"]).alias("rank"), span["start"].alias("start"), label.alias("label"))
+        label = F.concat_ws(":", span["kind"], span["start"], span["end"]).alias("label")
+        return F.struct(F.array_position(kinds, span["kind"]).alias("rank"), span["start"].alias("start"), label)
 
     return F.array_join(F.sort_array(F.transform(spans, entry))["label"], ",")
 
@@ -92,9 +92,14 @@ def _listed(spans: Column) -> Column:
 def find_personal_data(spark: SparkSession, folder: str) -> DataFrame:
     """The personal data in every document: counts and a digest of the certain spans, and a list of all spans."""
     found = find_pii(read_table(spark, folder, "documents", "doc_id", "text"))
-    counts = (F.expr(f"bigint(size(filter(pii, span -> span.certain AND span.kind = '{kind}'))) AS n_{kind}") for kind in KINDS[:4])
-    base = _listed(F.filter("pii", lambda span: span["certain"]))
-    return found.select("doc_id", *counts, F.sha2(base, 256).alias("base_sha256"), _listed(F.col("pii")).alias("spans"))
+    found = found.withColumn("certain", F.filter("pii", lambda span: span["certain"]))
+    count = "bigint(size(filter(certain, span -> span.kind = '{0}'))) AS n_{0}"
+    return found.select(
+        "doc_id",
+        *(F.expr(count.format(kind)) for kind in ("email", "ip", "card", "phone")),
+        F.sha2(_listed(F.col("certain")), 256).alias("base_sha256"),
+        _listed(F.col("pii")).alias("spans"),
+    )
 
 
 def find_benchmark_passages(spark: SparkSession, folder: str) -> DataFrame:

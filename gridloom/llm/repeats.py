@@ -114,7 +114,8 @@ def _search(batches: Batches, length: int) -> Batches:
         n_ranges = np.bincount(owners, minlength=len(passages))
         rows, step = expand(n_ranges[which])
         found, offset = offsets_of(n_ranges)[which[rows]] + step, np.asarray(batch["start"])[rows]
-        yield pa.record_batch({"key": batch["key"].take(rows), "start": offset + starts[found], "end": offset + ends[found]})
+        ranges = {"start": offset + starts[found], "end": offset + ends[found]}
+        yield pa.record_batch({"key": batch["key"].take(rows), **ranges})
 
 
 def _ranges(texts: DataFrame, length: int, slacks: Sequence[int], max_anchor_bytes: int) -> DataFrame:
@@ -125,8 +126,11 @@ def _ranges(texts: DataFrame, length: int, slacks: Sequence[int], max_anchor_byt
     segments = stored(measured.mapInArrow(partial(_segments, length=length, slack=slack), schema))
 
     crowded = F.sum("size") > max_anchor_bytes
-    group = F.when(crowded, 0).otherwise(F.min("home"))
-    anchors = segments.groupBy("anchor").agg(group.alias("group"), crowded.alias("crowded"), F.sum("occurrences").alias("n"))
+    anchors = segments.groupBy("anchor").agg(
+        F.when(crowded, 0).otherwise(F.min("home")).alias("group"),
+        crowded.alias("crowded"),
+        F.sum("occurrences").alias("n"),
+    )
     shared = skew_safe_join(segments, anchors.where("n > 1"), ["anchor"])
     wanted = shared.groupBy("key").agg(F.expr("sort_array(collect_set(struct(start, size, group, crowded))) AS wanted"))
     schema = "key binary, start int, copies long, group long, crowded boolean, data binary"

@@ -11,7 +11,7 @@ from math import log
 
 import ahocorasick
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gridloom.llm.columns import annotate, let, named, restore, set_aside
@@ -22,7 +22,6 @@ from gridloom.llm.toxicity_grammar import SEED_WORDS, TRIGGERS, clause_grammar
 
 _CLAUSE_END = re.compile(r"[.!?;\n。！？]+")
 _TOKEN = re.compile(r'(?P<word>[^\W_]+)|(?P<open_quote>[„«]|(?<!\w)["“](?=\w))|(?P<close_quote>["“”»])')
-_WORD = r"[\p{L}\p{N}]+"
 _STEM_LENGTHS = range(4, 9)
 # Before the evidence, one term in ten thousand is abusive, and such a term is a hundred times likelier in toxic text.
 _PRIOR_ODDS, _RATE_RATIO, _LEAST_STRENGTH = 1e-4, 100, 0.2
@@ -76,13 +75,17 @@ class ToxicityModel:
         return features, [len(matched) for matched in clauses], list(worst)
 
 
+def _words() -> Column:
+    return F.regexp_extract_all(F.lower("text"), F.lit(r"[\p{L}\p{N}]+"), 0)
+
+
 def _training_documents(sample: DataFrame) -> DataFrame:
-    """The sample with its `words`, thinned to one of every set of close copies, whose words would all look telling."""
-    rows = sample.withColumn("words", F.regexp_extract_all(F.lower("text"), F.lit(_WORD), 0))
-    least_shingle = let(
-        F.col("words"), lambda words: F.array_min(F.transform(words, lambda _, at: F.xxhash64(F.slice(words, at + 1, 4))))
-    )
-    rows = rows.groupBy("label", least_shingle).agg(F.min(F.struct("id", "text")).alias("first"))
+    """The sample, thinned to one of every set of close copies, whose words would all look telling."""
+
+    def least_shingle(words: Column) -> Column:
+        return F.array_min(F.transform(words, lambda _, at: F.xxhash64(F.slice(words, at + 1, 4))))
+
+    rows = sample.groupBy("label", let(_words(), least_shingle)).agg(F.min(F.struct("id", "text")).alias("first"))
     return rows.select("label", "first.text", (F.pmod(F.xxhash64("first.id"), F.lit(4)) == 0).alias("calibrating"))
 
 
@@ -129,8 +132,7 @@ def fit_toxicity_model(
     sample, totals = labelled_texts(documents, labels, label_column, id_column, text_column, max_training_rows)
     sample = stored(_training_documents(sample))
 
-    terms = F.array_distinct(F.regexp_extract_all(F.lower("text"), F.lit(_WORD), 0))
-    counts = sample.select("label", "calibrating", F.explode(terms).alias("term")).groupBy("term")
+    counts = sample.select("label", "calibrating", F.explode(F.array_distinct(_words())).alias("term")).groupBy("term")
     counts, (n_toxic, n_clean) = stored_measuring(
         counts.agg(
             *(F.expr(f"count_if(label = {label}) AS {name}") for name, label in (("toxic", 1), ("clean", 0))),
@@ -174,10 +176,13 @@ def score_toxicity(
         predicted = (scores >= threshold).astype(np.int32)
         return {"score": scores, "predicted": predicted, "n_clauses": n_clauses, "worst_clause": worst}
 
-    return annotate(documents, text_column, "score double, predicted int, n_clauses long, worst_clause string", describe)
+    fields = "score double, predicted int, n_clauses long, worst_clause string"
+    return annotate(documents, text_column, fields, describe)
 
 
-def drop_toxic(documents: DataFrame, model: ToxicityModel, *, text_column: str = "text", threshold: float = 0.3) -> DataFrame:
+def drop_toxic(
+    documents: DataFrame, model: ToxicityModel, *, text_column: str = "text", threshold: float = 0.3
+) -> DataFrame:
     """The rows that `score_toxicity` does not predict to be toxic, with the input's columns unchanged."""
     scored = score_toxicity(set_aside(documents, text_column), model, threshold=threshold)
     return restore(scored.where("predicted = 0"), documents)

@@ -2,6 +2,7 @@
 
 from collections.abc import Callable, Hashable, Iterable, Iterator, Sequence
 from dataclasses import dataclass
+from typing import Self
 
 # What reading a symbol does: the next state, the symbol written, and a weight.
 Arc = tuple[Hashable, str, float]
@@ -14,7 +15,7 @@ class Transducer:
     arcs: Sequence[dict[str, Arc]]
 
     @classmethod
-    def from_rule(cls, alphabet: Iterable[str], initial: Hashable, rule: Callable[[Hashable, str], Arc]) -> "Transducer":
+    def from_rule(cls, alphabet: Iterable[str], initial: Hashable, rule: Callable[[Hashable, str], Arc]) -> Self:
         """Tabulate `rule` over the states that can be reached from `initial`."""
         states, numbers, arcs = [initial], {initial: 0}, []
         for state in states:
@@ -27,7 +28,7 @@ class Transducer:
                 arcs[-1][symbol] = numbers[target], written, weight
         return cls(arcs)
 
-    def then(self, second: "Transducer") -> "Transducer":
+    def then(self, second: Self) -> Self:
         """The composition: one transducer that does what `second` does to this one's output, multiplying weights."""
 
         def both(pair: tuple[int, int], symbol: str) -> Arc:
@@ -35,7 +36,7 @@ class Transducer:
             second_target, written, second_weight = second.arcs[pair[1]][between]
             return (first_target, second_target), written, first_weight * second_weight
 
-        return Transducer.from_rule(tuple(self.arcs[0]), (0, 0), both)
+        return self.from_rule(tuple(self.arcs[0]), (0, 0), both)
 
     def transduce(self, symbols: Iterable[str]) -> Iterator[tuple[str, float]]:
         """The symbol written for each one read, and the weight of its arc."""

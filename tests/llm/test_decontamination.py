@@ -34,7 +34,7 @@ def test_automaton_tracks_the_longest_match():
         items = ["".join(random.choices("abc", k=random.randrange(12))) for _ in range(4)]
         text = "".join(random.choices("abcd", k=30))
         automaton = SuffixAutomaton([list(item.encode()) for item in items], window=1)
-        longest = {end: max(n for n in range(end + 1) if any(text[end - n : end] in item for item in items)) for end in range(31)}
+        longest = {end: max(n for n in range(end + 1) if text[end - n : end] in "|".join(items)) for end in range(31)}
         found = {end: matched for end, _, _, matched in automaton.windows_in(list(text.encode()))}
         assert found == {end: length for end, length in longest.items() if length}
 
@@ -44,10 +44,11 @@ def test_hits_match_brute_force(spark, window, shard_bytes):
     random = Random(window)
 
     def text(n_words):
-        return "".join(random.choice(["a", "B", "c9", "É", "é", "longerthaneight"]) + random.choice(" ,\n_") for _ in range(n_words))
+        words = random.choices(["a", "B", "c9", "É", "é", "longerthaneight"], k=n_words)
+        return "".join(word + random.choice(" ,\n_") for word in words)
 
-    items = [(n, text(3 + 2 * n)) for n in range(12)] + [(None, text(6)), (2, text(5)), (20, None), (21, "?"), (22, "solo")]
-    items.append((23, items[11][1]))
+    items = [(n, text(3 + 2 * n)) for n in range(12)] + [(None, text(6)), (2, text(5))]
+    items += [(20, None), (21, "?"), (22, "solo"), (23, items[11][1])]
     texts = [text(n) + random.choice(items[:14])[1][n % 9 :] + text(3 * n) for n in range(150)] + [None, "", "SOLO!"]
     benchmark = spark.createDataFrame(items, "item_id long, text string")
     found = by_id(find_contamination(frame(spark, texts), benchmark, window=window, shard_bytes=shard_bytes))

@@ -38,7 +38,7 @@ OPERATORS = {
     "quality": (lambda rows: score_quality(rows, fit_quality_model(rows, rows)), {"Score", "predicted"}),
     "tokens": (lambda rows: tokenize(rows, tokenizer_path(queries.TOKENIZER), 1), set()),
     "pii": (find_pii, {"pii"}),
-    "contamination": (lambda rows: find_contamination(rows, rows, item_id_column="doc_id"), {"n_words", "contaminated"}),
+    "benchmark": (lambda rows: find_contamination(rows, rows, item_id_column="doc_id"), {"n_words", "contaminated"}),
     "toxicity": (lambda rows: score_toxicity(rows, ToxicityModel()), {"Score", "predicted"}),
     "repeats": (remove_repeats, set()),
 }

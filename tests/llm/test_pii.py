@@ -33,9 +33,11 @@ CERTAIN = {
 
 def test_certain_spans_match_the_plain_patterns(spark, tmp_path):
     random = Random(7)
-    pieces = [*"@@..--__++  ()\né😀", "a", "b.c", "1", "007", "256", "1.2", ".30.4", "+4", "555 01", "4111 1111", "41111111"]
-    texts = ["".join(random.choices([*pieces, "4111111111111111", "x@y.z"], k=n % 60)) for n in range(1500)]
-    texts += ["a@b.c_d@e.f", "1.2.3.4.5.6.7.8", "999.1.2.3.4", "0" * 400 + ".1.1.1", "a@b" + ".c" * 20_000, "1 " * 20_000]
+    pieces = [*"@@..--__++  ()\né😀", "a", "b.c", "1", "007", "256", "1.2", ".30.4", "+4", "555 01"]
+    pieces += ["4111 1111", "41111111", "4111111111111111", "x@y.z"]
+    texts = ["".join(random.choices(pieces, k=n % 60)) for n in range(1500)]
+    texts += ["a@b.c_d@e.f", "1.2.3.4.5.6.7.8", "999.1.2.3.4"]
+    texts += ["0" * 400 + ".1.1.1", "a@b" + ".c" * 20_000, "1 " * 20_000]
     found = by_id(queries.find_personal_data(spark, write_corpus(tmp_path, list(enumerate(texts)))))
     for n, text in enumerate(texts):
         spans = {
@@ -68,9 +70,10 @@ def test_context_decides_what_is_redacted(spark):
 def test_model_holds_on_sentences_that_it_has_not_seen(spark):
     examples = list(example_sentences(600, seed=1))
     found = by_id(find_pii(frame(spark, [example["text"] for example in examples])))
-    selected = {(n, span.kind, span.start, span.end) for n, row in found.items() for span in row.pii if not span.certain}
+    spans = [(n, span) for n, row in found.items() for span in row.pii]
+    selected = {(n, span.kind, span.start, span.end) for n, span in spans if not span.certain}
     true = {(n, *span.values()) for n, example in enumerate(examples) for span in example["spans"]}
-    certain = {n for n, row in found.items() if any(span.certain for span in row.pii)}
+    certain = {n for n, span in spans if span.certain}
     assert len(selected & true) > 0.95 * len(selected)
     assert len(selected & true) > 0.95 * sum(n not in certain for n, *_ in true)
 

@@ -26,8 +26,8 @@ def test_each_stage_acts_on_its_case_and_leaves_the_rest(spark, tmp_path):
         for doc_id in dropped:
             expected.remove(next(row for row in expected if row.doc_id == doc_id))
         assert rows.dtypes == documents.dtypes
-        unchanged = sorted(repr(row).replace("ann@example.org", "<EMAIL>") if name == "pii" else repr(row) for row in expected)
-        assert sorted(map(repr, rows.collect())) == unchanged, name
+        wanted = (repr(row).replace("ann@example.org", "<EMAIL>", name == "pii") for row in expected)
+        assert sorted(map(repr, rows.collect())) == sorted(wanted), name
 
     pieces = corpus_pipeline.run(spark, folder).collect()
     assert sum(piece.start == 0 for piece in pieces) == len(expected)

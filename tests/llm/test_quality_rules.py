@@ -59,5 +59,5 @@ def test_own_rules_include_their_bounds(spark):
 
 
 def test_the_plan_is_a_projection_of_built_in_functions(spark, odd_corpus):
-    plan = apply_quality_rules(spark.read.parquet(f"{odd_corpus}/documents.parquet"))._jdf.queryExecution().executedPlan()
-    assert not re.search("Exchange|Python|Arrow|Generate", plan.toString())
+    checked = apply_quality_rules(spark.read.parquet(f"{odd_corpus}/documents.parquet"))
+    assert not re.search("Exchange|Python|Arrow|Generate", checked._jdf.queryExecution().executedPlan().toString())
