@@ -6,6 +6,7 @@ An empty table stays empty, and a null or empty text passes every stage and is p
 """
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from gridloom.llm.decontamination import decontaminate
 from gridloom.llm.near_duplicates import drop_near_duplicates
@@ -16,6 +17,13 @@ from gridloom.llm.toxicity import drop_toxic
 from gridloom.storage import LoopState
 
 
+def _recounted(docs: DataFrame) -> DataFrame:
+    """Bring `n_chars`, if the table has it, up to date with texts that a stage has edited."""
+    if "n_chars" not in docs.columns:
+        return docs
+    return docs.withColumn("n_chars", F.coalesce(F.length("text").cast(docs.schema["n_chars"].dataType), "n_chars"))
+
+
 def remove_toxic_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop what the toxicity grammar rejects, with its lexicon learned from the folder's labelled documents."""
     return drop_toxic(docs, toxicity_model(spark, sf_dir))
@@ -28,12 +36,12 @@ def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 def remove_benchmark_text(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents of which 5% or more comes from the benchmark, and cut its passages out of the others."""
-    return decontaminate(docs, read_table(spark, sf_dir, "benchmark"))
+    return _recounted(decontaminate(docs, read_table(spark, sf_dir, "benchmark")))
 
 
 def redact_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Replace addresses, account numbers and credentials by placeholders; every row stays."""
-    return redact_pii(docs)
+    return _recounted(redact_pii(docs))
 
 
 def pack_into_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -51,7 +59,7 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to the folder's documents. Each result is written as Parquet to shared storage and read again."""
+    """Apply the stages to the folder's documents, storing each result as Parquet in the shared checkpoint folder."""
     docs, tables = read_table(spark, sf_dir, "documents"), LoopState()
     for _, stage in STAGES:
         result = stage(spark, docs, sf_dir)
