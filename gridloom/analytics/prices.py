@@ -8,11 +8,12 @@ from pyspark.sql import functions as F
 from gridloom.functions.arrays import quantile
 from gridloom.operators.entities import placed_buses
 from gridloom.operators.joins import skew_safe_join
-from gridloom.operators.ordering import with_previous
-from gridloom.operators.versions import current_results, current_series, first_rows, latest
+from gridloom.operators.ordering import with_median, with_previous, with_running_sum
+from gridloom.operators.versions import current_results, current_series, first_rows, has_hot_entity, latest
 from gridloom.sources.case import Case, CaseSource, open_case
 from gridloom.sources.layouts import BUS, BUS_RESULTS
 from gridloom.sources.loaders import load_files
+from gridloom.storage import materialize
 
 # The modified z-score of Iglewicz and Hoaglin: its scale factor and the size above which a value is an outlier.
 _MAD_SCALE = 0.6745
@@ -66,13 +67,14 @@ def system_price(spark: SparkSession, source: CaseSource, moving_blocks: int = 4
 
 def price_duration_curve(spark: SparkSession, source: CaseSource) -> DataFrame:
     """For each price that a bus has seen, the share of all its scenarios and blocks at that price or above."""
+    case = open_case(spark, source)
+    levels = known_prices(case, by=["id"]).groupBy("id", "price").agg(F.expr("count(*) AS n_blocks"))
+    if has_hot_entity(case, BUS):
+        summed = with_running_sum(levels.withColumn("fall", -F.col("price")), ["id"], "fall", "n_blocks", "reached")
+        summed = skew_safe_join(summed, summed.groupBy("id").agg(F.expr("sum(n_blocks) AS total")), ["id"])
+        return summed.selectExpr(*levels.columns, "reached / total AS exceedance")
     at_or_above = "sum(n_blocks) OVER (PARTITION BY id ORDER BY price DESC ROWS UNBOUNDED PRECEDING)"
-    return (
-        known_prices(open_case(spark, source), by=["id"])
-        .groupBy("id", "price")
-        .agg(F.expr("count(*) AS n_blocks"))
-        .withColumn("exceedance", F.expr(f"{at_or_above} / sum(n_blocks) OVER (PARTITION BY id)"))
-    )
+    return levels.withColumn("exceedance", F.expr(f"{at_or_above} / sum(n_blocks) OVER (PARTITION BY id)"))
 
 
 def top_price_buses(spark: SparkSession, source: CaseSource, count: int = 10) -> DataFrame:
@@ -84,20 +86,15 @@ def top_price_buses(spark: SparkSession, source: CaseSource, count: int = 10) ->
 
 def price_outliers(spark: SparkSession, source: CaseSource, threshold: float = OUTLIER_SCORE) -> DataFrame:
     """Flag spikes and collapses by their distance from the bus's median price, in median absolute deviations."""
-    return (
-        known_prices(open_case(spark, source), by=["id"])
-        .withColumn("median_price", F.expr("median(price) OVER (PARTITION BY id)"))
-        .withColumn("mad", F.expr("median(abs(price - median_price)) OVER (PARTITION BY id)"))
-        .selectExpr(
-            "hydro",
-            "id",
-            "time",
-            "price",
-            "median_price",
-            f"try_divide({_MAD_SCALE}D * (price - median_price), mad) AS score",
-        )
-        .where(F.abs("score") > threshold)
-    )
+    case = open_case(spark, source)
+    prices = known_prices(case, by=["id"])
+    for name, value in (("median_price", "price"), ("mad", "abs(price - median_price)")):
+        if has_hot_entity(case, BUS):
+            prices = with_median(materialize(prices), ["id"], value, name)
+        else:
+            prices = prices.withColumn(name, F.expr(f"median({value}) OVER (PARTITION BY id)"))
+    score = f"try_divide({_MAD_SCALE}D * (price - median_price), mad) AS score"
+    return prices.selectExpr("hydro", "id", "time", "price", "median_price", score).where(F.abs("score") > threshold)
 
 
 def approx_price_quantiles(spark: SparkSession, source: CaseSource, accuracy: int = 5000) -> DataFrame:

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from gridloom.analytics.transmission import CONGESTED, MEASURED
 from gridloom.models.demand import BLOCKS_PER_CYCLE
+from gridloom.operators.joins import skew_safe_join
 from gridloom.operators.versions import current_results
 from gridloom.sources.case import CaseSource, open_case
 from gridloom.sources.layouts import LINE
@@ -41,17 +42,23 @@ def predict_line_congestion(spark: SparkSession, source: CaseSource, cycle: int
         return f"(({full} + {_PRIOR_WEIGHT} * {prior}) / ({seen} + {_PRIOR_WEIGHT}))"
 
     grid_rate = f"{(totals.full + 1) / (totals.seen + 2)}D"
-    probability = shrunk(shrunk(shrunk(grid_rate, "id"), f"id, pmod(time, {cycle})"))
     held_out = F.lit(totals.held_out).cast("string")
-    return (
+    blocks = (
         outcomes.withColumn("is_held_out", F.col("hydro") == held_out)
-        .groupBy("id", "time")
+        .groupBy("id", "time", F.expr(f"pmod(time, {cycle}) AS phase"))
         .agg(
             F.expr("count_if(NOT is_held_out) AS seen"),
             F.expr("count_if(NOT is_held_out AND congested) AS full"),
             F.expr("max(congested) FILTER (WHERE is_held_out) AS outcome"),
         )
-        .withColumns({"hydro": held_out, "probability": F.expr(probability)})
-        .where("outcome IS NOT NULL")
-        .selectExpr("hydro", "id", "time", "outcome AS congested", "probability")
+    )
+    phases = (
+        blocks.groupBy("id", "phase")
+        .agg(F.expr("sum(seen) AS seen"), F.expr("sum(full) AS full"))
+        .selectExpr("id", "phase", f"{shrunk(shrunk(grid_rate, 'id'))} AS phase_rate")
+    )
+    return (
+        skew_safe_join(blocks.where("outcome IS NOT NULL"), phases, ["id", "phase"])
+        .withColumn("hydro", held_out)
+        .selectExpr("hydro", "id", "time", "outcome AS congested", f"{shrunk('phase_rate')} AS probability")
     )

@@ -10,6 +10,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from gridloom.operators.joins import skew_safe_join
 from gridloom.storage import materialize
 
 _HELPERS = ("_everything", "_slice", "_carried")
@@ -52,3 +53,12 @@ def with_previous(rows: DataFrame, group: Sequence[str], order: str, columns: Se
     record = f"struct({', '.join(columns)})"
     sliced, window = _sliced(rows, group, order, f"max_by({record}, {order})", "last")
     return sliced.withColumn(name, F.expr(f"coalesce(lag({record}) OVER ({window}), _carried)")).drop(*_HELPERS)
+
+
+def with_median(rows: DataFrame, group: Sequence[str], value: str, name: str) -> DataFrame:
+    """Add the exact median of the non-null SQL expression `value` over each row's group."""
+    counts = materialize(rows.groupBy(*group, F.expr(f"{value} AS level")).count())
+    totals = counts.groupBy(*group).agg(F.expr("sum(count) AS total"))
+    ranked = skew_safe_join(with_running_sum(counts, group, "level", "count", "reached"), totals, group)
+    middle = ranked.where("total BETWEEN 2 * (reached - count) AND 2 * reached")
+    return skew_safe_join(rows, middle.groupBy(*group).agg(F.expr(f"min(level) / 2 + max(level) / 2 AS {name}")), group)

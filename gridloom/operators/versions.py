@@ -80,10 +80,14 @@ def latest_in_groups(
 
 
 def current_series(case: Case, kind: Kind, *columns: str, by: Sequence[str] = ("id", "hydro")) -> DataFrame:
-    """`current_results` for work that goes on series by series, or `by` entity, without another shuffle."""
-    slot = [name for name in ("hydro", "time") if name not in by]
-    keyed = case.results(kind).where(HAS_RESULT_KEY)
-    return latest_in_groups(keyed, by, slot, columns, "row_no", has_hot_entity(case, kind))
+    """`current_results` for work that goes on series by series, or `by` entity, without another shuffle.
+
+    A hot entity is never brought together whole, so work by entity must then do without windows over it.
+    """
+    slot, hot = [name for name in ("hydro", "time") if name not in by], has_hot_entity(case, kind)
+    if hot and "hydro" in slot:
+        return current_results(case, kind, *columns)
+    return latest_in_groups(case.results(kind).where(HAS_RESULT_KEY), by, slot, columns, "row_no", hot)
 
 
 def first_rows(rows: DataFrame, keys: Sequence[str], order: Sequence[str], limit: int, rank: str) -> DataFrame:

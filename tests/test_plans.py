@@ -53,6 +53,11 @@ def test_a_hot_entity_is_reduced_before_the_first_shuffle(spark, study, odd_case
     assert steps[steps.index("Exchange") - 1].endswith("Aggregate")
 
 
+@pytest.mark.parametrize("job", [prices.bus_price_bands, prices.price_duration_curve, prices.price_outliers])
+def test_no_window_or_shuffle_gathers_a_hot_bus(spark, odd_case, plan_of, job):
+    assert not re.search(r"windowspecdefinition\(id#\w+, (?!_slice)|REPARTITION_BY_COL", plan_of(job(spark, odd_case)))
+
+
 def test_the_dearest_buses_are_cut_before_they_are_shuffled(spark, study, plan_of):
     assert "WindowGroupLimit Exchange" in " ".join(operators(plan_of(prices.top_price_buses(spark, study))))
 
