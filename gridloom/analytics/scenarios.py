@@ -51,7 +51,8 @@ def _compared(points: DataFrame, scenarios: Scenarios) -> DataFrame:
     """The `pairwise_statistics` of the points' prices, under the labels `a` and `b`."""
     pairs = pairwise_statistics(points, "prices", scenarios.count)
     for end in "ab":
-        pairs = scenarios.label(pairs.withColumnRenamed(end, "scenario")).drop("scenario").withColumnRenamed("hydro", end)
+        labelled = scenarios.label(pairs.withColumnRenamed(end, "scenario"))
+        pairs = labelled.drop("scenario").withColumnRenamed("hydro", end)
     return pairs
 
 

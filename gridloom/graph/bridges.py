@@ -49,7 +49,8 @@ def _solve_level(level: Level, depth: int, homes: DataFrame, solved_links: DataF
         beyond = level.links.join(solved_links, "edge").selectExpr("at AS node", *_TAGS, far_sides)
         totals = (F.expr(f"bit_xor({tag}) AS {tag}") for tag in _TAGS)
         loads = stack([loads, beyond]).groupBy("piece", "node").agg(F.expr("sum(weight) AS weight"), *totals)
-    edges = level.edges.selectExpr("*", "0L AS weight", *(f"xxhash64('{tag}', {depth}, edge) AS {tag}" for tag in _TAGS))
+    drawn = (f"xxhash64('{tag}', {depth}, edge) AS {tag}" for tag in _TAGS)
+    edges = level.edges.selectExpr("*", "0L AS weight", *drawn)
     schema = ", ".join(f"{name} BIGINT" for name in _SOLVED)
     return stack([edges, loads]).groupBy("piece").applyInArrow(_solve_piece, schema)
 

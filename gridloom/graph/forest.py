@@ -83,11 +83,14 @@ def contract(edges: DataFrame, group: Sequence[str], piece_rows: int, keep_edges
     while n_edges or not levels:
         pieces = materialize(map_pieces(edges, n_edges, group, len(levels), piece_rows, clustered, schema))
         copies = pieces.where("other IS NULL")
-        firsts = (F.expr(f"min({a}) AS {b}") for a, b in (("cluster", "home"), ("piece", "home_piece"), ("edge", "copy")))
+        firsts = map(F.expr, ("min(cluster) AS home", "min(piece) AS home_piece", "min(edge) AS copy"))
         homes = copies.groupBy(*key).agg(*firsts, F.expr("count(*) > 1 AS is_shared"))
-        links = skew_safe_join(copies, homes.where("is_shared"), key).where("cluster <> home")
-        links = links.selectExpr(*group, "edge", "node AS at", "cluster AS node", "home AS other", "piece", "home_piece")
-        links, n_edges = materialize_measuring(links, "count(*)")
+        links, n_edges = materialize_measuring(
+            skew_safe_join(copies, homes.where("is_shared"), key)
+            .where("cluster <> home")
+            .selectExpr(*group, "edge", "node AS at", "cluster AS node", "home AS other", "piece", "home_piece"),
+            "count(*)",
+        )
         levels.append(Level(pieces.where("other IS NOT NULL").drop("cluster"), homes.drop("is_shared"), links))
         edges = links.select(*edges.columns)
     return levels

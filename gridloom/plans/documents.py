@@ -13,6 +13,7 @@ an earlier export wrote and this one does not are moved to `superseded/`.
 
 import logging
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -101,7 +102,7 @@ def _write_documents(documents: DataFrame, kinds: Sequence[Kind], folder: str, r
         if _report_gaps(documents, folder, report):
             raise IncompleteSeriesError(f"some series do not cover the horizon; see {folder}/reports/{report}")
     written = write_files(documents, folder)
-    steps = (lambda: supersede_series(written, folder, kinds), lambda: not strict and _report_gaps(written, folder, report))
+    steps = partial(supersede_series, written, folder, kinds), partial(_report_gaps, written, folder, report)
     _, has_gaps = concurrently(documents.sparkSession, lambda step: step(), steps)
     if has_gaps:
         _log.warning("some series do not cover the horizon; see %s/reports/%s", folder, report)

@@ -12,7 +12,7 @@ wrote is moved to `superseded/`.
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from gridloom.errors import OutputExistsError
@@ -75,25 +75,24 @@ def _exported_rows(case: Case, kind: Kind, scenarios: Scenarios, rows_per_part:
 def _part_files(rows: DataFrame, kind: Kind, summarised: bool) -> DataFrame:
     """One piece of text per row, with the rows of each part adjacent and in file order, and if wanted their summary."""
     part = ["id", "scenario", "part"]
-    whole_part = f"PARTITION BY {', '.join(part)} ORDER BY row_no ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING"
-    summary = [f"{within} OVER ({whole_part}) AS {name}" for name, (within, _) in _SUMMARY.items() if summarised]
+    in_order = Window.partitionBy(*part).orderBy("row_no")
+    whole = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    summary = {name: F.expr(within).over(whole) for name, (within, _) in _SUMMARY.items() if summarised}
     record = json_text(f"struct({', '.join(_record_columns(kind))})")
     return (
         rows.repartition(*part)
         .withColumn("value", F.col(kind.value))
-        .selectExpr("*", *summary)
+        .withColumns(summary)
         .sortWithinPartitions(*part, "row_no")
         .withColumns({"folder": document_path(kind), "record": record})
-        .selectExpr(
-            "concat(folder, '/part-', part, '.json') AS path", r"concat(record, '\n') AS text", *(_SUMMARY if summarised else ())
-        )
+        .selectExpr("concat(folder, '/part-', part, '.json') AS path", r"concat(record, '\n') AS text", *summary)
     )
 
 
 def _export(
     case: Case, kinds: Sequence[Kind], output_dir: str | None, overwrite: bool, rows_per_part: tuple[int, int]
 ) -> tuple[list[DataFrame], DataFrame]:
-    """Each kind's exported rows, and the receipts. A whole case also gets its empty folders, and receipts with summaries."""
+    """Each kind's exported rows, and the receipts. A whole case also gets its empty folders and its summary."""
     spark, is_whole = case.spark, len(kinds) == len(KINDS)
     folder = output_folder(spark, output_dir)
     earlier = [path for kind in kinds for path in find(spark, folder, f"Scenarios/*/{kind.folder}")]

@@ -2,7 +2,7 @@
 
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 from threading import Lock
 from typing import TypeVar
 
@@ -54,6 +54,11 @@ def task_count(spark: SparkSession) -> int:
     return max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
 
 
+def few_listing_tasks(spark: SparkSession) -> AbstractContextManager:
+    """By default Spark lists each folder in a task of its own, which costs far more than the listing."""
+    return with_setting(spark, "spark.sql.sources.parallelPartitionDiscovery.parallelism", task_count(spark))
+
+
 def concurrently(spark: SparkSession, action: Callable[[Item], Result], items: Iterable[Item]) -> list[Result]:
     """Run `action` on a handful of items at once, so that their Spark jobs share the cluster."""
     with ThreadPoolExecutor() as pool:

@@ -64,8 +64,9 @@ def supersede(written: DataFrame, root: str, covered: Column, depths: Sequence[i
             unit = F.substring_index("path", "/", depth).alias("unit")
             checksum = F.expr("sum(if(endswith(path, '/'), 0, crc32(path))) AS checksum")
             units = earlier.where("is_stale").groupBy(unit).agg(checksum)
-            units = units.join(paths.select(unit).distinct(), "unit", "left_anti").repartition(task_count(spark), "unit")
-            units.mapInArrow(move, units.schema).write.format("noop").mode("append").save()
+            units = units.join(paths.select(unit).distinct(), "unit", "left_anti")
+            moved = units.repartition(task_count(spark), "unit").mapInArrow(move, units.schema)
+            moved.write.format("noop").mode("append").save()
         paths = paths.union(earlier.where("NOT is_stale").select("path"))
     replace_table(paths, f"{root}/reports", "files")
 
@@ -87,7 +88,8 @@ def _move_aside(uri: str, shelf: str, batches: Iterable[pa.RecordBatch]) -> Iter
                 entries = filesystem.get_file_info(fs.FileSelector(f"{folder}/{unit}", recursive=True))
             elif not entries[0].is_file:
                 continue
-            if checksum == sum(zlib.crc32(entry.path[len(folder) + 1 :].encode()) for entry in entries if entry.is_file):
+            names = (entry.path.removeprefix(f"{folder}/") for entry in entries if entry.is_file)
+            if checksum == sum(zlib.crc32(name.encode()) for name in names):
                 target = f"{folder}/{shelf}/{unit}".rstrip("/")
                 filesystem.create_dir(target.rpartition("/")[0])
                 filesystem.move(f"{folder}/{unit}", target)
@@ -95,7 +97,7 @@ def _move_aside(uri: str, shelf: str, batches: Iterable[pa.RecordBatch]) -> Iter
 
 
 def _put(filesystem: fs.FileSystem, parent: str, name: str, attempt: int, contents: Iterable[pa.Buffer]) -> None:
-    """Write one file. Attempts at a task may overlap, so each has its own draft and clears those of the earlier ones."""
+    """Write one file. Attempts at a task may overlap, so each has its own draft and clears the earlier ones'."""
     *abandoned, draft = (f"{parent}/.{name}.draft{number}" for number in range(attempt + 1))
     with filesystem.open_output_stream(draft, compression=None) as stream:
         for content in contents:

@@ -9,13 +9,15 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from gridloom.operators.joins import skew_safe_join
-from gridloom.session import task_count, with_setting
+from gridloom.session import few_listing_tasks
 from gridloom.storage import claim, exists, find, literal
 
 # Part of the layout on disk: tables that were written with another number cannot be updated.
 N_BUCKETS = 32
 _MARK_SUCCESS = "mapreduce.fileoutputcommitter.marksuccessfuljobs"
 
+Merge = Callable[[DataFrame], DataFrame]
+
 
 def replace_table(rows: DataFrame, folder: str, name: str, partition_by: Sequence[str] = ()) -> DataFrame:
     """Store `rows` as the table `name` inside `folder`, replacing an earlier run's, and return what is stored."""
@@ -29,7 +31,7 @@ def _bucket(keys: Sequence[str]) -> Column:
 
 
 def _bucket_writer(rows: DataFrame, keys: Sequence[str]) -> DataFrameWriter:
-    """Writes a folder per bucket of the keys, sorted by them. A large bucket is spread over tasks, whatever its keys."""
+    """Writes a folder per bucket of the keys, sorted by them. A large bucket is spread over several tasks."""
     bucketed = rows.select("*", _bucket(keys)).hint("rebalance", "bucket")
     return bucketed.sortWithinPartitions("bucket", *keys, rows.columns[0]).write.partitionBy("bucket")
 
@@ -42,35 +44,38 @@ def replace_keys(rows: DataFrame, keys: DataFrame, folder: str, name: str) -> Da
     are never lost.
     """
     spark, path = rows.sparkSession, claim(rows.sparkSession, folder, name)
+    bucketed = rows.select("*", _bucket(keys.columns))
 
-    def read(location: str) -> DataFrame:
-        return spark.read.schema(rows.select("*", _bucket(keys.columns)).schema).parquet(literal(location))
+    def table() -> DataFrame:
+        return spark.read.schema(bucketed.schema).parquet(literal(path))
 
     def apply_journal() -> None:
         entries = spark.read.parquet(literal(journal))
         content = entries.where("is_row").select(*rows.columns)
-        _bucket_writer(content, keys.columns).option("partitionOverwriteMode", "dynamic").parquet(path, mode="overwrite")
+        writer = _bucket_writer(content, keys.columns).option("partitionOverwriteMode", "dynamic")
+        writer.parquet(path, mode="overwrite")
         for bucket, has_rows in entries.groupBy("bucket").agg(F.max("is_row")).collect():
             if not has_rows:
                 content.limit(0).write.parquet(f"{path}/bucket={bucket}", mode="overwrite")
-        spark.createDataFrame([], entries.schema).limit(0).write.option(_MARK_SUCCESS, "false").parquet(journal, "overwrite")
+        nothing = spark.createDataFrame([], entries.schema).limit(0)
+        nothing.write.option(_MARK_SUCCESS, "false").parquet(journal, mode="overwrite")
 
     if not find(spark, path, "bucket=*"):
         _bucket_writer(rows, keys.columns).parquet(path, mode="overwrite")
         if not find(spark, path, "bucket=*"):
             rows.limit(0).write.parquet(f"{path}/bucket=0")
-        return read(path).drop("bucket")
+        return table().drop("bucket")
 
     journal = claim(spark, f"{folder}/journal", name)
     if exists(spark, f"{journal}/_SUCCESS"):
         apply_journal()
     touched = keys.select(_bucket(keys.columns)).distinct()
-    neighbours = read(path).where(F.col("bucket").isin([bucket for (bucket,) in touched.collect()]))
-    content = skew_safe_join(neighbours, keys, keys.columns, "left_anti").unionByName(rows.select("*", _bucket(keys.columns)))
+    neighbours = table().where(F.col("bucket").isin([bucket for (bucket,) in touched.collect()]))
+    content = skew_safe_join(neighbours, keys, keys.columns, "left_anti").unionByName(bucketed)
     entries = content.withColumn("is_row", F.lit(True)).unionByName(touched, allowMissingColumns=True)
     entries.write.option(_MARK_SUCCESS, "true").parquet(journal, mode="overwrite")
     apply_journal()
-    return read(path).drop("bucket")
+    return table().drop("bucket")
 
 
 class _Commit(NamedTuple):
@@ -104,7 +109,7 @@ class BatchTable:
         spark: SparkSession,
         path: str,
         schema: str | StructType,
-        merge: Callable[[DataFrame], DataFrame] | None = None,
+        merge: Merge | None = None,
         snapshot_every: int = 16,
     ):
         self._spark = spark
@@ -167,16 +172,14 @@ class BatchTable:
     def _scan(self, folders: Sequence[str]) -> DataFrame:
         if not folders:
             return self._spark.createDataFrame([], self._schema).limit(0)
-        with with_setting(self._spark, "spark.sql.sources.parallelPartitionDiscovery.parallelism", task_count(self._spark)):
+        with few_listing_tasks(self._spark):
             return self._spark.read.schema(self._schema).parquet(*map(literal, folders), recursiveFileLookup=True)
 
 
 class BucketedBatchTable(BatchTable):
     """A `BatchTable` whose batches have a folder per bucket of `keys`, for looking up what a new batch may meet."""
 
-    def __init__(
-        self, spark: SparkSession, path: str, schema: StructType, keys: Sequence[str], merge: Callable[[DataFrame], DataFrame]
-    ):
+    def __init__(self, spark: SparkSession, path: str, schema: StructType, keys: Sequence[str], merge: Merge):
         super().__init__(spark, path, schema, merge)
         self._keys = keys
 
@@ -184,7 +187,8 @@ class BucketedBatchTable(BatchTable):
         """The rows from before a committed batch that lie in its buckets. No other files are opened."""
         own = (path for folder in self._batch_folders(batch_id) for path in find(self._spark, folder, "bucket=*"))
         buckets = "bucket={" + ",".join(path.rpartition("=")[2] for path in own) + "}"
-        return self._scan([path for commit in self._commits(batch_id) for path in find(self._spark, commit.path, buckets)])
+        earlier = self._commits(before=batch_id)
+        return self._scan([path for commit in earlier for path in find(self._spark, commit.path, buckets)])
 
     def _writer(self, rows: DataFrame) -> DataFrameWriter:
         return _bucket_writer(rows, self._keys)

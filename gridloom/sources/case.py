@@ -54,7 +54,7 @@ class Case:
         return table.withColumns({name: without_spaces(name) for name in layout.unspaced} | _measures(table, layout))
 
     def labelled(self, layout: Layout, further: bool = False) -> DataFrame:
-        """The loaded columns of a cleaned table under their published spelling, and on request a dimension's `further` ones."""
+        """A cleaned table's loaded columns in their published spelling, and if wanted a dimension's `further` ones."""
         table = self.cleaned(layout)
         loaded = (f"{field.name} AS `{field.label}`" for field in layout.loaded_fields)
         return table.selectExpr(*loaded, *(_further_columns(table, layout) if further else ()))
@@ -71,7 +71,7 @@ class Case:
         return self._census[kind] if kind in self._census else self.results(kind).withColumn("n_rows", F.expr("1L"))
 
     def take_census(self) -> None:
-        """Condense the `tallies` in one scan per result table, for a job that needs several axes and indexes of each."""
+        """Condense the `tallies` in one scan per result table, for a job that needs several axes and indexes."""
 
         def condensed(kind: Kind) -> DataFrame:
             totals = map(F.expr, ("min(row_no) AS row_no", "max(time) AS time", "sum(n_rows) AS n_rows"))

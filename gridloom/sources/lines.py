@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from gridloom.errors import InputError
 from gridloom.operators.joins import stack
-from gridloom.session import task_count, with_setting
+from gridloom.session import few_listing_tasks
 from gridloom.storage import exists, find, full_uri, literal, materialize, walk
 
 LINE_COLUMNS = ("case_id", "file_name", "line_no", "line_text")
@@ -63,7 +63,7 @@ def case_ids(lines: DataFrame) -> DataFrame:
     return (lines.where("serial IS NULL") if place_columns(lines) else lines).select("case_id").distinct()
 
 
-def scan_file(spark: SparkSession, folder: str, file_name: str, encoding: str = "UTF-8") -> tuple[DataFrame, str | None]:
+def scan_file(spark: SparkSession, folder: str, file_name: str, encoding: str) -> tuple[DataFrame, str | None]:
     """The lines of one file under an empty `case_id`, and the first of them if there is one.
 
     The file may also be a folder of parts, which are read as if concatenated in the order of their names.
@@ -89,8 +89,7 @@ def scan_case_folders(
     cases = [folder for folder, (n_folders, n_files) in folders.items() if folder and (n_files or not n_folders)]
     # Spark's listing skips these names, unless it is pointed at them.
     hidden = [f"{root}/{folder}" for folder in folders if folder.rpartition("/")[2].startswith(("_", "."))]
-    # By default Spark lists each folder in a task of its own, which costs far more than the listing.
-    with with_setting(spark, "spark.sql.sources.parallelPartitionDiscovery.parallelism", task_count(spark)):
+    with few_listing_tasks(spark):
         text = spark.read.text([literal(path) for path in (root, *hidden)], recursiveFileLookup=True)
 
     root_depth = len([part for part in full_uri(spark, root).split("/") if part])

@@ -127,7 +127,7 @@ def parse_files(
     fields = fields or layout.loaded_fields
     names = [field.name for field in fields] + ["cells"] * keep_cells
     lines = lines.where(f"file_name = '{layout.file_name}' AND coalesce(line_no, 1) >= 1")
-    headers = materialize(_headers(_first_lines(lines), layout)) if first_lines is None else _headers(first_lines, layout)
+    headers = _headers(first_lines, layout) if first_lines else materialize(_headers(_first_lines(lines), layout))
     judged = _with_values(_with_cells(_with_shape_fault(lines, headers, layout), layout), layout, fields).selectExpr(
         *("case_id", "file_name", "line_no", "nvl2(reason, line_text, NULL) AS line_text", "reason"),
         *names,

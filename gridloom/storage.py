@@ -66,8 +66,8 @@ def walk(spark: SparkSession, root: str, file_suffix: str) -> dict[str, tuple[in
 
     Whatever has a name that ends in `file_suffix` counts as a file without being looked into.
     """
-    filesystem, _ = _resolve(spark, root)
-    new_path, paths_of, root = getattr(spark._jvm, "org.apache.hadoop.fs.Path"), _path_lister(spark), full_uri(spark, root)
+    filesystem, root = _resolve(spark, root)[0], full_uri(spark, root)
+    new_path, paths_of = getattr(spark._jvm, "org.apache.hadoop.fs.Path"), _path_lister(spark)
 
     def entries(path: str) -> list[str]:
         return [found[len(root) + 1 :] for found in paths_of(filesystem.listStatus(new_path(f"{root}/{path}")))]
@@ -153,7 +153,7 @@ def materialize_measuring(rows: DataFrame, aggregate: str) -> tuple[DataFrame, A
 
 
 def release(rows: DataFrame) -> None:
-    """Remove the tables that `materialize` made in this application and that `rows` reads. It is unusable afterwards."""
+    """Remove the tables under `rows` that `materialize` made in this application; it is unusable afterwards."""
     spark = rows.sparkSession
     root = _scratch_root(spark, _shared_folder(spark))
     own_table = re.compile(rf"/{root.rpartition('/')[2]}/(table-[0-9a-f]{{32}})/")

@@ -96,7 +96,9 @@ class PricedGeneration(StreamingJob):
             "id AS bus_id", "time", "hydro", "row_no AS bus_row_no", "cmgbar AS price"
         )
         self._halves = stack([plants, buses]).where(f"{CONNECTED} AND time IS NOT NULL AND hydro IS NOT NULL")
-        self._seen = BucketedBatchTable(self.spark, f"{folder}/arrivals", self._halves.schema, _BLOCK, lambda rows: rows)
+        self._seen = BucketedBatchTable(
+            self.spark, f"{folder}/arrivals", self._halves.schema, _BLOCK, merge=lambda rows: rows
+        )
         self._pairs = BatchTable(self.spark, f"{folder}/priced_generation", self._PAIRS)
 
     def writer(self) -> DataStreamWriter:

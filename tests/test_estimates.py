@@ -108,7 +108,8 @@ def test_representatives_match_a_plain_greedy_choice(on_every_case):
 
 def test_thousands_of_scenarios_are_compared(spark, tmp_path):
     count = 2001
-    rows = [dict(hidro=f"S{n:04}", id=1, time_block=block, cmgbar=n + block * 1.0) for n in range(count) for block in (1, 2)]
+    points = ((n, block) for n in range(count) for block in (1, 2))
+    rows = [dict(hidro=f"S{n:04}", id=1, time_block=block, cmgbar=n + block * 1.0) for n, block in points]
     folder = write_case(tmp_path, bus_results=rows)
     pivot = [(1, block, [n + block * 1.0 for n in range(count)], count) for block in (1, 2)]
     assert_same_rows(scenario_price_pivot(spark, folder), pivot)

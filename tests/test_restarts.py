@@ -63,7 +63,8 @@ def test_a_task_that_dies_halfway_is_retried_without_a_trace(configured, tmp_pat
 def test_overlapping_writes_all_arrive_or_fail_the_job(spark, tmp_path):
     pieces = spark.range(50, numPartitions=1).selectExpr("string(id) AS path", "string(-id) AS text")
     write_files(pieces, str(tmp_path / "good"), writes_in_flight=4)
-    assert {path.name: path.read_text() for path in (tmp_path / "good").iterdir()} == {str(n): str(-n) for n in range(50)}
+    written = {path.name: path.read_text() for path in (tmp_path / "good").iterdir()}
+    assert written == {str(n): str(-n) for n in range(50)}
     (tmp_path / "blocked/49/inside").mkdir(parents=True)
     with pytest.raises(Exception, match="blocked/49"):
         write_files(pieces, str(tmp_path / "blocked"), writes_in_flight=4)

@@ -55,18 +55,20 @@ def test_peaks_with_ties_a_gap_and_a_rerun(spark, tmp_path):
 
 def test_gaps_repeats_late_rows_and_an_absent_series(spark, tmp_path):
     whole = [(1,), (2,), (3,)]
-    buses = results("time_block", (3,), (1,), (1,), (None,), (4,), id=1) + results("time_block", *whole, id=1, hidro="B")
+    buses = results("time_block", (3,), (1,), (1,), (None,), (4,), id=1)
+    buses += results("time_block", *whole, id=1, hidro="B")
     lines = results("time_block", *whole, id=0) + results("time_block", (1,), id=0, hidro="stray")
     audit = series_gap_audit(spark, write_case(tmp_path, bus_results=buses, line_results=lines))
     assert_same_rows(audit, [("bus", "A", 1, 5, 1, 1, 2, 2), ("line", "B", 0, 0, 3, 0, 0, 0)])
 
 
 def test_balance_with_charging_reversed_flows_and_a_plant_that_moved(spark, tmp_path):
+    flows = (1, 1, 2, 40.0), (2, 2, 1, -5.0), (3, 1, 99, 15.0), (4, 3, 2, NAN)
     folder = write_case(
         tmp_path,
         bus_results=results("id dembarp", (0, 1.0), (1, 30.0), (2, 55.0), (3, None)),
         plant_results=results("id bus_id cenpgen", (1, 1, 100.0), (2, 1, -10.0), (3, 1, 7.0), (3, 2, 8.0), (4, 0, 9.0)),
-        line_results=results("id bus_a bus_b linflup", (1, 1, 2, 40.0), (2, 2, 1, -5.0), (3, 1, 99, 15.0), (4, 3, 2, NAN)),
+        line_results=results("id bus_a bus_b linflup", *flows),
     )
     assert_same_rows(
         bus_power_balance(spark, folder),
