@@ -6,6 +6,7 @@ other bits outvote a classifier that errs.
 """
 
 from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -29,6 +30,7 @@ _LETTER = r"\p{L}"
 _EXCERPT_LENGTHS = (16, 100)
 _EXHAUSTIVE_LANGUAGES = 6
 _BATCH_ROWS = 128
+_BYTES_AT_ONCE = 1 << 19
 
 
 def codewords(n_languages: int) -> np.ndarray:
@@ -53,11 +55,15 @@ def gram_profiles(texts: list[bytes]) -> np.ndarray:
     data = b"".join(b" " + text + b"   " for text in lowered).translate(_LETTERS_ONLY) + b"   "
     windows = np.ndarray((len(data) - 3,), "<u4", data, strides=(1,))
     rows = np.repeat(np.arange(len(texts), dtype=np.uint32) << _BUCKET_BITS, [len(text) + 4 for text in lowered])
-    # Runs of digits and punctuation have become runs of spaces, which say nothing about the language.
-    telling = (windows & np.uint32(0xFFFF)) != 0x2020
-    windows, rows = windows[telling], rows[telling]
-    buckets = ((windows & _GRAM_MASKS[:, None]) * np.uint32(0x9E3779B1)) >> np.uint32(32 - _BUCKET_BITS)
-    counts = np.bincount((buckets | rows).ravel(), minlength=len(texts) * _BUCKETS)
+
+    def count(some: slice) -> np.ndarray:
+        # Runs of digits and punctuation have become runs of spaces, which say nothing about the language.
+        telling = (windows[some] & np.uint32(0xFFFF)) != 0x2020
+        hashed = (windows[some][telling] & _GRAM_MASKS[:, None]) * np.uint32(0x9E3779B1)
+        cells = hashed >> np.uint32(32 - _BUCKET_BITS) | rows[some][telling]
+        return np.bincount(cells.ravel(), minlength=len(texts) * _BUCKETS)
+
+    counts = reduce(np.add, (count(slice(at, at + _BYTES_AT_ONCE)) for at in range(0, len(rows), _BYTES_AT_ONCE)))
     counts = counts.astype(np.float32).reshape(len(texts), _BUCKETS)
     return np.sqrt(counts / np.maximum(counts.sum(axis=1, keepdims=True), 1))
 

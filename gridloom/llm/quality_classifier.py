@@ -109,7 +109,8 @@ def estimate_prior(positive: np.ndarray, unlabelled: np.ndarray) -> float:
 
     A classifier of positive against unlabelled rows scores each row out of fold. Above any threshold, the share
     of unlabelled rows over the share of positives is at least the prior, and equals it where only positives
-    are left. The threshold with the lowest upper confidence bound is taken.
+    are left. The threshold with the lowest upper confidence bound is taken. Too high a prior ends the training
+    early, while too low a one costs little, so two standard errors are taken off.
     """
     rows, known = np.vstack([positive, unlabelled]), np.arange(len(positive) + len(unlabelled)) < len(positive)
     folds, scores = np.arange(len(rows)) % _FOLDS, np.zeros(len(rows))
@@ -123,7 +124,8 @@ def estimate_prior(positive: np.ndarray, unlabelled: np.ndarray) -> float:
     of_unlabelled = (np.cumsum(~known[order]) / len(unlabelled))[cuts]
     doubt = np.sqrt(np.log(40) / 2) * (len(positive) ** -0.5 + len(unlabelled) ** -0.5)
     best = np.argmin((of_unlabelled + doubt) / np.maximum(of_positive, 1e-12))
-    return float(np.clip(of_unlabelled[best] / of_positive[best], 0.01, 0.99))
+    error = np.sqrt(of_unlabelled[best] * (1 - of_unlabelled[best]) / len(unlabelled))
+    return float(np.clip((of_unlabelled[best] - 2 * error) / of_positive[best], 0.01, 0.99))
 
 
 def minimise_risk(positive: np.ndarray, unlabelled: np.ndarray, prior: float, steps: int = 600) -> np.ndarray:

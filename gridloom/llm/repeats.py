@@ -10,7 +10,7 @@ corpus is split into groups such that equal strings always meet, and each task i
 
 An anchor with too much text for one group, as in boilerplate, is crowded. Its equal segments are counted
 instead of moved, and the distinct ones go through the same steps with longer anchors, which spread them out.
-In the last round the anchor is the whole string, so one that is still crowded is itself a repeat.
+At the last level the anchor is the whole string, so one that is still crowded is itself a repeat.
 """
 
 from collections.abc import Iterator, Sequence
@@ -33,7 +33,7 @@ from gridloom.session import task_count
 _ANCHORS_PER_GROUP = 32
 _INDEX_BYTES = 1 << 19
 _MANY_ROWS = 1 << 14
-# How much shorter than a repeat the anchors of the first two rounds are, as shares of its length.
+# How much shorter than a repeat the anchors of the first two levels are, as shares of its length.
 _SLACK_SHARES = (0.68, 0.04)
 
 Batches = Iterator[pa.RecordBatch]

@@ -1,7 +1,7 @@
 """Connected components by alternating large-star and small-star steps (Kiveris et al., 2014).
 
 Each step is an aggregate and a join, so no node's neighbours are ever gathered in one place, and neither step
-adds edges. The rounds grow with the square of the logarithm of a component's size at worst.
+adds edges. The passes grow with the square of the logarithm of a component's size at worst.
 """
 
 from pyspark.sql import DataFrame
