@@ -27,6 +27,7 @@ from gridloom.llm.sieve import sieved
 from gridloom.llm.stars import star_components
 from gridloom.operators.joins import skew_safe_join
 from gridloom.session import task_count
+from gridloom.storage import release
 
 # A text takes one place in a block for every so many bytes.
 _PLACE_BYTES = 16 << 10
@@ -125,6 +126,16 @@ def _labelled(nodes: DataFrame, labels: DataFrame) -> DataFrame:
     return skew_safe_join(nodes, labels, ["node"], "left").withColumn("label", F.coalesce("label", "node"))
 
 
+def _across_blocks(members: DataFrame, texts: DataFrame, labels: DataFrame, minhash: MinHash, block_size: int):
+    """The `labels` once the links between different blocks of these members' groups have been added."""
+    texts = stored(texts.join(members.select("node").distinct(), "node"))
+    members = stored(_labelled(members.join(_unlinkable(texts, minhash), "node", "left_anti"), labels))
+    further = _confirmed_links(_block_pairs(members, texts, block_size), minhash).distinct()
+    further, n_further = stored_measuring(further, "count(*)")
+    release(texts)
+    return star_components(labels.union(further)) if n_further else labels
+
+
 def _components(nodes: DataFrame, rows: DataFrame, minhash: MinHash, block_size: int) -> DataFrame:
     """The `star_components` of the confirmed links between the nodes, whose texts are in `rows`."""
     members = stored(_memberships(nodes))
@@ -136,14 +147,10 @@ def _components(nodes: DataFrame, rows: DataFrame, minhash: MinHash, block_size:
     texts = stored(texts.join(wanted, "row_key").select("node", "text"))
 
     labels = star_components(_confirmed_links(_single_blocks(members, texts), minhash))
-    if most_blocks <= 1:
-        return labels
-    divided = members.where("n_blocks > 1")
-    texts = stored(texts.join(divided.select("node").distinct(), "node"))
-    divided = stored(_labelled(divided.join(_unlinkable(texts, minhash), "node", "left_anti"), labels))
-    further = _confirmed_links(_block_pairs(divided, texts, block_size), minhash).distinct()
-    further, n_further = stored_measuring(further, "count(*)")
-    return star_components(labels.union(further)) if n_further else labels
+    if most_blocks > 1:
+        labels = _across_blocks(members.where("n_blocks > 1"), texts, labels, minhash, block_size)
+    release(texts)
+    return labels
 
 
 def _grouped(documents: DataFrame, minhash: MinHash, block_size: int, id_column: str, text_column: str):
@@ -182,8 +189,9 @@ def find_near_duplicates(
     sketches, nodes, firsts = _grouped(documents, minhash or MinHash(), block_size, id_column, text_column)
     components = skew_safe_join(nodes, firsts, ["label"]).select("set_key", F.col("first.id").alias("component_id"))
     rows = skew_safe_join(sketches, components, ["set_key"])
-    rows = stored(rows.selectExpr("id", "n_shingles", "component_id", "id <=> component_id AS kept"))
-    return rows.withColumnRenamed("id", id_column)
+    result = stored(rows.selectExpr("id", "n_shingles", "component_id", "id <=> component_id AS kept"))
+    release(rows)
+    return result.withColumnRenamed("id", id_column)
 
 
 def drop_near_duplicates(
@@ -195,8 +203,10 @@ def drop_near_duplicates(
     text_column: str = "text",
 ) -> DataFrame:
     """Keep exactly one whole row of every group of `find_near_duplicates`: one with the smallest id."""
-    _, _, firsts = _grouped(documents, minhash or MinHash(), block_size, id_column, text_column)
+    sketches, _, firsts = _grouped(documents, minhash or MinHash(), block_size, id_column, text_column)
     key = unused_name(documents, "row_key")
     keepers = stored(firsts.select(F.col("first.row_key").alias(key)))
+    for table in (sketches, firsts):
+        release(table)
     once = documents.withColumn(key, row_key(id_column, text_column)).dropDuplicates([key])
     return once.join(keepers, key).drop(key)

@@ -77,7 +77,7 @@ def pack_sequences(
     The columns are `doc_id`; `start`, the document's tokens before the piece; `length`; `doc_tokens`; `tokens`,
     the ids as little-endian `token_type`; `ids_crc32`, their checksum as 32-bit ids; and `sequence_id`. The ids
     count from 0 without gaps, bucket by bucket from the longest, so a bucket is a range of them. They come from
-    the tasks' counts of pieces, which spares the tokens a sort.
+    the tasks' counts of pieces, which spares the tokens a sort but ties them to how the input is partitioned.
 
     Every token lies in exactly one piece, however long its document. A null or empty list of tokens gives no
     piece. Rows with a null or repeated id are packed like any other, and further columns are left out.

@@ -29,6 +29,7 @@ from gridloom.llm.scratch import stored, stored_measuring
 from gridloom.llm.spans import byte_gaps, merged, total_length
 from gridloom.operators.joins import skew_safe_join
 from gridloom.session import task_count
+from gridloom.storage import release
 
 _ANCHORS_PER_GROUP = 32
 _INDEX_BYTES = 1 << 19
@@ -136,6 +137,7 @@ def _ranges(texts: DataFrame, length: int, slacks: Sequence[int], max_anchor_byt
     schema = "key binary, start int, copies long, group long, crowded boolean, data binary"
     cut = partial(_passages, length=length, join_crowded=not later)
     passages = skew_safe_join(texts, stored(wanted), ["key"]).mapInArrow(cut, schema)
+    release(segments)
     passages, n_crowded = stored_measuring(passages, "count_if(crowded)")
 
     ranges = (
@@ -189,6 +191,7 @@ def remove_repeats(
     key_name, spans_name = unused_name(documents, "row_key"), unused_name(documents, "row_spans")
     by_text = ranges.groupBy("key").agg(F.sort_array(F.collect_set(F.struct("start", "end"))).alias("spans"))
     by_text = stored(by_text.select(F.col("key").alias(key_name), merged(F.col("spans")).alias(spans_name)))
+    release(ranges)
     removed = F.coalesce(F.col(spans_name), F.array())
     remains = byte_gaps(text, removed)
     whole_characters = F.transform(

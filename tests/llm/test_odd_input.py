@@ -1,11 +1,13 @@
 """Every operator has a defined result for nulls, empty and huge texts, repeats, clashing names and no rows at all."""
 
 import pytest
+from pyspark import TaskContext
 
 from gridloom.llm import queries
 from gridloom.llm.decontamination import find_contamination
 from gridloom.llm.extraction import extract_main_text
 from gridloom.llm.language_id import fit_language_model, identify_languages
+from gridloom.llm.near_duplicates import find_near_duplicates
 from gridloom.llm.pii import find_pii
 from gridloom.llm.quality_classifier import fit_quality_model, score_quality
 from gridloom.llm.quality_rules import apply_quality_rules
@@ -13,7 +15,7 @@ from gridloom.llm.repeats import remove_repeats
 from gridloom.llm.tokenization import tokenize, tokenizer_path
 from gridloom.llm.toxicity import ToxicityModel, score_toxicity
 from tests.compare import assert_same_rows
-from tests.llm.corpus import ODD_ROWS, TWICE
+from tests.llm.corpus import ODD_ROWS, TWICE, frame, prose
 
 # What each report says about a null text and about an empty one.
 WITHOUT_TEXT = {
@@ -69,3 +71,17 @@ def test_operator_carries_other_columns_along(spark, odd_corpus, name):
     assert len({column.lower() for column in result.columns}) == len(result.columns)
     assert_same_rows(result.select(*carried), documents.select(*carried).collect())
     assert all(row[column.lower()] != "mine" for row in result.collect() for column in replaced)
+
+
+@pytest.mark.parametrize("operator", [find_near_duplicates, remove_repeats, queries.packed], ids=lambda f: f.__name__)
+def test_tasks_that_die_halfway_change_no_result(configured, operator):
+    def lose_first_attempt(batches):
+        for number, batch in enumerate(batches):
+            if number == 2 and TaskContext.get().attemptNumber() == 0:
+                raise ConnectionError("executor lost")
+            yield batch
+
+    spark = configured({"spark.sql.execution.arrow.maxRecordsPerBatch": "5"})
+    documents = frame(spark, [f"{prose(n % 20, 100)} {n % 3}" for n in range(60)])
+    shaky = documents.mapInArrow(lose_first_attempt, documents.schema)
+    assert sorted(operator(shaky).collect()) == sorted(operator(documents).collect())

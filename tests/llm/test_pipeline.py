@@ -38,3 +38,10 @@ def test_each_stage_acts_on_its_case_and_leaves_the_rest(spark, tmp_path):
 
 def test_an_empty_corpus_gives_no_sequences(spark, empty_corpus):
     assert corpus_pipeline.run(spark, empty_corpus).collect() == []
+
+
+def test_an_edited_text_gets_its_new_length(spark, empty_corpus):
+    rows = spark.createDataFrame([("to ann@example.org", 18), (None, 3)], "text string, n_chars long")
+    redacted = corpus_pipeline.redact_personal_data(spark, rows, empty_corpus)
+    assert redacted.dtypes == rows.dtypes
+    assert list(map(tuple, redacted.collect())) == [("to <EMAIL>", 10), (None, 3)]
