@@ -30,7 +30,7 @@ def spanning_forest(n_nodes: int, first: np.ndarray, second: np.ndarray) -> tupl
 
 
 def euler_tour(root: np.ndarray, first: np.ndarray, second: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Walk round each tree of a forest without lone nodes, along every edge once in either direction.
+    """Walk around each tree of a forest without lone nodes, along every edge once in either direction.
 
     Returns a step at which each node is left, and those at which each edge is walked from `first` and from
     `second`. The nodes beyond an edge are those left after its earlier step, up to its later one.

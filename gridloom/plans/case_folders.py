@@ -21,6 +21,8 @@ from gridloom.storage import materialize_measuring, output_folder
 
 CASES_PER_WAVE = 50_000
 MAX_WAVES = 16
+CASES_PER_BUCKET = 64
+MAX_BUCKETS = 4096
 
 _SCOPE = ["case_id"]
 RELATIONAL_INPUTS = [layout for kind in KINDS for layout in (kind.results, kind.dimension)]
@@ -36,12 +38,15 @@ def _many_cases(spark: SparkSession, loaded: dict[Layout, ParsedFiles], only: Da
     return Case(spark, table, _SCOPE)
 
 
-def convert_case_folders(spark: SparkSession, source: str | DataFrame, output_dir: str | None = None) -> DataFrame:
+def convert_case_folders(
+    spark: SparkSession, source: str | DataFrame, output_dir: str | None = None, n_buckets: int | None = None
+) -> DataFrame:
     """Turn case folders of raw CSV files into the three fact tables, setting bad files and lines aside.
 
     A missing or refused file has no rows and stops nothing else; `skipped` lists such files by case. The tables,
     and the `quarantine`, are plain Parquet, and converting a case again replaces just its rows, even if it now has
-    none. Returns the main measure of every stored row.
+    none. That rewrites the case's bucket; the first run fixes `n_buckets`, by default from its number of cases.
+    Returns the main measure of every stored row.
     """
     lines = open_case_lines(spark, source, [layout.file_name for layout in RELATIONAL_INPUTS])
     loaded = load_files(spark, lines, RELATIONAL_INPUTS)
@@ -49,7 +54,9 @@ def convert_case_folders(spark: SparkSession, source: str | DataFrame, output_di
     tables = {FACTS[kind].name: fact_rows(cases, kind).drop("row_no") for kind in KINDS}
     tables["quarantine"] = stack(files.refused for files in loaded.values())
     tables["skipped"] = _readiness(lines, loaded).where("size(unusable_files) > 0")
-    stored = concurrently(spark, lambda name: replace_keys(tables[name], case_ids(lines), folder, name), tables)
+    ids = case_ids(lines)
+    n_buckets = n_buckets or min(ids.count() // CASES_PER_BUCKET + 1, MAX_BUCKETS)
+    stored = concurrently(spark, lambda name: replace_keys(tables[name], ids, folder, name, n_buckets), tables)
     return stack(main_measure(table, kind, "case_id") for kind, table in zip(KINDS, stored))
 
 

@@ -12,8 +12,6 @@ from gridloom.operators.joins import skew_safe_join
 from gridloom.session import few_listing_tasks
 from gridloom.storage import claim, exists, find, literal
 
-# Part of the layout on disk: tables that were written with another number cannot be updated.
-N_BUCKETS = 32
 _MARK_SUCCESS = "mapreduce.fileoutputcommitter.marksuccessfuljobs"
 
 Merge = Callable[[DataFrame], DataFrame]
@@ -26,54 +24,61 @@ def replace_table(rows: DataFrame, folder: str, name: str, partition_by: Sequenc
     return rows.sparkSession.read.schema(rows.schema).parquet(literal(path)).to(rows.schema.toNullable())
 
 
-def _bucket(keys: Sequence[str]) -> Column:
-    return F.pmod(F.xxhash64(*keys), F.lit(N_BUCKETS)).cast("int").alias("bucket")
+def _power_of_two(at_most: int) -> int:
+    return 1 << at_most.bit_length() - 1
 
 
-def _bucket_writer(rows: DataFrame, keys: Sequence[str]) -> DataFrameWriter:
-    """Writes a folder per bucket of the keys, sorted by them. A large bucket is spread over several tasks."""
-    bucketed = rows.select("*", _bucket(keys)).hint("rebalance", "bucket")
-    return bucketed.sortWithinPartitions("bucket", *keys, rows.columns[0]).write.partitionBy("bucket")
+def _bucket(keys: Sequence[str], n_buckets: int) -> Column:
+    """One of a power of two of buckets. They count from that power on, so any number tells how many there are."""
+    return (n_buckets + F.pmod(F.xxhash64(*keys), F.lit(n_buckets))).cast("int").alias("bucket")
 
 
-def replace_keys(rows: DataFrame, keys: DataFrame, folder: str, name: str) -> DataFrame:
+def _buckets_in(spark: SparkSession, folder: str) -> list[int]:
+    return [int(path.rpartition("=")[2]) for path in find(spark, folder, "bucket=*")]
+
+
+def _bucket_writer(bucketed: DataFrame, keys: Sequence[str]) -> DataFrameWriter:
+    """Writes a folder per `bucket`, sorted by the keys. A large bucket is spread over several tasks."""
+    return bucketed.hint("rebalance", "bucket").sortWithinPartitions("bucket", *keys).write.partitionBy("bucket")
+
+
+def replace_keys(rows: DataFrame, keys: DataFrame, folder: str, name: str, n_buckets: int) -> DataFrame:
     """Make `rows` all that the table `name` holds for the `keys`, and return the whole table.
 
-    It is plain Parquet, partitioned by a `bucket` of the key, and only the keys' buckets are rewritten. Their new
-    content first goes to a journal, so that the next run can finish what a stopped one began and other keys' rows
-    are never lost.
+    It is plain Parquet, partitioned into about `n_buckets` by the run that creates it, and only the keys' buckets
+    are rewritten. Their new content first goes to a journal, so that the next run can finish what a stopped one
+    began and other keys' rows are never lost.
     """
-    spark, path = rows.sparkSession, claim(rows.sparkSession, folder, name)
-    bucketed = rows.select("*", _bucket(keys.columns))
+    spark, path, journal = rows.sparkSession, claim(rows.sparkSession, folder, name), f"{folder}/journal/{name}"
 
     def table() -> DataFrame:
-        return spark.read.schema(bucketed.schema).parquet(literal(path))
+        return spark.read.schema(rows.selectExpr("*", "0 AS bucket").schema).parquet(literal(path))
 
     def apply_journal() -> None:
-        entries = spark.read.parquet(literal(journal))
-        content = entries.where("is_row").select(*rows.columns)
+        entries = spark.read.parquet(literal(claim(spark, f"{folder}/journal", name)))
+        content = entries.where("is_row").select(*rows.columns, "bucket")
         writer = _bucket_writer(content, keys.columns).option("partitionOverwriteMode", "dynamic")
         writer.parquet(path, mode="overwrite")
         for bucket, has_rows in entries.groupBy("bucket").agg(F.max("is_row")).collect():
             if not has_rows:
-                content.limit(0).write.parquet(f"{path}/bucket={bucket}", mode="overwrite")
-        nothing = spark.createDataFrame([], entries.schema).limit(0)
-        nothing.write.option(_MARK_SUCCESS, "false").parquet(journal, mode="overwrite")
-
-    if not find(spark, path, "bucket=*"):
-        _bucket_writer(rows, keys.columns).parquet(path, mode="overwrite")
-        if not find(spark, path, "bucket=*"):
-            rows.limit(0).write.parquet(f"{path}/bucket=0")
-        return table().drop("bucket")
+                rows.limit(0).write.parquet(f"{path}/bucket={bucket}", mode="overwrite")
+        rows.limit(0).write.option(_MARK_SUCCESS, "false").parquet(journal, mode="overwrite")
 
-    journal = claim(spark, f"{folder}/journal", name)
     if exists(spark, f"{journal}/_SUCCESS"):
         apply_journal()
-    touched = keys.select(_bucket(keys.columns)).distinct()
-    neighbours = table().where(F.col("bucket").isin([bucket for (bucket,) in touched.collect()]))
-    content = skew_safe_join(neighbours, keys, keys.columns, "left_anti").unionByName(bucketed)
+    existing = _buckets_in(spark, path)
+    bucket = _bucket(keys.columns, _power_of_two(max(existing, default=n_buckets)))
+    if not existing:
+        _bucket_writer(rows.select("*", bucket), keys.columns).parquet(path, mode="overwrite")
+        if not _buckets_in(spark, path):
+            rows.limit(0).write.parquet(f"{path}/bucket={_power_of_two(n_buckets)}")
+        return table().drop("bucket")
+
+    touched = keys.select(bucket).distinct()
+    neighbours = table().where(F.col("bucket").isin([number for (number,) in touched.collect()]))
+    content = skew_safe_join(neighbours, keys, keys.columns, "left_anti").unionByName(rows.select("*", bucket))
     entries = content.withColumn("is_row", F.lit(True)).unionByName(touched, allowMissingColumns=True)
-    entries.write.option(_MARK_SUCCESS, "true").parquet(journal, mode="overwrite")
+    entries.write.option(_MARK_SUCCESS, "true").parquet(claim(spark, f"{folder}/journal", name), mode="overwrite")
     apply_journal()
     return table().drop("bucket")
 
@@ -177,18 +182,26 @@ class BatchTable:
 
 
 class BucketedBatchTable(BatchTable):
-    """A `BatchTable` whose batches have a folder per bucket of `keys`, for looking up what a new batch may meet."""
+    """A `BatchTable` whose batches have a folder per bucket of `keys`, for looking up what a new batch may meet.
+
+    There are about as many buckets as the cluster has cores, from 8 to 256. Batches need not agree on that.
+    """
 
     def __init__(self, spark: SparkSession, path: str, schema: StructType, keys: Sequence[str], merge: Merge):
         super().__init__(spark, path, schema, merge)
-        self._keys = keys
+        self._keys, self.n_buckets = keys, _power_of_two(min(max(spark.sparkContext.defaultParallelism, 8), 256))
 
     def history_of(self, batch_id: int) -> DataFrame:
         """The rows from before a committed batch that lie in its buckets. No other files are opened."""
-        own = (path for folder in self._batch_folders(batch_id) for path in find(self._spark, folder, "bucket=*"))
-        buckets = "bucket={" + ",".join(path.rpartition("=")[2] for path in own) + "}"
-        earlier = self._commits(before=batch_id)
-        return self._scan([path for commit in earlier for path in find(self._spark, commit.path, buckets)])
+        own = [bucket for folder in self._batch_folders(batch_id) for bucket in _buckets_in(self._spark, folder)]
+        return self._scan(
+            [
+                f"{commit.path}/bucket={earlier}"
+                for commit in self._commits(before=batch_id)
+                for earlier in _buckets_in(self._spark, commit.path)
+                if any((earlier - bucket) % _power_of_two(min(earlier, bucket)) == 0 for bucket in own)
+            ]
+        )
 
     def _writer(self, rows: DataFrame) -> DataFrameWriter:
-        return _bucket_writer(rows, self._keys)
+        return _bucket_writer(rows.select("*", _bucket(self._keys, self.n_buckets)), self._keys)

@@ -153,7 +153,7 @@ def test_converting_a_case_again_replaces_only_that_case(spark, tmp_path):
 def test_a_replacement_that_stopped_halfway_is_finished_by_the_next(spark, tmp_path, monkeypatch):
     def replace(condition: str, value: str):
         keys = spark.range(100).where(condition)
-        return tables.replace_keys(keys.withColumn("value", F.lit(value)), keys, str(tmp_path), "table")
+        return tables.replace_keys(keys.withColumn("value", F.lit(value)), keys, str(tmp_path), "table", 32)
 
     def lose_a_bucket(rows, keys):
         bucket = spark.read.parquet(str(tmp_path / "table")).where("id = 7").first().bucket

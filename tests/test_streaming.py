@@ -109,6 +109,14 @@ def test_a_small_batch_reads_only_its_bucket_of_the_history(spark, tmp_path, mon
     assert totals.selectExpr("sum(generation)").first()[0] == 202
 
 
+def test_history_is_found_across_a_change_in_the_number_of_buckets(spark, tmp_path):
+    table = BucketedBatchTable(spark, str(tmp_path), spark.range(0).schema, ["id"], merge=lambda rows: rows)
+    for table.n_buckets, rows in ((2, spark.range(50)), (16, spark.range(50)), (4, spark.range(7, 8))):
+        table.add(rows)
+    history = [row.id for row in table.history_of(2).collect()]
+    assert history.count(7) == 2 and len(history) < 60
+
+
 def test_priced_generation_pairs_every_row_once(interrupted):
     expected = []
     for (hydro, bus, time), plant in keyed(TABLES["plant_results"], "bus_id"):
