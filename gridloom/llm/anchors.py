@@ -13,7 +13,6 @@ from gridloom.llm.arrays import GOLDEN, changes, eight_bytes, mix, offsets_of
 
 SHORTEST_ANCHOR = 8
 _POSITION = np.uint64(0xFFFFFFFF)
-_LONGEST_JOIN_BITS = 12
 
 
 class Segments(NamedTuple):
@@ -55,7 +54,10 @@ def cut_segments(texts: list[bytes], length: int, slack: int) -> Segments:
         anchors = mix(anchors + blocks[places + offset])
 
     starts, stops = starts - origins[owners], stops - origins[owners]
-    heads = changes(anchors) | changes(owners) | changes(starts >> _LONGEST_JOIN_BITS)
+    # Periodic text has a segment per period, all with one anchor. They are joined into blocks that are counted from
+    # the run's second segment, so that the inner blocks of all such runs are equal, whatever the runs' lengths.
+    runs = changes(anchors) | changes(owners)
+    heads = runs | changes((starts - stops[runs][np.cumsum(runs) - 1]) // (slack + 1))
     firsts, lasts = np.flatnonzero(heads), np.flatnonzero(np.roll(heads, -1))
     return Segments(
         owners[firsts], starts[firsts], stops[lasts] + length - 1, anchors[firsts].view(np.int64), lasts - firsts + 1
