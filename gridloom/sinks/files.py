@@ -99,13 +99,18 @@ def _move_aside(uri: str, shelf: str, batches: Iterable[pa.RecordBatch]) -> Iter
 def _put(filesystem: fs.FileSystem, parent: str, name: str, attempt: int, contents: Iterable[pa.Buffer]) -> None:
     """Write one file. Attempts at a task may overlap, so each has its own draft and clears the earlier ones'."""
     *abandoned, draft = (f"{parent}/.{name}.draft{number}" for number in range(attempt + 1))
-    with filesystem.open_output_stream(draft, compression=None) as stream:
-        for content in contents:
-            stream.write(content)
-    filesystem.move(draft, f"{parent}/{name}")
-    for path in abandoned:
-        with suppress(FileNotFoundError):
-            filesystem.delete_file(path)
+    try:
+        with filesystem.open_output_stream(draft, compression=None) as stream:
+            for content in contents:
+                stream.write(content)
+        filesystem.move(draft, f"{parent}/{name}")
+    except BaseException:
+        abandoned.append(draft)
+        raise
+    finally:
+        for path in abandoned:
+            with suppress(OSError):
+                filesystem.delete_file(path)
 
 
 def _write_partition(uri: str, at_once: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
