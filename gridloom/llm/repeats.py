@@ -119,8 +119,8 @@ def _search(batches: Batches, length: int) -> Batches:
         yield pa.record_batch({"key": batch["key"].take(rows), **ranges})
 
 
-def _ranges(texts: DataFrame, length: int, slacks: Sequence[int], max_anchor_bytes: int) -> DataFrame:
-    """The repeated ranges, which may overlap, of `texts`: rows of a `key`, its `data` and how many `copies` it has."""
+def _repeated_spans(texts: DataFrame, length: int, slacks: Sequence[int], max_anchor_bytes: int) -> DataFrame:
+    """The maximal repeated `spans` by `key`, for rows of a `key`, its `data` and how many `copies` it has."""
     slack, *later = slacks
     measured = texts.select("*", F.length("data").alias("size"), F.shiftright(F.xxhash64("key"), 1).alias("seed"))
     schema = "key binary, start int, size int, anchor long, occurrences long, home long"
@@ -148,14 +148,18 @@ def _ranges(texts: DataFrame, length: int, slacks: Sequence[int], max_anchor_byt
         .mapInArrow(partial(_search, length=length), "key binary, start long, end long")
     )
     rest = passages.where("crowded")
-    if not n_crowded:
-        return ranges
-    if not later:
-        return ranges.union(rest.selectExpr("key", "start", "start + length(data)"))
-    pieces = rest.groupBy("data").agg(F.sum("copies").alias("copies")).withColumn("key", digest(F.col("data")))
-    within = stored(_ranges(stored(pieces), length, later, max_anchor_bytes)).withColumnRenamed("key", "piece")
-    places = rest.select("key", F.col("start").alias("offset"), digest(F.col("data")).alias("piece"))
-    return ranges.union(skew_safe_join(places, within, ["piece"]).selectExpr("key", "offset + start", "offset + end"))
+    if n_crowded and later:
+        pieces = rest.groupBy("data").agg(F.sum("copies").alias("copies")).withColumn("key", digest(F.col("data")))
+        within = _repeated_spans(stored(pieces), length, later, max_anchor_bytes).withColumnRenamed("key", "piece")
+        places = rest.select("key", F.col("start").alias("offset"), digest(F.col("data")).alias("piece"))
+        placed = skew_safe_join(places, within, ["piece"]).select("key", "offset", F.inline("spans"))
+        ranges = ranges.union(placed.selectExpr("key", "offset + start", "offset + end"))
+    elif n_crowded:
+        ranges = ranges.union(rest.selectExpr("key", "start", "start + length(data)"))
+    by_text = ranges.groupBy("key").agg(F.sort_array(F.collect_set(F.struct("start", "end"))).alias("spans"))
+    by_text = stored(by_text.withColumn("spans", merged(F.col("spans"))))
+    release(ranges)
+    return by_text
 
 
 def remove_repeats(
@@ -186,12 +190,9 @@ def remove_repeats(
     texts = documents.where(F.octet_length(text) >= min_length).select(
         key.alias("key"), text.cast("binary").alias("data"), F.lit(1).cast("long").alias("copies")
     )
-    ranges = _ranges(texts, min_length, sorted(slacks, reverse=True), max_anchor_strings * min_length)
-
     key_name, spans_name = unused_name(documents, "row_key"), unused_name(documents, "row_spans")
-    by_text = ranges.groupBy("key").agg(F.sort_array(F.collect_set(F.struct("start", "end"))).alias("spans"))
-    by_text = stored(by_text.select(F.col("key").alias(key_name), merged(F.col("spans")).alias(spans_name)))
-    release(ranges)
+    by_text = _repeated_spans(texts, min_length, sorted(slacks, reverse=True), max_anchor_strings * min_length)
+
     removed = F.coalesce(F.col(spans_name), F.array())
     remains = byte_gaps(text, removed)
     whole_characters = F.transform(
@@ -204,5 +205,5 @@ def remove_repeats(
         F.array_join(remains, "").cast("binary").alias("kept_bytes"),
         F.array_join(whole_characters, "").alias("clean_text"),
     )
-    joined = documents.withColumn(key_name, key).join(by_text, key_name, "left")
+    joined = documents.withColumn(key_name, key).join(by_text.toDF(key_name, spans_name), key_name, "left")
     return with_fields(joined, result).drop(key_name, spans_name)
