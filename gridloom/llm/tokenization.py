@@ -2,8 +2,9 @@
 
 import json
 import os
-from array import array
-from functools import cached_property
+from collections.abc import Callable
+from functools import cached_property, partial
+from itertools import chain
 from pathlib import Path
 
 import numpy as np
@@ -12,15 +13,17 @@ from pyspark.sql import DataFrame
 from tokenizers import Tokenizer
 
 from gridloom.errors import InputError
-from gridloom.llm.arrays import lists
+from gridloom.llm.arrays import GOLDEN, expand, lists, offsets_of
 from gridloom.llm.columns import annotate
 from gridloom.llm.scratch import broadcast_model
+from gridloom.llm.words import WHITE_SPACE, Words, word_table
 
 _PROBE = "Words, don't  change\nwith\ttheir 12 NEIGHBOURS: naïve (Café)!'s "
 # ASCII and the Latin letters, on whose classes and lower case all versions of Unicode agree.
 _LATIN = "".join(map(chr, (*range(0x21, 0x7F), *range(0xC0, 0x180))))
-_REMEMBERED_WORDS = 690_000
-_REMEMBERED_LENGTH = 32
+_WORDS = word_table(WHITE_SPACE)
+_CACHE_BITS = 22
+_CACHED_IDS = 1 << 24
 
 
 def tokenizer_path(name: str, folder: str | None = None) -> str:
@@ -31,47 +34,69 @@ def tokenizer_path(name: str, folder: str | None = None) -> str:
     return str(Path(folder) / name)
 
 
-def _encoded(tokenizer: Tokenizer, text: str) -> bytes:
-    return array("i", tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids).tobytes()
+def _encoded(tokenizer: Tokenizer, text: str) -> list[int]:
+    return tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids
 
 
-class _WordCache(dict):
-    """The ids of words, of which the first so many are remembered.
+def _word_encoder(tokenizer: Tokenizer, settings: dict) -> Callable[[str], list[int]]:
+    """A quick way to the ids of a single word.
 
     Most of the time that a tokenizer spends on a word goes into tracking offsets through its normalisation. If it
     only lower-cases and splits by a pattern, which is tried out here, Latin words are split without it and their
     pieces go straight to its model.
     """
-
-    def __init__(self, tokenizer: Tokenizer, settings: dict):
-        super().__init__()
-        self._tokenizer, self._model, self._is_plain = tokenizer, tokenizer.model, lambda word: False
-        steps = (settings["pre_tokenizer"] or {}).get("pretokenizers", [{}])
-        if pattern := steps[0].get("pattern", {}).get("Regex"):
-            spelled = {letter: tokenizer.pre_tokenizer.pre_tokenize_str(letter) for letter in _LATIN.lower()}
-            self._spelling = {ord(letter): "".join(piece for piece, _ in pieces) for letter, pieces in spelled.items()}
-            self._pieces = regex.compile(pattern).findall
-            trials = (*_PROBE.split(), *(f"a{letter}{letter}b" for letter in _LATIN))
-            if all(self._by_pieces(word) == _encoded(tokenizer, word) for word in trials):
-                plain = set(_LATIN) - {token["content"][0] for token in settings["added_tokens"]}
-                self._is_plain = plain.issuperset
-
-    def _by_pieces(self, word: str) -> bytes:
-        pieces = self._pieces(word.lower())
-        if pieces != [word]:
-            return b"".join([self[piece.encode()] for piece in pieces])
-        return array("i", [token.id for token in self._model.tokenize(word.translate(self._spelling))]).tobytes()
-
-    def __missing__(self, key: bytes) -> bytes:
-        word = key.decode(errors="replace")
-        ids = self._by_pieces(word) if self._is_plain(word) else _encoded(self._tokenizer, word)
-        if len(self) < _REMEMBERED_WORDS and len(key) <= _REMEMBERED_LENGTH:
-            self[key] = ids
-        return ids
+    in_full, model = partial(_encoded, tokenizer), tokenizer.model
+    pattern = (settings["pre_tokenizer"] or {}).get("pretokenizers", [{}])[0].get("pattern", {}).get("Regex")
+    if not pattern:
+        return in_full
+    split, spell = regex.compile(pattern).findall, tokenizer.pre_tokenizer.pre_tokenize_str
+    spelling = {ord(letter): "".join(piece for piece, _ in spell(letter)) for letter in _LATIN.lower()}
+    plain = set(_LATIN) - {token["content"][0] for token in settings["added_tokens"]}
+
+    def by_pieces(word: str) -> list[int]:
+        return [token.id for piece in split(word.lower()) for token in model.tokenize(piece.translate(spelling))]
+
+    if any(by_pieces(word) != in_full(word) for word in (*_PROBE.split(), *(f"a{2 * letter}b" for letter in _LATIN))):
+        return in_full
+    return lambda word: by_pieces(word) if plain.issuperset(word) else in_full(word)
+
+
+class _WordCache:
+    """The ids of recent words in a table of fixed size, in which words are told apart by a 64-bit hash."""
+
+    def __init__(self, encode_word: Callable[[str], list[int]]):
+        self._encode_word, self._pool, self._used = encode_word, np.empty(_CACHED_IDS, np.int32), 0
+        self._table = np.zeros(1 << _CACHE_BITS, [("hash", np.uint64), ("start", np.int32), ("count", np.int32)])
+
+    def encode(self, texts: list[bytes]) -> list[np.ndarray]:
+        words = Words(texts, _WORDS, fold_case=False)
+        if self._used + len(words.data) > _CACHED_IDS:
+            self._table[:], self._used = 0, 0
+        hashes = words.hashes()
+        slots = ((hashes * GOLDEN) >> np.uint64(64 - _CACHE_BITS)).view(np.int64)
+        entries = self._table.take(slots)
+
+        missing = np.flatnonzero(entries["hash"] != hashes)
+        _, firsts, which = np.unique(hashes[missing], return_index=True, return_inverse=True)
+        new = missing[firsts]
+        spans = zip(words.starts[new].tolist(), words.ends[new].tolist())
+        learned = self._learn(hashes[new], [words.data[start:end].decode(errors="replace") for start, end in spans])
+        entries[missing], self._table[slots[new]] = learned[which], learned
+
+        word, step = expand(entries["count"])
+        return np.split(self._pool[entries["start"][word] + step], offsets_of(entries["count"])[words.bounds[1:-1]])
+
+    def _learn(self, hashes: np.ndarray, words: list[str]) -> np.ndarray:
+        encoded = list(map(self._encode_word, words))
+        cuts = self._used + offsets_of(list(map(len, encoded)))
+        if cuts[-1] > len(self._pool):
+            self._pool = np.resize(self._pool, cuts[-1])
+        self._pool[self._used : cuts[-1]], self._used = list(chain.from_iterable(encoded)), cuts[-1]
+        return np.rec.fromarrays([hashes, cuts[:-1], np.diff(cuts)], self._table.dtype)
 
 
 class Encoder:
-    """Encodes texts as native 32-bit ids. It is sent as the tokenizer's definition and set up once per worker."""
+    """Encodes texts as arrays of ids. It is sent as the tokenizer's definition and set up once per worker."""
 
     def __init__(self, definition: str):
         self._definition = definition
@@ -88,15 +113,15 @@ class Encoder:
     @cached_property
     def _words(self) -> _WordCache | None:
         """A cache, if the tokenizer drops white space and so encodes each word regardless of its neighbours."""
-        word_by_word = b"".join(_encoded(self._tokenizer, word) for word in _PROBE.split())
+        word_by_word = [token for word in _PROBE.split() for token in _encoded(self._tokenizer, word)]
         if word_by_word != _encoded(self._tokenizer, _PROBE):
             return None
-        return _WordCache(self._tokenizer, json.loads(self._definition))
+        return _WordCache(_word_encoder(self._tokenizer, json.loads(self._definition)))
 
-    def encode(self, texts: list[bytes]) -> list[bytes]:
-        if self._words is None:
-            return [_encoded(self._tokenizer, text.decode(errors="replace")) for text in texts]
-        return [b"".join(map(self._words.__getitem__, text.split())) for text in texts]
+    def encode(self, texts: list[bytes]) -> list[np.ndarray]:
+        if self._words:
+            return self._words.encode(texts)
+        return [np.array(_encoded(self._tokenizer, text.decode(errors="replace")), np.int32) for text in texts]
 
 
 def tokenize(documents: DataFrame, tokenizer_file: str, end_id: int, *, text_column: str = "text") -> DataFrame:
@@ -107,11 +132,11 @@ def tokenize(documents: DataFrame, tokenizer_file: str, end_id: int, *, text_col
     """
     # Its size is that of the vocabulary, whatever the corpus.
     encoder = broadcast_model(documents.sparkSession, Encoder(Path(tokenizer_file).read_text(encoding="utf-8")))
-    ending = array("i", [end_id]).tobytes()
+    ending = np.array([end_id], np.int32)
 
     def describe(texts: list[bytes]) -> dict:
         encoded = encoder.value.encode(texts)
-        ids = np.frombuffer(ending.join([*encoded, b""]), np.int32)
-        return {"token_ids": lists([len(text) // 4 + 1 for text in encoded], ids)}
+        ids = np.concatenate([part for text in encoded for part in (text, ending)])
+        return {"token_ids": lists([len(text) + 1 for text in encoded], ids)}
 
     return annotate(documents, text_column, "token_ids array<int>", describe)

@@ -16,14 +16,15 @@ def word_table(separators: bytes) -> bytes:
 
 
 class Words:
-    """The words of some texts, with A to Z lower-cased.
+    """The words of some texts, by default with A to Z lower-cased.
 
     `starts` and `ends` are positions in `data`, in which text `i` begins at `origins[i]`. The words of that
     text are those from `bounds[i]` up to `bounds[i + 1]`.
     """
 
-    def __init__(self, texts: list[bytes], table: bytes):
-        self.data = b" ".join([b"", *texts, b" " * 8]).lower()
+    def __init__(self, texts: list[bytes], table: bytes, fold_case: bool = True):
+        joined = b" ".join([b"", *texts, b" " * 8])
+        self.data = joined.lower() if fold_case else joined
         self.origins = offsets_of([len(text) + 1 for text in texts]) + 1
         inside = np.frombuffer(self.data.translate(table), bool)
         edges = np.flatnonzero(inside[1:] != inside[:-1]) + 1

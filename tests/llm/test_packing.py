@@ -16,27 +16,29 @@ from tests.llm.corpus import ODD_ROWS, frame, prose
 
 @pytest.mark.parametrize("name", ["word_bpe_49k.json", "byte_bpe_50k.json"])
 def test_encoder_gives_the_tokenizers_own_ids(name, monkeypatch):
-    monkeypatch.setattr(tokenization, "_REMEMBERED_WORDS", 500)
+    monkeypatch.setattr(tokenization, "_CACHE_BITS", 8)
+    monkeypatch.setattr(tokenization, "_CACHED_IDS", 9000)
     random = Random(2)
     pieces = [*"aAsStT'’ldre.,!<|>12  \n\tİıſẞßŉÉéΣσ́ \x1c\x85中😀×", "<|endoftext|>", "'ll", "'RE"]
     texts = ["".join(random.choices(pieces, k=n % 40)) for n in range(3000)]
     tokenizer = Tokenizer.from_file(tokenizer_path(name))
-    encoded = Encoder(tokenizer.to_str()).encode([text.encode() for text in texts])
+    encoder, chunks = Encoder(tokenizer.to_str()), [texts[:1000], *(texts[n : n + 50] for n in range(1000, 3000, 50))]
+    encoded = [ids for chunk in chunks for ids in encoder.encode([text.encode() for text in chunk])]
     expected = [tokenizer.encode(text, add_special_tokens=False).ids for text in texts]
-    assert [np.frombuffer(ids, np.int32).tolist() for ids in encoded] == expected
+    assert [ids.tolist() for ids in encoded] == expected
 
 
 def test_pieces_put_together_give_the_documents_back(spark):
     texts = [prose(n, n * n) for n in range(40)] + [text for _, text in ODD_ROWS]
-    pieces, tokenizer = queries.packed(frame(spark, texts)).collect(), Tokenizer.from_file(tokenizer_path(queries.TOKENIZER))
-    rebuilt = defaultdict(list)
+    pieces, rebuilt = queries.packed(frame(spark, texts)).collect(), defaultdict(list)
     for piece in sorted(pieces):
         ids = np.frombuffer(piece.tokens, "<u2")
         assert (piece.start, piece.length, piece.offset) == (len(rebuilt[piece.doc_id]), len(ids), 0)
         assert piece.ids_crc32 == zlib.crc32(ids.astype("<u4").tobytes())
         assert piece.length <= 2048 and piece.length.bit_count() == 1
         rebuilt[piece.doc_id] += ids.tolist()
-    assert rebuilt == {n: [*tokenizer.encode(text or "", add_special_tokens=False).ids, 1] for n, text in enumerate(texts)}
+    encode = Tokenizer.from_file(tokenizer_path(queries.TOKENIZER)).encode
+    assert rebuilt == {n: [*encode(text or "", add_special_tokens=False).ids, 1] for n, text in enumerate(texts)}
     assert all(piece.doc_tokens == len(rebuilt[piece.doc_id]) for piece in pieces)
 
     in_order = sorted(pieces, key=lambda piece: piece.sequence_id)
@@ -45,7 +47,8 @@ def test_pieces_put_together_give_the_documents_back(spark):
 
 
 def test_lengths_are_the_binary_digits(spark):
-    rows = spark.createDataFrame([("a", [7] * 21), ("b", [7] * 8), ("c", []), ("d", None)], "name string, ids array<int>")
+    lists = [("a", [7] * 21), ("b", [7] * 8), ("c", []), ("d", None)]
+    rows = spark.createDataFrame(lists, "name string, ids array<int>")
     packed = pack_sequences(rows, 8, id_column="name", tokens_column="ids").select("doc_id", "start", "length")
     assert sorted(map(tuple, packed.collect())) == [("a", 0, 8), ("a", 8, 8), ("a", 16, 4), ("a", 20, 1), ("b", 0, 8)]
     with pytest.raises(ValueError, match="power of two"):
