@@ -21,6 +21,7 @@ from gridloom.llm.scratch import stored, stored_measuring
 
 # Up to this many (task, length) pairs, of three numbers each, are broadcast; more are joined by a shuffle.
 _BROADCAST_RUNS = 2_000_000
+_ROWS_AT_ONCE = 1024
 _PIECE_FIELDS = "start long, length long, doc_tokens long, tokens binary, ids_crc32 long, part int, serial long"
 
 
@@ -36,7 +37,7 @@ def decompose(n_tokens: np.ndarray, max_length: int) -> tuple[np.ndarray, np.nda
 def _pieces(batches: Iterator[pa.RecordBatch], max_length: int, dtype: np.dtype) -> Iterator[pa.RecordBatch]:
     """Cut a task's documents, and count its pieces of each length from 0 as their `serial`."""
     part, issued = TaskContext.get().partitionId(), {}
-    for batch in batches:
+    for batch in (rows[at : at + _ROWS_AT_ONCE] for rows in batches for at in range(0, len(rows), _ROWS_AT_ONCE)):
         ids = np.asarray(batch["token_ids"].flatten())
         if len(ids) and not 0 <= ids.min() <= ids.max() <= np.iinfo(dtype).max:
             raise ValueError(f"token ids must be present and fit into {dtype.name}")
