@@ -22,8 +22,8 @@ _PROBE = "Words, don't  change\nwith\ttheir 12 NEIGHBOURS: naïve (Café)!'s "
 # ASCII and the Latin letters, on whose classes and lower case all versions of Unicode agree.
 _LATIN = "".join(map(chr, (*range(0x21, 0x7F), *range(0xC0, 0x180))))
 _WORDS = word_table(WHITE_SPACE)
-_CACHE_BITS = 22
-_CACHED_IDS = 1 << 24
+_CACHE_BITS = 20
+_CACHED_IDS = 1 << 23
 
 
 def tokenizer_path(name: str, folder: str | None = None) -> str:
