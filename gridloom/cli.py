@@ -17,10 +17,12 @@ from gridloom.models import congestion, demand, pricing
 from gridloom.plans import (
     case_folders,
     catalogs,
+    dimensions,
     documents,
     ingest,
     json_lines,
     maintenance,
+    migration,
     relational,
     series,
     topology,
@@ -31,7 +33,8 @@ from gridloom.sources.case import CaseSource, open_case
 from gridloom.sources.lines import scan_case_folders
 from gridloom.streaming import follow
 
-_CONVERSIONS = (documents, relational, json_lines, series, ingest, case_folders, maintenance, topology, loaders)
+_CONVERSIONS = (documents, relational, json_lines, series, ingest, case_folders, topology, loaders)
+_UPKEEP = (maintenance, dimensions, migration)
 _REPORTS = (catalogs, inspection, audits, prices, scenarios, generation, transmission, network)
 _MODELS = (demand, pricing, congestion)
 
@@ -39,7 +42,7 @@ _MODELS = (demand, pricing, congestion)
 def jobs() -> dict[str, Callable[..., DataFrame]]:
     """Every public function that takes a session and an input folder and returns rows."""
     found = {}
-    for module in (*_CONVERSIONS, *_REPORTS, *_MODELS, follow):
+    for module in (*_CONVERSIONS, *_UPKEEP, *_REPORTS, *_MODELS, follow):
         for name, function in vars(module).items():
             if inspect.isfunction(function) and function.__module__ == module.__name__ and not name.startswith("_"):
                 signature = inspect.signature(function)
@@ -65,6 +68,8 @@ def _add_option(parser: argparse.ArgumentParser, parameter: inspect.Parameter) -
     kind = (get_args(parameter.annotation) or (parameter.annotation,))[0]
     if parameter.name == "output_dir":
         parser.add_argument("output_dir", nargs="?", help="output folder; without it the job is a trial run")
+    elif parameter.default is parameter.empty:
+        parser.add_argument(flag, type=kind, required=True)
     elif kind is bool:
         parser.add_argument(flag, action="store_true")
     elif kind in (int, float, str):

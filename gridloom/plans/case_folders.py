@@ -7,17 +7,25 @@ from pyspark.sql import functions as F
 
 from gridloom.operators.axes import axes_of
 from gridloom.operators.joins import skew_safe_join, stack
-from gridloom.plans.documents import MANIFEST_PATH, SUMMARY_COLUMNS, case_documents, folder_tree, manifests
+from gridloom.operators.series import series_entities
+from gridloom.plans.documents import (
+    MANIFEST_PATH,
+    SUMMARY_COLUMNS,
+    TOPOLOGY_FOLDERS,
+    case_documents,
+    folder_tree,
+    manifests,
+)
 from gridloom.plans.relational import FACTS, fact_rows, main_measure
 from gridloom.session import concurrently
 from gridloom.sinks.files import write_files
 from gridloom.sinks.tables import BatchTable, replace_keys, replace_table
 from gridloom.sources.case import Case
-from gridloom.sources.layouts import KINDS, LINE_INFO, Layout
+from gridloom.sources.layouts import KINDS, LINE_INFO, Kind, Layout
 from gridloom.sources.lines import case_ids, open_case_lines
 from gridloom.sources.loaders import load_files
 from gridloom.sources.parsing import ParsedFiles
-from gridloom.storage import materialize_measuring, output_folder
+from gridloom.storage import materialize, materialize_measuring, output_folder
 
 CASES_PER_WAVE = 50_000
 MAX_WAVES = 16
@@ -112,3 +120,34 @@ def export_case_folders(
         ids = ready.where(f"pmod(draw, {n_waves}) = {wave}").select("case_id")
         finished.add(_write_trees(_many_cases(spark, loaded, ids), ids, folder))
     return finished.read().select("case_id", *SUMMARY_COLUMNS)
+
+
+def _planned_folders(cases: Case, ids: DataFrame) -> DataFrame:
+    """Each folder's `path`, its scenario if it has one, and how many documents belong directly in it."""
+    cases.take_census()
+    scenarios = axes_of(cases).scenarios
+
+    def of_kind(kind: Kind) -> DataFrame:
+        sizes = series_entities(cases, kind).groupBy("case_id").count()
+        path = f"concat('Scenarios/', scenario, '/{kind.folder}') AS path"
+        counted = skew_safe_join(scenarios, sizes, _SCOPE, "left")
+        return counted.selectExpr("case_id", path, "scenario", "hydro", "coalesce(count, 0) AS n_documents")
+
+    manifest_folder = MANIFEST_PATH.rpartition("/")[0]
+    fixed = ids.withColumn("path", F.explode(F.lit([*TOPOLOGY_FOLDERS, manifest_folder])))
+    fixed = fixed.withColumn("n_documents", (F.col("path") == manifest_folder).cast("long"))
+    return stack([*map(of_kind, KINDS), fixed])
+
+
+def create_output_folders(spark: SparkSession, source: str | DataFrame, output_dir: str | None = None) -> DataFrame:
+    """Create the folders of every tree that `export_case_folders` would write, also those that will stay empty.
+
+    Cases that it would skip get none, and folders that exist keep their files. Returns a row per folder with the
+    number of documents that belong directly in it, against which a delivered tree can be checked.
+    """
+    lines = open_case_lines(spark, source, [layout.file_name for layout in DOCUMENT_INPUTS])
+    loaded = load_files(spark, lines, DOCUMENT_INPUTS)
+    ids = materialize(_readiness(lines, loaded).where("size(unusable_files) = 0").select("case_id"))
+    planned = _planned_folders(_many_cases(spark, loaded, ids), ids).withColumnRenamed("path", "own_path")
+    placed = planned.selectExpr("*", "concat('cases/', case_id, '/', own_path, '/') AS path", "'' AS text")
+    return write_files(placed, output_folder(spark, output_dir)).drop("path").withColumnRenamed("own_path", "path")

@@ -17,7 +17,7 @@ FROM plants JOIN dimensions d USING (case_id) WHERE kind = 'plant' AND name = ce
 UNION ALL SELECT case_id, 'lin_dynamic', d.id, hidro, time, linflup
 FROM lines JOIN dimensions d USING (case_id) WHERE kind = 'line' AND name = linname"""
 
-DOCUMENTS_OF_ALL_CASES = f"""{_WITH_RESULTS},
+_WITH_DOCUMENTS = f"""{_WITH_RESULTS},
     ready AS (
         SELECT case_id FROM ({FILE_STATUS})
         WHERE file_name IN ('plpbar.csv', 'plpcen.csv', 'plplin.csv', 'linesinfo.csv')
@@ -44,8 +44,19 @@ DOCUMENTS_OF_ALL_CASES = f"""{_WITH_RESULTS},
                count(value) FILTER (place <= t) AS n_values, max(value) FILTER (place <= t) AS max_value
         FROM horizons JOIN scenarios USING (case_id) JOIN entities USING (case_id)
         LEFT JOIN readings USING (case_id, stem, hidro, id)
-        WHERE id IS NOT NULL GROUP BY case_id, scenario, stem, id, t)
+        WHERE id IS NOT NULL GROUP BY case_id, scenario, stem, id, t)"""
+
+DOCUMENTS_OF_ALL_CASES = f"""{_WITH_DOCUMENTS}
 SELECT case_id, path, t AS n_records, if(is_absent, t, n_values) AS n_values, if(is_absent, 0, max_value) AS max_value
 FROM documents
 UNION ALL SELECT case_id, 'Scenarios/hydrologies.json', count(scenario), NULL, NULL
 FROM ready LEFT JOIN scenarios USING (case_id) GROUP BY case_id"""
+
+FOLDERS_OF_ALL_CASES = f"""{_WITH_DOCUMENTS},
+    folders AS (
+        SELECT case_id, format('Scenarios/{{}}/{{}}', scenario, kind) AS path, scenario::INT AS scenario, hidro AS hydro
+        FROM ready JOIN scenarios USING (case_id), (VALUES ('Bus'), ('Centrals'), ('Lines')) kinds (kind))
+SELECT f.*, count(d.path) AS n_documents
+FROM folders f LEFT JOIN documents d ON d.case_id = f.case_id AND starts_with(d.path, f.path || '/') GROUP BY ALL
+UNION ALL SELECT case_id, path, NULL, NULL, n
+FROM ready, (VALUES ('Topology/Electric', 0), ('Topology/Hydric', 0), ('Scenarios', 1)) fixed (path, n)"""

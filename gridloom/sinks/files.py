@@ -13,7 +13,6 @@ from contextlib import suppress
 from functools import lru_cache, partial
 from itertools import chain, groupby, islice
 from operator import itemgetter
-from urllib.parse import quote
 from uuid import uuid4
 
 import numpy as np
@@ -26,10 +25,8 @@ from pyspark.sql import functions as F
 
 from gridloom.session import task_count, with_setting
 from gridloom.sinks.tables import replace_table
-from gridloom.storage import claim, exists, full_uri, literal, materialize, materialize_measuring
+from gridloom.storage import claim, exists, full_uri, literal, materialize, materialize_measuring, open_filesystem
 
-# Hadoop schemes that pyarrow knows under another name.
-_ARROW_SCHEMES = {"s3a": "s3", "s3n": "s3"}
 _WRITES_IN_FLIGHT = 16
 
 
@@ -71,16 +68,9 @@ def supersede(written: DataFrame, root: str, covered: Column, depths: Sequence[i
     replace_table(paths, f"{root}/reports", "files")
 
 
-def _open_filesystem(uri: str) -> tuple[fs.FileSystem, str]:
-    scheme, _, location = uri.partition(":")
-    if scheme == "file":
-        return fs.LocalFileSystem(), location
-    return fs.FileSystem.from_uri(f"{_ARROW_SCHEMES.get(scheme, scheme)}:{quote(location, safe='/:@')}")
-
-
 def _move_aside(uri: str, shelf: str, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Move each file or folder whose content is exactly that of its receipts, as the checksum of the names shows."""
-    filesystem, folder = _open_filesystem(uri)
+    filesystem, folder = open_filesystem(uri)
     for batch in batches:
         for unit, checksum in zip(*batch.to_pydict().values()):
             entries = [filesystem.get_file_info(f"{folder}/{unit}")]
@@ -114,7 +104,7 @@ def _put(filesystem: fs.FileSystem, parent: str, name: str, attempt: int, conten
 
 
 def _write_partition(uri: str, at_once: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    filesystem, folder = _open_filesystem(uri)
+    filesystem, folder = open_filesystem(uri)
     make_folder, attempt = lru_cache(maxsize=1024)(filesystem.create_dir), TaskContext.get().attemptNumber()
     receipts, in_flight = [], deque()
     with ThreadPoolExecutor(at_once) as pool:

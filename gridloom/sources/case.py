@@ -1,5 +1,6 @@
 """A case: the eight tables of one study, read from a folder of Parquet tables or raw CSV files."""
 
+import logging
 from collections.abc import Callable, Sequence
 from threading import Lock
 
@@ -21,6 +22,8 @@ from gridloom.storage import exists, literal, materialize
 # Columns that a Parquet table stores under another name.
 _STORED_AS = {"time": "time_block"}
 
+_log = logging.getLogger(__name__)
+
 
 class Case:
     """The tables of a study, each opened when it is first needed.
@@ -91,6 +94,23 @@ class Case:
             *self.scope, f"{id_field.name} AS entity_id", f"{name_field.name} AS name"
         )
 
+    def attributes(self, kind: Kind) -> DataFrame:
+        """Each `dimension` row once per further column: its `column_no`, its header as `attribute` and a `label`."""
+        layout, table = kind.dimension, self.cleaned(kind.dimension)
+        further = _further_columns(table, layout)
+        cells = [
+            F.struct(
+                F.lit(column.metadata.get("column_no", number)).alias("column_no"),
+                F.lit(column.metadata.get("header", column.name) or None).cast("string").alias("attribute"),
+                F.col(_quoted(column.name)).cast("string").alias("label"),
+            )
+            for number, column in enumerate(table.schema, 1)
+            if _quoted(column.name) in further
+        ]
+        listed = F.array(*cells).cast("ARRAY<STRUCT<column_no: INT, attribute: STRING, label: STRING>>")
+        id_column, name_column = (F.col(field.name) for field in layout.fields[:2])
+        return table.select(*self.scope, id_column.alias("entity_id"), name_column.alias("name"), F.inline(listed))
+
 
 CaseSource = str | Case
 
@@ -117,6 +137,28 @@ def open_case(
     return Case(spark, table)
 
 
+def open_raw_case(spark: SparkSession, source: CaseSource, quarantine_dir: str | None = None) -> Case:
+    """Open the case whose text a folder keeps in `large_case_lines.parquet`, or else as `open_case` does.
+
+    That table has a `file_name`, a `line_text` and a rising `row_no` for every line, the header first. Bad lines
+    are left out, and go to `quarantine_dir` if there is one. A missing or refused file has no rows, which is logged.
+    """
+    path = f"{source}/large_case_lines.parquet"
+    if isinstance(source, Case) or not exists(spark, path):
+        return open_case(spark, source, quarantine_dir=quarantine_dir)
+
+    def table(layout: Layout) -> DataFrame:
+        lines = spark.read.parquet(literal(path)).where(F.col("file_name") == layout.file_name)
+        start, header = lines.select("row_no", "line_text").orderBy("row_no").first() or (1, "")
+        lines = lines.withColumns({"case_id": F.lit(""), "line_no": F.col("row_no") - start + 1})
+        rows, refused = _parse_file(lines, header, layout, quarantine_dir)
+        if not header or not refused.where("line_no = 1").isEmpty():
+            _log.warning("%s has no usable %s", path, layout.file_name)
+        return rows
+
+    return Case(spark, table)
+
+
 def clean_results(table: DataFrame, kind: Kind) -> DataFrame:
     """Result rows with finite measures, the unspaced scenario label as `hydro` and the entity's name as `name`."""
     names = {"hydro": without_spaces("hidro"), "name": without_spaces(kind.name_column)}
@@ -152,11 +194,17 @@ def _further_columns(table: DataFrame, layout: Layout) -> list[str]:
     return [_quoted(column) for column in table.columns if layout.by_header and column.lower() not in declared]
 
 
-def _further_cells(header: list[str], layout: Layout) -> list[str]:
-    """SQL for a dimension file's other cells, as text under their header; a blank or repeated one gives `_c<place>`."""
+def _further_cells(header: list[str], layout: Layout) -> list[Column]:
+    """A dimension file's other cells, as text under their header; a blank or repeated one gives `_c<place>`.
+
+    Each column's metadata keeps its place in the file and its header as written.
+    """
     declared, names = {field.name for field in layout.fields}, [cell.lower() for cell in header]
     return [
-        f"nullif(cells[{place}], '') AS {_quoted(cell if cell.strip() and names.count(name) == 1 else f'_c{place}')}"
+        F.expr(f"nullif(cells[{place}], '')").alias(
+            cell if cell.strip() and names.count(name) == 1 else f"_c{place}",
+            metadata={"column_no": place + 1, "header": cell},
+        )
         for place, (cell, name) in enumerate(zip(header, names))
         if name not in declared
     ]
@@ -179,20 +227,26 @@ def _stored_fields(layout: Layout) -> dict[str, Field]:
     return {_STORED_AS.get(field.name, field.name): field for field in ordering + _delivered_fields(layout)}
 
 
+def _parse_file(lines: DataFrame, header: str, layout: Layout, quarantine_dir: str | None) -> tuple[DataFrame, ...]:
+    """The table that one file's lines hold, and the refused lines other than blank ones."""
+    first_line = lines.sparkSession.sql("SELECT '' AS case_id, :text AS line_text FROM VALUES (0)", {"text": header})
+    parsed = parse_files(lines, layout, _delivered_fields(layout), first_line, keep_cells=layout.by_header)
+    refused = parsed.refused.where(f"reason <> '{BLANK_LINE}'").drop("case_id")
+    if quarantine_dir:
+        refused = replace_table(refused, quarantine_dir, layout.table)
+    if not layout.by_header:
+        return parsed.rows.drop("case_id").withColumnRenamed("line_no", "row_no"), refused
+    cells = first_line.select(split_cells("line_text", layout.separator)).first()[0]
+    return parsed.rows.select(*(field.name for field in layout.fields), *_further_cells(cells, layout)), refused
+
+
 def _read_csv(spark: SparkSession, folder: str, layout: Layout, encoding: str, quarantine_dir: str | None) -> DataFrame:
     path = f"{folder}/{layout.file_name}"
     lines, header = scan_file(spark, folder, layout.file_name, encoding)
     if header is None:
         raise InputError(f"{path} has no header")
-    first_line = spark.sql("SELECT '' AS case_id, :header AS line_text FROM VALUES (0)", {"header": header})
-    parsed = parse_files(lines, layout, _delivered_fields(layout), first_line, keep_cells=layout.by_header)
-    refused = parsed.refused.where(f"reason <> '{BLANK_LINE}'").drop("case_id")
-    if quarantine_dir:
-        refused = replace_table(refused, quarantine_dir, layout.table)
+    rows, refused = _parse_file(lines, header, layout, quarantine_dir)
     first = refused.orderBy("line_no").first()
     if first and (first.line_no == 1 or not quarantine_dir):
         raise InputError(f"{path}, line {first.line_no}: {first.reason}")
-    if not layout.by_header:
-        return parsed.rows.drop("case_id").withColumnRenamed("line_no", "row_no")
-    cells = first_line.select(split_cells("line_text", layout.separator)).first()[0]
-    return parsed.rows.selectExpr(*(field.name for field in layout.fields), *_further_cells(cells, layout))
+    return rows

@@ -5,13 +5,18 @@ import tempfile
 from concurrent.futures import ThreadPoolExecutor
 from functools import cache
 from typing import Any
+from urllib.parse import quote
 from uuid import uuid4
 
+from pyarrow import fs
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from gridloom.errors import GridloomError, OutputExistsError
 
+# Hadoop schemes that pyarrow knows under another name.
+_ARROW_SCHEMES = {"s3a": "s3", "s3n": "s3"}
+
 
 def _resolve(spark: SparkSession, path: str):
     location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
@@ -24,6 +29,14 @@ def full_uri(spark: SparkSession, path: str) -> str:
     return filesystem.makeQualified(location).toString()
 
 
+def open_filesystem(uri: str) -> tuple[fs.FileSystem, str]:
+    """The file system and path by which a task, which has no session, reaches a `full_uri`."""
+    scheme, _, location = uri.partition(":")
+    if scheme == "file":
+        return fs.LocalFileSystem(), location
+    return fs.FileSystem.from_uri(f"{_ARROW_SCHEMES.get(scheme, scheme)}:{quote(location, safe='/:@')}")
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether `path` is a file or folder."""
     filesystem, location = _resolve(spark, path)

@@ -83,11 +83,23 @@ def write_table(path: Path, layout: Layout, rows: list[dict]) -> None:
     pq.write_table(pa.Table.from_pylist(numbered, _arrow_schema(stored_schema(layout))), path, row_group_size=200)
 
 
+def _as_one_case(case_lines: list[dict]) -> pa.Table:
+    """The lines of all cases in one set of files, each under a good header. A file without lines is missing."""
+    headers = []
+    for layout in LAYOUTS:
+        cells = [field.label for field in layout.fields] + ["zona"] * layout.by_header
+        if any(line["file_name"] == layout.file_name for line in case_lines):
+            headers.append({"file_name": layout.file_name, "line_text": layout.separator.join(cells)})
+    lines = [{"row_no": 3 * place - 50, **line} for place, line in enumerate([*headers, *case_lines])]
+    return pa.Table.from_pylist(lines, _arrow_schema("row_no BIGINT, file_name STRING, line_text STRING"))
+
+
 def write_case(folder: Path, case_lines: list[dict] = (), **tables: list[dict]) -> str:
     """A folder with all Parquet tables of a case; those that are not given are empty."""
     for layout in LAYOUTS:
         write_table(folder / f"{layout.table}.parquet", layout, tables.get(layout.table, []))
     pq.write_table(pa.Table.from_pylist(list(case_lines), _arrow_schema(_LINES_SCHEMA)), folder / "case_lines.parquet")
+    pq.write_table(_as_one_case(case_lines), folder / "large_case_lines.parquet")
     return str(folder)
 
 

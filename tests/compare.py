@@ -7,8 +7,9 @@ import duckdb
 from pyspark.sql import DataFrame
 
 TABLES = (
-    "bus_results plant_results line_results bus_locations plant_info line_info plant_dim line_dim case_lines".split()
-)
+    "bus_results plant_results line_results bus_locations plant_info line_info plant_dim line_dim "
+    "case_lines large_case_lines"
+).split()
 
 _SPARK_TYPES = {
     "BIGINT": "bigint",
