@@ -6,6 +6,7 @@ document's clauses become a probability.
 """
 
 import re
+from bisect import bisect_left
 from collections.abc import Mapping
 from math import log
 
@@ -15,13 +16,18 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gridloom.llm.columns import annotate, let, named, restore, set_aside
+from gridloom.llm.disguises import plain_spelling
 from gridloom.llm.fitting import fit_logistic, sigmoid
 from gridloom.llm.sampling import labelled_texts
 from gridloom.llm.scratch import broadcast_model, stored, stored_measuring
 from gridloom.llm.toxicity_grammar import SEED_WORDS, TRIGGERS, clause_grammar
 
-_CLAUSE_END = re.compile(r"[.!?;\n。！？]+")
-_TOKEN = re.compile(r'(?P<word>[^\W_]+)|(?P<open_quote>[„«]|(?<!\w)["“](?=\w))|(?P<close_quote>["“”»])')
+_CLAUSE = re.compile(r"[^.!?;\n。！？]+")
+_OPEN_QUOTE, _CLOSE_QUOTE = r'[„«]|(?<!\w)["“](?=\w)', '["“”»]'
+_TOKEN = re.compile(
+    rf"(?P<comma>,\s*+)?(?P<word>[^\W_]+)|(?P<open_quote>{_OPEN_QUOTE})|(?P<close_quote>{_CLOSE_QUOTE})"
+)
+_QUOTATION = re.compile(rf'(?:{_OPEN_QUOTE})[^"„“”«»\n]*+{_CLOSE_QUOTE}(?!\w)')
 _STEM_LENGTHS = range(4, 9)
 # Before the evidence, one term in ten thousand is abusive, and such a term is a hundred times likelier in toxic text.
 _PRIOR_ODDS, _RATE_RATIO, _LEAST_STRENGTH = 1e-4, 100, 0.2
@@ -35,34 +41,47 @@ class ToxicityModel:
     def __init__(self, insults: Mapping[str, float] | None = None, coefficients: np.ndarray = _UNCALIBRATED):
         self.insults, self.coefficients = dict(insults or {}), coefficients
         self._grammar = clause_grammar()
-        self._stems = {term[:-1]: strength for term, strength in self.insults.items() if term.endswith("*")}
+        by_strength = sorted(self.insults, key=self.insults.get)
+        self._strengths = {plain_spelling(term): self.insults[term] for term in by_strength}
         self._seeds = {word: symbol for symbol, words in SEED_WORDS.items() for word in words.split()}
         self._triggers = ahocorasick.Automaton(ahocorasick.STORE_LENGTH)
-        for term in (*self.insults, *(word for word, symbol in self._seeds.items() if symbol in TRIGGERS)):
+        for term in (*self._strengths, *(word for word, symbol in self._seeds.items() if symbol in TRIGGERS)):
             self._triggers.add_word(term.removesuffix("*"))
         self._triggers.make_automaton()
 
     def _read(self, token: re.Match) -> tuple[str, float]:
         """A token's class and strength."""
-        word = token[0]
-        if token.lastgroup != "word" or word in self._seeds:
-            return self._seeds.get(word, token.lastgroup), 1.0
-        stems = (self._stems.get(word[:length], 0.0) for length in _STEM_LENGTHS if length < len(word))
-        strength = max([self.insults.get(word, 0.0), *stems])
+        word = token["word"]
+        symbol = self._seeds.get(word, token.lastgroup)
+        if symbol != "word":
+            return "addressee" if symbol == "person" and token["comma"] else symbol, 1.0
+        terms = [word, *(f"{word[:length]}*" for length in _STEM_LENGTHS if length < len(word))]
+        strength = max(self._strengths.get(term, 0.0) for term in terms)
         return ("insult", strength) if strength else ("word", 1.0)
 
     def _may_match(self, text: str) -> bool:
         return next(self._triggers.iter(text), None) is not None
 
+    def _weight(self, clause: str, begins_quoted: bool) -> float:
+        tokens = [("open_quote", 1.0)] * begins_quoted
+        tokens += map(self._read, _TOKEN.finditer(re.sub("n['’]t", " not", clause)))
+        arcs = self._grammar.transduce(symbol for symbol, _ in tokens)
+        return sum(arc[1] * strength for arc, (_, strength) in zip(arcs, tokens) if arc[0] == "attack")
+
     def matched_clauses(self, text: str) -> list[tuple[float, str]]:
-        """The weight and the lower-cased words of each clause in which the grammar finds an attack."""
-        text, matched = text.lower(), []
-        for clause in filter(self._may_match, _CLAUSE_END.split(text) if self._may_match(text) else ()):
-            tokens = [self._read(token) for token in _TOKEN.finditer(re.sub("n['’]t", " not", clause))]
-            arcs = self._grammar.transduce(symbol for symbol, _ in tokens)
-            weight = sum(arc[1] * strength for arc, (_, strength) in zip(arcs, tokens) if arc[0] == "attack")
-            if weight:
-                matched.append((weight, clause.strip()))
+        """The weight and the `plain_spelling` of each clause in which the grammar finds an attack.
+
+        A quotation may run over several clauses, if it is closed on the same line.
+        """
+        text, matched = plain_spelling(text), []
+        if not self._may_match(text):
+            return matched
+        quotation_edges = [edge for quotation in _QUOTATION.finditer(text) for edge in quotation.span()]
+        for clause in _CLAUSE.finditer(text):
+            if self._may_match(clause[0]):
+                weight = self._weight(clause[0], bisect_left(quotation_edges, clause.start()) % 2 == 1)
+                if weight:
+                    matched.append((weight, clause[0].strip()))
         return matched
 
     def evidence(self, texts: list[bytes]) -> tuple[np.ndarray, list[int], list[str | None]]:

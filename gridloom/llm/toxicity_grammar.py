@@ -18,6 +18,7 @@ SEED_WORDS = {
     "intent": "will ll shall gonna going should deserve deserves werde werden vais allons voy vamos",
     "violence": "kill murder hurt stab shoot strangle töten umbringen tuer frapper matar",
     "person": "you your u he she him her they them du ihr tu tú eres",
+    "speaker": "i we ich wir je nous yo",
     "victim": "dich euch te vous",
     "oneself": "yourself yourselves",
     "negator": "not no never nobody neither nor nicht kein keine nie niemals ne pas jamais nunca",
@@ -25,7 +26,9 @@ SEED_WORDS = {
     "contrast": "but however yet aber sondern mais pero sino",
 }
 TRIGGERS = ("insult", "violence")
-ALPHABET = (*SEED_WORDS, "word", "open_quote", "close_quote", "threat", "attack")
+# An addressee is a person straight after a comma, as in "no, you idiot".
+ALPHABET = (*SEED_WORDS, "word", "addressee", "open_quote", "close_quote", "threat", "attack")
+_PEOPLE = ("person", "addressee", "victim")
 
 # How many words a cue still applies to.
 _INTENT_REACH, _SUBJECT_REACH, _OBJECT_REACH, _NEGATION_REACH = 4, 5, 2, 4
@@ -54,28 +57,32 @@ def _target(cue: tuple[str | None, int], symbol: str) -> Arc:
     latest, left = cue
     if (latest, symbol) in {("threat", "person"), ("victim", "threat"), ("threat", "oneself"), ("violence", "oneself")}:
         return (None, 0), "attack", 3.0
-    if symbol in ("person", "victim"):
+    if symbol in _PEOPLE:
         return (symbol, _SUBJECT_REACH), symbol, 1.0
     if symbol in ("threat", "violence"):
         return (symbol, _OBJECT_REACH), symbol, 1.0
-    aimed = symbol == "attack" and latest in ("person", "victim")
+    aimed = symbol == "attack" and latest in _PEOPLE
     return (latest, left - 1) if left > 1 else (None, 0), symbol, 2.0 if aimed else 1.0
 
 
 def _negation(denied: int, symbol: str) -> Arc:
-    """An attack shortly after a negation hardly counts, unless a contrast came between."""
+    """An attack shortly after a negation hardly counts, unless a contrast or an addressee came between."""
+    if symbol in ("contrast", "addressee"):
+        return 0, symbol, 1.0
     weight = 0.15 if symbol == "attack" and denied else 1.0
-    return 0 if symbol == "contrast" else _countdown(denied, symbol == "negator", _NEGATION_REACH), symbol, weight
+    return _countdown(denied, symbol == "negator", _NEGATION_REACH), symbol, weight
 
 
 def _reported_speech(voice: str, symbol: str) -> Arc:
-    """An attack inside quotation marks, or after a verb of saying, is somebody else's."""
+    """An attack inside quotation marks, or after a verb of saying, is somebody else's; "I said" is no excuse."""
     if symbol == "open_quote":
         voice = "quoted"
     elif symbol == "close_quote" or (symbol, voice) == ("contrast", "reported"):
         voice = "own"
     elif (symbol, voice) == ("reporting", "own"):
         voice = "reported"
+    elif voice in ("own", "first person"):
+        voice = "first person" if symbol == "speaker" else "own"
     return voice, symbol, 0.3 if symbol == "attack" and voice != "own" else 1.0
 
 

@@ -4,6 +4,7 @@ from itertools import product
 
 import pytest
 
+from gridloom.llm.disguises import plain_spelling
 from gridloom.llm.toxicity import ToxicityModel, fit_toxicity_model, score_toxicity
 from gridloom.llm.transducers import Transducer
 from tests.llm.corpus import LONG_TEXT, by_id, frame, prose
@@ -24,6 +25,13 @@ CLAUSES = {
     "I will never hurt you": 0.45,
     "This will kill the process": 0,
     "An idiotic scumble": 0,
+    "No, you idiot": 2,
+    "I do not care, you idiot": 2,
+    "I said you are an idiot": 2,
+    "She said, you are an idiot": 0.6,
+    'He wrote "Go away. You are an idiot. You moron." You loser': 0.6 + 0.6 + 2,
+    '"Never closed. You idiot': 2,
+    '"Never closed. You idiot. "Nor is this': 2,
 }
 
 
@@ -42,6 +50,16 @@ def test_clauses_weigh_by_target_negation_and_voice():
     assert weights == pytest.approx(CLAUSES)
 
 
+@pytest.mark.parametrize("word", ["1d10t", "id\u200biot", "ｉｄｉｏｔ", "IDIOOOOT", "idi\u043et", "cre\u0301tin"])
+def test_a_disguised_insult_weighs_the_same(word):
+    assert [weight for weight, _ in ToxicityModel().matched_clauses(f"You are an {word}")] == [2]
+
+
+@pytest.mark.parametrize("text", ["in 1000 of 3457 books", "хорошо", "10" * 500_000], ids=range(3))
+def test_numbers_and_other_scripts_are_no_disguise(text):
+    assert plain_spelling(text) == text
+
+
 def test_built_in_model_reads_to_the_end_of_a_text(spark):
     texts = ["You are not an idiot.", "Someone said you are an idiot.", LONG_TEXT, f"{LONG_TEXT}. I will kill you!"]
     scored = by_id(score_toxicity(frame(spark, texts), ToxicityModel()))
