@@ -43,7 +43,7 @@ _BLOCKS = _table(
         Mark.HEADER: "header",
         Mark.FORM: "form",
         Mark.FURNITURE: "nav aside footer menu dialog search",
-        Mark.INVISIBLE: "template svg select button canvas video audio object",
+        Mark.INVISIBLE: "template svg select datalist label button canvas video audio object",
     }
 )
 # Words of class, id and role attributes, by the mark they give.
@@ -66,7 +66,8 @@ _ENDS_OPEN["tr"] = {"td", "th", "tr"}
 _ATTRIBUTES = r"""(?:[^>=]++|=\s*+(?:"[^"]*+"|'[^']*+')?+)*+"""
 _MARKUP = re.compile(
     r"<(?:!--.*?(?:-->|\Z)"
-    rf"|(script|style|title|textarea|noscript|iframe)(?![^\s/>]){_ATTRIBUTES}(?:(?<=/)>|.*?(?:</\1[^>]*+>?|\Z))"
+    rf"|(script|style|title|textarea|noscript|iframe)(?![^\s/>]){_ATTRIBUTES}"
+    r"(?:(?<=/)>|.*?(?:</\1(?![^\s/>])[^>]*+>?|\Z))"
     rf"|(/?)([a-z][^\s/>]*+)({_ATTRIBUTES})>?"
     r"|[!?/][^>]*+>?)",
     re.DOTALL | re.IGNORECASE | re.ASCII,
@@ -74,6 +75,7 @@ _MARKUP = re.compile(
 _ATTRIBUTE = re.compile(r"""([^\s=]++)(?:\s*+=\s*+("[^"]*+"|'[^']*+'|\S*+))?""")
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 _NAME_OF_SOMETHING_ELSE = re.compile(r"(?<![\w-])(?:category|tag|topic|has|with|no)[-_]\S++")
+_LAYOUT_NAME = re.compile(r"sidebar[-_]|[-_]sidebar")
 _NOT_DISPLAYED = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 _OVERLONG_NUMBER = re.compile(r"&#0*+([0-9]{0,8})[0-9]*+(?<=[0-9]{9})")
 _INVISIBLE, _LOOSE_TEXT = int(Mark.INVISIBLE), int(Mark.LOOSE_TEXT)
@@ -118,6 +120,7 @@ class Forest:
         self.roots.append(len(self.parents))
         self._open, self._n_open = [("", self._add(len(self.parents), 0))], {}
         self._pieces, self._linked, self._in_link, self._hidden = [], 0, False, 0
+        self._maybe_layouts: set[int] = set()
         parts = _MARKUP.split(page)
         self._collect(parts[0])
         for closing, tag, attributes, text in zip(parts[2::5], parts[3::5], parts[4::5], parts[5::5]):
@@ -161,8 +164,21 @@ class Forest:
         self.ends[node] = len(self.parents)
         self._n_open[tag] = self._n_open.get(tag, 1) - 1
         self._hidden -= bool(self.marks[node] & _INVISIBLE)
+        if node in self._maybe_layouts and self._has_columns(node):
+            self.marks[node] &= ~int(Mark.FURNITURE_WORD)
         return tag
 
+    def _has_columns(self, node: int) -> bool:
+        """Whether a node holds an article beside furniture, so that a name like `sidebar-right` tells its layout."""
+        child, has_article, has_furniture = node + 1, False, False
+        while child < self.ends[node]:
+            if self.marks[child] & (Mark.FURNITURE | Mark.FURNITURE_WORD):
+                has_furniture = True
+            elif self.marks[child] & (Mark.ARTICLE | Mark.MAIN):
+                has_article = True
+            child = self.ends[child]
+        return has_article and has_furniture
+
     def _start_tag(self, tag: str, attributes: str) -> None:
         if tag == "a":
             self._in_link = "href" in attributes.lower()
@@ -181,6 +197,8 @@ class Forest:
             self._open.append((tag, self._add(self._open[-1][1], marks)))
             self._n_open[tag] = self._n_open.get(tag, 0) + 1
             self._hidden += bool(marks & _INVISIBLE)
+            if marks & _SET_APART and _LAYOUT_NAME.search(attributes):
+                self._maybe_layouts.add(self._open[-1][1])
             if attributes.endswith("/") and marks & _INVISIBLE:
                 self._close()
 

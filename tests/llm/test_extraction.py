@@ -47,6 +47,13 @@ def test_article_is_found_in_a_hand_written_layout(layout):
     assert main_blocks([page], starter_extractor()) == [["Dams & rivers", FIRST, "Short.", SECOND]]
 
 
+@pytest.mark.parametrize("name", ["layout sidebar-right", "main-and-sidebar"])
+def test_a_wrapper_named_after_its_sidebar_keeps_an_article_without_headline(name):
+    columns = f"<article><p>{FIRST}</p><p>{SECOND}</p></article><aside>{NOISE[:60]}</aside>"
+    page = f"<nav>{MENU}</nav><div class='{name}'>{columns}</div><footer>© 2020</footer>"
+    assert main_blocks([page], starter_extractor()) == [[FIRST, SECOND]]
+
+
 def test_unseen_generated_pages():
     pages, wanted = zip(*example_pages(300, seed=1))
     found = main_blocks(list(pages), starter_extractor())
@@ -61,11 +68,13 @@ def test_unseen_generated_pages():
         ("<p title='a > b' class=\"<\">1 < 2 &lt;b&gt; &#233;&#xE9; &amp;amp; &bogus;", ["1 < 2 <b> éé &amp; &bogus;"]),
         ("<div>before<p>in</p>after</div></div></p>out", ["before", "in", "after", "out"]),
         ("<p hidden>no</p><div style='display: none'><p>no</div><svg/><button>no</button>yes", ["yes"]),
+        ("<script>end = '</scripts>'; no()</script >yes", ["yes"]),
+        ("<label>Email <input></label><datalist><option>no<option>no</datalist>yes", ["yes"]),
         ("yes<script>never closed<p>no", ["yes"]),
         ("&#" + "9" * 5000 + ";&#" + "0" * 5000 + "65;", ["�A"]),
         ("<div>" * 50_000 + "deep" + "<a " * 50_000, ["deep"]),
     ],
-    ids=range(8),
+    ids=range(10),
 )
 def test_markup_is_read_as_a_browser_would(html, blocks):
     assert texts(html) == blocks
