@@ -18,6 +18,8 @@ _SPARK_TYPES = {
     "VARCHAR": "string",
     "BOOLEAN": "boolean",
     "INTEGER[]": "array<int>",
+    "BIGINT[]": "array<bigint>",
+    "VARCHAR[]": "array<string>",
     "DOUBLE[]": "array<double>",
 }
 
@@ -25,10 +27,8 @@ _SPARK_TYPES = {
 def connect(folder) -> duckdb.DuckDBPyConnection:
     """An in-memory DuckDB connection with a view for each table in the folder."""
     connection = duckdb.connect()
-    for table in TABLES:
-        path = Path(folder) / f"{table}.parquet"
-        if path.exists():
-            connection.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).create_view(table)
+    for path in Path(folder).glob("*.parquet"):
+        connection.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).create_view(path.stem)
     return connection
 
 
