@@ -97,7 +97,13 @@ def with_fields(rows: DataFrame, record: Column) -> DataFrame:
     return extended.drop(*extended.schema[name].dataType.names).select("*", f"{name}.*").drop(name)
 
 
-def annotate(rows: DataFrame, text_column: str, fields: str, describe: Callable[[list[bytes]], dict]) -> DataFrame:
+def annotate(
+    rows: DataFrame,
+    text_column: str,
+    fields: str,
+    describe: Callable[[list[bytes]], dict],
+    chunk_bytes: int = CHUNK_BYTES,
+) -> DataFrame:
     """Append the columns declared in `fields`, which `describe` computes for a chunk of UTF-8 texts at a time.
 
     Only the text goes to Python, in Arrow batches, and nothing is shuffled.
@@ -107,7 +113,7 @@ def annotate(rows: DataFrame, text_column: str, fields: str, describe: Callable[
 
     def described(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for batch in batches:
-            for _, texts in text_chunks(batch):
+            for _, texts in text_chunks(batch, chunk_bytes):
                 values = describe(texts)
                 arrays = [pa.array(values[field.name], field.type) for field in arrow_fields]
                 yield pa.StructArray.from_arrays(arrays, fields=arrow_fields)
@@ -117,9 +123,9 @@ def annotate(rows: DataFrame, text_column: str, fields: str, describe: Callable[
     return with_fields(rows, function(text_of(text_column)))
 
 
-def text_chunks(texts: pa.Array) -> Iterator[tuple[slice, list[bytes]]]:
+def text_chunks(texts: pa.Array, chunk_bytes: int = CHUNK_BYTES) -> Iterator[tuple[slice, list[bytes]]]:
     """The values of a string or binary array without nulls, in chunks, each with the rows that it came from."""
     texts = texts.view(pa.large_binary() if texts.type in (pa.large_string(), pa.large_binary()) else pa.binary())
     sizes = np.asarray(pc.binary_length(texts))
-    for rows in slices(sizes, CHUNK_BYTES, CHUNK_ROWS):
+    for rows in slices(sizes, chunk_bytes, CHUNK_ROWS * chunk_bytes // CHUNK_BYTES):
         yield rows, texts[rows].to_pylist()
