@@ -3,6 +3,8 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from gridloom.llm.alignment import align_tokens, count_links, score_links
+from gridloom.llm.chat import PART_BYTES, format_chats, read_chats
 from gridloom.llm.decontamination import find_contamination
 from gridloom.llm.extraction import extract_main_text
 from gridloom.llm.language_id import fit_language_model, identify_languages
@@ -14,10 +16,13 @@ from gridloom.llm.pii_candidates import KINDS
 from gridloom.llm.quality_classifier import fit_quality_model, score_quality
 from gridloom.llm.quality_rules import apply_quality_rules
 from gridloom.llm.repeats import remove_repeats
+from gridloom.llm.scratch import stored
+from gridloom.llm.search import search
 from gridloom.llm.tokenization import tokenize, tokenizer_path
 from gridloom.llm.toxicity import ToxicityModel, fit_toxicity_model, score_toxicity
 
 TOKENIZER = "word_bpe_49k.json"
+ALIGNED_TOKENIZERS = ("byte_bpe_50k.json", "piece_bpe_32k.model")
 END_OF_DOCUMENT = 1
 SEQUENCE_LENGTH = 2048
 
@@ -135,3 +140,37 @@ def remove_repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
 def group_near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's group of near copies: those linked by 85% of their three-word shingles."""
     return find_near_duplicates(read_table(spark, folder, "documents"), MinHash(width=3, threshold=0.85))
+
+
+def align_tokenizers(spark: SparkSession, folder: str) -> DataFrame:
+    """How two tokenizers divide every document, with a digest of its groups and how usual its links are."""
+    documents = read_table(spark, folder, "documents", "doc_id", "text")
+    aligned = align_tokens(documents, *map(tokenizer_path, ALIGNED_TOKENIZERS), as_text=True)
+    digest = F.when(F.col("n_groups") > 0, F.sha2("groups", 256)).otherwise("").alias("groups_sha256")
+    aligned = stored(aligned.select("doc_id", "n_a", "n_b", "n_groups", digest, "links"))
+    scored = score_links(aligned, count_links(aligned))
+    return scored.select("doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256")
+
+
+def search_for_benchmark_items(spark: SparkSession, folder: str) -> DataFrame:
+    """The twenty documents that match each benchmark item best."""
+    return search(read_table(spark, folder, "documents"), read_table(spark, folder, "benchmark"), top=20)
+
+
+def summarise_chats(conversations: DataFrame, part_bytes: int = PART_BYTES) -> DataFrame:
+    """Format every conversation, and digest the turns and the masked text that can be read back from the result.
+
+    A digest cannot be computed in pieces, so here, and only here, the parts of a very long conversation meet.
+    """
+    read = read_chats(format_chats(conversations, part_bytes=part_bytes)).selectExpr(
+        *("conv_id", "part", "bigint(size(turns)) AS n_turns", "bigint(length(formatted)) AS formatted_chars"),
+        r"array_join(transform(turns, turn -> concat(turn.role, '\n', turn.text, '\n')), '') AS said",
+        "array_join(loss_texts, '') AS masked",
+    )
+    in_order = "array_join(sort_array(collect_list(struct(part, {0}))).{0}, '') AS {0}".format
+    totals = "sum(n_turns) AS n_turns", "sum(formatted_chars) AS formatted_chars", in_order("said"), in_order("masked")
+    rejoined = read.where("part IS NOT NULL").groupBy("conv_id").agg(*map(F.expr, totals))
+    return rejoined.unionByName(read.where("part IS NULL").drop("part")).selectExpr(
+        *("conv_id", "n_turns", "sha2(said, 256) AS turns_sha256"),
+        *("bigint(length(masked)) AS loss_chars", "sha2(masked, 256) AS loss_sha256", "formatted_chars"),
+    )

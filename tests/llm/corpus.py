@@ -8,6 +8,7 @@ import pyarrow.parquet as pq
 
 # Names that operators give to their results or use inside, in the way that a user's table might hold them too.
 CLASHING = "Score kept n_words record findings aside row_key key label pii start predicted contaminated a.b".split()
+CLASHING += "links term query rank".split()
 
 
 def prose(seed, n_words: int, syllables: str = "ka lo mi ren tu sa ver on di pel an or ist um be") -> str:

@@ -4,6 +4,7 @@ import pytest
 from pyspark import TaskContext
 
 from gridloom.llm import queries
+from gridloom.llm.alignment import align_tokens
 from gridloom.llm.decontamination import find_contamination
 from gridloom.llm.extraction import extract_main_text
 from gridloom.llm.language_id import fit_language_model, identify_languages
@@ -29,6 +30,7 @@ WITHOUT_TEXT = {
     queries.classify_toxicity: dict(predicted=0, n_clauses=0),
     queries.remove_repeated_passages: dict(n_bytes=0, n_removed=0, n_spans=0),
     queries.group_near_duplicates: dict(n_shingles=0, kept=True),
+    queries.align_tokenizers: dict(n_a=0, n_b=0, n_groups=0, n_links=0, n_best=0, count_sum=0, groups_sha256=""),
 }
 every_report = pytest.mark.parametrize("report", WITHOUT_TEXT, ids=lambda report: report.__name__)
 
@@ -43,6 +45,7 @@ OPERATORS = {
     "benchmark": (lambda rows: find_contamination(rows, rows, item_id_column="doc_id"), {"n_words", "contaminated"}),
     "toxicity": (lambda rows: score_toxicity(rows, ToxicityModel()), {"Score", "predicted"}),
     "repeats": (remove_repeats, set()),
+    "alignment": (lambda rows: align_tokens(rows, *map(tokenizer_path, queries.ALIGNED_TOKENIZERS)), {"links"}),
 }
 
 
