@@ -12,6 +12,7 @@ from gridloom.operators.ordering import with_median, with_previous, with_running
 from gridloom.operators.versions import current_results, current_series, first_rows, has_hot_entity, latest
 from gridloom.sources.case import Case, CaseSource, open_case
 from gridloom.sources.layouts import BUS, BUS_RESULTS
+from gridloom.sources.lines import LineSource
 from gridloom.sources.loaders import load_files
 from gridloom.storage import materialize
 
@@ -164,7 +165,7 @@ def coincident_peak_demand(spark: SparkSession, source: CaseSource) -> DataFrame
     )
 
 
-def compare_case_prices(spark: SparkSession, source: str | DataFrame) -> DataFrame:
+def compare_case_prices(spark: SparkSession, source: LineSource) -> DataFrame:
     """How each bus's mean price moves from one case to the next that has it. Buses are matched by name."""
     results = load_files(spark, source, [BUS_RESULTS])[BUS_RESULTS].rows
     key = ["case_id", "time", "barname", "hidro"]

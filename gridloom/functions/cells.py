@@ -1,22 +1,45 @@
 """CSV lines whose number of cells is not known in advance, which `from_csv` cannot tell or handle."""
 
+from collections import Counter
+from collections.abc import Sequence
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
-def _raw_cells(line: str, separator: str) -> str:
-    """Cells with their quotes still on. Most lines have no quote and are simply split."""
-    cell = f'{separator}((?:"[^"]*+")*+[^{separator}]*+)'
-    quoted = f"regexp_extract_all(concat('{separator}', {line}), '{cell}', 1)"
-    return f"""if(contains({line}, '"'), {quoted}, split({line}, '{separator}', -1))"""
+def _raw_cells(line: str, separator: str) -> tuple[str, str]:
+    """Cells with their quotes still on, for any line and for one without a quote, which is simply split."""
+    mark = separator if separator in ",;" else rf"\x{ord(separator):02x}"
+    cell = f'{mark}((?:"[^"]*+")*+[^{mark}]*+)'
+    return f"regexp_extract_all(concat(chr({ord(separator)}), {line}), r'{cell}', 1)", f"split({line}, r'{mark}', -1)"
 
 
 def cell_count(line: str, separator: str) -> Column:
     """How many cells a line has. Separators inside double quotes do not count; an empty line has one cell."""
-    return F.expr(f"size({_raw_cells(line, separator)})")
+    with_quotes, plain = _raw_cells(line, separator)
+    return F.expr(f"""size(if(contains({line}, '"'), {with_quotes}, {plain}))""")
 
 
 def split_cells(line: str, separator: str) -> Column:
     """The cells of a line as an array, with enclosing quotes removed and doubled quotes made single."""
+    with_quotes, plain = _raw_cells(line, separator)
     unquoted = """if(cell LIKE '"%"', replace(substring(cell, 2, length(cell) - 2), '""', '"'), cell)"""
-    return F.expr(f"transform({_raw_cells(line, separator)}, cell -> {unquoted})")
+    return F.expr(f"""if(contains({line}, '"'), transform({with_quotes}, cell -> {unquoted}), {plain})""")
+
+
+def column_names(header: Sequence[str], reserved: Sequence[str] = ()) -> list[str]:
+    """A name for each header cell that Spark can tell from the others: the cell itself, or else `_c<place>`."""
+    uses = Counter(name.lower() for name in (*header, *reserved))
+
+    def stand_in(place: int) -> str:
+        name = f"_c{place}"
+        while name in uses:
+            name += "_"
+        return name
+
+    return [cell if cell.strip() and uses[cell.lower()] == 1 else stand_in(place) for place, cell in enumerate(header)]
+
+
+def quoted(name: str) -> str:
+    """Any name as an SQL identifier."""
+    return "`" + name.replace("`", "``") + "`"

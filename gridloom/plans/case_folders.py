@@ -18,11 +18,12 @@ from gridloom.plans.documents import (
 )
 from gridloom.plans.relational import FACTS, fact_rows, main_measure
 from gridloom.session import concurrently
+from gridloom.sinks.commit import PreparedFiles
 from gridloom.sinks.files import write_files
 from gridloom.sinks.tables import BatchTable, replace_keys, replace_table
 from gridloom.sources.case import Case
 from gridloom.sources.layouts import KINDS, LINE_INFO, Kind, Layout
-from gridloom.sources.lines import case_ids, open_case_lines
+from gridloom.sources.lines import CaseLines, LineSource, open_case_lines
 from gridloom.sources.loaders import load_files
 from gridloom.sources.parsing import ParsedFiles
 from gridloom.storage import materialize, materialize_measuring, output_folder
@@ -47,7 +48,7 @@ def _many_cases(spark: SparkSession, loaded: dict[Layout, ParsedFiles], only: Da
 
 
 def convert_case_folders(
-    spark: SparkSession, source: str | DataFrame, output_dir: str | None = None, n_buckets: int | None = None
+    spark: SparkSession, source: LineSource, output_dir: str | None = None, n_buckets: int | None = None
 ) -> DataFrame:
     """Turn case folders of raw CSV files into the three fact tables, setting bad files and lines aside.
 
@@ -62,18 +63,18 @@ def convert_case_folders(
     tables = {FACTS[kind].name: fact_rows(cases, kind).drop("row_no") for kind in KINDS}
     tables["quarantine"] = stack(files.refused for files in loaded.values())
     tables["skipped"] = _readiness(lines, loaded).where("size(unusable_files) > 0")
-    ids = case_ids(lines)
+    ids = lines.cases
     n_buckets = n_buckets or min(ids.count() // CASES_PER_BUCKET + 1, MAX_BUCKETS)
     stored = concurrently(spark, lambda name: replace_keys(tables[name], ids, folder, name, n_buckets), tables)
     return stack(main_measure(table, kind, "case_id") for kind, table in zip(KINDS, stored))
 
 
-def _readiness(lines: DataFrame, loaded: dict[Layout, ParsedFiles]) -> DataFrame:
+def _readiness(lines: CaseLines, loaded: dict[Layout, ParsedFiles]) -> DataFrame:
     """Each case with `unusable_files`: the needed files that it lacks or whose header was refused."""
     accepted = (files.accepted_cases.withColumn("usable", F.lit(layout.file_name)) for layout, files in loaded.items())
     needed = F.lit([layout.file_name for layout in loaded])
     return (
-        stack([case_ids(lines), *accepted])
+        stack([lines.cases, *accepted])
         .groupBy("case_id")
         .agg(F.array_except(needed, F.collect_set("usable")).alias("unusable_files"))
     )
@@ -85,30 +86,31 @@ def _write_trees(cases: Case, ids: DataFrame, folder: str) -> DataFrame:
     sizes = stack([ids, axes.scenarios]).groupBy("case_id").agg(F.expr("count(scenario) AS n_scenarios"))
     files = stack([case_documents(cases, axes), manifests(sizes, _SCOPE), folder_tree(sizes, _SCOPE)])
     placed = files.selectExpr("* EXCEPT (path)", "path AS own_path", "concat('cases/', case_id, '/', path) AS path")
-    written = write_files(placed, folder).where("n_records IS NOT NULL")
-    return written.drop("path").withColumnRenamed("own_path", "path")
+    prepared = PreparedFiles(placed, folder, F.col("path").endswith(MANIFEST_PATH), hold_all=False)
+    prepared.commit()
+    return prepared.receipts.where("n_records IS NOT NULL").drop("path").withColumnRenamed("own_path", "path")
 
 
 def export_case_folders(
-    spark: SparkSession, source: str | DataFrame, output_dir: str | None = None, cases_per_wave: int = CASES_PER_WAVE
+    spark: SparkSession, source: LineSource, output_dir: str | None = None, cases_per_wave: int = CASES_PER_WAVE
 ) -> DataFrame:
     """Write a document tree under `cases/<case_id>` for each case folder, resuming where an earlier run stopped.
 
-    Cases are exported in a few waves. The files of each completed wave are recorded in `finished`, with
-    their gaps, and those cases are never touched again. Cases that lack a needed file are listed in `skipped`
-    and tried again by the next run; refused lines go to `quarantine`. Returns a row per file of every
-    finished case.
+    Cases are exported in a few waves. A tree gets its manifest once all documents of its wave are written. The
+    wave's files are then recorded in `finished`, with their gaps, and those cases are never read or touched
+    again. Cases that lack a needed file are listed in `skipped` and tried again by the next run; refused
+    lines go to `quarantine`. Returns a row per file of every finished case.
     """
     folder = output_folder(spark, output_dir)
     lines = open_case_lines(spark, source, [layout.file_name for layout in DOCUMENT_INPUTS])
-    key = f"case_id {dict(lines.dtypes)['case_id']}"
+    key = f"case_id {dict(lines.cases.dtypes)['case_id']}"
     receipt = "path STRING, n_records BIGINT, n_values BIGINT, max_value DOUBLE, n_gaps INT"
     finished = BatchTable(spark, f"{folder}/finished", f"{key}, {receipt}")
     refusal = f"{key}, {_QUARANTINE_COLUMNS}"
     quarantine = BatchTable(spark, f"{folder}/quarantine", refusal, lambda rows: rows.distinct())
 
     done = finished.read().where(f"path = '{MANIFEST_PATH}'").select("case_id")
-    pending = skew_safe_join(lines, done, _SCOPE, "left_anti")
+    pending = lines.without(done)
     loaded = load_files(spark, pending, DOCUMENT_INPUTS)
     quarantine.add(stack(files.refused for files in loaded.values()))
     readiness, n_ready = materialize_measuring(_readiness(pending, loaded), "count_if(size(unusable_files) = 0)")
@@ -139,7 +141,7 @@ def _planned_folders(cases: Case, ids: DataFrame) -> DataFrame:
     return stack([*map(of_kind, KINDS), fixed])
 
 
-def create_output_folders(spark: SparkSession, source: str | DataFrame, output_dir: str | None = None) -> DataFrame:
+def create_output_folders(spark: SparkSession, source: LineSource, output_dir: str | None = None) -> DataFrame:
     """Create the folders of every tree that `export_case_folders` would write, also those that will stay empty.
 
     Cases that it would skip get none, and folders that exist keep their files. Returns a row per folder with the

@@ -99,13 +99,19 @@ def _extract(case: Case, conditions: dict[Kind, Column]) -> DataFrame:
 
 
 def extract_scenario(spark: SparkSession, source: CaseSource, scenario: str = "Sim 2") -> DataFrame:
-    """Pull one scenario's bus, plant and line results out of a case. Spaces in the label do not matter."""
+    """Pull one scenario's bus, plant and line results out of a case. Spaces in the label do not matter.
+
+    In a case that `import_case` stored, only the row groups that hold the scenario are read.
+    """
     in_scenario = F.col("hydro") == scenario.replace(" ", "")
     return _extract(open_case(spark, source), dict.fromkeys(KINDS, in_scenario)).drop("hydro")
 
 
 def extract_bus(spark: SparkSession, source: CaseSource, bus: int | None = None) -> DataFrame:
-    """Pull out the results of one bus, its plants and its lines; by default the bus with the lowest positive id."""
+    """Pull out the results of one bus, its plants and its lines; by default the bus with the lowest positive id.
+
+    In a case that `import_case` stored, only the row groups that mention the bus are read.
+    """
     case = open_case(spark, source)
     if bus is None:
         bus = case.table(BUS_RESULTS).where("id > 0").selectExpr("min(id)").first()[0]

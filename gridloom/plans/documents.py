@@ -6,9 +6,11 @@
     Scenarios/<n>/Lines/line_<id>.json
 
 By default block n of a document is the n-th row of its series. Series with gaps are written with nulls
-and listed under `reports/`; with `strict`, they fail the job before any document is written. Documents
-are replaced one by one and never left half written, so a stopped export is simply run again. Documents that
-an earlier export wrote and this one does not are moved to `superseded/`.
+and listed under `reports/`; with `strict`, they fail the job before any document appears.
+
+An export is committed as a whole. No earlier document is replaced until all new ones are written, and the manifest
+comes last, so a failed export leaves the earlier tree as it was and is simply run again. Documents that an earlier
+export wrote and this one does not are then moved to `superseded/`.
 """
 
 import logging
@@ -31,11 +33,12 @@ from gridloom.operators.series import (
     with_document,
 )
 from gridloom.session import concurrently
+from gridloom.sinks.commit import PreparedFiles
 from gridloom.sinks.files import supersede, write_files
 from gridloom.sinks.tables import replace_table
 from gridloom.sources.case import Case, CaseSource, open_case
 from gridloom.sources.layouts import BUS, KINDS, LINE, PLANT, Kind
-from gridloom.storage import materialize, output_folder
+from gridloom.storage import exists, output_folder
 
 MANIFEST_PATH = "Scenarios/hydrologies.json"
 TOPOLOGY_FOLDERS = ("Topology/Electric", "Topology/Hydric")
@@ -73,10 +76,17 @@ def frame_of_tree(spark: SparkSession, n_scenarios: int) -> DataFrame:
     return stack([manifest(spark, n_scenarios), folder_tree(spark.sql(f"SELECT {n_scenarios} AS n_scenarios"))])
 
 
-def supersede_series(written: DataFrame, folder: str, kinds: Sequence[Kind]) -> None:
-    """Move aside the scenarios, entities and parts of these kinds that only an earlier export wrote."""
+def prepare_tree(files: DataFrame, folder: str, may_abort: bool = False) -> PreparedFiles:
+    """Write a tree's files. The manifest waits for the commit, and so do the others if there is a tree already."""
+    has_tree = exists(files.sparkSession, f"{folder}/Scenarios")
+    return PreparedFiles(files, folder, F.col("path") == MANIFEST_PATH, hold_all=may_abort or has_tree)
+
+
+def commit_tree(prepared: PreparedFiles, folder: str, kinds: Sequence[Kind]) -> None:
+    """Commit, then move aside the scenarios, entities and parts of these kinds that only an earlier export wrote."""
+    prepared.commit()
     covered = F.expr("split_part(path, '/', 3)").isin([kind.folder for kind in kinds])
-    supersede(written, folder, covered, depths=(2, 4, 5))
+    supersede(prepared.receipts, folder, covered, depths=(2, 4, 5))
 
 
 def case_documents(case: Case, axes: Axes, alignment: Alignment = Alignment.POSITION) -> DataFrame:
@@ -97,20 +107,19 @@ def case_documents(case: Case, axes: Axes, alignment: Alignment = Alignment.POSI
 
 
 def _write_documents(documents: DataFrame, kinds: Sequence[Kind], folder: str, report: str, strict: bool) -> DataFrame:
-    if strict:
-        documents = materialize(documents)
-        if _report_gaps(documents, folder, report):
-            raise IncompleteSeriesError(f"some series do not cover the horizon; see {folder}/reports/{report}")
-    written = write_files(documents, folder)
-    steps = partial(supersede_series, written, folder, kinds), partial(_report_gaps, written, folder, report)
-    _, has_gaps = concurrently(documents.sparkSession, lambda step: step(), steps)
-    if has_gaps:
-        _log.warning("some series do not cover the horizon; see %s/reports/%s", folder, report)
-    return written
-
-
-def _report_gaps(documents: DataFrame, folder: str, report: str) -> bool:
-    short = documents.where("n_gaps > 0").select("path", "n_gaps")
+    prepared = prepare_tree(documents, folder, may_abort=strict)
+    commit, has_gaps = partial(commit_tree, prepared, folder, kinds), partial(_report_gaps, prepared, folder, report)
+    complaint = f"some series do not cover the horizon; see {folder}/reports/{report}"
+    if strict and has_gaps():
+        prepared.abort()
+        raise IncompleteSeriesError(complaint)
+    if any(concurrently(documents.sparkSession, lambda step: step(), [commit] if strict else [commit, has_gaps])):
+        _log.warning(complaint)
+    return prepared.receipts
+
+
+def _report_gaps(prepared: PreparedFiles, folder: str, report: str) -> bool:
+    short = prepared.receipts.where("n_gaps > 0").select("path", "n_gaps")
     return not replace_table(short, f"{folder}/reports", report).isEmpty()
 
 

@@ -1,30 +1,97 @@
-"""Parsing a case's CSV files once, so that later jobs read only the columns and row groups that they need."""
+"""Parsing a case's CSV files once, so that later jobs read only the columns and row groups that they need.
 
-from pyspark.sql import DataFrame, SparkSession
+A task reads its byte range, parses it, sorts it and writes it: no row is shuffled or stored on the way. The sort
+clusters the results by scenario and bus. Together with the stored, unspaced scenario label and with dictionaries or
+Bloom filters on the bus columns, that lets a filter on either pass over most row groups.
+
+Tables are written to a staging folder and renamed into place once all files are accepted. Each carries a mark with
+the version of its file, by which a rerun knows the work that a stopped or refused run has already done.
+"""
+
+from uuid import uuid4
+
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import functions as F
 
 from gridloom.errors import OutputExistsError
+from gridloom.functions.text import without_spaces
 from gridloom.operators.joins import stack
 from gridloom.session import concurrently
-from gridloom.sinks.tables import replace_table
-from gridloom.sources.case import CaseSource, open_case, to_stored
-from gridloom.sources.layouts import LAYOUTS, Layout
-from gridloom.storage import find, output_folder, release
+from gridloom.sources.case import UNSPACED_LABEL, Case, CaseSource, open_case, to_stored
+from gridloom.sources.case_files import REFUSAL
+from gridloom.sources.layouts import KINDS, LAYOUTS, Layout
+from gridloom.sources.parsing import parsing_settings
+from gridloom.storage import StagingFolder, exists, find, literal, mark, move, output_folder
+
+ROW_GROUP_BYTES = 16 << 20
+
+# Generously many bytes of a row group for each different bus or entity in it, which sizes the Bloom filters.
+_BYTES_PER_ID = 64
+_VERDICT = "_refused"
+_ID_COLUMNS = {kind.results: (*kind.links, "id") for kind in KINDS}
+
+
+def _clustered_writer(rows: DataFrame, layout: Layout, row_group_bytes: int) -> DataFrameWriter:
+    """Writes accepted and refused rows to a folder each, and results in the order that extracts ask for them."""
+    ids = _ID_COLUMNS.get(layout, ())
+    if ids:
+        labelled = rows.withColumn(UNSPACED_LABEL, without_spaces("hidro"))
+        rows = labelled.sortWithinPartitions(_VERDICT, UNSPACED_LABEL, *ids, "row_no")
+    filters = {f"parquet.bloom.filter.expected.ndv#{name}": max(row_group_bytes // _BYTES_PER_ID, 1) for name in ids}
+    return rows.write.partitionBy(_VERDICT).options(**filters).option("parquet.block.size", row_group_bytes)
 
 
-def import_case(spark: SparkSession, source: CaseSource, output_dir: str | None = None) -> DataFrame:
+class _TableImport:
+    """The way of one table from its file, or from a Parquet table of the source, into the output folder."""
+
+    def __init__(self, case: Case, layout: Layout, folder: str):
+        self._case, self._layout, self._folder, self._file = case, layout, folder, case.file(layout)
+        self._mark = f"_imported-{self._file.version if self._file else uuid4().hex}"
+        self.target = f"{folder}/{layout.table}.parquet"
+        self.is_done = exists(case.spark, self.target)
+        if self.is_done and not exists(case.spark, f"{self.target}/{self._mark}"):
+            raise OutputExistsError(f"{self.target} exists, and was not imported from the same file")
+
+    def stage(self, staging: StagingFolder, row_group_bytes: int) -> str:
+        """The folder with the accepted rows, once the refused ones are dealt with."""
+        spark, table = self._case.spark, self._layout.table
+        earlier = find(spark, self._folder, f"{staging.pattern}/{table}/{_VERDICT}=false/{self._mark}")
+        staged = earlier[0].rsplit("/", 2)[0] if earlier else self._write(f"{staging.path}/{table}", row_group_bytes)
+        if self._file:
+            refused = f"{staged}/{_VERDICT}=true"
+            if exists(spark, refused):
+                self._file.settle_refusals(spark.read.parquet(literal(refused)))
+        return f"{staged}/{_VERDICT}=false"
+
+    def _write(self, path: str, row_group_bytes: int) -> str:
+        spark, accepted = self._case.spark, f"{path}/{_VERDICT}=false"
+        rows = to_stored(self._file.judged() if self._file else self._case.table(self._layout))
+        judged = rows.withColumn(_VERDICT, F.isnotnull(REFUSAL) if self._file else F.lit(False))
+        with parsing_settings(spark):
+            _clustered_writer(judged, self._layout, row_group_bytes).parquet(path)
+        if not exists(spark, accepted):
+            rows.limit(0).write.parquet(accepted)
+        mark(spark, f"{accepted}/{self._mark}")
+        return path
+
+
+def import_case(
+    spark: SparkSession, source: CaseSource, output_dir: str | None = None, row_group_bytes: int = ROW_GROUP_BYTES
+) -> DataFrame:
     """Store a case's eight files as Parquet tables, typed but not cleaned, and return each table's row count.
 
-    The output folder is itself a case that every job can read. Nothing is written unless all files are accepted.
+    The output folder is itself a case that every job can read. No table appears unless all files are accepted. After
+    a stop, or after a refused file is mended, a rerun parses only what is left to do. A table that is there from
+    anywhere else is never replaced. Smaller row groups let extracts skip more, and slow full scans a little.
     """
     case, folder = open_case(spark, source), output_folder(spark, output_dir)
-    if find(spark, folder, "*.parquet"):
-        raise OutputExistsError(f"{folder} already has Parquet tables")
-    concurrently(spark, case.table, LAYOUTS)
-
-    def store(layout: Layout) -> DataFrame:
-        stored = replace_table(to_stored(case.table(layout)), folder, f"{layout.table}.parquet")
-        if case is not source:
-            release(case.table(layout))
-        return stored.selectExpr(f"'{layout.table}' AS table_name", "count(*) AS n_rows")
-
-    return stack(concurrently(spark, store, LAYOUTS))
+    tables = concurrently(spark, lambda layout: _TableImport(case, layout, folder), LAYOUTS)
+    pending, staging = [table for table in tables if not table.is_done], StagingFolder(spark, folder)
+    staged = concurrently(spark, lambda table: table.stage(staging, row_group_bytes), pending)
+    for table, path in zip(pending, staged):
+        move(spark, path, table.target)
+    staging.remove()
+    stored = (spark.read.schema("row_no BIGINT").parquet(literal(table.target)) for table in tables)
+    return stack(
+        rows.selectExpr(f"'{layout.table}' AS table_name", "count(*) AS n_rows") for layout, rows in zip(LAYOUTS, stored)
+    )

@@ -6,8 +6,8 @@
 
 Unlike the documents, these keep repeats, keep each row's own block number and are not cut at the horizon.
 An entity with very many rows is spread over several parts, written by different tasks. Existing output is
-refused unless `overwrite` is set; then parts are replaced in place, and whatever only the earlier export
-wrote is moved to `superseded/`.
+refused unless `overwrite` is set; then parts are replaced once all new ones are written, and whatever only
+the earlier export wrote is moved to `superseded/`. For very many entities, see `packed_lines`.
 """
 
 from collections.abc import Sequence
@@ -22,9 +22,8 @@ from gridloom.operators.entities import CONNECTED, PUBLISHED_PLANT_TYPE, entity_
 from gridloom.operators.joins import skew_safe_join, stack
 from gridloom.operators.series import document_path
 from gridloom.operators.versions import HOT_FACTOR, HOT_ROWS, earliest
-from gridloom.plans.documents import frame_of_tree, manifest, supersede_series
+from gridloom.plans.documents import commit_tree, frame_of_tree, manifest, prepare_tree
 from gridloom.session import concurrently
-from gridloom.sinks.files import write_files
 from gridloom.sources.case import Case, CaseSource, open_case
 from gridloom.sources.layouts import BUS, KINDS, LINE, PLANT, Kind
 from gridloom.storage import find, materialize_measuring, output_folder
@@ -44,7 +43,7 @@ _SUMMARY = {
 }
 
 
-def _exported_entities(case: Case, kind: Kind) -> DataFrame:
+def exported_entities(case: Case, kind: Kind) -> DataFrame:
     """The ids to export with their `n_rows`, and the attributes that all records of an id share."""
     variants = entity_index(case, kind).where("id IS NOT NULL").groupBy("id")
     n_rows, first_name = F.expr("sum(n_rows) AS n_rows"), F.expr("min_by(name, first_row_no) AS name")
@@ -57,18 +56,30 @@ def _exported_entities(case: Case, kind: Kind) -> DataFrame:
     return variants.agg(n_rows).join(earliest(reported_line_entries(case), ["id"], ["name", "bus_a", "bus_b"]), "id")
 
 
-def _record_columns(kind: Kind) -> list[str]:
+def record_columns(kind: Kind) -> list[str]:
+    """SQL for each key of a record, given a result row with its entity's attributes."""
     loaded = (f"{field.name} AS {field.label}" for field in kind.results.loaded_fields)
     return [*loaded, "name", *(f"{kind.value} AS {key}" for key in _VALUE_KEYS[kind])]
 
 
+def record_schema(kind: Kind) -> str:
+    """The keys of a record with their types."""
+    loaded = (f"{field.label} {field.type}" for field in kind.results.loaded_fields)
+    return ", ".join([*loaded, "name STRING", *(f"{key} DOUBLE" for key in _VALUE_KEYS[kind])])
+
+
+def scenario_results(case: Case, kind: Kind, scenarios: Scenarios, entities: DataFrame) -> DataFrame:
+    """The result rows that have a `scenario`, less the columns that the `exported_entities` will supply."""
+    results = case.cleaned(kind.results).drop(*(column for column in entities.columns if column != "id"))
+    return scenarios.number(results.selectExpr("*", "hidro AS hydro"))
+
+
 def _exported_rows(case: Case, kind: Kind, scenarios: Scenarios, rows_per_part: tuple[int, int]) -> DataFrame:
     """The rows to export, with their `scenario`, their entity's attributes and the `part` that they go to."""
-    entities, average_rows = materialize_measuring(_exported_entities(case, kind), "coalesce(avg(n_rows), 0)")
+    entities, average_rows = materialize_measuring(exported_entities(case, kind), "coalesce(avg(n_rows), 0)")
     fewest, most = rows_per_part
     n_parts = f"ceil(n_rows / {min(max(int(HOT_FACTOR * average_rows), fewest), most)})"
-    results = case.cleaned(kind.results).drop(*(column for column in entities.columns if column != "id"))
-    numbered = scenarios.number(results.selectExpr("*", "hidro AS hydro"))
+    numbered = scenario_results(case, kind, scenarios, entities)
     return skew_safe_join(numbered, entities, ["id"]).withColumn("part", F.expr(f"pmod(xxhash64(row_no), {n_parts})"))
 
 
@@ -78,7 +89,7 @@ def _part_files(rows: DataFrame, kind: Kind, summarised: bool) -> DataFrame:
     in_order = Window.partitionBy(*part).orderBy("row_no")
     whole = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     summary = {name: F.expr(within).over(whole) for name, (within, _) in _SUMMARY.items() if summarised}
-    record = json_text(f"struct({', '.join(_record_columns(kind))})")
+    record = json_text(f"struct({', '.join(record_columns(kind))})")
     return (
         rows.repartition(*part)
         .withColumn("value", F.col(kind.value))
@@ -103,9 +114,9 @@ def _export(
     exported = concurrently(spark, lambda kind: _exported_rows(case, kind, scenarios, rows_per_part), kinds)
     files = [_part_files(rows, kind, summarised=is_whole) for kind, rows in zip(kinds, exported)]
     frame = (frame_of_tree if is_whole else manifest)(spark, scenarios.count)
-    written = write_files(stack([*files, frame.select("path", "text")]), folder)
-    supersede_series(written, folder, kinds)
-    return exported, written
+    prepared = prepare_tree(stack([*files, frame.select("path", "text")]), folder)
+    commit_tree(prepared, folder, kinds)
+    return exported, prepared.receipts
 
 
 def export_json_lines(
@@ -117,7 +128,7 @@ def export_json_lines(
 ) -> list[DataFrame]:
     """Write the given kinds and the manifest; returns each kind's records with their `scenario`."""
     exported, _ = _export(case, kinds, output_dir, overwrite, rows_per_part)
-    return [rows.selectExpr("scenario", *map(str.lower, _record_columns(kind))) for kind, rows in zip(kinds, exported)]
+    return [rows.selectExpr("scenario", *map(str.lower, record_columns(kind))) for kind, rows in zip(kinds, exported)]
 
 
 def export_wide_bus_jsonl(

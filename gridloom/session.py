@@ -1,5 +1,6 @@
 """Session settings that suit the jobs, and a way to overlap independent actions."""
 
+import re
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import AbstractContextManager, contextmanager
@@ -49,6 +50,12 @@ def with_setting(spark: SparkSession, key: str, value: object) -> Iterator[None]
                 spark.conf.set(key, original)
 
 
+def byte_setting(spark: SparkSession, key: str) -> int:
+    """A size among the session's settings, such as `128m`, in bytes."""
+    number, unit = re.fullmatch(r"(-?\d+)\s*([kmgtp]?)b?", spark.conf.get(key).strip().lower()).groups()
+    return int(number) << 10 * " kmgtp".index(unit)
+
+
 def task_count(spark: SparkSession) -> int:
     """How many tasks to spread a step over when its work is far larger than its input."""
     return max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)

@@ -9,7 +9,7 @@ import zlib
 from collections import deque
 from collections.abc import Iterable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import suppress
+from contextlib import AbstractContextManager, suppress
 from functools import lru_cache, partial
 from itertools import chain, groupby, islice
 from operator import itemgetter
@@ -20,7 +20,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyarrow import fs
 from pyspark import TaskContext
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gridloom.session import task_count, with_setting
@@ -30,6 +30,16 @@ from gridloom.storage import claim, exists, full_uri, literal, materialize, mate
 _WRITES_IN_FLIGHT = 16
 
 
+def writes_in_flight_on(uri: str) -> int:
+    """How many files a task works on at once; only a remote store has a delay worth hiding."""
+    return 1 if uri.startswith("file:") else _WRITES_IN_FLIGHT
+
+
+def small_batches(spark: SparkSession) -> AbstractContextManager:
+    """Small batches keep little text in memory and let a task write while Spark prepares the next one."""
+    return with_setting(spark, "spark.sql.execution.arrow.maxBytesPerBatch", "2m")
+
+
 def write_files(pieces: DataFrame, root: str, writes_in_flight: int | None = None) -> DataFrame:
     """Write each row's `text` to its `path` below `root`, replacing a file that is already there.
 
@@ -38,9 +48,8 @@ def write_files(pieces: DataFrame, root: str, writes_in_flight: int | None = Non
     default only on remote stores. Returns a receipt for every path written: its first row, without the text.
     """
     uri = full_uri(pieces.sparkSession, root)
-    write = partial(_write_partition, uri, writes_in_flight or (1 if uri.startswith("file:") else _WRITES_IN_FLIGHT))
-    # Small batches keep little text in memory and let a task write while Spark prepares the next one.
-    with with_setting(pieces.sparkSession, "spark.sql.execution.arrow.maxBytesPerBatch", "2m"):
+    write = partial(write_partition, uri, writes_in_flight or writes_in_flight_on(uri))
+    with small_batches(pieces.sparkSession):
         return materialize(pieces.mapInArrow(write, pieces.drop("text").schema))
 
 
@@ -103,7 +112,8 @@ def _put(filesystem: fs.FileSystem, parent: str, name: str, attempt: int, conten
                 filesystem.delete_file(path)
 
 
-def _write_partition(uri: str, at_once: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def write_partition(uri: str, at_once: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """One task's share of `write_files`."""
     filesystem, folder = open_filesystem(uri)
     make_folder, attempt = lru_cache(maxsize=1024)(filesystem.create_dir), TaskContext.get().attemptNumber()
     receipts, in_flight = [], deque()

@@ -8,20 +8,22 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gridloom.errors import InputError
-from gridloom.functions.cells import split_cells
+from gridloom.functions.cells import quoted
 from gridloom.functions.numbers import finite, parse_decimal_comma
 from gridloom.functions.text import without_spaces
 from gridloom.operators.joins import stack
 from gridloom.session import concurrently
-from gridloom.sinks.tables import replace_table
+from gridloom.sources.case_files import REFUSAL, CaseFile, CsvOptions, Header, RowKey, accepted_rows, set_aside
 from gridloom.sources.layouts import KINDS, LAYOUTS, Field, Kind, Layout
-from gridloom.sources.lines import scan_file
-from gridloom.sources.parsing import BLANK_LINE, parse_files
+from gridloom.sources.parsing import store_judged
 from gridloom.storage import exists, literal, materialize
 
 # Columns that a Parquet table stores under another name.
 _STORED_AS = {"time": "time_block"}
 
+# Imported results also store their scenario label without spaces, so that a filter on it reaches the scan.
+UNSPACED_LABEL = "_unspaced_hidro"
+
 _log = logging.getLogger(__name__)
 
 
@@ -29,11 +31,19 @@ class Case:
     """The tables of a study, each opened when it is first needed.
 
     `scope` names the key columns that tell cases apart when the tables hold many of them. The series
-    operators add it to every grouping and join, so one job handles any number of cases.
+    operators add it to every grouping and join, so one job handles any number of cases. `file` gives the CSV
+    file behind a table, if it comes from one.
     """
 
-    def __init__(self, spark: SparkSession, open_table: Callable[[Layout], DataFrame], scope: Sequence[str] = ()):
+    def __init__(
+        self,
+        spark: SparkSession,
+        open_table: Callable[[Layout], DataFrame],
+        scope: Sequence[str] = (),
+        file: Callable[[Layout], CaseFile | None] = lambda layout: None,
+    ):
         self.spark = spark
+        self.file = file
         self.scope = tuple(scope)
         self._open_table = open_table
         self._tables: dict[Layout, DataFrame] = {}
@@ -46,6 +56,9 @@ class Case:
 
         All but the two dimensions have `row_no`, which is unique and rises in file order.
         """
+        return self._opened(layout).drop(UNSPACED_LABEL)
+
+    def _opened(self, layout: Layout) -> DataFrame:
         with self._opening[layout]:
             if layout not in self._tables:
                 self._tables[layout] = self._open_table(layout)
@@ -53,8 +66,9 @@ class Case:
 
     def cleaned(self, layout: Layout) -> DataFrame:
         """A table with names and labels unspaced, and every measure a finite number or null."""
-        table = self.table(layout)
-        return table.withColumns({name: without_spaces(name) for name in layout.unspaced} | _measures(table, layout))
+        table = self._opened(layout)
+        unspaced = {name: _unspaced(table, name) for name in layout.unspaced}
+        return table.withColumns(unspaced | _measures(table, layout)).drop(UNSPACED_LABEL)
 
     def labelled(self, layout: Layout, further: bool = False) -> DataFrame:
         """A cleaned table's loaded columns in their published spelling, and if wanted a dimension's `further` ones."""
@@ -64,7 +78,7 @@ class Case:
 
     def results(self, kind: Kind) -> DataFrame:
         """One of the result tables after `clean_results`."""
-        return clean_results(self.table(kind.results), kind)
+        return clean_results(self._opened(kind.results), kind)
 
     def tallies(self, kind: Kind) -> DataFrame:
         """Results by scenario, id, name and buses, with the first `row_no`, last `time` and `n_rows` of each tally.
@@ -102,10 +116,10 @@ class Case:
             F.struct(
                 F.lit(column.metadata.get("column_no", number)).alias("column_no"),
                 F.lit(column.metadata.get("header", column.name) or None).cast("string").alias("attribute"),
-                F.col(_quoted(column.name)).cast("string").alias("label"),
+                F.col(quoted(column.name)).cast("string").alias("label"),
             )
             for number, column in enumerate(table.schema, 1)
-            if _quoted(column.name) in further
+            if quoted(column.name) in further
         ]
         listed = F.array(*cells).cast("ARRAY<STRUCT<column_no: INT, attribute: STRING, label: STRING>>")
         id_column, name_column = (F.col(field.name) for field in layout.fields[:2])
@@ -116,25 +130,35 @@ CaseSource = str | Case
 
 
 def open_case(
-    spark: SparkSession, source: CaseSource, encoding: str = "UTF-8", quarantine_dir: str | None = None
+    spark: SparkSession,
+    source: CaseSource,
+    encoding: str = "UTF-8",
+    quarantine_dir: str | None = None,
+    multiline: bool = False,
+    row_key: RowKey = RowKey.LINE,
 ) -> Case:
     """Open a case folder, taking each table from `<table>.parquet` if it is there and from its CSV file if not.
 
     A table with the wrong columns is always an `InputError`. So is a bad CSV line, unless `quarantine_dir`
-    says where to set such lines aside. Jobs on one case accept the result in place of a folder.
+    says where to set such lines aside; they are numbered there like the rows, by the `row_key`. With `multiline`,
+    quoted cells may hold line breaks. Jobs on one case accept the result in place of a folder.
     """
     if isinstance(source, Case):
         return source
 
+    def file(layout: Layout) -> CaseFile | None:
+        if exists(spark, f"{source}/{layout.table}.parquet"):
+            return None
+        if not exists(spark, f"{source}/{layout.file_name}"):
+            raise InputError(f"{source} has neither {layout.table}.parquet nor {layout.file_name}")
+        return CaseFile(spark, source, layout, CsvOptions(encoding, multiline, row_key), quarantine_dir)
+
     def table(layout: Layout) -> DataFrame:
-        parquet = f"{source}/{layout.table}.parquet"
-        if exists(spark, parquet):
-            return from_stored(spark.read.parquet(literal(parquet)), layout)
-        if exists(spark, f"{source}/{layout.file_name}"):
-            return _read_csv(spark, source, layout, encoding, quarantine_dir)
-        raise InputError(f"{source} has neither {layout.table}.parquet nor {layout.file_name}")
+        if delivered := file(layout):
+            return delivered.read()
+        return from_stored(spark.read.parquet(literal(f"{source}/{layout.table}.parquet")), layout)
 
-    return Case(spark, table)
+    return Case(spark, table, file=file)
 
 
 def open_raw_case(spark: SparkSession, source: CaseSource, quarantine_dir: str | None = None) -> Case:
@@ -149,20 +173,21 @@ def open_raw_case(spark: SparkSession, source: CaseSource, quarantine_dir: str |
 
     def table(layout: Layout) -> DataFrame:
         lines = spark.read.parquet(literal(path)).where(F.col("file_name") == layout.file_name)
-        start, header = lines.select("row_no", "line_text").orderBy("row_no").first() or (1, "")
-        lines = lines.withColumns({"case_id": F.lit(""), "line_no": F.col("row_no") - start + 1})
-        rows, refused = _parse_file(lines, header, layout, quarantine_dir)
-        if not header or not refused.where("line_no = 1").isEmpty():
+        start, first_line = lines.select("row_no", "line_text").orderBy("row_no").first() or (1, "")
+        header = Header(spark, first_line, layout)
+        if header.fault:
             _log.warning("%s has no usable %s", path, layout.file_name)
-        return rows
+        judged = store_judged(header.judge(lines.select((F.col("row_no") - start + 1).alias("line_no"), "line_text")))
+        set_aside(judged, layout, quarantine_dir)
+        return accepted_rows(judged)
 
     return Case(spark, table)
 
 
 def clean_results(table: DataFrame, kind: Kind) -> DataFrame:
     """Result rows with finite measures, the unspaced scenario label as `hydro` and the entity's name as `name`."""
-    names = {"hydro": without_spaces("hidro"), "name": without_spaces(kind.name_column)}
-    return table.withColumns(names | _measures(table, kind.results))
+    names = {"hydro": _unspaced(table, "hidro"), "name": without_spaces(kind.name_column)}
+    return table.withColumns(names | _measures(table, kind.results)).drop(UNSPACED_LABEL)
 
 
 def stored_schema(layout: Layout) -> str:
@@ -172,8 +197,11 @@ def stored_schema(layout: Layout) -> str:
 
 def from_stored(stored: DataFrame, layout: Layout) -> DataFrame:
     """Check the columns of a Parquet table or stream, and give them the library's names and types."""
+    stored = stored.drop(REFUSAL)
     expected, further = _stored_fields(layout), _further_columns(stored, layout)
-    if sorted(column.lower() for column in stored.columns if _quoted(column) not in further) != sorted(expected):
+    if UNSPACED_LABEL in stored.columns and "hidro" in expected:
+        further.append(quoted(UNSPACED_LABEL))
+    if sorted(column.lower() for column in stored.columns if quoted(column) not in further) != sorted(expected):
         raise InputError(f"{layout.table} has the columns {stored.columns}, expected {list(expected)}")
     typed = (f"CAST({column} AS {field.type}) AS {field.name}" for column, field in expected.items())
     return stored.selectExpr(*typed, *further)
@@ -184,30 +212,14 @@ def to_stored(table: DataFrame) -> DataFrame:
     return table.withColumnsRenamed(_STORED_AS)
 
 
-def _quoted(column: str) -> str:
-    return "`" + column.replace("`", "``") + "`"
+def _unspaced(table: DataFrame, name: str) -> Column:
+    return F.col(UNSPACED_LABEL) if name == "hidro" and UNSPACED_LABEL in table.columns else without_spaces(name)
 
 
 def _further_columns(table: DataFrame, layout: Layout) -> list[str]:
     """The columns, quoted for SQL, that a dimension has besides its id and name."""
     declared = {field.name for field in layout.fields}
-    return [_quoted(column) for column in table.columns if layout.by_header and column.lower() not in declared]
-
-
-def _further_cells(header: list[str], layout: Layout) -> list[Column]:
-    """A dimension file's other cells, as text under their header; a blank or repeated one gives `_c<place>`.
-
-    Each column's metadata keeps its place in the file and its header as written.
-    """
-    declared, names = {field.name for field in layout.fields}, [cell.lower() for cell in header]
-    return [
-        F.expr(f"nullif(cells[{place}], '')").alias(
-            cell if cell.strip() and names.count(name) == 1 else f"_c{place}",
-            metadata={"column_no": place + 1, "header": cell},
-        )
-        for place, (cell, name) in enumerate(zip(header, names))
-        if name not in declared
-    ]
+    return [quoted(column) for column in table.columns if layout.by_header and column.lower() not in declared]
 
 
 def _measures(table: DataFrame, layout: Layout) -> dict[str, Column]:
@@ -218,35 +230,6 @@ def _measures(table: DataFrame, layout: Layout) -> dict[str, Column]:
     }
 
 
-def _delivered_fields(layout: Layout) -> list[Field]:
-    return [field._replace(type="STRING") if field.name in layout.decimal_comma else field for field in layout.fields]
-
-
 def _stored_fields(layout: Layout) -> dict[str, Field]:
     ordering = [] if layout.by_header else [Field("row_no", "row_no", "BIGINT")]
-    return {_STORED_AS.get(field.name, field.name): field for field in ordering + _delivered_fields(layout)}
-
-
-def _parse_file(lines: DataFrame, header: str, layout: Layout, quarantine_dir: str | None) -> tuple[DataFrame, ...]:
-    """The table that one file's lines hold, and the refused lines other than blank ones."""
-    first_line = lines.sparkSession.sql("SELECT '' AS case_id, :text AS line_text FROM VALUES (0)", {"text": header})
-    parsed = parse_files(lines, layout, _delivered_fields(layout), first_line, keep_cells=layout.by_header)
-    refused = parsed.refused.where(f"reason <> '{BLANK_LINE}'").drop("case_id")
-    if quarantine_dir:
-        refused = replace_table(refused, quarantine_dir, layout.table)
-    if not layout.by_header:
-        return parsed.rows.drop("case_id").withColumnRenamed("line_no", "row_no"), refused
-    cells = first_line.select(split_cells("line_text", layout.separator)).first()[0]
-    return parsed.rows.select(*(field.name for field in layout.fields), *_further_cells(cells, layout)), refused
-
-
-def _read_csv(spark: SparkSession, folder: str, layout: Layout, encoding: str, quarantine_dir: str | None) -> DataFrame:
-    path = f"{folder}/{layout.file_name}"
-    lines, header = scan_file(spark, folder, layout.file_name, encoding)
-    if header is None:
-        raise InputError(f"{path} has no header")
-    rows, refused = _parse_file(lines, header, layout, quarantine_dir)
-    first = refused.orderBy("line_no").first()
-    if first and (first.line_no == 1 or not quarantine_dir):
-        raise InputError(f"{path}, line {first.line_no}: {first.reason}")
-    return rows
+    return {_STORED_AS.get(field.name, field.name): field for field in (*ordering, *layout.delivered_fields)}

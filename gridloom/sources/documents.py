@@ -8,7 +8,6 @@ from collections.abc import Iterable, Iterator
 from functools import partial
 
 import pyarrow as pa
-from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,6 +16,7 @@ from gridloom.functions.numbers import is_missing, parse_decimal, parse_integer
 from gridloom.operators.series import RECORDS
 from gridloom.session import task_count
 from gridloom.sources.layouts import Kind
+from gridloom.sources.listing import list_folders
 from gridloom.storage import exists, find, full_uri, open_filesystem
 
 _BATCH_BYTES = 2 << 20
@@ -24,14 +24,6 @@ _BRACKETED = r"(?s)\A\s*\[.*\]\s*\z"
 _PATHS = pa.schema({"path": pa.string()})
 
 
-def _listed(uri: str, folders: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    filesystem, root = open_filesystem(uri)
-    for folder in (path for batch in folders for path in batch["path"].to_pylist()):
-        entries = filesystem.get_file_info(fs.FileSelector(f"{root}/{folder}"))
-        paths = [f"{folder}/{entry.base_name}" for entry in entries if entry.is_file and entry.extension == "json"]
-        yield pa.record_batch([paths], _PATHS)
-
-
 def _fetched(uri: str, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     filesystem, root = open_filesystem(uri)
     files, size = [], 0
@@ -53,8 +45,9 @@ def _documents(spark: SparkSession, tree: str, kind: Kind) -> DataFrame:
     uri, n_tasks = full_uri(spark, tree), task_count(spark)
     folders = ["/".join(path.split("/")[-3:]) for path in find(spark, tree, f"Scenarios/*/{kind.folder}")]
     return (
-        spark.createDataFrame(pa.table([folders], schema=_PATHS))
-        .mapInArrow(partial(_listed, uri), "path STRING")
+        list_folders(spark.createDataFrame(pa.table([folders], schema=_PATHS)), tree)
+        .where("NOT is_folder AND endswith(name, '.json')")
+        .select("path")
         .repartition(n_tasks, "path")
         .mapInArrow(partial(_fetched, uri), "path STRING, content BINARY")
         .select("path", F.try_validate_utf8(F.col("content").cast("string")).alias("text"))

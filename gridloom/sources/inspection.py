@@ -7,38 +7,38 @@ from pyspark.sql import functions as F
 
 from gridloom.functions.cells import cell_count, split_cells
 from gridloom.functions.numbers import is_decimal, is_integer, is_missing
-from gridloom.sources.layouts import LAYOUTS
-from gridloom.sources.lines import numbered_lines, open_case_lines
+from gridloom.sources.layouts import LAYOUTS, SEMICOLON_FILES
+from gridloom.sources.lines import LineSource, open_case_lines
 from gridloom.sources.parsing import header_fault
 
 _FILE = ["case_id", "file_name"]
 _EXPECTED_FILES = [layout.file_name for layout in LAYOUTS]
-_SEMICOLON_FILES = [layout.file_name for layout in LAYOUTS if layout.separator == ";"]
 
 
 def _by_separator(function: Callable[[str, str], Column]) -> Column:
-    uses_semicolon = F.col("file_name").isin(_SEMICOLON_FILES)
+    uses_semicolon = F.col("file_name").isin(SEMICOLON_FILES)
     return F.when(uses_semicolon, function("line_text", ";")).otherwise(function("line_text", ","))
 
 
-def validate_case_files(spark: SparkSession, source: str | DataFrame) -> DataFrame:
+def validate_case_files(spark: SparkSession, source: LineSource) -> DataFrame:
     """Check that every case has its eight files in the right shape.
 
     `status` is the first that applies of missing, bad_header, empty, ragged and ok. Lines are counted by
     their number of cells where they are read, so only a few rows per file are shuffled.
     """
-    lines = numbered_lines(open_case_lines(spark, source, _EXPECTED_FILES))
-    expected = lines.select("case_id").distinct().withColumn("file_name", F.explode(F.lit(_EXPECTED_FILES)))
+    lines = open_case_lines(spark, source, _EXPECTED_FILES)
+    expected = lines.cases.withColumn("file_name", F.explode(F.lit(_EXPECTED_FILES)))
     known = lines.where(F.col("file_name").isin(_EXPECTED_FILES))
     faults = (F.when(F.expr(f"file_name = '{layout.file_name}'"), header_fault(layout, "cells")) for layout in LAYOUTS)
     headers = (
-        known.where("line_no = 1")
+        known.headers()
         .withColumn("cells", _by_separator(split_cells))
         .withColumn("fault", F.coalesce(*faults))
         .selectExpr(*_FILE, "size(cells) AS header_cells", "fault IS NULL AS header_fits")
     )
     widths = (
-        known.withColumn("n_cells", _by_separator(cell_count))
+        known.read()
+        .withColumn("n_cells", _by_separator(cell_count))
         .groupBy(*_FILE, "n_cells")
         .agg(F.expr("count_if(line_no > 1) AS n_lines"))
     )
@@ -62,22 +62,22 @@ def validate_case_files(spark: SparkSession, source: str | DataFrame) -> DataFra
     )
 
 
-def infer_csv_schemas(spark: SparkSession, source: str | DataFrame) -> DataFrame:
+def infer_csv_schemas(spark: SparkSession, source: LineSource) -> DataFrame:
     """Infer the column names and types of every CSV file from its content, to show where cases drift apart.
 
     A column is empty, integer, double or string. Only lines with as many cells as the header count; they
     are told apart after the cells are tallied, so no line has to be joined to its header.
     """
-    cells = (
-        numbered_lines(open_case_lines(spark, source).where("endswith(file_name, '.csv')"))
-        .withColumn("cells", _by_separator(split_cells))
-        .selectExpr(*_FILE, "line_no", "size(cells) AS n_cells", "cells")
-        .selectExpr(*_FILE, "line_no", "n_cells", "posexplode(cells) AS (position, cell)")
-    )
+
+    def cells(lines: DataFrame) -> DataFrame:
+        split = lines.withColumn("cells", _by_separator(split_cells)).withColumn("n_cells", F.size("cells"))
+        return split.selectExpr(*_FILE, "n_cells", "posexplode(cells) AS (position, cell)")
+
+    files = open_case_lines(spark, source).where("endswith(file_name, '.csv')")
     column = [*_FILE, "n_cells", "position"]
     generality = F.when(is_missing("cell"), 0).when(is_integer("cell"), 1).when(is_decimal("cell"), 2).otherwise(3)
     tallies = (
-        cells.where("line_no > 1")
+        cells(files.read().where("line_no > 1"))
         .withColumn("generality", generality)
         .groupBy(*column)
         .agg(
@@ -87,7 +87,7 @@ def infer_csv_schemas(spark: SparkSession, source: str | DataFrame) -> DataFrame
         )
     )
     return (
-        cells.where("line_no = 1")
+        cells(files.headers())
         .join(tallies, column, "left")
         .selectExpr(
             *_FILE,

@@ -45,6 +45,11 @@ class Layout:
         """The columns that are not optional."""
         return tuple(field for field in self.fields if field.name not in self.optional)
 
+    @property
+    def delivered_fields(self) -> tuple[Field, ...]:
+        """Every column as a case's tables hold it, where decimal-comma numbers are still text."""
+        return tuple(own._replace(type="STRING") if own.name in self.decimal_comma else own for own in self.fields)
+
     @property
     def measures(self) -> tuple[str, ...]:
         """Names of the floating-point columns."""
@@ -124,6 +129,7 @@ LINE_DIM = Layout(
 )
 
 LAYOUTS = (BUS_RESULTS, PLANT_RESULTS, LINE_RESULTS, BUS_LOCATIONS, PLANT_INFO, LINE_INFO, PLANT_DIM, LINE_DIM)
+SEMICOLON_FILES = [layout.file_name for layout in LAYOUTS if layout.separator == ";"]
 
 
 @dataclass(frozen=True)

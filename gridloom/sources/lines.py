@@ -1,116 +1,124 @@
-"""Text files as numbered lines.
+"""The numbered lines of many cases, from a tree of case folders or from a table."""
 
-Row order carries meaning in a case: it numbers the scenarios and decides which rerun wins. Spark's CSV
-reader neither numbers lines nor keeps blank ones, so files are read as text, large ones in parallel splits.
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass, replace
 
-A scan cannot know how many lines the earlier splits of a file hold. It leaves `line_no` null and notes each
-line's `part`, the `start` of its split and a `serial`. Once the lines, or the rows parsed from them, have been
-stored, `with_line_numbers` derives the numbers from the counts per split.
-"""
-
-from collections.abc import Sequence
-from urllib.parse import unquote
-
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gridloom.errors import InputError
-from gridloom.operators.joins import stack
-from gridloom.session import few_listing_tasks
-from gridloom.storage import exists, find, full_uri, literal, materialize, walk
+from gridloom.operators.joins import skew_safe_join, stack
+from gridloom.sources.layouts import SEMICOLON_FILES
+from gridloom.sources.listing import IS_HIDDEN, list_tree
+from gridloom.sources.text import TextFiles
+from gridloom.storage import exists, literal
 
 LINE_COLUMNS = ("case_id", "file_name", "line_no", "line_text")
-_PLACE = ("part", "start", "serial")
 
 
-def _scanned(text: DataFrame, case_id: Column, file_name: Column, encoding: str) -> DataFrame:
-    if encoding.upper() == "UTF-8":
-        decoded = F.make_valid_utf8("value")
-    else:
-        decoded = F.decode(F.col("value").cast("binary"), encoding)
-    place = "_metadata.file_name", "_metadata.file_block_start", F.monotonically_increasing_id()
-    return text.select(case_id, file_name, F.lit(None).cast("long"), decoded, *place).toDF(*LINE_COLUMNS, *_PLACE)
+@dataclass(frozen=True)
+class CaseLines:
+    """Lines that have yet to be read: the `splits` of some `files`, the rows of a `table`, or both.
 
+    `cases` has every `case_id`, also of the folders without a line.
+    """
 
-def place_columns(lines: DataFrame) -> list[str]:
-    """The columns that must be stored with scanned lines to number them; none if the lines have their numbers."""
-    return [column for column in _PLACE if column in lines.columns]
+    cases: DataFrame
+    table: DataFrame | None = None
+    files: TextFiles | None = None
+    splits: DataFrame | None = None
 
+    @classmethod
+    def of_table(cls, table: DataFrame) -> "CaseLines":
+        """The lines in a table with the `LINE_COLUMNS`."""
+        return cls(table.select("case_id").distinct(), table.select(*LINE_COLUMNS))
 
-def with_line_numbers(stored: DataFrame) -> DataFrame:
-    """Fill in `line_no` for a table with a row per line. It must be stored, as another scan may split differently."""
-    if not place_columns(stored):
-        return stored
-    split = ["case_id", "file_name", "part", "start"]
-    lines_before = "sum(n_lines) OVER (PARTITION BY case_id, file_name ORDER BY part, start) - n_lines"
-    splits = (
-        stored.groupBy(*split)
-        .agg(F.expr("count(*) AS n_lines"), F.expr("min(serial) AS first_serial"))
-        .selectExpr(*split, f"{lines_before} - first_serial + 1 AS shift")
-    )
-    numbered = stored.join(materialize(splits), split, "left")
-    return numbered.withColumn("line_no", F.expr("coalesce(line_no, serial + shift)")).drop(*_PLACE, "shift")
+    def by_file(self, change: Callable[[DataFrame], DataFrame]) -> "CaseLines":
+        """Filter, or join further columns, by `case_id` and `file_name`.
 
+        For files that happens to the splits, so a file that is left out is never opened and a join moves no text.
+        """
+        table, splits = (None if rows is None else change(rows) for rows in (self.table, self.splits))
+        return replace(self, table=table, splits=splits)
 
-def numbered_lines(lines: DataFrame) -> DataFrame:
-    """The lines with their numbers, for work on their raw text."""
-    return with_line_numbers(materialize(lines)) if place_columns(lines) else lines
+    def where(self, condition: Column | str) -> "CaseLines":
+        """The files that meet a condition on `case_id` and `file_name`."""
+        return self.by_file(lambda rows: rows.where(condition))
 
+    def without(self, cases: DataFrame) -> "CaseLines":
+        """All but these cases."""
 
-def case_ids(lines: DataFrame) -> DataFrame:
-    """Every `case_id`, also of the folders without a line. No scanned file is read for this."""
-    return (lines.where("serial IS NULL") if place_columns(lines) else lines).select("case_id").distinct()
+        def others(rows: DataFrame) -> DataFrame:
+            return skew_safe_join(rows, cases, ["case_id"], "left_anti")
 
+        return replace(self.by_file(others), cases=others(self.cases))
 
-def scan_file(spark: SparkSession, folder: str, file_name: str, encoding: str) -> tuple[DataFrame, str | None]:
-    """The lines of one file under an empty `case_id`, and the first of them if there is one.
+    def read(self) -> DataFrame:
+        """Every line, with the `LINE_COLUMNS` and those that `by_file` added."""
+        return self._lines(TextFiles.read, "line_no >= 1")
 
-    The file may also be a folder of parts, which are read as if concatenated in the order of their names.
-    """
+    def headers(self) -> DataFrame:
+        """The first line of every file."""
+        return self._lines(TextFiles.read_heads, "line_no = 1")
 
-    def scan(path: str) -> DataFrame:
-        return _scanned(spark.read.text(literal(path)), F.lit(""), F.lit(file_name), encoding)
+    def _lines(self, read: Callable[[TextFiles, DataFrame], DataFrame], condition: str) -> DataFrame:
+        from_files = [read(self.files, self.splits)] if self.files else []
+        return stack(from_files + ([] if self.table is None else [self.table.where(condition)]))
 
-    lines = scan(f"{folder}/{file_name}")
-    heads = (scan(part).first() for part in sorted(map(unquote, lines.inputFiles())))
-    return lines, next((head.line_text for head in heads if head), None)
 
+LineSource = str | DataFrame | CaseLines
 
-def scan_case_folders(
-    spark: SparkSession, root: str, file_names: Sequence[str] | None = None, encoding: str = "UTF-8"
-) -> DataFrame:
-    """The lines of the named files, or of all, in every folder below `root`; `case_id` is the folder's path from there.
 
-    A CSV file may be a folder of parts. Every folder that has files, or nothing at all, is a case and also gets a
-    row without a `file_name`, so that one without any line is still reported.
+def _case_folders(entries: DataFrame) -> DataFrame:
+    """Every folder that has files, or nothing at all. The root only counts if it has CSV files."""
+    is_inner = "is_folder AND NOT endswith(name, '.csv')"
+    contents = entries.where("NOT endswith(folder, '.csv')").selectExpr(
+        "folder AS case_id", f"NOT ({is_inner}) AND (folder <> '' OR endswith(name, '.csv')) AS is_file"
+    )
+    folders = stack([contents, entries.where(is_inner).selectExpr("path AS case_id")])
+    has_files = folders.groupBy("case_id").agg(F.expr("bool_or(is_file) AS has_files"))
+    return has_files.where("has_files IS NOT FALSE").select("case_id")
+
+
+def scan_case_folders(
+    spark: SparkSession,
+    root: str,
+    file_names: Sequence[str] | None = None,
+    encoding: str = "UTF-8",
+    multiline: bool = False,
+) -> CaseLines:
+    """The named files, or all, in every folder below `root`; `case_id` is the folder's path from there.
+
+    Hidden and empty folders are cases too, and a CSV file may be a folder of parts. With `multiline`, quoted cells
+    may hold line breaks: a "line" is then a whole record, under the number of the line that it begins on.
     """
-    folders = walk(spark, root, file_suffix=".csv")
-    cases = [folder for folder, (n_folders, n_files) in folders.items() if folder and (n_files or not n_folders)]
-    # Spark's listing skips these names, unless it is pointed at them.
-    hidden = [f"{root}/{folder}" for folder in folders if folder.rpartition("/")[2].startswith(("_", "."))]
-    with few_listing_tasks(spark):
-        text = spark.read.text([literal(path) for path in (root, *hidden)], recursiveFileLookup=True)
-
-    root_depth = len([part for part in full_uri(spark, root).split("/") if part])
-    pattern = rf"^(?:[^/]++/++){{{root_depth}}}(?:(.*?)/)??([^/]++(?:$|(?<=\.csv)(?=/[^/]++$)))"
-    case_id, file_name = (
-        F.url_decode(F.replace(F.regexp_extract("_metadata.file_path", pattern, group), F.lit("+"), F.lit("%2B")))
-        for group in (1, 2)
+    entries = list_tree(spark, root, descend="NOT endswith(folder, '.csv')")
+    parts = (
+        entries.where(f"NOT is_folder AND NOT {IS_HIDDEN}")
+        .withColumn("file", F.expr("if(endswith(folder, '.csv'), folder, path)"))
+        .selectExpr(
+            "regexp_extract(file, '(?s)(.*)/', 1) AS case_id",
+            "substring_index(file, '/', -1) AS file_name",
+            "if(file = path, NULL, name) AS part",
+            *("path", "size", "modified"),
+        )
+        .where(F.col("file_name").isin(list(file_names)) if file_names else F.lit(True))
     )
-    # With a scan per name, whoever asks for one kind of file reads no other.
-    scans = [(text.where(file_name == name), F.lit(name)) for name in file_names] if file_names else [(text, file_name)]
-    listed = pa.table({"case_id": pa.array(cases + [""] * bool(find(spark, root, "*.csv")), pa.string())})
-    return stack([*(_scanned(files, case_id, name, encoding) for files, name in scans), spark.createDataFrame(listed)])
+    separator = F.when(F.col("file_name").isin(SEMICOLON_FILES), ";").otherwise(",")
+    parts = parts.withColumn("separator", F.when(F.lit(multiline), separator))
+    files = TextFiles(root, parts, ["case_id", "file_name"], encoding)
+    return CaseLines(_case_folders(entries), files=files, splits=files.plan())
 
 
-def open_case_lines(spark: SparkSession, source: str | DataFrame, file_names: Sequence[str] | None = None) -> DataFrame:
+def open_case_lines(spark: SparkSession, source: LineSource, file_names: Sequence[str] | None = None) -> CaseLines:
     """The lines of many cases, from a DataFrame, a folder with a `case_lines.parquet` table, or case folders."""
+    if isinstance(source, CaseLines):
+        return source
     if isinstance(source, DataFrame):
-        return source.select(*LINE_COLUMNS, *place_columns(source))
+        return CaseLines.of_table(source)
     table = f"{source}/case_lines.parquet"
     if exists(spark, table):
-        return spark.read.parquet(literal(table)).select(*LINE_COLUMNS)
+        return CaseLines.of_table(spark.read.parquet(literal(table)))
     if not exists(spark, str(source)):
         raise InputError(f"{source} does not exist")
     return scan_case_folders(spark, str(source), file_names)

@@ -15,12 +15,12 @@ from gridloom.session import concurrently
 from gridloom.sinks.tables import replace_table
 from gridloom.sources import layouts
 from gridloom.sources.layouts import Layout
-from gridloom.sources.lines import open_case_lines
+from gridloom.sources.lines import LineSource, open_case_lines
 from gridloom.sources.parsing import ParsedFiles, parse_files
 from gridloom.storage import output_folder
 
 
-def load_files(spark: SparkSession, source: str | DataFrame, wanted: Sequence[Layout]) -> dict[Layout, ParsedFiles]:
+def load_files(spark: SparkSession, source: LineSource, wanted: Sequence[Layout]) -> dict[Layout, ParsedFiles]:
     """Parse and clean several files of every case, reading the folders once."""
     lines = open_case_lines(spark, source, [layout.file_name for layout in wanted])
 
@@ -31,44 +31,44 @@ def load_files(spark: SparkSession, source: str | DataFrame, wanted: Sequence[La
     return dict(zip(wanted, concurrently(spark, load, wanted)))
 
 
-def _load(spark: SparkSession, source: str | DataFrame, output_dir: str | None, *wanted: Layout) -> list[DataFrame]:
+def _load(spark: SparkSession, source: LineSource, output_dir: str | None, *wanted: Layout) -> list[DataFrame]:
     loaded = load_files(spark, source, wanted)
     quarantine = f"{output_folder(spark, output_dir)}/quarantine"
     concurrently(spark, lambda layout: replace_table(loaded[layout].refused, quarantine, layout.table), wanted)
     return [loaded[layout].rows for layout in wanted]
 
 
-def load_bus_results(spark: SparkSession, source: str | DataFrame, output_dir: str | None = None) -> DataFrame:
+def load_bus_results(spark: SparkSession, source: LineSource, output_dir: str | None = None) -> DataFrame:
     """Load the marginal costs and demands of every case's buses."""
     return _load(spark, source, output_dir, layouts.BUS_RESULTS)[0]
 
 
-def load_plant_results(spark: SparkSession, source: str | DataFrame, output_dir: str | None = None) -> DataFrame:
+def load_plant_results(spark: SparkSession, source: LineSource, output_dir: str | None = None) -> DataFrame:
     """Load the output, water flow and variable cost of every case's plants, connected or not."""
     return _load(spark, source, output_dir, layouts.PLANT_RESULTS)[0]
 
 
-def load_line_results(spark: SparkSession, source: str | DataFrame, output_dir: str | None = None) -> DataFrame:
+def load_line_results(spark: SparkSession, source: LineSource, output_dir: str | None = None) -> DataFrame:
     """Load the flows, capacities and losses of every case's lines."""
     return _load(spark, source, output_dir, layouts.LINE_RESULTS)[0]
 
 
-def load_bus_locations(spark: SparkSession, source: str | DataFrame, output_dir: str | None = None) -> DataFrame:
+def load_bus_locations(spark: SparkSession, source: LineSource, output_dir: str | None = None) -> DataFrame:
     """Load the coordinates of every case's buses, without checking their range."""
     return _load(spark, source, output_dir, layouts.BUS_LOCATIONS)[0]
 
 
-def load_plant_info(spark: SparkSession, source: str | DataFrame, output_dir: str | None = None) -> DataFrame:
+def load_plant_info(spark: SparkSession, source: LineSource, output_dir: str | None = None) -> DataFrame:
     """Load the plant and reservoir parameters of every case."""
     return _load(spark, source, output_dir, layouts.PLANT_INFO)[0]
 
 
-def load_line_info(spark: SparkSession, source: str | DataFrame, output_dir: str | None = None) -> DataFrame:
+def load_line_info(spark: SparkSession, source: LineSource, output_dir: str | None = None) -> DataFrame:
     """Load the ends, limits and electrical parameters of every case's lines."""
     return _load(spark, source, output_dir, layouts.LINE_INFO)[0]
 
 
-def load_dimensions(spark: SparkSession, source: str | DataFrame, output_dir: str | None = None) -> DataFrame:
+def load_dimensions(spark: SparkSession, source: LineSource, output_dir: str | None = None) -> DataFrame:
     """Load the plant and line ids of every case, finding the columns by each file's own header."""
     plants, lines = _load(spark, source, output_dir, layouts.PLANT_DIM, layouts.LINE_DIM)
     return plants.selectExpr("case_id", "'plant' AS kind", "line_no", "cen_id AS id", "cen_name AS name").unionByName(

@@ -1,9 +1,10 @@
 """Turning CSV lines into typed rows, with a reason for every file or line that is refused."""
 
 from collections.abc import Sequence
+from contextlib import AbstractContextManager
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gridloom.functions.cells import cell_count, split_cells
@@ -11,7 +12,7 @@ from gridloom.functions.numbers import is_missing, parse_decimal, parse_decimal_
 from gridloom.operators.joins import skew_safe_join
 from gridloom.session import with_setting
 from gridloom.sources.layouts import Field, Layout
-from gridloom.sources.lines import place_columns, with_line_numbers
+from gridloom.sources.lines import CaseLines
 from gridloom.storage import materialize
 
 BLANK_LINE = "blank line"
@@ -47,21 +48,12 @@ def header_fault(layout: Layout, cells: str) -> Column:
     return F.expr(f"CASE {' '.join(checks)} END")
 
 
-def _first_lines(lines: DataFrame) -> DataFrame:
-    if not place_columns(lines):
-        return lines.where("line_no = 1")
-    first = F.expr("min_by(line_text, struct(part, serial)) AS line_text")
-    return lines.where("line_no = 1 OR start = 0").groupBy("case_id").agg(first)
-
-
-def _headers(first_lines: DataFrame, layout: Layout) -> DataFrame:
+def header_facts(layout: Layout) -> list[Column]:
+    """What `judge_lines` must know of a line's header, given that header's `cells`."""
     names = f"transform(cells, cell -> translate(cell, {_ASCII_LOWER}))"
     positions = [f"int(array_position({names}, '{field.name}')) - 1 AS {field.name}_at" for field in layout.fields]
-    return (
-        first_lines.withColumn("cells", split_cells("line_text", layout.separator))
-        .withColumn("header_fault", header_fault(layout, "cells"))
-        .selectExpr("case_id", "size(cells) AS header_cells", "header_fault", *(positions if layout.by_header else ()))
-    )
+    shape = F.size("cells").alias("header_cells"), header_fault(layout, "cells").alias("header_fault")
+    return [*shape, *map(F.expr, positions if layout.by_header else ())]
 
 
 def _with_cells(lines: DataFrame, layout: Layout) -> DataFrame:
@@ -84,8 +76,8 @@ def _value(layout: Layout, field: Field) -> Column:
     return parse_decimal_comma(cell) if field.name in layout.decimal_comma else parse_decimal(cell)
 
 
-def _with_shape_fault(lines: DataFrame, headers: DataFrame, layout: Layout) -> DataFrame:
-    """Add why a line's file or its number of cells is wrong, and what its header says about the columns."""
+def _with_shape_fault(lines: DataFrame, layout: Layout) -> DataFrame:
+    """Add why a line's file or its number of cells is wrong."""
     shape_fault = f"""
         CASE WHEN header_cells IS NULL THEN 'file refused: no header'
              WHEN header_fault IS NOT NULL THEN concat('file refused: ', header_fault)
@@ -93,11 +85,8 @@ def _with_shape_fault(lines: DataFrame, headers: DataFrame, layout: Layout) -> D
              WHEN trim(line_text) = '' THEN '{BLANK_LINE}'
              ELSE concat('line has ', n_cells, ' cells, expected ', header_cells)
         END"""
-    return (
-        skew_safe_join(lines, headers, ["case_id"], "left")
-        .withColumn("n_cells", cell_count("line_text", layout.separator))
-        .withColumn("shape_fault", F.expr(shape_fault))
-    )
+    counted = lines.withColumn("n_cells", cell_count("line_text", layout.separator))
+    return counted.withColumn("shape_fault", F.expr(shape_fault))
 
 
 def _with_values(lines: DataFrame, layout: Layout, fields: Sequence[Field]) -> DataFrame:
@@ -110,33 +99,37 @@ def _with_values(lines: DataFrame, layout: Layout, fields: Sequence[Field]) -> D
     return lines.withColumns(values | missing).withColumn("reason", F.expr(reason))
 
 
-def parse_files(
-    lines: DataFrame,
-    layout: Layout,
-    fields: Sequence[Field] | None = None,
-    first_lines: DataFrame | None = None,
-    keep_cells: bool = False,
-) -> ParsedFiles:
-    """Parse every file among `lines` that has the layout's name, where it is read, into one scratch table.
+def judge_lines(lines: DataFrame, layout: Layout, fields: Sequence[Field]) -> DataFrame:
+    """Add a typed column per field to lines that have their `header_facts`, and the `reason` to refuse a line.
 
-    `fields` are the columns to produce, by default the layout's loaded ones. A layout that goes by header can
-    also `keep_cells`, all of them as an array. A file with a bad header is refused whole; passing the files'
-    `first_lines` spares the search for those. A line is refused if its cell count differs from the header's or a
+    A file with a bad header is refused whole. A line is refused if its cell count differs from the header's or a
     number is malformed.
     """
-    fields = fields or layout.loaded_fields
-    names = [field.name for field in fields] + ["cells"] * keep_cells
-    lines = lines.where(f"file_name = '{layout.file_name}' AND coalesce(line_no, 1) >= 1")
-    headers = _headers(first_lines, layout) if first_lines else materialize(_headers(_first_lines(lines), layout))
-    judged = _with_values(_with_cells(_with_shape_fault(lines, headers, layout), layout), layout, fields).selectExpr(
-        *("case_id", "file_name", "line_no", "nvl2(reason, line_text, NULL) AS line_text", "reason"),
-        *names,
-        *place_columns(lines),
+    return _with_values(_with_cells(_with_shape_fault(lines, layout), layout), layout, fields)
+
+
+def parsing_settings(spark: SparkSession) -> AbstractContextManager:
+    """Fused into one method, the checks of all cells exceed what the JVM compiles and run at half the speed."""
+    return with_setting(spark, "spark.sql.codegen.hugeMethodLimit", 8000)
+
+
+def store_judged(judged: DataFrame) -> DataFrame:
+    """Parse the lines once, into a scratch table."""
+    with parsing_settings(judged.sparkSession):
+        return materialize(judged)
+
+
+def parse_files(lines: CaseLines, layout: Layout) -> ParsedFiles:
+    """Parse the loaded columns of every file that has the layout's name, where it is read, into one scratch table."""
+    files, names = lines.where(F.col("file_name") == layout.file_name), [field.name for field in layout.loaded_fields]
+    headers = files.headers().withColumn("cells", split_cells("line_text", layout.separator))
+    headers = materialize(headers.select("case_id", *header_facts(layout)))
+    headed = files.by_file(lambda rows: skew_safe_join(rows, headers, ["case_id"], "left")).read()
+    judged = store_judged(
+        judge_lines(headed, layout, layout.loaded_fields).selectExpr(
+            "case_id", "file_name", "line_no", "nvl2(reason, line_text, NULL) AS line_text", "reason", *names
+        )
     )
-    # Fused into one method, the checks of all cells exceed what the JVM compiles and run at half the speed.
-    with with_setting(lines.sparkSession, "spark.sql.codegen.hugeMethodLimit", 8000):
-        judged = materialize(judged)
-    judged = with_line_numbers(judged)
     return ParsedFiles(
         rows=judged.where("reason IS NULL AND line_no > 1").select("case_id", "line_no", *names),
         refused=judged.where(f"reason IS NOT NULL AND (line_no > 1 OR reason NOT LIKE '{_MALFORMED}%')").drop(*names),

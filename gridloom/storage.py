@@ -2,7 +2,6 @@
 
 import re
 import tempfile
-from concurrent.futures import ThreadPoolExecutor
 from functools import cache
 from typing import Any
 from urllib.parse import quote
@@ -74,26 +73,32 @@ def find(spark: SparkSession, folder: str, pattern: str) -> list[str]:
     return _path_lister(spark)(filesystem.globStatus(location))
 
 
-def walk(spark: SparkSession, root: str, file_suffix: str) -> dict[str, tuple[int, int]]:
-    """How many folders and files lie in `root` and in each folder below it, hidden ones too, by relative path.
+def mark(spark: SparkSession, path: str) -> None:
+    """Create an empty file, whose name is all that it has to say."""
+    filesystem, location = _resolve(spark, path)
+    filesystem.createNewFile(location)
 
-    Whatever has a name that ends in `file_suffix` counts as a file without being looked into.
-    """
-    filesystem, root = _resolve(spark, root)[0], full_uri(spark, root)
-    new_path, paths_of = getattr(spark._jvm, "org.apache.hadoop.fs.Path"), _path_lister(spark)
-
-    def entries(path: str) -> list[str]:
-        return [found[len(root) + 1 :] for found in paths_of(filesystem.listStatus(new_path(f"{root}/{path}")))]
-
-    folders, pending = {}, [""]
-    with ThreadPoolExecutor(1 if root.startswith("file:") else 32) as pool:
-        while pending:
-            # Listing a file gives just that file.
-            level = {path: found for path, found in zip(pending, pool.map(entries, pending)) if found != [path]}
-            pending = [entry for found in level.values() for entry in found if not entry.endswith(file_suffix)]
-            folders |= level
-    inner = {path: sum(entry in folders for entry in found) for path, found in folders.items()}
-    return {path: (n_folders, len(folders[path]) - n_folders) for path, n_folders in inner.items()}
+
+def move(spark: SparkSession, path: str, target: str) -> None:
+    """Rename a file or folder to a `target` that does not exist yet."""
+    filesystem, location = _resolve(spark, path)
+    if exists(spark, target) or not filesystem.rename(location, _resolve(spark, target)[1]):
+        raise OutputExistsError(f"{path} could not be moved to {target}")
+
+
+class StagingFolder:
+    """A hidden folder of this run's own inside `folder`, from where finished output is renamed into place."""
+
+    pattern = "_staging-*"
+
+    def __init__(self, spark: SparkSession, folder: str):
+        self._spark, self.name = spark, self.pattern.replace("*", uuid4().hex)
+        self.path = f"{folder}/{self.name}"
+
+    def remove(self) -> None:
+        """Remove the folder, with whatever this run has left in it."""
+        filesystem, location = _resolve(self._spark, self.path)
+        filesystem.delete(location, True)
 
 
 def claim(spark: SparkSession, folder: str, name: str) -> str:

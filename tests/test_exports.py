@@ -6,10 +6,12 @@ from pathlib import Path
 
 import pytest
 from pyspark.errors import PySparkException
+from pyspark.sql import functions as F
 
 from gridloom.errors import IncompleteSeriesError, InputError, OutputExistsError
 from gridloom.operators.series import Alignment
 from gridloom.plans import documents, json_lines, series
+from gridloom.sinks.commit import PreparedFiles
 from gridloom.sources.case import open_case
 from gridloom.sources.layouts import BUS
 from tests.cases import HANDWRITTEN_FILES, write_case, write_csv_case
@@ -80,6 +82,41 @@ def test_a_rerun_on_a_smaller_case_gives_the_tree_of_a_first_run(spark, handwrit
     assert tree(shelf) == {path: text for path, text in before.items() if path not in tree(out)}
 
 
+def visible(folder: Path) -> dict[str, str]:
+    return {path: text for path, text in tree(folder).items() if "/." not in path}
+
+
+@pytest.mark.parametrize("export", [documents.export_case, partial(json_lines.export_case_jsonl, overwrite=True)])
+def test_a_failed_export_changes_no_document_and_publishes_no_manifest(spark, handwritten, tmp_path, export):
+    out, obstacle = tmp_path / "out", tmp_path / "out/Scenarios/2"
+    export(spark, one_bus_case(tmp_path / "in", [(1, 2.0)], horizon=1), str(out))
+    obstacle.write_text("a file where a folder is needed")
+    before = visible(out)
+    with pytest.raises(Exception, match="Scenarios/2"):
+        export(spark, handwritten, str(out))
+    assert visible(out) == before and before["Scenarios/hydrologies.json"] == "[1]"
+
+    obstacle.unlink()
+    export(spark, handwritten, str(out))
+    assert tree(out) == visible(out) and tree(out)["Scenarios/hydrologies.json"] == "[1, 2]"
+
+
+def test_a_manifest_waits_for_every_other_file_and_a_commit_may_be_repeated(spark, tmp_path):
+    pieces = spark.createDataFrame([("a/1", "x"), ("a/2", "y"), ("b/", ""), ("list", "z")], "path STRING, text STRING")
+    PreparedFiles(pieces, str(tmp_path / "first"), F.col("path") == "list", hold_all=False)
+    assert (tmp_path / "first/a/1").exists() and not (tmp_path / "first/list").exists()
+
+    out = tmp_path / "again"
+    prepared = PreparedFiles(pieces, str(out), F.col("path") == "list", hold_all=True)
+    (out / "a/2/inside").mkdir(parents=True)
+    with pytest.raises(Exception, match="a/2"):
+        prepared.commit()
+    assert not (out / "list").exists()
+    (out / "a/2").rename(tmp_path / "elsewhere")
+    prepared.commit()
+    assert everything(out) == {"a": None, "a/1": "x", "a/2": "y", "b": None, "list": "z"}
+
+
 def test_a_rerun_leaves_other_kinds_and_other_peoples_files_alone(spark, handwritten, tmp_path):
     documents.export_case(spark, handwritten, str(tmp_path / "out"))
     (tmp_path / "out/Scenarios/2/Bus/bus_99.json").write_text("not ours")

@@ -16,7 +16,7 @@ from gridloom.plans.relational import sql_over_views
 from gridloom.sources.case import open_case
 from gridloom.sources.inspection import validate_case_files
 from gridloom.sources.layouts import BUS_LOCATIONS, BUS_RESULTS, LAYOUTS, PLANT
-from gridloom.sources.lines import numbered_lines, scan_case_folders
+from gridloom.sources.lines import LINE_COLUMNS, scan_case_folders
 from gridloom.sources.loaders import load_bus_locations, load_dimensions
 from tests.cases import HANDWRITTEN_FILES, write_csv_case
 from tests.compare import assert_same_rows
@@ -61,7 +61,7 @@ def test_lines_keep_their_numbers_when_files_are_split(configured, tmp_path):
     for case, line_end in zip(cases, ["\n", "\r\n"]):
         write_csv_case(tmp_path / "my studies" / case, {"plpbar.csv": line_end.join(texts), "notas.txt": "ignored"})
     spark = configured({"spark.sql.files.maxPartitionBytes": "3000"})
-    lines = numbered_lines(scan_case_folders(spark, str(tmp_path / "my studies"), ["plpbar.csv"])).dropna()
+    lines = scan_case_folders(spark, str(tmp_path / "my studies"), ["plpbar.csv"]).read().select(*LINE_COLUMNS)
     assert_same_rows(lines, [(case, "plpbar.csv", n, text) for case in cases for n, text in enumerate(texts, 1)])
 
 
@@ -107,12 +107,12 @@ def test_no_case_folder_goes_unnoticed(spark, tmp_path):
         assert sorted(row.case_id for row in skipped.collect()) == unusable
 
 
-def test_an_import_stores_each_file_once_on_the_way_and_frees_that_copy(spark, tmp_path, monkeypatch):
-    stored, store = {}, storage._store
-    monkeypatch.setattr(storage, "_store", lambda rows, path: stored.update({path: rows.columns}) or store(rows, path))
+def test_an_import_stores_no_row_on_the_way_and_leaves_only_its_tables(spark, tmp_path, monkeypatch):
+    stored, store = [], storage._store
+    monkeypatch.setattr(storage, "_store", lambda rows, path: stored.append(rows.columns) or store(rows, path))
     import_case(spark, write_csv_case(tmp_path / "in"), str(tmp_path / "out"))
-    assert sum("line_text" in columns for columns in stored.values()) == len(LAYOUTS)
-    assert not any(storage.exists(spark, path) for path in stored)
+    assert stored == []
+    assert {path.name for path in (tmp_path / "out").iterdir()} == {f"{layout.table}.parquet" for layout in LAYOUTS}
 
 
 def test_further_columns_of_a_dimension_reach_sql(spark, tmp_path):
