@@ -1,6 +1,6 @@
 """What the JSON Lines exports return, in DuckDB's SQL."""
 
-from gridloom.common_sql import WITH_CASE
+from gridloom.common_sql import WITH_CASE, each_kind
 
 _WITH_RECORDS = f"""{WITH_CASE},
     first_plant_names AS (
@@ -33,3 +33,6 @@ FROM (SELECT 'Bus' AS kind, scenario, id, time, value FROM bus_records
       UNION ALL SELECT 'Centrals', scenario, id, time, value FROM plant_records
       UNION ALL SELECT 'Lines', scenario, id, time, value FROM line_records)
 GROUP BY ALL"""
+
+RECORDS_PER_SERIES = f"""{_WITH_RECORDS}
+{each_kind("SELECT '{kind}' AS kind, scenario, id, count(*) AS n_records FROM {kind}_records GROUP BY ALL")}"""
