@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gridloom.graph.bridges import bridges
+from gridloom.graph.chains import chain_sums
 from gridloom.graph.components import connected_components
 from gridloom.graph.distances import shortest_distances
 from gridloom.graph.mixing import proportional_shares
@@ -115,6 +116,35 @@ def hydro_cascade(spark: SparkSession, source: CaseSource) -> DataFrame:
     )
 
 
+def cascade_water_value(spark: SparkSession, source: CaseSource) -> DataFrame:
+    """What a unit of water released at each hydro plant earns in all turbines on its way down, by scenario and block.
+
+    The way follows the turbined water through plants of any type, and `n_plants` counts them. One is priced where it
+    has an efficiency and its bus a marginal cost; over those, `power_per_unit` sums the efficiencies and `water_value`
+    their products with the prices. Blocks in which no plant on the way is priced are left out.
+    """
+    case = open_case(spark, source)
+    catalogue = case.cleaned(PLANT_INFO).where("id <> 0").withColumn("is_hydro", F.expr("cen_type = 'H'"))
+    plants = latest(catalogue, ["id"], ["is_hydro", "effinciency", "bus_id", "serie_hidro_gen"])
+    plants = materialize(plants.withColumnsRenamed({"id": "node", "serie_hidro_gen": "next"}))
+    arcs = skew_safe_join(plants.select("node", "next"), plants.selectExpr("node AS next"), ["next"], "left_semi")
+    # Water passes a plant only if it starts there or some plant sends it there.
+    passed = stack([plants.where("is_hydro").select("node"), arcs.selectExpr("next AS node")]).distinct()
+    members = plants.join(passed, "node")
+
+    prices = current_results(case, BUS, "cmgbar").where("cmgbar IS NOT NULL").withColumnRenamed("id", "bus_id")
+    earnings = skew_safe_join(members.where(f"effinciency IS NOT NULL AND {CONNECTED}"), prices, ["bus_id"]).selectExpr(
+        "node", "hydro", "time", "1L AS n_priced", "effinciency AS power_per_unit", "effinciency * cmgbar AS water_value"
+    )
+    # A row without scenario and block counts the plants in the same passes.
+    sums = chain_sums(arcs, stack([earnings, members.selectExpr("node", "1L AS n_priced")]), ["hydro", "time"])
+    lengths = sums.where("hydro IS NULL").selectExpr("node", "n_priced AS n_plants")
+    sources = lengths.join(plants.where("is_hydro"), "node", "left_semi")
+    return skew_safe_join(sums.where("hydro IS NOT NULL"), sources, ["node"]).selectExpr(
+        "node AS id", "hydro", "time", "n_plants", "n_priced", "power_per_unit", "water_value"
+    )
+
+
 def trace_hydro_supply(spark: SparkSession, source: CaseSource, piece_rows: int = PIECE_ROWS) -> DataFrame:
     """Follow power along the line flows to the hydro share of what reaches each bus in each scenario and block."""
     case = open_case(spark, source)

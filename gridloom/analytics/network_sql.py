@@ -1,5 +1,7 @@
 """What the simpler network reports return, in DuckDB's SQL."""
 
+from gridloom.common_sql import WITH_CASE, decimal_comma
+
 ISLANDS = """
 WITH RECURSIVE buses AS (SELECT DISTINCT id FROM bus_results WHERE id IS NOT NULL),
     entries AS (
@@ -28,3 +30,17 @@ WITH RECURSIVE
         FROM chains JOIN links ON downstream_id = upper WHERE n_links < (SELECT count(DISTINCT upper) FROM links))
 SELECT id, downstream_id, min(n_links) AS n_links, bool_or(by_turbines) AS by_turbines
 FROM chains WHERE id <> downstream_id GROUP BY ALL"""
+
+WATER_VALUES = f"""{WITH_CASE},
+    plants AS (
+        SELECT id, cen_type, bus_id, serie_hidro_gen, {decimal_comma("effinciency")} AS yield
+        FROM plant_info WHERE id <> 0 QUALIFY row_number() OVER (PARTITION BY id ORDER BY row_no DESC) = 1),
+    chains(id, member) AS (
+        SELECT id, id FROM plants WHERE cen_type = 'H'
+        UNION SELECT c.id, below.id
+        FROM chains c JOIN plants above ON above.id = member JOIN plants below ON below.id = above.serie_hidro_gen),
+    members AS (SELECT *, count(*) OVER (PARTITION BY id) AS n_plants FROM chains)
+SELECT m.id, hydro, time, n_plants, count(*) AS n_priced, sum(yield) AS power_per_unit,
+       sum(yield * cmgbar) AS water_value
+FROM members m JOIN plants p ON p.id = member JOIN bus_current b ON b.id = p.bus_id
+WHERE p.bus_id <> 0 AND yield IS NOT NULL AND cmgbar IS NOT NULL GROUP BY ALL"""
