@@ -19,22 +19,26 @@ from gridloom.plans import (
     catalogs,
     dimensions,
     documents,
+    history,
     ingest,
     json_lines,
     maintenance,
     migration,
+    packed_lines,
     relational,
     series,
     topology,
 )
 from gridloom.session import build_session
-from gridloom.sources import inspection, loaders
+from gridloom.sources import inspection, loaders, undeclared
 from gridloom.sources.case import CaseSource, open_case
+from gridloom.sources.case_files import RowKey
 from gridloom.sources.lines import scan_case_folders
 from gridloom.streaming import follow
 
-_CONVERSIONS = (documents, relational, json_lines, series, ingest, case_folders, topology, loaders)
-_UPKEEP = (maintenance, dimensions, migration)
+_CONVERSIONS = (documents, relational, json_lines, packed_lines, series, ingest, case_folders, topology)
+_READERS = (loaders, undeclared)
+_UPKEEP = (maintenance, dimensions, migration, history)
 _REPORTS = (catalogs, inspection, audits, prices, scenarios, generation, transmission, network)
 _MODELS = (demand, pricing, congestion)
 
@@ -42,7 +46,7 @@ _MODELS = (demand, pricing, congestion)
 def jobs() -> dict[str, Callable[..., DataFrame]]:
     """Every public function that takes a session and an input folder and returns rows."""
     found = {}
-    for module in (*_CONVERSIONS, *_UPKEEP, *_REPORTS, *_MODELS, follow):
+    for module in (*_CONVERSIONS, *_READERS, *_UPKEEP, *_REPORTS, *_MODELS, follow):
         for name, function in vars(module).items():
             if inspect.isfunction(function) and function.__module__ == module.__name__ and not name.startswith("_"):
                 signature = inspect.signature(function)
@@ -53,12 +57,16 @@ def jobs() -> dict[str, Callable[..., DataFrame]]:
 
 def _add_source(parser: argparse.ArgumentParser, parameter: inspect.Parameter) -> None:
     if parameter.annotation is str:
-        parser.add_argument("source", help="a case folder whose result tables receive new Parquet files")
+        parser.add_argument("source", help="the folder or file to read")
         return
     parser.add_argument("--encoding", default="UTF-8", help="of the CSV files; default: %(default)s")
+    parser.add_argument("--multiline", action="store_true", help="quoted cells may hold line breaks")
     if parameter.annotation == CaseSource:
         parser.add_argument("source", help="a case folder with CSV files or Parquet tables")
         parser.add_argument("--quarantine", metavar="DIR", help="set bad CSV lines aside here instead of failing")
+        parser.add_argument(
+            "--row-key", type=RowKey, default=RowKey.LINE, metavar="{line,byte}", help="what the number of a row counts"
+        )
     else:
         parser.add_argument("source", help="a folder of case folders")
 
@@ -72,6 +80,8 @@ def _add_option(parser: argparse.ArgumentParser, parameter: inspect.Parameter) -
         parser.add_argument(flag, type=kind, required=True)
     elif kind is bool:
         parser.add_argument(flag, action="store_true")
+    elif isinstance(parameter.default, tuple):
+        parser.add_argument(flag, type=kind, nargs="*", default=parameter.default, help="default: %(default)s")
     elif kind in (int, float, str):
         parser.add_argument(flag, type=kind, default=parameter.default, help="default: %(default)s")
     elif isinstance(parameter.default, Enum):
@@ -98,11 +108,11 @@ def run(spark: SparkSession, options: argparse.Namespace) -> None:
     """Run the job that parsed command-line options describe."""
     arguments = dict(vars(options))
     job, source, save = (arguments.pop(name) for name in ("job", "source", "save"))
-    encoding = arguments.pop("encoding", "UTF-8")
-    if "quarantine" in arguments:
-        source = open_case(spark, source, encoding, arguments.pop("quarantine"))
-    elif encoding.upper() != "UTF-8":
-        source = scan_case_folders(spark, source, encoding=encoding)
+    reading = {name: arguments.pop(name) for name in list(arguments) if name not in inspect.signature(job).parameters}
+    if "quarantine" in reading:
+        source = open_case(spark, source, quarantine_dir=reading.pop("quarantine"), **reading)
+    elif reading and (reading["multiline"] or reading["encoding"].upper() != "UTF-8"):
+        source = scan_case_folders(spark, source, **reading)
     rows = job(spark, source, **arguments)
     if save:
         rows.write.parquet(save)
