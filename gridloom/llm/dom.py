@@ -58,6 +58,11 @@ _ATTRIBUTE_WORDS = _table(
         "comment comments reply replies respond discussion disqus",
     }
 )
+# Inside an article an id is mostly the title of a section, in which these words are topics like any other.
+_TOPIC_WORDS = frozenset(
+    "navigation menu foot copyright legal side complementary related recommended popular trending advertising cookie "
+    "cookies consent gdpr notice alert login share sharing social discussion head top".split()
+)
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr html head body".split())
 # The open elements that a start tag ends, besides a paragraph.
 _ENDS_OPEN = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "td": {"td", "th"}, "th": {"td", "th"}}
@@ -80,15 +85,19 @@ _NOT_DISPLAYED = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IG
 _OVERLONG_NUMBER = re.compile(r"&#0*+([0-9]{0,8})[0-9]*+(?<=[0-9]{9})")
 _INVISIBLE, _LOOSE_TEXT = int(Mark.INVISIBLE), int(Mark.LOOSE_TEXT)
 _SET_APART = int(Mark.INVISIBLE | Mark.FURNITURE_WORD)
+_HEADINGS = int(Mark.HEADLINE | Mark.HEADING)
+_RUNNING_TEXT = int(Mark.PARAGRAPH) | _HEADINGS
+_NEVER_IN_A_LABEL = int(Mark.ARTICLE | Mark.MAIN) | _RUNNING_TEXT
 
 
-def _attribute_marks(attributes: str) -> int:
+def _attribute_marks(attributes: str, in_prose: bool) -> int:
     marks = 0
     for name, value in _ATTRIBUTE.findall(attributes):
         name = name.lower()
         if name in ("class", "id", "role", "itemprop"):
             for word in _NAME_WORD.findall(_NAME_OF_SOMETHING_ELSE.sub("", value)):
-                marks |= _ATTRIBUTE_WORDS.get(word.lower(), 0)
+                if not (in_prose and name == "id" and word.lower() in _TOPIC_WORDS):
+                    marks |= _ATTRIBUTE_WORDS.get(word.lower(), 0)
         elif name == "hidden" or (name == "style" and _NOT_DISPLAYED.search(value)):
             marks |= _INVISIBLE
     return marks
@@ -121,6 +130,8 @@ class Forest:
         self._open, self._n_open = [("", self._add(len(self.parents), 0))], {}
         self._pieces, self._linked, self._in_link, self._hidden = [], 0, False, 0
         self._maybe_layouts: set[int] = set()
+        # Hidden elements within a line are open without being nodes; these are their depths.
+        self._gaps: list[int] = []
         parts = _MARKUP.split(page)
         self._collect(parts[0])
         for closing, tag, attributes, text in zip(parts[2::5], parts[3::5], parts[4::5], parts[5::5]):
@@ -158,12 +169,16 @@ class Forest:
         self._pieces, self._linked = [], 0
 
     def _close(self) -> str:
-        if self._pieces:
+        is_gap = self._gaps[-1:] == [len(self._open)]
+        if self._pieces and not is_gap:
             self._flush(closing=True)
         tag, node = self._open.pop()
-        self.ends[node] = len(self.parents)
         self._n_open[tag] = self._n_open.get(tag, 1) - 1
-        self._hidden -= bool(self.marks[node] & _INVISIBLE)
+        self._hidden -= is_gap or bool(self.marks[node] & _INVISIBLE)
+        if is_gap:
+            self._gaps.pop()
+            return tag
+        self.ends[node] = len(self.parents)
         if node in self._maybe_layouts and self._has_columns(node):
             self.marks[node] &= ~int(Mark.FURNITURE_WORD)
         return tag
@@ -185,23 +200,38 @@ class Forest:
         elif tag in ("br", "hr"):
             self._pieces.append(" ")
         elif tag not in _VOID:
-            marks = _BLOCKS.get(tag, 0) | (_attribute_marks(attributes) if attributes else 0)
-            if tag in _BLOCKS:
-                ended = _ENDS_OPEN.get(tag, ())
-                while self._n_open.get("p") or self._open[-1][0] in ended:
+            own = _BLOCKS.get(tag, 0)
+            in_prose = bool(own & _HEADINGS or self._n_open.get("article"))
+            marks = own | (_attribute_marks(attributes, in_prose) if attributes else 0)
+            if tag in _BLOCKS and own != _INVISIBLE:
+                ended, unclosed = _ENDS_OPEN.get(tag, ()), "label" if own & _NEVER_IN_A_LABEL else "p"
+                while self._n_open.get("p") or self._n_open.get(unclosed) or self._open[-1][0] in ended:
                     self._close()
-            elif not marks & _SET_APART and not self._n_open.get(tag):
-                return
-            if self._pieces:
-                self._flush(closing=False)
-            self._open.append((tag, self._add(self._open[-1][1], marks)))
-            self._n_open[tag] = self._n_open.get(tag, 0) + 1
-            self._hidden += bool(marks & _INVISIBLE)
-            if marks & _SET_APART and _LAYOUT_NAME.search(attributes):
-                self._maybe_layouts.add(self._open[-1][1])
+                self._open_node(tag, marks, attributes)
+            elif marks & _INVISIBLE or (self._hidden and self._n_open.get(tag)):
+                self._push(tag, self._open[-1][1], hidden=True)
+                self._gaps.append(len(self._open))
+            elif (marks & _SET_APART and not self._in_running_text()) or self._n_open.get(tag):
+                self._open_node(tag, marks, attributes)
             if attributes.endswith("/") and marks & _INVISIBLE:
                 self._close()
 
+    def _in_running_text(self) -> bool:
+        """Whether an element that begins here is part of a sentence, whatever it is named."""
+        return bool(self.marks[self._open[-1][1]] & _RUNNING_TEXT) or any(map(str.strip, self._pieces[-3:]))
+
+    def _push(self, tag: str, node: int, hidden: bool) -> None:
+        self._open.append((tag, node))
+        self._n_open[tag] = self._n_open.get(tag, 0) + 1
+        self._hidden += hidden
+
+    def _open_node(self, tag: str, marks: int, attributes: str) -> None:
+        if self._pieces:
+            self._flush(closing=False)
+        self._push(tag, self._add(self._open[-1][1], marks), hidden=bool(marks & _INVISIBLE))
+        if marks & _SET_APART and _LAYOUT_NAME.search(attributes):
+            self._maybe_layouts.add(self._open[-1][1])
+
     def _end_tag(self, tag: str) -> None:
         if self._n_open.get(tag):
             while self._close() != tag:

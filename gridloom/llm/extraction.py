@@ -87,7 +87,7 @@ def extract_main_text(
     decoded, and white space within a block becomes one space. The model defaults to the `starter_extractor`.
 
     The whole page is read, however long, deep or malformed. A null page, or one without main text, gives the empty
-    text. Every row is kept, repeated or not, and an input column `text` is replaced.
+    text. Every row is kept, repeated or not, an empty table stays empty, and an input column `text` is replaced.
     """
     model = model or starter_extractor()
 

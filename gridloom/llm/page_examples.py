@@ -21,6 +21,7 @@ _PARTS = {
 _CONTENT_NAMES = "content|post|entry-content|article-body|story|main|post-text"
 _NOTICES = "We use cookies.|Subscribe to our newsletter.|Advertisement|Sponsored:|Sign up now."
 _LEGAL_LINES = "©|© 2019|Copyright 2021.|All rights reserved.|Privacy and terms."
+_SECTION_TITLES = "Related work|Discussion|Side effects|Comments on the method|Responses to the plan|Privacy|Results"
 
 
 class _Page:
@@ -104,6 +105,16 @@ class _Page:
         text += f' <a href="/">{link}</a>' * bool(link)
         return f"<{tag}>{text}</{tag}>" if tag else f"{text}<div></div>"
 
+    def _look_alike(self, most: int) -> str:
+        """Main text that resembles furniture: a paragraph that is one link, or a section with a telling title."""
+        if self._maybe(0.4):
+            self.blocks.append(self._words(1, 14))
+            return f'<p><a href="/">{self.blocks[-1]}</a></p>'
+        title, heading = self._pick(_SECTION_TITLES), self._pick("h2|h2|h3")
+        self.blocks.append(title)
+        body = "".join(self._content("p", 3, most) for _ in range(self._random.randint(1, 3)))
+        return self._pick("<section>{}</section>|<div>{}</div>|{}").format(f"<{heading}>{title}</{heading}>{body}")
+
     def _paragraphs(self, brief: bool) -> str:
         tag, most = self._pick("p|p|p|p|p|p|div|"), self._random.choice([3, 20, 60, 150] if brief else [50, 90, 150])
         html = self._content(tag, 1 if brief else 30, most)
@@ -120,7 +131,11 @@ class _Page:
                 html += self._content("h2", 1, 7)
             elif extra in (5, 6):
                 html += self._furniture(self._pick("advert|advert|notice|sidebar"), recognisable=True)
+            elif extra == 7 and self._is_marked:
+                html += self._look_alike(most)
             html += self._content(tag, 1, most if self._maybe(0.8) else 3)
+        while self._is_marked and self._maybe(0.25):
+            html += self._look_alike(most)
         return html
 
     def _article(self) -> str:

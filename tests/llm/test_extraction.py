@@ -1,13 +1,17 @@
 """Main-text extraction on hand-written pages, on unseen generated ones and on broken markup."""
 
+import re
+from html import unescape
 from itertools import product
 from random import Random
 
 import pytest
 
+from gridloom.llm import queries
 from gridloom.llm.dom import Forest
 from gridloom.llm.extraction import decode, extract_main_text, fit_extractor, main_blocks, starter_extractor
 from gridloom.llm.page_examples import example_pages
+from tests.compare import assert_same_rows
 from tests.llm.corpus import prose
 
 FIRST, SECOND, NOISE = (f"{prose(n, 45).capitalize()}." for n in range(3))
@@ -54,6 +58,37 @@ def test_a_wrapper_named_after_its_sidebar_keeps_an_article_without_headline(nam
     assert main_blocks([page], starter_extractor()) == [[FIRST, SECOND]]
 
 
+@pytest.mark.parametrize(
+    "inside, blocks",
+    [
+        (f'<section id="discussion"><h2>Discussion</h2><p>{NOISE}</p></section>', ["Discussion", NOISE]),
+        (f'<section id="side-effects"><p>{NOISE}</p></section>', [NOISE]),
+        (f"<section><h2>Related work</h2><p>{NOISE}</p></section>", ["Related work", NOISE]),
+        (f'<h2 id="social-impact">Social impact</h2><p>{NOISE}</p>', ["Social impact", NOISE]),
+        ('<p>See the <span class="legal-term">Water Act</span> for more.</p>', ["See the Water Act for more."]),
+        ('<pre><code><span class="hljs-comment"># flow</span>\nq = 1</code></pre>', ["# flow q = 1"]),
+        ('<p><a href="/report">The full report on the dam</a></p>', ["The full report on the dam"]),
+        ("<p>It stands un<span hidden>x<span>y</span>z</span>broken.</p>", ["It stands unbroken."]),
+        (f'<section id="comments"><h2>Comments</h2><p>{NOISE}</p></section>', []),
+    ],
+    ids=range(9),
+)
+def test_article_text_that_resembles_furniture_is_kept(inside, blocks):
+    start = f"<nav>{MENU}</nav><label>Search<article><h1>Dams</h1><p>{FIRST}</p>"
+    pages = [f"{start}{inside}<p>{SECOND}</p></article>", f"{start}<p>{SECOND}</p>{inside}</article><footer>©</footer>"]
+    assert main_blocks(pages, starter_extractor()) == [["Dams", FIRST, *blocks, SECOND], ["Dams", FIRST, SECOND, *blocks]]
+
+
+def test_report_gives_the_text_of_each_sample_pages_article(spark, study):
+    def plainly(html: str) -> str:
+        article = re.sub(r"(?s)<(script|style)\b.*?</\1>", "", re.search(r"(?s)<article\b.*</article>", html)[0])
+        return " ".join(unescape(re.sub("<[^>]*>", "", re.sub(r"</(p|h\d|li|div)>|<br/?>", " ", article))).split())
+
+    pages = queries.read_table(spark, study, "pages", "page_id", "url", "html").collect()
+    expected = [(page_id, url, plainly(html), len(plainly(html))) for page_id, url, html in pages]
+    assert_same_rows(queries.extract_page_texts(spark, study), expected)
+
+
 def test_unseen_generated_pages():
     pages, wanted = zip(*example_pages(300, seed=1))
     found = main_blocks(list(pages), starter_extractor())
