@@ -18,6 +18,7 @@ from gridloom.llm.quality_rules import apply_quality_rules
 from gridloom.llm.repeats import remove_repeats
 from gridloom.llm.scratch import stored
 from gridloom.llm.search import search
+from gridloom.llm.spans import total_length
 from gridloom.llm.tokenization import tokenize, tokenizer_path
 from gridloom.llm.toxicity import ToxicityModel, fit_toxicity_model, score_toxicity
 
@@ -131,10 +132,19 @@ def classify_toxicity(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def remove_repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
-    """What every document loses when all repeats of 400 bytes or more go, with a digest of what is left."""
-    cleaned = remove_repeats(read_table(spark, folder, "documents", "doc_id", "text"), min_length=400)
-    n_spans = F.size("removed").cast("long").alias("n_spans")
-    return cleaned.select("doc_id", "n_bytes", "n_removed", n_spans, F.sha2("kept_bytes", 256).alias("kept_sha256"))
+    """What every document loses when all repeats of 400 bytes or more go, with a digest of what is left.
+
+    Fifty words are often fewer bytes than that. `n_passage_bytes` counts those in repeated runs of fifty words or
+    more, and the cleaned `text` lacks them too.
+    """
+    cleaned = remove_repeats(read_table(spark, folder, "documents", "doc_id", "text"), min_length=400, min_words=50)
+    return cleaned.select(
+        *("doc_id", "n_bytes", "n_removed"),
+        F.size("removed").cast("long").alias("n_spans"),
+        F.sha2("kept_bytes", 256).alias("kept_sha256"),
+        total_length(F.col("passages")).alias("n_passage_bytes"),
+        F.col("clean_text").alias("text"),
+    )
 
 
 def group_near_duplicates(spark: SparkSession, folder: str) -> DataFrame:

@@ -10,7 +10,7 @@ corpus is split into groups such that equal strings always meet, and each task i
 
 An anchor with too much text for one group, as in boilerplate, is crowded. Its equal segments are counted
 instead of moved, and the distinct ones go through the same steps with longer anchors, which spread them out.
-At the last level the anchor is the whole string, so one that is still crowded is itself a repeat.
+At the last level the anchor is the whole string, and each distinct one is indexed once, with its count.
 """
 
 from collections.abc import Iterator, Sequence
@@ -18,7 +18,7 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gridloom.llm.anchors import SHORTEST_ANCHOR, cut_segments
@@ -26,9 +26,11 @@ from gridloom.llm.arrays import changes, expand, offsets_of, slices
 from gridloom.llm.bwt import repeated_ranges
 from gridloom.llm.columns import CHUNK_BYTES, digest, row_key, text_of, unused_name, with_fields
 from gridloom.llm.scratch import stored, stored_measuring
+from gridloom.llm.sieve import sieved
 from gridloom.llm.spans import byte_gaps, merged, total_length
+from gridloom.llm.word_codes import CODE_BYTES, spans_of_words, word_codes
 from gridloom.operators.joins import skew_safe_join
-from gridloom.session import task_count
+from gridloom.session import concurrently, task_count
 from gridloom.storage import release
 
 _ANCHORS_PER_GROUP = 32
@@ -70,12 +72,12 @@ def _cut(texts: pa.BinaryArray, rows: np.ndarray, starts: np.ndarray, sizes: np.
     return [bytes(data[start : start + size]) for start, size in zip(starts.tolist(), sizes.tolist())]
 
 
-def _passages(batches: Batches, length: int, join_crowded: bool) -> Batches:
+def _passages(batches: Batches, length: int) -> Batches:
     """The bytes of each text's `wanted` segments, with neighbours that are bound for the same group joined."""
     for batch in batches:
         rows = np.asarray(batch["wanted"].value_parent_indices())
         starts, sizes, groups, crowded = (np.asarray(field) for field in batch["wanted"].flatten().flatten())
-        heads = changes(rows) | changes(groups) | changes(crowded) | (crowded & (not join_crowded))
+        heads = changes(rows) | changes(groups) | changes(crowded) | crowded
         heads[1:] |= starts[1:] != (starts + sizes - length + 1)[:-1]
         firsts, lasts = np.flatnonzero(heads), np.flatnonzero(np.roll(heads, -1))
         sizes = (starts + sizes)[lasts] - starts[firsts]
@@ -119,6 +121,21 @@ def _search(batches: Batches, length: int) -> Batches:
         yield pa.record_batch({"key": batch["key"].take(rows), **ranges})
 
 
+def _indexed(passages: DataFrame, length: int) -> DataFrame:
+    """The repeated ranges of the passages, each group of which one task indexes."""
+    return (
+        passages.repartition(task_count(passages.sparkSession), "group")
+        .sortWithinPartitions("group")
+        .withColumn("size", F.length("data"))
+        .mapInArrow(partial(_search, length=length), "key binary, start long, end long")
+    )
+
+
+def _as_spans(ranges: DataFrame) -> DataFrame:
+    by_text = ranges.groupBy("key").agg(F.sort_array(F.collect_set(F.struct("start", "end"))).alias("spans"))
+    return stored(by_text.withColumn("spans", merged(F.col("spans"))))
+
+
 def _repeated_spans(texts: DataFrame, length: int, slacks: Sequence[int], max_anchor_bytes: int) -> DataFrame:
     """The maximal repeated `spans` by `key`, for rows of a `key`, its `data` and how many `copies` it has."""
     slack, *later = slacks
@@ -134,38 +151,60 @@ def _repeated_spans(texts: DataFrame, length: int, slacks: Sequence[int], max_an
     )
     shared = skew_safe_join(segments, anchors.where("n > 1"), ["anchor"])
     wanted = shared.groupBy("key").agg(F.expr("sort_array(collect_set(struct(start, size, group, crowded))) AS wanted"))
-    schema = "key binary, start int, copies long, group long, crowded boolean, data binary"
-    cut = partial(_passages, length=length, join_crowded=not later)
-    passages = skew_safe_join(texts, stored(wanted), ["key"]).mapInArrow(cut, schema)
+    wanted, n_wanted = stored_measuring(wanted, "count(*)")
     release(segments)
+    schema = "key binary, start int, copies long, group long, crowded boolean, data binary"
+    fetched = skew_safe_join(sieved(texts, wanted, n_wanted, "key"), wanted, ["key"])
+    passages = fetched.mapInArrow(partial(_passages, length=length), schema)
     passages, n_crowded = stored_measuring(passages, "count_if(crowded)")
-
-    ranges = (
-        passages.where("NOT crowded")
-        .repartition(task_count(texts.sparkSession), "group")
-        .sortWithinPartitions("group")
-        .withColumn("size", F.length("data"))
-        .mapInArrow(partial(_search, length=length), "key binary, start long, end long")
-    )
-    rest = passages.where("crowded")
-    if n_crowded and later:
-        pieces = rest.groupBy("data").agg(F.sum("copies").alias("copies")).withColumn("key", digest(F.col("data")))
-        within = _repeated_spans(stored(pieces), length, later, max_anchor_bytes).withColumnRenamed("key", "piece")
+    release(wanted)
+
+    ranges, rest = _indexed(passages.where("NOT crowded"), length), passages.where("crowded")
+    if n_crowded:
+        pieces = rest.groupBy("data").agg(F.sum("copies").alias("copies"))
+        pieces = stored(pieces.withColumn("key", digest(F.col("data"))))
+        if later:
+            within = _repeated_spans(pieces, length, later, max_anchor_bytes)
+        else:
+            within = _as_spans(_indexed(pieces.withColumns({"start": F.lit(0), "group": F.xxhash64("key")}), length))
+        release(pieces)
         places = rest.select("key", F.col("start").alias("offset"), digest(F.col("data")).alias("piece"))
-        placed = skew_safe_join(places, within, ["piece"]).select("key", "offset", F.inline("spans"))
+        placed = skew_safe_join(places, within.withColumnRenamed("key", "piece"), ["piece"])
+        placed = placed.select("key", "offset", F.inline("spans"))
         ranges = ranges.union(placed.selectExpr("key", "offset + start", "offset + end"))
-    elif n_crowded:
-        ranges = ranges.union(rest.selectExpr("key", "start", "start + length(data)"))
-    by_text = ranges.groupBy("key").agg(F.sort_array(F.collect_set(F.struct("start", "end"))).alias("spans"))
-    by_text = stored(by_text.withColumn("spans", merged(F.col("spans"))))
+    by_text = _as_spans(ranges)
     release(ranges)
     return by_text
 
 
+def _spans_in(texts: DataFrame, data: Column, length: int, max_anchor_strings: int) -> DataFrame:
+    """`_repeated_spans` of some `data` of each text."""
+    slacks = {min(int(share * length), length - SHORTEST_ANCHOR) for share in (*_SLACK_SHARES, 0)}
+    rows = texts.select("key", data.alias("data"), F.lit(1).cast("long").alias("copies"))
+    long_enough = rows.where(F.length("data") >= length)
+    return _repeated_spans(long_enough, length, sorted(slacks, reverse=True), max_anchor_strings * length)
+
+
+def _remains(text: Column, removed: Column, passages: Column) -> Column:
+    def whole_characters(part: Column) -> Column:
+        return F.coalesce(F.try_validate_utf8(part), F.btrim(F.make_valid_utf8(part), F.lit("\ufffd")))
+
+    without_either = byte_gaps(text, merged(F.sort_array(F.concat(removed, passages))))
+    return F.struct(
+        F.octet_length(text).cast("long").alias("n_bytes"),
+        removed.alias("removed"),
+        total_length(removed).alias("n_removed"),
+        F.array_join(byte_gaps(text, removed), "").cast("binary").alias("kept_bytes"),
+        passages.alias("passages"),
+        F.array_join(F.transform(without_either, whole_characters), "").alias("clean_text"),
+    )
+
+
 def remove_repeats(
     documents: DataFrame,
     min_length: int = 400,
     *,
+    min_words: int | None = None,
     max_anchor_strings: int = 120,
     id_column: str = "doc_id",
     text_column: str = "text",
@@ -173,37 +212,38 @@ def remove_repeats(
     """Remove each byte covered by a string of `min_length` UTF-8 bytes that also starts anywhere else.
 
     The other place may be in the same text and may overlap; all occurrences go, and no match crosses documents.
-    The appended columns are `n_bytes`; `removed`, the maximal removed ranges; `n_removed`; `kept_bytes`; and
-    `clean_text`, which is those bytes without the remains of characters that a range cut through.
+    The appended columns are `n_bytes`; `removed`, the maximal removed ranges; `n_removed`; and `kept_bytes`.
+
+    A passage of many short words can be shorter than that, or be spaced differently each time. With `min_words`, the
+    same search also runs over the texts' `word_codes`, and `passages` has the byte ranges of the runs of so many words
+    that occur twice. `clean_text` lacks the ranges of both kinds, and the remains of characters that one cut through.
 
     An anchor is crowded when its segments exceed the size of `max_anchor_strings` strings. That bounds a task's
-    memory and does not change the result. Only a string with more copies than that among distinct contexts is
-    recognised by a 64-bit fingerprint instead of by its bytes.
+    memory and does not change the result.
 
-    A null text is empty. Repeated rows are copies of each other, and all rows are kept. The id, which may be
-    null or repeated, only spreads copies over the tasks. An input column with a result's name is replaced.
+    A null text is empty, and a very long one is searched whole, in overlapping parts. Repeated rows are copies of each
+    other, all rows are kept, and an empty table stays empty. The id, which may be null or repeated, only spreads
+    copies over the tasks. An input column with a result's name is replaced.
     """
-    if min_length < SHORTEST_ANCHOR:
-        raise ValueError(f"min_length must be at least {SHORTEST_ANCHOR}")
-    slacks = {min(int(share * min_length), min_length - SHORTEST_ANCHOR) for share in (*_SLACK_SHARES, 0)}
-    key, text = row_key(id_column, text_column), text_of(text_column)
-    texts = documents.where(F.octet_length(text) >= min_length).select(
-        key.alias("key"), text.cast("binary").alias("data"), F.lit(1).cast("long").alias("copies")
-    )
-    key_name, spans_name = unused_name(documents, "row_key"), unused_name(documents, "row_spans")
-    by_text = _repeated_spans(texts, min_length, sorted(slacks, reverse=True), max_anchor_strings * min_length)
-
-    removed = F.coalesce(F.col(spans_name), F.array())
-    remains = byte_gaps(text, removed)
-    whole_characters = F.transform(
-        remains, lambda part: F.coalesce(F.try_validate_utf8(part), F.btrim(F.make_valid_utf8(part), F.lit("�")))
-    )
-    result = F.struct(
-        F.octet_length(text).cast("long").alias("n_bytes"),
-        removed.alias("removed"),
-        total_length(removed).alias("n_removed"),
-        F.array_join(remains, "").cast("binary").alias("kept_bytes"),
-        F.array_join(whole_characters, "").alias("clean_text"),
-    )
-    joined = documents.withColumn(key_name, key).join(by_text.toDF(key_name, spans_name), key_name, "left")
-    return with_fields(joined, result).drop(key_name, spans_name)
+    if min_length < SHORTEST_ANCHOR or (min_words is not None and min_words < 2):
+        raise ValueError(f"min_length must be at least {SHORTEST_ANCHOR}, and min_words at least 2")
+    key, text, spark = unused_name(documents, "row_key"), text_of(text_column), documents.sparkSession
+    keyed = documents.withColumn(key, row_key(id_column, text_column))
+    texts = keyed.select(F.col(key).alias("key"), text.alias("text"))
+    searches = [(F.col("text").cast("binary"), min_length)]
+    searches += [(word_codes(F.col("text")), CODE_BYTES * min_words)] if min_words else []
+    by_bytes, *by_words = concurrently(spark, lambda search: _spans_in(texts, *search, max_anchor_strings), searches)
+
+    removed, passages = unused_name(documents, "byte_spans"), unused_name(documents, "word_spans")
+    none = F.array().cast("array<struct<start: long, end: long>>")
+    in_words = by_words[0] if min_words else by_bytes.limit(0)
+    both = by_bytes.toDF(key, removed).join(in_words.toDF(key, passages), key, "full")
+    found, n_found = stored_measuring(both, "count(*)")
+    release(both)
+
+    # Most texts have no repeat, and pass by without being shuffled.
+    spared, suspect = (sieved(keyed, found, n_found, key, how) for how in ("left_anti", "left_semi"))
+    joined = suspect.join(found, key, "left")
+    joined = joined.withColumn(passages, spans_of_words(text, F.coalesce(passages, none)) if min_words else none)
+    cut = with_fields(joined, _remains(text, F.coalesce(removed, none), F.col(passages))).drop(key, removed, passages)
+    return cut.union(with_fields(spared, _remains(text, none, none)).drop(key))

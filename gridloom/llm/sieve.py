@@ -10,8 +10,8 @@ _KEYS_PER_WORD = 4
 _BITS_PER_KEY = 4
 
 
-def sieved(rows: DataFrame, keys: DataFrame, n_keys: int, column: str) -> DataFrame:
-    """All rows whose `column` occurs in `keys`, and a few of the others.
+def sieved(rows: DataFrame, keys: DataFrame, n_keys: int, column: str, how: str = "left_semi") -> DataFrame:
+    """All rows whose `column` occurs in `keys`, and a few of the others; with `left_anti`, exactly the rest.
 
     The keys become a blocked Bloom filter of at most `_MAX_WORDS` 64-bit words, which is broadcast. More keys than
     it has room for only make it let more of the other rows through.
@@ -22,4 +22,4 @@ def sieved(rows: DataFrame, keys: DataFrame, n_keys: int, column: str) -> DataFr
     mask = reduce(Column.bitwiseOR, bits)
     sieve = keys.groupBy(word.alias("sieve_word")).agg(F.bit_or(mask).alias("sieve_bits"))
     passes = (word == F.col("sieve_word")) & (F.col("sieve_bits").bitwiseAND(mask) == mask)
-    return rows.join(F.broadcast(sieve), passes, "left_semi")
+    return rows.join(F.broadcast(sieve), passes, how)

@@ -1,16 +1,19 @@
 """Repeat removal, and the index behind it, against counting every string."""
 
+import re
 from collections import Counter
+from hashlib import sha256
 from os.path import commonprefix
 from random import Random
 
 import numpy as np
 import pytest
 
+from gridloom.llm import queries
 from gridloom.llm.anchors import cut_segments
 from gridloom.llm.bwt import Transform, bounded_lcp, suffix_ranks
 from gridloom.llm.repeats import remove_repeats
-from tests.llm.corpus import LONG_TEXT, by_id, frame, prose
+from tests.llm.corpus import LONG_TEXT, by_id, frame, prose, write_corpus
 
 
 def assert_matches_brute_force(spark, texts, length, **options):
@@ -71,3 +74,29 @@ def test_boilerplate_copies_and_near_misses(spark):
 def test_clean_text_has_no_halves_of_characters(spark):
     cleaned = remove_repeats(frame(spark, ["one shared passage é", "two shared passage è"]), 10)
     assert sorted(row.clean_text for row in cleaned.collect()) == ["one", "two"]
+
+
+def covered(texts: list[bytes], unit: bytes, length: int) -> list[np.ndarray]:
+    """For each text, which bytes lie in a run of so many matches of `unit` that occurs twice."""
+    units = [list(re.finditer(unit, text)) for text in texts]
+    runs = [[own[at : at + length] for at in range(len(own) - length + 1)] for own in units]
+    keyed = [[(hash(tuple(map(re.Match.group, run))), run[0].start(), run[-1].end()) for run in own] for own in runs]
+    seen, masks = Counter(key for own in keyed for key, *_ in own), [np.zeros(len(text), bool) for text in texts]
+    for mask, own in zip(masks, keyed):
+        for key, start, end in own:
+            mask[start:end] |= seen[key] > 1
+    return masks
+
+
+def test_report_counts_long_strings_and_also_cuts_shorter_runs_of_fifty_words(spark, tmp_path):
+    fifty, one_less = prose("fifty", 50, "a be é"), prose("less", 49, "a be é")
+    long = prose("long", 45, "lengthy wording")
+    texts = [f"{prose(n, 20)} <{n}> {shared} <{n}> end" for n, shared in enumerate([fifty, one_less, long] * 2)]
+    texts += [fifty.replace(" ", "\n "), prose("alone", 90), ""]
+    data = [text.encode() for text in texts]
+    found = by_id(queries.remove_repeated_passages(spark, write_corpus(tmp_path, list(enumerate(texts)))))
+    for n, (gone, in_runs) in enumerate(zip(covered(data, rb"(?s).", 400), covered(data, rb"\S+", 50))):
+        codes, n_spans = np.frombuffer(data[n], np.uint8), np.diff(gone, prepend=False, append=False).sum() // 2
+        kept, clean = codes[~gone].tobytes(), codes[~gone & ~in_runs].tobytes().decode()
+        assert found[n][1:] == (len(codes), gone.sum(), n_spans, sha256(kept).hexdigest(), in_runs.sum(), clean)
+    assert [(found[n].n_removed > 0, found[n].n_passage_bytes > 0) for n in range(3)] == [(0, 1), (0, 0), (1, 0)]
