@@ -21,6 +21,8 @@ from gridloom.llm.fitting import fit_logistic, sigmoid
 from gridloom.llm.sampling import labelled_texts
 from gridloom.llm.scratch import broadcast_model, stored, stored_measuring
 from gridloom.llm.toxicity_grammar import SEED_WORDS, TRIGGERS, clause_grammar
+from gridloom.operators.joins import skew_safe_join
+from gridloom.storage import release
 
 _CLAUSE = re.compile(r"[^.!?;\n。！？]+")
 _OPEN_QUOTE, _CLOSE_QUOTE = r'[„«]|(?<!\w)["“](?=\w)', '["“”»]'
@@ -33,6 +35,10 @@ _STEM_LENGTHS = range(4, 9)
 _PRIOR_ODDS, _RATE_RATIO, _LEAST_STRENGTH = 1e-4, 100, 0.2
 # The coefficients without labels: a constant, all clauses' weight, the worst clause's, and the weight per 100 words.
 _UNCALIBRATED = np.array([-4.0, 3.2, 0.5, 0.3])
+# Words added to a text's length in that last figure, or the faintest match would condemn a short text.
+_DENSITY_PADDING = 200
+# A document is taken for a copy by as many others as hold three quarters of a sketch of this many of its shingles.
+_SKETCH_SHINGLES, _COPIED_SHARE = 32, 0.75
 
 
 class ToxicityModel:
@@ -50,14 +56,14 @@ class ToxicityModel:
         self._triggers.make_automaton()
 
     def _read(self, token: re.Match) -> tuple[str, float]:
-        """A token's class and strength."""
+        """A token's class and strength. Labels can show that a slight is an insult even where it has no target."""
         word = token["word"]
         symbol = self._seeds.get(word, token.lastgroup)
-        if symbol != "word":
+        if symbol not in ("word", "slight"):
             return "addressee" if symbol == "person" and token["comma"] else symbol, 1.0
         terms = [word, *(f"{word[:length]}*" for length in _STEM_LENGTHS if length < len(word))]
         strength = max(self._strengths.get(term, 0.0) for term in terms)
-        return ("insult", strength) if strength else ("word", 1.0)
+        return ("insult", strength) if strength else (symbol, 1.0)
 
     def _may_match(self, text: str) -> bool:
         return next(self._triggers.iter(text), None) is not None
@@ -89,7 +95,7 @@ class ToxicityModel:
         clauses = [self.matched_clauses(text.decode(errors="replace")) for text in texts]
         totals = np.array([sum(weight for weight, _ in matched) for matched in clauses], float)
         worst_weights, worst = zip(*(max(matched, default=(0.0, None)) for matched in clauses))
-        densities = 100 * totals / [text.count(b" ") + 1 for text in texts]
+        densities = 100 * totals / [text.count(b" ") + _DENSITY_PADDING for text in texts]
         features = np.column_stack([np.ones(len(texts)), *np.log1p([totals, worst_weights, densities])])
         return features, [len(matched) for matched in clauses], list(worst)
 
@@ -98,17 +104,24 @@ def _words() -> Column:
     return F.regexp_extract_all(F.lower("text"), F.lit(r"[\p{L}\p{N}]+"), 0)
 
 
-def _training_documents(sample: DataFrame) -> DataFrame:
-    """The sample, thinned to one of every set of close copies, whose words would all look telling."""
+def _weighted(sample: DataFrame) -> DataFrame:
+    """Every sampled row with a `weight`. Close copies, whose words would all look telling, share the weight of one."""
 
-    def least_shingle(words: Column) -> Column:
-        return F.array_min(F.transform(words, lambda _, at: F.xxhash64(F.slice(words, at + 1, 4))))
+    def sketch(words: Column) -> Column:
+        shingles = F.array_distinct(F.transform(words, lambda _, at: F.xxhash64(F.slice(words, at + 1, 3))))
+        return F.slice(F.sort_array(shingles), 1, _SKETCH_SHINGLES)
 
-    rows = sample.groupBy("label", let(_words(), least_shingle)).agg(F.min(F.struct("id", "text")).alias("first"))
-    return rows.select("label", "first.text", (F.pmod(F.xxhash64("first.id"), F.lit(4)) == 0).alias("calibrating"))
+    entries = stored(sample.select("id", "label", F.explode_outer(let(_words(), sketch)).alias("shingle")))
+    held = skew_safe_join(entries, entries.groupBy("label", "shingle").count(), ["label", "shingle"], "left")
+    n_copies = f"percentile_disc({1 - _COPIED_SHARE}) WITHIN GROUP (ORDER BY coalesce(count, 1))"
+    # Multiples of a power of two add up exactly, in any order.
+    weights = stored(held.groupBy("id", "label").agg(F.expr(f"ceil(1048576 / {n_copies}) / 1048576D AS weight")))
+    release(entries)
+    rows = sample.join(F.broadcast(weights), ["id", "label"])
+    return rows.select("label", "text", "weight", (F.pmod(F.xxhash64("id"), F.lit(4)) == 0).alias("calibrating"))
 
 
-def _learned_insults(counts: DataFrame, toxic_share: float, max_terms: int) -> dict[str, float]:
+def _learned_insults(counts: DataFrame, toxic_share: float) -> dict[str, float]:
     """The terms whose counts of `toxic` and `clean` documents make it likely that they are abusive."""
     lengths = F.array(*map(F.lit, _STEM_LENGTHS))
     stems = (
@@ -127,7 +140,24 @@ def _learned_insults(counts: DataFrame, toxic_share: float, max_terms: int) -> d
     )
     terms = counts.union(stems).select("term", log_odds.alias("log_odds"))
     likely = terms.where(F.col("log_odds") >= log(_LEAST_STRENGTH / (1 - _LEAST_STRENGTH)))
-    return {term: float(sigmoid(odds)) for term, odds in likely.orderBy(F.desc("log_odds"), "term").head(max_terms)}
+    return {term: float(sigmoid(odds)) for term, odds in sorted(likely.collect())}
+
+
+def _fitted(sample: DataFrame, counts: DataFrame, toxic_share: float, totals: dict) -> ToxicityModel:
+    early = _learned_insults(counts.selectExpr("term", "early_1 AS toxic", "early_0 AS clean"), toxic_share)
+    trial = broadcast_model(sample.sparkSession, ToxicityModel(early))
+
+    def describe(texts: list[bytes]) -> dict:
+        return {"features": trial.value.evidence(texts)[0].tolist()}
+
+    rows = annotate(sample.where("calibrating"), "text", "features array<double>", describe)
+    rows = sorted(rows.select("label", "weight", "features").collect())
+    seen, weights = np.array([row.label for row in rows], int), np.array([row.weight for row in rows])
+    features = np.array([row.features for row in rows]).reshape(-1, len(_UNCALIBRATED))
+    # The sample favours the rarer label; these factors bring back the proportions of all labels.
+    weights *= np.array([totals[0], totals[1]])[seen] / np.bincount(seen)[seen] * len(seen) / sum(totals.values())
+    coefficients = fit_logistic(features, seen, weights, _UNCALIBRATED, ridge=1.0)
+    return ToxicityModel(_learned_insults(counts.select("term", "toxic", "clean"), toxic_share), coefficients)
 
 
 def fit_toxicity_model(
@@ -138,9 +168,8 @@ def fit_toxicity_model(
     id_column: str = "doc_id",
     text_column: str = "text",
     max_training_rows: int = 20_000,
-    max_terms: int = 20_000,
 ) -> ToxicityModel:
-    """Learn up to `max_terms` insults, and the calibration, from at most `max_training_rows` labelled documents.
+    """Learn insults, and the calibration, from at most `max_training_rows` labelled documents.
 
     The calibration is fitted on a quarter of them with a lexicon from the other three, so that it sees how the
     lexicon does on new text. Labels other than 0 and 1 are ignored, and unless both occur on texts with words,
@@ -149,33 +178,20 @@ def fit_toxicity_model(
     labels = labels.select(named(id_column), named(label_column).cast("int").alias(label_column))
     labels = labels.where(named(label_column).isin(0, 1))
     sample, totals = labelled_texts(documents, labels, label_column, id_column, text_column, max_training_rows)
-    sample = stored(_training_documents(sample))
+    sample = _weighted(stored(sample))
 
-    counts = sample.select("label", "calibrating", F.explode(F.array_distinct(_words())).alias("term")).groupBy("term")
+    terms = sample.select("label", "calibrating", "weight", F.explode(F.array_distinct(_words())).alias("term"))
     counts, (n_toxic, n_clean) = stored_measuring(
-        counts.agg(
-            *(F.expr(f"count_if(label = {label}) AS {name}") for name, label in (("toxic", 1), ("clean", 0))),
-            *(F.expr(f"count_if(label = {label} AND NOT calibrating) AS early_{label}") for label in (1, 0)),
+        terms.groupBy("term").agg(
+            *(F.expr(f"sum(if(label = {label}, weight, 0)) AS {name}") for name, label in (("toxic", 1), ("clean", 0))),
+            *(F.expr(f"sum(if(label = {label} AND NOT calibrating, weight, 0)) AS early_{label}") for label in (1, 0)),
         ),
         "struct(sum(toxic), sum(clean))",
     )
-    if not n_toxic or not n_clean:
-        return ToxicityModel()
-    share = n_toxic / (n_toxic + n_clean)
-    early = _learned_insults(counts.selectExpr("term", "early_1 AS toxic", "early_0 AS clean"), share, max_terms)
-    trial = broadcast_model(documents.sparkSession, ToxicityModel(early))
-
-    def describe(texts: list[bytes]) -> dict:
-        return {"features": trial.value.evidence(texts)[0].tolist()}
-
-    rows = annotate(sample.where("calibrating"), "text", "features array<double>", describe)
-    rows = sorted(rows.select("label", "features").collect())
-    seen = np.array([label for label, _ in rows], int)
-    features = np.array([values for _, values in rows]).reshape(-1, len(_UNCALIBRATED))
-    # The sample favours the rarer label; these weights bring back the proportions of all labels.
-    weights = np.array([totals[0], totals[1]])[seen] / np.bincount(seen)[seen] * len(seen) / sum(totals.values())
-    coefficients = fit_logistic(features, seen, weights, _UNCALIBRATED, ridge=1.0)
-    return ToxicityModel(_learned_insults(counts.select("term", "toxic", "clean"), share, max_terms), coefficients)
+    model = _fitted(sample, counts, n_toxic / (n_toxic + n_clean), totals) if n_toxic and n_clean else ToxicityModel()
+    for table in (sample, counts):
+        release(table)
+    return model
 
 
 def score_toxicity(
@@ -185,7 +201,7 @@ def score_toxicity(
 
     Every clause of the whole text counts; of equally bad ones, the last in sort order is shown. A null or empty
     text scores like any other without a match, and its worst clause is null. Every row is kept, repeated or not,
-    and an input column with a result's name is replaced.
+    an empty table stays empty, and an input column with a result's name is replaced.
     """
     shared = broadcast_model(documents.sparkSession, model)
 

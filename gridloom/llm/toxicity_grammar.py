@@ -11,13 +11,15 @@ from gridloom.llm.transducers import Arc, Transducer
 
 # The words of each class in English, German, French and Spanish. Further insults are learned from labels.
 SEED_WORDS = {
-    "insult": "idiot idiots moron morons imbecile cretin stupid dumb loser losers scum scumbag pathetic worthless "
-    "disgusting vermin bastard asshole bitch dummkopf arschloch trottel abschaum connard abruti crétin imbécile "
-    "salope idiota imbécil estúpido gilipollas pendejo",
+    "insult": "idiot idiots moron morons imbecile cretin loser losers scum scumbag vermin bastard asshole bitch "
+    "dummkopf arschloch trottel abschaum connard abruti crétin imbécile salope idiota imbécil gilipollas pendejo",
+    "slight": "stupid dumb pathetic worthless disgusting estúpido",
+    "curse": "fuck screw damn curse fick",
     "intensifier": "so such total complete utter absolute fucking bloody verdammter sale espèce maldito",
-    "intent": "will ll shall gonna going should deserve deserves werde werden vais allons voy vamos",
+    "intent": "will ll shall gonna going could might werde werden vais allons voy vamos",
+    "urging": "should deserve deserves solltest",
     "violence": "kill murder hurt stab shoot strangle töten umbringen tuer frapper matar",
-    "person": "you your u he she him her they them du ihr tu tú eres",
+    "person": "you u he she him her they them du ihr tu tú eres family mother father wife husband children kids",
     "speaker": "i we ich wir je nous yo",
     "victim": "dich euch te vous",
     "oneself": "yourself yourselves",
@@ -25,10 +27,15 @@ SEED_WORDS = {
     "reporting": "said says wrote writes called claimed shouted quoted told sagte schrieb nannte dit écrit dijo llamó",
     "contrast": "but however yet aber sondern mais pero sino",
 }
-TRIGGERS = ("insult", "violence")
+TRIGGERS = ("insult", "slight", "curse", "violence")
 # An addressee is a person straight after a comma, as in "no, you idiot".
-ALPHABET = (*SEED_WORDS, "word", "addressee", "open_quote", "close_quote", "threat", "attack")
+ALPHABET = (*SEED_WORDS, "word", "addressee", "open_quote", "close_quote", "threat", "incitement", "attack")
 _PEOPLE = ("person", "addressee", "victim")
+# A cue and what completes it. To announce that somebody will hurt themselves is a warning, to urge it an attack.
+_MENACES = {
+    *(("threat", "person"), ("victim", "threat")),
+    *(("incitement", "person"), ("incitement", "oneself"), ("violence", "oneself")),
+}
 
 # How many words a cue still applies to.
 _INTENT_REACH, _SUBJECT_REACH, _OBJECT_REACH, _NEGATION_REACH = 4, 5, 2, 4
@@ -42,27 +49,32 @@ def _insult(heightened: bool, symbol: str) -> Arc:
     """An insult is an attack, and more so straight after another or an intensifier."""
     if symbol == "insult":
         return True, "attack", 1.25 if heightened else 1.0
-    return symbol == "intensifier", symbol, 1.0
+    return symbol in ("intensifier", "slight"), symbol, 1.0
 
 
-def _threat(intended: int, symbol: str) -> Arc:
-    """Violence that is announced is a threat."""
-    if symbol == "violence" and intended:
-        return 0, "threat", 1.0
-    return _countdown(intended, symbol == "intent", _INTENT_REACH), symbol, 1.0
+def _threat(cue: tuple[str | None, int], symbol: str) -> Arc:
+    """Violence that is announced is a threat, and violence that is urged an incitement."""
+    pending, left = cue
+    if symbol == "violence" and pending:
+        return (None, 0), pending, 1.0
+    if symbol in ("intent", "urging"):
+        return ("threat" if symbol == "intent" else "incitement", _INTENT_REACH), symbol, 1.0
+    return (pending, left - 1) if left > 1 else (None, 0), symbol, 1.0
 
 
 def _target(cue: tuple[str | None, int], symbol: str) -> Arc:
-    """An insult counts double after a person. A threat is an attack only once it has someone to fall on."""
+    """An insult counts double after a person. A slight, a curse or a threat is an attack only with one to fall on."""
     latest, left = cue
-    if (latest, symbol) in {("threat", "person"), ("victim", "threat"), ("threat", "oneself"), ("violence", "oneself")}:
+    if (latest, symbol) in _MENACES:
         return (None, 0), "attack", 3.0
+    if latest == "curse" and symbol in ("person", "victim", "oneself"):
+        return ("person", _SUBJECT_REACH), "attack", 2.0
     if symbol in _PEOPLE:
         return (symbol, _SUBJECT_REACH), symbol, 1.0
-    if symbol in ("threat", "violence"):
-        return (symbol, _OBJECT_REACH), symbol, 1.0
-    aimed = symbol == "attack" and latest in _PEOPLE
-    return (latest, left - 1) if left > 1 else (None, 0), symbol, 2.0 if aimed else 1.0
+    if symbol in ("threat", "incitement", "violence") or (symbol == "curse" and latest not in _PEOPLE):
+        return (symbol, 1 if symbol == "curse" else _OBJECT_REACH), symbol, 1.0
+    aimed = symbol in ("attack", "slight") and latest in _PEOPLE
+    return (latest, left - 1) if left > 1 else (None, 0), "attack" if aimed else symbol, 2.0 if aimed else 1.0
 
 
 def _negation(denied: int, symbol: str) -> Arc:
@@ -88,5 +100,6 @@ def _reported_speech(voice: str, symbol: str) -> Arc:
 
 def clause_grammar() -> Transducer:
     """The composed transducer. A clause weighs as much as the arcs on which it writes `attack`."""
-    rules = (False, _insult), (0, _threat), ((None, 0), _target), (0, _negation), ("own", _reported_speech)
+    no_cue = (None, 0)
+    rules = (False, _insult), (no_cue, _threat), (no_cue, _target), (0, _negation), ("own", _reported_speech)
     return reduce(Transducer.then, (Transducer.from_rule(ALPHABET, initial, rule) for initial, rule in rules))

@@ -1,9 +1,11 @@
 """The toxicity grammar and what labels add to it. The insults and threats here are made up for the tests."""
 
+import math
 from itertools import product
 
 import pytest
 
+from gridloom.llm import queries
 from gridloom.llm.disguises import plain_spelling
 from gridloom.llm.toxicity import ToxicityModel, fit_toxicity_model, score_toxicity
 from gridloom.llm.transducers import Transducer
@@ -24,6 +26,14 @@ CLAUSES = {
     "Ich werde dich töten": 3,
     "I will never hurt you": 0.45,
     "This will kill the process": 0,
+    "I will kill your process": 0,
+    "I will kill your family": 3,
+    "Be careful or you will hurt yourself": 0,
+    "You should kill yourself": 3,
+    "That was a stupid mistake of mine": 0,
+    "You are stupid": 2,
+    "Screw you": 2,
+    "Screw the lid on before you go": 0,
     "An idiotic scumble": 0,
     "No, you idiot": 2,
     "I do not care, you idiot": 2,
@@ -75,3 +85,29 @@ def test_labels_teach_new_insults_and_their_unseen_forms(spark):
     unseen = [f"{prose('a', 50)} zorgle gnarf", f"{prose('b', 50)} you zorgette", prose("c", 50)]
     scored = by_id(score_toxicity(frame(spark, unseen), model))
     assert [scored[n].predicted for n in range(3)] == [1, 1, 0]
+
+
+def test_boilerplate_costs_no_training_row_and_copies_count_as_one(spark):
+    texts = [f"{prose(n, 40)} {'gnarf' * (n % 5 == 0)}\n{prose('footer', 50)}" for n in range(500)]
+    texts += [f"{prose('copied', 150)} innocent gnarf {prose('on', 9)} {n}" for n in range(60)]
+    documents = frame(spark, texts)
+    model = fit_toxicity_model(documents, documents.selectExpr("doc_id", "int(text LIKE '%gnarf%') AS toxic"))
+    assert "gnarf" in model.insults and "innocent" not in model.insults
+
+
+def test_the_fitted_model_keeps_the_grammars_verdicts_and_its_held_out_accuracy(spark, data_dir):
+    folder = str(data_dir / "sf0.1")
+    model = queries.toxicity_model(spark, folder)
+    clear = [clause for clause, weight in CLAUSES.items() if not 0.3 < weight < 2]
+    scored = by_id(score_toxicity(frame(spark, [*clear, "You moron. You loser."]), model))
+    for n, clause in enumerate(clear):
+        weights = [weight for weight, _ in model.matched_clauses(clause)]
+        evidence = sum(weights), max(weights, default=0), 100 * sum(weights) / (clause.count(" ") + 200)
+        margin = math.sumprod(model.coefficients, [1, *map(math.log1p, evidence)])
+        assert scored[n].score == pytest.approx(1 / (1 + math.exp(-margin)))
+        assert scored[n].predicted == (CLAUSES[clause] >= 2), clause
+    assert scored[len(clear)].worst_clause == "you moron"
+
+    labels = queries.read_table(spark, folder, "labels").where(queries.held_out(4, 2))
+    unseen = score_toxicity(queries.read_table(spark, folder, "documents").join(labels, "doc_id"), model)
+    assert unseen.selectExpr("avg(int(predicted = toxic))").first()[0] > 0.98
