@@ -125,7 +125,8 @@ def pii_spans(text: Column, model: PiiModel) -> Column:
 def find_pii(documents: DataFrame, model: PiiModel | None = None, *, text_column: str = "text") -> DataFrame:
     """Append `pii`, the `pii_spans` of each whole text, by default with the `starter_model`.
 
-    A null or empty text has none. Every row is kept, repeated or not, and an input column `pii` is replaced.
+    A null or empty text has none. Every row is kept, repeated or not, an empty table stays empty, and an input
+    column `pii` is replaced.
     """
     return documents.withColumn("pii", pii_spans(text_of(text_column), model or starter_model(documents.sparkSession)))
 
@@ -133,7 +134,8 @@ def find_pii(documents: DataFrame, model: PiiModel | None = None, *, text_column
 def redact_pii(documents: DataFrame, model: PiiModel | None = None, *, text_column: str = "text") -> DataFrame:
     """Replace the spans of `find_pii` by their kind, as in `<EMAIL>`, and leave every other column as it is.
 
-    Spans that overlap or touch become one, of the first one's kind. A null text stays null.
+    Spans that overlap or touch become one, of the first one's kind. A null text stays null, a very long one is
+    searched whole, repeated rows are each redacted, and an empty table stays empty.
     """
     text = named(text_column).cast("string")
 

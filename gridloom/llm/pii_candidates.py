@@ -118,7 +118,8 @@ _AMERICAN_PHONE = r"(?:\+1 )?(?:\([0-9]{3}\) ?|(?<![0-9])[0-9]{3}[-. ])[0-9]{3}[
 _NATIONAL_PHONE = r"\(?[0-9](?<![0-9]{2})[0-9]{1,4}\)?(?:[-. ]?[0-9]{2,4}){1,4}(?![0-9])"
 _SSN = r"[0-9](?<![0-9]{2})[0-9]{2}([- ]?)[0-9]{2}\1[0-9]{4}(?![0-9])"
 _IBAN = r"[A-Z](?<!\w.)[A-Z][0-9]{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?(?!\w)"
-_LONG_TOKEN = r"(?<![\w-])(?=[\w-]{20})(?=[A-Za-z_-]*+[0-9])[\w-]{20,200}+(?![\w-])"
+_LONG_TOKEN = r"(?<![\w-])(?=[\w-]{20})(?=[A-Za-z_-]*+[0-9])[\w-]{20,}+"
+_WEB_TOKEN = r"eyJ(?<![\w-]{4})[\w-]++\.[\w-]++\.[\w-]++"
 _ACCESS_KEY = r"AKIA[A-Z0-9]{16}(?!\w)"
 _NAMED_SECRET = rf"""(?<=[=:"' ])(?<=[=:] ?["']?)(?<={_SECRET_NAME} ?["']?)[^\s"',;]{{6,}}+"""
 
@@ -136,6 +137,7 @@ GENERATORS = (
     Generator("iban", "[0-9]{8}", _IBAN),
     Generator("secret", "[0-9]", _LONG_TOKEN),
     Generator("secret", "", _ACCESS_KEY),
+    Generator("secret", "", _WEB_TOKEN),
     Generator("secret", "[=:]", _NAMED_SECRET),
 )
 

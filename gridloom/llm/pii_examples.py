@@ -26,6 +26,7 @@ _IBANS = "I`DE`99 9999 9999 9999 9999 99|I`GB`99AAAA99999999999999|I`ES`99999999
 _IPV6 = "`2001`:hhh:hhhh::hhhh:hhh|`2`hhh:hhhh:hh:hhhh:hhh:hhhh:h:hhhh|`fe80`::hhhh:hhh:hhhh"
 _SPELLED_EMAILS = "aaaaa `[at]` aaaaaa `[dot] com`|aaa.aaaaa`(at)`aaaaaaa`.org`|aaaa99 `(at)` aaaa `(dot) net`"
 _DIGESTS = "h" * 32 + "|" + "h" * 40
+_WEB_TOKENS = "|".join(f"`eyJ`{'x' * 33}.`eyJ`{'x' * size}.{'x' * 43}" for size in (30, 110, 300))
 _NUMBERS = "2999999|29999999|299999999|2999999999|299999999999|2999999999999|N9999999999999999"
 _DATES = "`20`99-`0`2-`1`9|`1`9.`0`2.`20`99|`19`99-`20`99|`20`99 `20`99 `20`99|`1`9:`3`9:`4`9"
 _AMOUNTS = "29 999 999|2.999.999|299 999 999|29.999999|299.9999|29 99 299|299.29.299.99|29.99.99.29"
@@ -44,6 +45,8 @@ _RECIPES = (
     ("email", _SPELLED_EMAILS, "||write to "),
     ("secret", "`AKIA`AAAAAAAAAAAAAAAA|`AKIA`AA9AAAA99AAAA9AA|`ghp_`" + "x" * 36 + "|`sk-`" + "x" * 32, "|||key "),
     ("secret", f"{_DIGESTS}|{'h' * 18}|Aaaaaa99!|aaaaaaa9|xxx9xxxxxx|9{'x' * 27}", _SECRET_LEADS),
+    ("secret", _WEB_TOKENS, "||Bearer |jwt="),
+    ("secret", f"9{'x' * 70}|9{'x' * 260}", _SECRET_LEADS),
     (None, _NUMBERS, f"||||||{_OTHER_LEADS}"),
     (None, "299-299-9999|299-29-9999|299-9999|29-99999-99|2999 9999|L`4`99999999999999", _OTHER_LEADS),
     (None, _DATES, "|on |from |call on "),

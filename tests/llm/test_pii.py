@@ -67,6 +67,14 @@ def test_context_decides_what_is_redacted(spark):
     assert [redacted[n] for n in sorted(redacted)] == [*(after or before for before, after in expected.items()), None]
 
 
+def test_a_credential_of_any_length_is_redacted(spark):
+    # Random letters stand in for the tokens.
+    noise = "".join(Random(1).choices("abcdefghijkLMNOPQRSTUVwxyz0123456789", k=1000))
+    texts = [f"Authorization: Bearer {noise} ok", f"sent eyJ{noise[:30]}.eyJ{noise[30:600]}.{noise[600:643]} ok"]
+    redacted = dict(redact_pii(frame(spark, texts)).collect())
+    assert redacted == {0: "Authorization: Bearer <SECRET> ok", 1: "sent <SECRET> ok"}
+
+
 def test_model_holds_on_sentences_that_it_has_not_seen(spark):
     examples = list(example_sentences(600, seed=1))
     found = by_id(find_pii(frame(spark, [example["text"] for example in examples])))
