@@ -40,6 +40,11 @@ class MinHash:
         """How many shingles of a set of each size a similar set can lack."""
         return sizes * (self._threshold.denominator - self._threshold.numerator) // self._threshold.denominator
 
+    def spare_as_smaller(self, sizes: np.ndarray) -> np.ndarray:
+        """`spare` for a similar set that is at least as large."""
+        part, whole = self._threshold.as_integer_ratio()
+        return sizes * (whole - part) // (whole + part)
+
     def shingle_sets(self, texts: list[bytes]) -> list[np.ndarray]:
         """The distinct 64-bit hashes of each text's shingles. Fewer than `width` words, but not none, are one."""
         words, padding = Words(texts, _WORDS), self.width - 1

@@ -6,9 +6,11 @@
 3. Tasks confirm links within blocks of bounded size and return a spanning forest, which `stars` connects.
 4. In a group of several blocks, the nodes that did not end up in its main component are then compared with all
    the others, a pair of blocks at a time, unless too many of their shingles are theirs alone for any link.
+5. Where several large components share a group, like two versions of a template, `prefix_filter` first sets them
+   apart, each with just the other nodes that it could be linked to.
 
-So a huge group of copies, or of texts that only share boilerplate, costs linear work, and no link is given up.
-Only a crowd of texts that all fall just short of the threshold with each other takes quadratic time.
+So huge groups of copies, or of texts that only share boilerplate, cost linear work, and no link is given up. Quadratic
+time is left for crowds that fall short of the threshold with each other while even their rarest shingles are shared.
 """
 
 from collections.abc import Iterator
@@ -22,10 +24,11 @@ from pyspark.sql import functions as F
 from gridloom.llm.arrays import lists
 from gridloom.llm.columns import annotate, named, row_key, text_chunks, text_of, unused_name
 from gridloom.llm.minhash import MinHash
+from gridloom.llm.prefix_filter import meeting_places
 from gridloom.llm.scratch import stored, stored_measuring
 from gridloom.llm.sieve import sieved
 from gridloom.llm.stars import star_components
-from gridloom.operators.joins import skew_safe_join
+from gridloom.operators.joins import skew_safe_join, stack
 from gridloom.session import task_count
 from gridloom.storage import release
 
@@ -126,10 +129,31 @@ def _labelled(nodes: DataFrame, labels: DataFrame) -> DataFrame:
     return skew_safe_join(nodes, labels, ["node"], "left").withColumn("label", F.coalesce("label", "node"))
 
 
+def _with_rivals_apart(members: DataFrame, texts: DataFrame, minhash: MinHash, block_size: int) -> DataFrame:
+    """The members, with each group that holds several components of over a block dealt out anew.
+
+    Such a component gets a group of its own, under a negative pivot. Nodes that only meet smaller ones stay together.
+    """
+    parts = members.groupBy("pivot", "label").agg(F.sum("places").alias("places"))
+    rivalries = parts.where(F.col("places") > block_size).groupBy("pivot").count().where("count > 1").select("pivot")
+    rivalries, n_rivalries = stored_measuring(rivalries, "count(*)")
+    if not n_rivalries:
+        return members
+    contested, settled = (skew_safe_join(members, rivalries, ["pivot"], how) for how in ("left_semi", "left_anti"))
+    nodes = contested.select("node", "label", "places").distinct()
+    weighted = skew_safe_join(nodes, nodes.groupBy("label").agg(F.sum("places").alias("weight")), ["label"])
+    places = meeting_places(weighted.join(texts, "node"), minhash)
+    is_large = F.col("host_weight") > block_size
+    hosted = nodes.join(places.where(is_large), "node").withColumn("pivot", -1 - F.col("host"))
+    staying = contested.join(places.where(~is_large), "node", "left_semi")
+    return stored(stack([settled, hosted, staying]).select("pivot", "node", "label", "places"))
+
+
 def _across_blocks(members: DataFrame, texts: DataFrame, labels: DataFrame, minhash: MinHash, block_size: int):
     """The `labels` once the links between different blocks of these members' groups have been added."""
     texts = stored(texts.join(members.select("node").distinct(), "node"))
     members = stored(_labelled(members.join(_unlinkable(texts, minhash), "node", "left_anti"), labels))
+    members = _with_rivals_apart(members, texts, minhash, block_size)
     further = _confirmed_links(_block_pairs(members, texts, block_size), minhash).distinct()
     further, n_further = stored_measuring(further, "count(*)")
     release(texts)
@@ -149,7 +173,8 @@ def _components(nodes: DataFrame, rows: DataFrame, minhash: MinHash, block_size:
     labels = star_components(_confirmed_links(_single_blocks(members, texts), minhash))
     if most_blocks > 1:
         labels = _across_blocks(members.where("n_blocks > 1"), texts, labels, minhash, block_size)
-    release(texts)
+    for table in (texts, members, wanted):
+        release(table)
     return labels
 
 
@@ -183,8 +208,8 @@ def find_near_duplicates(
     not change the result.
 
     A null text, or one without words, is linked with nothing. Rows that repeat an id are each judged by their own
-    text, and repeated rows give repeated results. A null id counts as larger than any other. Further columns are
-    left out.
+    text, and repeated rows give repeated results. A null id counts as larger than any other. A very long text is
+    compared whole and takes several places in a block. An empty table stays empty, and further columns are left out.
     """
     sketches, nodes, firsts = _grouped(documents, minhash or MinHash(), block_size, id_column, text_column)
     components = skew_safe_join(nodes, firsts, ["label"]).select("set_key", F.col("first.id").alias("component_id"))
@@ -205,8 +230,15 @@ def drop_near_duplicates(
     """Keep exactly one whole row of every group of `find_near_duplicates`: one with the smallest id."""
     sketches, _, firsts = _grouped(documents, minhash or MinHash(), block_size, id_column, text_column)
     key = unused_name(documents, "row_key")
-    keepers = stored(firsts.select(F.col("first.row_key").alias(key)))
+    copies = sketches.groupBy("row_key").count()
+    keepers = firsts.select("first.row_key", F.lit(True).alias("stays"))
+    affected = copies.join(keepers, "row_key", "left").where("count > 1 OR stays IS NULL")
+    affected, n_affected = stored_measuring(affected.select(F.col("row_key").alias(key), "stays"), "count(*)")
     for table in (sketches, firsts):
         release(table)
-    once = documents.withColumn(key, row_key(id_column, text_column)).dropDuplicates([key])
-    return once.join(keepers, key).drop(key)
+
+    # Most rows neither go nor repeat, and pass by without being shuffled.
+    keyed = documents.withColumn(key, row_key(id_column, text_column))
+    spared, suspect = (sieved(keyed, affected, n_affected, key, how) for how in ("left_anti", "left_semi"))
+    staying = suspect.dropDuplicates([key]).join(affected.where("stays IS NULL"), key, "left_anti")
+    return spared.drop(key).union(staying.drop(key))

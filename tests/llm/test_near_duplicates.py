@@ -6,9 +6,10 @@ from random import Random
 import numpy as np
 import pytest
 
-from gridloom.llm import near_duplicates
+from gridloom.llm import near_duplicates, queries
 from gridloom.llm.minhash import MinHash
 from gridloom.llm.near_duplicates import drop_near_duplicates, find_near_duplicates
+from gridloom.llm.prefix_filter import meeting_places
 from gridloom.llm.sieve import sieved
 from gridloom.llm.stars import star_components
 from tests.compare import assert_same_rows
@@ -42,12 +43,8 @@ def test_groups_match_brute_force(spark, width, percent, block_size):
     texts = [edited(prose("crowd", 120), n % 6, random) for n in range(150)] + chain + [prose("copy", 50)] * 100
     texts += [prose(n, 30) for n in range(30)] + ["a b", "A\tB ", "a", "É", "é", "", "", None]
     random.shuffle(texts)
-    sets = [shingles(text, width) for text in texts]
-    pairs = combinations(range(len(texts)), 2)
-    links = [(a, b) for a, b in pairs if sets[a] and 100 * len(sets[a] & sets[b]) >= percent * len(sets[a] | sets[b])]
-    labels = smallest_reachable(len(texts), links)
     found = find_near_duplicates(frame(spark, texts), MinHash(width, percent / 100), block_size=block_size)
-    assert_same_rows(found, [(n, len(sets[n]), label, n == label) for n, label in enumerate(labels)])
+    assert_same_rows(found, brute_force(texts, width, percent))
 
 
 def test_texts_that_only_share_boilerplate_are_not_compared_pair_by_pair(spark, monkeypatch):
@@ -64,6 +61,50 @@ def test_texts_that_only_share_boilerplate_are_not_compared_pair_by_pair(spark,
     assert len(tiled) == 2
 
 
+def brute_force(texts, width, percent):
+    sets = [shingles(text, width) for text in texts]
+    pairs = combinations(range(len(texts)), 2)
+    links = [(a, b) for a, b in pairs if sets[a] and 100 * len(sets[a] & sets[b]) >= percent * len(sets[a] | sets[b])]
+    return [(n, len(sets[n]), label, n == label) for n, label in enumerate(smallest_reachable(len(texts), links))]
+
+
+@pytest.mark.parametrize("width, percent, bridged", [(3, 85, False), (5, 80, False), (3, 85, True)])
+def test_two_large_similar_families_are_not_compared_pair_by_pair(spark, monkeypatch, width, percent, bridged):
+    n_tiled, block_pairs = [], near_duplicates._block_pairs
+
+    def watched(*arguments):
+        n_tiled.append((tiles := block_pairs(*arguments)).count())
+        return tiles
+
+    monkeypatch.setattr(near_duplicates, "_block_pairs", watched)
+    random, shared, endings = Random(4), prose("template", 165), [prose(name, 35).split() for name in ("old", "new")]
+    texts = [edited(" ".join([shared, *ending]), 1, random) for ending in endings for _ in range(150)]
+    texts += [edited(" ".join([shared, *ending]), 24 // width, random) for ending in endings]
+    texts += [" ".join([shared, *endings[0][:cut], *endings[1][cut:]]) for cut in (9, 18, 27) if bridged]
+    found = find_near_duplicates(frame(spark, texts), MinHash(width, percent / 100), block_size=8)
+    expected = brute_force(texts, width, percent)
+    assert_same_rows(found, expected)
+    assert (expected[150][2] == 0) == bridged
+    assert sum(n_tiled) < 8 * len(texts)
+
+
+def test_report_matches_brute_force(spark, data_dir):
+    folder = str(data_dir / "sf0.001")
+    texts = [row.text for row in queries.read_table(spark, folder, "documents").orderBy("doc_id").collect()]
+    assert_same_rows(queries.group_near_duplicates(spark, folder), brute_force(texts, 3, 85))
+
+
+def test_nodes_that_are_similar_under_different_labels_share_a_host(spark):
+    random, minhash = Random(9), MinHash(1, 0.7)
+    sets = [set(random.sample("abcdefghijklmnop", random.randint(3, 14))) for _ in range(120)]
+    rows = [(node, node % 40, node % 40, " ".join(words)) for node, words in enumerate(sets)]
+    places = meeting_places(spark.createDataFrame(rows, "node long, label long, weight long, text string"), minhash)
+    hosts = dict(places.groupBy("node").agg({"host": "collect_set"}).collect())
+    for a, b in combinations(range(120), 2):
+        if a % 40 != b % 40 and 10 * len(sets[a] & sets[b]) >= 7 * len(sets[a] | sets[b]):
+            assert set(hosts[a]) & set(hosts[b])
+
+
 def test_the_sieve_loses_no_wanted_row_and_passes_few_others(spark):
     passed = {row.id for row in sieved(spark.range(20_000), spark.range(0, 20_000, 10), 2000, "id").collect()}
     assert passed >= set(range(0, 20_000, 10)) and len(passed) < 2400
