@@ -10,15 +10,29 @@ from math import ceil
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gridloom.llm.arrays import GOLDEN, changes, distinct, merge_ranges
-from gridloom.llm.columns import annotate, let, named, restore, running, set_aside, text_of, unused_name, with_fields
-from gridloom.llm.scratch import broadcast_model
+from gridloom.llm.columns import (
+    annotate,
+    digest,
+    let,
+    named,
+    restore,
+    running,
+    set_aside,
+    text_of,
+    unused_name,
+    with_fields,
+)
+from gridloom.llm.scratch import broadcast_model, stored, stored_measuring
+from gridloom.llm.sieve import sieved
 from gridloom.llm.suffix_automaton import SuffixAutomaton
 from gridloom.llm.words import NOT_ALPHANUMERIC, Words, word_table
-from gridloom.storage import LoopState
+from gridloom.operators.joins import stack
+from gridloom.storage import release
 
 _WORDS = word_table(NOT_ALPHANUMERIC)
 _SIEVE_BITS = 22
@@ -99,18 +113,35 @@ def _indexes(items: DataFrame, window: int, shard_bytes: int) -> Iterator[Benchm
         yield BenchmarkIndex(table["id"].to_pylist(), table["text"].cast(pa.binary()).to_pylist(), window)
 
 
-def _with_findings(documents: DataFrame, index: BenchmarkIndex, text_column: str, name: str) -> DataFrame:
-    shared = broadcast_model(documents.sparkSession, index)
-    return annotate(documents, text_column, f"{name} {_FINDINGS}", lambda texts: {name: shared.value.findings(texts)})
+def _with_findings(documents: DataFrame, index: Broadcast, text_column: str, name: str) -> DataFrame:
+    return annotate(documents, text_column, f"{name} {_FINDINGS}", lambda texts: {name: index.value.findings(texts)})
 
 
-def _combined(earlier: Column, later: Column) -> Column:
-    return F.struct(
-        later["n_words"].alias("n_words"),
-        F.sort_array(F.concat(earlier["spans"], later["spans"])).alias("spans"),
-        F.sort_array(F.array_union(earlier["item_ids"], later["item_ids"])).alias("item_ids"),
-        F.greatest(earlier["longest_match"], later["longest_match"]).alias("longest_match"),
+def _hits(texts: DataFrame, index: BenchmarkIndex) -> DataFrame:
+    """The findings of just the texts that have some, by their `key`."""
+    shared = broadcast_model(texts.sparkSession, index)
+    searched = _with_findings(texts, shared, "text", "found")
+    hits = stored(searched.where("size(found.spans) > 0").select("key", "found.*"))
+    shared.destroy()
+    return hits
+
+
+def _with_further_hits(rows: DataFrame, hits: DataFrame, key: str, name: str) -> DataFrame:
+    """Add the `hits` of other shares to the findings in the column `name`. Rows without any are not shuffled."""
+    gathered = (F.flatten(F.collect_set(column)).alias(column) for column in ("spans", "item_ids"))
+    further = hits.groupBy("key").agg(F.struct(*gathered, F.max("longest_match").alias("longest_match")))
+    own, more = F.col(name), F.col(further_name := unused_name(rows, "further"))
+    further, n_texts = stored_measuring(further.toDF(key, further_name), "count(*)")
+    release(hits)
+    combined = F.struct(
+        own["n_words"].alias("n_words"),
+        F.sort_array(F.concat(own["spans"], more["spans"])).alias("spans"),
+        F.sort_array(F.array_union(own["item_ids"], more["item_ids"])).alias("item_ids"),
+        F.greatest(own["longest_match"], more["longest_match"]).alias("longest_match"),
     )
+    spared, suspect = (sieved(rows, further, n_texts, key, how) for how in ("left_anti", "left_semi"))
+    joined = suspect.join(further, key, "left").withColumn(name, F.when(more.isNull(), own).otherwise(combined))
+    return spared.drop(key).union(joined.drop(key, further_name))
 
 
 def _words_hit(spans: Column) -> Column:
@@ -150,22 +181,21 @@ def find_contamination(
     or more; and `clean_text`, the text without its hit spans.
 
     The items are measured first, and about `shard_bytes` of them are indexed and broadcast at a time; a larger
-    benchmark takes a pass over the corpus per share, with the same result.
+    benchmark takes a scan of the corpus per share, which stores only the spans that it finds, with the same result.
 
     A null text has no words and stays null. An item without words matches nothing, one without an id hits words
-    but is not listed, and a repeated id is listed once. Every row is kept, repeated or not, and an input column
-    with a result's name is replaced.
+    but is not listed, and a repeated id is listed once. Every row is kept, repeated or not, an empty table stays
+    empty, and an input column with a result's name is replaced.
     """
     if window < 1:
         raise ValueError("window must be at least 1")
     items = benchmark.select(named(item_id_column).cast("string").alias("id"), text_of(item_text_column).alias("text"))
-    name, latest, passes = unused_name(documents, "findings"), unused_name(documents, "latest"), LoopState()
+    name, key = unused_name(documents, "findings"), unused_name(documents, "text_key")
     indexes = _indexes(items, window, shard_bytes)
-    rows = _with_findings(documents, next(indexes), text_column, name)
-    for index in indexes:
-        rows, _ = passes.advance(rows, "count(*)")
-        rows = _with_findings(rows, index, text_column, latest)
-        rows = rows.withColumn(name, _combined(F.col(name), F.col(latest))).drop(latest)
+    rows = _with_findings(documents, broadcast_model(documents.sparkSession, next(indexes)), text_column, name)
+    texts = documents.select(digest(text_of(text_column)).alias("key"), text_of(text_column).alias("text"))
+    if hits := [_hits(texts, index) for index in indexes]:
+        rows = _with_further_hits(rows.withColumn(key, digest(text_of(text_column))), stack(hits), key, name)
 
     found = F.col(name)
 

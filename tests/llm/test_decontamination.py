@@ -1,10 +1,13 @@
 """Decontamination against a search for every window."""
 
 import re
+from hashlib import sha256
 from random import Random
 
 import pytest
 
+from gridloom import storage
+from gridloom.llm import queries
 from gridloom.llm.decontamination import decontaminate, find_contamination
 from gridloom.llm.suffix_automaton import SuffixAutomaton
 from tests.llm.corpus import LONG_TEXT, by_id, frame, prose
@@ -64,3 +67,22 @@ def test_short_documents_go_and_long_ones_lose_the_passage(spark):
     benchmark = spark.createDataFrame([(1, item)], "item_id long, text string")
     kept = dict(decontaminate(frame(spark, texts), benchmark).collect())
     assert kept == {1: f"{LONG_TEXT} () end", 2: texts[2], 3: None}
+
+
+def test_report_matches_brute_force(spark, data_dir):
+    folder = str(data_dir / "sf0.001")
+    found = by_id(queries.find_benchmark_passages(spark, folder))
+    items = queries.read_table(spark, folder, "benchmark").collect()
+    for doc_id, text in queries.read_table(spark, folder, "documents", "doc_id", "text").collect():
+        n_words, n_hit, ids, contaminated, _ = expected(text, items, 13)
+        digest = sha256(",".join(ids).encode()).hexdigest()
+        assert found[doc_id][1:6] == (n_words, n_hit, len(ids), digest, contaminated)
+
+
+def test_a_benchmark_of_many_shares_stores_no_text(spark, monkeypatch):
+    stored, store = [], storage._store
+    monkeypatch.setattr(storage, "_store", lambda rows, path: stored.append(rows.dtypes) or store(rows, path))
+    benchmark = spark.createDataFrame([(n, prose(n, 20)) for n in range(10)], "item_id long, text string")
+    found = find_contamination(frame(spark, [prose(n, 20) for n in range(20)]), benchmark, shard_bytes=400)
+    assert found.where("contaminated").count() == 10
+    assert len(stored) > 2 and not any(sql_type == "string" for columns in stored for _, sql_type in columns)
