@@ -4,9 +4,12 @@ Web text is a mixture of good and bad documents, so the loss on the bad ones can
 the mixture less the good ones' share of it. That estimate is unbiased but can turn negative, which a model
 exploits by overfitting; the non-negative risk (Kiryo et al., 2017) stops it there. The share of good documents
 is estimated from the purest bin of a first classifier (Garg et al., 2021).
+
+Only the trusted documents are sampled. The prior and the risk cover every unlabelled one: tasks sum over their stored
+features, and a sample of them merely proposes the steps between two such passes (Shamir et al., 2014).
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -21,6 +24,7 @@ from gridloom.llm.fitting import Adam, fit_logistic, sigmoid
 from gridloom.llm.sampling import labelled_texts
 from gridloom.llm.scratch import stored
 from gridloom.llm.words import WHITE_SPACE, Words, word_table
+from gridloom.storage import release
 
 # Kinds of bytes whose shares of a text are features.
 _BYTE_KINDS = (
@@ -41,6 +45,8 @@ _WORD_LENGTH_LIMITS = np.array([1, 3, 6, 10, 20])
 _WORDS = word_table(WHITE_SPACE)
 _N_FEATURES = len(_BYTE_KINDS) + len(_WORD_LENGTH_LIMITS) + 1 + 5
 _FOLDS = 4
+_PRIOR_THRESHOLDS = 200
+_PASSES = 4
 
 
 def _byte_pairs(text: bytes) -> np.ndarray:
@@ -104,42 +110,83 @@ def _deviations(features: np.ndarray, centre: np.ndarray, spread: np.ndarray) ->
     return np.column_stack([np.ones(len(features)), beyond])
 
 
-def estimate_prior(positive: np.ndarray, unlabelled: np.ndarray) -> float:
+class Unlabelled:
+    """The stored `features` of all unlabelled documents, to be seen as their deviations from a centre."""
+
+    def __init__(self, table: DataFrame, centre: np.ndarray, spread: np.ndarray):
+        self._table, self._scale = table.select("features"), (centre, spread)
+
+    def mean(self, total_of: Callable[[np.ndarray], np.ndarray]) -> tuple[np.ndarray, int]:
+        """The mean of a vector over the rows, given its sum for some of them, and the number of rows."""
+        scale = self._scale
+
+        def totals(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            sums = [np.append(total_of(_deviations(_matrix(batch), *scale)), len(batch)) for batch in batches]
+            if sums:
+                yield pa.record_batch({"place": np.arange(len(sums[0])), "total": np.sum(sums, axis=0, dtype=float)})
+
+        merged = self._table.mapInArrow(totals, "place long, total double").groupBy("place").sum("total")
+        *sums, n_rows = (total for _, total in sorted(merged.collect()))
+        return np.array(sums) / n_rows, int(n_rows)
+
+
+def _matrix(table: pa.Table | pa.RecordBatch) -> np.ndarray:
+    return np.asarray(pc.list_flatten(table["features"]), float).reshape(-1, _N_FEATURES)
+
+
+def estimate_prior(positive: np.ndarray, drawn: np.ndarray, unlabelled: Unlabelled) -> float:
     """The share of positives among the unlabelled rows.
 
-    A classifier of positive against unlabelled rows scores each row out of fold. Above any threshold, the share
-    of unlabelled rows over the share of positives is at least the prior, and equals it where only positives
-    are left. The threshold with the lowest upper confidence bound is taken. Too high a prior ends the training
-    early, while too low a one costs little, so two standard errors are taken off.
+    A classifier of positive against `drawn` unlabelled rows scores the positives out of fold. Above any threshold,
+    the share of all unlabelled rows over the share of positives is at least the prior, and equals it where only
+    positives are left. The threshold with the lowest upper confidence bound is taken. Too high a prior ends the
+    training early, while too low a one costs little, so two standard errors are taken off.
     """
-    rows, known = np.vstack([positive, unlabelled]), np.arange(len(positive) + len(unlabelled)) < len(positive)
-    folds, scores = np.arange(len(rows)) % _FOLDS, np.zeros(len(rows))
-    for fold in range(_FOLDS):
-        seen = folds != fold
-        weights = fit_logistic(rows[seen], known[seen], np.ones(seen.sum()), np.zeros(rows.shape[1]), ridge=10.0)
-        scores[~seen] = rows[~seen] @ weights
-    order = np.argsort(-scores, kind="stable")
-    cuts = np.roll(changes(scores[order]), -1)
-    of_positive = (np.cumsum(known[order]) / len(positive))[cuts]
-    of_unlabelled = (np.cumsum(~known[order]) / len(unlabelled))[cuts]
-    doubt = np.sqrt(np.log(40) / 2) * (len(positive) ** -0.5 + len(unlabelled) ** -0.5)
-    best = np.argmin((of_unlabelled + doubt) / np.maximum(of_positive, 1e-12))
-    error = np.sqrt(of_unlabelled[best] * (1 - of_unlabelled[best]) / len(unlabelled))
+    rows, known = np.vstack([positive, drawn]), np.arange(len(positive) + len(drawn)) < len(positive)
+    folds, start = np.arange(len(rows)) % _FOLDS, np.zeros(rows.shape[1])
+    seen_by = (folds != fold for fold in range(_FOLDS))
+    models = np.array([fit_logistic(rows[seen], known[seen], np.ones(seen.sum()), start, 10.0) for seen in seen_by])
+    scores = np.sum(positive * models[folds[known]], axis=1)
+    thresholds = np.quantile(scores, np.arange(_PRIOR_THRESHOLDS) / _PRIOR_THRESHOLDS) - 1e-9
+
+    def n_above(values: np.ndarray) -> np.ndarray:
+        return values.size - np.searchsorted(np.sort(values, axis=None), thresholds)
+
+    of_positive = n_above(scores) / len(positive)
+    of_unlabelled, n_unlabelled = unlabelled.mean(lambda some: n_above(some @ models.T) / _FOLDS)
+    doubt = np.sqrt(np.log(40) / 2) * (len(positive) ** -0.5 + n_unlabelled**-0.5)
+    best = np.argmin((of_unlabelled + doubt) / of_positive)
+    error = np.sqrt(of_unlabelled[best] * (1 - of_unlabelled[best]) / len(drawn))
     return float(np.clip((of_unlabelled[best] - 2 * error) / of_positive[best], 0.01, 0.99))
 
 
-def minimise_risk(positive: np.ndarray, unlabelled: np.ndarray, prior: float, steps: int = 600) -> np.ndarray:
-    """Weights that minimise the non-negative risk under the logistic loss; the first feature is the constant."""
+def _loss_as_negative(rows: np.ndarray, weights: np.ndarray) -> np.ndarray:
+    """The summed logistic loss of calling the rows negative, followed by its gradient."""
+    return np.append(np.logaddexp(0, rows @ weights).sum(), sigmoid(rows @ weights) @ rows)
+
+
+def minimise_risk(positive: np.ndarray, drawn: np.ndarray, unlabelled: Unlabelled, prior: float) -> np.ndarray:
+    """Weights that minimise the non-negative risk under the logistic loss; the first feature is the constant.
+
+    Each pass measures by how much the loss and its gradient on all unlabelled rows differ from those on the `drawn`
+    ones, and the steps that follow add that difference. Where they come to rest, so would steps on all rows.
+    """
     weights = np.zeros(positive.shape[1])
-    optimiser, decay = Adam(weights, rate=0.03), np.r_[0, np.full(len(weights) - 1, 1e-3 + 2 / len(positive))]
-    for _ in range(steps):
-        on_positive, on_unlabelled = positive @ weights, unlabelled @ weights
-        negative_risk = np.logaddexp(0, on_unlabelled).mean() - prior * np.logaddexp(0, on_positive).mean()
-        gradient = -prior * sigmoid(-on_positive) @ positive / len(positive) + decay * weights
-        if negative_risk > 0:
-            gradient += sigmoid(on_unlabelled) @ unlabelled / len(unlabelled)
-            gradient -= prior * sigmoid(on_positive) @ positive / len(positive)
-        optimiser.step(gradient)
+    decay = np.r_[0, np.full(len(weights) - 1, 1e-3 + 2 / len(positive))]
+
+    def descend(bias: np.ndarray, rate: float, steps: int) -> None:
+        optimiser, measured_at = Adam(weights, rate), weights.copy()
+        for _ in range(steps):
+            negative = _loss_as_negative(drawn, weights) / len(drawn) + bias
+            negative -= prior * _loss_as_negative(positive, weights) / len(positive)
+            gradient = -prior * sigmoid(-positive @ weights) @ positive / len(positive) + decay * weights
+            optimiser.step(gradient + negative[1:] * (negative[0] + bias[1:] @ (weights - measured_at) > 0))
+
+    descend(np.zeros(len(weights) + 1), rate=0.03, steps=600)
+    for _ in range(_PASSES):
+        on_all, _ = unlabelled.mean(lambda some: _loss_as_negative(some, weights))
+        # Tasks finish in any order, which must not show in the model.
+        descend(np.round(on_all - _loss_as_negative(drawn, weights) / len(drawn), 9), rate=0.01, steps=50)
     return weights
 
 
@@ -154,8 +201,8 @@ def fit_quality_model(
 ) -> QualityModel:
     """Learn from the `documents`, taken as unlabelled, and the ids of the `trusted` ones among them.
 
-    At most `max_training_rows` documents are drawn, half of them trusted. `prior`, the share of good documents,
-    is estimated unless it is given. Without a trusted text, every text with a word will score 0.5.
+    At most `max_training_rows` documents are held in memory, half of them trusted. `prior`, the share of good
+    documents, is estimated unless it is given. Without a trusted text, every text with a word will score 0.5.
     """
     mixed, good = (rows.select(named(id_column).alias("id")) for rows in (documents, trusted))
     labels = mixed.withColumn("label", F.lit(0)).union(good.withColumn("label", F.lit(1)))
@@ -166,22 +213,23 @@ def fit_quality_model(
     def describe(chunk: list[bytes]) -> dict:
         return {"features": lists(np.full(len(chunk), _N_FEATURES), text_features(chunk, surprises).ravel())}
 
-    table = (
-        annotate(sample, "text", "features array<double>", describe)
-        .select("label", F.xxhash64("text", "label").alias("order"), "features")
-        .toArrow()
-        .sort_by("order")
-    )
-    features = np.asarray(pc.list_flatten(table["features"])).reshape(-1, _N_FEATURES)
-    worded, known = features.any(axis=1), np.asarray(table["label"]) == 1
-    positive, unlabelled = features[worded & known], features[worded & ~known]
-    if not len(positive) or not len(unlabelled):
+    def with_features(rows: DataFrame) -> DataFrame:
+        return annotate(rows, "text", "features array<float>", describe).where("array_max(features) > 0")
+
+    table = with_features(sample).select("label", F.xxhash64("text", "label").alias("order"), "features").toArrow()
+    release(sample)
+    positive, drawn = (_matrix(table.filter(pc.field("label") == label).sort_by("order")) for label in (1, 0))
+    if not len(positive) or not len(drawn):
         return QualityModel(surprises, np.zeros(_N_FEATURES), np.ones(_N_FEATURES), np.zeros(1 + 2 * _N_FEATURES), 0.5)
 
     centre, spread = positive.mean(axis=0), positive.std(axis=0) + 0.01
-    positive, unlabelled = _deviations(positive, centre, spread), _deviations(unlabelled, centre, spread)
-    prior = estimate_prior(positive, unlabelled) if prior is None else prior
-    return QualityModel(surprises, centre, spread, minimise_risk(positive, unlabelled, prior), prior)
+    features = stored(with_features(texts).select("features"))
+    positive, drawn = _deviations(positive, centre, spread), _deviations(drawn, centre, spread)
+    unlabelled = Unlabelled(features, centre, spread)
+    prior = estimate_prior(positive, drawn, unlabelled) if prior is None else prior
+    weights = minimise_risk(positive, drawn, unlabelled, prior)
+    release(features)
+    return QualityModel(surprises, centre, spread, weights, prior)
 
 
 def score_quality(
@@ -189,8 +237,8 @@ def score_quality(
 ) -> DataFrame:
     """Append `score`, the chance that the whole text is good, and `predicted`: 1 from `threshold` up, else 0.
 
-    A null text, or one without a word, scores 0. Every row is kept, repeated or not, and an input column with a
-    result's name is replaced.
+    A null text, or one without a word, scores 0. Every row is kept, repeated or not, an empty table stays empty,
+    and an input column with a result's name is replaced.
     """
 
     def describe(texts: list[bytes]) -> dict:

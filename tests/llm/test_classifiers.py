@@ -1,16 +1,20 @@
 """Language identification and the quality classifier, on text that they were not fitted on."""
 
 import codecs
+import math
+import shutil
 from itertools import combinations
 from random import Random
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from gridloom.llm import queries
-from gridloom.llm.language_id import LanguageModel, codewords, fit_language_model, identify_languages
-from gridloom.llm.quality_classifier import fit_quality_model, score_quality
+from gridloom.llm.language_id import LanguageModel, codewords, fit_language_model, gram_profiles, identify_languages
+from gridloom.llm.quality_classifier import Unlabelled, fit_quality_model, score_quality, text_features
 from gridloom.llm.sampling import sample_by_label
+from tests.compare import assert_same_rows
 from tests.llm.corpus import by_id, frame, prose
 
 
@@ -47,6 +51,35 @@ def test_nine_languages_are_told_apart_and_a_mixture_is_flagged(spark):
     assert any(row.ambiguous and {row.lang_pred, row.runner_up} == {"1", "2"} for row in mixed.values())
 
 
+def test_decoding_equals_plain_loops_and_a_tie_goes_to_the_first_language(spark):
+    random, code, texts = np.random.default_rng(0), codewords(4), [prose(n, 3 + n) for n in range(20)]
+    model = LanguageModel(list("abcd"), code, random.normal(size=(8192, 7)), random.dirichlet(np.ones(7), 4))
+    found = by_id(identify_languages(frame(spark, texts), model))
+    for n, text in enumerate(texts):
+        margins = [math.sumprod(gram_profiles([text.encode()])[0], bit) for bit in model.weights.T]
+        losses = [[math.log1p(math.exp(-bit * margin)) for bit, margin in zip(word, margins)] for word in code]
+        odds = [math.exp(-2 * math.sumprod(trust, loss)) for trust, loss in zip(model.trust, losses)]
+        assert (found[n].lang_pred, found[n].score) == ("abcd"[np.argmax(odds)], pytest.approx(max(odds) / sum(odds)))
+
+    undecided = LanguageModel(["a", "b"], codewords(2), np.zeros((8192, 1)), np.ones((2, 1)))
+    assert identify_languages(frame(spark, ["word"]), undecided).first()[2:] == ("a", 0.5, "b", True)
+
+
+def test_the_risk_covers_every_unlabelled_text_and_scores_equal_plain_loops(spark, monkeypatch):
+    covered, mean = [], Unlabelled.mean
+    monkeypatch.setattr(Unlabelled, "mean", lambda *arguments: covered.append(found := mean(*arguments)) or found)
+    texts = [prose(n, 60) if n % 2 else prose(n, 60).upper() for n in range(900)]
+    documents = frame(spark, [*texts, None])
+    model = fit_quality_model(documents, documents.where("doc_id % 2 = 1"), max_training_rows=200)
+    assert {n_rows for _, n_rows in covered} == {900}
+
+    scored = by_id(score_quality(documents, model))
+    for n, text in enumerate(texts[:40]):
+        standard = (text_features([text.encode()], model.surprises)[0] - model.centre) / model.spread
+        margin = math.sumprod(model.weights, [1, *(math.log1p(max(z - 1, 0)) for z in (*standard, *-standard))])
+        assert (scored[n].score, scored[n].predicted) == (pytest.approx(1 / (1 + math.exp(-margin))), n % 2)
+
+
 def test_one_language_is_always_the_answer(spark):
     documents = frame(spark, ["one", "two words", "3"]).selectExpr("*", "'xx' AS lang")
     found = identify_languages(documents, fit_language_model(documents)).orderBy("doc_id")
@@ -86,3 +119,21 @@ def test_samples_are_bounded_even_and_independent_of_partitioning(spark):
 def test_held_out_accuracy_on_the_sample_corpus(spark, study, report, table, right):
     judged = report(spark, study).where("held_out").join(queries.read_table(spark, study, table), "doc_id")
     assert judged.selectExpr(f"avg(int({right}))").first()[0] > 0.95
+
+
+@pytest.mark.parametrize(
+    "report, table, column, fold",
+    [
+        (queries.predict_languages, "documents", "lang", (5, 0)),
+        (queries.classify_quality, "labels", "quality", (3, 1)),
+        (queries.classify_toxicity, "labels", "toxic", (4, 2)),
+    ],
+)
+def test_held_out_labels_change_no_score(spark, data_dir, tmp_path, report, table, column, fold):
+    folder = data_dir / "sf0.001"
+    rows = queries.read_table(spark, folder, table)
+    forged = F.when(queries.held_out(*fold), F.lit(1).cast(rows.schema[column].dataType)).otherwise(F.col(column))
+    rows.withColumn(column, forged).write.parquet(str(tmp_path / f"{table}.parquet"))
+    if table != "documents":
+        shutil.copy(folder / "documents.parquet", tmp_path)
+    assert_same_rows(report(spark, str(tmp_path)), report(spark, str(folder)).collect())
