@@ -171,7 +171,7 @@ def identify_languages(
     A choice is ambiguous when its score leads the runner-up's by less than `min_lead`; a tie goes to the
     language that sorts first. The whole text counts, however long. A null text or one without a letter gives
     `und` with score 0 and is ambiguous, as is any text if the model knows no language. Every row is kept,
-    repeated or not, and an input column with a result's name is replaced.
+    repeated or not, an empty table stays empty, and an input column with a result's name is replaced.
     """
     names = np.array([*model.languages, UNDETERMINED, None], object)
     undetermined, nothing = len(names) - 2, len(names) - 1

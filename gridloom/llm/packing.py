@@ -81,7 +81,8 @@ def pack_sequences(
     the tasks' counts of pieces, which spares the tokens a sort but ties them to how the input is partitioned.
 
     Every token lies in exactly one piece, however long its document. A null or empty list of tokens gives no
-    piece. Rows with a null or repeated id are packed like any other, and further columns are left out.
+    piece. Rows with a null or repeated id are packed like any other, further columns are left out, and an empty
+    table gives no sequences.
     """
     if max_length < 1 or max_length & (max_length - 1):
         raise ValueError("max_length must be a power of two")

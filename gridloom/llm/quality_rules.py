@@ -170,6 +170,7 @@ def apply_quality_rules(
     Words are runs without ASCII white space, and only lines with a word count. `n_dup_lines` are those equal to
     an earlier one; `n_repeat_words` lie in a three-word window that occurs twice or more. A null text is
     empty, with all counts 0. The work on a text of n words grows as n log n, and no Python runs on the rows.
-    Every row is kept, repeated or not, and an input column with a result's name is replaced.
+    Every row is kept, repeated or not, an empty table stays empty, and an input column with a result's name is
+    replaced.
     """
     return with_fields(documents, compile_rules(text_of(text_column), rules, stop_words))

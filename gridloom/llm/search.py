@@ -137,7 +137,8 @@ def _ranked(keyed: DataFrame, candidates: DataFrame, asked: Broadcast, top: int)
 def _search_set(keyed: DataFrame, blocks: DataFrame, query_set: QuerySet, top: int) -> DataFrame:
     asked, n_seeds = broadcast_model(keyed.sparkSession, query_set), _SEEDS_PER_RANK * top
     highest = partial(_highest_bounds, asked=asked, limit=n_seeds)
-    seeds = _best(blocks.mapInArrow(highest, "place long, key long, bound long"), "place", ["bound DESC", "key"], n_seeds)
+    by_task = blocks.mapInArrow(highest, "place long, key long, bound long")
+    seeds = _best(by_task, "place", ["bound DESC", "key"], n_seeds)
     first_round = _ranked(keyed, seeds.groupBy("key").agg(F.collect_set("place").alias("places")), asked, top)
 
     floors, last = np.ones(len(query_set.queries), np.int64), first_round.where(F.col("rank") == top).toArrow()

@@ -128,7 +128,8 @@ def tokenize(documents: DataFrame, tokenizer_file: str, end_id: int, *, text_col
     """Append `token_ids`: the ids of the whole text, without added special tokens, and then `end_id`.
 
     `tokenizer_file` is a JSON file of the `tokenizers` library, which only the submitting machine needs. A
-    null or empty text gives the end id alone. An input column named `token_ids` is replaced.
+    null or empty text gives the end id alone. Repeated rows are each encoded, an empty table stays empty, and an
+    input column named `token_ids` is replaced.
     """
     # Its size is that of the vocabulary, whatever the corpus.
     encoder = broadcast_model(documents.sparkSession, Encoder(Path(tokenizer_file).read_text(encoding="utf-8")))

@@ -2,7 +2,6 @@
 
 import re
 from hashlib import sha256
-from itertools import groupby
 from random import Random
 
 import pytest
@@ -35,8 +34,10 @@ def hostile_rows(template: ChatTemplate) -> list[tuple]:
 
 
 def turns_by_conversation(rows: list[tuple]) -> dict:
-    turns = sorted((c is None, c or 0, turn is None, turn or 0, role or "", text or "", c) for c, turn, role, text in rows)
-    return {conv_id: [turn[4:6] for turn in own] for conv_id, own in groupby(turns, key=lambda turn: turn[-1])}
+    turns = {}
+    for conv_id, turn, role, text in rows:
+        turns.setdefault(conv_id, []).append((turn is None, turn or 0, role or "", text or ""))
+    return {conv_id: [turn[2:] for turn in sorted(own)] for conv_id, own in turns.items()}
 
 
 def test_adjacent_turns_of_a_role_share_a_message_and_only_replies_are_masked(spark):

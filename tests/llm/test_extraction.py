@@ -76,7 +76,8 @@ def test_a_wrapper_named_after_its_sidebar_keeps_an_article_without_headline(nam
 def test_article_text_that_resembles_furniture_is_kept(inside, blocks):
     start = f"<nav>{MENU}</nav><label>Search<article><h1>Dams</h1><p>{FIRST}</p>"
     pages = [f"{start}{inside}<p>{SECOND}</p></article>", f"{start}<p>{SECOND}</p>{inside}</article><footer>©</footer>"]
-    assert main_blocks(pages, starter_extractor()) == [["Dams", FIRST, *blocks, SECOND], ["Dams", FIRST, SECOND, *blocks]]
+    expected = [["Dams", FIRST, *blocks, SECOND], ["Dams", FIRST, SECOND, *blocks]]
+    assert main_blocks(pages, starter_extractor()) == expected
 
 
 def test_report_gives_the_text_of_each_sample_pages_article(spark, study):

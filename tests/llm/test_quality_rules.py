@@ -6,6 +6,7 @@ from random import Random
 
 import pytest
 
+from gridloom.llm import queries
 from gridloom.llm.quality_rules import Rule, apply_quality_rules
 from tests.llm.corpus import ODD_ROWS, by_id, frame, prose
 
@@ -31,6 +32,14 @@ def test_counts_match_brute_force(spark):
         assert (row.n_words, row.word_chars, row.n_symbols, row.n_dup_lines, row.n_repeat_words) == counts(text or "")
 
 
+def test_report_matches_brute_force(spark, data_dir):
+    found = by_id(queries.check_quality_rules(spark, str(data_dir / "sf0.001")))
+    for doc_id, text in queries.read_table(spark, data_dir / "sf0.001", "documents", "doc_id", "text").collect():
+        expected = counts(text or "")
+        failed = expected[0] < 50 or 2 * expected[-1] > expected[0]
+        assert found[doc_id][1:8] == (*expected, failed, not failed and not found[doc_id].failed_rules)
+
+
 def test_each_rule_rejects_its_kind_of_junk(spark):
     lines = [f"the {prose(n, 9)}" for n in range(12)]
     clean = "\n".join(lines)
