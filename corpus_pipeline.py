@@ -25,27 +25,42 @@ def _recounted(docs: DataFrame) -> DataFrame:
 
 
 def remove_toxic_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop what the toxicity grammar rejects, with its lexicon learned from the folder's labelled documents."""
+    """Drop what the toxicity grammar rejects, with its lexicon learned from the folder's labelled documents.
+
+    Long texts are read to their end, a score exactly at the threshold is rejected, and repeated rows share their fate.
+    """
     return drop_toxic(docs, toxicity_model(spark, sf_dir))
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one row, with the smallest id, of each group linked by 80% of their five-word shingles."""
+    """Keep one row, with the smallest id, of each group linked by 80% of their five-word shingles.
+
+    Long texts are compared whole. Of repeated rows one stays, and a tie between equal ids goes by a digest of the text.
+    """
     return drop_near_duplicates(docs)
 
 
 def remove_benchmark_text(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents of which 5% or more comes from the benchmark, and cut its passages out of the others."""
+    """Drop documents of which 5% or more comes from the benchmark, and cut its passages out of the others.
+
+    Long texts are searched whole, exactly 5% is dropped, and repeated rows are treated alike.
+    """
     return _recounted(decontaminate(docs, read_table(spark, sf_dir, "benchmark")))
 
 
 def redact_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace addresses, account numbers and credentials by placeholders; every row stays."""
+    """Replace addresses, account numbers and credentials by placeholders, in texts of any length.
+
+    Every row stays, repeated or not. Of two spans with the same ends, the likelier names the placeholder.
+    """
     return _recounted(redact_pii(docs))
 
 
 def pack_into_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One row per training sequence, with its `tokens` as little-endian 16-bit ids."""
+    """One row per training sequence, with its `tokens` as little-endian 16-bit ids.
+
+    A long text fills as many sequences as it needs, repeated rows are each packed, and equal lengths keep their order.
+    """
     return packed(docs)
 
 

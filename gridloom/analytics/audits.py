@@ -8,6 +8,7 @@ from gridloom.functions.text import without_spaces
 from gridloom.operators.axes import axes_of
 from gridloom.operators.entities import bus_ids, entity_index, line_entries, with_ends
 from gridloom.operators.joins import skew_safe_join, stack
+from gridloom.operators.salting import heavy_keys
 from gridloom.operators.similarity import closest_matches
 from gridloom.operators.versions import (
     HAS_RESULT_KEY,
@@ -227,3 +228,22 @@ def bus_power_balance(spark: SparkSession, source: CaseSource) -> DataFrame:
             "round(generated + inflow - outflow - demand, 4) AS imbalance",
         )
     )
+
+
+def heavy_hitters(spark: SparkSession, source: CaseSource, min_percent: int = 1) -> DataFrame:
+    """Find the names and buses that hold at least `min_percent` of a result table's rows, with their exact counts.
+
+    These are the keys that slow joins down, and a heavy name is often a placeholder that many entities share. A sketch
+    proposes the candidates, so only their rows are counted and no table of all keys is ever built.
+    """
+    case = open_case(spark, source)
+
+    def heaviest(kind: Kind, column: str) -> DataFrame:
+        keys = case.results(kind).selectExpr(f"string({column}) AS key")
+        # The sketch errs by less than this margin.
+        candidates = heavy_keys(keys, ["key"], least_share=min_percent / 200)
+        counts = keys.where(F.xxhash64("key").isin(list(candidates))).groupBy("key").count()
+        heavy = counts.where(f"key IS NOT NULL AND 100 * count >= {min_percent * keys.count()}")
+        return heavy.selectExpr(f"'{column}' AS key_column", "key", "count AS n_rows")
+
+    return case.per_kind(lambda kind: stack(heaviest(kind, column) for column in ("name", *kind.links)))

@@ -66,3 +66,12 @@ SELECT hydro, id, time, round(coalesce(g, 0), 4) AS generation, coalesce(i, 0) A
        dembarp AS demand, round(coalesce(g, 0) + inflow - outflow - dembarp, 4) AS imbalance
 FROM bus_current LEFT JOIN generated USING (hydro, time, id) LEFT JOIN arriving USING (hydro, time, id)
 LEFT JOIN leaving USING (hydro, time, id)"""
+
+HEAVY_KEYS = f"""{WITH_CASE},
+    keys(kind, key_column, key) AS (
+        {each_kind("SELECT '{kind}', 'name', name FROM {kind}_rows")}
+        UNION ALL SELECT 'plant', 'bus_id', bus_id::VARCHAR FROM plant_rows
+        UNION ALL SELECT 'line', 'bus_a', bus_a::VARCHAR FROM line_rows
+        UNION ALL SELECT 'line', 'bus_b', bus_b::VARCHAR FROM line_rows)
+SELECT kind, key_column, key, count(*) AS n_rows FROM keys GROUP BY kind, key_column, key
+QUALIFY key IS NOT NULL AND 100 * count(*) >= sum(count(*)) OVER (PARTITION BY kind, key_column)"""

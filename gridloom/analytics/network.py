@@ -134,7 +134,8 @@ def cascade_water_value(spark: SparkSession, source: CaseSource) -> DataFrame:
 
     prices = current_results(case, BUS, "cmgbar").where("cmgbar IS NOT NULL").withColumnRenamed("id", "bus_id")
     earnings = skew_safe_join(members.where(f"effinciency IS NOT NULL AND {CONNECTED}"), prices, ["bus_id"]).selectExpr(
-        "node", "hydro", "time", "1L AS n_priced", "effinciency AS power_per_unit", "effinciency * cmgbar AS water_value"
+        *("node", "hydro", "time"),
+        *("1L AS n_priced", "effinciency AS power_per_unit", "effinciency * cmgbar AS water_value"),
     )
     # A row without scenario and block counts the plants in the same passes.
     sums = chain_sums(arcs, stack([earnings, members.selectExpr("node", "1L AS n_priced")]), ["hydro", "time"])

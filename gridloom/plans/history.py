@@ -39,7 +39,8 @@ def track_catalogue_changes(spark: SparkSession, source: LineSource, output_dir:
     go to `quarantine`. An entity that is in every case is followed slice by slice, never in one task.
     """
     loaded, folder = load_files(spark, source, list(CATALOGUES.values())), output_folder(spark, output_dir)
-    concurrently(spark, lambda layout: replace_table(loaded[layout].refused, f"{folder}/quarantine", layout.table), loaded)
+    quarantine = f"{folder}/quarantine"
+    concurrently(spark, lambda layout: replace_table(loaded[layout].refused, quarantine, layout.table), loaded)
 
     described = stack(_descriptions(loaded[layout].rows, kind) for kind, layout in CATALOGUES.items())
     compared = with_previous(described, _ENTITY, "place", ["values"], "before")

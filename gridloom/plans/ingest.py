@@ -57,12 +57,15 @@ class _TableImport:
         spark, table = self._case.spark, self._layout.table
         earlier = find(spark, self._folder, f"{staging.pattern}/{table}/{_VERDICT}=false/{self._mark}")
         staged = earlier[0].rsplit("/", 2)[0] if earlier else self._write(f"{staging.path}/{table}", row_group_bytes)
-        if self._file:
-            refused = f"{staged}/{_VERDICT}=true"
-            if exists(spark, refused):
-                self._file.settle_refusals(spark.read.parquet(literal(refused)))
+        if self._file and exists(spark, refused := f"{staged}/{_VERDICT}=true"):
+            self._file.settle_refusals(spark.read.parquet(literal(refused)))
         return f"{staged}/{_VERDICT}=false"
 
+    def size(self) -> DataFrame:
+        """The name and row count of the table in its place."""
+        rows = self._case.spark.read.schema("row_no BIGINT").parquet(literal(self.target))
+        return rows.selectExpr(f"'{self._layout.table}' AS table_name", "count(*) AS n_rows")
+
     def _write(self, path: str, row_group_bytes: int) -> str:
         spark, accepted = self._case.spark, f"{path}/{_VERDICT}=false"
         rows = to_stored(self._file.judged() if self._file else self._case.table(self._layout))
@@ -91,7 +94,4 @@ def import_case(
     for table, path in zip(pending, staged):
         move(spark, path, table.target)
     staging.remove()
-    stored = (spark.read.schema("row_no BIGINT").parquet(literal(table.target)) for table in tables)
-    return stack(
-        rows.selectExpr(f"'{layout.table}' AS table_name", "count(*) AS n_rows") for layout, rows in zip(LAYOUTS, stored)
-    )
+    return stack(table.size() for table in tables)

@@ -77,4 +77,5 @@ class PreparedFiles:
         return self._written.where(condition).where("_waiting <> path").select("_waiting", "path")
 
     def _apply(self, step: Step, files: DataFrame) -> None:
-        files.mapInArrow(partial(_for_each_file, self._uri, step), files.schema).write.format("noop").mode("append").save()
+        done = files.mapInArrow(partial(_for_each_file, self._uri, step), files.schema)
+        done.write.format("noop").mode("append").save()

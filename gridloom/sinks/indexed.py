@@ -19,8 +19,8 @@ _RANGE = ("path", "offset", "length")
 
 
 def _merged(entries: pa.Table) -> pa.Table:
-    keys = entries.column_names[:-3]
-    sums = entries.group_by(keys, use_threads=False).aggregate([("offset", "min"), ("length", "sum"), ("n_lines", "sum")])
+    keys, totals = entries.column_names[:-3], [("offset", "min"), ("length", "sum"), ("n_lines", "sum")]
+    sums = entries.group_by(keys, use_threads=False).aggregate(totals)
     return sums.select([*keys, "offset_min", "length_sum", "n_lines_sum"]).rename_columns(entries.column_names)
 
 

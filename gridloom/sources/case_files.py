@@ -42,7 +42,8 @@ class Header:
 
     def __init__(self, spark: SparkSession, text: str, layout: Layout):
         line = spark.sql("SELECT :text AS line_text FROM VALUES (0)", {"text": text})
-        facts = line.withColumn("cells", split_cells("line_text", layout.separator)).select("cells", *header_facts(layout))
+        cells = line.select(split_cells("line_text", layout.separator).alias("cells"))
+        facts = cells.select("cells", *header_facts(layout))
         self.cells, *values = facts.collect()[0]
         self._layout, self.fault = layout, dict(zip(facts.columns[1:], values))["header_fault"]
         self._facts = {field.name: F.lit(value).cast(field.dataType) for field, value in zip(facts.schema[1:], values)}

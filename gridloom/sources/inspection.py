@@ -7,9 +7,12 @@ from pyspark.sql import functions as F
 
 from gridloom.functions.cells import cell_count, split_cells
 from gridloom.functions.numbers import is_decimal, is_integer, is_missing
+from gridloom.operators.joins import skew_safe_join
+from gridloom.sinks.tables import replace_table
 from gridloom.sources.layouts import LAYOUTS, SEMICOLON_FILES
-from gridloom.sources.lines import LineSource, open_case_lines
+from gridloom.sources.lines import LineSource, list_case_files, open_case_lines
 from gridloom.sources.parsing import header_fault
+from gridloom.storage import output_folder
 
 _FILE = ["case_id", "file_name"]
 _EXPECTED_FILES = [layout.file_name for layout in LAYOUTS]
@@ -20,6 +23,17 @@ def _by_separator(function: Callable[[str, str], Column]) -> Column:
     return F.when(uses_semicolon, function("line_text", ";")).otherwise(function("line_text", ","))
 
 
+def inventory_case_folders(spark: SparkSession, source: str, output_dir: str | None = None) -> DataFrame:
+    """Store the `inventory` of an archive: each case's files, with their `n_parts` and `n_bytes`. None is opened.
+
+    A case without files has one row without a `file_name`.
+    """
+    cases, parts = list_case_files(spark, str(source))
+    files = parts.groupBy(*_FILE).agg(F.expr("count(*) AS n_parts"), F.expr("sum(size) AS n_bytes"))
+    listed = skew_safe_join(cases, files, ["case_id"], "left").fillna(0)
+    return replace_table(listed, output_folder(spark, output_dir), "inventory")
+
+
 def validate_case_files(spark: SparkSession, source: LineSource) -> DataFrame:
     """Check that every case has its eight files in the right shape.
 

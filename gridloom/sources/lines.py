@@ -6,7 +6,6 @@ from dataclasses import dataclass, replace
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gridloom.errors import InputError
 from gridloom.operators.joins import skew_safe_join, stack
 from gridloom.sources.layouts import SEMICOLON_FILES
 from gridloom.sources.listing import IS_HIDDEN, list_tree
@@ -80,34 +79,42 @@ def _case_folders(entries: DataFrame) -> DataFrame:
     return has_files.where("has_files IS NOT FALSE").select("case_id")
 
 
-def scan_case_folders(
-    spark: SparkSession,
-    root: str,
-    file_names: Sequence[str] | None = None,
-    encoding: str = "UTF-8",
-    multiline: bool = False,
-) -> CaseLines:
-    """The named files, or all, in every folder below `root`; `case_id` is the folder's path from there.
+def list_case_files(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame]:
+    """Every `case_id` below `root`, and the parts of the cases' files as `TextFiles` takes them.
 
-    Hidden and empty folders are cases too, and a CSV file may be a folder of parts. With `multiline`, quoted cells
-    may hold line breaks: a "line" is then a whole record, under the number of the line that it begins on.
+    A case's id is its folder's path from `root`. Hidden and empty folders are cases too, and a CSV file may be a
+    folder of parts.
     """
     entries = list_tree(spark, root, descend="NOT endswith(folder, '.csv')")
-    parts = (
+    return _case_folders(entries), (
         entries.where(f"NOT is_folder AND NOT {IS_HIDDEN}")
         .withColumn("file", F.expr("if(endswith(folder, '.csv'), folder, path)"))
         .selectExpr(
-            "regexp_extract(file, '(?s)(.*)/', 1) AS case_id",
+            r"regexp_extract(file, r'(?s)\A(.*)/', 1) AS case_id",
             "substring_index(file, '/', -1) AS file_name",
             "if(file = path, NULL, name) AS part",
             *("path", "size", "modified"),
         )
-        .where(F.col("file_name").isin(list(file_names)) if file_names else F.lit(True))
     )
-    separator = F.when(F.col("file_name").isin(SEMICOLON_FILES), ";").otherwise(",")
-    parts = parts.withColumn("separator", F.when(F.lit(multiline), separator))
-    files = TextFiles(root, parts, ["case_id", "file_name"], encoding)
-    return CaseLines(_case_folders(entries), files=files, splits=files.plan())
+
+
+def scan_case_folders(
+    spark: SparkSession,
+    root: str,
+    file_names: Sequence[str] | None = None,
+    encoding: str = "UTF-8",
+    multiline: bool = False,
+) -> CaseLines:
+    """The named files, or all, of every case that `list_case_files` finds below `root`.
+
+    With `multiline`, quoted cells may hold line breaks: a "line" is then a whole record, under the number of the
+    line that it begins on.
+    """
+    cases, parts = list_case_files(spark, root)
+    wanted = parts.where(F.col("file_name").isin(list(file_names))) if file_names else parts
+    separator = F.when(F.lit(multiline), F.when(F.col("file_name").isin(SEMICOLON_FILES), ";").otherwise(","))
+    files = TextFiles(root, wanted.withColumn("separator", separator), ["case_id", "file_name"], encoding)
+    return CaseLines(cases, files=files, splits=files.plan())
 
 
 def open_case_lines(spark: SparkSession, source: LineSource, file_names: Sequence[str] | None = None) -> CaseLines:
@@ -119,6 +126,4 @@ def open_case_lines(spark: SparkSession, source: LineSource, file_names: Sequenc
     table = f"{source}/case_lines.parquet"
     if exists(spark, table):
         return CaseLines.of_table(spark.read.parquet(literal(table)))
-    if not exists(spark, str(source)):
-        raise InputError(f"{source} does not exist")
     return scan_case_folders(spark, str(source), file_names)

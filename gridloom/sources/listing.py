@@ -15,9 +15,10 @@ from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import from_arrow_schema
 
+from gridloom.errors import InputError
 from gridloom.operators.joins import stack
 from gridloom.session import task_count
-from gridloom.storage import full_uri, materialize_measuring, open_filesystem
+from gridloom.storage import exists, full_uri, materialize_measuring, open_filesystem
 
 # Checksums, markers and drafts, which are never data.
 IS_HIDDEN = "left(name, 1) IN ('_', '.')"
@@ -68,6 +69,8 @@ def list_tree(spark: SparkSession, root: str, descend: str = "true") -> DataFram
 
     A folder is looked into if its entry meets the SQL condition `descend`.
     """
+    if not exists(spark, root):
+        raise InputError(f"{root} does not exist")
     levels, is_pending = [], f"is_folder AND ({descend})"
     pending = spark.range(1, numPartitions=1).selectExpr("'' AS path")
     while True:

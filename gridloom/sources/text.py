@@ -19,7 +19,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
-from gridloom.errors import InputError
 from gridloom.session import byte_setting
 from gridloom.sources.listing import IS_HIDDEN, list_tree
 from gridloom.sources.splits import BLOCK_BYTES, Split, count_split, read_split
@@ -87,8 +86,8 @@ class TextFiles:
         ).collect()[0]
 
         cores, cost = spark.sparkContext.defaultParallelism, n_bytes + n_parts * _OPEN_COST
-        least, most = (byte_setting(spark, f"spark.sql.files.{key}") for key in ("openCostInBytes", "maxPartitionBytes"))
-        self._split_bytes = min(max(-(-cost // cores), least, 1), most)
+        per_core = max(-(-cost // cores), byte_setting(spark, "spark.sql.files.openCostInBytes"), 1)
+        self._split_bytes = min(per_core, byte_setting(spark, "spark.sql.files.maxPartitionBytes"))
         self._n_tasks = max(min(-(-cost // self._split_bytes), n_parts + n_bytes // self._split_bytes), 1)
         self._n_parts, self._is_divided = n_parts, has_parts or largest > self._split_bytes
 
@@ -178,10 +177,8 @@ def open_text_file(spark: SparkSession, path: str, encoding: str = "UTF-8", sepa
     if found.is_file:
         facts = F.lit(None).cast("string"), F.lit(found.size).cast("long"), F.lit(found.mtime_ns).cast("long")
         parts = spark.range(1, numPartitions=1).select(*facts).toDF("part", "size", "modified")
-    elif found.type.name == "Directory":
+    else:
         entries = list_tree(spark, path, descend="false").where(f"NOT is_folder AND NOT {IS_HIDDEN}")
         parts = entries.selectExpr("name AS part", "size", "modified")
-    else:
-        raise InputError(f"{path} does not exist")
     named = parts.withColumns({"file_name": F.lit(name), "separator": F.lit(separator).cast("string")})
     return TextFiles(root, named.withColumn("path", F.concat_ws("/", "file_name", "part")), ["file_name"], encoding)

@@ -137,8 +137,6 @@ def _open_files(
             name: HeadedFile(lines.where(F.col("file_name") == name), header, separator(name), notation)
             for name, header in sorted(heads.collect())
         }
-    if not exists(spark, source):
-        raise InputError(f"{source} does not exist")
     entries = list_tree(spark, source, descend="false").where(f"endswith(name, '.csv') AND NOT {IS_HIDDEN}")
     names = [name for (name,) in _few(entries.select("name"), source)]
     files = concurrently(

@@ -35,10 +35,10 @@ def hot_case(tmp_path_factory) -> str:
 
 
 def test_the_sketch_finds_just_the_heavy_keys_among_many(spark):
-    rows = spark.range(90_000, numPartitions=5).selectExpr("CASE WHEN id % 3 = 0 THEN -1 WHEN id % 30 = 1 THEN -2 ELSE id END")
+    rows = spark.range(90_000, numPartitions=5).selectExpr("if(id % 3 = 0, -1, if(id % 30 = 1, -2, id)) AS key")
     hashes = spark.sql("SELECT xxhash64(-1L), xxhash64(-2L)").first()
-    assert heavy_keys(rows.toDF("key"), ["key"], 0.01) == pytest.approx(dict(zip(hashes, [1 / 3, 1 / 30])), abs=0.005)
-    assert heavy_keys(rows.toDF("key").where("key < -2"), ["key"], 0.01) == {}
+    assert heavy_keys(rows, ["key"], 0.01) == pytest.approx(dict(zip(hashes, [1 / 3, 1 / 30])), abs=0.005)
+    assert heavy_keys(rows.where("key < -2"), ["key"], 0.01) == {}
 
 
 @pytest.mark.parametrize("step", [relational.fact_rows, relational.sorted_fact_rows], ids=["join", "sort"])

@@ -29,9 +29,9 @@ def parsed(monkeypatch) -> list[str]:
 def interleaved(spark, tmp_path_factory) -> tuple[str, str]:
     """A case whose results run block by block through all scenarios and buses, and the same case imported."""
     rows = [
-        dict(hidro=f"Sim {' ' * (bus % 3)}{scenario}", time_block=block, id=bus, bus_id=bus, bus_a=bus, bus_b=bus * 7 % 200)
+        dict(hidro=f"Sim {' ' * (n % 3)}{scenario}", time_block=block, id=n, bus_id=n, bus_a=n, bus_b=n * 7 % 200)
         for block in range(10)
-        for bus in range(200)
+        for n in range(200)
         for scenario in range(8)
     ]
     folder = write_case(tmp_path_factory.mktemp("interleaved"), bus_results=rows, plant_results=rows, line_results=rows)

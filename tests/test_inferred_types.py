@@ -68,7 +68,8 @@ def test_a_ragged_record_fails_a_file_unless_it_has_a_quarantine(spark, tmp_path
     path = write_csv_case(tmp_path, {"any.csv": "a,b\n1,2\n3\n4,5\n", "empty.csv": ""}) + "/any.csv"
     with pytest.raises(Exception, match="line 3: line has 1 cells, expected 2"):
         read_csv(spark, path).count()
-    assert_same_rows(read_csv(spark, path, quarantine_dir=str(tmp_path / "aside")), [(1, 2, "1", "2"), (3, 4, "4", "5")])
+    lenient = read_csv(spark, path, quarantine_dir=str(tmp_path / "aside"))
+    assert_same_rows(lenient, [(1, 2, "1", "2"), (3, 4, "4", "5")])
     for name, complaint in (("empty.csv", "no header"), ("absent.csv", "does not exist")):
         with pytest.raises(InputError, match=complaint):
             read_csv(spark, str(tmp_path / name))

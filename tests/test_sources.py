@@ -14,7 +14,7 @@ from gridloom.plans.case_folders import convert_case_folders, export_case_folder
 from gridloom.plans.ingest import import_case
 from gridloom.plans.relational import sql_over_views
 from gridloom.sources.case import open_case
-from gridloom.sources.inspection import validate_case_files
+from gridloom.sources.inspection import inventory_case_folders, validate_case_files
 from gridloom.sources.layouts import BUS_LOCATIONS, BUS_RESULTS, LAYOUTS, PLANT
 from gridloom.sources.lines import LINE_COLUMNS, scan_case_folders
 from gridloom.sources.loaders import load_bus_locations, load_dimensions
@@ -107,6 +107,15 @@ def test_no_case_folder_goes_unnoticed(spark, tmp_path):
         assert sorted(row.case_id for row in skipped.collect()) == unusable
 
 
+def test_the_inventory_has_every_case_and_sums_the_parts_of_a_file(spark, tmp_path):
+    write_csv_case(tmp_path / "in/_old/a", {"notas.txt": "12", ".hidden": ""})
+    write_csv_case(tmp_path / "in/_old/a/plpbar.csv", {"0": "123", "1": "4", "_SUCCESS": "5"})
+    write_csv_case(tmp_path / "in/empty", {})
+    inventory_case_folders(spark, str(tmp_path / "in"), str(tmp_path / "out"))
+    expected = [("_old/a", "notas.txt", 1, 2), ("_old/a", "plpbar.csv", 2, 4), ("empty", None, 0, 0)]
+    assert_same_rows(spark.read.parquet(str(tmp_path / "out/inventory")), expected)
+
+
 def test_an_import_stores_no_row_on_the_way_and_leaves_only_its_tables(spark, tmp_path, monkeypatch):
     stored, store = [], storage._store
     monkeypatch.setattr(storage, "_store", lambda rows, path: stored.append(rows.columns) or store(rows, path))

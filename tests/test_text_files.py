@@ -39,8 +39,8 @@ def standard_records(text: str, multiline: bool) -> list[tuple]:
     reader = csv.reader((line.replace("\r", "r") for line in lines), delimiter=";")
     ends = [reader.line_num for _ in reader] if multiline else range(1, len(lines) + 1)
     return [
-        (number, first + 1, len("".join(lines[:first]).encode()) + 1, re.sub(r"\r?\n?\Z", "", "".join(lines[first:end])))
-        for number, (first, end) in enumerate(zip([0, *ends], ends), 1)
+        (n, first + 1, len("".join(lines[:first]).encode()) + 1, re.sub(r"\r?\n?\Z", "", "".join(lines[first:end])))
+        for n, (first, end) in enumerate(zip([0, *ends], ends), 1)
     ]
 
 
