@@ -3,25 +3,31 @@
 import heapq
 from collections import defaultdict
 from collections.abc import Sequence
+from itertools import combinations
+from math import inf
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gridloom.graph.forest import ancestries, contract
-from gridloom.graph.pieces import PIECE_ROWS, both_ways, piece_count
+from gridloom.graph.pieces import FEWEST_PIECES, PIECE_ROWS, both_ways, piece_count
 from gridloom.operators.joins import skew_safe_join, stack
 from gridloom.storage import LoopState, materialize, materialize_measuring
 
+# A reduced graph is solved on its own if it has at most this share of the edges.
+_WORTH_REDUCING = 0.75
+
 
 def shortest_distances(
     edges: DataFrame, sources: DataFrame, group: Sequence[str] = (), piece_rows: int = PIECE_ROWS
 ) -> DataFrame:
     """The `distance` of every `node` that `edges` (`node`, `other`, `length`) connect to one of `sources`.
 
-    The edges are cut into blocks of neighbouring nodes. Each pass runs Dijkstra's algorithm
-    inside the blocks whose border got closer and passes the new border distances on, so the number of passes
-    is that of the blocks along a shortest path rather than of its edges.
+    The edges are cut into blocks of neighbouring nodes, and Dijkstra's algorithm fills each in from its borders. To
+    find the distances of those, many blocks are first reduced to shortcuts between their borders, and that smaller
+    graph is solved in the same way; so a long chain takes a few levels and not a pass per block. What is left takes
+    a pass for each border on a shortest path, in the blocks whose border got closer.
     """
     key = ["node", *group]
     shortest = edges.groupBy(*key, "other").agg(F.expr("min(length) AS length"))
@@ -33,15 +39,62 @@ def shortest_distances(
         .selectExpr(*edges.columns, "spark_partition_id() AS block")
     )
     members = materialize(both_ways(blocks).select(*key, "block").distinct())
-    seeds = _settle_borders(blocks, members, known, group).join(members, key)
+    borders = materialize(members.groupBy(*key).count().where("count > 1").select(*key))
+    shortcuts, n_shortcuts = None, count
+    if count > FEWEST_PIECES * piece_rows:
+        kept = skew_safe_join(members, borders.union(sources.select(*key)), key, "left_semi")
+        shortcuts, n_shortcuts = materialize_measuring(_reduced(blocks, kept, group), "count(*)")
+    if n_shortcuts < _WORTH_REDUCING * count:
+        settled = materialize(shortest_distances(shortcuts, sources, group, piece_rows))
+    else:
+        settled = _settle_borders(blocks, members, borders, known, group)
+    seeds = settled.join(members, key)
     reached = stack([known, _sweep(blocks, seeds, group)])
     return reached.groupBy(*key).agg(F.expr("min(distance) AS distance"))
 
 
-def _settle_borders(blocks: DataFrame, members: DataFrame, known: DataFrame, group: Sequence[str]) -> DataFrame:
+def _reduced(blocks: DataFrame, kept: DataFrame, group: Sequence[str]) -> DataFrame:
+    """Edges, never more than before, over which the `kept` nodes of each block are as far apart as they were."""
+    schema = blocks.select(*group, "node", "other", "length").schema.toNullable()
+    by_block = stack([blocks, kept]).groupBy("block", *group)
+    return by_block.applyInArrow(lambda block: _reduce_in_task(block, group), schema)
+
+
+def _reduce_in_task(block: pa.Table, group: Sequence[str]) -> pa.Table:
+    """Replace each other node with up to three neighbours by shortcuts between those, for as long as there is one."""
+    lengths, kept = defaultdict(dict), set()
+
+    def connect(node: int, other: int, length: float) -> None:
+        if node != other and length <= lengths[node].get(other, inf):
+            lengths[node][other] = lengths[other][node] = length
+
+    for node, other, length in zip(*block.select(["node", "other", "length"]).to_pydict().values()):
+        if other is None:
+            kept.add(node)
+        else:
+            connect(node, other, length)
+    pending = list(lengths)
+    while pending:
+        node = pending.pop()
+        if node in lengths and node not in kept and len(lengths[node]) <= 3:
+            around = lengths.pop(node)
+            for other in around:
+                del lengths[other][node]
+            for first, second in combinations(around, 2):
+                connect(first, second, around[first] + around[second])
+            pending += around
+
+    keys, columns = {name: block[name][0].as_py() for name in group}, block.select([*group, "node", "other", "length"])
+    edges = ((node, other, length) for node, around in lengths.items() for other, length in around.items())
+    rows = [dict(keys, node=node, other=other, length=length) for node, other, length in edges if node < other]
+    return pa.Table.from_pylist(rows, columns.schema)
+
+
+def _settle_borders(
+    blocks: DataFrame, members: DataFrame, borders: DataFrame, known: DataFrame, group: Sequence[str]
+) -> DataFrame:
     """The final distances of the sources and of all reachable nodes that several blocks share."""
     key = ["node", *group]
-    borders = materialize(members.groupBy(*key).count().where("count > 1"))
     state, frontier, n_closer = LoopState(), known, 1
     while n_closer:
         seeds = frontier.join(members, key)

@@ -14,7 +14,7 @@ from gridloom.operators.joins import skew_safe_join
 
 # The most rows that a task holds at once.
 PIECE_ROWS = 250_000
-_FEWEST_PIECES = 4
+FEWEST_PIECES = 4
 
 
 def both_ways(edges: DataFrame) -> DataFrame:
@@ -32,7 +32,7 @@ def between(edges: DataFrame, nodes: DataFrame, group: Sequence[str]) -> DataFra
 
 def piece_count(n_rows: int, piece_rows: int) -> int:
     """Into how many pieces a whole graph is cut."""
-    return max(ceil(n_rows / piece_rows), _FEWEST_PIECES)
+    return max(ceil(n_rows / piece_rows), FEWEST_PIECES)
 
 
 def map_pieces(

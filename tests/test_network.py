@@ -11,6 +11,7 @@ import pytest
 from gridloom import storage
 from gridloom.analytics import network, network_sql
 from gridloom.common_sql import WITH_CASE, decimal_comma
+from gridloom.graph import distances
 from tests.cases import write_case
 from tests.compare import assert_matches_sql, assert_same_rows, query
 
@@ -202,3 +203,14 @@ def test_cascade_follows_a_long_river_into_a_cycle(spark, tmp_path):
     plants[8]["serie_hidro_gen"] = None
     folder = write_case(tmp_path, plant_info=[*plants, dict(id=40, serie_hidro_gen=35)])
     assert_matches_sql(network.hydro_cascade(spark, folder), folder, network_sql.DOWNSTREAM_PLANTS)
+
+
+def test_a_long_chain_with_loops_and_spurs_does_not_take_a_pass_per_block(spark, monkeypatch):
+    sweeps, sweep, draw = [], distances._sweep, random.Random(3)
+    monkeypatch.setattr(distances, "_sweep", lambda *arguments: sweeps.append(1) or sweep(*arguments))
+    ends = [(n, n + 1) for n in range(3000)] + [pair for n in range(0, 2990, 9) for pair in ((n, n + 5), (n, -1 - n))]
+    edges = [(*pair, float(draw.randrange(9))) for pair in ends]
+    graph = spark.createDataFrame(edges, "node BIGINT, other BIGINT, length DOUBLE")
+    found = distances.shortest_distances(graph, spark.sql("SELECT 20L AS node"), piece_rows=200)
+    assert_same_rows(found, distances_from(20, edges).items())
+    assert len(sweeps) < 10
