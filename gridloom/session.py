@@ -8,7 +8,7 @@ from threading import Lock
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 Item = TypeVar("Item")
 Result = TypeVar("Result")
@@ -56,6 +56,12 @@ def byte_setting(spark: SparkSession, key: str) -> int:
     return int(number) << 10 * " kmgtp".index(unit)
 
 
+def fits_within(rows: DataFrame, key: str) -> bool:
+    """Whether Spark takes the rows to be no larger than a `byte_setting`. Rows of unknown size do not fit."""
+    estimate = int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+    return estimate <= byte_setting(rows.sparkSession, key)
+
+
 def task_count(spark: SparkSession) -> int:
     """How many tasks to spread a step over when its work is far larger than its input."""
     return max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)

@@ -184,11 +184,21 @@ class BatchTable:
 class BucketedBatchTable(BatchTable):
     """A `BatchTable` whose batches have a folder per bucket of `keys`, for looking up what a new batch may meet.
 
-    There are about as many buckets as the cluster has cores, from 8 to 256. Batches need not agree on that.
+    There are about as many buckets as the cluster has cores, from 8 to 256. Batches need not agree on that. Within
+    its bucket a file is sorted by `clustered_by`, so that a filter on those columns skips most of it.
     """
 
-    def __init__(self, spark: SparkSession, path: str, schema: StructType, keys: Sequence[str], merge: Merge):
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: StructType,
+        keys: Sequence[str],
+        merge: Merge,
+        clustered_by: Sequence[str] = (),
+    ):
         super().__init__(spark, path, schema, merge)
+        self._order = [*clustered_by, *keys]
         self._keys, self.n_buckets = keys, _power_of_two(min(max(spark.sparkContext.defaultParallelism, 8), 256))
 
     def history_of(self, batch_id: int) -> DataFrame:
@@ -204,4 +214,4 @@ class BucketedBatchTable(BatchTable):
         )
 
     def _writer(self, rows: DataFrame) -> DataFrameWriter:
-        return _bucket_writer(rows.select("*", _bucket(self._keys, self.n_buckets)), self._keys)
+        return _bucket_writer(rows.select("*", _bucket(self._keys, self.n_buckets)), self._order)

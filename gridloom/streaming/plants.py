@@ -3,6 +3,7 @@
 Both must remember every row that has arrived. They keep them in Parquet tables rather than in the state
 store, where they would be held by the executors and where a hub's rows could not be split over tasks. Rows only
 meet within a scenario and block, so the tables are bucketed by those and a batch reads just the buckets it touches.
+A batch of whole series touches them all, so the files are also sorted by entity, and it reads just its entities' pages.
 """
 
 from pyspark.sql import DataFrame
@@ -12,6 +13,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from gridloom.operators.entities import CONNECTED
 from gridloom.operators.joins import skew_safe_join, stack
 from gridloom.operators.versions import HAS_RESULT_KEY, RESULT_KEY, latest
+from gridloom.session import fits_within
 from gridloom.sinks.tables import BatchTable, BucketedBatchTable
 from gridloom.sources.case import clean_results
 from gridloom.sources.layouts import BUS, PLANT
@@ -20,6 +22,17 @@ from gridloom.streaming.base import StreamingJob
 _BLOCK = ["time", "hydro"]
 _BUS_BLOCK = ["bus_id", *_BLOCK]
 
+# Up to this many ids are handed to the scan of a history; with more, it is read whole.
+MAX_SOUGHT_IDS = 100_000
+
+
+def _seeking(history: DataFrame, column: str, wanted: DataFrame) -> DataFrame:
+    """At least the rows whose id in `column` is among those of `wanted`. What one task reads is not searched."""
+    if fits_within(history, "spark.sql.files.maxPartitionBytes"):
+        return history
+    ids = [str(value) for (value,) in wanted.select(column).dropna().distinct().limit(MAX_SOUGHT_IDS + 1).collect()]
+    return history if len(ids) > MAX_SOUGHT_IDS else history.where(f"{column} IN ({', '.join(ids) or 'NULL'})")
+
 
 class BusGeneration(StreamingJob):
     """Keeps each bus's total generation current, withdrawing what a rerun replaces.
@@ -37,7 +50,9 @@ class BusGeneration(StreamingJob):
             .where(HAS_RESULT_KEY)
             .selectExpr(*RESULT_KEY, "row_no", "bus_id", "greatest(cenpgen, 0) AS output")
         )
-        self._outputs = BucketedBatchTable(self.spark, f"{folder}/outputs", self._results.schema, _BLOCK, self._newest)
+        self._outputs = BucketedBatchTable(
+            self.spark, f"{folder}/outputs", self._results.schema, _BLOCK, self._newest, clustered_by=["id"]
+        )
         self._totals = BatchTable(
             self.spark,
             f"{folder}/totals",
@@ -51,7 +66,7 @@ class BusGeneration(StreamingJob):
     def _book(self, results: DataFrame, batch_id: int) -> None:
         arrived = self._outputs.add(self._newest(results), batch_id).withColumn("is_new", F.lit(True))
         totals = (
-            stack([arrived, self._outputs.history_of(batch_id)])
+            stack([arrived, self._neighbours(arrived, self._outputs.history_of(batch_id))])
             .groupBy(*RESULT_KEY)
             .agg(
                 F.expr("max_by(struct(bus_id, output), row_no) AS current"),
@@ -70,6 +85,12 @@ class BusGeneration(StreamingJob):
         touched = totals.where("is_touched").selectExpr("* EXCEPT (is_touched)", f"{batch_id}L AS batch_id")
         self._totals.add(touched, batch_id)
 
+    @staticmethod
+    def _neighbours(arrived: DataFrame, history: DataFrame) -> DataFrame:
+        """The history of the arrived plants, and of all plants that were ever at one of their buses."""
+        own = stack([arrived, _seeking(history, "id", arrived)])
+        return _seeking(history, "id", stack([arrived, _seeking(history, "bus_id", own.where(CONNECTED))]))
+
     @staticmethod
     def _newest(outputs: DataFrame) -> DataFrame:
         return latest(outputs, RESULT_KEY, ["row_no", "bus_id", "output"])
@@ -97,7 +118,7 @@ class PricedGeneration(StreamingJob):
         )
         self._halves = stack([plants, buses]).where(f"{CONNECTED} AND time IS NOT NULL AND hydro IS NOT NULL")
         self._seen = BucketedBatchTable(
-            self.spark, f"{folder}/arrivals", self._halves.schema, _BLOCK, merge=lambda rows: rows
+            self.spark, f"{folder}/arrivals", self._halves.schema, _BLOCK, lambda rows: rows, clustered_by=["bus_id"]
         )
         self._pairs = BatchTable(self.spark, f"{folder}/priced_generation", self._PAIRS)
 
@@ -105,7 +126,8 @@ class PricedGeneration(StreamingJob):
         return self._halves.writeStream.foreachBatch(self._pair_up)
 
     def _pair_up(self, halves: DataFrame, batch_id: int) -> None:
-        new, old = self._seen.add(halves, batch_id), self._seen.history_of(batch_id)
+        new = self._seen.add(halves, batch_id)
+        old = _seeking(self._seen.history_of(batch_id), "bus_id", new)
         pairs = stack([self._matches(new, stack([old, new])), self._matches(old, new)])
         self._pairs.add(pairs.withColumn("revenue", F.expr("energy * price")), batch_id)
 

@@ -27,7 +27,7 @@ _SPARK_TYPES = {
 def connect(folder) -> duckdb.DuckDBPyConnection:
     """An in-memory DuckDB connection with a view for each table in the folder."""
     connection = duckdb.connect()
-    for path in Path(folder).glob("*.parquet"):
+    for path in Path(folder).glob("[!.]*.parquet"):
         connection.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).create_view(path.stem)
     return connection
 

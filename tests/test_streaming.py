@@ -9,7 +9,7 @@ import pytest
 from gridloom.sinks.tables import BucketedBatchTable
 from gridloom.sources.case import open_case
 from gridloom.sources.layouts import BUS, LAYOUTS, LINE, PLANT
-from gridloom.streaming import follow
+from gridloom.streaming import follow, plants
 from gridloom.streaming.base import read_result_stream
 from gridloom.streaming.buses import BusFacts, SeriesCompletion
 from gridloom.streaming.lines import CongestionAlerts
@@ -109,6 +109,33 @@ def test_a_small_batch_reads_only_its_bucket_of_the_history(spark, tmp_path, mon
     assert totals.selectExpr("sum(generation)").first()[0] == 202
 
 
+def test_a_batch_of_one_whole_series_reads_a_small_share_of_a_large_history(configured, tmp_path, monkeypatch):
+    spark, scanned, seeking = configured({"parquet.page.row.count.limit": "50"}), [], plants._seeking
+
+    def watched(*arguments):
+        (rows := seeking(*arguments)).collect()
+        if rows.inputFiles():
+            scan = rows._jdf.queryExecution().executedPlan().collectLeaves().head()
+            scanned.append(scan.metrics().apply("numOutputRows").value())
+        return rows
+
+    monkeypatch.setattr(plants, "_seeking", watched)
+    monkeypatch.setattr(plants, "fits_within", lambda rows, key: not rows.inputFiles())
+    blocks = [dict(hidro="A", time_block=block, cenpgen=1.0) for block in range(16)]
+    everything = [dict(block, id=plant, bus_id=plant // 2 + 1) for plant in range(2000) for block in blocks]
+    moved = [dict(block, row_no=10**7 + n, id=7, bus_id=900, cenpgen=5.0) for n, block in enumerate(blocks)]
+    write_table(tmp_path / "bus/all.parquet", BUS.results, [dict(block, id=900) for block in blocks])
+    for name, delivery in (("all", everything), ("rerun", moved)):
+        write_table(tmp_path / f"plant/{name}.parquet", PLANT.results, delivery)
+        outputs, prices = (read_result_stream(spark, str(tmp_path / kind.name), kind) for kind in (PLANT, BUS))
+        totals = BusGeneration(outputs, str(tmp_path / "totals")).catch_up()
+        pairs = PricedGeneration(outputs, prices, str(tmp_path / "pairs")).catch_up()
+    changed = totals.where("generation <> 2").select("bus_id", "n_plants", "generation")
+    assert_same_rows(changed, [(4, 1, 1.0), (900, 3, 7.0)] * 16)
+    assert_same_rows(pairs.select("id"), [(7,), (1798,), (1799,)] * 16)
+    assert len(scanned) == 4 and max(scanned) < 0.05 * len(everything)
+
+
 def test_history_is_found_across_a_change_in_the_number_of_buckets(spark, tmp_path):
     table = BucketedBatchTable(spark, str(tmp_path), spark.range(0).schema, ["id"], merge=lambda rows: rows)
     for table.n_buckets, rows in ((2, spark.range(50)), (16, spark.range(50)), (4, spark.range(7, 8))):
