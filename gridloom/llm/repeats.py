@@ -18,6 +18,7 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -30,23 +31,39 @@ from gridloom.llm.sieve import sieved
 from gridloom.llm.spans import byte_gaps, merged, total_length
 from gridloom.llm.word_codes import CODE_BYTES, spans_of_words, word_codes
 from gridloom.operators.joins import skew_safe_join
-from gridloom.session import concurrently, task_count
+from gridloom.session import task_count
 from gridloom.storage import release
 
 _ANCHORS_PER_GROUP = 32
 _INDEX_BYTES = 1 << 19
 _MANY_ROWS = 1 << 14
-# How much shorter than a repeat the anchors of the first two levels are, as shares of its length.
-_SLACK_SHARES = (0.68, 0.04)
+# How much shorter than a repeat the anchors of each level are, as shares of its length.
+_SLACK_SHARES = (0.68, 0.04, 0)
+_KEY_BYTES = 16
 
 Batches = Iterator[pa.RecordBatch]
 
 
-def _segments(batches: Batches, length: int, slack: int) -> Batches:
-    """Each text's segments, with the `home` group that it offers to their anchors."""
+def _split_by(batches: Batches, column: str) -> Iterator[tuple[pa.RecordBatch, int]]:
+    """The rows of each batch that agree in a column, with their value."""
     for batch in batches:
+        values = pc.unique(batch[column]).to_pylist()
+        for value in values:
+            yield batch.filter(pc.equal(batch[column], value)) if len(values) > 1 else batch, value
+
+
+def _as_searched(batches: Batches) -> Batches:
+    """The rows, with the `data` of those that are searched `in_words` turned into word codes."""
+    for batch, in_words in _split_by(batches, "in_words"):
+        yield batch.drop_columns(["data"]).append_column("data", word_codes(batch["data"])) if in_words else batch
+
+
+def _segments(batches: Batches, slack_share: float) -> Batches:
+    """Each text's segments, with the `home` group that it offers to their anchors."""
+    for batch, length in _split_by(_as_searched(batches), "length"):
+        slack = min(int(slack_share * length), length - SHORTEST_ANCHOR)
         texts, copies, seeds = batch["data"], np.asarray(batch["copies"]), np.asarray(batch["seed"])
-        n_strings = np.maximum(np.asarray(batch["size"]) - length + 1, 0)
+        n_strings = np.maximum(np.asarray(pc.binary_length(texts)) - length + 1, 0)
         # A long text is cut in overlapping parts, so that working memory does not grow with it.
         rows, part = expand(-(-n_strings // CHUNK_BYTES))
         skipped = part * CHUNK_BYTES
@@ -72,9 +89,9 @@ def _cut(texts: pa.BinaryArray, rows: np.ndarray, starts: np.ndarray, sizes: np.
     return [bytes(data[start : start + size]) for start, size in zip(starts.tolist(), sizes.tolist())]
 
 
-def _passages(batches: Batches, length: int) -> Batches:
+def _passages(batches: Batches) -> Batches:
     """The bytes of each text's `wanted` segments, with neighbours that are bound for the same group joined."""
-    for batch in batches:
+    for batch, length in _split_by(_as_searched(batches), "length"):
         rows = np.asarray(batch["wanted"].value_parent_indices())
         starts, sizes, groups, crowded = (np.asarray(field) for field in batch["wanted"].flatten().flatten())
         heads = changes(rows) | changes(groups) | changes(crowded) | crowded
@@ -88,6 +105,7 @@ def _passages(batches: Batches, length: int) -> Batches:
                     "key": batch["key"].take(rows[first]),
                     "start": starts[first],
                     "copies": batch["copies"].take(rows[first]),
+                    "length": batch["length"].take(rows[first]),
                     "group": groups[first],
                     "crowded": crowded[first],
                     "data": pa.array(_cut(batch["data"], rows[first], starts[first], sizes[chunk]), pa.binary()),
@@ -108,9 +126,9 @@ def _whole_groups(batches: Batches) -> Batches:
     yield from pending
 
 
-def _search(batches: Batches, length: int) -> Batches:
+def _search(batches: Batches) -> Batches:
     """The repeated ranges of the passages. Equal passages are indexed once, with their number."""
-    for batch in _whole_groups(batches):
+    for batch, length in _split_by(_whole_groups(batches), "length"):
         encoded = batch["data"].dictionary_encode()
         passages, which = encoded.dictionary.to_pylist(), np.asarray(encoded.indices)
         owners, starts, ends = repeated_ranges(passages, np.bincount(which, np.asarray(batch["copies"])), length)
@@ -121,13 +139,13 @@ def _search(batches: Batches, length: int) -> Batches:
         yield pa.record_batch({"key": batch["key"].take(rows), **ranges})
 
 
-def _indexed(passages: DataFrame, length: int) -> DataFrame:
+def _indexed(passages: DataFrame) -> DataFrame:
     """The repeated ranges of the passages, each group of which one task indexes."""
     return (
         passages.repartition(task_count(passages.sparkSession), "group")
-        .sortWithinPartitions("group")
+        .sortWithinPartitions("length", "group")
         .withColumn("size", F.length("data"))
-        .mapInArrow(partial(_search, length=length), "key binary, start long, end long")
+        .mapInArrow(_search, "key binary, start long, end long")
     )
 
 
@@ -136,12 +154,12 @@ def _as_spans(ranges: DataFrame) -> DataFrame:
     return stored(by_text.withColumn("spans", merged(F.col("spans"))))
 
 
-def _repeated_spans(texts: DataFrame, length: int, slacks: Sequence[int], max_anchor_bytes: int) -> DataFrame:
-    """The maximal repeated `spans` by `key`, for rows of a `key`, its `data` and how many `copies` it has."""
-    slack, *later = slacks
-    measured = texts.select("*", F.length("data").alias("size"), F.shiftright(F.xxhash64("key"), 1).alias("seed"))
+def _repeated_spans(texts: DataFrame, slack_shares: Sequence[float], max_anchor_bytes: int) -> DataFrame:
+    """The maximal repeated `spans` by `key`, for rows with its `data`, its `copies` and a repeat's least `length`."""
+    slack_share, *later = slack_shares
+    seeded = texts.withColumn("seed", F.shiftright(F.xxhash64("key"), 1))
     schema = "key binary, start int, size int, anchor long, occurrences long, home long"
-    segments = stored(measured.mapInArrow(partial(_segments, length=length, slack=slack), schema))
+    segments = stored(seeded.mapInArrow(partial(_segments, slack_share=slack_share), schema))
 
     crowded = F.sum("size") > max_anchor_bytes
     anchors = segments.groupBy("anchor").agg(
@@ -153,20 +171,19 @@ def _repeated_spans(texts: DataFrame, length: int, slacks: Sequence[int], max_an
     wanted = shared.groupBy("key").agg(F.expr("sort_array(collect_set(struct(start, size, group, crowded))) AS wanted"))
     wanted, n_wanted = stored_measuring(wanted, "count(*)")
     release(segments)
-    schema = "key binary, start int, copies long, group long, crowded boolean, data binary"
+    schema = "key binary, start int, copies long, length int, group long, crowded boolean, data binary"
     fetched = skew_safe_join(sieved(texts, wanted, n_wanted, "key"), wanted, ["key"])
-    passages = fetched.mapInArrow(partial(_passages, length=length), schema)
-    passages, n_crowded = stored_measuring(passages, "count_if(crowded)")
+    passages, n_crowded = stored_measuring(fetched.mapInArrow(_passages, schema), "count_if(crowded)")
     release(wanted)
 
-    ranges, rest = _indexed(passages.where("NOT crowded"), length), passages.where("crowded")
+    ranges, rest = _indexed(passages.where("NOT crowded")), passages.where("crowded")
     if n_crowded:
-        pieces = rest.groupBy("data").agg(F.sum("copies").alias("copies"))
+        pieces = rest.groupBy("data", "length").agg(F.sum("copies").alias("copies"))
         pieces = stored(pieces.withColumn("key", digest(F.col("data"))))
         if later:
-            within = _repeated_spans(pieces, length, later, max_anchor_bytes)
+            within = _repeated_spans(pieces.withColumn("in_words", F.lit(False)), later, max_anchor_bytes)
         else:
-            within = _as_spans(_indexed(pieces.withColumns({"start": F.lit(0), "group": F.xxhash64("key")}), length))
+            within = _as_spans(_indexed(pieces.withColumns({"start": F.lit(0), "group": F.xxhash64("key")})))
         release(pieces)
         places = rest.select("key", F.col("start").alias("offset"), digest(F.col("data")).alias("piece"))
         placed = skew_safe_join(places, within.withColumnRenamed("key", "piece"), ["piece"])
@@ -177,12 +194,11 @@ def _repeated_spans(texts: DataFrame, length: int, slacks: Sequence[int], max_an
     return by_text
 
 
-def _spans_in(texts: DataFrame, data: Column, length: int, max_anchor_strings: int) -> DataFrame:
-    """`_repeated_spans` of some `data` of each text."""
-    slacks = {min(int(share * length), length - SHORTEST_ANCHOR) for share in (*_SLACK_SHARES, 0)}
-    rows = texts.select("key", data.alias("data"), F.lit(1).cast("long").alias("copies"))
-    long_enough = rows.where(F.length("data") >= length)
-    return _repeated_spans(long_enough, length, sorted(slacks, reverse=True), max_anchor_strings * length)
+def _searched(texts: DataFrame, min_length: int, min_words: int | None) -> DataFrame:
+    """The rows for `_repeated_spans`: each text by its bytes, and under a longer key by its words."""
+    ways = [f"(X'', false, {min_length})"] + ([f"(X'01', true, {CODE_BYTES * min_words})"] if min_words else [])
+    rows = texts.selectExpr("*", f"inline(array({', '.join(ways)})) AS (suffix, in_words, length)")
+    return rows.selectExpr("concat(key, suffix) AS key", "binary(text) AS data", "1L AS copies", "in_words", "length")
 
 
 def _remains(text: Column, removed: Column, passages: Column) -> Column:
@@ -227,23 +243,19 @@ def remove_repeats(
     """
     if min_length < SHORTEST_ANCHOR or (min_words is not None and min_words < 2):
         raise ValueError(f"min_length must be at least {SHORTEST_ANCHOR}, and min_words at least 2")
-    key, text, spark = unused_name(documents, "row_key"), text_of(text_column), documents.sparkSession
-    keyed = documents.withColumn(key, row_key(id_column, text_column))
-    texts = keyed.select(F.col(key).alias("key"), text.alias("text"))
-    searches = [(F.col("text").cast("binary"), min_length)]
-    searches += [(word_codes(F.col("text")), CODE_BYTES * min_words)] if min_words else []
-    by_bytes, *by_words = concurrently(spark, lambda search: _spans_in(texts, *search, max_anchor_strings), searches)
-
-    removed, passages = unused_name(documents, "byte_spans"), unused_name(documents, "word_spans")
-    none = F.array().cast("array<struct<start: long, end: long>>")
-    in_words = by_words[0] if min_words else by_bytes.limit(0)
-    both = by_bytes.toDF(key, removed).join(in_words.toDF(key, passages), key, "full")
-    found, n_found = stored_measuring(both, "count(*)")
-    release(both)
+    key, removed, passages = (unused_name(documents, name) for name in ("row_key", "byte_spans", "word_spans"))
+    keyed, text = documents.withColumn(key, row_key(id_column, text_column)), text_of(text_column)
+    searched = _searched(keyed.select(F.col(key).alias("key"), text.alias("text")), min_length, min_words)
+    spans = _repeated_spans(searched, _SLACK_SHARES, max_anchor_strings * min_length)
+    in_words = F.length("key") > _KEY_BYTES
+    by_kind = (F.flatten(F.collect_list(F.when(kind, F.col("spans")))) for kind in (~in_words, in_words))
+    both = spans.groupBy(F.substring("key", 1, _KEY_BYTES)).agg(*by_kind)
+    found, n_found = stored_measuring(both.toDF(key, removed, passages), "count(*)")
+    release(spans)
 
     # Most texts have no repeat, and pass by without being shuffled.
     spared, suspect = (sieved(keyed, found, n_found, key, how) for how in ("left_anti", "left_semi"))
-    joined = suspect.join(found, key, "left")
+    joined, none = suspect.join(found, key, "left"), F.array().cast("array<struct<start: long, end: long>>")
     joined = joined.withColumn(passages, spans_of_words(text, F.coalesce(passages, none)) if min_words else none)
     cut = with_fields(joined, _remains(text, F.coalesce(removed, none), F.col(passages))).drop(key, removed, passages)
     return cut.union(with_fields(spared, _remains(text, none, none)).drop(key))

@@ -15,20 +15,20 @@ CODE_BYTES = 4
 _WORDS = word_table(WHITE_SPACE)
 
 
-def word_codes(text: Column) -> Column:
-    """Four bytes for each run without ASCII white space in a non-null text.
+def word_codes(texts: pa.Array) -> pa.BinaryArray:
+    """Four bytes for each run without ASCII white space in some non-null texts.
 
-    A code holds 28 bits of the word's hash, and only its first byte has the top bit set, so codes match only in step.
+    A code holds 27 bits of the word's hash, as a UTF-8 continuation byte and three ASCII ones. So codes match one
+    another only in step, and never match text.
     """
 
-    def coded(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for _, texts in (chunk for batch in batches for chunk in text_chunks(batch)):
-            words = Words(texts, _WORDS, fold_case=False)
-            codes = mix(words.hashes()).astype("<u4") & 0x7F7F7F7F | 0x80
-            edges = (CODE_BYTES * words.bounds).astype(np.int32)
-            yield pa.Array.from_buffers(pa.binary(), len(texts), [None, pa.py_buffer(edges), pa.py_buffer(codes)])
+    def coded(chunk: list[bytes]) -> pa.Array:
+        words = Words(chunk, _WORDS, fold_case=False)
+        codes = mix(words.hashes()).astype("<u4") & 0x7F7F7F3F | 0x80
+        edges = (CODE_BYTES * words.bounds).astype(np.int32)
+        return pa.Array.from_buffers(pa.binary(), len(chunk), [None, pa.py_buffer(edges), pa.py_buffer(codes)])
 
-    return F.arrow_udf(coded, "binary").asNondeterministic()(text)
+    return pa.concat_arrays([coded(chunk) for _, chunk in text_chunks(texts)])
 
 
 def spans_of_words(text: Column, spans: Column) -> Column:
