@@ -9,7 +9,7 @@ follows the size of the results and not the number of entities, yet a viewer sti
 Only a series that is larger than a file has several ranges, which go by their paths.
 
 A rerun writes files under new names, then replaces the index and the manifest, and last moves the earlier files to
-`superseded/`. So a run that fails while writing leaves the earlier export readable.
+`superseded/`. So a run that fails while writing leaves the earlier export readable, beside files that no index names.
 """
 
 from uuid import uuid4

@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gridloom.session import task_count
-from gridloom.sinks.files import write_files, writes_in_flight_on
+from gridloom.sinks.files import WAITING_SUFFIX, write_files, writes_in_flight_on
 from gridloom.storage import full_uri, open_filesystem
 
 Step = Callable[[fs.FileSystem, str, str], None]
@@ -58,8 +58,9 @@ class PreparedFiles:
 
     def __init__(self, pieces: DataFrame, root: str, announces: Column, hold_all: bool):
         self._uri, self._announces, self._hold_all = full_uri(pieces.sparkSession, root), announces, hold_all
-        hidden = F.when(announces | F.lit(hold_all), F.regexp_replace("path", r"(?<![^/])[^/]++\z", ".$0.ready"))
-        written = write_files(pieces.withColumns({"_final": F.col("path"), "path": F.coalesce(hidden, "path")}), root)
+        hidden = F.regexp_replace("path", r"(?<![^/])[^/]++\z", f".$0{WAITING_SUFFIX}")
+        first_place = F.when(announces | F.lit(hold_all), hidden).otherwise(F.col("path"))
+        written = write_files(pieces.withColumns({"_final": F.col("path"), "path": first_place}), root)
         self._written = written.withColumnRenamed("path", "_waiting").withColumnRenamed("_final", "path")
         self.receipts = self._written.drop("_waiting")
 

@@ -27,6 +27,8 @@ from gridloom.session import task_count, with_setting
 from gridloom.sinks.tables import replace_table
 from gridloom.storage import claim, exists, full_uri, literal, materialize, materialize_measuring, open_filesystem
 
+# A file that waits for its job's commit is hidden by a leading dot and has this suffix. Its drafts are named as ever.
+WAITING_SUFFIX = ".ready"
 _WRITES_IN_FLIGHT = 16
 
 
@@ -97,7 +99,8 @@ def _move_aside(uri: str, shelf: str, batches: Iterable[pa.RecordBatch]) -> Iter
 
 def _put(filesystem: fs.FileSystem, parent: str, name: str, attempt: int, contents: Iterable[pa.Buffer]) -> None:
     """Write one file. Attempts at a task may overlap, so each has its own draft and clears the earlier ones'."""
-    *abandoned, draft = (f"{parent}/.{name}.draft{number}" for number in range(attempt + 1))
+    stem = name.removesuffix(WAITING_SUFFIX) if name.startswith(".") else f".{name}"
+    *abandoned, draft = (f"{parent}/{stem}.draft{number}" for number in range(attempt + 1))
     try:
         with filesystem.open_output_stream(draft, compression=None) as stream:
             for content in contents:
