@@ -21,6 +21,7 @@ from gridloom.llm.search import search
 from gridloom.llm.spans import total_length
 from gridloom.llm.tokenization import tokenize, tokenizer_path
 from gridloom.llm.toxicity import ToxicityModel, fit_toxicity_model, score_toxicity
+from gridloom.storage import release
 
 TOKENIZER = "word_bpe_49k.json"
 ALIGNED_TOKENIZERS = ("byte_bpe_50k.json", "piece_bpe_32k.model")
@@ -71,10 +72,16 @@ def classify_quality(spark: SparkSession, folder: str) -> DataFrame:
     return score_quality(documents, model).select("doc_id", unseen, "score", "predicted")
 
 
-def packed(documents: DataFrame) -> DataFrame:
-    """The documents as training sequences. Each is one piece, so its `offset` in the sequence is 0."""
-    tokenized = tokenize(documents.select("doc_id", "text"), tokenizer_path(TOKENIZER), END_OF_DOCUMENT)
+def packed(documents: DataFrame, store_tokens: bool = False) -> DataFrame:
+    """The documents as training sequences. Each is one piece, so its `offset` in the sequence is 0.
+
+    With `store_tokens`, tokenizing and cutting are separate steps, so a task needs one Python worker instead of two.
+    """
+    tokenized = tokenize(documents.select("doc_id", "text"), tokenizer_path(TOKENIZER), END_OF_DOCUMENT).drop("text")
+    tokenized = stored(tokenized) if store_tokens else tokenized
     sequences = pack_sequences(tokenized, SEQUENCE_LENGTH, token_type="uint16")
+    if store_tokens:
+        release(tokenized)
     offset = F.lit(0).cast("long").alias("offset")
     return sequences.select("doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", offset, "tokens")
 
