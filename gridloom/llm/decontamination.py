@@ -1,10 +1,11 @@
 """Finding and removing passages of benchmarks in training text.
 
-The test items become a suffix automaton that every task holds, and the corpus streams past it without a
+Tasks turn shares of the test items into suffix automata, and the corpus streams past those without a
 shuffle. Words are runs of ASCII letters and digits and of any non-ASCII characters, with A to Z lower-cased,
 and are told apart by a 64-bit hash.
 """
 
+from collections import defaultdict
 from collections.abc import Iterator
 from math import ceil
 
@@ -27,7 +28,8 @@ from gridloom.llm.columns import (
     unused_name,
     with_fields,
 )
-from gridloom.llm.scratch import broadcast_model, stored, stored_measuring
+from gridloom.llm.scratch import stored, stored_measuring
+from gridloom.llm.sharded_models import ShardedModels
 from gridloom.llm.sieve import sieved
 from gridloom.llm.suffix_automaton import SuffixAutomaton
 from gridloom.llm.words import NOT_ALPHANUMERIC, Words, word_table
@@ -76,9 +78,9 @@ class BenchmarkIndex:
         long_enough = np.flatnonzero(np.diff(cuts) + discounts >= self._automaton.window)
         return zip(cuts[long_enough].tolist(), cuts[long_enough + 1].tolist())
 
-    def _occurrences(self, words: Words) -> np.ndarray:
+    def _occurrences(self, words: Words, hashes: np.ndarray) -> np.ndarray:
         """The rows of `SuffixAutomaton.windows_in` over all texts, with ends counted from the first text's start."""
-        found, hashes = [], words.hashes()
+        found = []
         if len(words) and len(self._vocabulary):
             for first, stop in self._suspect_runs(words, hashes):
                 tokens = np.searchsorted(self._vocabulary, hashes[first:stop]) % len(self._vocabulary)
@@ -86,48 +88,63 @@ class BenchmarkIndex:
                 found += [(first + end, *rest) for end, *rest in self._automaton.windows_in(tokens.tolist())]
         return np.array(found, np.int64).reshape(-1, 4)
 
-    def findings(self, texts: list[bytes]) -> list[tuple]:
-        """For each text: its number of words, its maximal hit spans, the items' ids and its longest match."""
-        words = Words(texts, _WORDS)
-        results = [(count, [], [], 0) for count in words.counts.tolist()]
-        occurrences = self._occurrences(words)
+    def search(self, words: Words, hashes: np.ndarray) -> Iterator[tuple[int, np.ndarray, set[str]]]:
+        """For each text that holds a window: its position, its occurrences and the ids of their items."""
+        occurrences = self._occurrences(words, hashes)
         owners = np.searchsorted(words.bounds, occurrences[:, 0]) - 1
         firsts = np.flatnonzero(changes(owners))
         for text, own in zip(owners[firsts].tolist(), np.split(occurrences, firsts[1:])):
-            ends, lengths, states, matched = own.T
-            starts, ends = merge_ranges(ends - lengths, ends)
-            in_words = np.column_stack([starts, ends]) - words.bounds[text]
-            in_bytes = np.column_stack([words.starts[starts], words.ends[ends - 1]]) - words.origins[text]
-            spans = list(map(tuple, np.hstack([in_words, in_bytes]).tolist()))
-            ids = {self._item_ids[item] for item in self._automaton.items_of(states).tolist()} - {None}
-            results[text] = results[text][0], spans, sorted(ids), int(matched.max())
-        return results
-
-
-def _indexes(items: DataFrame, window: int, shard_bytes: int) -> Iterator[BenchmarkIndex]:
-    """An index for each share of about `shard_bytes` of the items; one, if empty, for no items."""
+            items = self._automaton.items_of(states=own[:, 2]).tolist()
+            yield text, own, {self._item_ids[item] for item in items} - {None}
+
+
+def _findings(indexes: list[BenchmarkIndex], texts: list[bytes]) -> list[tuple]:
+    """For each text: its number of words, its maximal hit spans, the items' ids and its longest match."""
+    words = Words(texts, _WORDS)
+    hashes, occurrences, item_ids = words.hashes(), defaultdict(list), defaultdict(set)
+    for index in indexes:
+        for text, own, ids in index.search(words, hashes):
+            occurrences[text].append(own)
+            item_ids[text] |= ids
+
+    results = [(count, [], [], 0) for count in words.counts.tolist()]
+    for text, found in occurrences.items():
+        ends, lengths, _, matched = np.concatenate(found).T
+        starts, ends = merge_ranges(ends - lengths, ends)
+        in_words = np.column_stack([starts, ends]) - words.bounds[text]
+        in_bytes = np.column_stack([words.starts[starts], words.ends[ends - 1]]) - words.origins[text]
+        spans = list(map(tuple, np.hstack([in_words, in_bytes]).tolist()))
+        results[text] = results[text][0], spans, sorted(item_ids[text]), int(matched.max())
+    return results
+
+
+def _indexed(items: DataFrame, window: int, shard_bytes: int) -> ShardedModels:
+    """An index for each share of about `shard_bytes` of the items."""
+
+    def build(share: pa.Table) -> BenchmarkIndex:
+        return BenchmarkIndex(share["id"].to_pylist(), share["text"].cast(pa.binary()).to_pylist(), window)
+
     size = items.agg(F.sum(F.octet_length("text") + F.coalesce(F.octet_length("id"), F.lit(0)) + 1)).first()[0]
-    n_shards = max(1, ceil((size or 0) / shard_bytes))
-    for shard in range(n_shards):
-        table = items.where(F.pmod(F.xxhash64("id", "text"), F.lit(n_shards)) == shard).distinct().toArrow()
-        yield BenchmarkIndex(table["id"].to_pylist(), table["text"].cast(pa.binary()).to_pylist(), window)
+    return ShardedModels(items.distinct(), max(1, ceil((size or 0) / shard_bytes)), build)
+
 
+def _with_findings(documents: DataFrame, indexes: Broadcast, text_column: str, name: str) -> DataFrame:
+    def describe(texts: list[bytes]) -> dict:
+        return {name: _findings(indexes.value, texts)}
 
-def _with_findings(documents: DataFrame, index: Broadcast, text_column: str, name: str) -> DataFrame:
-    return annotate(documents, text_column, f"{name} {_FINDINGS}", lambda texts: {name: index.value.findings(texts)})
+    return annotate(documents, text_column, f"{name} {_FINDINGS}", describe)
 
 
-def _hits(texts: DataFrame, index: BenchmarkIndex) -> DataFrame:
-    """The findings of just the texts that have some, by their `key`."""
-    shared = broadcast_model(texts.sparkSession, index)
-    searched = _with_findings(texts, shared, "text", "found")
+def _hits(texts: DataFrame, indexes: Broadcast) -> DataFrame:
+    """The findings of just the texts that have some, by their `key`. The indexes are freed afterwards."""
+    searched = _with_findings(texts, indexes, "text", "found")
     hits = stored(searched.where("size(found.spans) > 0").select("key", "found.*"))
-    shared.destroy()
+    indexes.destroy()
     return hits
 
 
 def _with_further_hits(rows: DataFrame, hits: DataFrame, key: str, name: str) -> DataFrame:
-    """Add the `hits` of other shares to the findings in the column `name`. Rows without any are not shuffled."""
+    """Add the `hits` of other scans to the findings in the column `name`. Rows without any are not shuffled."""
     gathered = (F.flatten(F.collect_set(column)).alias(column) for column in ("spans", "item_ids"))
     further = hits.groupBy("key").agg(F.struct(*gathered, F.max("longest_match").alias("longest_match")))
     own, more = F.col(name), F.col(further_name := unused_name(rows, "further"))
@@ -169,6 +186,7 @@ def find_contamination(
     window: int = 13,
     max_coverage_percent: float = 5,
     shard_bytes: int = 4 << 20,
+    scan_bytes: int = 256 << 20,
     text_column: str = "text",
     item_id_column: str = "item_id",
     item_text_column: str = "text",
@@ -180,8 +198,9 @@ def find_contamination(
     of one item that end on a window, or 0; `contaminated`, when words are hit and make up `max_coverage_percent`
     or more; and `clean_text`, the text without its hit spans.
 
-    The items are measured first, and about `shard_bytes` of them are indexed and broadcast at a time; a larger
-    benchmark takes a scan of the corpus per share, which stores only the spans that it finds, with the same result.
+    Each task indexes about `shard_bytes` of the items, and an index is some ten times as large as its items. A scan
+    of the corpus runs as many indexes as fit into `scan_bytes`, which every Python worker must have room for. Any
+    others take further scans, which store only the spans that they find; the result is the same.
 
     A null text has no words and stays null. An item without words matches nothing, one without an id hits words
     but is not listed, and a repeated id is listed once. Every row is kept, repeated or not, an empty table stays
@@ -191,11 +210,13 @@ def find_contamination(
         raise ValueError("window must be at least 1")
     items = benchmark.select(named(item_id_column).cast("string").alias("id"), text_of(item_text_column).alias("text"))
     name, key = unused_name(documents, "findings"), unused_name(documents, "text_key")
-    indexes = _indexes(items, window, shard_bytes)
-    rows = _with_findings(documents, broadcast_model(documents.sparkSession, next(indexes)), text_column, name)
+    indexes = _indexed(items, window, shard_bytes)
+    first_scan, *further_scans = indexes.loads(scan_bytes)
+    rows = _with_findings(documents, indexes.broadcast(first_scan), text_column, name)
     texts = documents.select(digest(text_of(text_column)).alias("key"), text_of(text_column).alias("text"))
-    if hits := [_hits(texts, index) for index in indexes]:
+    if hits := [_hits(texts, indexes.broadcast(shards)) for shards in further_scans]:
         rows = _with_further_hits(rows.withColumn(key, digest(text_of(text_column))), stack(hits), key, name)
+    indexes.release()
 
     found = F.col(name)
 

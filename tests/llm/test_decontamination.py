@@ -1,5 +1,6 @@
 """Decontamination against a search for every window."""
 
+import os
 import re
 from hashlib import sha256
 from random import Random
@@ -9,6 +10,7 @@ import pytest
 from gridloom import storage
 from gridloom.llm import queries
 from gridloom.llm.decontamination import decontaminate, find_contamination
+from gridloom.llm.sharded_models import ShardedModels
 from gridloom.llm.suffix_automaton import SuffixAutomaton
 from tests.llm.corpus import LONG_TEXT, by_id, frame, prose
 
@@ -42,8 +44,12 @@ def test_automaton_tracks_the_longest_match():
         assert found == {end: length for end, length in longest.items() if length}
 
 
-@pytest.mark.parametrize("window, shard_bytes", [(4, 1 << 20), (4, 200), (13, 1 << 20)])
-def test_hits_match_brute_force(spark, window, shard_bytes):
+@pytest.mark.parametrize(
+    "window, sizes",
+    [(4, {}), (4, {"shard_bytes": 200}), (4, {"shard_bytes": 200, "scan_bytes": 30 << 20}), (13, {})],
+    ids=["one index", "many in one scan", "many scans", "long window"],
+)
+def test_hits_match_brute_force(spark, window, sizes):
     random = Random(window)
 
     def text(n_words):
@@ -54,7 +60,7 @@ def test_hits_match_brute_force(spark, window, shard_bytes):
     items += [(20, None), (21, "?"), (22, "solo"), (23, items[11][1])]
     texts = [text(n) + random.choice(items[:14])[1][n % 9 :] + text(3 * n) for n in range(150)] + [None, "", "SOLO!"]
     benchmark = spark.createDataFrame(items, "item_id long, text string")
-    found = by_id(find_contamination(frame(spark, texts), benchmark, window=window, shard_bytes=shard_bytes))
+    found = by_id(find_contamination(frame(spark, texts), benchmark, window=window, **sizes))
     for n, row in found.items():
         summary = row.n_words, row.n_hit, row.item_ids, row.contaminated, words_of(row.clean_text)
         assert summary == expected(texts[n], items, window)
@@ -83,6 +89,32 @@ def test_a_benchmark_of_many_shares_stores_no_text(spark, monkeypatch):
     stored, store = [], storage._store
     monkeypatch.setattr(storage, "_store", lambda rows, path: stored.append(rows.dtypes) or store(rows, path))
     benchmark = spark.createDataFrame([(n, prose(n, 20)) for n in range(10)], "item_id long, text string")
-    found = find_contamination(frame(spark, [prose(n, 20) for n in range(20)]), benchmark, shard_bytes=400)
+    documents = frame(spark, [prose(n, 20) for n in range(20)])
+    found = find_contamination(documents, benchmark, shard_bytes=400, scan_bytes=1)
     assert found.where("contaminated").count() == 10
     assert len(stored) > 2 and not any(sql_type == "string" for columns in stored for _, sql_type in columns)
+
+
+def test_shares_that_fit_together_take_one_scan(spark):
+    n_read = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            n_read.add(len(batch))
+            yield batch
+
+    documents = frame(spark, [prose(n, 20) for n in range(20)])
+    benchmark = spark.createDataFrame([(n, prose(n, 20)) for n in range(10)], "item_id long, text string")
+    found = find_contamination(documents.mapInArrow(counted, documents.schema), benchmark, shard_bytes=400)
+    assert sum(row.contaminated for row in found.collect()) == 10
+    assert n_read.value == 20
+
+
+def test_models_are_built_in_tasks_and_sent_in_loads_of_a_measured_size(spark):
+    models = ShardedModels(spark.range(100), 5, lambda rows: (os.getpid(), rows["id"].to_pylist(), bytes(40_000)))
+    loads = models.loads(100_000)
+    assert loads == [[0, 1], [2, 3], [4]]
+    assert models.loads(1) == [[shard] for shard in range(5)]
+    builders, ids, _ = zip(*(model for shards in loads for model in models.broadcast(shards).value))
+    assert os.getpid() not in builders
+    assert sorted(sum(ids, [])) == list(range(100))
