@@ -6,6 +6,7 @@ takes linear time and constant stack however long the text.
 
 from collections.abc import Callable
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -41,12 +42,14 @@ _SHAPES = (
 )
 _CHARACTER_CLASSES = ("[0-9]", "[a-z]", "[A-Z]", " ", "-", r"\.", ":", r"[^A-Za-z0-9 .:-]")
 _SURROUNDINGS = (
-    ("before", rf"(?i)(?:{_OTHER_CUES})\D{{0,14}}$"),
-    ("before", r"""[=:] ?["']?$"""),
+    ("lead", rf"(?i)(?:{_OTHER_CUES})\D{{0,14}}$"),
+    ("lead", r"""[=:] ?["']?$"""),
     ("before", r"(?:[\w/#$€£]|[0-9][-.,:])$"),
     ("after", r"^(?:[\w/(%]|[-.,:][0-9])"),
     ("after", r"(?i)^ ?(?:usd|eur|€|dollars|km|kg|bytes|people|views|units)"),
 )
+# What stands between the values of a list, in English, German, French and Spanish.
+_LIST_SEPARATOR = r"(?i)\A(?:[,;] | / |,? (?:or|and|oder|und|ou|et|o|y) )\z"
 _CONTEXT = 32
 N_FEATURES = len(KINDS) + len(_CHARACTER_CLASSES) + len(_SHAPES) + len(_SURROUNDINGS) + 4
 
@@ -146,20 +149,31 @@ def _proposals(text: Column, generator: Generator) -> Column:
     """Spark's functions return matches without their places, so those are summed up from the lengths in between."""
 
     def located(values: Column, between: Column) -> Column:
-        def proposal(end: Column, at: Column) -> Column:
+        def opens_list(_: Column, at: Column) -> Column:
+            return F.when(F.left(between[at], F.lit(_CONTEXT)).rlike(_LIST_SEPARATOR), 0).otherwise(at)
+
+        def proposal(openers: Column, end: Column, at: Column) -> Column:
             return F.struct(
                 F.lit(generator.kind).alias("kind"),
                 (end - F.length(values[at])).alias("start"),
                 end.alias("end"),
                 values[at].alias("value"),
                 F.right(between[at], F.lit(_CONTEXT)).alias("before"),
+                openers[at].cast("int").alias("opener"),
                 F.left(between[at + 1], F.lit(_CONTEXT)).alias("after"),
                 generator.certain(values[at]).alias("certain"),
             )
 
         strides = F.transform(values, lambda value, at: F.length(between[at]) + F.length(value))
-        proposed = F.transform(running(strides, lambda earlier, later: earlier + later), proposal)
-        return F.filter(proposed, lambda candidate: generator.plausible(candidate["value"]))
+        ends = running(strides, lambda earlier, later: earlier + later)
+        openers = running(F.transform(values, opens_list), F.greatest)
+        return let(let(openers, lambda bound: F.transform(ends, partial(proposal, bound))), plausible_with_leads)
+
+    def plausible_with_leads(proposed: Column) -> Column:
+        def with_lead(candidate: Column) -> Column:
+            return candidate.withField("lead", proposed[candidate["opener"]]["before"]).dropFields("opener")
+
+        return F.transform(F.filter(proposed, lambda candidate: generator.plausible(candidate["value"])), with_lead)
 
     def with_gaps(values: Column) -> Column:
         between = F.when(F.size(values) > 0, F.split(text, generator.pattern))
@@ -169,7 +183,10 @@ def _proposals(text: Column, generator: Generator) -> Column:
 
 
 def candidates(text: Column) -> Column:
-    """All generators' spans, which may overlap: `kind`, `start`, `end`, `value`, `before`, `after` and `certain`."""
+    """All generators' spans, which may overlap: `kind`, `start`, `end`, `value`, `before`, `after` and `certain`.
+
+    A span's `lead` is what stands before the list that it belongs to, so that "Phone:" speaks for every number in it.
+    """
 
     def gated(marks: Column) -> Column:
         found = (F.when(marks.rlike(each.gate), _proposals(text, each)).otherwise(F.array()) for each in GENERATORS)
@@ -180,8 +197,8 @@ def candidates(text: Column) -> Column:
 
 def features(candidate: Column) -> Column:
     """`N_FEATURES` numbers on the format of a candidate and on the text around it."""
-    kind, value, before = candidate["kind"], candidate["value"], candidate["before"]
-    cued = (F.when(kind == name, before.rlike(rf"(?i)(?:{cue})\D{{0,20}}$")) for name, cue in _CUES.items())
+    kind, value, lead = candidate["kind"], candidate["value"], candidate["lead"]
+    cued = (F.when(kind == name, lead.rlike(rf"(?i)(?:{cue})\D{{0,20}}$")) for name, cue in _CUES.items())
     values = [
         *(kind == name for name in KINDS),
         *(F.regexp_count(value, F.lit(characters)) for characters in _CHARACTER_CLASSES),

@@ -67,6 +67,18 @@ def test_context_decides_what_is_redacted(spark):
     assert [redacted[n] for n in sorted(redacted)] == [*(after or before for before, after in expected.items()), None]
 
 
+def test_the_words_before_a_list_speak_for_all_its_values(spark):
+    expected = {
+        "Phone: 555 0147 or 555 0148": "Phone: <PHONE> or <PHONE>",
+        "Telefon: 2125550147, 2125550148 oder 2125550149.": "Telefon: <PHONE>, <PHONE> oder <PHONE>.",
+        "fax " + " / ".join(["555-0147"] * 500): "fax " + " / ".join(["<PHONE>"] * 500),
+        "Phone: 2125550147 and order 2125550148": "Phone: <PHONE> and order 2125550148",
+        "Invoice no. 212-555-0147, 212-555-0148 and 212-555-0149": None,
+    }
+    redacted = dict(redact_pii(frame(spark, list(expected))).collect())
+    assert [redacted[n] for n in sorted(redacted)] == [after or before for before, after in expected.items()]
+
+
 def test_a_credential_of_any_length_is_redacted(spark):
     # Random letters stand in for the tokens.
     noise = "".join(Random(1).choices("abcdefghijkLMNOPQRSTUVwxyz0123456789", k=1000))
