@@ -61,7 +61,7 @@ def pack_into_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
     A long text fills as many sequences as it needs, repeated rows are each packed, and equal lengths keep their order.
     """
-    return packed(docs, store_tokens=True)
+    return packed(docs)
 
 
 STAGES = [
