@@ -70,6 +70,7 @@ def pack_sequences(
     max_length: int = 2048,
     *,
     token_type: str = "uint32",
+    layout_only: bool = False,
     id_column: str = "doc_id",
     tokens_column: str = "token_ids",
 ) -> DataFrame:
@@ -79,6 +80,7 @@ def pack_sequences(
     the ids as little-endian `token_type`; `ids_crc32`, their checksum as 32-bit ids; and `sequence_id`. The ids
     count from 0 without gaps, bucket by bucket from the longest, so a bucket is a range of them. They come from
     the tasks' counts of pieces, which spares the tokens a sort but ties them to how the input is partitioned.
+    With `layout_only`, the `tokens` are neither stored nor returned.
 
     Every token lies in exactly one piece, however long its document. A null or empty list of tokens gives no
     piece. Rows with a null or repeated id are packed like any other, further columns are left out, and an empty
@@ -89,7 +91,8 @@ def pack_sequences(
     dtype = np.dtype(token_type).newbyteorder("<")
     documents = tokenized.select(named(id_column).alias("doc_id"), named(tokens_column).alias("token_ids"))
     schema = StructType([documents.schema["doc_id"], *StructType.fromDDL(_PIECE_FIELDS)])
-    pieces = stored(documents.mapInArrow(lambda batches: _pieces(batches, max_length, dtype), schema))
+    pieces = documents.mapInArrow(lambda batches: _pieces(batches, max_length, dtype), schema)
+    pieces = stored(pieces.drop("tokens") if layout_only else pieces)
 
     runs, n_runs = stored_measuring(pieces.groupBy("length", "part").count(), "count(*)")
     bucket_start, total = F.lit(0).cast("long"), 0
@@ -98,6 +101,4 @@ def pack_sequences(
     in_bucket = F.sum("count").over(Window.partitionBy("length").orderBy("part")) - F.col("count")
     firsts = runs.select("length", "part", (bucket_start + in_bucket).alias("first_id"))
     numbered = pieces.join(F.broadcast(firsts) if n_runs <= _BROADCAST_RUNS else firsts, ["length", "part"])
-    return numbered.selectExpr(
-        "doc_id", "start", "length", "doc_tokens", "tokens", "ids_crc32", "first_id + serial AS sequence_id"
-    )
+    return numbered.selectExpr(*pieces.drop("part", "serial").columns, "first_id + serial AS sequence_id")

@@ -27,6 +27,8 @@ TOKENIZER = "word_bpe_49k.json"
 ALIGNED_TOKENIZERS = ("byte_bpe_50k.json", "piece_bpe_32k.model")
 END_OF_DOCUMENT = 1
 SEQUENCE_LENGTH = 2048
+# Each sequence is one piece, so the offset of a piece in its sequence is 0.
+_PIECE_LAYOUT = ("doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "0L AS offset")
 
 
 def read_table(spark: SparkSession, folder: str, name: str, *columns: str) -> DataFrame:
@@ -72,23 +74,25 @@ def classify_quality(spark: SparkSession, folder: str) -> DataFrame:
     return score_quality(documents, model).select("doc_id", unseen, "score", "predicted")
 
 
-def packed(documents: DataFrame, store_tokens: bool = False) -> DataFrame:
-    """The documents as training sequences. Each is one piece, so its `offset` in the sequence is 0.
+def _tokenized(documents: DataFrame) -> DataFrame:
+    return tokenize(documents.select("doc_id", "text"), tokenizer_path(TOKENIZER), END_OF_DOCUMENT).drop("text")
 
-    With `store_tokens`, tokenizing and cutting are separate steps, so a task needs one Python worker instead of two.
+
+def packed(documents: DataFrame) -> DataFrame:
+    """The documents as training sequences, with their `tokens` as little-endian 16-bit ids.
+
+    The ids are stored between tokenizing and cutting, so that a task needs one Python worker instead of two.
     """
-    tokenized = tokenize(documents.select("doc_id", "text"), tokenizer_path(TOKENIZER), END_OF_DOCUMENT).drop("text")
-    tokenized = stored(tokenized) if store_tokens else tokenized
+    tokenized = stored(_tokenized(documents))
     sequences = pack_sequences(tokenized, SEQUENCE_LENGTH, token_type="uint16")
-    if store_tokens:
-        release(tokenized)
-    offset = F.lit(0).cast("long").alias("offset")
-    return sequences.select("doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", offset, "tokens")
+    release(tokenized)
+    return sequences.selectExpr(*_PIECE_LAYOUT, "tokens")
 
 
 def pack_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Where every piece of every document lies among the training sequences, with a checksum of its ids."""
-    return packed(read_table(spark, folder, "documents")).drop("tokens")
+    tokenized = _tokenized(read_table(spark, folder, "documents"))
+    return pack_sequences(tokenized, SEQUENCE_LENGTH, token_type="uint16", layout_only=True).selectExpr(*_PIECE_LAYOUT)
 
 
 def _listed(spans: Column) -> Column:

@@ -1,13 +1,14 @@
 """Tokenising against the tokenizer itself, and packing as an exact round trip."""
 
 import zlib
-from collections import defaultdict
+from collections import Counter, defaultdict
 from random import Random
 
 import numpy as np
 import pytest
 from tokenizers import Tokenizer
 
+from gridloom import storage
 from gridloom.llm import queries, tokenization
 from gridloom.llm.packing import pack_sequences
 from gridloom.llm.tokenization import Encoder, tokenizer_path
@@ -46,6 +47,16 @@ def test_pieces_put_together_give_the_documents_back(spark):
     assert [piece.length for piece in in_order] == sorted((piece.length for piece in pieces), reverse=True)
 
 
+def test_the_layout_alone_is_the_same_and_stores_no_tokens(spark, odd_corpus, monkeypatch):
+    expected = queries.packed(queries.read_table(spark, odd_corpus, "documents")).drop("tokens", "sequence_id")
+    stored, store = [], storage._store
+    monkeypatch.setattr(storage, "_store", lambda rows, path: stored.extend(rows.columns) or store(rows, path))
+    layout = queries.pack_documents(spark, odd_corpus)
+    assert Counter(layout.drop("sequence_id").collect()) == Counter(expected.collect())
+    assert sorted(piece.sequence_id for piece in layout.collect()) == list(range(expected.count()))
+    assert stored and not {"tokens", "token_ids"} & set(stored)
+
+
 def test_lengths_are_the_binary_digits(spark):
     lists = [("a", [7] * 21), ("b", [7] * 8), ("c", []), ("d", None)]
     rows = spark.createDataFrame(lists, "name string, ids array<int>")
