@@ -19,7 +19,8 @@ from gridloom.errors import OutputExistsError
 from gridloom.functions.text import json_text
 from gridloom.operators.axes import Scenarios, number_scenarios
 from gridloom.operators.entities import CONNECTED, PUBLISHED_PLANT_TYPE, entity_index, reported_line_entries
-from gridloom.operators.joins import skew_safe_join, stack
+from gridloom.operators.joins import stack
+from gridloom.operators.salting import salted_join
 from gridloom.operators.series import document_path
 from gridloom.operators.versions import HOT_FACTOR, HOT_ROWS, earliest
 from gridloom.plans.documents import commit_tree, frame_of_tree, manifest, prepare_tree
@@ -80,7 +81,8 @@ def _exported_rows(case: Case, kind: Kind, scenarios: Scenarios, rows_per_part:
     fewest, most = rows_per_part
     n_parts = f"ceil(n_rows / {min(max(int(HOT_FACTOR * average_rows), fewest), most)})"
     numbered = scenario_results(case, kind, scenarios, entities)
-    return skew_safe_join(numbered, entities, ["id"]).withColumn("part", F.expr(f"pmod(xxhash64(row_no), {n_parts})"))
+    joined = salted_join(numbered, entities, ["id"], spread_by="row_no")
+    return joined.withColumn("part", F.expr(f"pmod(xxhash64(row_no), {n_parts})"))
 
 
 def _part_files(rows: DataFrame, kind: Kind, summarised: bool) -> DataFrame:

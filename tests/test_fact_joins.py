@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from gridloom.operators.ranges import RANGE, sorted_in_ranges
 from gridloom.operators.salting import heavy_keys
-from gridloom.plans import relational, relational_sql
+from gridloom.plans import json_lines, relational, relational_sql
 from gridloom.sources.case import Case, open_case
 from gridloom.sources.layouts import PLANT, PLANT_RESULTS
 from tests.cases import write_case
@@ -48,6 +48,15 @@ def test_a_hot_name_is_spread_over_the_tasks(unaided, hot_case, step):
     assert max(Counter(row.task for row in rows).values()) < 2.5 * len(rows) / N_TASKS
 
 
+def test_a_hot_entity_is_spread_over_the_tasks_of_the_json_lines_join(unaided, tmp_path):
+    rows = [dict(hidro="Sim 1", time_block=n, id=n % 500 if n % 3 else 1, barname="B") for n in range(N_ROWS)]
+    folder = write_case(tmp_path / "case", bus_results=rows)
+    exported = json_lines.export_wide_bus_jsonl(unaided, folder, str(tmp_path / "out"))
+    sizes = Counter(exported.select(F.spark_partition_id()).collect())
+    assert sizes.total() == N_ROWS
+    assert max(sizes.values()) < 2.5 * N_ROWS / N_TASKS
+
+
 def test_odd_and_empty_tables_give_the_same_facts_when_salted(unaided, odd_case, empty_case):
     for folder in (odd_case, empty_case):
         assert_matches_sql(relational.cen_dynamic(unaided, folder), folder, relational_sql.PLANT_FACTS)
