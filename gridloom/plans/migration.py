@@ -7,9 +7,9 @@ from gridloom.operators.entities import line_entries
 from gridloom.operators.joins import skew_safe_join, stack
 from gridloom.operators.series import RECORDS
 from gridloom.operators.versions import latest
-from gridloom.plans.relational import FACTS
+from gridloom.plans.relational import FACTS, Fact
 from gridloom.session import concurrently
-from gridloom.sinks.tables import replace_table
+from gridloom.sinks.tables import replace_tables
 from gridloom.sources.case import Case, CaseSource, open_case
 from gridloom.sources.documents import read_records
 from gridloom.sources.layouts import KINDS, LINE, Kind
@@ -29,16 +29,20 @@ def _matched(case: Case, tree: str, kind: Kind) -> DataFrame:
     return materialize(paired.withColumn("reason", F.expr(f"coalesce(reason, {unmatched})")).drop("wanted", "is_known"))
 
 
-def _store(matched: DataFrame, kind: Kind, folder: str) -> DataFrame:
-    """Store a fact table, and return its main measure in the shape that all three share."""
+def _sorted_facts(matched: DataFrame, kind: Kind) -> DataFrame:
+    """The records that have a place, as a fact table."""
     fact = FACTS[kind]
     keys = {source: key for key, source in RECORDS[kind].measures.items() if key != "value"}
     measures = (f"{keys[source]} AS {label}" for label, source in fact.measures.items())
     # The record's place breaks ties, which lets the sort spread a much-repeated key over several tasks.
     rows = matched.where("reason IS NULL").orderBy("scenario", "entity_id", "time", "id", "record_no")
-    rows = rows.selectExpr(f"entity_id AS {fact.id_column}", "scenario", "time", *measures)
+    return rows.selectExpr(f"entity_id AS {fact.id_column}", "scenario", "time", *measures)
+
+
+def _main_measure(table: DataFrame, fact: Fact) -> DataFrame:
+    """A fact table in the shape that all three share."""
     value = next(iter(fact.measures))
-    return replace_table(rows, folder, fact.name).selectExpr(
+    return table.selectExpr(
         f"'{fact.name}' AS fact", f"{fact.id_column} AS entity_id", "scenario", "time", f"{value} AS value"
     )
 
@@ -50,17 +54,18 @@ def migrate_document_tree(
 
     `source` only has to hold the three dimensions and the line catalogue, which names a line by its id. Unreadable
     documents and records that no dimension knows go to `quarantine` with the reason. The tree is only read, and a
-    rerun replaces the tables. Returns the rows, values and first peak of each stored entity and scenario.
+    rerun replaces all tables or none. Returns the rows, values and first peak of each stored entity and scenario.
     """
     case, folder = open_case(spark, source), output_folder(spark, output_dir)
     matched = dict(zip(KINDS, concurrently(spark, lambda kind: _matched(case, str(tree_dir), kind), KINDS)))
     refused = stack(matched.values()).where("reason IS NOT NULL")
-    replace_table(refused.select("path", "record_no", "id", "time", "name", "reason"), folder, "quarantine")
-    stored = concurrently(spark, lambda kind: _store(matched[kind], kind, folder), KINDS)
+    quarantine = refused.select("path", "record_no", "id", "time", "name", "reason")
+    facts = {FACTS[kind].name: _sorted_facts(matched[kind], kind) for kind in KINDS}
+    stored = replace_tables(spark, {**facts, "quarantine": quarantine}, folder)
     for table in matched.values():
         release(table)
     return (
-        stack(stored)
+        stack(_main_measure(stored[fact.name], fact) for fact in FACTS.values())
         .groupBy("fact", "entity_id", "scenario")
         .agg(
             F.expr("count(*) AS n_rows"),

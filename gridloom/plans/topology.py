@@ -6,15 +6,17 @@ from gridloom.functions.geo import great_circle_km
 from gridloom.operators.entities import line_entries, placed_buses, with_ends
 from gridloom.operators.joins import skew_safe_join
 from gridloom.operators.versions import latest
+from gridloom.sinks.swap import replace_outputs
 from gridloom.sources.case import CaseSource, open_case
 from gridloom.sources.layouts import PLANT_INFO
-from gridloom.storage import claim, literal, materialize, output_folder
+from gridloom.storage import literal, materialize, output_folder
 
 
 def _replace_json(rows: DataFrame, output_dir: str | None, name: str) -> DataFrame:
-    path = claim(rows.sparkSession, f"{output_folder(rows.sparkSession, output_dir)}/Topology", name)
-    rows.write.json(path, mode="overwrite", ignoreNullFields=False)
-    return rows.sparkSession.read.schema(rows.schema).json(literal(path))
+    spark, root = rows.sparkSession, output_folder(rows.sparkSession, output_dir)
+    writer = rows.write.mode("append").option("ignoreNullFields", False)
+    replace_outputs(spark, f"{root}/Topology", {name: writer.json}, root)
+    return spark.read.schema(rows.schema).json(literal(f"{root}/Topology/{name}"))
 
 
 def export_electric_topology(spark: SparkSession, source: CaseSource, output_dir: str | None = None) -> DataFrame:

@@ -1,6 +1,6 @@
 """Parquet tables that are replaced whole or bucket by bucket, or that grow batch by batch."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from typing import NamedTuple
 from uuid import uuid4
 
@@ -10,6 +10,7 @@ from pyspark.sql.types import StructType
 
 from gridloom.operators.joins import skew_safe_join
 from gridloom.session import few_listing_tasks
+from gridloom.sinks.swap import replace_outputs
 from gridloom.storage import claim, exists, find, literal
 
 _MARK_SUCCESS = "mapreduce.fileoutputcommitter.marksuccessfuljobs"
@@ -17,11 +18,24 @@ _MARK_SUCCESS = "mapreduce.fileoutputcommitter.marksuccessfuljobs"
 Merge = Callable[[DataFrame], DataFrame]
 
 
+def replace_tables(
+    spark: SparkSession, tables: Mapping[str, DataFrame], folder: str, partition_by: Sequence[str] = ()
+) -> dict[str, DataFrame]:
+    """Store the named `tables` inside `folder`, and return what is stored.
+
+    An earlier run's tables are only replaced once all the new ones are written; see `replace_outputs`.
+    """
+    writes = {name: rows.write.mode("append").partitionBy(*partition_by).parquet for name, rows in tables.items()}
+    replace_outputs(spark, folder, writes)
+    return {
+        name: spark.read.schema(rows.schema).parquet(literal(f"{folder}/{name}")).to(rows.schema.toNullable())
+        for name, rows in tables.items()
+    }
+
+
 def replace_table(rows: DataFrame, folder: str, name: str, partition_by: Sequence[str] = ()) -> DataFrame:
-    """Store `rows` as the table `name` inside `folder`, replacing an earlier run's, and return what is stored."""
-    path = claim(rows.sparkSession, folder, name)
-    rows.write.parquet(path, mode="overwrite", partitionBy=list(partition_by) or None)
-    return rows.sparkSession.read.schema(rows.schema).parquet(literal(path)).to(rows.schema.toNullable())
+    """`replace_tables` for the one table `name`."""
+    return replace_tables(rows.sparkSession, {name: rows}, folder, partition_by)[name]
 
 
 def _power_of_two(at_most: int) -> int:
