@@ -1,8 +1,11 @@
 """A case as JSON Lines: every result row with all its loaded columns, in one folder per scenario and entity.
 
-    Scenarios/<n>/Bus/bus_<id>.json/part-0.json
-    Scenarios/<n>/Centrals/central_<id>.json/part-0.json
-    Scenarios/<n>/Lines/line_<id>.json/part-0.json
+    Scenarios/<n>/Bus/bus_<id>.json/part-0.json.gz
+    Scenarios/<n>/Centrals/central_<id>.json/part-0.json.gz
+    Scenarios/<n>/Lines/line_<id>.json/part-0.json.gz
+
+Every record repeats its keys and names, so the text is some thirty times the size of the tables. Parts are therefore
+gzipped, which Spark, pandas and DuckDB undo by themselves. With `plain` they are uncompressed, as `part-0.json`.
 
 Unlike the documents, these keep repeats, keep each row's own block number and are not cut at the horizon.
 An entity with very many rows is spread over several parts, written by different tasks. Existing output is
@@ -25,6 +28,7 @@ from gridloom.operators.series import document_path
 from gridloom.operators.versions import HOT_FACTOR, HOT_ROWS, earliest
 from gridloom.plans.documents import commit_tree, frame_of_tree, manifest, prepare_tree
 from gridloom.session import concurrently
+from gridloom.sinks.files import GZIP_SUFFIX
 from gridloom.sources.case import Case, CaseSource, open_case
 from gridloom.sources.layouts import BUS, KINDS, LINE, PLANT, Kind
 from gridloom.storage import find, materialize_measuring, output_folder
@@ -85,25 +89,31 @@ def _exported_rows(case: Case, kind: Kind, scenarios: Scenarios, rows_per_part:
     return joined.withColumn("part", F.expr(f"pmod(xxhash64(row_no), {n_parts})"))
 
 
-def _part_files(rows: DataFrame, kind: Kind, summarised: bool) -> DataFrame:
+def _part_files(rows: DataFrame, kind: Kind, summarised: bool, plain: bool) -> DataFrame:
     """One piece of text per row, with the rows of each part adjacent and in file order, and if wanted their summary."""
     part = ["id", "scenario", "part"]
     in_order = Window.partitionBy(*part).orderBy("row_no")
     whole = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     summary = {name: F.expr(within).over(whole) for name, (within, _) in _SUMMARY.items() if summarised}
     record = json_text(f"struct({', '.join(record_columns(kind))})")
+    path = f"concat(folder, '/part-', part, '.json{'' if plain else GZIP_SUFFIX}') AS path"
     return (
         rows.repartition(*part)
         .withColumn("value", F.col(kind.value))
         .withColumns(summary)
         .sortWithinPartitions(*part, "row_no")
         .withColumns({"folder": document_path(kind), "record": record})
-        .selectExpr("concat(folder, '/part-', part, '.json') AS path", r"concat(record, '\n') AS text", *summary)
+        .selectExpr(path, r"concat(record, '\n') AS text", *summary)
     )
 
 
 def _export(
-    case: Case, kinds: Sequence[Kind], output_dir: str | None, overwrite: bool, rows_per_part: tuple[int, int]
+    case: Case,
+    kinds: Sequence[Kind],
+    output_dir: str | None,
+    overwrite: bool,
+    rows_per_part: tuple[int, int],
+    plain: bool,
 ) -> tuple[list[DataFrame], DataFrame]:
     """Each kind's exported rows, and the receipts. A whole case also gets its empty folders and its summary."""
     spark, is_whole = case.spark, len(kinds) == len(KINDS)
@@ -114,9 +124,9 @@ def _export(
 
     scenarios = number_scenarios(case)
     exported = concurrently(spark, lambda kind: _exported_rows(case, kind, scenarios, rows_per_part), kinds)
-    files = [_part_files(rows, kind, summarised=is_whole) for kind, rows in zip(kinds, exported)]
+    files = [_part_files(rows, kind, summarised=is_whole, plain=plain) for kind, rows in zip(kinds, exported)]
     frame = (frame_of_tree if is_whole else manifest)(spark, scenarios.count)
-    prepared = prepare_tree(stack([*files, frame.select("path", "text")]), folder)
+    prepared = prepare_tree(stack([*files, frame.select("path", "text")]), folder, compress=not plain)
     commit_tree(prepared, folder, kinds)
     return exported, prepared.receipts
 
@@ -127,38 +137,39 @@ def export_json_lines(
     output_dir: str | None = None,
     overwrite: bool = False,
     rows_per_part: tuple[int, int] = ROWS_PER_PART,
+    plain: bool = False,
 ) -> list[DataFrame]:
     """Write the given kinds and the manifest; returns each kind's records with their `scenario`."""
-    exported, _ = _export(case, kinds, output_dir, overwrite, rows_per_part)
+    exported, _ = _export(case, kinds, output_dir, overwrite, rows_per_part, plain)
     return [rows.selectExpr("scenario", *map(str.lower, record_columns(kind))) for kind, rows in zip(kinds, exported)]
 
 
 def export_wide_bus_jsonl(
-    spark: SparkSession, source: CaseSource, output_dir: str | None = None, overwrite: bool = False
+    spark: SparkSession, source: CaseSource, output_dir: str | None = None, overwrite: bool = False, plain: bool = False
 ) -> DataFrame:
     """Write every bus result row as JSON Lines, adding the name that its bus first appeared under."""
-    return export_json_lines(open_case(spark, source), [BUS], output_dir, overwrite)[0]
+    return export_json_lines(open_case(spark, source), [BUS], output_dir, overwrite, plain=plain)[0]
 
 
 def export_wide_plant_jsonl(
-    spark: SparkSession, source: CaseSource, output_dir: str | None = None, overwrite: bool = False
+    spark: SparkSession, source: CaseSource, output_dir: str | None = None, overwrite: bool = False, plain: bool = False
 ) -> DataFrame:
     """Write every connected plant's result rows as JSON Lines, under its first name and first real bus."""
-    return export_json_lines(open_case(spark, source), [PLANT], output_dir, overwrite)[0]
+    return export_json_lines(open_case(spark, source), [PLANT], output_dir, overwrite, plain=plain)[0]
 
 
 def export_wide_line_jsonl(
-    spark: SparkSession, source: CaseSource, output_dir: str | None = None, overwrite: bool = False
+    spark: SparkSession, source: CaseSource, output_dir: str | None = None, overwrite: bool = False, plain: bool = False
 ) -> DataFrame:
     """Write every catalogued line's result rows as JSON Lines, with the name and ends of its first catalogue row."""
-    return export_json_lines(open_case(spark, source), [LINE], output_dir, overwrite)[0]
+    return export_json_lines(open_case(spark, source), [LINE], output_dir, overwrite, plain=plain)[0]
 
 
 def export_case_jsonl(
-    spark: SparkSession, source: CaseSource, output_dir: str | None = None, overwrite: bool = False
+    spark: SparkSession, source: CaseSource, output_dir: str | None = None, overwrite: bool = False, plain: bool = False
 ) -> DataFrame:
     """Write a whole case as JSON Lines, and return a summary of each folder written."""
-    _, written = _export(open_case(spark, source), KINDS, output_dir, overwrite, ROWS_PER_PART)
+    _, written = _export(open_case(spark, source), KINDS, output_dir, overwrite, ROWS_PER_PART, plain)
     folder = (
         "split_part(path, '/', 3) AS kind",
         "int(split_part(path, '/', 2)) AS scenario",

@@ -56,11 +56,12 @@ class PreparedFiles:
     more rename each and is needless where there are no earlier ones to protect.
     """
 
-    def __init__(self, pieces: DataFrame, root: str, announces: Column, hold_all: bool):
+    def __init__(self, pieces: DataFrame, root: str, announces: Column, hold_all: bool, compress: bool = False):
         self._uri, self._announces, self._hold_all = full_uri(pieces.sparkSession, root), announces, hold_all
         hidden = F.regexp_replace("path", r"(?<![^/])[^/]++\z", f".$0{WAITING_SUFFIX}")
         first_place = F.when(announces | F.lit(hold_all), hidden).otherwise(F.col("path"))
-        written = write_files(pieces.withColumns({"_final": F.col("path"), "path": first_place}), root)
+        placed = pieces.withColumns({"_final": F.col("path"), "path": first_place})
+        written = write_files(placed, root, compress=compress)
         self._written = written.withColumnRenamed("path", "_waiting").withColumnRenamed("_final", "path")
         self.receipts = self._written.drop("_waiting")
 

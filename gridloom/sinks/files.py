@@ -29,6 +29,7 @@ from gridloom.storage import claim, exists, full_uri, literal, materialize, mate
 
 # A file that waits for its job's commit is hidden by a leading dot and has this suffix. Its drafts are named as ever.
 WAITING_SUFFIX = ".ready"
+GZIP_SUFFIX = ".gz"
 _WRITES_IN_FLIGHT = 16
 
 
@@ -42,15 +43,16 @@ def small_batches(spark: SparkSession) -> AbstractContextManager:
     return with_setting(spark, "spark.sql.execution.arrow.maxBytesPerBatch", "2m")
 
 
-def write_files(pieces: DataFrame, root: str, writes_in_flight: int | None = None) -> DataFrame:
+def write_files(pieces: DataFrame, root: str, writes_in_flight: int | None = None, compress: bool = False) -> DataFrame:
     """Write each row's `text` to its `path` below `root`, replacing a file that is already there.
 
     A file may be made of many rows if they are adjacent in one partition; it is streamed, not held in
     memory. A path that ends in a slash is an empty folder. A task overlaps up to `writes_in_flight` files, by
-    default only on remote stores. Returns a receipt for every path written: its first row, without the text.
+    default only on remote stores. With `compress`, files named `.gz` are gzipped as they are written. Returns a receipt
+    for every path written: its first row, without the text.
     """
     uri = full_uri(pieces.sparkSession, root)
-    write = partial(write_partition, uri, writes_in_flight or writes_in_flight_on(uri))
+    write = partial(write_partition, uri, writes_in_flight or writes_in_flight_on(uri), compress=compress)
     with small_batches(pieces.sparkSession):
         return materialize(pieces.mapInArrow(write, pieces.drop("text").schema))
 
@@ -115,7 +117,18 @@ def _put(filesystem: fs.FileSystem, parent: str, name: str, attempt: int, conten
                 filesystem.delete_file(path)
 
 
-def write_partition(uri: str, at_once: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _gzipped(contents: Iterable[pa.Buffer]) -> Iterator[bytes]:
+    """The contents as one gzip stream in as many pieces. It holds no time stamp, so a rerun gives the same bytes."""
+    packer, held = zlib.compressobj(zlib.Z_BEST_SPEED, wbits=16 + zlib.MAX_WBITS), []
+    for content in contents:
+        yield from held
+        held = [packer.compress(content)]
+    yield b"".join([*held, packer.flush()])
+
+
+def write_partition(
+    uri: str, at_once: int, batches: Iterable[pa.RecordBatch], compress: bool = False
+) -> Iterator[pa.RecordBatch]:
     """One task's share of `write_files`."""
     filesystem, folder = open_filesystem(uri)
     make_folder, attempt = lru_cache(maxsize=1024)(filesystem.create_dir), TaskContext.get().attemptNumber()
@@ -127,6 +140,8 @@ def write_partition(uri: str, at_once: int, batches: Iterable[pa.RecordBatch]) -
             parent, _, name = f"{folder}/{path}".rpartition("/")
             make_folder(parent)
             contents = map(itemgetter(1), chunks)
+            if compress and name.removesuffix(WAITING_SUFFIX).endswith(GZIP_SUFFIX):
+                contents = _gzipped(contents)
             head = list(islice(contents, 2))
             if name and at_once > 1 and len(head) == 1:
                 in_flight.append(pool.submit(_put, filesystem, parent, name, attempt, head))

@@ -1,5 +1,6 @@
 """What the exports leave on disk."""
 
+import gzip
 import json
 from functools import partial
 from pathlib import Path
@@ -18,16 +19,21 @@ from tests.cases import HANDWRITTEN_FILES, write_case, write_csv_case
 from tests.compare import assert_same_rows
 
 
+def text_of(path: Path) -> str:
+    is_gzipped = ".gz" in path.suffixes
+    return gzip.decompress(path.read_bytes()).decode() if is_gzipped else path.read_text(encoding="utf-8")
+
+
 def tree(folder: Path) -> dict[str, str]:
     files = (path for path in (folder / "Scenarios").rglob("*") if path.is_file())
-    return {path.relative_to(folder).as_posix(): path.read_text(encoding="utf-8") for path in files}
+    return {path.relative_to(folder).as_posix(): text_of(path) for path in files}
 
 
 def everything(folder: Path) -> dict[str, str | None]:
     """All files and folders of an output, hidden ones too, apart from its reports and what it has set aside."""
     paths = {path.relative_to(folder).as_posix(): path for path in folder.rglob("*")}
     own = (name for name in paths if not name.startswith(("reports", "superseded")))
-    return {name: paths[name].read_text(encoding="utf-8") if paths[name].is_file() else None for name in own}
+    return {name: text_of(paths[name]) if paths[name].is_file() else None for name in own}
 
 
 def one_bus_case(folder: Path, prices: list[tuple[int, float]], horizon: int) -> str:
@@ -209,5 +215,17 @@ def test_json_lines_are_overwritten_only_on_request_and_leave_no_stale_rows(spar
         json_lines.export_case_jsonl(spark, short_case, str(out))
     json_lines.export_case_jsonl(spark, short_case, str(out), overwrite=True)
     assert sum(text.count("\n") for text in tree(out).values()) == 1
-    assert set(tree(out)) == {"Scenarios/hydrologies.json", "Scenarios/1/Bus/bus_1.json/part-0.json"}
+    assert set(tree(out)) == {"Scenarios/hydrologies.json", "Scenarios/1/Bus/bus_1.json/part-0.json.gz"}
     assert tree(out)["Scenarios/hydrologies.json"] == "[1]"
+
+
+def test_json_lines_take_a_fraction_of_their_text_on_disk(configured, tmp_path):
+    spark = configured({"spark.sql.execution.arrow.maxRecordsPerBatch": "70"})
+    case = one_bus_case(tmp_path / "in", [(n, n / 8) for n in range(200)], horizon=1)
+    summary = json_lines.export_case_jsonl(spark, case, str(tmp_path / "small"))
+    (part,) = (tmp_path / "small/Scenarios/1/Bus/bus_1.json").iterdir()
+    assert part.stat().st_size < len(text_of(part)) / 5
+    assert_same_rows(spark.read.json(str(part.parent)).select("time", "value"), [(n, n / 8) for n in range(200)])
+
+    assert_same_rows(json_lines.export_case_jsonl(spark, case, str(tmp_path / "plain"), plain=True), summary.collect())
+    assert (tmp_path / "plain/Scenarios/1/Bus/bus_1.json/part-0.json").read_text() == text_of(part)
