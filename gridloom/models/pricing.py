@@ -4,7 +4,6 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gridloom.analytics.prices import known_prices
-from gridloom.functions.arrays import one_to
 from gridloom.functions.numbers import finite
 from gridloom.operators.axes import axes_of
 from gridloom.operators.joins import skew_safe_join, stack
@@ -90,7 +89,7 @@ def impute_bus_prices(spark: SparkSession, source: CaseSource, holdout_every: in
     case = Case(spark, keyed)
     axes = axes_of(case)
     cell = ["id", "time", "scenario"]
-    grid = axes.spread(case.table(BUS_RESULTS).select("id").distinct()).withColumn("time", F.explode(one_to("horizon")))
+    grid = axes.grid(case.table(BUS_RESULTS).select("id").distinct())
     rows = axes.locate(case.results(BUS)).where("time BETWEEN 1 AND horizon")
     slots = stack([grid.select(*cell), rows.selectExpr(*cell, "row_no", "cmgbar AS price")])
     cells = latest(slots, cell, ["price", "row_no"])

@@ -17,6 +17,9 @@ from gridloom.storage import materialize_measuring
 # Up to this many scenarios are numbered in memory and broadcast; more are numbered and joined as a table.
 FEW_SCENARIOS = 10_000
 
+# About the most cells of a grid that one task lays out.
+CELLS_PER_TASK = 1_000_000
+
 
 def _scenario_labels(case: Case) -> DataFrame:
     labelled = case.tallies(BUS).where("hydro IS NOT NULL")
@@ -85,6 +88,18 @@ class CaseAxes:
         repeated = entities.withColumn("scenario", F.explode(one_to(str(self.scenarios.count))))
         return repeated.withColumn("horizon", F.lit(self.longest_horizon))
 
+    def grid(self, entities: DataFrame) -> DataFrame:
+        """Repeat each entity for every `scenario` and `time`.
+
+        Spark sizes tasks by the bytes that they read, and would leave the few bytes of all ids to a single one. So the
+        series are dealt out by the number of cells that they turn into.
+        """
+        entities, n_entities = materialize_measuring(entities, "count(*)")
+        n_cells = n_entities * self.scenarios.count * self.longest_horizon
+        n_tasks = max(-(-n_cells // CELLS_PER_TASK), entities.sparkSession.sparkContext.defaultParallelism)
+        series = self.spread(entities).repartition(n_tasks, "id", "scenario")
+        return series.withColumn("time", F.explode(one_to("horizon")))
+
 
 @dataclass(frozen=True)
 class ScopedAxes:

@@ -12,6 +12,7 @@ from gridloom.analytics.generation import approx_running_plants, simplify_genera
 from gridloom.analytics.prices import approx_price_quantiles
 from gridloom.analytics.scenarios import representative_scenarios, scenario_distances, scenario_price_pivot
 from gridloom.common_sql import WITH_CASE
+from gridloom.models import pricing
 from gridloom.models.congestion import predict_line_congestion
 from gridloom.models.demand import cluster_demand_profiles, forecast_bus_demand
 from gridloom.models.kmeans import kmeans
@@ -227,3 +228,16 @@ def test_held_out_values_do_not_move_the_estimates(spark, study, tmp_path, job,
 def test_congestion_is_a_coin_toss_without_other_scenarios(spark, tmp_path):
     folder = write_case(tmp_path, line_results=[dict(hidro="A", id=1, time_block=1, linflup=5.0, capacity=5.0)])
     assert_same_rows(predict_line_congestion(spark, folder), [("A", 1, 1, True, 0.5)])
+
+
+def test_no_task_lays_out_all_the_cells_to_impute(configured, tmp_path, monkeypatch):
+    spark = configured({"spark.sql.adaptive.coalescePartitions.minPartitionSize": "1m"})
+    buses = [dict(hidro="A", id=n, time_block=1, cmgbar=5.0) for n in range(200)]
+    folder = write_case(tmp_path, bus_results=buses, line_results=[dict(time_block=50)])
+    slots, latest = [], pricing.latest
+    monkeypatch.setattr(pricing, "latest", lambda rows, *others: slots.append(rows) or latest(rows, *others))
+    monkeypatch.setattr("gridloom.operators.axes.CELLS_PER_TASK", 500, raising=False)
+    assert impute_bus_prices(spark, folder).where("actual IS NULL").count() == 200 * 49
+    tasks = slots[0].where("row_no IS NULL").selectExpr("spark_partition_id() AS task")
+    sizes = [size for _, size in tasks.groupBy("task").count().collect()]
+    assert sum(sizes) == 200 * 50 and max(sizes) <= 1500
