@@ -6,19 +6,19 @@ from pyspark.sql import functions as F
 from gridloom.operators.entities import line_entries
 from gridloom.operators.joins import skew_safe_join, stack
 from gridloom.operators.series import RECORDS
-from gridloom.operators.versions import latest
+from gridloom.operators.versions import HOT_ROWS, latest
 from gridloom.plans.relational import FACTS, Fact
 from gridloom.session import concurrently
 from gridloom.sinks.tables import replace_tables
 from gridloom.sources.case import Case, CaseSource, open_case
-from gridloom.sources.documents import read_records
+from gridloom.sources.documents import read_records, single_records
 from gridloom.sources.layouts import KINDS, LINE, Kind
 from gridloom.storage import materialize, output_folder, release
 
 
 def _matched(case: Case, tree: str, kind: Kind) -> DataFrame:
-    """Each record once per dimension row that has its name, or once with the `reason` why it has no place."""
-    records = read_records(case.spark, tree, kind)
+    """Each run of records once per dimension row that has its name, or once with the `reason` why it has no place."""
+    records = read_records(case.spark, tree, kind, in_runs=True).withColumn("n_records", F.size("blocks"))
     if kind is LINE:
         names = latest(line_entries(case).where("id IS NOT NULL"), ["id"], ["name"])
         records = skew_safe_join(records.drop("name"), names.select("id", "name"), ["id"], "left")
@@ -34,8 +34,15 @@ def _sorted_facts(matched: DataFrame, kind: Kind) -> DataFrame:
     fact = FACTS[kind]
     keys = {source: key for key, source in RECORDS[kind].measures.items() if key != "value"}
     measures = (f"{keys[source]} AS {label}" for label, source in fact.measures.items())
-    # The record's place breaks ties, which lets the sort spread a much-repeated key over several tasks.
-    rows = matched.where("reason IS NULL").orderBy("scenario", "entity_id", "time", "id", "record_no")
+    series = ["scenario", "entity_id"]
+    placed, order = matched.where("reason IS NULL"), [*series, "time", "id", "record_no"]
+    runs = placed.select(*series, "id", "record_no", "blocks")
+    if placed.groupBy(*series).agg(F.expr("sum(n_records) AS n_rows")).where(f"n_rows > {HOT_ROWS}").count():
+        # The record's place breaks ties, which lets the sort spread a much-repeated key over several tasks.
+        rows = single_records(runs).orderBy(*order)
+    else:
+        in_ranges = runs.repartitionByRange(*series).sortWithinPartitions(*series)
+        rows = single_records(in_ranges).sortWithinPartitions(*order)
     return rows.selectExpr(f"entity_id AS {fact.id_column}", "scenario", "time", *measures)
 
 
@@ -58,9 +65,9 @@ def migrate_document_tree(
     """
     case, folder = open_case(spark, source), output_folder(spark, output_dir)
     matched = dict(zip(KINDS, concurrently(spark, lambda kind: _matched(case, str(tree_dir), kind), KINDS)))
-    refused = stack(matched.values()).where("reason IS NOT NULL")
+    refused = stack(single_records(runs.where("reason IS NOT NULL")) for runs in matched.values())
     quarantine = refused.select("path", "record_no", "id", "time", "name", "reason")
-    facts = {FACTS[kind].name: _sorted_facts(matched[kind], kind) for kind in KINDS}
+    facts = dict(concurrently(spark, lambda kind: (FACTS[kind].name, _sorted_facts(matched[kind], kind)), KINDS))
     stored = replace_tables(spark, {**facts, "quarantine": quarantine}, folder)
     for table in matched.values():
         release(table)

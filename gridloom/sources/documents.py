@@ -2,14 +2,22 @@
 
 A tree has a small file per scenario and entity. Spark's readers would keep the list of them all in one process and
 pass over the empty ones, which are the usual trace of a failed copy. So tasks list the folders and fetch the files.
+
+A document is regular if its records have only the usual keys and types, and share one id and name. The task that
+fetches it types it, and its records stay together as one row. Any other document is judged value by value.
 """
 
 from collections.abc import Iterable, Iterator
+from contextlib import suppress
 from functools import partial
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
+from pyarrow import fs, json
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from gridloom.errors import InputError
 from gridloom.functions.numbers import is_missing, parse_decimal, parse_integer
@@ -24,19 +32,80 @@ _BRACKETED = r"(?s)\A\s*\[.*\]\s*\z"
 _PATHS = pa.schema({"path": pa.string()})
 
 
-def _fetched(uri: str, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _block_type(kind: Kind) -> pa.StructType:
+    return pa.struct({"time": pa.int32()} | dict.fromkeys(RECORDS[kind].measures, pa.float64()))
+
+
+def _document_schema(kind: Kind) -> pa.Schema:
+    regular = {"shared_id": pa.int64(), "shared_name": pa.string(), "blocks": pa.list_(_block_type(kind))}
+    return pa.schema({"path": pa.string(), "content": pa.binary(), **regular})
+
+
+def _parsed(contents: list[bytes], schema: pa.Schema) -> pa.ListArray:
+    """Each document's records, or null if a strict reader refuses it. Those are found by halving the list."""
+    text = b"".join(b'{"records":%b}\n' % content for content in contents)
+    reading = json.ReadOptions(use_threads=False, block_size=len(text) + 1)
+    parsing = json.ParseOptions(explicit_schema=schema, unexpected_field_behavior="error")
+    with suppress(pa.ArrowInvalid):
+        records = json.read_json(pa.BufferReader(text), reading, parsing)["records"].combine_chunks()
+        records.validate(full=True)
+        if len(records) == len(contents):
+            return records
+    if len(contents) == 1:
+        return pa.nulls(1, schema.field("records").type)
+    half = len(contents) // 2
+    return pa.concat_arrays([_parsed(contents[:half], schema), _parsed(contents[half:], schema)])
+
+
+def _typed(kind: Kind, paths: list[str], contents: list[bytes]) -> pa.RecordBatch:
+    """A row per document: its id, name and `blocks` if it is regular, and its `content` if not."""
+    block = _block_type(kind)
+    shared = [(key, pa.string() if key == "name" else pa.int64()) for key in ("id", *RECORDS[kind].attributes)]
+    documents = _parsed(contents, pa.schema({"records": pa.list_(pa.struct([*shared, *block]))}))
+    records, sizes = documents.flatten(), documents.value_lengths().fill_null(0).to_numpy()
+    owner, starts = np.repeat(np.arange(len(sizes)), sizes), np.r_[0, np.cumsum(sizes)]
+
+    is_usual = np.array(records.is_valid())
+    for key in ("id", "name"):
+        codes = records.field(key).dictionary_encode(null_encoding="encode").indices.to_numpy()
+        is_usual &= codes == codes[starts[owner]]
+    for key in RECORDS[kind].measures:
+        is_usual &= np.asarray(pc.is_finite(records.field(key)).fill_null(True))
+    is_odd = sizes == 0
+    is_odd[owner[~is_usual]] = True
+
+    firsts = pa.array(starts[:-1], mask=is_odd)
+    blocks = pa.StructArray.from_arrays([records.field(field.name) for field in block], fields=list(block))
+    columns = [
+        paths,
+        [content if odd else None for content, odd in zip(contents, is_odd)],
+        records.field("id").take(firsts),
+        records.field("name").take(firsts),
+        pa.ListArray.from_arrays(pa.array(starts, pa.int32()), blocks, mask=pa.array(is_odd)),
+    ]
+    return pa.record_batch(columns, schema=_document_schema(kind))
+
+
+def _content(filesystem: fs.FileSystem, path: str) -> bytes:
+    if filesystem.type_name == "local":
+        with open(path, "rb", buffering=0) as file:
+            return file.read()
+    with filesystem.open_input_stream(path, compression=None) as stream:
+        return stream.read()
+
+
+def _fetched(uri: str, kind: Kind, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     filesystem, root = open_filesystem(uri)
-    files, size = [], 0
+    paths, contents, size = [], [], 0
     for path in (path for batch in batches for path in batch["path"].to_pylist()):
-        with filesystem.open_input_stream(f"{root}/{path}", compression=None) as stream:
-            content = stream.read()
-        files.append({"path": path, "content": content})
-        size += len(path) + len(content)
+        paths.append(path)
+        contents.append(_content(filesystem, f"{root}/{path}"))
+        size += len(path) + len(contents[-1])
         if size >= _BATCH_BYTES:
-            yield pa.RecordBatch.from_pylist(files)
-            files, size = [], 0
-    if files:
-        yield pa.RecordBatch.from_pylist(files)
+            yield _typed(kind, paths, contents)
+            paths, contents, size = [], [], 0
+    if paths:
+        yield _typed(kind, paths, contents)
 
 
 def _documents(spark: SparkSession, tree: str, kind: Kind) -> DataFrame:
@@ -49,16 +118,19 @@ def _documents(spark: SparkSession, tree: str, kind: Kind) -> DataFrame:
         .where("NOT is_folder AND endswith(name, '.json')")
         .select("path")
         .repartition(n_tasks, "path")
-        .mapInArrow(partial(_fetched, uri), "path STRING, content BINARY")
-        .select("path", F.try_validate_utf8(F.col("content").cast("string")).alias("text"))
+        .mapInArrow(partial(_fetched, uri, kind), from_arrow_schema(_document_schema(kind)))
+        .withColumn("text", F.try_validate_utf8(F.col("content").cast("string")))
     )
 
 
-def read_records(spark: SparkSession, tree: str, kind: Kind) -> DataFrame:
+def read_records(spark: SparkSession, tree: str, kind: Kind, in_runs: bool = False) -> DataFrame:
     """Every record in a kind's documents: its `path`, `record_no`, `scenario`, `id`, `time`, `name` and measures.
 
     `reason` says why a record is unusable, and is null otherwise. A file that is no JSON array of records gives one
     row with a reason and no `record_no`.
+
+    With `in_runs`, a row stands for consecutive records from `record_no` on that differ only in time and measures,
+    which it lists as `blocks`. That is far cheaper to join and shuffle, and `single_records` undoes it.
     """
     measures = RECORDS[kind].measures
     # Spark would turn a value of the wrong type into null, so all are read as text and converted here.
@@ -68,11 +140,28 @@ def read_records(spark: SparkSession, tree: str, kind: Kind) -> DataFrame:
     reason = F.when(~F.col("is_readable"), "unreadable document").when(F.isnull("scenario"), "no scenario number")
     for key in numbers:
         reason = reason.when(F.isnull(key) & ~is_missing(f"record.{key}"), f"malformed {key}")
-    return (
+    runs = (
         _documents(spark, tree, kind)
         .withColumn("records", F.when(F.col("text").rlike(_BRACKETED), F.from_json("text", schema)))
-        .selectExpr("path", "records IS NOT NULL AS is_readable", "posexplode_outer(records) AS (place, record)")
-        .where("place IS NOT NULL OR NOT is_readable")
+        .withColumn("is_readable", F.expr("records IS NOT NULL OR blocks IS NOT NULL"))
+        .selectExpr("* EXCEPT (content, text, records)", "posexplode_outer(records) AS (place, record)")
+        .where("place IS NOT NULL OR blocks IS NOT NULL OR NOT is_readable")
         .withColumns({"scenario": F.expr("try_cast(split_part(path, '/', 2) AS INT)"), **numbers})
-        .select("path", F.expr("place + 1 AS record_no"), "scenario", "record.name", *numbers, reason.alias("reason"))
+        .withColumn("reason", reason)
+        .selectExpr(
+            "path",
+            "if(blocks IS NULL, place + 1, 1) AS record_no",
+            "scenario",
+            "coalesce(shared_name, record.name) AS name",
+            "coalesce(shared_id, id) AS id",
+            f"coalesce(blocks, array(struct(time, {', '.join(measures)}))) AS blocks",
+            "reason",
+        )
     )
+    return runs if in_runs else single_records(runs).select("path", "record_no", "scenario", "name", *numbers, "reason")
+
+
+def single_records(runs: DataFrame) -> DataFrame:
+    """A row for each record of the runs, with its own `record_no`, `time` and measures."""
+    blocks = runs.selectExpr("* EXCEPT (blocks)", "posexplode_outer(blocks) AS (place, block)")
+    return blocks.withColumn("record_no", F.expr("record_no + place")).selectExpr("* EXCEPT (place, block)", "block.*")

@@ -3,11 +3,15 @@
 import json
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 
 from gridloom.errors import InputError
+from gridloom.plans import migration
 from gridloom.plans.case_folders import create_output_folders
 from gridloom.plans.migration import migrate_document_tree
+from gridloom.sources.documents import read_records
+from gridloom.sources.layouts import BUS
 from tests.cases import write_csv_case
 from tests.compare import assert_same_rows
 
@@ -81,3 +85,36 @@ def test_folders_are_made_for_usable_cases_and_keep_their_files(spark, tmp_path)
     assert all((tree / path).is_dir() for path in expected)
     assert list(tree.parent.iterdir()) == [tree]
     assert contents(tmp_path / "out") == before
+
+
+def bus_tree(folder: Path, documents: list) -> str:
+    write_csv_case(folder / "Scenarios/1/Bus", {f"{n}.json": json.dumps(own) for n, own in enumerate(documents)})
+    return str(folder)
+
+
+def test_a_regular_document_stays_one_row_and_any_other_is_read_record_by_record(spark, tmp_path):
+    changes = {"name": "Sur"}, {"id": None}, {"time": 2.5}, {"marginal_cost": "8"}, {"marginal_cost": float("inf")}
+    tree = bus_tree(tmp_path, [NORTH, *([NORTH[0], NORTH[1] | change] for change in changes)])
+    runs = read_records(spark, tree, BUS, in_runs=True).orderBy("path").collect()
+    assert [len(run.blocks) for run in runs] == [3] + [1] * 10
+    assert_same_rows(
+        read_records(spark, tree, BUS).select("record_no", "id", "name", "time", "marginal_cost", "reason"),
+        [
+            *[(1, 1, "Norte220", 3, 7.0, None)] * 6,
+            *[(2, 1, "Norte220", 2, 7.0, None)] * 2,
+            (3, 1, "Norte220", 1, None, None),
+            (2, 1, "Sur", 2, 7.0, None),
+            (2, None, "Norte220", 2, 7.0, None),
+            (2, 1, "Norte220", 2, 8.0, None),
+            (2, 1, "Norte220", 2, None, "malformed marginal_cost"),
+        ],
+    )
+
+
+@pytest.mark.parametrize("hot_rows", [2, 100])
+def test_documents_of_one_name_are_merged_in_time_order(spark, handwritten, tmp_path, monkeypatch, hot_rows):
+    monkeypatch.setattr(migration, "HOT_ROWS", hot_rows)
+    tree = bus_tree(tmp_path / "tree", [NORTH, [record | {"id": 2, "marginal_cost": 9} for record in NORTH]])
+    migrate_document_tree(spark, handwritten, tmp_path / "out", tree_dir=tree)
+    stored = pq.read_table(tmp_path / "out/bar_dynamic").to_pydict()
+    assert stored["time"] == [1, 1, 2, 2, 3, 3] and stored["marginal_cost"] == [None, 9, 7, 9, 7, 9]
