@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gridloom.graph.forest import spanning_forest
-from gridloom.graph.pieces import PIECE_ROWS, between, map_pieces, number_nodes
+from gridloom.graph.pieces import PIECE_ROWS, map_pieces, number_nodes
 from gridloom.operators.joins import skew_safe_join, stack
 from gridloom.storage import LoopState, materialize, materialize_measuring
 
@@ -44,26 +44,54 @@ def proportional_shares(
     `nodes` has one row per group and `node`, with its own non-negative `tagged` and `untagged` inputs.
     `flows` carry a positive `amount` from `other` to `node`; loops and flows with an unknown end are ignored.
     """
-    key, nodes = ["node", *group], materialize(nodes)
-    network, (n_rows, _) = _measured(stack([nodes, between(flows.where("node <> other"), nodes, group)]), group)
-    supplies = network.where("other IS NULL").select(*key, "supply")
-    schema = network.selectExpr(*key, "other", "tagged", "untagged", "amount", "0L AS piece").schema
+    key, (network, n_rows) = ["node", *group], _first_network(nodes, flows, group)
+    marks = "0L AS piece", "false AS from_outside"
+    schema = network.selectExpr(*key, "other", "tagged", "untagged", "amount", "supply", *marks).schema
 
-    eliminated, shares, swept = [], None, False
+    levels, shares, swept = [], None, False
     while shares is None:
         reduce = partial(_reduce_piece, group=group, columns=schema.names, may_grow=swept)
-        pieces = map_pieces(network, n_rows, group, len(eliminated), piece_rows, reduce, schema)
+        pieces = map_pieces(network, n_rows, group, len(levels), piece_rows, reduce, schema)
         pieces, n_left = materialize_measuring(pieces, "count_if(piece IS NULL)")
-        eliminated.append(pieces.where("piece IS NOT NULL"))
+        levels.append(pieces)
         if not n_left:
             break
         network, (n_rows, growth) = _measured(pieces.where("piece IS NULL"), group)
         if growth > 0 and not swept:
             shares, swept = _sweep_until_settled(network, group), True
 
-    for rows in reversed(eliminated):
-        shares = _substitute(rows, shares and materialize(shares), group)
-    return supplies.join(shares, key)
+    shares = shares and materialize(shares)
+    for pieces in reversed(levels[1:]):
+        solved = _substitute(pieces.where("piece IS NOT NULL"), shares, group).drop("supply")
+        shares = materialize(stack([shares, solved]) if shares else solved)
+    # Only the first level has the true supplies. Most nodes are solved beside theirs, and the others are joined to it.
+    solved = _substitute(levels[0].where("piece IS NOT NULL"), shares, group)
+    if shares:
+        kept = levels[0].where("piece IS NULL AND other IS NULL").select(*key, "supply")
+        solved = stack([solved, kept.join(shares, key)])
+    return solved.where("supply IS NOT NULL").select(*key, "supply", "share")
+
+
+def _first_network(nodes: DataFrame, flows: DataFrame, group: Sequence[str]) -> tuple[DataFrame, int]:
+    """The given network with each node's `supply` and `degree`, and its number of rows.
+
+    Only senders are looked up. An unknown receiver then passes nothing on, so it can stay as a node whose supply is
+    null. Parallel arcs stay too, for the pieces to add up.
+    """
+    key, nodes = ["node", *group], materialize(nodes)
+    senders = nodes.selectExpr(*group, "node AS other")
+    arcs = skew_safe_join(flows.where("node <> other"), senders, ["other", *group], "left_semi")
+    arcs, n_arcs = materialize_measuring(arcs.select(*key, "other", "amount"), "count(*)")
+    ends = arcs.selectExpr(*group, "stack(2, node, amount, other, 0D) AS (node, amount)")
+    totals = (F.expr(f"sum({name}) AS {name}") for name in ("tagged", "untagged", "amount"))
+    measured = (
+        stack([nodes, ends])
+        .groupBy(*key)
+        .agg(*totals, F.expr("count(amount) AS degree"))
+        .selectExpr(*key, "tagged", "untagged", "tagged + untagged + coalesce(amount, 0) AS supply", "degree")
+    )
+    measured, n_nodes = materialize_measuring(measured, "count(*)")
+    return stack([measured, arcs]), n_nodes + n_arcs
 
 
 def _measured(parts: DataFrame, group: Sequence[str]) -> tuple[DataFrame, tuple[int, float]]:
@@ -98,8 +126,9 @@ def _reduce_piece(rows: pa.Table, number: int, group: Sequence[str], columns: li
     degrees[receiver[receiver == sender]] = rows["degree"].drop_null()
     removed = network.reduce(degrees == network.degrees(), may_grow)
 
-    own = rows.filter(removed[receiver])
+    own = rows.append_column("from_outside", [~removed[sender]]).filter(removed[receiver])
     inputs = nodes.append_column("tagged", [network.tagged]).append_column("untagged", [network.untagged])
+    inputs = inputs.append_column("supply", _supplies(rows, len(nodes), receiver))
     arcs = nodes.take(network.receiver).append_column("other", nodes["node"].take(network.sender))
     parts = [
         own.append_column("piece", [np.full(len(own), number)]),
@@ -109,24 +138,29 @@ def _reduce_piece(rows: pa.Table, number: int, group: Sequence[str], columns: li
     return pa.concat_tables(parts, promote_options="default").select(columns)
 
 
+def _supplies(rows: pa.Table, n_nodes: int, receiver: np.ndarray) -> pa.ChunkedArray:
+    """By node number, the `supply` in each node's own row; null if that is not among the rows."""
+    places, filled = np.full(n_nodes, -1), np.flatnonzero(rows["supply"].is_valid())
+    places[receiver[filled]] = filled
+    return rows["supply"].take(pa.array(places, mask=places < 0))
+
+
 def _substitute(eliminated: DataFrame, known: DataFrame | None, group: Sequence[str]) -> DataFrame:
-    """The `known` shares and those of a level's eliminated nodes, for which a known sender is just an input."""
+    """The `supply` and `share` of a level's eliminated nodes, for which a sender with a `known` share is an input."""
 
     def solve(rows: pa.Table) -> pa.Table:
         nodes, receiver, sender = number_nodes(rows, group)
-        return nodes.append_column("share", [_SmallNetwork.of(rows, len(nodes), receiver, sender).solve()])
-
-    schema = eliminated.selectExpr(*group, "node", "amount AS share").schema
-    if known is None:
-        return eliminated.groupBy("piece").applyInArrow(solve, schema)
-    rows = skew_safe_join(eliminated, known.withColumnRenamed("node", "other"), ["other", *group], "left").withColumns(
-        {
-            "tagged": F.expr("coalesce(amount * share, tagged)"),
-            "untagged": F.expr("coalesce(amount * (1 - share), untagged)"),
-            "other": F.expr("if(share IS NULL, other, NULL)"),
-        }
-    )
-    return stack([known, rows.groupBy("piece").applyInArrow(solve, schema)])
+        shares = _SmallNetwork.of(rows, len(nodes), receiver, sender).solve()
+        return nodes.append_column("supply", _supplies(rows, len(nodes), receiver)).append_column("share", [shares])
+
+    rows, schema = eliminated, eliminated.selectExpr(*group, "node", "supply", "amount AS share").schema
+    if known is not None:
+        senders = known.withColumnRenamed("node", "other")
+        inputs = skew_safe_join(eliminated.where("from_outside"), senders, ["other", *group]).selectExpr(
+            *group, "node", "piece", "amount * share AS tagged", "amount * (1 - share) AS untagged"
+        )
+        rows = stack([eliminated.where("NOT from_outside"), inputs])
+    return rows.drop("from_outside").groupBy("piece").applyInArrow(solve, schema)
 
 
 def _sweep_until_settled(network: DataFrame, group: Sequence[str]) -> DataFrame | None:

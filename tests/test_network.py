@@ -11,7 +11,7 @@ import pytest
 from gridloom import storage
 from gridloom.analytics import network, network_sql
 from gridloom.common_sql import WITH_CASE, decimal_comma
-from gridloom.graph import distances
+from gridloom.graph import distances, mixing
 from tests.cases import write_case
 from tests.compare import assert_matches_sql, assert_same_rows, query
 
@@ -214,3 +214,26 @@ def test_a_long_chain_with_loops_and_spurs_does_not_take_a_pass_per_block(spark,
     found = distances.shortest_distances(graph, spark.sql("SELECT 20L AS node"), piece_rows=200)
     assert_same_rows(found, distances_from(20, edges).items())
     assert len(sweeps) < 10
+
+
+def test_sharing_shuffles_a_network_only_a_few_times(configured):
+    spark = configured({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    places = spark.range(4000).selectExpr("id div 20 AS block", "id % 20 AS node")
+    nodes = places.selectExpr("*", "if(node = 0, 1D, 0D) AS tagged", "if(node = 0, 0D, 1D) AS untagged")
+    # Each chain is fed by an unknown node and ends at the same one.
+    flows = spark.range(4200).selectExpr("id div 21 AS block", "id % 21 AS other")
+    flows = flows.selectExpr("*", "(other + 1) % 21 AS node", "other + 1D AS amount")
+    context = spark.sparkContext._jsc.sc()
+
+    spark.sparkContext.setLocalProperty("spark.jobGroup.id", "sharing")
+    try:
+        found = mixing.proportional_shares(nodes, flows, ["block"]).collect()
+    finally:
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    assert_same_rows(found, [(n, block, n + 1.0, 1 / (n + 1)) for n in range(20) for block in range(200)])
+
+    context.listenerBus().waitUntilEmpty()
+    tracker = spark.sparkContext.statusTracker()
+    stages = {stage for job in tracker.getJobIdsForGroup("sharing") for stage in tracker.getJobInfo(job).stageIds}
+    attempts = map(context.statusStore().lastStageAttempt, filter(tracker.getStageInfo, stages))
+    assert 8200 < sum(attempt.shuffleWriteRecords() for attempt in attempts) < 5 * 8200
