@@ -13,6 +13,7 @@ from gridloom.functions.cells import column_names, split_cells
 from gridloom.sinks.tables import replace_table
 from gridloom.sources.layouts import Layout
 from gridloom.sources.parsing import BLANK_LINE, header_facts, judge_lines, store_judged
+from gridloom.sources.plain_lines import PlainLines, plain_column
 from gridloom.sources.text import open_text_file
 
 # Holds the `line_no`, `line_text` and `reason` of a refused line, and is null in every other row.
@@ -48,13 +49,17 @@ class Header:
         self._layout, self.fault = layout, dict(zip(facts.columns[1:], values))["header_fault"]
         self._facts = {field.name: F.lit(value).cast(field.dataType) for field, value in zip(facts.schema[1:], values)}
 
-    def judge(self, lines: DataFrame) -> DataFrame:
+    def judge(self, lines: DataFrame, plain: PlainLines | None = None) -> DataFrame:
         """A row for each later line, with the columns of the table and the `REFUSAL`.
 
-        Store these rows before filtering them, or Spark parses every line a second time for the filter.
+        Store these rows before filtering them, or Spark parses every line a second time for the filter. Lines that
+        were read as `plain` have their values already.
         """
         layout, fields = self._layout, self._layout.delivered_fields
         judged = judge_lines(lines.where("line_no > 1").withColumns(self._facts), layout, fields)
+        if plain:
+            values = {field.name: F.coalesce(plain_column(field.name), field.name) for field in fields}
+            judged = judged.withColumns(values | {"reason": F.when(F.isnotnull("line_text"), F.col("reason"))})
         refusal = F.when(F.isnotnull("reason"), F.struct("line_no", "line_text", "reason")).alias(REFUSAL)
         declared = [field.name for field in fields]
         if layout.by_header:
@@ -106,7 +111,10 @@ class CaseFile:
         header = Header(self._spark, heads[0].line_text, self._layout)
         if header.fault:
             raise InputError(f"{self.path}, line 1: file refused: {header.fault}")
-        return header.judge(self._text.read(splits).selectExpr(f"{row_key.value}_no AS line_no", "line_text"))
+        layout, is_utf8 = self._layout, self._options.encoding.upper() == "UTF-8"
+        plain = PlainLines(layout.delivered_fields, layout.separator) if is_utf8 and not layout.by_header else None
+        columns = f"{row_key.value}_no AS line_no", "line_text", *(plain.columns.names if plain else ())
+        return header.judge(self._text.read(splits, plain).selectExpr(*columns), plain)
 
     def settle_refusals(self, judged: DataFrame) -> None:
         """Send the bad lines among the stored rows to the quarantine; without one, the first is an `InputError`."""

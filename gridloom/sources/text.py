@@ -15,12 +15,13 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
 from gridloom.session import byte_setting
 from gridloom.sources.listing import IS_HIDDEN, list_tree
+from gridloom.sources.plain_lines import PlainLines
 from gridloom.sources.splits import BLOCK_BYTES, Split, count_split, read_split
 from gridloom.storage import full_uri, materialize, open_filesystem
 
@@ -58,6 +59,10 @@ def _records(uri: str, batches: Batches) -> Iterator[pa.RecordBatch]:
             yield _with_carried_columns(batch, runs)
 
 
+def _typed_records(uri: str, plain: PlainLines, batches: Batches) -> Iterator[pa.RecordBatch]:
+    return map(plain.typed, _records(uri, batches))
+
+
 def _with_carried_columns(splits: pa.RecordBatch, runs: list[tuple]) -> pa.RecordBatch:
     rows, numbers, texts = zip(*runs)
     carried = splits.drop_columns(["split"]).take(np.concatenate(rows))
@@ -146,12 +151,13 @@ class TextFiles:
             .withColumns({name: F.expr(total) for name, total in totals.items()})
         )
 
-    def read(self, splits: DataFrame) -> DataFrame:
+    def read(self, splits: DataFrame, plain: PlainLines | None = None) -> DataFrame:
         """Every record, blank ones too: its split's other columns, `record_no`, `line_no`, `byte_no` and `line_text`.
 
         The numbers count from 1 and say where the record begins. Only the splits are shuffled, never the text.
+        Records that are `plain` come as typed cells instead of text.
         """
-        return self._read(splits.repartition(self._n_tasks))
+        return self._read(splits.repartition(self._n_tasks), plain)
 
     def read_heads(self, splits: DataFrame) -> DataFrame:
         """The first record of each file, for which a few kilobytes of it are fetched."""
@@ -159,14 +165,19 @@ class TextFiles:
         shortened = firsts.withColumn("split", F.col("split").withField("end", F.expr("1L")))
         return self._read(shortened.repartition(min(self._n_parts // 64 + 1, self._n_tasks)))
 
-    def _read(self, splits: DataFrame) -> DataFrame:
+    def _read(self, splits: DataFrame, plain: PlainLines | None = None) -> DataFrame:
         numbers = (f"0L AS {name}" for name in _NUMBERS)
-        schema = splits.selectExpr("* EXCEPT (split)", *numbers, "binary('') AS line_text").schema
+        contents = [pa.field("line_text", pa.binary()), *(plain.columns if plain else ())]
+        blanks = {field.name: F.lit(None).cast(from_arrow_type(field.type)) for field in contents}
+        schema = splits.selectExpr("* EXCEPT (split)", *numbers).withColumns(blanks).schema
+        records = partial(_typed_records, self._uri, plain) if plain else partial(_records, self._uri)
+        decoded = {field.name: self._decoded(field.name) for field in contents if field.type == pa.binary()}
+        return splits.mapInArrow(records, schema).withColumns(decoded)
+
+    def _decoded(self, column: str) -> Column:
         if self._encoding.upper() == "UTF-8":
-            decoded = F.make_valid_utf8(F.col("line_text").cast("string"))
-        else:
-            decoded = F.decode("line_text", self._encoding)
-        return splits.mapInArrow(partial(_records, self._uri), schema).withColumn("line_text", decoded)
+            return F.make_valid_utf8(F.col(column).cast("string"))
+        return F.decode(column, self._encoding)
 
 
 def open_text_file(spark: SparkSession, path: str, encoding: str = "UTF-8", separator: str | None = None) -> TextFiles:

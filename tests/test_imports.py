@@ -9,7 +9,8 @@ from gridloom.plans.catalogs import extract_bus, extract_scenario
 from gridloom.plans.ingest import import_case
 from gridloom.plans.relational import sql_over_views
 from gridloom.sources.case import open_case
-from gridloom.sources.case_files import CaseFile, RowKey
+from gridloom.sources.case_files import CaseFile, Header, RowKey
+from gridloom.sources.layouts import BUS_RESULTS
 from tests.cases import HANDWRITTEN_FILES, write_case, write_csv_case
 from tests.compare import assert_same_rows
 
@@ -102,3 +103,24 @@ def test_an_import_that_stopped_between_two_tables_is_finished_without_parsing(s
     assert pq.read_table(tmp_path / "out/bus_locations.parquet")["row_no"].to_pylist() == [13]
     refused = spark.read.parquet(str(tmp_path / "aside/bus_locations"))
     assert_same_rows(refused, [("ubibar.csv", 22, "x;b;0;0", "malformed id")])
+
+
+def test_plain_lines_are_not_judged_cell_by_cell_and_give_the_same_rows(spark, tmp_path, monkeypatch):
+    def line(label="Sim 1", time="1", number="2", price="3.5"):
+        return f"{label},{time},,{number}, Río\t ,{price},1,2,3,4,5,"
+
+    plain = [line(label=text) for text in ("\ufeffA", "", " ", "NA", "#1", "a\\b")]
+    plain += [line(time=text, number=text) for text in ("", " 007 ", "-0", "999999999")]
+    plain += [line(price=text) for text in ("", "-0.0", " 8.09E+01 ", "1e-99", "0.1234567890123456789", "9" * 30)]
+    others = [line(label='"a,""b"""'), line(time="2147483648"), line(number="9" * 19), line() + ",", line()[:-1], ""]
+    others += [line(time=text) for text in ("3.7", "+1", "0x1F", "\t1", " ")]
+    others += [line(price=text) for text in ("NA", "NaN", "inf", "1e999", "1d", ".5", "7.", "1 2", "*****")]
+    lines = [HANDWRITTEN_FILES["plpbar.csv"].split("\n")[0], *others[:9], *plain, *others[9:]]
+    numbered = spark.createDataFrame(list(enumerate(lines, 1)), "line_no BIGINT, line_text STRING")
+    expected = Header(spark, lines[0], BUS_RESULTS).judge(numbered).collect()
+
+    seen, judge = [], Header.judge
+    monkeypatch.setattr(Header, "judge", lambda header, rows, *rest: seen.append(rows) or judge(header, rows, *rest))
+    found = open_case(spark, write_csv_case(tmp_path, {"plpbar.csv": "\n".join(lines)})).file(BUS_RESULTS).judged()
+    assert sorted(map(repr, found.collect())) == sorted(map(repr, expected))
+    assert {row.line_text for row in seen[0].where("line_no > 1").collect()} == {None, *others}
