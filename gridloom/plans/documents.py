@@ -79,7 +79,8 @@ def frame_of_tree(spark: SparkSession, n_scenarios: int) -> DataFrame:
 def prepare_tree(files: DataFrame, folder: str, may_abort: bool = False, compress: bool = False) -> PreparedFiles:
     """Write a tree's files. The manifest waits for the commit, and so do the others if there is a tree already."""
     has_tree = exists(files.sparkSession, f"{folder}/Scenarios")
-    return PreparedFiles(files, folder, F.col("path") == MANIFEST_PATH, hold_all=may_abort or has_tree, compress=compress)
+    announces = F.col("path") == MANIFEST_PATH
+    return PreparedFiles(files, folder, announces, hold_all=may_abort or has_tree, compress=compress)
 
 
 def commit_tree(prepared: PreparedFiles, folder: str, kinds: Sequence[Kind]) -> None:
